@@ -45,6 +45,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     "predict-test": models.predict_test,
     "evaluate-model": models.evaluate_model,
     "calibrate-model": signals.calibrate_model,
+    "calibrate-medians": signals.calibrate_medians,
     "label-test-ads": signals.label_test_ads,
     "analyse-opportunities": signals.analyse_opportunities,
     "export-opportunities": signals.export_opportunities,

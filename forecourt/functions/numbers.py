@@ -1,7 +1,7 @@
 """Numeric expressions. Spark orders NaN above infinity, which several of them rely on."""
 
 EARTH_RADIUS_KM = 6371
-BUCKETS_PER_E_FOLD = 4096
+BUCKETS_PER_E_FOLD = 512
 
 
 def is_finite(value: str) -> str:
@@ -20,9 +20,9 @@ def nan_to_null(value: str) -> str:
 
 
 def magnitude_bucket(value: str) -> str:
-    """A whole number that never falls as the value rises; a bucket is about 0.02% wide.
+    """A whole number that never falls as the value rises; a bucket is about 0.2% wide.
 
-    Amounts between 0 and a million fall into at most 57,000 buckets, so a table of buckets stays
+    Amounts between 0 and a million fall into at most 7,100 buckets, so a table of buckets stays
     small however many rows there are, and no pass over the data is needed to choose the edges.
     """
     return f"floor(signum({value}) * log1p(abs({value})) * {BUCKETS_PER_E_FOLD})"

@@ -27,9 +27,14 @@ def minute_bucket(time: str) -> str:
     return epoch_period(time, 60)
 
 
+def hour_bucket(time: str) -> str:
+    """Like :func:`minute_bucket`, for tables that have one row per distinct second at most."""
+    return epoch_period(time, 3600)
+
+
 def utc_hour(time: str) -> str:
     """The instant at which the hour began."""
-    return f"timestamp_seconds({epoch_period(time, 3600)} * 3600)"
+    return f"timestamp_seconds({hour_bucket(time)} * 3600)"
 
 
 def utc_day(time: str) -> str:

@@ -28,23 +28,27 @@ def valid_listings(raw: DataFrame) -> DataFrame:
 
     Each row is judged alone, so there is no shuffle and streams can be cleaned the same way.
     """
-    tidy = {name: normalise(name) for name in CATEGORIES}
-    tidy |= {name: null_to_unknown(tidy[name]) for name in OPTIONAL_CATEGORIES}
-    tidy |= {name: nan_to_null(name) for name in ("lat", "long")}
-    return derive(with_posting_time(raw).where(IS_VALID), **tidy)
+    return _normalised(with_posting_time(raw).where(IS_VALID))
 
 
-def clean_listings(raw: DataFrame) -> DataFrame:
+def clean_listings(raw: DataFrame, in_posting_order: bool = False) -> DataFrame:
     """The clean table: the working columns of the valid ads, and ``repeated_vin``.
 
     Repeats are counted among all raw rows, so a rejected ad still marks its vehicle as reposted.
+    Stored ``in_posting_order``, by time and id, the table lets a filter on time skip whole files.
     """
     ads = project(raw, *LISTING)
-    return with_repeated_vin(valid_listings(ads), ads)
+    marked = with_repeated_vin(with_posting_time(ads).where(IS_VALID), ads)
+    if in_posting_order:
+        # The last sort key lets a flood of identical rows be cut across several tasks.
+        traced = derive(marked, _origin="spark_partition_id()")
+        marked = traced.orderBy("posting_date", "id", "_origin").drop("_origin")
+    # Text is handled last, because a sort runs the steps before it twice to sample its keys.
+    return _normalised(marked)
 
 
-def in_posting_order(listings: DataFrame) -> DataFrame:
-    """Order ads by time and id for storage, so that a filter on time skips whole files."""
-    # The last sort key lets a flood of identical rows be cut across several output files.
-    traced = derive(listings, _origin="spark_partition_id()")
-    return traced.orderBy("posting_date", "id", "_origin").drop("_origin")
+def _normalised(ads: DataFrame) -> DataFrame:
+    tidy = {name: normalise(name) for name in CATEGORIES}
+    tidy |= {name: null_to_unknown(tidy[name]) for name in OPTIONAL_CATEGORIES}
+    tidy |= {name: nan_to_null(name) for name in ("lat", "long")}
+    return derive(ads, **tidy)

@@ -1,26 +1,24 @@
 """Splitting ads by time, so that no model learns from the future or from the vehicle it prices."""
 
 import math
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 from itertools import pairwise
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 
 from forecourt.errors import DataCheckError
-from forecourt.functions.sql import first_label, literal, position_in
-from forecourt.functions.times import instant, minute_bucket
+from forecourt.functions.sql import first_label, literal
+from forecourt.functions.times import hour_bucket, instant
 from forecourt.operators.frames import aggregate, derive, melt, project, stack
 from forecourt.operators.lookups import lookup
 from forecourt.operators.ranks import values_at_ranks
 
 TRAIN, CALIBRATION, TEST = SPLITS = ("train", "calibration", "test")
 PROPER_TRAINING, CONFORMAL = "proper_training", "conformal"
-SPLIT_ORDER = position_in(SPLITS, "split")
 
 SKETCH_ACCURACY = 10_000
-_ID_BUCKETS = 65_536
 
 
 @dataclass(frozen=True)
@@ -80,14 +78,7 @@ class Splits(NamedTuple):
 
 def find_boundaries(listings: DataFrame, fractions: Fractions = Fractions()) -> Boundaries:
     """The exact posting times found at the fractions' positions among the rows."""
-    found = values_at_ranks(
-        aggregate(listings, ["posting_date"], copies="count(*)"),
-        [],
-        "posting_date",
-        [_rank_at(share) for share in fractions.starts.values()],
-        bucket=minute_bucket("posting_date"),
-    )
-    times = dict(project(found, "slot", "unix_micros(posting_date)").collect())
+    times = {row.slot: row.time for row in _instants_at(listings, fractions.starts.values())}
     return Boundaries(times.get(0), times.get(1))
 
 
@@ -99,12 +90,12 @@ def split_chronologically(listings: DataFrame, boundaries: Boundaries | None = N
     boundaries = boundaries or find_boundaries(listings)
     start = instant(boundaries.calibration)
     train = listings.where(f"posting_date < {start}").selectExpr(f"'{TRAIN}' AS split", "*")
-    later = derive(
-        listings.where(f"posting_date >= {start}"),
-        split=f"if(posting_date < {instant(boundaries.test)}, '{CALIBRATION}', '{TEST}')",
-    )
+    later = listings.where(f"posting_date >= {start}")
     shared = derive(cross_split_vins(listings, boundaries), asked="calibration_rows + test_rows")
-    judged = lookup(later, shared, ["vin"], ["kept_split"], demand="asked")
+    judged = derive(
+        lookup(later, shared, ["vin"], ["kept_split"], demand="asked"),
+        split=first_label({CALIBRATION: f"posting_date < {instant(boundaries.test)}"}, TEST),
+    )
     kept = judged.where("kept_split IS NULL OR kept_split = split").drop("kept_split")
     return Splits(train.unionByName(kept))
 
@@ -195,25 +186,17 @@ def conformal_split(train: DataFrame, fraction: float = 0.2) -> DataFrame:
     """
     if not 0 < fraction < 1:
         raise ValueError(f"The conformal fraction must lie between 0 and 1, not {fraction}.")
-    instants = aggregate(train, ["posting_date"], copies="count(*)", low="min(id)", high="max(id)")
-    found = values_at_ranks(
-        instants, [], "posting_date", [_rank_at(1 - fraction)], minute_bucket("posting_date")
-    )
-    cuts = derive(found, posting_date="unix_micros(posting_date)").collect()
-    if not cuts:
+    found = _instants_at(train, [1 - fraction])
+    if not found:
         raise DataCheckError("There are no train rows to split.")
 
-    cut = cuts[0]
-    time, cut_id, rows_before = instant(cut.posting_date), cut.low, cut.copies_before
-    if cut.low != cut.high:
-        ids = aggregate(train.where(f"posting_date = {time}"), ["id"], copies="count(*)")
-        bucket = f"floor(double(id) / {literal(max(1.0, (cut.high - cut.low) / _ID_BUCKETS))})"
-        (tie,) = values_at_ranks(ids, [], "id", [f"{cut.rank - rows_before}L"], bucket).collect()
-        cut_id, rows_before = tie.id, rows_before + tie.copies_before
-    if rows_before == 0:
+    time, rank_in_instant = instant(found[0].time), found[0].rank - found[0].copies_before
+    ids = aggregate(train.where(f"posting_date = {time}"), ["id"], copies="count(*)")
+    (cut,) = values_at_ranks(ids, [], "id", [f"{rank_in_instant}L"], "shiftright(id, 16)").collect()
+    if found[0].copies_before + cut.copies_before == 0:
         raise DataCheckError("No train row precedes the conformal subset.")
 
-    is_early = f"posting_date < {time} OR (posting_date = {time} AND id < {cut_id}L)"
+    is_early = f"posting_date < {time} OR (posting_date = {time} AND id < {cut.id}L)"
     return derive(train, subset=first_label({PROPER_TRAINING: is_early}, CONFORMAL))
 
 
@@ -238,5 +221,9 @@ def approximate_boundaries(listings: DataFrame, fractions: Fractions = Fractions
     )
 
 
-def _rank_at(share: float) -> str:
-    return f"floor(copies_total * {literal(share)}) + 1"
+def _instants_at(listings: DataFrame, shares: Iterable[float]) -> list[Row]:
+    """For each share, the ``time`` of the row that has that share of all rows before it."""
+    instants = aggregate(listings, ["posting_date"], copies="count(*)")
+    ranks = [f"floor(copies_total * {literal(share)}) + 1" for share in shares]
+    found = values_at_ranks(instants, [], "posting_date", ranks, hour_bucket("posting_date"))
+    return project(found, "slot", "rank", "copies_before", time="unix_micros(posting_date)").collect()

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 
 from forecourt.operators.frames import aggregate, derive, project, stack
 from forecourt.operators.lookups import lookup
-from forecourt.sources.scratch import materialize, materialize_counted
+from forecourt.sources.scratch import materialize
 
 # Memory that one node and its label take in a broadcast.
 _NODE_BYTES = 64
@@ -24,11 +24,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
         ``node`` and ``component`` for every node that has an edge to another node.
     """
     steps: list[tuple[DataFrame, int]] = []
-    edges, edge_count = _distinct_edges(edges)
-    while edge_count:
-        leaders, node_count = materialize_counted(_choose_leaders(edges, step=len(steps)))
-        steps.append((leaders, node_count * _NODE_BYTES))
-        edges, edge_count = _distinct_edges(_between_leaders(edges, *steps[-1]))
+    edges = _distinct_edges(edges)
+    while edge_count := edges.count():
+        leaders = materialize(_choose_leaders(edges, step=len(steps)))
+        steps.append((leaders, 2 * edge_count * _NODE_BYTES))
+        edges = _distinct_edges(_between_leaders(edges, *steps[-1]))
 
     components, size = project(edges, node="a", component="b"), 0
     for leaders, leaders_size in reversed(steps):
@@ -39,9 +39,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return components
 
 
-def _distinct_edges(edges: DataFrame) -> tuple[DataFrame, int]:
+def _distinct_edges(edges: DataFrame) -> DataFrame:
     ordered = project(edges.where("a != b"), a="least(a, b)", b="greatest(a, b)")
-    return materialize_counted(ordered.distinct())
+    return materialize(ordered.distinct())
 
 
 def _choose_leaders(edges: DataFrame, step: int) -> DataFrame:

@@ -12,9 +12,8 @@ from forecourt.functions.sql import array, literal, literals, quoted, struct
 
 def require_columns(rows: DataFrame, columns: Iterable[str], table: str) -> None:
     """Fail, before any work is done, with the sorted names of the columns that are absent."""
-    missing = sorted(set(columns) - set(rows.columns))
-    if missing:
-        raise MissingColumnsError(f"Required columns are missing from {table}: {', '.join(missing)}")
+    if missing := ", ".join(sorted(set(columns) - set(rows.columns))):
+        raise MissingColumnsError(f"Required columns are missing from {table}: {missing}")
 
 
 def project(rows: DataFrame, /, *columns: str, **expressions: str) -> DataFrame:
@@ -47,6 +46,15 @@ def melt(rows: DataFrame, features: Mapping[str, str], *columns: str) -> DataFra
     return stack(rows, variants, *columns)
 
 
+def in_new_code_stage(rows: DataFrame) -> DataFrame:
+    """Have Spark generate the following steps as a method of their own.
+
+    The JVM does not compile methods above 8 kB, which long chains of joins or wide projections
+    exceed. A ``coalesce`` ends the generated method, and this one leaves the partitions alone.
+    """
+    return rows.coalesce(2**31 - 1)
+
+
 def local_table(spark: SparkSession, schema: str, rows: Iterable[Sequence]) -> DataFrame:
     """A table of rows that Python holds, handed over as Arrow so that no Python task runs."""
     names = [field.split()[0] for field in schema.split(",")]

@@ -5,8 +5,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.functions.sql import literal, literals, struct
-from forecourt.operators.frames import aggregate, derive, project
+from forecourt.functions.sql import literal, literals, quoted, struct
+from forecourt.operators.frames import aggregate, derive, in_new_code_stage, project
 
 BROADCAST_BYTES = 64 * 2**20
 HOT_KEY_ROWS = 10_000
@@ -15,6 +15,8 @@ MAX_HOT_KEYS = 10_000
 # Memory that a broadcast entry takes besides its key: a few numbers and the hash table's slot.
 ENTRY_BYTES = 192
 
+_JOINS_PER_CODE_STAGE = 5
+
 
 def lookup(
     rows: DataFrame,
@@ -35,26 +37,25 @@ def lookup(
             rows are counted in a pass of their own.
         table_bytes: The size of the table, if it has been measured.
     """
+    on = list(on)
     if table_bytes is not None and table_bytes <= BROADCAST_BYTES:
-        return rows.join(F.broadcast(table.select(*on, *take)), list(on), "left")
+        return rows.join(F.broadcast(project(table, *on, *take)), on, "left")
 
-    keyed = derive(rows, _key=struct(*on))
-    entries = project(table, _key=struct(*on), _entry=struct(*take), _demand=demand or "NULL")
     if demand:
-        hot = _most_demanded(entries)
+        hot = _most_demanded(table, demand)
     else:
-        asked = _most_demanded(aggregate(keyed, ["_key"], _demand="count(*)"))
-        hot = asked.join(entries.drop("_demand"), "_key", "left")
-    hot = project(hot, "_key", _is_hot="true", _hot_entry="_entry")
+        asked = aggregate(rows, on, _asked="count(*)")
+        hot = _most_demanded(asked, "_asked").join(table, on, "left")
+    hot = project(hot, *on, _is_hot="true", **{f"_hot_{name}": name for name in take})
 
-    # Lane 0 meets the table. Other lanes match nothing, and a retried task picks the same one.
+    # Only lane 0 meets the table. A retried task picks the same lane, so retries lose no rows.
     needs_no_match = " OR ".join(["_is_hot", *(f"{key} IS NULL" for key in on)])
     lane = f"if({needs_no_match}, spark_partition_id() + 1, 0)"
-    routed = derive(
-        keyed.join(F.broadcast(hot), "_key", "left"), _route=struct("_key", lane=lane)
-    ).join(project(entries, "_entry", _route=struct("_key", lane="0")), "_route", "left")
-    answers = {name: f"coalesce(_hot_entry, _entry).{name}" for name in take}
-    return derive(routed, **answers).drop("_key", "_route", "_is_hot", "_hot_entry", "_entry")
+    routed = derive(rows.join(F.broadcast(hot), on, "left"), _route=_route(lane, on))
+    entries = project(table, *on, *take, _route=_route("0", on))
+    joined = routed.join(entries, ["_route", *on], "left")
+    answers = {name: f"coalesce(_hot_{name}, {name})" for name in take}
+    return project(joined, *map(quoted, rows.columns), **answers)
 
 
 class SectionedTable:
@@ -77,29 +78,29 @@ class SectionedTable:
             room -= self._sizes[section]
             if room >= 0:
                 self._small.append(section)
-        shared = entries.where(f"section IN ({literals(self._small or [None])})")
-        self._shared = project(shared, "value", _probe=struct("section", "key"))
-
-    @property
-    def is_empty(self) -> bool:
-        """Whether there is no entry at all."""
-        return not self._sizes
+        self._shared = entries.where(f"section IN ({literals(self._small or [None])})")
 
     def attach(self, rows: DataFrame, keys: Mapping[str, str], prefix: str) -> DataFrame:
         """Look up each section's key expression and add the value as ``<prefix><section>``."""
-        for section, key in keys.items():
-            name = prefix + section
+        columns = [*map(quoted, rows.columns), *(prefix + section for section in keys)]
+        for number, (section, key) in enumerate(keys.items()):
+            if number % _JOINS_PER_CODE_STAGE == 0:
+                rows = in_new_code_stage(rows)
+            name, probe = prefix + section, f"_probe_{number}"
             if section in self._small or section not in self._sizes:
-                probing = derive(rows, _probe=struct(section=literal(section), key=key))
-                answers = F.broadcast(self._shared.withColumnRenamed("value", name))
-                rows = probing.join(answers, "_probe", "left").drop("_probe")
+                table = project(self._shared, **{probe: struct("section", "key"), name: "value"})
+                matches = F.expr(f"{probe} = {struct(section=literal(section), key=key)}")
+                rows = rows.join(F.broadcast(table), matches, "left")
             else:
                 entries = self._entries.where(f"section = {literal(section)}")
-                table = project(entries, "demand", _probe="key", **{name: "value"})
-                probing = derive(rows, _probe=key)
-                rows = lookup(probing, table, ["_probe"], [name], "demand").drop("_probe")
-        return rows
+                table = project(entries, "demand", **{probe: "key", name: "value"})
+                rows = lookup(derive(rows, **{probe: key}), table, [probe], [name], "demand")
+        return in_new_code_stage(project(rows, *columns))
+
+
+def _most_demanded(keys: DataFrame, demand: str) -> DataFrame:
+    return keys.where(f"{demand} >= {HOT_KEY_ROWS}").orderBy(F.desc(demand)).limit(MAX_HOT_KEYS)
 
 
-def _most_demanded(keys: DataFrame) -> DataFrame:
-    return keys.where(f"_demand >= {HOT_KEY_ROWS}").orderBy(F.desc("_demand")).limit(MAX_HOT_KEYS)
+def _route(lane: str, keys: Sequence[str]) -> str:
+    return f"xxhash64({lane}, {', '.join(keys)})"

@@ -15,8 +15,7 @@ from forecourt.functions.sql import array, struct
 from forecourt.operators.frames import aggregate, derive, project
 from forecourt.operators.lookups import lookup
 
-TOP_K_LANES = 256
-
+_CELL = ["_cell_hash", "_cell"]
 _EARLIER_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 _ALL_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
 
@@ -29,7 +28,7 @@ def running_totals(
     amounts: Sequence[str],
     keep: str | None = None,
 ) -> DataFrame:
-    """For each amount ``x`` add ``x_before``, its sum over the group's earlier rows, and ``x_total``.
+    """For each amount ``x`` add ``x_before``, its sum over earlier rows, and ``x_total``.
 
     Args:
         keys: Columns that name the group; null is a key like any other.
@@ -38,12 +37,14 @@ def running_totals(
         keep: A condition on the amounts and the added columns that picks the wanted rows. It is
             tried on whole buckets first, so it must hold for a bucket if it holds for a row in it.
     """
-    cells = derive(rows, _cell=struct(owner=struct(*keys), bucket=bucket))
+    # In a struct, null keys join like any other; the hash lets sorts compare a single number.
+    cell = struct(owner=struct(*keys), bucket=bucket)
+    cells = derive(rows, _cell=cell, _cell_hash=f"xxhash64({cell})")
     across_buckets = "PARTITION BY _cell.owner ORDER BY _cell.bucket"
-    within_bucket = f"PARTITION BY _cell ORDER BY {order}"
+    within_bucket = f"PARTITION BY _cell_hash, _cell ORDER BY {order}"
 
     offsets = derive(
-        aggregate(cells, ["_cell"], **{name: f"sum({name})" for name in amounts}),
+        aggregate(cells, _CELL, **{name: f"sum({name})" for name in amounts}),
         **{f"{name}_before": _sum_before(name, across_buckets) for name in amounts},
         **{f"{name}_total": f"sum({name}) OVER ({across_buckets} {_ALL_ROWS})" for name in amounts},
     )
@@ -52,12 +53,12 @@ def running_totals(
         offsets = offsets.where(keep).hint("shuffle_hash")
 
     totals = derive(
-        cells.join(offsets.drop(*amounts), "_cell"),
+        cells.join(offsets.drop(*amounts), _CELL),
         **{
             f"{name}_before": f"{name}_before + {_sum_before(name, within_bucket)}"
             for name in amounts
         },
-    ).drop("_cell")
+    ).drop(*_CELL)
     return totals.where(keep) if keep else totals
 
 
@@ -124,16 +125,11 @@ def top_per_group(
 ) -> DataFrame:
     """The first rows of each group in the given order, with their ``position`` from 1.
 
-    Every group is first cut down within each of a fixed number of lanes, so the last window sees
-    at most ``TOP_K_LANES * count`` rows of even the largest group.
+    Spark applies a limit of up to 1,000 before the shuffle too, so even the largest group sends no
+    more than ``count`` rows from each task.
     """
-
-    def leaders(candidates: DataFrame, *group: str) -> DataFrame:
-        position = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
-        return candidates.withColumn("position", position).where(f"position <= {count}")
-
-    laned = derive(rows, _lane=f"pmod(spark_partition_id(), {TOP_K_LANES})")
-    return leaders(leaders(laned, *keys, "_lane"), *keys).drop("_lane")
+    position = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    return rows.withColumn("position", position).where(f"position <= {count}")
 
 
 def _sum_before(amount: str, window: str) -> str:

@@ -1,7 +1,7 @@
 """Adding up arrays of statistics that tasks compute with numpy."""
 
 import sys
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -11,34 +11,37 @@ from pyspark.sql import DataFrame
 # Tasks receive this module's code with the job, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+_LABELS = ["name", "size", "line"]
 _CELLS = [f"cell_{number}" for number in range(16)]
-_SCHEMA = "name string, size int, line int, " + ", ".join(f"{cell} bigint" for cell in _CELLS)
+_NUMPY_TYPES = {"bigint": np.int64, "double": np.float64}
 
 
 def sum_arrays(
-    rows: DataFrame, compute: Callable[[dict], Mapping[str, np.ndarray]]
+    rows: DataFrame,
+    compute: Callable[[pa.RecordBatch], Iterable[tuple[str, np.ndarray]]],
+    cell_type: str,
 ) -> dict[str, np.ndarray]:
-    """Run ``compute`` on every row and add up its named integer arrays, element by element.
+    """Run ``compute`` on every batch of rows and add up the arrays that it yields, name by name.
 
     The arrays are cut into short lines and summed by an ordinary aggregation, so the work is
-    spread over the cluster and only the totals, flattened, are returned. Integers make the totals
-    independent of the order in which tasks finish.
+    spread over the cluster and only the totals, flattened, are returned. With the cell type
+    'bigint', unlike 'double', the totals do not depend on the order in which tasks finish.
     """
 
     def as_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals: dict[str, np.ndarray] = {}
         for batch in batches:
-            for row in batch.to_pylist():
-                for name, values in compute(row).items():
-                    totals[name] = totals.get(name, 0) + values.ravel().astype(np.int64)
+            for name, values in compute(batch):
+                totals[name] = totals.get(name, 0) + values.astype(_NUMPY_TYPES[cell_type]).ravel()
         for name, values in totals.items():
             cells = np.pad(values, (0, -values.size % len(_CELLS))).reshape(len(_CELLS), -1)
             lines = np.arange(cells.shape[1], dtype=np.int32)
             labels = [pa.repeat(name, len(lines)), np.full_like(lines, values.size), lines]
-            yield pa.record_batch([*labels, *cells], names=["name", "size", "line", *_CELLS])
+            yield pa.record_batch([*labels, *cells], names=_LABELS + _CELLS)
 
-    summed = rows.mapInArrow(as_lines, _SCHEMA).groupBy("name", "size", "line").sum(*_CELLS)
-    table = summed.toArrow().to_pandas().set_index(["name", "size", "line"]).sort_index()
+    schema = "name string, size int, line int, " + ", ".join(f"{c} {cell_type}" for c in _CELLS)
+    summed = rows.mapInArrow(as_lines, schema).groupBy(*_LABELS).sum(*_CELLS)
+    table = summed.toArrow().to_pandas().set_index(_LABELS).sort_index()
     return {
         name: lines.to_numpy().T.ravel()[:size]
         for (name, size), lines in table.groupby(level=["name", "size"])

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from forecourt.listings import quality, splits
-from forecourt.listings.cleaning import clean_listings, in_posting_order
+from forecourt.listings.cleaning import clean_listings
 from forecourt.operators.frames import project, require_columns
 from forecourt.plans.reports import log, log_summary
 from forecourt.session import run_together
@@ -46,7 +46,7 @@ def clean(spark: SparkSession, input_path: str, output_path: str) -> DataFrame:
     raw = read_raw_listings(spark, input_path)
     stored, raw_rows = run_together(
         spark,
-        lambda: store.publish_table(in_posting_order(clean_listings(raw)), output_path),
+        lambda: store.publish_table(clean_listings(raw, in_posting_order=True), output_path),
         raw.count,
     )
     kept_rows = stored.count()

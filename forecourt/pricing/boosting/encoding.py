@@ -9,7 +9,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 
-from forecourt.functions.sql import array, literals, struct
+from forecourt.functions.sql import array, literals, quoted, struct
 from forecourt.functions.text import letters_and_digits
 from forecourt.listings.features import CATEGORICAL_INPUTS, MODEL_SOURCE_COLUMNS, NUMERIC_INPUTS
 from forecourt.operators.frames import aggregate, derive, melt, project, require_columns
@@ -87,9 +87,10 @@ def fit_premiums(train: DataFrame, typical_log_price: Mapping[int, float], seed:
         premium=without_each_fold("premium"),
     )
     # Counts from nine tenths of the rows are scaled up to compare with counts from all of them.
+    scaled = f"if(fold < {FOLDS}, n * {FOLDS} div {FOLDS - 1}, n)"
     figures = struct(
         premium=f"zip_with(premium, ads, (p, n) -> float(p / {LOG_UNITS} / (n + {PRIOR_ROWS})))",
-        ads=f"transform(ads, (n, fold) -> float(if(fold < {FOLDS}, n * {FOLDS} div {FOLDS - 1}, n)))",
+        ads=f"transform(ads, (n, fold) -> float({scaled}))",
     )
     return project(levels, section="feature", key="value", value=figures, demand=f"ads[{FOLDS}]")
 
@@ -107,11 +108,14 @@ class InputEncoder:
         A missing number becomes minus infinity; an unseen category has no premium and no ads.
         """
         require_columns(listings, MODEL_SOURCE_COLUMNS, "the listings")
-        found = self._table.attach(derive(listings, _fold=fold), _CATEGORIES, prefix="_level_")
+        numbers = {
+            f"_{name}": f"coalesce(float({value}), float('-inf'))"
+            for name, value in NUMERIC_INPUTS.items()
+        }
+        found = self._table.attach(derive(listings, _fold=fold, **numbers), _CATEGORIES, "_level_")
         vector = [
-            *(f"coalesce(float({value}), float('-inf'))" for value in NUMERIC_INPUTS.values()),
-            *(f"coalesce(_level_{name}.premium[_fold], 0F)" for name in _CATEGORIES),
-            *(f"coalesce(_level_{name}.ads[_fold], 0F)" for name in _COUNTED),
+            *numbers,
+            *(f"coalesce(get(_level_{name}.premium, _fold), 0F)" for name in _CATEGORIES),
+            *(f"coalesce(get(_level_{name}.ads, _fold), 0F)" for name in _COUNTED),
         ]
-        levels = (f"_level_{name}" for name in _CATEGORIES)
-        return derive(found, _vector=array(vector)).drop("_fold", *levels)
+        return project(found, *map(quoted, listings.columns), _vector=array(vector))

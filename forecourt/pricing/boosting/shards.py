@@ -27,7 +27,7 @@ from forecourt.sources.scratch import checkpoint
 # Tasks receive this module's code with the job, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-SHARD_ROWS = 150_000
+SHARD_ROWS = 100_000
 # So many shards draft trees in each pass; there are never fewer shards than this.
 DRAFTERS = 8
 INPUT_SHARE_PER_TREE = 0.4
@@ -38,7 +38,10 @@ DRAFT_SPEEDUP = 4
 LEAF_UNITS = 2**20
 DOLLAR_UNITS = 1_000
 
-_SCHEMA = "shard int, train int, vectors binary, prices binary, copies binary, scores binary"
+# What a row is for: to fit on, or to measure one of the two losses on.
+FIT, TRAIN_LOSS, HELD_OUT_LOSS = range(3)
+
+_SCHEMA = "shard int, roles binary, vectors binary, prices binary, copies binary, scores binary"
 
 
 class Assignment(NamedTuple):
@@ -53,9 +56,10 @@ class Assignment(NamedTuple):
 
 
 class _Ads(NamedTuple):
-    """One shard's distinct ads, the ``train`` training ads first."""
+    """One shard's distinct ads in the order of their roles; the first ``fitted`` are to fit on."""
 
-    train: int
+    fitted: int
+    roles: np.ndarray
     vectors: np.ndarray
     prices: np.ndarray
     copies: np.ndarray
@@ -65,28 +69,28 @@ class Shards:
     """A checkpointed table with one row per shard: its ads, and each model's saved scores."""
 
     def __init__(self, encoded: DataFrame, rows: int, first_scores: list[float], seed: int) -> None:
-        """Deal out rows that have ``is_train``, ``price`` and ``_vector``.
+        """Deal out rows that have ``role``, ``price`` and ``_vector``.
 
         Equal rows are merged first, and the rest placed by a hash of their content. Shards are
         therefore even, and the same in every run however the input was partitioned.
         """
-        self._count = max(DRAFTERS, math.ceil(rows / SHARD_ROWS))
+        self._count = DRAFTERS * math.ceil(rows / (DRAFTERS * SHARD_ROWS))
         self._seed = seed
 
         def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             if received := list(batches):
                 ads = pa.concat_batches(received)
-                ads = ads.sort_by([("is_train", "descending"), ("lot", "ascending")])
+                ads = ads.sort_by([("role", "ascending"), ("lot", "ascending")])
                 yield _as_batch(
                     shard=TaskContext.get().partitionId(),
-                    train=ads["is_train"].true_count,
+                    roles=ads["role"].to_numpy().astype(np.int8).tobytes(),
                     vectors=as_matrix(ads["_vector"], len(VECTOR_SOURCES)).tobytes(),
                     prices=ads["price"].to_numpy().tobytes(),
                     copies=ads["copies"].to_numpy().tobytes(),
                     scores=np.repeat(first_scores, len(ads)).tobytes(),
                 )
 
-        distinct = aggregate(encoded, ["is_train", "price", "_vector"], copies="double(count(*))")
+        distinct = aggregate(encoded, ["role", "price", "_vector"], copies="double(count(*))")
         dealt = derive(distinct, lot=f"xxhash64({seed}, price, _vector)")
         self._table = checkpoint(dealt.repartition(self._count, "lot").mapInArrow(pack, _SCHEMA))
 
@@ -96,23 +100,22 @@ class Shards:
         """Carry out each model's assignment on all shards, in one job, and add up the findings."""
         seed, first_drafter, count = self._seed, number * DRAFTERS, self._count
 
-        def work(row: dict) -> dict[str, np.ndarray]:
-            ads, saved_scores = _unpack(row)
-            seat = (row["shard"] - first_drafter) % count
-            is_drafter = seat < DRAFTERS and ads.train > 0
-            binned = bin_inputs(ads.vectors[:, : ads.train]) if is_drafter else None
-            findings = {}
-            for model, task in assignments.items():
-                scores = task.replay.add_to(saved_scores[model], ads.vectors)
-                findings[f"{model}/losses"] = _measure(ads, scores, task)
-                findings[f"{model}/leaves"] = _fit_leaves(ads, scores, task)
-                if is_drafter:
-                    random = np.random.default_rng([seed, number, seat])
-                    findings[f"{model}/drafts{seat}"] = _draft(ads, binned, scores, task, random)
-            return {name: values for name, values in findings.items() if values.size}
+        def work(batch: pa.RecordBatch) -> Iterator[tuple[str, np.ndarray]]:
+            for row in batch.to_pylist():
+                ads, saved_scores = _unpack(row)
+                seat = (row["shard"] - first_drafter) % count
+                is_drafter = seat < DRAFTERS and ads.fitted > 0
+                binned = bin_inputs(ads.vectors[:, : ads.fitted]) if is_drafter else None
+                for model, task in assignments.items():
+                    scores = task.replay.add_to(saved_scores[model], ads.vectors)
+                    yield f"{model}/losses", _measure(ads, scores, task)
+                    yield f"{model}/leaves", _fit_leaves(ads, scores, task)
+                    if is_drafter:
+                        random = np.random.default_rng([seed, number, seat])
+                        yield f"{model}/drafts{seat}", _draft(ads, binned, scores, task, random)
 
         results: dict[int, dict[str, np.ndarray]] = {model: {} for model in assignments}
-        for name, total in sum_arrays(self._table, work).items():
+        for name, total in sum_arrays(self._table, work, "bigint").items():
             model, finding = name.split("/")
             results[int(model)][finding] = total
         return results
@@ -130,16 +133,17 @@ class Shards:
         self._table = checkpoint(self._table.mapInArrow(advance, _SCHEMA))
 
 
-def _as_batch(shard: int, train: int, **arrays: bytes) -> pa.RecordBatch:
-    numbers = {"shard": pa.array([shard], pa.int32()), "train": pa.array([train], pa.int32())}
-    return pa.record_batch(numbers | {name: [content] for name, content in arrays.items()})
+def _as_batch(shard: int, **arrays: bytes) -> pa.RecordBatch:
+    contents = {name: [content] for name, content in arrays.items()}
+    return pa.record_batch({"shard": pa.array([shard], pa.int32()), **contents})
 
 
 def _unpack(row: dict) -> tuple[_Ads, np.ndarray]:
     prices = np.frombuffer(row["prices"])
     vectors = np.frombuffer(row["vectors"], np.float32).reshape(-1, len(prices))
     scores = np.frombuffer(row["scores"]).reshape(-1, len(prices)).copy()
-    return _Ads(row["train"], vectors, prices, np.frombuffer(row["copies"])), scores
+    roles, copies = np.frombuffer(row["roles"], np.int8), np.frombuffer(row["copies"])
+    return _Ads(np.count_nonzero(roles == FIT), roles, vectors, prices, copies), scores
 
 
 def _measure(ads: _Ads, scores: np.ndarray, task: Assignment) -> np.ndarray:
@@ -147,18 +151,18 @@ def _measure(ads: _Ads, scores: np.ndarray, task: Assignment) -> np.ndarray:
 
     The loss is twice the pinball loss in dollars, which for the median is the absolute error.
     """
-    losses = []
+    watched, losses = slice(ads.fitted, None), []
     for steps, leaf in zip(task.measure.steps.astype(float), task.measure.leaves(ads.vectors)):
         scores += steps[leaf]
-        errors = ads.prices - np.maximum(np.exp(scores), PRICE_FLOOR)
-        loss = ads.copies * (np.abs(errors) + (2 * task.percentile - 1) * errors)
-        losses.append((loss[: ads.train].sum(), loss[ads.train :].sum()))
+        errors = ads.prices[watched] - np.maximum(np.exp(scores[watched]), PRICE_FLOOR)
+        loss = ads.copies[watched] * (np.abs(errors) + (2 * task.percentile - 1) * errors)
+        losses.append(np.bincount(ads.roles[watched], loss, HELD_OUT_LOSS + 1)[TRAIN_LOSS:])
     return np.rint(np.array(losses) * DOLLAR_UNITS)
 
 
 def _fit_leaves(ads: _Ads, scores: np.ndarray, task: Assignment) -> np.ndarray:
     """Boost through the drafted trees on this shard, noting each leaf's pull, weight and rows."""
-    own = slice(ads.train)
+    own = slice(ads.fitted)
     targets, copies, leaves = np.log(ads.prices[own]), ads.copies[own], task.fit.steps.shape[1]
     sums = []
     for leaf in task.fit.leaves(ads.vectors[:, own]):
@@ -177,7 +181,7 @@ def _draft(
     random: np.random.Generator,
 ) -> np.ndarray:
     """Choose the questions of the next trees: per tree its inputs and its thresholds' bits."""
-    own = slice(ads.train)
+    own = slice(ads.fitted)
     (edges, bins), targets, depth = binned, np.log(ads.prices[own]), task.fit.inputs.shape[1]
     rate = min(1.0, task.learning_rate * DRAFT_SPEEDUP)
     drafts = []

@@ -31,7 +31,16 @@ from forecourt.operators.frames import aggregate, derive, local_table, project,
 from forecourt.pricing.base import PriceEstimator
 from forecourt.pricing.boosting import encoding
 from forecourt.pricing.boosting.model import BoostedModel
-from forecourt.pricing.boosting.shards import DOLLAR_UNITS, DRAFTERS, LEAF_UNITS, Assignment, Shards
+from forecourt.pricing.boosting.shards import (
+    DOLLAR_UNITS,
+    DRAFTERS,
+    FIT,
+    HELD_OUT_LOSS,
+    LEAF_UNITS,
+    TRAIN_LOSS,
+    Assignment,
+    Shards,
+)
 from forecourt.pricing.boosting.trees import LEAF_PENALTY, Trees
 from forecourt.sources.scratch import materialize
 
@@ -107,19 +116,26 @@ def train_together(
     train: DataFrame,
     held_out: DataFrame | None = None,
     seed: int = SEED,
+    measure_train: bool = False,
 ) -> list[Training]:
-    """Grow several models in the same passes. Each turns out as it would if grown alone."""
-    ads = _with_role(train, is_train=True)
+    """Grow several models in the same passes. Each turns out as it would if grown alone.
+
+    Rows are fitted on premiums that leave their fold out, but a finished model prices them with
+    all folds. So the train loss takes a second copy of them, and is 0 unless ``measure_train``.
+    """
+    ads = _with_role(train, FIT)
     if held_out is not None:
-        ads = ads.union(_with_role(held_out, is_train=False))
+        ads = ads.union(_with_role(held_out, HELD_OUT_LOSS))
     profile = _profile(ads)
     if held_out is not None and profile.held_out_rows == 0:
         raise DataCheckError("Early stopping needs held-out rows, but there are none.")
+    if measure_train:
+        ads = ads.union(_with_role(train, TRAIN_LOSS))
 
     premiums = encoding.fit_premiums(train, profile.log_price_by_age, seed)
     encoder = encoding.InputEncoder(materialize(premiums))
     shards = Shards(
-        encoder.encode(ads, fold=f"if(is_train, {encoding.fold_of(seed)}, {encoding.FOLDS})"),
+        encoder.encode(ads, fold=f"if(role = {FIT}, {encoding.fold_of(seed)}, {encoding.FOLDS})"),
         rows=profile.train_rows + profile.held_out_rows,
         first_scores=[profile.log_price] * len(boosters),
         seed=seed,
@@ -229,10 +245,10 @@ def _grow(shards: Shards, growths: Sequence[_Growth]) -> None:
             growing[model].absorb(findings)
 
 
-def _with_role(listings: DataFrame, is_train: bool) -> DataFrame:
-    role = "the training data" if is_train else "the held-out data"
-    require_columns(listings, ("price", *MODEL_SOURCE_COLUMNS), role)
-    return project(listings, *MODEL_SOURCE_COLUMNS, price="double(price)", is_train=str(is_train))
+def _with_role(listings: DataFrame, role: int) -> DataFrame:
+    table = "the held-out data" if role == HELD_OUT_LOSS else "the training data"
+    require_columns(listings, ("price", *MODEL_SOURCE_COLUMNS), table)
+    return project(listings, *MODEL_SOURCE_COLUMNS, price="double(price)", role=str(role))
 
 
 def _profile(ads: DataFrame) -> _Profile:
@@ -240,14 +256,14 @@ def _profile(ads: DataFrame) -> _Profile:
     is_usable = f"price > 0 AND {is_finite('price')}"
     groups = aggregate(
         derive(ads, age=encoding.AGE_GROUP),
-        ["is_train", "age"],
+        ["role", "age"],
         ads="count(*)",
         usable=f"count_if({is_usable})",
         logs=f"sum(bigint(ln(price) * {encoding.LOG_UNITS})) FILTER (WHERE {is_usable})",
     ).collect()
     if any(group.usable < group.ads for group in groups):
         raise DataCheckError("Every target price must be present and positive.")
-    train = [group for group in groups if group.is_train]
+    train = [group for group in groups if group.role == FIT]
     if not train:
         raise DataCheckError("Boosted trees cannot be fitted on an empty table.")
     train_rows = sum(group.ads for group in train)

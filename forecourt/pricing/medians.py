@@ -9,7 +9,14 @@ from forecourt.errors import DataCheckError
 from forecourt.functions.sql import first_label, literal, struct
 from forecourt.listings.bands import MARKET_AGE
 from forecourt.listings.features import VEHICLE_AGE
-from forecourt.operators.frames import aggregate, derive, project, require_columns, stack
+from forecourt.operators.frames import (
+    aggregate,
+    derive,
+    local_table,
+    project,
+    require_columns,
+    stack,
+)
 from forecourt.operators.lookups import SectionedTable
 from forecourt.operators.statistics import count, median, summarise
 from forecourt.pricing.base import PriceEstimator, PriceModel
@@ -33,6 +40,36 @@ RANGE_ACCURACY = 500
 SOURCE_COLUMNS = ("manufacturer", "model", "year", "posting_date")
 
 
+class GlobalMedian(PriceEstimator):
+    """Prices every ad at the median train price. It needs no column but ``price``."""
+
+    def _fit(self, dataset: DataFrame) -> "GlobalMedianModel":
+        require_columns(dataset, ["price"], "the training data")
+        (price,) = summarise(dataset, [], price=median("price")).first()
+        if price is None:
+            raise DataCheckError("A median price cannot be fitted on an empty table.")
+        return GlobalMedianModel(dataset.sparkSession, price)
+
+
+class GlobalMedianModel(PriceModel):
+    """Adds the same ``prediction`` to every ad."""
+
+    def __init__(self, spark: SparkSession, price: float) -> None:
+        super().__init__()
+        self.spark = spark
+        self.price = price
+
+    def save(self, path: str) -> None:
+        publish_table(local_table(self.spark, "price double", [[self.price]]), path)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> Self:
+        return cls(spark, read_table(spark, path).first().price)
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        return derive(dataset, prediction=literal(self.price))
+
+
 class SegmentMedians(PriceEstimator):
     """Prices an ad at the train median of the most specific group that has enough rows."""
 
@@ -77,10 +114,7 @@ class SegmentMedians(PriceEstimator):
 
     def _fit(self, dataset: DataFrame) -> "SegmentMedianModel":
         require_columns(dataset, ("price", *SOURCE_COLUMNS), "the training data")
-        model = SegmentMedianModel(materialize(self.price_guide(with_age_band(dataset))))
-        if model.is_empty:
-            raise DataCheckError("Median prices cannot be fitted on an empty table.")
-        return model
+        return SegmentMedianModel(materialize(self.price_guide(with_age_band(dataset))))
 
 
 class SegmentMedianModel(PriceModel):
@@ -89,21 +123,23 @@ class SegmentMedianModel(PriceModel):
     def __init__(self, guide: DataFrame, per: Sequence[str] = ()) -> None:
         super().__init__()
         self.guide = guide
-        self._per = per
-        self._prices = SectionedTable(
-            project(
-                guide,
-                section="segment_level",
-                key=struct(*per, *SEGMENT_KEYS),
-                value="median_price",
-                demand="train_rows",
-            )
+        self._keys = {level: struct(*per, **_segment(level, "_band")) for level in SEGMENT_LEVELS}
+        self._medians = {level: f"_median_{level}" for level in SEGMENT_LEVELS}
+        if not per:
+            # A single global price has no key to join on, so it becomes a constant.
+            overall = guide.where("segment_level = 'global'").collect()
+            if not overall:
+                raise DataCheckError("Median prices cannot be fitted on an empty table.")
+            self._medians["global"] = literal(overall[0].median_price)
+            del self._keys["global"]
+        entries = project(
+            guide,
+            section="segment_level",
+            key=struct(*per, *SEGMENT_KEYS),
+            value="median_price",
+            demand="train_rows",
         )
-
-    @property
-    def is_empty(self) -> bool:
-        """Whether the guide has no price at all."""
-        return self._prices.is_empty
+        self._prices = SectionedTable(entries)
 
     def save(self, path: str) -> None:
         publish_table(self.guide, path)
@@ -113,17 +149,14 @@ class SegmentMedianModel(PriceModel):
         return cls(read_table(spark, path))
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        keys = {
-            level: struct(*self._per, **_segment(level, band="_band")) for level in SEGMENT_LEVELS
-        }
-        found = self._prices.attach(with_age_band(dataset, "_band"), keys, prefix="_median_")
-        medians = {level: f"_median_{level}" for level in SEGMENT_LEVELS}
+        found = self._prices.attach(with_age_band(dataset, "_band"), self._keys, "_median_")
+        is_known = {level: f"{price} IS NOT NULL" for level, price in self._medians.items()}
         return derive(
             found,
-            prediction=f"coalesce({', '.join(medians.values())})",
-            segment_level=first_label({level: f"{m} IS NOT NULL" for level, m in medians.items()}),
-            global_prediction=medians["global"],
-        ).drop("_band", *medians.values())
+            prediction=f"coalesce({', '.join(self._medians.values())})",
+            segment_level=first_label(is_known),
+            global_prediction=self._medians["global"],
+        ).drop("_band", *(f"_median_{level}" for level in self._keys))
 
 
 def with_age_band(listings: DataFrame, name: str = "vehicle_age_band") -> DataFrame:
@@ -136,7 +169,8 @@ def with_age_band(listings: DataFrame, name: str = "vehicle_age_band") -> DataFr
 def _segment(level: str, band: str = "vehicle_age_band") -> dict[str, str]:
     """An ad's segment at one level: null stands in the keys that the level does not group by."""
     sources = dict(zip(SEGMENT_KEYS, ("manufacturer", "model", band)))
-    return {key: sources[key] if key in SEGMENT_LEVELS[level] else "string(NULL)" for key in sources}
+    used = SEGMENT_LEVELS[level]
+    return {key: source if key in used else "string(NULL)" for key, source in sources.items()}
 
 
 def _in_every_level(banded: DataFrame, *columns: str) -> DataFrame:

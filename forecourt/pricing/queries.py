@@ -110,7 +110,9 @@ def final_band_errors(spark: SparkSession, data_dir: str) -> DataFrame:
 def boosting_learning_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and calibration error tree by tree, and where early stopping cuts the model."""
     splits = _splits(spark, data_dir)
-    (training,) = train_together([CANDIDATES["depth8_lr010"]], splits.train, splits.calibration)
+    (training,) = train_together(
+        [CANDIDATES["depth8_lr010"]], splits.train, splits.calibration, measure_train=True
+    )
     return training.learning_curve()
 
 

@@ -1,11 +1,7 @@
 """Ridge regression of log price on standardised numbers and one indicator per common category."""
 
-import math
-from itertools import accumulate
 from typing import NamedTuple, Self
 
-from pyspark.ml.feature import OneHotEncoder, VectorAssembler
-from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,10 +24,11 @@ from forecourt.operators.frames import (
     project,
     require_columns,
 )
-from forecourt.operators.lookups import SectionedTable
+from forecourt.operators.lookups import SectionedTable, lookup
 from forecourt.operators.ranks import running_totals
 from forecourt.operators.statistics import median, summarise
 from forecourt.pricing.base import PRICE_FLOOR, PriceEstimator, PriceModel
+from forecourt.pricing.least_squares import solve_ridge
 from forecourt.session import run_together
 from forecourt.sources import files, store
 from forecourt.sources.scratch import materialize
@@ -48,9 +45,6 @@ CATEGORICAL_INPUTS = {name: null_to_unknown(name) for name in CATEGORIES}
 PENALTY = 10.0
 MIN_CATEGORY_ROWS = 20
 
-# Up to this many weights the normal equations are solved from one pass; beyond it, by L-BFGS.
-MAX_DIRECT_WEIGHTS = 2_048
-
 
 class NumericTerm(NamedTuple):
     """How one numeric input is filled in, standardised and weighted."""
@@ -80,7 +74,7 @@ def numeric_scaling(train: DataFrame) -> DataFrame:
         given_variance="var_pop(value)",
         is_constant="min(value) = max(value)",
     )
-    # The filled column is a mixture of the given values and a constant, so no second pass is needed.
+    # The filled column mixes the given values with a constant, so it needs no second pass.
     variance = "(1 - missing) * (given_variance + missing * pow(fill_value - given_mean, 2))"
     return project(
         moments.join(F.broadcast(medians), "feature", "left"),
@@ -93,7 +87,7 @@ def numeric_scaling(train: DataFrame) -> DataFrame:
 
 
 def category_levels(splits: Splits, min_rows: int = MIN_CATEGORY_ROWS) -> DataFrame:
-    """Whether each category value gets its own indicator, shares one, or is new in the test split."""
+    """Whether each category value gets its own indicator, shares one, or is new in test."""
     encodings = {"own": f"train_rows >= {min_rows}", "infrequent": "train_rows > 0"}
     counts = category_counts(splits, CATEGORICAL_INPUTS)
     return derive(counts, encoding=first_label(encodings, "unseen"))
@@ -113,36 +107,33 @@ class RidgeRegression(PriceEstimator):
 
     def _fit(self, dataset: DataFrame) -> "RidgeModel":
         require_columns(dataset, ("price", *MODEL_SOURCE_COLUMNS), "the training data")
-        spark = dataset.sparkSession
-        (rows, label_variance), scaling, levels = run_together(
-            spark,
-            project(dataset, "count(*)", f"var_pop(log1p({TARGET}))").first,
-            numeric_scaling(dataset).drop("missing_rows").collect,
+        scaling, levels = run_together(
+            dataset.sparkSession,
+            lambda: numeric_scaling(dataset).drop("missing_rows").collect(),
             lambda: materialize(self._numbered_levels(dataset)),
         )
-        if rows == 0:
+        if not scaling:
             raise DataCheckError("Ridge regression cannot be fitted on an empty table.")
 
         terms = sorted(NumericTerm(*row) for row in scaling)
-        widths = dict(sorted(aggregate(levels, ["feature"], width="max(slot) + 1").collect()))
-        *offsets, size = accumulate(widths.values(), initial=len(terms))
-        fit = self._solve(_design_matrix(dataset, terms, levels, widths), size, rows, label_variance)
-
-        weights = fit.coefficients.toArray().tolist()
-        slot_weights = local_table(
-            spark,
-            "feature string, slot bigint, weight double",
-            (
-                (feature, slot, weights[offset + slot])
-                for (feature, width), offset in zip(widths.items(), offsets)
-                for slot in range(width)
-            ),
+        numbers = {term.feature: term.standardised() for term in terms}
+        features = sorted(
+            aggregate(levels, ["feature"], width="max(slot) + 1", ads="sum(train_rows)").collect()
+        )
+        design = project(
+            _per_level(levels, "slot").attach(dataset, CATEGORICAL_INPUTS, "_slot_"),
+            label=f"log1p({TARGET})",
+            **numbers,
+            **{name: f"_slot_{name}" for name in CATEGORICAL_INPUTS},
         )
+        widths = {row.feature: row.width for row in features}
+        weights = solve_ridge(design, list(numbers), widths, self.penalty)
+        weighted = lookup(levels, weights.indicators, ["feature", "slot"], ["weight"])
         return RidgeModel(
-            intercept=fit.intercept,
-            terms=[term._replace(weight=weight) for term, weight in zip(terms, weights)],
-            levels=materialize(levels.join(slot_weights, ["feature", "slot"]).drop("slot")),
-            train_rows=rows,
+            intercept=weights.intercept,
+            terms=[term._replace(weight=weight) for term, weight in zip(terms, weights.numbers)],
+            levels=materialize(weighted.drop("slot")),
+            train_rows=features[0].ads,
         )
 
     def _numbered_levels(self, train: DataFrame) -> DataFrame:
@@ -164,21 +155,6 @@ class RidgeRegression(PriceEstimator):
             slot="if(own = 1, own_before, own_total)",
         )
 
-    def _solve(
-        self, design: DataFrame, size: int, rows: int, label_variance: float
-    ) -> LinearRegressionModel:
-        # MLlib averages the error over rows and divides its penalty by the label's deviation: the
-        # population's in the direct solver, the sample's in the iterative one. Both are undone here.
-        is_direct = size <= MAX_DIRECT_WEIGHTS
-        deviation = math.sqrt(label_variance * (1 if is_direct else rows / max(rows - 1, 1)))
-        return LinearRegression(
-            regParam=self.penalty * deviation / rows,
-            standardization=False,
-            solver="normal" if is_direct else "l-bfgs",
-            maxIter=2_000,
-            tol=1e-11,
-        ).fit(design)
-
 
 class RidgeModel(PriceModel):
     """The fitted weights. Scoring is a sum of looked-up weights, with no feature vectors."""
@@ -245,28 +221,3 @@ def _per_level(levels: DataFrame, column: str) -> SectionedTable:
     return SectionedTable(
         project(levels, section="feature", key="value", value=column, demand="train_rows")
     )
-
-
-def _design_matrix(
-    train: DataFrame, terms: list[NumericTerm], levels: DataFrame, widths: dict[str, int]
-) -> DataFrame:
-    """``label`` and sparse ``features``: the numeric terms, then each feature's indicators."""
-    slotted = _per_level(levels, "slot").attach(train, CATEGORICAL_INPUTS, "_slot_")
-    # Stating each feature's width spares the encoder a pass to find it.
-    prepared = slotted.select(
-        F.expr("log1p(price) AS label"),
-        *(F.expr(f"{term.standardised()} AS {term.feature}") for term in terms),
-        *(
-            F.col(f"_slot_{name}").alias(
-                name, metadata={"ml_attr": {"type": "nominal", "num_vals": width}}
-            )
-            for name, width in widths.items()
-        ),
-    )
-    indicators = [f"{name}_indicators" for name in widths]
-    encoder = OneHotEncoder(inputCols=list(widths), outputCols=indicators, dropLast=False)
-    assembler = VectorAssembler(
-        inputCols=[*(term.feature for term in terms), *indicators], outputCol="features"
-    )
-    encoded = encoder.fit(prepared).transform(prepared)
-    return assembler.transform(encoded).select("label", "features")

@@ -11,6 +11,7 @@ from forecourt.operators.frames import aggregate, derive, local_table, project
 from forecourt.operators.lookups import SectionedTable
 from forecourt.operators.statistics import count, median, summarise
 from forecourt.pricing.boosting import BoostedTrees, Booster
+from forecourt.pricing.medians import GlobalMedian
 from forecourt.pricing.selection import CANDIDATES
 from forecourt.session import run_together
 from forecourt.sources.scratch import materialize
@@ -28,7 +29,7 @@ MAINSTREAM, ALL_VEHICLES = "mainstream", "all"
 
 def with_niche(splits: Splits) -> Splits:
     """Add each ad's ``niche``, the first that fits. Only train prices decide it, never its own."""
-    overall = summarise(splits.train, [], price=median("price")).first().price
+    overall = GlobalMedian().fit(splits.train).price
     makers = summarise(splits.train, ["manufacturer"], ads=count("price"), price=median("price"))
     models = aggregate(splits.train, ["manufacturer", "model"], ads="count(*)")
     keys = {"luxury": struct("manufacturer", model="''"), "common": struct("manufacturer", "model")}

@@ -1,5 +1,7 @@
 """Small file operations on whichever file system Spark resolves a path to."""
 
+import re
+
 from pyspark.sql import SparkSession
 
 from forecourt.errors import MissingInputError
@@ -22,9 +24,14 @@ def require_path(spark: SparkSession, path: str) -> None:
         raise MissingInputError(f"Input not found: {path}")
 
 
-def glob(spark: SparkSession, pattern: str) -> list[str]:
-    """The paths that match a Hadoop glob."""
-    system, location = _resolve(spark, pattern)
+def escape(path: str) -> str:
+    """A path that Spark's readers take literally, although they expand globs."""
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", path)
+
+
+def glob(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The paths below a folder that match a Hadoop glob."""
+    system, location = _resolve(spark, join(escape(folder), pattern))
     return [status.getPath().toString() for status in system.globStatus(location) or ()]
 
 

@@ -11,9 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from forecourt.functions.sql import array, literal, literals
 from forecourt.functions.times import parse_posting_time
-from forecourt.operators.frames import aggregate, derive, local_table, project
+from forecourt.operators.frames import aggregate, derive, in_new_code_stage, local_table, project
 from forecourt.operators.lookups import ENTRY_BYTES, lookup
 from forecourt.session import default_settings
+from forecourt.sources.files import escape
 from forecourt.sources.schemas import LISTING
 
 # How the working columns are spelled in a header.
@@ -58,7 +59,7 @@ def check_headers(files: DataFrame, text: str) -> DataFrame:
 def inspect_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     """One row per file below the paths: ``file_path``, ``file_id`` and :func:`check_headers`."""
     with default_settings(spark, listing_settings(spark)):
-        lines = spark.read.text(list(paths), lineSep="\n", recursiveFileLookup=True)
+        lines = spark.read.text(list(map(escape, paths)), lineSep="\n", recursiveFileLookup=True)
     numbered = project(
         lines.where("_metadata.file_block_start = 0"),
         file_path="_metadata.file_path",
@@ -93,7 +94,7 @@ def read_records(spark: SparkSession, paths: Sequence[str], inspected: DataFrame
     slots = [f"field_{number}" for number in range(width)]
     with default_settings(spark, listing_settings(spark)):
         scan = spark.read.csv(
-            list(paths),
+            list(map(escape, paths)),
             schema=", ".join(f"{slot} string" for slot in slots),
             header=True,
             multiLine=True,
@@ -115,7 +116,7 @@ def read_records(spark: SparkSession, paths: Sequence[str], inspected: DataFrame
     texts = {name: f"nullif({_without_carriage_return(name)}, '')" for name in LISTING}
     values = {name: _typed(name) for name in LISTING}
     for step in (picked, texts, values):
-        laid_out = project(laid_out, *origin, **step)
+        laid_out = project(in_new_code_stage(laid_out), *origin, **step)
     return laid_out
 
 

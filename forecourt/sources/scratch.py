@@ -1,4 +1,4 @@
-"""Intermediate tables in the cluster's shared folder, where losing an executor cannot hurt them."""
+"""Intermediate tables in the cluster's shared folder, where they outlive any executor."""
 
 import tempfile
 from functools import cache
@@ -28,12 +28,6 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
-    """:func:`materialize`, along with the number of rows."""
-    table = materialize(rows)
-    return table, table.count()
-
-
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute rows once and cut their lineage, keeping them in the same partitions."""
     spark = rows.sparkSession
@@ -42,14 +36,8 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-@cache
-def _run_folder(spark: SparkSession) -> str:
-    folder = files.join(_shared_folder(spark), f"forecourt-{uuid4().hex}")
-    files.make_folder_for_this_run(spark, folder)
-    return folder
-
-
-def _shared_folder(spark: SparkSession) -> str:
+def shared_folder(spark: SparkSession) -> str:
+    """The cluster's checkpoint folder. Only a single-machine session may go without one."""
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if folder:
@@ -57,3 +45,10 @@ def _shared_folder(spark: SparkSession) -> str:
     if context.master.split("[")[0] == "local":
         return f"file://{tempfile.gettempdir()}"
     raise ForecourtError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors can reach.")
+
+
+@cache
+def _run_folder(spark: SparkSession) -> str:
+    folder = files.join(shared_folder(spark), f"forecourt-{uuid4().hex}")
+    files.make_folder_for_this_run(spark, folder)
+    return folder

@@ -27,6 +27,7 @@ from forecourt.sources import files
 
 MANIFEST = "_manifest.json"
 REPORT_FILE = "report.md"
+_VERSION_FOLDERS = "v" + "[0-9]" * 6 + "*-*"
 
 # After this many upserts the table is written whole again, which bounds what a reader merges.
 MAX_PENDING_UPSERTS = 32
@@ -59,7 +60,7 @@ class Version(NamedTuple):
 def versions(spark: SparkSession, path: str) -> list[Version]:
     """The complete writes at a path, oldest first."""
     found = []
-    for manifest in files.glob(spark, files.join(path, "v[0-9]*", MANIFEST)):
+    for manifest in files.glob(spark, path, f"{_VERSION_FOLDERS}/{MANIFEST}"):
         folder = manifest.rpartition("/")[0]
         number, _, *batch = folder.rpartition("/")[2].split("-", 2)
         found.append(Version(int(number[1:]), "".join(batch), folder))
@@ -147,9 +148,9 @@ def read_table(spark: SparkSession, path: str, as_of: int | None = None) -> Data
     history = [v for v in versions(spark, path) if as_of is None or v.number <= as_of]
     if not history:
         files.require_path(spark, path)
-        if files.glob(spark, files.join(path, "v" + "[0-9]" * 6 + "-*")):
+        if files.glob(spark, path, _VERSION_FOLDERS):
             raise MissingInputError(f"Nothing complete is stored at {path}")
-        return spark.read.parquet(path)
+        return spark.read.parquet(files.escape(path))
 
     manifest = _manifest(spark, history[-1])
     current = [version for version in history if version.number >= manifest["since"]]
@@ -199,7 +200,7 @@ def _write(
 def _load(spark: SparkSession, parts: Sequence[Version], manifest: dict[str, Any]) -> DataFrame:
     schema = StructType.fromJson(manifest["schema"])
     rows = spark.read.load(
-        [version.folder for version in parts],
+        [files.escape(version.folder) for version in parts],
         format=manifest["format"],
         schema=schema,
         **_READ_OPTIONS[manifest["format"]],

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from forecourt.listings.quality import IS_VALID
 from forecourt.operators.frames import aggregate, project
+from forecourt.session import default_settings
 from forecourt.sources import files, listing_csv, store
 from forecourt.streaming.runner import Pace, checkpoint_path, run_stream
 
@@ -39,17 +40,19 @@ def watch_deliveries(
         finally:
             inspected.unpersist()
 
-    arrivals = spark.readStream.options(
+    reader = spark.readStream.options(
         maxFilesPerTrigger=pace.files_per_batch, maxFileAge=_ANY_AGE, recursiveFileLookup=True
     )
-    run_stream(arrivals.text(input_path), sink, output_path, pace)
+    with default_settings(spark, listing_csv.listing_settings(spark)):
+        arrivals = reader.text(input_path)
+    run_stream(arrivals, sink, output_path, pace)
     return store.read_table(spark, ledger_path)
 
 
 def _files_of_batch(spark: SparkSession, output_path: str, number: int) -> list[str]:
     """The batch's files, from the stream's own log: its rows would not show the empty ones."""
-    entry = files.join(checkpoint_path(output_path), "sources", "0", f"{number}{{,.compact}}")
-    _, *lines = files.read_text(spark, files.glob(spark, entry)[0]).splitlines()
+    (entry,) = files.glob(spark, checkpoint_path(output_path), f"sources/0/{number}{{,.compact}}")
+    _, *lines = files.read_text(spark, entry).splitlines()
     return [unquote(file["path"]) for file in map(json.loads, lines) if file["batchId"] == number]
 
 

@@ -66,8 +66,7 @@ def run_stream(
     partitions = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
     with default_settings(spark, _STATE_SETTINGS | partitions | listing_settings(spark)):
         writer = rows.writeStream.outputMode(mode).trigger(**trigger).foreachBatch(handle)
-        query = writer.start(checkpointLocation=checkpoint_path(output_path))
-    query.awaitTermination()
+        writer.start(checkpointLocation=checkpoint_path(output_path)).awaitTermination()
 
 
 def keep_groups_current(
