@@ -15,7 +15,7 @@ from forecourt.sources.scratch import materialize
 
 
 def category_shift(splits: Splits) -> DataFrame:
-    """The train and test share of every category value, and each input's total variation distance."""
+    """Each category value's train and test share, and its input's total variation distance."""
     counts = materialize(category_counts(splits, CATEGORICAL_INPUTS))
     inputs = len(CATEGORICAL_INPUTS)
     train_size, test_size = project(
@@ -30,7 +30,9 @@ def category_shift(splits: Splits) -> DataFrame:
     return shares.join(F.broadcast(shifts), "feature")
 
 
-def distribution_shift(splits: Splits, features: Sequence[str] = ("price", "odometer")) -> DataFrame:
+def distribution_shift(
+    splits: Splits, features: Sequence[str] = ("price", "odometer")
+) -> DataFrame:
     """Medians and the exact Kolmogorov-Smirnov distance between train and each later split.
 
     One table of running counts per distinct value gives all three distribution functions.

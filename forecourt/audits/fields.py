@@ -1,11 +1,11 @@
-"""Audits of single fields: coordinates, descriptions, model names and missing values."""
+"""Audits of single fields: coordinates, mileage, descriptions, model names and missing values."""
 
 from pyspark.sql import DataFrame
 
 from forecourt.functions.numbers import great_circle_km, nan_to_null
-from forecourt.functions.sql import literal, struct
+from forecourt.functions.sql import first_label, literal, struct
 from forecourt.functions.text import dollar_amounts, is_blank, letters_and_digits
-from forecourt.listings.features import POSTING_DAY
+from forecourt.listings.features import POSTING_DAY, VEHICLE_AGE
 from forecourt.listings.quality import with_posting_time
 from forecourt.operators.frames import aggregate, derive, project, require_columns, stack
 from forecourt.operators.lookups import lookup
@@ -17,12 +17,18 @@ MAX_MARKET_DISTANCE_KM = 300
 _HAS_COORDINATES = (
     "(lat BETWEEN -90 AND 90 AND long BETWEEN -180 AND 180 AND (lat != 0 OR long != 0)) IS TRUE"
 )
+# The first that applies names the anomaly. Nearly new vehicles may have any low mileage.
+_ODOMETER_ANOMALIES = {
+    "placeholder": r"string(bigint(odometer)) RLIKE r'\A(?:([1-9])\1{3,}|123456?)\z'",
+    "too_low": "vehicle_age >= 3 AND odometer < typical_odometer / 50",
+    "too_high": "odometer > 5 * typical_odometer + 50000",
+}
 _MARKET = ("state", "region")
 _WHOLE_DOLLARS = "DECIMAL(38, 0)"
 
 
 def location_validity(listings: DataFrame, max_km: float = MAX_MARKET_DISTANCE_KM) -> DataFrame:
-    """Each ad's distance from the median point of its market, and whether its place is plausible."""
+    """Each ad's distance from the median point of its market, and whether it is plausible."""
     places = project(listings, "id", "lat", "long", *_MARKET)
     centres = summarise(
         places.where(_HAS_COORDINATES).dropna(subset=_MARKET),
@@ -41,6 +47,19 @@ def location_validity(listings: DataFrame, max_km: float = MAX_MARKET_DISTANCE_K
     )
 
 
+def odometer_anomalies(listings: DataFrame) -> DataFrame:
+    """The clean ads whose mileage is in range but not believable, with the typical one for the age.
+
+    A wrong odometer distorts the predicted price, and so makes false signals.
+    """
+    ads = project(listings, "id", "odometer", vehicle_age=VEHICLE_AGE)
+    ages = summarise(
+        ads, ["vehicle_age"], typical_odometer=median("odometer"), ads=count("odometer")
+    )
+    compared = lookup(ads, ages, ["vehicle_age"], ["typical_odometer"], demand="ads")
+    return derive(compared, anomaly=first_label(_ODOMETER_ANOMALIES)).where("anomaly IS NOT NULL")
+
+
 def price_leaks(raw: DataFrame) -> DataFrame:
     """The ads whose description names dollar amounts, and whether one of them is the price."""
     require_columns(raw, ("id", "price", "description"), "the raw listings")
@@ -63,7 +82,7 @@ def price_leaks(raw: DataFrame) -> DataFrame:
 
 
 def model_spellings(listings: DataFrame) -> DataFrame:
-    """Each maker's model spellings, mapped to the most used one with the same letters and digits."""
+    """Each model spelling, mapped to its maker's commonest with the same letters and digits."""
     spellings = derive(
         aggregate(listings, ["manufacturer", "model"], listing_count="count(*)"),
         name=letters_and_digits("model"),
@@ -81,7 +100,7 @@ def model_spellings(listings: DataFrame) -> DataFrame:
 
 
 def missing_rates(raw: DataFrame) -> DataFrame:
-    """How often each raw field is null or blank on each posting day; undated ads form a null day."""
+    """How often each raw field is null or blank per posting day; undated ads form a null day."""
     fields = {
         name: kind
         for name, kind in (LISTING | LISTING_EXTRAS).items()

@@ -27,6 +27,16 @@ def repost_leakage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return reposts.repost_leakage(split_ads(spark, data_dir), load_raw_listings(spark, data_dir))
 
 
+def reused_photo_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The photos that stand on ads with different VINs or in different states."""
+    return reposts.reused_photos(load_raw_listings(spark, data_dir))
+
+
+def odometer_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The clean ads whose mileage is a placeholder, or far too low or high for their age."""
+    return fields.odometer_anomalies(valid_ads(spark, data_dir))
+
+
 def location_validity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each clean ad's coordinates are present, possible and near its market."""
     return fields.location_validity(valid_ads(spark, data_dir))

@@ -77,7 +77,8 @@ def repost_history(listings: DataFrame) -> DataFrame:
         amounts=["posts"],
         keep="posts_total > 1",
     )
-    posts = project(counted, "vin", "id", "posts_before + 1 AS post_number", "posting_date", "price")
+    numbered = derive(counted, post_number="posts_before + 1")
+    posts = project(numbered, "vin", "id", "post_number", "posting_date", "price")
     previous = project(
         posts, "vin", post_number="post_number + 1", previous=struct("id", "posting_date", "price")
     )
@@ -90,6 +91,25 @@ def repost_history(listings: DataFrame) -> DataFrame:
     )
 
 
+def reused_photos(raw: DataFrame) -> DataFrame:
+    """The photos whose ads disagree on the VIN or the state, a sign of a copied or careless ad."""
+    require_columns(raw, ("id", "image_url", "vin", "state"), "the raw listings")
+    uses = project(
+        derive(raw.where("image_url != ''"), vin=canonical_vin("vin")),
+        *("image_url", "id"),
+        vin=f"if({is_sound_vin('vin')}, vin, NULL)",
+        state=f"nullif({normalise('state')}, '')",
+    )
+    photos = aggregate(
+        uses,
+        ["image_url"],
+        ad_count="count(DISTINCT id)",
+        vin_count="count(DISTINCT vin)",
+        state_count="count(DISTINCT state)",
+    )
+    return photos.where("ad_count > 1 AND (vin_count > 1 OR state_count > 1)")
+
+
 def linked_vehicles(raw: DataFrame) -> DataFrame:
     """``id`` and ``vehicle`` for every ad that a chain of shared VINs or photos ties to another.
 
@@ -112,7 +132,7 @@ def linked_vehicles(raw: DataFrame) -> DataFrame:
 
 
 def repost_clusters(raw: DataFrame) -> DataFrame:
-    """Every ad id with the smallest id of its physical vehicle, and that vehicle's number of ads."""
+    """Every ad id with the smallest id and the number of ads of its physical vehicle."""
     linked = linked_vehicles(raw)
     vehicles = aggregate(linked, ["vehicle"], cluster_id="min(id)", cluster_size="count(*)")
     clustered = lookup(
@@ -131,7 +151,8 @@ def repost_leakage(splits: Splits, raw: DataFrame) -> DataFrame:
     per_id = aggregate(
         splits.rows, ["id"], **{split: f"count_if(split = '{split}')" for split in SPLITS}
     )
-    placed = derive(per_id.join(linked_vehicles(raw), "id", "left"), vehicle="coalesce(vehicle, id)")
+    linked = per_id.join(linked_vehicles(raw), "id", "left")
+    placed = derive(linked, vehicle="coalesce(vehicle, id)")
     per_vehicle = aggregate(placed, ["vehicle"], **{split: f"sum({split})" for split in SPLITS})
 
     lines = []

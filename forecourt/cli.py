@@ -25,7 +25,7 @@ def run_query(spark: SparkSession, name: str, data_dir: str, output_path: str =
 
 def build_parser() -> argparse.ArgumentParser:
     """One command per job. Its paths are positional, and its other parameters are options."""
-    parser = argparse.ArgumentParser(prog="forecourt", description="Price analytics for vehicle ads.")
+    parser = argparse.ArgumentParser("forecourt", description="Price analytics for vehicle ads.")
     commands = parser.add_subparsers(dest="command", metavar="command", required=True)
     commands.add_parser("queries", help="List the named queries.")
     for name, job in (JOBS | {"query": run_query}).items():
@@ -71,7 +71,7 @@ def _add_option(command: argparse.ArgumentParser, name: str, default: object) ->
     if isinstance(default, bool):
         command.add_argument(flag, action="store_true")
     else:
-        command.add_argument(flag, type=type(default), default=default, help=f"default: {default!r}")
+        command.add_argument(flag, type=type(default), default=default, help="[%(default)s]")
 
 
 def _first_line(function: Callable) -> str:

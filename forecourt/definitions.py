@@ -26,7 +26,8 @@ def defined_names() -> set[str]:
 
 def _in_order_of_use(name: str) -> list[str]:
     uses = _USES.match(_statements()[name])
-    steps = [step for used in uses[1].split(", ") for step in _in_order_of_use(used)] if uses else []
+    used = uses[1].split(", ") if uses else []
+    steps = [step for definition in used for step in _in_order_of_use(definition)]
     return list(dict.fromkeys([*steps, name]))
 
 

@@ -66,7 +66,9 @@ def flag_summary(raw: DataFrame) -> DataFrame:
         [],
         **{column: f"coalesce(sum({column}), 0)" for column in ("copies", *FLAGS)},
     )
-    counts = [{"flag": literal(flag), "flagged_rows": flag, "total_rows": "copies"} for flag in FLAGS]
+    counts = (
+        {"flag": literal(flag), "flagged_rows": flag, "total_rows": "copies"} for flag in FLAGS
+    )
     return derive(stack(totals, counts), percent="try_divide(100D * flagged_rows, total_rows)")
 
 

@@ -226,4 +226,4 @@ def _instants_at(listings: DataFrame, shares: Iterable[float]) -> list[Row]:
     instants = aggregate(listings, ["posting_date"], copies="count(*)")
     ranks = [f"floor(copies_total * {literal(share)}) + 1" for share in shares]
     found = values_at_ranks(instants, [], "posting_date", ranks, hour_bucket("posting_date"))
-    return project(found, "slot", "rank", "copies_before", time="unix_micros(posting_date)").collect()
+    return derive(found, time="unix_micros(posting_date)").drop("posting_date").collect()

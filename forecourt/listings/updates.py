@@ -24,12 +24,16 @@ def start_ledger(raw: DataFrame) -> DataFrame:
     return _as_ledger_rows(project(raw, *LISTING, **untouched))
 
 
+def last_updates(updates: DataFrame) -> DataFrame:
+    """Each id's most recent update, by ``crawled_at`` and then ``update_id``."""
+    fields = struct(*(name for name in (*LISTING, *_PROVENANCE) if name != "id"))
+    return project(aggregate(updates, ["id"], ad=f"max_by({fields}, {_RECENCY})"), "id", "ad.*")
+
+
 def effective_updates(updates: DataFrame, ledger: DataFrame) -> DataFrame:
     """One ledger row for each id whose last update is more recent than what the ledger holds."""
-    fields = struct(*LISTING, *_PROVENANCE)
-    last = aggregate(updates, ["id"], ad=f"max_by({fields}, {_RECENCY})")
     held = project(ledger.where("update_id IS NOT NULL"), "id", held=_RECENCY)
-    offered = project(last.join(held, "id", "left"), "ad.*", "held")
+    offered = last_updates(updates).join(held, "id", "left")
     return _as_ledger_rows(offered.where(f"held IS NULL OR {_RECENCY} > held").drop("held"))
 
 

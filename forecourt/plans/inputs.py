@@ -27,8 +27,9 @@ def split_ads(spark: SparkSession, data_dir: str) -> Splits:
 def stored_clean_table(spark: SparkSession, data_dir: str, columns: Sequence[str] = ()) -> str:
     """Store the clean table, or just some of its working columns, and return the path."""
     raw = load_raw_listings(spark, data_dir)
+    clean = project(valid_listings(raw), *columns) if columns else clean_listings(raw)
     path = scratch_path(spark, "clean")
-    store.publish_table(project(valid_listings(raw), *columns) if columns else clean_listings(raw), path)
+    store.publish_table(clean, path)
     return path
 
 

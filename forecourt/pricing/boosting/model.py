@@ -71,8 +71,7 @@ class BoostedModel(PriceModel):
         @F.arrow_udf("array<double>")
         def effects(encoded: pa.Array) -> pa.Array:
             totals = np.zeros((len(MODEL_INPUTS), len(encoded)))
-            leaves = trees.leaves(as_matrix(encoded, len(VECTOR_SOURCES)))
-            for inputs, tree_moves, leaf in zip(asked, moves, leaves):
+            for inputs, tree_moves, leaf in zip(asked, moves, trees.leaves(as_matrix(encoded))):
                 for place, level_moves in zip(inputs, tree_moves):
                     totals[place] += level_moves[leaf]
             return pa.array(list(totals.T), pa.list_(pa.float64()))
@@ -107,8 +106,7 @@ class BoostedModel(PriceModel):
 
         @F.arrow_udf("double")
         def price(encoded: pa.Array) -> pa.Array:
-            vectors = as_matrix(encoded, len(VECTOR_SOURCES))
-            scores = trees.add_to(np.full(len(encoded), first_score), vectors)
+            scores = trees.add_to(first_score, as_matrix(encoded))
             return pa.array(np.maximum(np.exp(scores), PRICE_FLOOR))
 
         # Marked so that Catalyst does not run the trees again for each filter on the prediction.

@@ -13,13 +13,12 @@ from pyspark.sql import DataFrame
 from forecourt.operators.frames import aggregate, derive
 from forecourt.operators.vectors import sum_arrays
 from forecourt.pricing.base import PRICE_FLOOR
-from forecourt.pricing.boosting.encoding import VECTOR_SOURCES
 from forecourt.pricing.boosting.trees import (
-    LEAF_PENALTY,
     Trees,
     as_matrix,
     best_questions,
     bin_inputs,
+    leaf_steps,
     pulls,
 )
 from forecourt.sources.scratch import checkpoint
@@ -28,7 +27,7 @@ from forecourt.sources.scratch import checkpoint
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 SHARD_ROWS = 100_000
-# So many shards draft trees in each pass; there are never fewer shards than this.
+# So many shards draft trees in each pass; the number of shards is a multiple of it.
 DRAFTERS = 8
 INPUT_SHARE_PER_TREE = 0.4
 # A drafter sees only its own drafts, so it moves faster to allow for those of the others.
@@ -41,12 +40,11 @@ DOLLAR_UNITS = 1_000
 # What a row is for: to fit on, or to measure one of the two losses on.
 FIT, TRAIN_LOSS, HELD_OUT_LOSS = range(3)
 
-_SCHEMA = "shard int, roles binary, vectors binary, prices binary, copies binary, scores binary"
-
 
 class Assignment(NamedTuple):
-    """What one pass does for one model, in this order."""
+    """What a pass does for one model: replay, measure and fit these trees, then draft more."""
 
+    first_score: float
     replay: Trees
     measure: Trees
     fit: Trees
@@ -56,19 +54,20 @@ class Assignment(NamedTuple):
 
 
 class _Ads(NamedTuple):
-    """One shard's distinct ads in the order of their roles; the first ``fitted`` are to fit on."""
+    """Distinct ads of one shard, with the number of rows that each stands for."""
 
-    fitted: int
-    roles: np.ndarray
     vectors: np.ndarray
     prices: np.ndarray
     copies: np.ndarray
 
 
 class Shards:
-    """A checkpointed table with one row per shard: its ads, and each model's saved scores."""
+    """A checkpointed table with one row of packed ads per shard and role.
+
+    Passes only read it and keep no state on the executors, so any task can be run again anywhere.
+    """
 
-    def __init__(self, encoded: DataFrame, rows: int, first_scores: list[float], seed: int) -> None:
+    def __init__(self, encoded: DataFrame, rows: int, seed: int) -> None:
         """Deal out rows that have ``role``, ``price`` and ``_vector``.
 
         Equal rows are merged first, and the rest placed by a hash of their content. Shards are
@@ -76,43 +75,30 @@ class Shards:
         """
         self._count = DRAFTERS * math.ceil(rows / (DRAFTERS * SHARD_ROWS))
         self._seed = seed
-
-        def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            if received := list(batches):
-                ads = pa.concat_batches(received)
-                ads = ads.sort_by([("role", "ascending"), ("lot", "ascending")])
-                yield _as_batch(
-                    shard=TaskContext.get().partitionId(),
-                    roles=ads["role"].to_numpy().astype(np.int8).tobytes(),
-                    vectors=as_matrix(ads["_vector"], len(VECTOR_SOURCES)).tobytes(),
-                    prices=ads["price"].to_numpy().tobytes(),
-                    copies=ads["copies"].to_numpy().tobytes(),
-                    scores=np.repeat(first_scores, len(ads)).tobytes(),
-                )
-
         distinct = aggregate(encoded, ["role", "price", "_vector"], copies="double(count(*))")
-        dealt = derive(distinct, lot=f"xxhash64({seed}, price, _vector)")
-        self._table = checkpoint(dealt.repartition(self._count, "lot").mapInArrow(pack, _SCHEMA))
+        lots = derive(distinct, lot=f"xxhash64({seed}, price, _vector)")
+        schema = "shard bigint, role bigint, vectors binary, prices binary, copies binary"
+        self._table = checkpoint(lots.repartition(self._count, "lot").mapInArrow(_pack, schema))
 
     def run_pass(
         self, number: int, assignments: Mapping[int, Assignment]
     ) -> dict[int, dict[str, np.ndarray]]:
         """Carry out each model's assignment on all shards, in one job, and add up the findings."""
-        seed, first_drafter, count = self._seed, number * DRAFTERS, self._count
+        seed, count = self._seed, self._count
 
         def work(batch: pa.RecordBatch) -> Iterator[tuple[str, np.ndarray]]:
             for row in batch.to_pylist():
-                ads, saved_scores = _unpack(row)
-                seat = (row["shard"] - first_drafter) % count
-                is_drafter = seat < DRAFTERS and ads.fitted > 0
-                binned = bin_inputs(ads.vectors[:, : ads.fitted]) if is_drafter else None
+                ads, seat = _unpack(row), (row["shard"] - number * DRAFTERS) % count
                 for model, task in assignments.items():
-                    scores = task.replay.add_to(saved_scores[model], ads.vectors)
-                    yield f"{model}/losses", _measure(ads, scores, task)
-                    yield f"{model}/leaves", _fit_leaves(ads, scores, task)
-                    if is_drafter:
-                        random = np.random.default_rng([seed, number, seat])
-                        yield f"{model}/drafts{seat}", _draft(ads, binned, scores, task, random)
+                    scores = task.replay.add_to(task.first_score, ads.vectors)
+                    if row["role"] != FIT:
+                        yield f"{model}/losses{row['role']}", _measure(ads, scores, task)
+                    elif len(task.fit.steps) or task.drafts_per_shard:
+                        scores = task.measure.add_to(scores, ads.vectors)
+                        yield f"{model}/leaves", _fit_leaves(ads, scores, task)
+                        if seat < DRAFTERS and task.drafts_per_shard:
+                            random = np.random.default_rng([seed, number, seat])
+                            yield f"{model}/drafts{seat}", _draft(ads, scores, task, random)
 
         results: dict[int, dict[str, np.ndarray]] = {model: {} for model in assignments}
         for name, total in sum_arrays(self._table, work, "bigint").items():
@@ -120,76 +106,60 @@ class Shards:
             results[int(model)][finding] = total
         return results
 
-    def save_scores(self, trees: Mapping[int, Trees]) -> None:
-        """Add each model's trees to its saved scores, so that later passes need not replay them."""
-
-        def advance(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for row in (row for batch in batches for row in batch.to_pylist()):
-                ads, scores = _unpack(row)
-                for model, added in trees.items():
-                    scores[model] = added.add_to(scores[model], ads.vectors)
-                yield _as_batch(**row | {"scores": scores.tobytes()})
-
-        self._table = checkpoint(self._table.mapInArrow(advance, _SCHEMA))
-
 
-def _as_batch(shard: int, **arrays: bytes) -> pa.RecordBatch:
-    contents = {name: [content] for name, content in arrays.items()}
-    return pa.record_batch({"shard": pa.array([shard], pa.int32()), **contents})
+def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    received = list(batches)
+    for role in {role for batch in received for role in batch["role"].unique().to_pylist()}:
+        parts = [batch.filter(batch["role"].to_numpy() == role) for batch in received]
+        ads = pa.concat_batches(parts).sort_by("lot")
+        arrays = _Ads(as_matrix(ads["_vector"]), ads["price"].to_numpy(), ads["copies"].to_numpy())
+        packed = {name: [values.tobytes()] for name, values in arrays._asdict().items()}
+        yield pa.record_batch({"shard": [TaskContext.get().partitionId()], "role": [role]} | packed)
 
 
-def _unpack(row: dict) -> tuple[_Ads, np.ndarray]:
+def _unpack(row: dict) -> _Ads:
     prices = np.frombuffer(row["prices"])
     vectors = np.frombuffer(row["vectors"], np.float32).reshape(-1, len(prices))
-    scores = np.frombuffer(row["scores"]).reshape(-1, len(prices)).copy()
-    roles, copies = np.frombuffer(row["roles"], np.int8), np.frombuffer(row["copies"])
-    return _Ads(np.count_nonzero(roles == FIT), roles, vectors, prices, copies), scores
+    return _Ads(vectors, prices, np.frombuffer(row["copies"]))
 
 
 def _measure(ads: _Ads, scores: np.ndarray, task: Assignment) -> np.ndarray:
-    """Add finished trees to the scores, noting the train and held-out loss after each one.
+    """The loss after each newly finished tree.
 
     The loss is twice the pinball loss in dollars, which for the median is the absolute error.
     """
-    watched, losses = slice(ads.fitted, None), []
+    losses = []
     for steps, leaf in zip(task.measure.steps.astype(float), task.measure.leaves(ads.vectors)):
         scores += steps[leaf]
-        errors = ads.prices[watched] - np.maximum(np.exp(scores[watched]), PRICE_FLOOR)
-        loss = ads.copies[watched] * (np.abs(errors) + (2 * task.percentile - 1) * errors)
-        losses.append(np.bincount(ads.roles[watched], loss, HELD_OUT_LOSS + 1)[TRAIN_LOSS:])
+        errors = ads.prices - np.maximum(np.exp(scores), PRICE_FLOOR)
+        losses.append(np.sum(ads.copies * (np.abs(errors) + (2 * task.percentile - 1) * errors)))
     return np.rint(np.array(losses) * DOLLAR_UNITS)
 
 
 def _fit_leaves(ads: _Ads, scores: np.ndarray, task: Assignment) -> np.ndarray:
-    """Boost through the drafted trees on this shard, noting each leaf's pull, weight and rows."""
-    own = slice(ads.fitted)
-    targets, copies, leaves = np.log(ads.prices[own]), ads.copies[own], task.fit.steps.shape[1]
+    """Boost the scores through the drafted trees, noting each leaf's pull, weight and rows."""
+    targets, leaves = np.log(ads.prices), task.fit.steps.shape[1]
     sums = []
-    for leaf in task.fit.leaves(ads.vectors[:, own]):
-        amounts = (*pulls(targets - scores[own], copies, task.percentile), copies)
+    for leaf in task.fit.leaves(ads.vectors):
+        amounts = (*pulls(targets - scores, ads.copies, task.percentile), ads.copies)
         pull, weight, rows = (np.bincount(leaf, amount, leaves) for amount in amounts)
-        scores[own] += (task.learning_rate * pull / (weight + LEAF_PENALTY))[leaf]
+        scores += leaf_steps(pull, weight, task.learning_rate)[leaf]
         sums.append((pull, weight, rows))
     return np.rint(np.array(sums) * LEAF_UNITS)
 
 
 def _draft(
-    ads: _Ads,
-    binned: tuple[np.ndarray, np.ndarray],
-    scores: np.ndarray,
-    task: Assignment,
-    random: np.random.Generator,
+    ads: _Ads, scores: np.ndarray, task: Assignment, random: np.random.Generator
 ) -> np.ndarray:
     """Choose the questions of the next trees: per tree its inputs and its thresholds' bits."""
-    own = slice(ads.fitted)
-    (edges, bins), targets, depth = binned, np.log(ads.prices[own]), task.fit.inputs.shape[1]
+    edges, bins = bin_inputs(ads.vectors, shift=random.random())
+    targets, depth = np.log(ads.prices), task.fit.inputs.shape[1]
     rate = min(1.0, task.learning_rate * DRAFT_SPEEDUP)
     drafts = []
     for _ in range(task.drafts_per_shard):
         offered = random.permutation(len(bins))[: math.ceil(len(bins) * INPUT_SHARE_PER_TREE)]
-        pull, weight = pulls(targets - scores[own], ads.copies[own], task.percentile)
-        lines, last_low_bins, leaf = best_questions(bins[offered], pull, weight, depth)
-        steps = np.bincount(leaf, pull) / (np.bincount(leaf, weight) + LEAF_PENALTY)
-        scores[own] += rate * steps[leaf]
-        drafts.append((offered[lines], edges[offered[lines], last_low_bins].view(np.int32)))
+        pull, weight = pulls(targets - scores, ads.copies, task.percentile)
+        lines, cuts, leaf = best_questions(bins[offered], pull, weight, depth)
+        scores += leaf_steps(np.bincount(leaf, pull), np.bincount(leaf, weight), rate)[leaf]
+        drafts.append((offered[lines], edges[offered[lines], cuts].view(np.int32)))
     return np.array(drafts)

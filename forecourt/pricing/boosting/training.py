@@ -2,7 +2,7 @@
 
 MLlib's ``GBTRegressor`` makes one pass over the data per tree level, 12,000 for the largest
 candidate here, and its absolute loss moves a prediction by at most the learning rate per tree.
-This trainer needs under twenty passes for the same candidate. A block of trees goes through three
+This trainer needs twelve passes for the same candidate. A block of trees goes through three
 steps, and each pass takes three successive blocks through one step each:
 
 1. A few shards, different ones each time, draft the trees' questions from their own rows, as in
@@ -41,15 +41,13 @@ from forecourt.pricing.boosting.shards import (
     Assignment,
     Shards,
 )
-from forecourt.pricing.boosting.trees import LEAF_PENALTY, Trees
+from forecourt.pricing.boosting.trees import Trees, leaf_steps
 from forecourt.sources.scratch import materialize
 
 SEED = 42
 MAX_DEPTH = 12
 # Blocks start small, while each tree still changes much, and double up to this size.
-MAX_BLOCK_TREES = 128
-# Scores are saved once a pass would otherwise replay more trees than this.
-MAX_REPLAYED_TREES = 400
+MAX_BLOCK_TREES = 256
 
 
 @dataclass(frozen=True)
@@ -136,11 +134,10 @@ def train_together(
     encoder = encoding.InputEncoder(materialize(premiums))
     shards = Shards(
         encoder.encode(ads, fold=f"if(role = {FIT}, {encoding.fold_of(seed)}, {encoding.FOLDS})"),
-        rows=profile.train_rows + profile.held_out_rows,
-        first_scores=[profile.log_price] * len(boosters),
+        rows=max(profile.train_rows, profile.held_out_rows),
         seed=seed,
     )
-    growths = [_Growth(booster, stops_early=held_out is not None) for booster in boosters]
+    growths = [_Growth(booster, profile.log_price, held_out is not None) for booster in boosters]
     _grow(shards, growths)
 
     sizes = (profile.train_rows, profile.held_out_rows)
@@ -164,26 +161,22 @@ class _Profile(NamedTuple):
 class _Growth:
     """One model's progress: its finished trees, their losses so far, and the drafts to fit next."""
 
-    def __init__(self, booster: Booster, stops_early: bool) -> None:
+    def __init__(self, booster: Booster, first_score: float, stops_early: bool) -> None:
         self.booster = booster
+        self.first_score = first_score
         self.stops_early = stops_early
-        self.trees = self.drafts = self._read_drafts(np.empty(0, np.int64))
+        self.trees = self.drafts = self._read_drafts(np.empty(0))
         self.leaf_rows = self.trees.steps
         self.losses = np.empty((0, 2), np.int64)
-        self.saved = 0
         self.is_done = False
 
-    @property
-    def unsaved(self) -> Trees:
-        """The measured trees that the shards' saved scores do not include yet."""
-        return self.trees.part(self.saved, len(self.losses))
-
     def assignment(self, pass_number: int) -> Assignment:
         """This model's share of the next pass."""
         room = self.booster.max_trees - len(self.trees.steps) - len(self.drafts.steps)
         wanted = min(room, MAX_BLOCK_TREES, DRAFTERS * 2**pass_number)
         return Assignment(
-            replay=self.unsaved,
+            first_score=self.first_score,
+            replay=self.trees.part(0, len(self.losses)),
             measure=self.trees.part(len(self.losses)),
             fit=self.drafts,
             drafts_per_shard=math.ceil(wanted / DRAFTERS),
@@ -193,20 +186,22 @@ class _Growth:
 
     def absorb(self, findings: Mapping[str, np.ndarray]) -> None:
         """Take in what the shards found in a pass."""
-        nothing = np.empty(0, np.int64)
-        leaves = findings.get("leaves", nothing).reshape(-1, 3, 2**self.booster.depth) / LEAF_UNITS
-        pull, weight, rows = leaves.transpose(1, 0, 2)
-        steps = self.booster.learning_rate * pull / (weight + LEAF_PENALTY)
-        self.trees = self.trees.followed_by(self.drafts._replace(steps=steps.astype(np.float32)))
+        unmeasured = np.zeros(len(self.trees.steps) - len(self.losses), np.int64)
+        losses = [findings.get(f"losses{role}", unmeasured) for role in (TRAIN_LOSS, HELD_OUT_LOSS)]
+        self.losses = np.concatenate([self.losses, np.column_stack(losses)])
+
+        leaves = findings.get("leaves", np.empty(0)).reshape(-1, 3, 2**self.booster.depth)
+        pull, weight, rows = leaves.transpose(1, 0, 2) / LEAF_UNITS
+        steps = leaf_steps(pull, weight, self.booster.learning_rate).astype(np.float32)
+        self.trees = self.trees.followed_by(self.drafts._replace(steps=steps))
         self.leaf_rows = np.concatenate([self.leaf_rows, rows])
 
         # Drafters take turns: first every drafter's first tree, then every second one, and so on.
         offers = [findings[name] for name in sorted(findings) if name.startswith("drafts")]
-        turns = [offer.reshape(-1, 2 * self.booster.depth) for offer in offers or [nothing]]
+        turns = [offer.reshape(-1, 2 * self.booster.depth) for offer in offers or [np.empty(0)]]
         room = self.booster.max_trees - len(self.trees.steps)
         self.drafts = self._read_drafts(np.stack(turns, axis=1)).part(0, room)
 
-        self.losses = np.concatenate([self.losses, findings.get("losses", nothing).reshape(-1, 2)])
         self.is_done = len(self.losses) == self.booster.max_trees
         if self.stops_early:
             self._stop_if_patience_is_spent()
@@ -236,10 +231,6 @@ def _grow(shards: Shards, growths: Sequence[_Growth]) -> None:
         growing = {model: growth for model, growth in enumerate(growths) if not growth.is_done}
         if not growing:
             return
-        if any(len(growth.unsaved.steps) > MAX_REPLAYED_TREES for growth in growing.values()):
-            shards.save_scores({model: growth.unsaved for model, growth in growing.items()})
-            for growth in growing.values():
-                growth.saved = len(growth.losses)
         assignments = {model: growth.assignment(number) for model, growth in growing.items()}
         for model, findings in shards.run_pass(number, assignments).items():
             growing[model].absorb(findings)

@@ -6,6 +6,7 @@ and ``scores`` are predictions of log price.
 """
 
 import sys
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -15,10 +16,10 @@ from pyspark import cloudpickle
 # Tasks receive this module's code with the job, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-THRESHOLDS_TRIED = 64
+BINS = 32
 LEAF_PENALTY = 3.0
 # Log errors below this are treated as squared errors, which keeps the loss smooth at zero.
-SMOOTHING = 0.07
+SMOOTHING = 0.1
 
 
 class Trees(NamedTuple):
@@ -36,7 +37,7 @@ class Trees(NamedTuple):
         """These trees and then the later ones."""
         return Trees(*map(np.concatenate, zip(self, later)))
 
-    def leaves(self, vectors: np.ndarray):
+    def leaves(self, vectors: np.ndarray) -> Iterator[np.ndarray]:
         """Yield, for one tree after another, the leaf of every ad."""
         for inputs, thresholds in zip(self.inputs, self.thresholds):
             leaf = np.zeros(vectors.shape[1], np.min_scalar_type(self.steps.shape[1] - 1))
@@ -44,20 +45,22 @@ class Trees(NamedTuple):
                 leaf += leaf + (vectors[line] > threshold).view(np.uint8)
             yield leaf.astype(np.intp)
 
-    def add_to(self, scores: np.ndarray, vectors: np.ndarray) -> np.ndarray:
+    def add_to(self, scores: np.ndarray | float, vectors: np.ndarray) -> np.ndarray:
         """The scores after all these trees."""
-        scores = scores.copy()
+        scores = np.full(vectors.shape[1], scores)
         for steps, leaf in zip(self.steps.astype(float), self.leaves(vectors)):
             scores += steps[leaf]
         return scores
 
 
-def as_matrix(lists: pa.Array, width: int) -> np.ndarray:
+def as_matrix(lists: pa.Array) -> np.ndarray:
     """An Arrow column of equally long lists, with one line per element."""
-    return np.ascontiguousarray(lists.flatten().to_numpy().reshape(len(lists), width).T)
+    return np.ascontiguousarray(lists.flatten().to_numpy().reshape(len(lists), -1).T)
 
 
-def pulls(errors: np.ndarray, copies: np.ndarray, percentile: float) -> tuple[np.ndarray, np.ndarray]:
+def pulls(
+    errors: np.ndarray, copies: np.ndarray, percentile: float
+) -> tuple[np.ndarray, np.ndarray]:
     """Each ad's pull on its leaf and its weight there, by iteratively reweighted least squares.
 
     The ratio of their sums is a step toward the wanted percentile of the leaf's errors. Unlike a
@@ -68,35 +71,41 @@ def pulls(errors: np.ndarray, copies: np.ndarray, percentile: float) -> tuple[np
     return weights * errors, weights
 
 
-def bin_inputs(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Evenly filled bins for each input: their upper edges, and the bin of every ad."""
-    places = np.arange(1, THRESHOLDS_TRIED + 1) * (vectors.shape[1] - 1) // THRESHOLDS_TRIED
-    edges = np.sort(vectors, axis=1)[:, places]
-    return edges, np.array([np.searchsorted(edge, line) for edge, line in zip(edges, vectors)])
+def leaf_steps(pull: np.ndarray, weight: np.ndarray, learning_rate: float) -> np.ndarray:
+    """The steps of leaves with these sums; the penalty holds back leaves with few ads."""
+    return learning_rate * pull / (weight + LEAF_PENALTY)
+
+
+def bin_inputs(vectors: np.ndarray, shift: float) -> tuple[np.ndarray, np.ndarray]:
+    """Evenly filled bins for each input: the edges between them, and the bin of every ad.
+
+    ``shift``, from 0 to 1, moves all edges by part of a bin, so that few bins at a time still offer
+    many thresholds in all.
+    """
+    places = (np.arange(BINS - 1) + shift) * vectors.shape[1] / (BINS - 1)
+    edges = np.sort(vectors, axis=1)[:, places.astype(int)]
+    return edges, np.array(list(map(np.searchsorted, edges, vectors)), np.uint8)
 
 
 def best_questions(
     bins: np.ndarray, pull: np.ndarray, weight: np.ndarray, depth: int
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Level by level, the line of ``bins`` and the bin to split after; then every ad's leaf."""
-    lines = len(bins)
-    cells = bins * lines + np.arange(lines)[:, None]
-    amounts = np.tile(pull, lines), np.tile(weight, lines)
+    """Level by level, the line of ``bins`` and the edge that help most; then every ad's leaf."""
     leaf = np.zeros(bins.shape[1], np.intp)
     questions = []
     for level in range(depth):
-        slots = ((cells << level) + leaf).ravel()
-        low_pull, low_weight = (
-            np.bincount(slots, amount, (THRESHOLDS_TRIED * lines) << level)
-            .reshape(THRESHOLDS_TRIED, lines, -1)
-            .cumsum(axis=0, dtype=np.float32)
-            for amount in amounts
-        )
-        gain = low_pull**2 / (low_weight + LEAF_PENALTY)
-        gain += (low_pull[-1] - low_pull) ** 2 / (low_weight[-1] - low_weight + LEAF_PENALTY)
-        last_low_bin, line = divmod(gain.sum(axis=2).argmax(), lines)
-        questions.append((line, last_low_bin))
-        leaf += leaf + (bins[line] > last_low_bin)
+        sums = np.empty((2, len(bins), BINS << level), np.float32)
+        first_cells = leaf * BINS
+        for line, places in enumerate(bins):
+            cells = first_cells + places
+            sums[0, line] = np.bincount(cells, pull, BINS << level)
+            sums[1, line] = np.bincount(cells, weight, BINS << level)
+        low = sums.reshape(2, len(bins), -1, BINS).cumsum(axis=3)
+        high = low[..., -1:] - low
+        gain = sum(pulled**2 / (weighed + LEAF_PENALTY) for pulled, weighed in (low, high))
+        line, edge = divmod(gain.sum(axis=1)[:, :-1].argmax(), BINS - 1)
+        questions.append((line, edge))
+        leaf += leaf + (bins[line] > edge)
     return *np.array(questions).T, leaf
 
 

@@ -41,7 +41,9 @@ def prior_prices(splits: Splits) -> DataFrame:
         dollars="sum(known_price)",
     )
     day = epoch_period("posting_date", SECONDS_PER_DAY)
-    totals = running_totals(instants, ["feature", "value"], "posting_date", day, ["known", "dollars"])
+    totals = running_totals(
+        instants, ["feature", "value"], "posting_date", bucket=day, amounts=["known", "dollars"]
+    )
     history = materialize(
         project(totals, "feature", "value", "posting_date", "ads", "known_before", "dollars_before")
     )
@@ -53,6 +55,7 @@ def prior_prices(splits: Splits) -> DataFrame:
             f"{feature}_mean": "try_divide(dollars_before, known_before)",
         }
         table = derive(history.where(f"feature = '{feature}'"), **own)
-        ads = lookup(derive(ads, value=category), table, ["value", "posting_date"], list(own), "ads")
+        asking = derive(ads, value=category)
+        ads = lookup(asking, table, ["value", "posting_date"], list(own), demand="ads")
         figures += own
     return project(ads, "id", "split", *figures)

@@ -78,7 +78,10 @@ def residual_counts(scores: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     require_columns(scores, ("price", "prediction"), "the calibration scores")
     residuals = project(scores, *keys, residual=f"if({IS_SCORED}, {ABSOLUTE_ERROR}, NULL)")
     return aggregate(
-        residuals, [*keys, "residual"], copies="count(residual)", skipped="count_if(residual IS NULL)"
+        residuals,
+        [*keys, "residual"],
+        copies="count(residual)",
+        skipped="count_if(residual IS NULL)",
     )
 
 
@@ -135,7 +138,7 @@ def covers(half_width: str) -> str:
 def with_intervals(
     scored: DataFrame, half_widths: Mapping[int, float], floor: float = PRICE_FLOOR
 ) -> DataFrame:
-    """Add the errors and, for each level, ``lower_<level>``, ``upper_<level>``, ``width_<level>``."""
+    """Add the errors and each level's bounds and width, as ``lower_90`` and so on."""
     if not all(amount >= 0 for amount in (floor, *half_widths.values())):
         raise ValueError("Quantiles and the price floor must not be negative.")
     columns = {}
@@ -182,7 +185,9 @@ class CalibratedModel(NamedTuple):
     calibration: Calibration
 
     @classmethod
-    def fit(cls, estimator: PriceEstimator, train: DataFrame, levels: Sequence[int] = LEVELS) -> Self:
+    def fit(
+        cls, estimator: PriceEstimator, train: DataFrame, levels: Sequence[int] = LEVELS
+    ) -> Self:
         """Fit on the earlier train rows and calibrate on the latest fifth."""
         subsets = conformal_split(train)
         model = estimator.fit(subsets.where(f"subset = '{PROPER_TRAINING}'"))

@@ -1,16 +1,19 @@
-"""What a person needs in order to judge a signal: similar ads, warnings and reasons."""
+"""What a person needs in order to judge a signal: similar ads, warnings, reasons and outcomes."""
 
 from pyspark.sql import DataFrame
 
 from forecourt.functions.sql import array, literal, struct
 from forecourt.functions.text import contains_any_phrase
 from forecourt.listings.features import MODEL_INPUTS
+from forecourt.listings.quality import CORE_RULES
 from forecourt.listings.splits import CALIBRATION, Splits
-from forecourt.operators.frames import aggregate, derive, project, require_columns
+from forecourt.listings.updates import IS_REMOVAL, last_updates
+from forecourt.operators import statistics
+from forecourt.operators.frames import aggregate, derive, project, require_columns, with_all_labels
 from forecourt.operators.lookups import lookup
 from forecourt.operators.nearest import nearest_neighbours
 from forecourt.pricing.boosting import BoostedModel
-from forecourt.signals.opportunities import IS_CONSISTENT, IS_UNDERPRICED
+from forecourt.signals.opportunities import IS_CONSISTENT, IS_UNDERPRICED, LABELS
 from forecourt.sources.scratch import materialize
 
 # Wording that explains a low price by something other than a bargain.
@@ -55,10 +58,11 @@ def caution_flags(labelled: DataFrame, raw: DataFrame) -> DataFrame:
     """
     require_columns(raw, ("id", "description"), "the raw listings")
     flags = list(CAUTION_PHRASES)
-    searched = project(
-        raw, "id", **{flag: contains_any_phrase("description", CAUTION_PHRASES[flag]) for flag in flags}
-    )
-    per_id = aggregate(searched, ["id"], copies="count(*)", **{f: f"any({f})" for f in flags})
+    searches = {
+        flag: f"any({contains_any_phrase('description', phrases)})"
+        for flag, phrases in CAUTION_PHRASES.items()
+    }
+    per_id = aggregate(raw, ["id"], copies="count(*)", **searches)
     underpriced = project(labelled.where(IS_UNDERPRICED), "id", "price", "opportunity_gap_90")
     flagged = lookup(underpriced, per_id.where(" OR ".join(flags)), ["id"], flags, demand="copies")
     return flagged.fillna(False, flags)
@@ -92,3 +96,29 @@ def explain_signals(labelled: DataFrame, model: BoostedModel, reasons: int = 3)
         effect_percent="100 * expm1(cause.effect)",
         effect_dollars="-prediction * expm1(-cause.effect)",
     )
+
+
+def follow_up(labelled: DataFrame, updates: DataFrame) -> DataFrame:
+    """What became of the ads of each label in the feed: how many were removed or repriced.
+
+    The feed knows no sale prices, so this is the nearest check of whether signals mean anything.
+    An ad's fate is that of its last update.
+    """
+    fates = project(
+        last_updates(updates),
+        "id",
+        is_removed=IS_REMOVAL,
+        new_price=f"if(NOT {IS_REMOVAL} AND {CORE_RULES['invalid_price']}, price, NULL)",
+    )
+    ads = materialize(project(labelled, "id", "price", "opportunity_90"))
+    outcomes = statistics.summarise(
+        lookup(ads, fates, ["id"], ["is_removed", "new_price"]),
+        ["opportunity_90"],
+        listing_count=statistics.count("price"),
+        removed_count=statistics.count_true("is_removed"),
+        lowered_count=statistics.count_true("new_price < price"),
+        raised_count=statistics.count_true("new_price > price"),
+        median_price_change=statistics.median("nullif(new_price - price, 0)"),
+    )
+    counts = [name for name in outcomes.columns if name.endswith("_count")]
+    return with_all_labels(outcomes, {"opportunity_90": LABELS}, zeros=counts)

@@ -149,9 +149,11 @@ def label_counts(labelled: DataFrame) -> DataFrame:
 
 def largest_gaps(labelled: DataFrame, count: int = 10) -> DataFrame:
     """The ads priced furthest below their interval, in dollars."""
-    columns = ("id", "manufacturer", "model", "price", "prediction", "lower_90", "opportunity_gap_90")
-    underpriced = project(labelled.where(IS_UNDERPRICED), *columns)
-    return project(top(underpriced, [F.desc("opportunity_gap_90"), "id"], count), "position", *columns)
+    return project(
+        top(labelled.where(IS_UNDERPRICED), [F.desc("opportunity_gap_90"), "id"], count),
+        *("position", "id", "manufacturer", "model"),
+        *("price", "prediction", "lower_90", "opportunity_gap_90"),
+    )
 
 
 def rank_manufacturers(labelled: DataFrame) -> DataFrame:

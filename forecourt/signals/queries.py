@@ -107,6 +107,11 @@ def lowest_coverage_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     return coverage.least_covered(conditional_coverage(spark, data_dir))
 
 
+def signal_reliability_warnings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each signal with its least covered segment, marked if intervals seldom hold there."""
+    return coverage.reliability_warnings(materialize(_labelled(spark, data_dir)))
+
+
 def daily_error_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Errors, coverage and strong signals by day, which show when a model needs retraining."""
     return coverage.daily_errors(_labelled(spark, data_dir))
@@ -141,6 +146,12 @@ def signal_caution_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     return evidence.caution_flags(labelled, load_raw_listings(spark, data_dir))
 
 
+def signal_follow_up(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many test ads of each label the feed later removed or repriced."""
+    updates = load_table(spark, data_dir, "listing_updates")
+    return evidence.follow_up(baseline_opportunities(spark, data_dir), updates)
+
+
 def comparable_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five most similar train ads of every test ad."""
     return evidence.comparable_ads(split_ads(spark, data_dir))

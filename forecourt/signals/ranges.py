@@ -30,12 +30,15 @@ class PriceRangeModel(NamedTuple):
     stretch: float = 1.0
 
     @classmethod
-    def fit(cls, train: DataFrame, calibration: DataFrame, booster: Booster = RANGE_BOOSTER) -> Self:
+    def fit(
+        cls, train: DataFrame, calibration: DataFrame, booster: Booster = RANGE_BOOSTER
+    ) -> Self:
         """Learn the 5th, 50th and 95th percentiles, and calibrate their range to 90%."""
         tail = (100 - SIGNAL_LEVEL) / 200
         boosters = [replace(booster, percentile=share) for share in (tail, 0.5, 1 - tail)]
         raw = cls(*(training.model for training in train_together(boosters, train, calibration)))
-        misses = project(raw._estimates(calibration), miss="ln(greatest(_low / price, price / _high))")
+        estimates = raw._estimates(calibration)
+        misses = project(estimates, miss="ln(greatest(_low / price, price / _high))")
         holder = values_at_ranks(
             aggregate(misses, ["miss"], copies="count(*)"),
             [],

@@ -54,7 +54,8 @@ def stream_opportunity_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     model_path = scratch_path(spark, "model")
     CalibratedModel.fit(SegmentMedians(), split_ads(spark, data_dir).train).save(spark, model_path)
     feed_path, pace = _replayed(spark, data_dir, "listing_updates")
-    return feed.opportunity_alerts(spark, model_path, feed_path, scratch_path(spark, "alerts"), pace)
+    alerts_path = scratch_path(spark, "alerts")
+    return feed.opportunity_alerts(spark, model_path, feed_path, alerts_path, pace)
 
 
 def stream_coverage_monitor(spark: SparkSession, data_dir: str) -> DataFrame:

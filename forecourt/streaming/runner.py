@@ -30,7 +30,9 @@ class Pace:
     poll_seconds: int = 0
 
 
-def read_folder(spark: SparkSession, path: str, columns: Mapping[str, str], pace: Pace) -> DataFrame:
+def read_folder(
+    spark: SparkSession, path: str, columns: Mapping[str, str], pace: Pace
+) -> DataFrame:
     """The Parquet files that arrive in a folder, as a stream with the declared columns."""
     files.require_path(spark, path)
     reader = spark.readStream.schema(ddl(columns))
@@ -38,7 +40,7 @@ def read_folder(spark: SparkSession, path: str, columns: Mapping[str, str], pace
 
 
 def checkpoint_path(output_path: str) -> str:
-    """Where a job keeps its progress: beside its tables, since each is useless without the other."""
+    """Where a job keeps its progress: beside its tables, since neither is of use alone."""
     return files.join(output_path, "checkpoint")
 
 

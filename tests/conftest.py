@@ -15,6 +15,9 @@ from tests import made_up
 
 pytest.register_assert_rewrite("tests.compare")
 
+# Tests run thousands of tiny jobs, which favours a small heap and the quick compiler alone.
+JVM_OPTIONS = "-Xmn384m -XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=400m"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
@@ -30,7 +33,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
         .config("spark.buffer.pageSize", "1m")
         .config("spark.sql.codegen.cache.maxEntries", "2000")
         .config("spark.driver.memory", "3g")
-        .config("spark.driver.extraJavaOptions", "-Xmn384m -XX:+UseParallelGC")
+        .config("spark.driver.extraJavaOptions", JVM_OPTIONS)
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("OFF")

@@ -120,7 +120,8 @@ class _HostileSource(random.Random):
         return self.often(self.choice(self.EDGES), self.randrange(1_000, 2 * high) / 2)
 
     def instant(self) -> datetime:
-        return self.often(at(self.randrange(10) * 72), at(0) + timedelta(0, self.randrange(3 * 10**6)))
+        any_second = START + timedelta(seconds=self.randrange(3_000_000))
+        return self.often(at(self.randrange(10) * 72), any_second)
 
     def ad(self, number: int) -> dict:
         posted = self.instant().astimezone(timezone(timedelta(hours=self.choice((-8, 0, 5.5)))))

@@ -118,7 +118,8 @@ def test_ridge_predictions_on_hostile_tables(spark, hostile_dir):
 def test_the_baseline_evaluation_and_its_report(spark, data_dir, splits_path, tmp_path):
     metrics = models.evaluate_baselines(spark, splits_path, str(tmp_path)).collect()
 
-    medians, ridge = defined_result("median_baselines", data_dir).to_pandas(), dense_ridge(data_dir)[1]
+    medians = defined_result("median_baselines", data_dir).to_pandas()
+    _, ridge = dense_ridge(data_dir)
     priced = {
         "global_median": (medians.price, medians.global_prediction),
         "segment_median": (medians.price, medians.segment_prediction),

@@ -10,7 +10,7 @@ from forecourt.listings.cleaning import valid_listings
 from forecourt.listings.features import MODEL_INPUTS
 from forecourt.operators.frames import derive, project
 from forecourt.pricing import specialists
-from forecourt.pricing.boosting import BoostedTrees, Booster, shards, train_together, training
+from forecourt.pricing.boosting import BoostedTrees, Booster, shards, train_together
 from forecourt.pricing.medians import SegmentMedians
 from forecourt.pricing.selection import select_model
 from forecourt.signals.conformal import with_intervals
@@ -80,8 +80,7 @@ def test_growth_stops_when_patience_is_spent(splits):
     assert len(result.losses) == result.model.tree_count + 10 < QUICK.max_trees
 
 
-def test_a_model_does_not_depend_on_partitions_company_or_saved_scores(fitted, splits, monkeypatch):
-    monkeypatch.setattr(training, "MAX_REPLAYED_TREES", 10)
+def test_a_model_does_not_depend_on_row_order_partitions_or_company(fitted, splits):
     shuffled = splits.train.repartition(5).sortWithinPartitions("odometer")
     _, again = train_together([Booster(2, 0.5, 20), QUICK], shuffled, splits.calibration)
     np.testing.assert_equal(tuple(again.model.trees), tuple(fitted.model.trees))

@@ -45,7 +45,7 @@ def records_of(file_id: int, content: str) -> list[dict] | None:
         return None
     return [
         {"file_id": file_id}
-        | {name: parsed(fields.get(key, ""), RECORD[name]) for name, key in zip(LISTING, HEADER_NAMES)}
+        | {key.lower(): parsed(fields.get(key, ""), RECORD[key.lower()]) for key in HEADER_NAMES}
         for fields in (dict(zip(header, line)) for line in lines if line)
     ]
 

@@ -62,7 +62,7 @@ def test_summaries_equal_those_of_numpy(spark):
         if value is not None and not math.isnan(value):
             groups.setdefault(key, []).extend([value] * copies)
     assert {key: tuple(figures) for key, *figures in result.collect()} == {
-        key: (len(x), np.median(x), pytest.approx(np.mean(x)), pytest.approx(np.mean(np.square(x)) ** 0.5))
+        key: (len(x), np.median(x), *map(pytest.approx, (np.mean(x), np.square(x).mean() ** 0.5)))
         for key, x in groups.items()
     }
 
@@ -130,10 +130,8 @@ def test_nearest_neighbours_equal_a_search_of_all_pairs(spark):
     source = random.Random(2)
 
     def points(ids):
-        return [
-            (n, source.choice("aaab" + str(n % 40)), float(source.choice([5, source.randrange(60)])))
-            for n in ids
-        ]
+        places = [5.0] * 60 + [float(place) for place in range(60)]
+        return [(n, source.choice("aaab" + str(n % 40)), source.choice(places)) for n in ids]
 
     probes, candidates = points(range(200)), points(range(1_000, 1_300))
     schema = "id bigint, key string, x double"
@@ -155,7 +153,8 @@ def test_components_follow_long_chains_and_large_stars(spark):
     chain = [(node, node + 1) for node in range(400)]
     star = [(5_000, leaf) for leaf in range(4_000, 4_600)]
     oddities = [(-1, -2), (-2, -1), (-1, -2), (9_000, 9_000), (9_001, None)]
-    labelled = connected_components(local_table(spark, "a bigint, b bigint", chain + star + oddities))
+    edges = local_table(spark, "a bigint, b bigint", chain + star + oddities)
+    labelled = connected_components(edges)
 
     members = labelled.toArrow().to_pandas().groupby("component").node.agg(frozenset)
     expected = [range(401), [*range(4_000, 4_600), 5_000], [-1, -2]]

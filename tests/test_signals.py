@@ -23,7 +23,7 @@ def scores(spark, pairs):
 @pytest.fixture
 def inputs(tmp_path) -> tuple[str, str, str]:
     """Scores, calibration scores with a half-width of 1,000, and dates; ids 4 to 6 are unusable."""
-    predictions = [(1, 14_000.0), (2, 11_000.0), (3, 6_000.0), (4, 1.0), (4, 1.0), (5, 1.0), (6, None)]
+    predictions = zip((1, 2, 3, 4, 4, 5, 6), (14_000.0, 11_000.0, 6_000.0, 1.0, 1.0, 1.0, None))
     scored = [ad(number, prediction=prediction) for number, prediction in predictions]
     dates = [{"id": number, "posting_date": at(number)} for number in (1, 2, 3, 4, 6)]
     return (

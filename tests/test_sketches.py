@@ -39,7 +39,8 @@ def test_segment_price_ranges(spark, folder):
     train = defined_result("train_subsets", folder).to_pandas()
     guide = QUERIES["approx_segment_price_ranges"](spark, folder).toArrow()
     exact = ["segment_level", *SEGMENT_KEYS, "train_rows"]
-    assert_same_rows(guide.select(exact), defined_result("segment_median_table", folder).select(exact))
+    expected = defined_result("segment_median_table", folder)
+    assert_same_rows(guide.select(exact), expected.select(exact))
 
     for segment in guide.to_pylist():
         keys = list(SEGMENT_LEVELS[segment["segment_level"]])

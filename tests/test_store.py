@@ -53,7 +53,7 @@ def test_absent_and_unfinished_tables_are_reported(spark, tmp_path):
 
 
 def test_csv_keeps_every_value(spark, tmp_path):
-    texts = [None, "", " padded\t", 'say "hi", twice', "two\nlines\r\n", "back\\slash\\", "#1", '""']
+    texts = [None, "", " padded\t", 'say "a", b', "two\nlines\r\n", "back\\slash\\", "#1", '""']
     amounts = [None, math.nan, math.inf, -0.1, 1e-7, 1e21, 12_345.678901234567, 0.0]
     columns = {"id": "bigint", "text": "string", "amount": "double", "time": "timestamp"}
     values = zip(range(8), texts, amounts, [None, *(made_up.at(n / 7) for n in range(7))])

@@ -35,10 +35,10 @@ def crash(monkeypatch) -> Callable[[Callable], None]:
     def seal_and_die(spark, version, manifest):
         seal(spark, version, manifest)
         if version.batch:
-            raise InterruptedError("made-up crash")
+            raise InterruptedError("staged")
 
     def run(job):
-        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="made-up"):
+        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="staged"):
             patch.setattr(store, "_seal", seal_and_die)
             job()
 
