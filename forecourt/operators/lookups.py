@@ -15,7 +15,7 @@ MAX_HOT_KEYS = 10_000
 # Memory that a broadcast entry takes besides its key: a few numbers and the hash table's slot.
 ENTRY_BYTES = 192
 
-_JOINS_PER_CODE_STAGE = 5
+_JOINS_PER_CODE_STAGE = 4
 
 
 def lookup(

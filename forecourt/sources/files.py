@@ -2,6 +2,7 @@
 
 import re
 
+from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import SparkSession
 
 from forecourt.errors import MissingInputError
@@ -32,7 +33,11 @@ def escape(path: str) -> str:
 def glob(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The paths below a folder that match a Hadoop glob."""
     system, location = _resolve(spark, join(escape(folder), pattern))
-    return [status.getPath().toString() for status in system.globStatus(location) or ()]
+    paths = _java(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(system.globStatus(location))
+    if not paths:
+        return []
+    # Joined inside the JVM, since fetching thousands of paths one call at a time takes seconds.
+    return _java(spark, "scala.Predef").genericWrapArray(paths).mkString("\0").split("\0")
 
 
 def read_text(spark: SparkSession, path: str) -> str:
@@ -66,7 +71,10 @@ def make_folder_for_this_run(spark: SparkSession, path: str) -> None:
     system.deleteOnExit(location)
 
 
-def _resolve(spark: SparkSession, path: str):
-    context = spark.sparkContext
-    location = getattr(context._jvm, "org.apache.hadoop.fs.Path")(path)
-    return location.getFileSystem(context._jsc.hadoopConfiguration()), location
+def _resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    location = _java(spark, "org.apache.hadoop.fs.Path")(path)
+    return location.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), location
+
+
+def _java(spark: SparkSession, name: str) -> JavaClass:
+    return getattr(spark.sparkContext._jvm, name)

@@ -14,7 +14,7 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A new path that every executor can reach. It lasts as long as the application."""
-    return files.join(_run_folder(spark), f"{label}-{uuid4().hex[:12]}")
+    return files.join(_run_folder(spark, shared_folder(spark)), f"{label}-{uuid4().hex[:12]}")
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -48,7 +48,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 @cache
-def _run_folder(spark: SparkSession) -> str:
-    folder = files.join(shared_folder(spark), f"forecourt-{uuid4().hex}")
+def _run_folder(spark: SparkSession, shared: str) -> str:
+    folder = files.join(shared, f"forecourt-{uuid4().hex}")
     files.make_folder_for_this_run(spark, folder)
     return folder

@@ -7,7 +7,7 @@ from forecourt.listings.cleaning import valid_listings
 from forecourt.listings.features import POSTING_DAY
 from forecourt.listings.quality import with_core_flags
 from forecourt.listings.updates import IS_REMOVAL
-from forecourt.operators.frames import aggregate, project, stack
+from forecourt.operators.frames import aggregate, project
 from forecourt.pricing.medians import SegmentMedianModel
 from forecourt.signals.conformal import CalibratedModel
 from forecourt.signals.opportunities import IS_CONSISTENT, with_labels
@@ -93,40 +93,32 @@ def repeated_vins(
 ) -> DataFrame:
     """Keep the VINs that new ads share with the crawl or with each other.
 
-    The state holds one small entry per ad and one per VIN, never a VIN's list of ads.
+    The crawl enters the stream once, with its first batch, so later batches cost only what they
+    hold. The state has one small entry per ad and one per VIN, never a VIN's list of ads.
     """
     known_path = files.join(output_path, "known_ads")
     if not store.versions(spark, known_path):
         crawled = project(read_raw_listings(spark, listings_path), "vin", "id")
         store.publish_table(crawled.where("vin IS NOT NULL").distinct(), known_path)
-    known = store.read_table(spark, known_path)
-
-    # An update tells two facts, which are deduplicated apart: an ad has the VIN; it was seen then.
+    reader = spark.readStream.schema("vin string, id bigint")
+    known = reader.parquet(store.newest(spark, known_path).folder)
     feed = read_folder(spark, feed_path, LISTING_UPDATE, pace)
-    facts = stack(
-        feed.where(f"{_IS_NEW} AND vin IS NOT NULL"),
-        [{"id": "id", "seen": "timestamp(NULL)"}, {"id": "bigint(NULL)", "seen": "crawled_at"}],
-        "vin",
-    )
+    new = feed.where(f"{_IS_NEW} AND vin IS NOT NULL")
+
+    distinct_ads = project(new, "vin", "id").union(known).dropDuplicates()
+    facts = distinct_ads.unionByName(
+        project(known, "vin", known_id="id"), allowMissingColumns=True
+    ).unionByName(project(new, "vin", "crawled_at"), allowMissingColumns=True)
     vins = aggregate(
-        facts.dropDuplicates().join(known, ["vin", "id"], "left_anti"),
+        facts,
         ["vin"],
-        new_ads="count(id)",
-        first_crawled_at="min(seen)",
-        last_crawled_at="max(seen)",
+        known_ads="count(known_id)",
+        new_ads="count(id) - count(known_id)",
+        first_crawled_at="min(crawled_at)",
+        last_crawled_at="max(crawled_at)",
     )
-
-    def sink(changed: DataFrame, batch: str) -> None:
-        crawl = aggregate(known, ["vin"], known_ads="count(*)")
-        counted = project(
-            changed.join(crawl, "vin", "left"),
-            *("vin", "coalesce(known_ads, 0) AS known_ads", *changed.columns[1:]),
-        )
-        repeated = counted.where("new_ads >= 1 AND known_ads + new_ads >= 2")
-        store.upsert_batch(repeated, output_path, batch, keys=["vin"])
-
-    run_stream(vins, sink, output_path, pace, mode="update")
-    return store.read_table(spark, output_path)
+    repeated = vins.where("new_ads >= 1 AND known_ads + new_ads >= 2")
+    return keep_groups_current(repeated, ["vin"], output_path, pace)
 
 
 def opportunity_alerts(

@@ -8,15 +8,15 @@ import pytest
 from pyspark.sql import SparkSession
 
 from forecourt.listings.splits import Splits
-from forecourt.operators import lookups
 from forecourt.plans.inputs import stored_splits
 from forecourt.plans.preparation import read_splits
 from tests import made_up
+from tests.scale import large_data_paths
 
 pytest.register_assert_rewrite("tests.compare")
 
-# Tests run thousands of tiny jobs, which favours a small heap and the quick compiler alone.
-JVM_OPTIONS = "-Xmn384m -XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=400m"
+# Tests run thousands of tiny jobs, which favours a compact heap and much room for code.
+JVM_OPTIONS = "-Xmn384m -XX:+UseParallelGC -XX:ReservedCodeCacheSize=400m"
 
 
 @pytest.fixture(scope="session")
@@ -71,11 +71,6 @@ def splits(spark: SparkSession, splits_path: str) -> Splits:
 
 
 @pytest.fixture
-def as_if_large(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> Iterator[None]:
-    """Make small tables take the paths of large ones: hot keys, and nothing small to broadcast."""
-    monkeypatch.setattr(lookups, "BROADCAST_BYTES", 2_000)
-    monkeypatch.setattr(lookups, "HOT_KEY_ROWS", 10)
-    monkeypatch.setattr(lookups, "MAX_HOT_KEYS", 3)
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    yield
-    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+def as_if_large(spark: SparkSession) -> Iterator[None]:
+    with large_data_paths(spark):
+        yield
