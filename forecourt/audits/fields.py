@@ -31,11 +31,11 @@ def location_validity(listings: DataFrame, max_km: float = MAX_MARKET_DISTANCE_K
     """Each ad's distance from the median point of its market, and whether it is plausible."""
     places = project(listings, "id", "lat", "long", *_MARKET)
     centres = summarise(
-        places.where(_HAS_COORDINATES).dropna(subset=_MARKET),
+        places.dropna(subset=_MARKET),
         _MARKET,
-        ads=count("lat"),
-        centre_lat=median("lat"),
-        centre_long=median("long"),
+        ads=count("1"),
+        centre_lat=median(f"if({_HAS_COORDINATES}, lat, NULL)"),
+        centre_long=median(f"if({_HAS_COORDINATES}, long, NULL)"),
     )
     centred = lookup(places, centres, _MARKET, ["centre_lat", "centre_long"], demand="ads")
     distance = great_circle_km("lat", "long", "centre_lat", "centre_long")

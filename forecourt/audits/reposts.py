@@ -2,9 +2,10 @@
 
 from pyspark.sql import DataFrame
 
+from forecourt.functions.numbers import id_bucket
 from forecourt.functions.sql import literal, struct
 from forecourt.functions.text import canonical_vin, is_sound_vin, normalise
-from forecourt.functions.times import minute_bucket, seconds_between
+from forecourt.functions.times import hour_bucket, seconds_between
 from forecourt.listings.splits import SPLITS, Splits
 from forecourt.operators.components import connected_components
 from forecourt.operators.frames import (
@@ -73,12 +74,13 @@ def repost_history(listings: DataFrame) -> DataFrame:
         materialize(ads),
         ["vin"],
         order="posting_date, id",
-        bucket=minute_bucket("posting_date"),
+        bucket=struct("posting_date", ids=id_bucket("id")),
+        coarse_bucket=hour_bucket("bucket.posting_date"),
         amounts=["posts"],
         keep="posts_total > 1",
     )
     numbered = derive(counted, post_number="posts_before + 1")
-    posts = project(numbered, "vin", "id", "post_number", "posting_date", "price")
+    posts = materialize(project(numbered, "vin", "id", "post_number", "posting_date", "price"))
     previous = project(
         posts, "vin", post_number="post_number + 1", previous=struct("id", "posting_date", "price")
     )

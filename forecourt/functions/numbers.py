@@ -28,6 +28,11 @@ def magnitude_bucket(value: str) -> str:
     return f"floor(signum({value}) * log1p(abs({value})) * {BUCKETS_PER_E_FOLD})"
 
 
+def id_bucket(number: str) -> str:
+    """A whole number that never falls as an id rises; a bucket has at most 16,384 ids."""
+    return f"shiftright({number}, 14)"
+
+
 def great_circle_km(lat: str, long: str, other_lat: str, other_long: str) -> str:
     """Haversine distance between two points given in degrees."""
     haversine = (

@@ -22,13 +22,8 @@ def epoch_period(time: str, seconds: int) -> str:
     return f"floor(unix_seconds({time}) / {seconds})"
 
 
-def minute_bucket(time: str) -> str:
-    """A whole number that never falls as time goes on; a year has 525,600 of them."""
-    return epoch_period(time, 60)
-
-
 def hour_bucket(time: str) -> str:
-    """Like :func:`minute_bucket`, for tables that have one row per distinct second at most."""
+    """A whole number that never falls as time goes on; a bucket has 3,600 posting times at most."""
     return epoch_period(time, 3600)
 
 

@@ -9,6 +9,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, Row
 
 from forecourt.errors import DataCheckError
+from forecourt.functions.numbers import id_bucket
 from forecourt.functions.sql import first_label, literal
 from forecourt.functions.times import hour_bucket, instant
 from forecourt.operators.frames import aggregate, derive, melt, project, stack
@@ -91,9 +92,9 @@ def split_chronologically(listings: DataFrame, boundaries: Boundaries | None = N
     start = instant(boundaries.calibration)
     train = listings.where(f"posting_date < {start}").selectExpr(f"'{TRAIN}' AS split", "*")
     later = listings.where(f"posting_date >= {start}")
-    shared = derive(cross_split_vins(listings, boundaries), asked="calibration_rows + test_rows")
+    vins = derive(_vin_periods(listings, boundaries), asked="calibration_rows + test_rows")
     judged = derive(
-        lookup(later, shared, ["vin"], ["kept_split"], demand="asked"),
+        lookup(later, vins, ["vin"], ["kept_split"], demand="asked", matters="removed_rows > 0"),
         split=first_label({CALIBRATION: f"posting_date < {instant(boundaries.test)}"}, TEST),
     )
     kept = judged.where("kept_split IS NULL OR kept_split = split").drop("kept_split")
@@ -102,16 +103,7 @@ def split_chronologically(listings: DataFrame, boundaries: Boundaries | None = N
 
 def cross_split_vins(listings: DataFrame, boundaries: Boundaries) -> DataFrame:
     """The VINs that occur in several periods, the period that keeps them and the rows they lose."""
-    per_vin = aggregate(
-        project(listings.where("vin IS NOT NULL"), "vin", period=boundaries.period()),
-        ["vin"],
-        **{f"{split}_rows": f"count_if(period = '{split}')" for split in SPLITS},
-    )
-    return derive(
-        per_vin,
-        kept_split=f"if(train_rows > 0, '{TRAIN}', '{CALIBRATION}')",
-        removed_rows="test_rows + if(train_rows > 0, calibration_rows, 0)",
-    ).where("train_rows + calibration_rows > 0 AND removed_rows > 0")
+    return _vin_periods(listings, boundaries).where("removed_rows > 0")
 
 
 def split_summary(listings: DataFrame, boundaries: Boundaries) -> DataFrame:
@@ -192,7 +184,7 @@ def conformal_split(train: DataFrame, fraction: float = 0.2) -> DataFrame:
 
     time, rank_in_instant = instant(found[0].time), found[0].rank - found[0].copies_before
     ids = aggregate(train.where(f"posting_date = {time}"), ["id"], copies="count(*)")
-    (cut,) = values_at_ranks(ids, [], "id", [f"{rank_in_instant}L"], "shiftright(id, 16)").collect()
+    (cut,) = values_at_ranks(ids, [], "id", [f"{rank_in_instant}L"], id_bucket("id")).collect()
     if found[0].copies_before + cut.copies_before == 0:
         raise DataCheckError("No train row precedes the conformal subset.")
 
@@ -221,6 +213,20 @@ def approximate_boundaries(listings: DataFrame, fractions: Fractions = Fractions
     )
 
 
+def _vin_periods(listings: DataFrame, boundaries: Boundaries) -> DataFrame:
+    per_vin = aggregate(
+        project(listings.where("vin IS NOT NULL"), "vin", period=boundaries.period()),
+        ["vin"],
+        **{f"{split}_rows": f"count_if(period = '{split}')" for split in SPLITS},
+    )
+    return derive(
+        per_vin,
+        kept_split=first_label({split: f"{split}_rows > 0" for split in SPLITS}),
+        removed_rows="if(train_rows > 0, calibration_rows, 0)"
+        " + if(train_rows + calibration_rows > 0, test_rows, 0)",
+    )
+
+
 def _instants_at(listings: DataFrame, shares: Iterable[float]) -> list[Row]:
     """For each share, the ``time`` of the row that has that share of all rows before it."""
     instants = aggregate(listings, ["posting_date"], copies="count(*)")

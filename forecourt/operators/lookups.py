@@ -1,9 +1,11 @@
 """Many-to-one joins that stay balanced when a few keys, or null, hold much of the table."""
 
 from collections.abc import Mapping, Sequence
+from itertools import accumulate
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from forecourt.functions.sql import literal, literals, quoted, struct
 from forecourt.operators.frames import aggregate, derive, in_new_code_stage, project
@@ -16,6 +18,7 @@ MAX_HOT_KEYS = 10_000
 ENTRY_BYTES = 192
 
 _JOINS_PER_CODE_STAGE = 4
+_SCATTER_COLUMNS = 3
 
 
 def lookup(
@@ -25,6 +28,7 @@ def lookup(
     take: Sequence[str],
     demand: str | None = None,
     table_bytes: int | None = None,
+    matters: str = "true",
 ) -> DataFrame:
     """Left-join the ``take`` columns of a table that has at most one row per key.
 
@@ -36,71 +40,87 @@ def lookup(
         demand: The table's column that says how many rows ask for each key. Without one, the
             rows are counted in a pass of their own.
         table_bytes: The size of the table, if it has been measured.
+        matters: A condition that spares the shuffle those entries for which null is as good an
+            answer as their own. Filtering the table beforehand would hide their demand.
     """
-    on = list(on)
     if table_bytes is not None and table_bytes <= BROADCAST_BYTES:
-        return rows.join(F.broadcast(project(table, *on, *take)), on, "left")
-
-    if demand:
-        hot = _most_demanded(table, demand)
-    else:
-        asked = aggregate(rows, on, _asked="count(*)")
-        hot = _most_demanded(asked, "_asked").join(table, on, "left")
-    hot = project(hot, *on, _is_hot="true", **{f"_hot_{name}": name for name in take})
-
-    # Only lane 0 meets the table. A retried task picks the same lane, so retries lose no rows.
-    needs_no_match = " OR ".join(["_is_hot", *(f"{key} IS NULL" for key in on)])
-    lane = f"if({needs_no_match}, spark_partition_id() + 1, 0)"
-    routed = derive(rows.join(F.broadcast(hot), on, "left"), _route=_route(lane, on))
-    entries = project(table, *on, *take, _route=_route("0", on))
-    joined = routed.join(entries, ["_route", *on], "left")
-    answers = {name: f"coalesce(_hot_{name}, {name})" for name in take}
-    return project(joined, *map(quoted, rows.columns), **answers)
+        return rows.join(F.broadcast(project(table, *on, *take)), list(on), "left")
+    hot = _most_demanded(table, demand) if demand else _entries_hot_in(rows, table, on)
+    joined = _join_around_hot_keys(_with_scatter(rows), table.where(matters), hot, on, take)
+    return joined.drop("_scatter")
 
 
 class SectionedTable:
     """Several lookup tables kept as one, such as a model's figures for each of its inputs.
 
-    The entries have the columns ``section``, ``key``, ``value`` (a few numbers) and ``demand``.
-    Each section is measured once. The smallest sections share a single broadcast as long as it
-    stays within ``BROADCAST_BYTES``; the others are joined by :func:`lookup`.
+    The entries have the columns ``section``, ``key`` and ``value``, which is a few numbers. Each
+    section is measured once. The smallest sections share a single broadcast as long as it stays
+    within ``BROADCAST_BYTES``; the others are joined as in :func:`lookup`.
     """
 
     def __init__(self, entries: DataFrame) -> None:
+        size = f"sum(octet_length(string(key)) + {ENTRY_BYTES})"
+        sizes = dict(aggregate(entries, ["section"], size=size).collect())
+        smallest_first = sorted(sizes, key=sizes.get)
+        totals = accumulate(map(sizes.get, smallest_first))
+        small = [name for name, total in zip(smallest_first, totals) if total <= BROADCAST_BYTES]
+
         self._entries = entries
-        self._small: list[str] = []
-        sizes = aggregate(
-            entries, ["section"], size=f"sum(octet_length(string(key)) + {ENTRY_BYTES})"
-        )
-        self._sizes = dict(sizes.collect())
-        room = BROADCAST_BYTES
-        for section in sorted(self._sizes, key=self._sizes.get):
-            room -= self._sizes[section]
-            if room >= 0:
-                self._small.append(section)
-        self._shared = entries.where(f"section IN ({literals(self._small or [None])})")
+        self._large = sizes.keys() - small
+        self._shared = entries.where(f"section IN ({literals(small or [None])})")
 
     def attach(self, rows: DataFrame, keys: Mapping[str, str], prefix: str) -> DataFrame:
         """Look up each section's key expression and add the value as ``<prefix><section>``."""
-        columns = [*map(quoted, rows.columns), *(prefix + section for section in keys)]
-        for number, (section, key) in enumerate(keys.items()):
+        found = _with_scatter(rows) if self._large else rows
+        # Shuffle joins come first, while the rows are still narrow.
+        for section in (name for name in keys if name in self._large):
+            entries = self._entries.where(f"section = {literal(section)}")
+            table = project(entries, _probe="key", **{prefix + section: "value"})
+            hot = _entries_hot_in(project(rows, _probe=keys[section]), table, ["_probe"])
+            probing = derive(in_new_code_stage(found), _probe=keys[section])
+            found = _join_around_hot_keys(probing, table, hot, ["_probe"], [prefix + section])
+
+        for number, section in enumerate(name for name in keys if name not in self._large):
             if number % _JOINS_PER_CODE_STAGE == 0:
-                rows = in_new_code_stage(rows)
-            name, probe = prefix + section, f"_probe_{number}"
-            if section in self._small or section not in self._sizes:
-                table = project(self._shared, **{probe: struct("section", "key"), name: "value"})
-                matches = F.expr(f"{probe} = {struct(section=literal(section), key=key)}")
-                rows = rows.join(F.broadcast(table), matches, "left")
-            else:
-                entries = self._entries.where(f"section = {literal(section)}")
-                table = project(entries, "demand", **{probe: "key", name: "value"})
-                rows = lookup(derive(rows, **{probe: key}), table, [probe], [name], "demand")
-        return in_new_code_stage(project(rows, *columns))
+                found = in_new_code_stage(found)
+            entry = {f"_entry_{number}": struct("section", "key"), prefix + section: "value"}
+            matches = f"_entry_{number} = {struct(section=literal(section), key=keys[section])}"
+            found = found.join(F.broadcast(project(self._shared, **entry)), F.expr(matches), "left")
+
+        values = (prefix + section for section in keys)
+        return in_new_code_stage(project(found, *map(quoted, rows.columns), *values))
 
 
 def _most_demanded(keys: DataFrame, demand: str) -> DataFrame:
     return keys.where(f"{demand} >= {HOT_KEY_ROWS}").orderBy(F.desc(demand)).limit(MAX_HOT_KEYS)
 
 
-def _route(lane: str, keys: Sequence[str]) -> str:
-    return f"xxhash64({lane}, {', '.join(keys)})"
+def _entries_hot_in(rows: DataFrame, table: DataFrame, on: Sequence[str]) -> DataFrame:
+    """The keys that the rows ask for most, with their entries; a key may be hot and have none."""
+    asked = aggregate(rows, on, _asked="count(*)")
+    return _most_demanded(asked, "_asked").join(table, list(on), "left")
+
+
+def _with_scatter(rows: DataFrame) -> DataFrame:
+    """Add a hash of a few of the row's numbers and of its partition, which parts exact copies.
+
+    Unlike a random salt it comes out the same when a lost task is run again.
+    """
+    numbers = [quoted(f.name) for f in rows.schema if isinstance(f.dataType, NumericType)]
+    parts = ["spark_partition_id()", *numbers[:_SCATTER_COLUMNS]]
+    return derive(rows, _scatter=f"xxhash64({', '.join(parts)})")
+
+
+def _join_around_hot_keys(
+    rows: DataFrame, table: DataFrame, hot: DataFrame, on: Sequence[str], take: Sequence[str]
+) -> DataFrame:
+    answers = project(hot, *on, _is_hot="true", **{f"_hot_{name}": name for name in take})
+    needs_no_match = " OR ".join(["_is_hot", *(f"{key} IS NULL" for key in on)])
+    by_key = f"xxhash64({', '.join(on)})"
+    routed = derive(
+        rows.join(F.broadcast(answers), list(on), "left"),
+        _route=f"if({needs_no_match}, _scatter, {by_key})",
+    )
+    joined = routed.join(project(table, *on, *take, _route=by_key), ["_route", *on], "left")
+    values = {name: f"coalesce(_hot_{name}, {name})" for name in take}
+    return project(joined, *map(quoted, rows.columns), **values)

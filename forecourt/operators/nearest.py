@@ -23,7 +23,7 @@ def nearest_neighbours(
     """Add to each probe its ``neighbours``: the closest candidates that share its keys.
 
     ``neighbours`` is an array of at most ``count`` structs of ``distance`` and the ``carry``
-    columns, sorted by those fields in turn; it is null if there is no candidate.
+    columns, sorted by those fields in turn; it is empty if there is no candidate.
 
     The distinct values of a group's candidates are numbered in order. The neighbours of a probe
     can only sit at the ``count`` values on either side of it, so each distinct probe meets a fixed
@@ -46,6 +46,7 @@ def nearest_neighbours(
     met = project(numbered.where("stop = 0"), *spot, "askers", stop_number=within_reach).join(
         project(numbered.where("stop = 1"), *keys, "members", stop_number="stop_before"),
         [*keys, "stop_number"],
+        "left",
     )
     neighbour = struct(
         distance=f"abs(member.{along} - {along})", **{name: f"member.{name}" for name in carry}

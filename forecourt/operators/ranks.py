@@ -27,37 +27,41 @@ def running_totals(
     bucket: str,
     amounts: Sequence[str],
     keep: str | None = None,
+    coarse_bucket: str | None = None,
 ) -> DataFrame:
     """For each amount ``x`` add ``x_before``, its sum over earlier rows, and ``x_total``.
 
     Args:
         keys: Columns that name the group; null is a key like any other.
         order: An ``ORDER BY`` list that leaves no ties within a group.
-        bucket: A whole-number expression that never falls along that order.
+        bucket: An expression that never falls along that order, and has few rows per value.
         keep: A condition on the amounts and the added columns that picks the wanted rows. It is
             tried on whole buckets first, so it must hold for a bucket if it holds for a row in it.
+        coarse_bucket: An expression of ``bucket`` by which a group's buckets are cut in turn, if
+            even they can be too many for one task.
     """
-    # In a struct, null keys join like any other; the hash lets sorts compare a single number.
-    cell = struct(owner=struct(*keys), bucket=bucket)
-    cells = derive(rows, _cell=cell, _cell_hash=f"xxhash64({cell})")
-    across_buckets = "PARTITION BY _cell.owner ORDER BY _cell.bucket"
-    within_bucket = f"PARTITION BY _cell_hash, _cell ORDER BY {order}"
-
-    offsets = derive(
-        aggregate(cells, _CELL, **{name: f"sum({name})" for name in amounts}),
-        **{f"{name}_before": _sum_before(name, across_buckets) for name in amounts},
-        **{f"{name}_total": f"sum({name}) OVER ({across_buckets} {_ALL_ROWS})" for name in amounts},
-    )
+    cells = _with_cell(rows, struct(*keys), bucket)
+    sums = aggregate(cells, _CELL, **{name: f"sum({name})" for name in amounts})
+    buckets = project(sums, "*", "_cell.*")
+
+    if coarse_bucket:
+        summed = running_totals(buckets, ["owner"], "bucket", coarse_bucket, amounts, keep)
+        offsets = _with_cell(summed, "owner", "bucket")
+    else:
+        across = "PARTITION BY owner ORDER BY bucket"
+        offsets = derive(
+            buckets,
+            **{f"{name}_before": _sum_before(name, across) for name in amounts},
+            **{f"{name}_total": f"sum({name}) OVER ({across} {_ALL_ROWS})" for name in amounts},
+        )
     if keep:
         # Few buckets are left, so hashing them spares sorting the rows of all the others.
         offsets = offsets.where(keep).hint("shuffle_hash")
 
+    within = f"PARTITION BY _cell_hash, _cell ORDER BY {order}"
     totals = derive(
-        cells.join(offsets.drop(*amounts), _CELL),
-        **{
-            f"{name}_before": f"{name}_before + {_sum_before(name, within_bucket)}"
-            for name in amounts
-        },
+        cells.join(offsets.drop("owner", "bucket", *amounts), _CELL),
+        **{f"{name}_before": f"{name}_before + {_sum_before(name, within)}" for name in amounts},
     ).drop(*_CELL)
     return totals.where(keep) if keep else totals
 
@@ -132,5 +136,11 @@ def top_per_group(
     return rows.withColumn("position", position).where(f"position <= {count}")
 
 
+def _with_cell(rows: DataFrame, owner: str, bucket: str) -> DataFrame:
+    # In a struct, null keys join like any other; the hash lets sorts compare a single number.
+    cell = struct(owner=owner, bucket=bucket)
+    return derive(rows, _cell=cell, _cell_hash=f"xxhash64({cell})")
+
+
 def _sum_before(amount: str, window: str) -> str:
     return f"coalesce(sum({amount}) OVER ({window} {_EARLIER_ROWS}), 0)"

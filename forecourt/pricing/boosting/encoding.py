@@ -92,7 +92,7 @@ def fit_premiums(train: DataFrame, typical_log_price: Mapping[int, float], seed:
         premium=f"zip_with(premium, ads, (p, n) -> float(p / {LOG_UNITS} / (n + {PRIOR_ROWS})))",
         ads=f"transform(ads, (n, fold) -> float({scaled}))",
     )
-    return project(levels, section="feature", key="value", value=figures, demand=f"ads[{FOLDS}]")
+    return project(levels, section="feature", key="value", value=figures)
 
 
 class InputEncoder:

@@ -106,16 +106,15 @@ def weekly_backtest(listings: DataFrame, estimator: SegmentMedians) -> DataFrame
     history = derive(prices, week_start=f"explode({later_weeks})")
     guide = materialize(estimator.price_guide(history, per=["week_start"], weight="copies"))
 
-    returning = aggregate(
+    vins = aggregate(
         weekly.where("vin IS NOT NULL"),
         ["vin"],
         first_week="min(week_start)",
-        last_week="max(week_start)",
+        returns="min(week_start) < max(week_start)",
         copies="count(*)",
-    ).where("first_week < last_week")
-    unseen = lookup(weekly, returning, ["vin"], ["first_week"], demand="copies").where(
-        "first_week IS NULL OR first_week = week_start"
     )
+    dated = lookup(weekly, vins, ["vin"], ["first_week"], demand="copies", matters="returns")
+    unseen = dated.where("first_week IS NULL OR first_week = week_start")
     priced = SegmentMedianModel(guide, per=["week_start"]).transform(unseen)
     errors = summarise(
         _one_row_per_model(priced, MEDIAN_MODELS, "week_start"),

@@ -132,13 +132,8 @@ class SegmentMedianModel(PriceModel):
                 raise DataCheckError("Median prices cannot be fitted on an empty table.")
             self._medians["global"] = literal(overall[0].median_price)
             del self._keys["global"]
-        entries = project(
-            guide,
-            section="segment_level",
-            key=struct(*per, *SEGMENT_KEYS),
-            value="median_price",
-            demand="train_rows",
-        )
+        key = struct(*per, *SEGMENT_KEYS)
+        entries = project(guide, section="segment_level", key=key, value="median_price")
         self._prices = SectionedTable(entries)
 
     def save(self, path: str) -> None:

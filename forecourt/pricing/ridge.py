@@ -218,6 +218,4 @@ class RidgeModel(PriceModel):
 
 
 def _per_level(levels: DataFrame, column: str) -> SectionedTable:
-    return SectionedTable(
-        project(levels, section="feature", key="value", value=column, demand="train_rows")
-    )
+    return SectionedTable(project(levels, section="feature", key="value", value=column))

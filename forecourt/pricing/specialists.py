@@ -9,7 +9,7 @@ from forecourt.listings.features import VEHICLE_AGE
 from forecourt.listings.splits import CALIBRATION, TEST, TRAIN, Splits
 from forecourt.operators.frames import aggregate, derive, local_table, project
 from forecourt.operators.lookups import SectionedTable
-from forecourt.operators.statistics import count, median, summarise
+from forecourt.operators.statistics import median, summarise
 from forecourt.pricing.boosting import BoostedTrees, Booster
 from forecourt.pricing.medians import GlobalMedian
 from forecourt.pricing.selection import CANDIDATES
@@ -30,7 +30,7 @@ MAINSTREAM, ALL_VEHICLES = "mainstream", "all"
 def with_niche(splits: Splits) -> Splits:
     """Add each ad's ``niche``, the first that fits. Only train prices decide it, never its own."""
     overall = GlobalMedian().fit(splits.train).price
-    makers = summarise(splits.train, ["manufacturer"], ads=count("price"), price=median("price"))
+    makers = summarise(splits.train, ["manufacturer"], price=median("price"))
     models = aggregate(splits.train, ["manufacturer", "model"], ads="count(*)")
     keys = {"luxury": struct("manufacturer", model="''"), "common": struct("manufacturer", "model")}
     members = {
@@ -38,7 +38,7 @@ def with_niche(splits: Splits) -> Splits:
         "common": models.where(f"ads >= {COMMON_MODEL_ROWS}"),
     }
     entries = (
-        project(rows, section=literal(name), key=keys[name], value="true", demand="ads")
+        project(rows, section=literal(name), key=keys[name], value="true")
         for name, rows in members.items()
     )
     lists = SectionedTable(materialize(reduce(DataFrame.union, entries)))

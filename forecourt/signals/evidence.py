@@ -64,7 +64,7 @@ def caution_flags(labelled: DataFrame, raw: DataFrame) -> DataFrame:
     }
     per_id = aggregate(raw, ["id"], copies="count(*)", **searches)
     underpriced = project(labelled.where(IS_UNDERPRICED), "id", "price", "opportunity_gap_90")
-    flagged = lookup(underpriced, per_id.where(" OR ".join(flags)), ["id"], flags, demand="copies")
+    flagged = lookup(underpriced, per_id, ["id"], flags, "copies", matters=" OR ".join(flags))
     return flagged.fillna(False, flags)
 
 

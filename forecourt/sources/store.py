@@ -161,6 +161,7 @@ def read_table(spark: SparkSession, path: str, as_of: int | None = None) -> Data
 
 
 def _merge(whole: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
+    # A plain join lets filters reach the files, and adaptive execution splits a flooded key in it.
     key = struct(*keys)
     untouched = derive(whole, _key=key).join(project(changes, _key=key), "_key", "left_anti")
     age = f"row_number() OVER (PARTITION BY {', '.join(keys)} ORDER BY _version DESC)"

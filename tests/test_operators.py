@@ -103,25 +103,23 @@ def test_leaders_of_a_group_are_chosen_before_the_shuffle(spark, capsys):
 @pytest.mark.parametrize("demand", ["copies", None])
 def test_a_lookup_spreads_hot_and_null_keys(spark, demand):
     key = "CASE id % 3 WHEN 0 THEN NULL WHEN 1 THEN -1 ELSE id END"
-    rows = project(spark.range(12_000, numPartitions=96), "id", key=key)
+    rows = project(spark.range(12_000, numPartitions=2), "id", key=key)
     table = aggregate(rows.where("key < 6000"), ["key"], copies="count(*)", twice="2 * key")
     joined = lookup(rows, table, ["key"], ["twice"], demand)
 
     assert joined.where("twice <=> if(key < 6000, 2 * key, NULL)").count() == 12_000
     assert joined.count() == 12_000
-    assert largest_partition_share(joined) < 0.25
+    assert largest_partition_share(joined) < 0.2
 
 
 @pytest.mark.usefixtures("as_if_large")
 def test_only_small_sections_are_broadcast(spark, capsys):
-    entries = project(
-        spark.range(300), section="if(id < 3, 'few', 'many')", key="id", value="-id", demand="1"
-    )
+    entries = project(spark.range(300), section="if(id < 3, 'few', 'many')", key="id", value="-id")
     keys = {"few": "id", "many": "id", "absent": "id"}
     found = SectionedTable(entries).attach(spark.range(2, 4), keys, prefix="from_")
 
     found.explain()
-    assert capsys.readouterr().out.count("SortMergeJoin") == 1
+    assert capsys.readouterr().out.count("SortMergeJoin [_route") == 1
     assert sorted(found.collect()) == [(2, -2, None, None), (3, None, -3, None)]
 
 
@@ -143,7 +141,7 @@ def test_nearest_neighbours_equal_a_search_of_all_pairs(spark):
         carry=["id"],
         count=4,
     )
-    assert {row.id: row.neighbours or [] for row in found.collect()} == {
+    assert {row.id: row.neighbours for row in found.collect()} == {
         probe: sorted((abs(x - y), other) for other, group, y in candidates if group == key)[:4]
         for probe, key, x in probes
     }

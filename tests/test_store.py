@@ -9,6 +9,7 @@ from pyspark.errors import PySparkException
 
 from forecourt.errors import ForecourtError, MissingInputError
 from forecourt.operators.frames import local_table, project
+from forecourt.session import default_settings
 from forecourt.sources import scratch, store
 from tests import made_up
 from tests.compare import assert_same_rows
@@ -89,6 +90,23 @@ def test_upserts_insert_replace_and_delete_by_key(spark, tmp_path, monkeypatch,
     assert sorted(stored, key=str) == sorted([("a", 2), ("c", 4), (None, 2)], key=str)
 
 
+def test_a_flooded_key_is_split_when_upserts_are_merged_in(spark, tmp_path, capsys):
+    flooded = project(spark.range(80_000, numPartitions=8), key="id * (id % 2)", value="hash(id)")
+    store.publish_table(flooded, str(tmp_path))
+    store.upsert_batch(flooded.where("key = 1"), str(tmp_path), "edit", ["key"])
+    small_thresholds = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+    }
+    with default_settings(spark, small_thresholds):
+        merged = store.read_table(spark, str(tmp_path))
+        assert merged.toArrow().num_rows == 80_000
+    merged.explain()
+    assert "skew=true" in capsys.readouterr().out
+
+
 def test_scratch_tables_lie_in_the_shared_folder(spark):
     (file,) = scratch.materialize(spark.range(1, numPartitions=1)).inputFiles()
     shared = spark.conf.get(scratch.SHARED_FOLDER_SETTING)
