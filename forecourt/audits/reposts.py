@@ -77,9 +77,8 @@ def repost_history(listings: DataFrame) -> DataFrame:
         bucket=struct("posting_date", ids=id_bucket("id")),
         coarse_bucket=hour_bucket("bucket.posting_date"),
         amounts=["posts"],
-        keep="posts_total > 1",
     )
-    numbered = derive(counted, post_number="posts_before + 1")
+    numbered = derive(counted.where("posts_total > 1"), post_number="posts_before + 1")
     posts = materialize(project(numbered, "vin", "id", "post_number", "posting_date", "price"))
     previous = project(
         posts, "vin", post_number="post_number + 1", previous=struct("id", "posting_date", "price")

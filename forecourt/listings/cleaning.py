@@ -47,6 +47,12 @@ def clean_listings(raw: DataFrame, in_posting_order: bool = False) -> DataFrame:
     return _normalised(marked)
 
 
+def clean_listings_of(raw: DataFrame, ids: DataFrame) -> DataFrame:
+    """The clean table's rows for some ids, with repeats still counted among all raw rows."""
+    ads = project(raw, *LISTING).join(ids, "id", "left_semi")
+    return with_repeated_vin(valid_listings(ads), raw)
+
+
 def _normalised(ads: DataFrame) -> DataFrame:
     tidy = {name: normalise(name) for name in CATEGORIES}
     tidy |= {name: null_to_unknown(tidy[name]) for name in OPTIONAL_CATEGORIES}

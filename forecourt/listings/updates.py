@@ -42,13 +42,24 @@ def live_ads(ledger: DataFrame) -> DataFrame:
     return ledger.where(f"NOT {IS_REMOVAL}").drop(*_PROVENANCE)
 
 
-def touched_days(before: DataFrame, after: DataFrame) -> DataFrame:
-    """The posting days on which ads appeared or disappeared between two states of a ledger."""
-    updated = "update_id IS NOT NULL"
+def turnover(before: DataFrame, after: DataFrame) -> DataFrame:
+    """The id, VIN and posting day of the ads that came or went between two states of a ledger."""
+    updated, columns = "update_id IS NOT NULL", ("id", "vin", "posting_day")
     arrived = after.where(updated).join(before.where(updated), "update_id", "left_anti")
     replaced = before.join(arrived, "id", "left_semi")
-    days = project(arrived, "posting_day").union(project(replaced, "posting_day"))
-    return days.where("posting_day IS NOT NULL").distinct()
+    return project(arrived, *columns).union(project(replaced, *columns)).distinct()
+
+
+def ids_to_reclean(ads: DataFrame, changes: DataFrame) -> DataFrame:
+    """The ids whose clean rows a :func:`turnover` may have changed.
+
+    Besides its own, those are the ads whose ``repeated_vin`` may have turned: each is the only
+    untouched ad with a VIN that also came or went.
+    """
+    untouched = ads.join(changes, "id", "left_anti")
+    loners = aggregate(untouched, ["vin"], copies="count(*)", id="min(id)").where("copies = 1")
+    bystanders = loners.join(project(changes, "vin").distinct(), "vin")
+    return project(changes, "id").union(project(bystanders, "id")).distinct()
 
 
 def _as_ledger_rows(ads: DataFrame) -> DataFrame:

@@ -50,6 +50,15 @@ def lookup(
     return joined.drop("_scatter")
 
 
+def within_range_of(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
+    """The rows whose numeric key lies between the least and the greatest among the others.
+
+    Ids rise roughly with time, so before a join on recent ids this lets a scan skip most files.
+    """
+    low, high = map(literal, project(others, f"min({key})", f"max({key})").first())
+    return rows.where(f"{key} >= {low} AND {key} <= {high}")
+
+
 class SectionedTable:
     """Several lookup tables kept as one, such as a model's figures for each of its inputs.
 
@@ -116,7 +125,9 @@ def _join_around_hot_keys(
 ) -> DataFrame:
     answers = project(hot, *on, _is_hot="true", **{f"_hot_{name}": name for name in take})
     needs_no_match = " OR ".join(["_is_hot", *(f"{key} IS NULL" for key in on)])
-    by_key = f"xxhash64({', '.join(on)})"
+    # Equal keys hash alike only if they have the same type on both sides.
+    typed_keys = (f"CAST({key} AS {rows.schema[key].dataType.simpleString()})" for key in on)
+    by_key = f"xxhash64({', '.join(typed_keys)})"
     routed = derive(
         rows.join(F.broadcast(answers), list(on), "left"),
         _route=f"if({needs_no_match}, _scatter, {by_key})",

@@ -1,16 +1,19 @@
 """Jobs that keep stored tables current as ads are added, edited and removed."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from forecourt.functions.sql import literals
 from forecourt.functions.times import SECONDS_PER_DAY, epoch_period, instant
 from forecourt.listings import updates
-from forecourt.listings.cleaning import clean_listings, valid_listings
+from forecourt.listings.cleaning import clean_listings, clean_listings_of, valid_listings
 from forecourt.market.summaries import by_day
 from forecourt.operators.frames import aggregate, local_table, project, require_columns
 from forecourt.plans.reports import log
 from forecourt.sources import files, store
 from forecourt.sources.schemas import LISTING_UPDATE
+from forecourt.sources.scratch import materialize
 from forecourt.sources.tables import read_raw_listings
 
 BATCH_DAYS = 7
@@ -57,42 +60,60 @@ def merge_updates(
     output_path: str,
     batch_days: int = BATCH_DAYS,
 ) -> DataFrame:
-    """Bring the ``ledger`` of raw ads up to date, and publish the ``clean`` table that it gives."""
-    ledger_path, clean_path = files.join(output_path, "ledger"), files.join(output_path, "clean")
+    """Bring the ``ledger`` of raw ads and the ``clean`` table that it gives up to date."""
+    ledger_path = files.join(output_path, "ledger")
     start_ledger(spark, listings_path, ledger_path)
     apply_updates(spark, updates_path, ledger_path, batch_days)
+    return refresh_clean_table(spark, ledger_path, files.join(output_path, "clean"))
+
+
+def refresh_clean_table(spark: SparkSession, ledger_path: str, clean_path: str) -> DataFrame:
+    """Bring the clean table in line with the ledger, rewriting only the ids that changed."""
+
+    def rebuild(ads: DataFrame, changes: DataFrame) -> DataFrame:
+        ids = materialize(updates.ids_to_reclean(ads, changes))
+        return ids.join(clean_listings_of(ads, ids), "id", "left")
 
-    state = str(store.newest(spark, ledger_path).number)
-    if any(version.batch == state for version in store.versions(spark, clean_path)):
-        return store.read_table(spark, clean_path)
-    current = clean_listings(updates.live_ads(store.read_table(spark, ledger_path)))
-    return store.publish_table(current, clean_path, batch=state)
+    return _refresh(spark, ledger_path, clean_path, clean_listings, rebuild, "id", "price IS NULL")
 
 
 def refresh_daily_summary(spark: SparkSession, ledger_path: str, summary_path: str) -> DataFrame:
-    """Bring the daily summary in line with the ledger, recomputing only the days that changed.
+    """Bring the daily summary in line with the ledger, recomputing only the days that changed."""
+
+    def build(ads: DataFrame) -> DataFrame:
+        return by_day(valid_listings(ads))
+
+    def rebuild(ads: DataFrame, changes: DataFrame) -> DataFrame:
+        days = [day for (day,) in project(changes, "posting_day").dropna().distinct().collect()]
+        figures = build(ads.where(f"posting_day IN ({literals(days or [None])})"))
+        touched = local_table(spark, "posting_day date", zip(days))
+        return touched.join(figures, "posting_day", "left")
 
-    Each version of the summary is named after the ledger version that it reflects. The first run
-    summarises every day.
+    is_gone = "listing_count IS NULL"
+    return _refresh(spark, ledger_path, summary_path, build, rebuild, "posting_day", is_gone)
+
+
+def _refresh(
+    spark: SparkSession,
+    ledger_path: str,
+    path: str,
+    build: Callable[[DataFrame], DataFrame],
+    rebuild: Callable[[DataFrame, DataFrame], DataFrame],
+    key: str,
+    is_gone: str,
+) -> DataFrame:
+    """Keep a table that derives from the ledger current, and return it.
+
+    The first run stores what ``build`` makes of the live ads. Later runs upsert what ``rebuild``
+    makes of them and of their turnover. Each version is named after the ledger version it reflects.
     """
     state = store.newest(spark, ledger_path).number
     ledger = store.read_table(spark, ledger_path, as_of=state)
-    history = store.versions(spark, summary_path)
+    history = store.versions(spark, path)
     if not history:
-        summary = by_day(valid_listings(updates.live_ads(ledger)))
-        return store.publish_table(summary, summary_path, batch=str(state))
-
-    reflected = int(history[-1].batch)
-    if reflected != state:
-        before = store.read_table(spark, ledger_path, as_of=reflected)
-        days = [day for (day,) in updates.touched_days(before, ledger).collect()]
-        ads = updates.live_ads(ledger).where(f"posting_day IN ({literals(days or [None])})")
-        touched = local_table(spark, "posting_day date", zip(days))
-        store.upsert_batch(
-            touched.join(by_day(valid_listings(ads)), "posting_day", "left"),
-            summary_path,
-            batch=str(state),
-            keys=["posting_day"],
-            delete_where="listing_count IS NULL",
-        )
-    return store.read_table(spark, summary_path)
+        return store.publish_table(build(updates.live_ads(ledger)), path, batch=str(state))
+    if history[-1].batch != str(state):
+        before = store.read_table(spark, ledger_path, as_of=int(history[-1].batch))
+        rows = rebuild(updates.live_ads(ledger), materialize(updates.turnover(before, ledger)))
+        store.upsert_batch(rows, path, str(state), [key], delete_where=is_gone)
+    return store.read_table(spark, path)

@@ -10,7 +10,7 @@ from forecourt.listings.splits import CALIBRATION, Splits
 from forecourt.listings.updates import IS_REMOVAL, last_updates
 from forecourt.operators import statistics
 from forecourt.operators.frames import aggregate, derive, project, require_columns, with_all_labels
-from forecourt.operators.lookups import lookup
+from forecourt.operators.lookups import lookup, within_range_of
 from forecourt.operators.nearest import nearest_neighbours
 from forecourt.pricing.boosting import BoostedModel
 from forecourt.signals.opportunities import IS_CONSISTENT, IS_UNDERPRICED, LABELS
@@ -62,8 +62,10 @@ def caution_flags(labelled: DataFrame, raw: DataFrame) -> DataFrame:
         flag: f"any({contains_any_phrase('description', phrases)})"
         for flag, phrases in CAUTION_PHRASES.items()
     }
-    per_id = aggregate(raw, ["id"], copies="count(*)", **searches)
-    underpriced = project(labelled.where(IS_UNDERPRICED), "id", "price", "opportunity_gap_90")
+    signals = project(labelled.where(IS_UNDERPRICED), "id", "price", "opportunity_gap_90")
+    underpriced = materialize(signals)
+    described = within_range_of(raw, underpriced, "id")
+    per_id = aggregate(described, ["id"], copies="count(*)", **searches)
     flagged = lookup(underpriced, per_id, ["id"], flags, "copies", matters=" OR ".join(flags))
     return flagged.fillna(False, flags)
 

@@ -122,10 +122,10 @@ def append_batch(rows: DataFrame, path: str, batch: str) -> DataFrame:
 def upsert_batch(
     rows: DataFrame, path: str, batch: str, keys: Sequence[str], delete_where: str = "false"
 ) -> None:
-    """Apply a named batch, which has one row per key, unless it was applied already.
+    """Apply a named batch, unless it was applied already.
 
-    A row replaces all stored rows of its key, or removes them if it meets ``delete_where``. Only
-    the batch is written, and readers merge it in.
+    The batch's rows of a key replace all stored rows of that key; a row that meets ``delete_where``
+    replaces them with nothing. Only the batch is written, and readers merge it in.
     """
     spark = rows.sparkSession
     history = versions(spark, path)
@@ -164,7 +164,7 @@ def _merge(whole: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFra
     # A plain join lets filters reach the files, and adaptive execution splits a flooded key in it.
     key = struct(*keys)
     untouched = derive(whole, _key=key).join(project(changes, _key=key), "_key", "left_anti")
-    age = f"row_number() OVER (PARTITION BY {', '.join(keys)} ORDER BY _version DESC)"
+    age = f"rank() OVER (PARTITION BY {', '.join(keys)} ORDER BY _version DESC)"
     newest = derive(changes, _age=age).where("_age = 1 AND NOT _deleted")
     return untouched.drop("_key").unionByName(project(newest, *map(quoted, whole.columns)))
 

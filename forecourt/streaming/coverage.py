@@ -11,6 +11,7 @@ from forecourt.functions.sql import literal
 from forecourt.listings.bands import SEGMENT_PRICE
 from forecourt.listings.features import POSTING_DAY
 from forecourt.operators.frames import aggregate, derive, project
+from forecourt.operators.lookups import within_range_of
 from forecourt.pricing.evaluation import ABSOLUTE_ERROR
 from forecourt.signals.conformal import IS_SCORED, SIGNAL_LEVEL, calibrate, covers
 from forecourt.sources import files, store
@@ -35,7 +36,8 @@ def monitor_coverage(
 
     def sink(arrivals: DataFrame, batch: str) -> None:
         fresh = store.append_batch(_tally(arrivals, half_width, batch), tallies_path, batch)
-        related = _of_same_ids(store.read_table(spark, tallies_path), fresh)
+        nearby = within_range_of(store.read_table(spark, tallies_path), fresh, "id")
+        related = nearby.join(fresh, "id", "left_semi")
         gains = _new_pairs(derive(related, is_new=f"batch = {literal(batch)}"))
         if store.versions(spark, output_path):
             gains = gains.union(derive(store.read_table(spark, output_path), is_new="false"))
@@ -70,12 +72,6 @@ def _tally(arrivals: DataFrame, half_width: float, batch: str) -> DataFrame:
     )
 
 
-def _of_same_ids(tallies: DataFrame, fresh: DataFrame) -> DataFrame:
-    # Ids rise roughly with time, so the batch's range of ids rules out most of the older files.
-    low, high = map(literal, project(fresh, "min(id)", "max(id)").first())
-    return tallies.where(f"id >= {low} AND id <= {high}").join(fresh, "id", "left_semi")
-
-
 def _new_pairs(tallies: DataFrame) -> DataFrame:
     """What the pairs with at least one new side add to each group."""
     sides = aggregate(tallies, ["id", *_GROUP, "is_new"], **_summed())

@@ -11,7 +11,7 @@ from forecourt.errors import MissingColumnsError
 from forecourt.functions.numbers import magnitude_bucket
 from forecourt.operators import statistics
 from forecourt.operators.components import connected_components
-from forecourt.operators.frames import aggregate, local_table, project, require_columns
+from forecourt.operators.frames import aggregate, derive, local_table, project, require_columns
 from forecourt.operators.lookups import SectionedTable, lookup
 from forecourt.operators.nearest import nearest_neighbours
 from forecourt.operators.ranks import running_totals, top_per_group, with_descending_rank
@@ -105,7 +105,7 @@ def test_a_lookup_spreads_hot_and_null_keys(spark, demand):
     key = "CASE id % 3 WHEN 0 THEN NULL WHEN 1 THEN -1 ELSE id END"
     rows = project(spark.range(12_000, numPartitions=2), "id", key=key)
     table = aggregate(rows.where("key < 6000"), ["key"], copies="count(*)", twice="2 * key")
-    joined = lookup(rows, table, ["key"], ["twice"], demand)
+    joined = lookup(rows, derive(table, key="int(key)"), ["key"], ["twice"], demand)
 
     assert joined.where("twice <=> if(key < 6000, 2 * key, NULL)").count() == 12_000
     assert joined.count() == 12_000

@@ -2,11 +2,13 @@
 
 from datetime import date
 
+import pyarrow.parquet as pq
 import pytest
 
 from forecourt.plans import updates
 from forecourt.sources import store
 from forecourt.sources.schemas import LISTING_UPDATE
+from tests.compare import assert_same_rows, defined_result
 from tests.made_up import ad, update, write
 
 CRAWL = [
@@ -74,6 +76,19 @@ def test_rows_added_to_a_finished_period_are_applied(spark, paths, tmp_path):
     assert essentials(updates.merge_updates(spark, *paths)) == MERGED[:-1]
 
 
+def test_later_runs_patch_the_clean_table_into_the_full_result(spark, hostile_dir, tmp_path):
+    feed = pq.read_table(f"{hostile_dir}/listing_updates.parquet").to_pylist()
+    paths = f"{hostile_dir}/listings.parquet", str(tmp_path / "feed"), str(tmp_path / "out")
+    for part in range(3):
+        write(tmp_path / "feed" / f"{part}.parquet", feed[part::3], LISTING_UPDATE)
+        clean = updates.merge_updates(spark, *paths, batch_days=1_000)
+
+    assert_same_rows(clean, defined_result("merge_listing_updates", hostile_dir))
+    patch = spark.read.parquet(store.newest(spark, f"{paths[2]}/clean").folder)
+    assert {row.id for row in patch.collect()} - {change["id"] for change in feed}
+    assert patch.count() < clean.count() / 10
+
+
 def test_a_refresh_writes_only_the_touched_days(spark, paths):
     crawl, feed, output = paths
     ledger, summary = f"{output}/ledger", f"{output}/daily"
