@@ -21,7 +21,7 @@ from forecourt.pricing.boosting.trees import (
     leaf_steps,
     pulls,
 )
-from forecourt.sources.scratch import checkpoint
+from forecourt.sources.scratch import materialize
 
 # Tasks receive this module's code with the job, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -62,7 +62,7 @@ class _Ads(NamedTuple):
 
 
 class Shards:
-    """A checkpointed table with one row of packed ads per shard and role.
+    """A table in the shared folder with one row of packed ads per shard and role.
 
     Passes only read it and keep no state on the executors, so any task can be run again anywhere.
     """
@@ -78,7 +78,7 @@ class Shards:
         distinct = aggregate(encoded, ["role", "price", "_vector"], copies="double(count(*))")
         lots = derive(distinct, lot=f"xxhash64({seed}, price, _vector)")
         schema = "shard bigint, role bigint, vectors binary, prices binary, copies binary"
-        self._table = checkpoint(lots.repartition(self._count, "lot").mapInArrow(_pack, schema))
+        self._table = materialize(lots.repartition(self._count, "lot").mapInArrow(_pack, schema))
 
     def run_pass(
         self, number: int, assignments: Mapping[int, Assignment]

@@ -5,18 +5,28 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import Any
 
+from py4j.java_gateway import JavaClass
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 
 def build_session(name: str) -> SparkSession:
     """The session of a command-line run; master and resources are left to ``spark-submit``."""
-    return (
+    spark = (
         SparkSession.builder.appName(name)
         .config("spark.ui.enabled", "false")
         .config("spark.sql.session.timeZone", "UTC")
         .getOrCreate()
     )
+    # Listing files are read by position on purpose, which Spark would remark on for every file.
+    log_levels = java_class(spark, "org.apache.logging.log4j.core.config.Configurator")
+    log_levels.setLevel("org.apache.spark.sql.catalyst.csv.CSVHeaderChecker", "ERROR")
+    return spark
+
+
+def java_class(spark: SparkSession, name: str) -> JavaClass:
+    """A class in the session's JVM, for the few things that PySpark has no Python API for."""
+    return getattr(spark.sparkContext._jvm, name)
 
 
 @contextmanager

@@ -2,10 +2,11 @@
 
 import re
 
-from py4j.java_gateway import JavaClass, JavaObject
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 from forecourt.errors import MissingInputError
+from forecourt.session import java_class
 
 
 def join(folder: str, *names: str) -> str:
@@ -33,11 +34,12 @@ def escape(path: str) -> str:
 def glob(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The paths below a folder that match a Hadoop glob."""
     system, location = _resolve(spark, join(escape(folder), pattern))
-    paths = _java(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(system.globStatus(location))
+    matches = system.globStatus(location)
+    paths = java_class(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(matches)
     if not paths:
         return []
     # Joined inside the JVM, since fetching thousands of paths one call at a time takes seconds.
-    return _java(spark, "scala.Predef").genericWrapArray(paths).mkString("\0").split("\0")
+    return java_class(spark, "scala.Predef").genericWrapArray(paths).mkString("\0").split("\0")
 
 
 def read_text(spark: SparkSession, path: str) -> str:
@@ -72,9 +74,5 @@ def make_folder_for_this_run(spark: SparkSession, path: str) -> None:
 
 
 def _resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
-    location = _java(spark, "org.apache.hadoop.fs.Path")(path)
+    location = java_class(spark, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), location
-
-
-def _java(spark: SparkSession, name: str) -> JavaClass:
-    return getattr(spark.sparkContext._jvm, name)

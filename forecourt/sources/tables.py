@@ -56,4 +56,6 @@ def _read_listing_file(spark: SparkSession, path: str) -> DataFrame:
         raise MissingColumnsError(
             f"Required columns are missing from {refusal.file_path}: {refusal.missing_columns}"
         )
-    return listing_csv.read_records(spark, [path], inspected).drop("file_path", "file_id")
+    # Parsed once, since jobs read the raw ads several times.
+    records = listing_csv.read_records(spark, [path], inspected)
+    return materialize(records.drop("file_path", "file_id"))
