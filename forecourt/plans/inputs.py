@@ -10,7 +10,7 @@ from forecourt.listings.splits import Splits, split_chronologically
 from forecourt.operators.frames import project
 from forecourt.plans.preparation import publish_splits
 from forecourt.sources import store
-from forecourt.sources.scratch import scratch_path
+from forecourt.sources.scratch import materialize, scratch_path
 from forecourt.sources.tables import load_raw_listings
 
 
@@ -24,6 +24,12 @@ def split_ads(spark: SparkSession, data_dir: str) -> Splits:
     return split_chronologically(valid_ads(spark, data_dir))
 
 
+def narrow_split_ads(spark: SparkSession, data_dir: str, columns: Sequence[str] = ()) -> Splits:
+    """The splits over a narrow copy of the clean rows, for queries that read them many times."""
+    kept = dict.fromkeys(["id", "price", "vin", "posting_date", *columns])
+    return split_chronologically(materialize(project(valid_ads(spark, data_dir), *kept)))
+
+
 def stored_clean_table(spark: SparkSession, data_dir: str, columns: Sequence[str] = ()) -> str:
     """Store the clean table, or just some of its working columns, and return the path."""
     raw = load_raw_listings(spark, data_dir)

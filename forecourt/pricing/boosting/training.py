@@ -1,9 +1,9 @@
 """Growing boosted trees in blocks, with one Spark job per block.
 
 MLlib's ``GBTRegressor`` makes one pass over the data per tree level, 12,000 for the largest
-candidate here, and its absolute loss moves a prediction by at most the learning rate per tree.
-This trainer needs twelve passes for the same candidate. A block of trees goes through three
-steps, and each pass takes three successive blocks through one step each:
+candidate here, and its early stopping has no patience. This trainer needs twelve passes for the
+same candidate. A block of trees goes through three steps, and each pass takes three successive
+blocks through one step each:
 
 1. A few shards, different ones each time, draft the trees' questions from their own rows, as in
    stochastic gradient boosting (Friedman, 2002).

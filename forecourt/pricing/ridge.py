@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.errors import DataCheckError
+from forecourt.functions.numbers import finite_or_null
 from forecourt.functions.sql import first_label, literal
 from forecourt.functions.text import null_to_unknown
 from forecourt.listings.cleaning import CATEGORIES
@@ -38,8 +39,8 @@ NUMERIC_INPUTS = {
     "vehicle_age": VEHICLE_AGE,
     "odometer": "odometer",
     "mileage_per_year": MILEAGE_PER_YEAR,
-    "lat": "lat",
-    "long": "long",
+    "lat": finite_or_null("lat"),
+    "long": finite_or_null("long"),
 }
 CATEGORICAL_INPUTS = {name: null_to_unknown(name) for name in CATEGORIES}
 PENALTY = 10.0

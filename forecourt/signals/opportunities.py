@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.functions.sql import first_label, literal, position_in, quoted, struct
+from forecourt.functions.sql import first_label, literal, position_in, quoted
 from forecourt.listings.bands import SEGMENT_AGE, SEGMENT_MILEAGE, SEGMENT_PRICE
 from forecourt.listings.features import VEHICLE_AGE
 from forecourt.operators.frames import (
@@ -80,12 +80,13 @@ def match_dates(scored: DataFrame, dates: DataFrame) -> DataFrame:
     """
     require_columns(scored, SCORED_LISTING, "the scored listings")
     require_columns(dates, POSTING_DATE, "the posting dates")
-    fields = struct(*(name for name in scored.columns if name not in POSTING_DATE))
-    ads = aggregate(scored, ["id"], copies="count(*)", ad=f"any_value({fields})")
+    fields = (name for name in scored.columns if name not in POSTING_DATE)
+    sole_values = {name: f"any_value({quoted(name)})" for name in fields}
+    ads = aggregate(scored, ["id"], copies="count(*)", **sole_values)
     times = aggregate(dates, ["id"], copies="count(*)", posting_date="max(posting_date)")
     return (
         project(times.where("copies = 1 AND posting_date IS NOT NULL"), *POSTING_DATE)
-        .join(project(ads.where("copies = 1"), "id", "ad.*"), "id")
+        .join(ads.where("copies = 1").drop("copies"), "id")
         .where(IS_SCORED)
     )
 

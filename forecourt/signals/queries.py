@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from forecourt.operators.frames import project
 from forecourt.plans import full_run, signals
-from forecourt.plans.inputs import split_ads, stored_splits
+from forecourt.plans.inputs import narrow_split_ads, split_ads, stored_splits
 from forecourt.plans.preparation import read_splits
 from forecourt.pricing.boosting import BoostedTrees
-from forecourt.pricing.medians import SegmentMedians
+from forecourt.pricing.medians import SOURCE_COLUMNS, SegmentMedians
 from forecourt.signals import adaptive, conformal, coverage, dashboard, evidence, opportunities
 from forecourt.signals.conformal import IS_SCORED, CalibratedModel, Calibration
 from forecourt.signals.ranges import PriceRangeModel
@@ -131,7 +131,7 @@ def explorer_top_listings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def baseline_opportunities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test ads labelled by the segment-median model and its own calibrated interval."""
-    splits = split_ads(spark, data_dir)
+    splits = narrow_split_ads(spark, data_dir, SOURCE_COLUMNS)
     intervals = CalibratedModel.fit(SegmentMedians(), splits.train).transform(splits.test)
     return project(
         opportunities.with_labels(intervals),

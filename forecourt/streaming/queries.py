@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from forecourt.plans.inputs import split_ads
-from forecourt.pricing.medians import SegmentMedians
+from forecourt.plans.inputs import narrow_split_ads
+from forecourt.pricing.medians import SOURCE_COLUMNS, SegmentMedians
 from forecourt.signals.conformal import CalibratedModel
 from forecourt.sources import replay
 from forecourt.sources.scratch import scratch_path
@@ -52,7 +52,8 @@ def stream_repeated_vins(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_opportunity_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alerts for incoming ads outside the interval of a segment-median model of the crawl."""
     model_path = scratch_path(spark, "model")
-    CalibratedModel.fit(SegmentMedians(), split_ads(spark, data_dir).train).save(spark, model_path)
+    train = narrow_split_ads(spark, data_dir, SOURCE_COLUMNS).train
+    CalibratedModel.fit(SegmentMedians(), train).save(spark, model_path)
     feed_path, pace = _replayed(spark, data_dir, "listing_updates")
     alerts_path = scratch_path(spark, "alerts")
     return feed.opportunity_alerts(spark, model_path, feed_path, alerts_path, pace)

@@ -6,6 +6,7 @@ import math
 import random
 from collections.abc import Iterable, Mapping, Sequence
 from datetime import UTC, datetime, timedelta, timezone
+from itertools import product
 from pathlib import Path
 
 import pyarrow as pa
@@ -75,6 +76,12 @@ def csv_text(rows: Iterable[Mapping], header: Sequence[str] = HEADER_NAMES, **di
     return text.getvalue()
 
 
+def awkward_texts(longest: int) -> list[str]:
+    """Every short text made of a letter and the characters that mean something in CSV."""
+    pieces = ("a", '"', ",", "\n", "\r\n", "\\", " ")
+    return ["".join(text) for n in range(1, longest + 1) for text in product(pieces, repeat=n)]
+
+
 def write_hostile_tables(folder: Path) -> None:
     """Write all seven tables, with one value of most keys on about a third of the rows."""
     source = _HostileSource(seed=7)

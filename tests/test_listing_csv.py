@@ -5,6 +5,7 @@ import io
 import re
 from collections import Counter
 from datetime import datetime
+from itertools import product
 
 import pyarrow.parquet as pq
 import pytest
@@ -18,7 +19,7 @@ from forecourt.sources.schemas import LISTING
 from forecourt.sources.tables import read_raw_listings
 from forecourt.streaming.queries import stream_file_ingest
 from tests.compare import assert_same_rows
-from tests.made_up import ad, arrow_table, csv_text
+from tests.made_up import ad, arrow_table, awkward_texts, csv_text
 
 RECORD = {"file_id": "bigint"} | LISTING | {"posting_date": "timestamp"}
 HEADER = ",".join(HEADER_NAMES)
@@ -103,6 +104,20 @@ def test_awkward_files_are_loaded_or_refused(spark, tmp_path):
     }
 
 
+def test_any_text_survives_in_any_position_and_dialect(spark, tmp_path):
+    ads = [ad(1, model=text, fuel=text, state=text) for text in awkward_texts(4)]
+    header = ("model", *(name for name in HEADER_NAMES if name not in ("model", "state")), "state")
+    dialects = product(("\n", "\r\n"), (csv.QUOTE_MINIMAL, csv.QUOTE_ALL))
+    expected = []
+    for number, (line_end, quoting) in enumerate(dialects):
+        content = csv_text(ads, header, lineterminator=line_end, quoting=quoting)
+        (tmp_path / f"ads_{number}.csv").write_bytes(content.encode())
+        expected += records_of(number, content)
+
+    loaded = ingest_files(spark, str(tmp_path), str(tmp_path / "_out"))
+    assert_same_rows(loaded, arrow_table(expected, RECORD))
+
+
 def test_a_missing_folder_is_reported(spark, tmp_path):
     with pytest.raises(MissingInputError, match="absent"):
         ingest_files(spark, str(tmp_path / "absent"), str(tmp_path / "out"))

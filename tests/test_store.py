@@ -66,6 +66,12 @@ def test_csv_keeps_every_value(spark, tmp_path):
     assert headers == {"id,text,amount,time"}
 
 
+def test_csv_keeps_any_text_in_any_position(spark, tmp_path):
+    triples = ([text] * 3 for text in [*made_up.awkward_texts(4), "\r", "a\r", "\ufeff", "\t"])
+    rows = local_table(spark, "a string, b string, c string", triples)
+    assert_same_rows(store.publish_csv(rows, str(tmp_path)), rows)
+
+
 def test_a_batch_is_appended_once(spark, tmp_path):
     path = str(tmp_path)
     store.append_batch(spark.range(2), path, "first")
