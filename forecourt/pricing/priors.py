@@ -2,8 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from forecourt.functions.sql import struct
-from forecourt.functions.times import SECONDS_PER_DAY, epoch_period
+from forecourt.functions.times import SECONDS_PER_DAY
 from forecourt.listings.features import CATEGORICAL_INPUTS
 from forecourt.listings.splits import TRAIN, Splits
 from forecourt.operators.frames import aggregate, derive, melt, project
@@ -11,41 +10,48 @@ from forecourt.operators.lookups import lookup
 from forecourt.operators.ranks import running_totals
 from forecourt.sources.scratch import materialize
 
-# A model name only means something together with its maker.
+# A model name only means something together with its maker; the length keeps the pair unambiguous.
 _CATEGORIES = {
-    "manufacturer": struct(name="manufacturer", within="''"),
-    "model": struct(name="model", within="manufacturer"),
-    "region": struct(name="region", within="''"),
+    "manufacturer": "manufacturer",
+    "model": "concat(length(manufacturer), ':', manufacturer, model)",
+    "region": "region",
 }
 
+# Ads of the later splits all see the whole train history, so they share one moment at its end.
+_AFTER_TRAIN = f"{2**63 - 1}L"
+
 
 def prior_prices(splits: Splits) -> DataFrame:
     """For each ad, the count and mean price of strictly earlier train ads in its categories.
 
-    Ads are first summed per category and instant, so rows with equal times never see each other
-    and the running totals pass over instants rather than over ads.
+    Ads are first summed per category and moment, so rows with equal times never see each other
+    and the running totals pass over moments rather than over ads.
     """
+    is_train = f"split = '{TRAIN}'"
     ads = materialize(
         project(
             splits.rows,
-            *("id", "split", "posting_date"),
-            known_price=f"if(split = '{TRAIN}', price, NULL)",
+            *("id", "split"),
+            moment=f"if({is_train}, unix_micros(posting_date), {_AFTER_TRAIN})",
+            known_price=f"if({is_train}, price, NULL)",
             **{name: CATEGORICAL_INPUTS[name] for name in _CATEGORIES},
         )
     )
-    instants = aggregate(
-        melt(ads, _CATEGORIES, "posting_date", "known_price"),
-        ["feature", "value", "posting_date"],
-        ads="count(*)",
+    moments = aggregate(
+        melt(ads, _CATEGORIES, "moment", "known_price"),
+        ["feature", "value", "moment"],
         known="count(known_price)",
         dollars="sum(known_price)",
     )
-    day = epoch_period("posting_date", SECONDS_PER_DAY)
-    totals = running_totals(
-        instants, ["feature", "value"], "posting_date", bucket=day, amounts=["known", "dollars"]
-    )
+    day = f"moment div {SECONDS_PER_DAY * 1_000_000}"
+    totals = running_totals(moments, ["feature", "value"], "moment", day, ["known", "dollars"])
+    # A category that is hot in the train split is taken to be hot after it too.
     history = materialize(
-        project(totals, "feature", "value", "posting_date", "ads", "known_before", "dollars_before")
+        project(
+            totals,
+            *("feature", "value", "moment", "known_before", "dollars_before"),
+            demand="if(known > 0, known, known_before)",
+        )
     )
 
     figures = []
@@ -55,7 +61,6 @@ def prior_prices(splits: Splits) -> DataFrame:
             f"{feature}_mean": "try_divide(dollars_before, known_before)",
         }
         table = derive(history.where(f"feature = '{feature}'"), **own)
-        asking = derive(ads, value=category)
-        ads = lookup(asking, table, ["value", "posting_date"], list(own), demand="ads")
+        ads = lookup(derive(ads, value=category), table, ["value", "moment"], list(own), "demand")
         figures += own
     return project(ads, "id", "split", *figures)

@@ -77,6 +77,7 @@ def match_dates(scored: DataFrame, dates: DataFrame) -> DataFrame:
     """The usable scored ads whose id stands once in each table, with their ``posting_date``.
 
     Each side is reduced to one row per id before the join, so a flood of one id multiplies nothing.
+    That also leaves both sides partitioned by id, so the join needs no shuffle or broadcast.
     """
     require_columns(scored, SCORED_LISTING, "the scored listings")
     require_columns(dates, POSTING_DATE, "the posting dates")
@@ -86,7 +87,7 @@ def match_dates(scored: DataFrame, dates: DataFrame) -> DataFrame:
     times = aggregate(dates, ["id"], copies="count(*)", posting_date="max(posting_date)")
     return (
         project(times.where("copies = 1 AND posting_date IS NOT NULL"), *POSTING_DATE)
-        .join(ads.where("copies = 1").drop("copies"), "id")
+        .join(ads.where("copies = 1").drop("copies").hint("merge"), "id")
         .where(IS_SCORED)
     )
 

@@ -108,9 +108,10 @@ def read_records(spark: SparkSession, paths: Sequence[str], inspected: DataFrame
         file_path="_metadata.file_path",
         fields=array(slots),
     )
+    # A file that arrived after the inspection has no positions, and waits for the next run.
     laid_out = lookup(
         records, inspected, ["file_path"], ["file_id", "positions"], table_bytes=layout_bytes
-    )
+    ).where("positions IS NOT NULL")
     origin = ("file_path", "file_id")
     picked = {name: f"element_at(fields, positions[{i}])" for i, name in enumerate(LISTING)}
     texts = {name: f"nullif({_without_carriage_return(name)}, '')" for name in LISTING}

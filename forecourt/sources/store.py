@@ -17,6 +17,7 @@ from contextlib import contextmanager
 from typing import Any, NamedTuple
 from uuid import uuid4
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -137,20 +138,16 @@ def upsert_batch(
         return
     changes = derive(rows, _version=str(version.number), _deleted=delete_where)
     since = _manifest(spark, history[-1])["since"]
-    if version.number - since > MAX_PENDING_UPSERTS:
-        _write(_merge(read_table(spark, path), changes, keys), version, since=version.number)
-    else:
-        _write(changes, version, since=since, keys=keys)
+    _write(changes, version, since=since, keys=keys)
+    if version.number - since >= MAX_PENDING_UPSERTS:
+        publish_table(read_table(spark, path), path, batch=batch)
 
 
 def read_table(spark: SparkSession, path: str, as_of: int | None = None) -> DataFrame:
     """Read a published table, as it is or as of a version number; or read plain Parquet."""
     history = [v for v in versions(spark, path) if as_of is None or v.number <= as_of]
     if not history:
-        files.require_path(spark, path)
-        if files.glob(spark, path, _VERSION_FOLDERS):
-            raise MissingInputError(f"Nothing complete is stored at {path}")
-        return spark.read.parquet(files.escape(path))
+        return _read_plain_parquet(spark, path)
 
     manifest = _manifest(spark, history[-1])
     current = [version for version in history if version.number >= manifest["since"]]
@@ -160,6 +157,17 @@ def read_table(spark: SparkSession, path: str, as_of: int | None = None) -> Data
     return _merge(whole, _load(spark, current[1:], manifest), manifest["keys"])
 
 
+def _read_plain_parquet(spark: SparkSession, path: str) -> DataFrame:
+    files.require_path(spark, path)
+    try:
+        return spark.read.parquet(files.escape(path))
+    except AnalysisException as error:
+        # Spark finds no data files, since it does not look into unfinished version folders.
+        if error.getCondition() == "UNABLE_TO_INFER_SCHEMA":
+            raise MissingInputError(f"Nothing complete is stored at {path}") from error
+        raise
+
+
 def _merge(whole: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
     # A plain join lets filters reach the files, and adaptive execution splits a flooded key in it.
     key = struct(*keys)

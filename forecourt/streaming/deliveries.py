@@ -27,7 +27,7 @@ def watch_deliveries(
     ledger_path = files.join(output_path, "ledger")
 
     def sink(_: DataFrame, batch: str) -> None:
-        paths = _files_of_batch(spark, output_path, int(batch.removeprefix("batch")))
+        paths = _files_of_batch(spark, output_path, int(batch))
         inspected = listing_csv.inspect_files(spark, paths).persist()
         try:
             refused = project(
@@ -45,7 +45,8 @@ def watch_deliveries(
     )
     with default_settings(spark, listing_csv.listing_settings(spark)):
         arrivals = reader.text(input_path)
-    run_stream(arrivals, sink, output_path, pace)
+    # The stream only keeps track of the files; the sink reads each by its own header.
+    run_stream(arrivals.where("false"), sink, output_path, pace)
     return store.read_table(spark, ledger_path)
 
 

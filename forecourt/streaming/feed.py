@@ -31,14 +31,10 @@ def clean_updates(
     clean_path = files.join(output_path, "clean")
 
     def sink(ads: DataFrame, batch: str) -> None:
-        ads.persist()
-        try:
-            store.append_batch(valid_listings(ads).drop("received_at"), clean_path, batch)
-            invalid = with_core_flags(project(ads, "*", posting_date_text="posting_date"))
-            rejected = invalid.where("fails_core_validation")
-            store.append_batch(rejected, files.join(output_path, "quarantine"), batch)
-        finally:
-            ads.unpersist()
+        store.append_batch(valid_listings(ads).drop("received_at"), clean_path, batch)
+        flagged = with_core_flags(project(ads, "*", posting_date_text="posting_date"))
+        rejected = flagged.where("fails_core_validation")
+        store.append_batch(rejected, files.join(output_path, "quarantine"), batch)
 
     feed = read_folder(spark, feed_path, LISTING_UPDATE, pace)
     run_stream(_once_each(feed.where(f"NOT {IS_REMOVAL}")), sink, output_path, pace)

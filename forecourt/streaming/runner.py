@@ -18,7 +18,7 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
-# A sink takes a batch and its name. A batch may come twice, and must then change nothing.
+# A sink takes a batch and its number. A batch may come twice, and must then change nothing.
 Sink = Callable[[DataFrame, str], object]
 
 
@@ -49,15 +49,15 @@ def run_stream(
 ) -> None:
     """Feed a stream to a sink, batch by batch, from where the last run stopped."""
     spark = rows.sparkSession
-    may_be_repeat = files.exists(spark, checkpoint_path(output_path))
 
     def handle(batch: DataFrame, number: int) -> None:
-        nonlocal may_be_repeat
-        if may_be_repeat:
-            # A sink skips a batch that it has stored, but the stream's state must still advance.
-            batch.write.format("noop").mode("append").save()
-            may_be_repeat = False
-        sink(batch, f"batch{number}")
+        # Computing a batch advances the stream's state. That must happen exactly once, whether the
+        # sink reads the batch several times or skips it because it is stored already.
+        batch.persist().write.format("noop").mode("append").save()
+        try:
+            sink(batch, str(number))
+        finally:
+            batch.unpersist()
 
     trigger = (
         {"processingTime": f"{pace.poll_seconds} seconds"}

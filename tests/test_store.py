@@ -48,7 +48,7 @@ def test_a_stopped_write_leaves_the_last_complete_table(spark, tmp_path):
 def test_absent_and_unfinished_tables_are_reported(spark, tmp_path):
     with pytest.raises(MissingInputError, match="not found"):
         store.read_table(spark, str(tmp_path / "absent"))
-    (tmp_path / "v000001-0badc0de").mkdir()
+    made_up.write(tmp_path / "v000001-0badc0de" / "part.parquet", [made_up.ad(1)])
     with pytest.raises(MissingInputError, match="Nothing complete"):
         store.read_table(spark, str(tmp_path))
 

@@ -9,6 +9,7 @@ from pyspark.errors import StreamingQueryException
 
 from forecourt.plans.inputs import stored_splits
 from forecourt.plans.signals import calibrate_medians
+from forecourt.session import default_settings
 from forecourt.sources import store
 from forecourt.sources.listing_csv import HEADER_NAMES
 from forecourt.streaming import coverage, deliveries, feed
@@ -69,6 +70,17 @@ def test_running_figures_survive_crashes(interrupted, hostile_dir, job, name):
     assert_same_rows(interrupted(job), defined_result(name, hostile_dir))
 
 
+def test_a_long_stream_has_its_table_written_whole_again(spark, hostile_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(store, "MAX_PENDING_UPSERTS", 2)
+    feed_path, output = str(tmp_path / "feed"), str(tmp_path / "out")
+    updates = spark.read.parquet(f"{hostile_dir}/listing_updates.parquet")
+    updates.repartition(4).write.parquet(feed_path)
+
+    hours = feed.feed_health(spark, feed_path, output, ONE_FILE)
+    assert_same_rows(hours, defined_result("stream_feed_health", hostile_dir))
+    assert [version.batch for version in store.versions(spark, output)] == list("01223")
+
+
 def test_each_update_is_stored_or_quarantined_once(spark, interrupted, hostile_dir, tmp_path):
     clean = interrupted(feed.clean_updates)
     assert_same_rows(clean, defined_result("stream_clean_updates", hostile_dir))
@@ -104,6 +116,14 @@ def test_scores_and_dates_meet_whichever_comes_first(spark, hostile_dir, tmp_pat
     assert_same_rows(start(), defined_result("stream_coverage_monitor", hostile_dir))
 
 
+@pytest.fixture
+def short_file_log(spark):
+    """Have Spark fold its log of files into one entry at every second batch, not every tenth."""
+    with default_settings(spark, {"spark.sql.streaming.fileSource.log.compactInterval": "2"}):
+        yield
+
+
+@pytest.mark.usefixtures("short_file_log")
 def test_each_delivered_file_is_loaded_once(spark, tmp_path, crash):
     inbox, output = tmp_path / "in box", tmp_path / "out"
 
