@@ -33,6 +33,17 @@ class BoostedModel(PriceModel):
         self.trees = trees
         self.leaf_rows = leaf_rows
 
+    @classmethod
+    def without_trees(cls, encoder: InputEncoder, first_score: float, depth: int) -> Self:
+        """The model that boosting starts from, which gives every ad the same price."""
+        levels, leaves = np.empty((0, depth), np.float32), np.empty((0, 2**depth), np.float32)
+        return cls(encoder, first_score, Trees(levels.astype(np.int32), levels, leaves), leaves)
+
+    def with_more_trees(self, trees: Trees, leaf_rows: np.ndarray) -> Self:
+        """This model followed by further trees, given with the train rows in each leaf."""
+        all_rows = np.concatenate([self.leaf_rows, leaf_rows])
+        return type(self)(self.encoder, self.first_score, self.trees.followed_by(trees), all_rows)
+
     @property
     def spark(self) -> SparkSession:
         """The session that the model's tables belong to."""

@@ -115,11 +115,14 @@ def train_together(
     held_out: DataFrame | None = None,
     seed: int = SEED,
     measure_train: bool = False,
+    start_from: BoostedModel | None = None,
 ) -> list[Training]:
     """Grow several models in the same passes. Each turns out as it would if grown alone.
 
-    Rows are fitted on premiums that leave their fold out, but a finished model prices them with
-    all folds. So the train loss takes a second copy of them, and is 0 unless ``measure_train``.
+    Args:
+        measure_train: Whether to find the train loss, which is otherwise given as 0. It takes a
+            second copy of the rows, since those that are fitted on leave their own fold out.
+        start_from: A model of the same depth to add trees to, with its category tables.
     """
     ads = _with_role(train, FIT)
     if held_out is not None:
@@ -130,23 +133,29 @@ def train_together(
     if measure_train:
         ads = ads.union(_with_role(train, TRAIN_LOSS))
 
-    premiums = encoding.fit_premiums(train, profile.log_price_by_age, seed)
-    encoder = encoding.InputEncoder(materialize(premiums))
+    if start_from:
+        encoder, first_score = start_from.encoder, start_from.first_score
+    else:
+        premiums = encoding.fit_premiums(train, profile.log_price_by_age, seed)
+        encoder, first_score = encoding.InputEncoder(materialize(premiums)), profile.log_price
     shards = Shards(
         encoder.encode(ads, fold=f"if(role = {FIT}, {encoding.fold_of(seed)}, {encoding.FOLDS})"),
         rows=max(profile.train_rows, profile.held_out_rows),
         seed=seed,
     )
-    growths = [_Growth(booster, profile.log_price, held_out is not None) for booster in boosters]
+    growths = [
+        _Growth(
+            booster,
+            start=start_from or BoostedModel.without_trees(encoder, first_score, booster.depth),
+            stops_early=held_out is not None,
+        )
+        for booster in boosters
+    ]
     _grow(shards, growths)
 
     sizes = (profile.train_rows, profile.held_out_rows)
     return [
-        Training(
-            BoostedModel(encoder, profile.log_price, *growth.kept_trees()),
-            growth.losses / DOLLAR_UNITS / np.maximum(sizes, 1),
-            *sizes,
-        )
+        Training(growth.best_model(), growth.losses / DOLLAR_UNITS / np.maximum(sizes, 1), *sizes)
         for growth in growths
     ]
 
@@ -161,9 +170,9 @@ class _Profile(NamedTuple):
 class _Growth:
     """One model's progress: its finished trees, their losses so far, and the drafts to fit next."""
 
-    def __init__(self, booster: Booster, first_score: float, stops_early: bool) -> None:
+    def __init__(self, booster: Booster, start: BoostedModel, stops_early: bool) -> None:
         self.booster = booster
-        self.first_score = first_score
+        self.start = start
         self.stops_early = stops_early
         self.trees = self.drafts = self._read_drafts(np.empty(0))
         self.leaf_rows = self.trees.steps
@@ -175,8 +184,8 @@ class _Growth:
         room = self.booster.max_trees - len(self.trees.steps) - len(self.drafts.steps)
         wanted = min(room, MAX_BLOCK_TREES, DRAFTERS * 2**pass_number)
         return Assignment(
-            first_score=self.first_score,
-            replay=self.trees.part(0, len(self.losses)),
+            first_score=self.start.first_score,
+            replay=self.start.trees.followed_by(self.trees.part(0, len(self.losses))),
             measure=self.trees.part(len(self.losses)),
             fit=self.drafts,
             drafts_per_shard=math.ceil(wanted / DRAFTERS),
@@ -206,10 +215,10 @@ class _Growth:
         if self.stops_early:
             self._stop_if_patience_is_spent()
 
-    def kept_trees(self) -> tuple[Trees, np.ndarray]:
-        """The trees of the final model, and the train rows in each of their leaves."""
+    def best_model(self) -> BoostedModel:
+        """The model cut at its lowest held-out loss or, without held-out rows, with all trees."""
         kept = self.losses[:, 1].argmin() + 1 if self.stops_early else len(self.losses)
-        return self.trees.part(0, kept), self.leaf_rows[:kept]
+        return self.start.with_more_trees(self.trees.part(0, kept), self.leaf_rows[:kept])
 
     def _stop_if_patience_is_spent(self) -> None:
         best = 0

@@ -118,7 +118,8 @@ def boosting_learning_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def specialist_price_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Separate models for classic, luxury and rare vehicles, compared with the single model."""
-    return specialists.compare_specialists(_splits(spark, data_dir))
+    splits = _splits(spark, data_dir)
+    return specialists.RoutedModels.fit(splits.train, splits.calibration).compare(splits.test)
 
 
 def _splits(spark: SparkSession, data_dir: str) -> Splits:

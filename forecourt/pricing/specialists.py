@@ -1,16 +1,20 @@
-"""Do classic, luxury and rare vehicles deserve price models of their own?"""
+"""Price models of their own for classic, luxury and rare vehicles.
 
-from functools import partial, reduce
+A niche has too few ads to learn everything afresh. So each specialist starts as a copy of the
+single model, and grows further trees on its niche alone.
+"""
+
+from functools import partial
+from typing import NamedTuple, Self
 
 from pyspark.sql import DataFrame
 
-from forecourt.functions.sql import first_label, literal, struct
+from forecourt.functions.sql import first_label, literal, literals, struct
 from forecourt.listings.features import VEHICLE_AGE
-from forecourt.listings.splits import CALIBRATION, TEST, TRAIN, Splits
-from forecourt.operators.frames import aggregate, derive, local_table, project
+from forecourt.operators.frames import aggregate, derive, project, stack, with_all_labels
 from forecourt.operators.lookups import SectionedTable
 from forecourt.operators.statistics import median, summarise
-from forecourt.pricing.boosting import BoostedTrees, Booster
+from forecourt.pricing.boosting import BoostedModel, BoostedTrees, Booster, train_together
 from forecourt.pricing.medians import GlobalMedian
 from forecourt.pricing.selection import CANDIDATES
 from forecourt.session import run_together
@@ -26,94 +30,106 @@ MIN_SPECIALIST_ROWS = 100
 NICHES = ("classic", "luxury", "rare")
 MAINSTREAM, ALL_VEHICLES = "mainstream", "all"
 
+_LIST_KEYS = {
+    "luxury": struct("manufacturer", model="''"),
+    "common": struct("manufacturer", "model"),
+}
 
-def with_niche(splits: Splits) -> Splits:
-    """Add each ad's ``niche``, the first that fits. Only train prices decide it, never its own."""
-    overall = GlobalMedian().fit(splits.train).price
-    makers = summarise(splits.train, ["manufacturer"], price=median("price"))
-    models = aggregate(splits.train, ["manufacturer", "model"], ads="count(*)")
-    keys = {"luxury": struct("manufacturer", model="''"), "common": struct("manufacturer", "model")}
-    members = {
-        "luxury": makers.where(f"price >= {LUXURY_PRICE_RATIO} * {literal(overall)}"),
-        "common": models.where(f"ads >= {COMMON_MODEL_ROWS}"),
-    }
-    entries = (
-        project(rows, section=literal(name), key=keys[name], value="true")
-        for name, rows in members.items()
-    )
-    lists = SectionedTable(materialize(reduce(DataFrame.union, entries)))
-    tests = (f"{VEHICLE_AGE} >= {CLASSIC_AGE}", "_is_luxury", "_is_common IS NULL")
-    routed = derive(
-        lists.attach(splits.rows, keys, prefix="_is_"),
-        niche=first_label(dict(zip(NICHES, tests)), MAINSTREAM),
-    )
-    return Splits(materialize(routed.drop("_is_luxury", "_is_common")))
-
-
-def compare_specialists(splits: Splits, booster: Booster = CANDIDATES["depth8_lr010"]) -> DataFrame:
-    """Test errors of the single model and of the specialists, per niche and over all vehicles.
-
-    Every niche with enough train rows gets a specialist. Its ads are routed to it only if it beats
-    the single model on their calibration rows, so ``routed_mae`` is an honest test figure for the
-    whole procedure.
-    """
-    spark = splits.rows.sparkSession
-    splits = with_niche(splits)
-    sizes = aggregate(splits.rows, ["niche", "split"], ads="count(*)").collect()
-    rows = {(size.niche, size.split): size.ads for size in sizes}
-    served = [
-        niche
-        for niche in NICHES
-        if rows.get((niche, TRAIN), 0) >= MIN_SPECIALIST_ROWS and (niche, CALIBRATION) in rows
-    ]
-
-    def errors_of(name: str, ads: Splits) -> DataFrame:
-        model = BoostedTrees(booster, held_out=ads.calibration).fit(ads.train)
-        scored = model.transform(ads.rows.where(f"split != '{TRAIN}'"))
-        return aggregate(
-            scored, ["niche", "split"], model=literal(name), mae="avg(abs(price - prediction))"
-        )
 
-    fits = [partial(errors_of, "single", splits)] + [
-        partial(errors_of, "specialist", Splits(splits.rows.where(f"niche = '{niche}'")))
-        for niche in served
-    ]
-    measured = reduce(DataFrame.union, run_together(spark, *fits)).collect()
-    mae = {(row.niche, row.split, row.model): row.mae for row in measured}
-
-    niches = local_table(
-        spark,
-        "niche string, train_rows bigint, test_rows bigint, single_mae double,"
-        " specialist_mae double, uses_specialist boolean",
-        (
-            (
-                niche,
-                *(rows.get((niche, split), 0) for split in (TRAIN, TEST)),
-                *(mae.get((niche, TEST, model)) for model in ("single", "specialist")),
-                niche in served
-                and mae[niche, CALIBRATION, "specialist"] < mae[niche, CALIBRATION, "single"],
+class NicheRouter:
+    """Tells an ad's niche from its vehicle and from the train ads, never from its own price."""
+
+    def __init__(self, train: DataFrame) -> None:
+        luxury_price = LUXURY_PRICE_RATIO * GlobalMedian().fit(train).price
+        makers = summarise(train, ["manufacturer"], price=median("price"))
+        models = aggregate(train, ["manufacturer", "model"], ads="count(*)")
+        luxury, common = (
+            project(rows, section=literal(name), key=_LIST_KEYS[name], value="true")
+            for name, rows in (
+                ("luxury", makers.where(f"price >= {literal(luxury_price)}")),
+                ("common", models.where(f"ads >= {COMMON_MODEL_ROWS}")),
             )
-            for niche in (*NICHES, MAINSTREAM)
-        ),
-    )
-    return _with_total(derive(niches, routed_mae="if(uses_specialist, specialist_mae, single_mae)"))
-
-
-def _with_total(niches: DataFrame) -> DataFrame:
-    """Add the row for all vehicles, whose ``specialist_mae`` uses every specialist there is."""
-
-    def overall(error: str) -> str:
-        return f"try_divide(sum({error} * test_rows), sum(test_rows))"
-
-    total = aggregate(
-        niches,
-        [],
-        niche=literal(ALL_VEHICLES),
-        train_rows="sum(train_rows)",
-        test_rows="sum(test_rows)",
-        single_mae=overall("single_mae"),
-        specialist_mae=overall("coalesce(specialist_mae, single_mae)"),
-        uses_specialist="any(uses_specialist)",
-        routed_mae=overall("routed_mae"),
-    )
-    return derive(niches.union(total), mae_improvement="1 - try_divide(routed_mae, single_mae)")
+        )
+        self._lists = SectionedTable(materialize(luxury.union(common)))
+
+    def assign(self, listings: DataFrame) -> DataFrame:
+        """Add ``niche``: the first that fits, or else mainstream."""
+        tests = (f"{VEHICLE_AGE} >= {CLASSIC_AGE}", "_is_luxury", "_is_common IS NULL")
+        listed = self._lists.attach(listings, _LIST_KEYS, prefix="_is_")
+        niche = first_label(dict(zip(NICHES, tests)), MAINSTREAM)
+        return derive(listed, niche=niche).drop("_is_luxury", "_is_common")
+
+
+class RoutedModels(NamedTuple):
+    """The single model, the specialists, and the niches whose ads go to their specialist."""
+
+    router: NicheRouter
+    single: BoostedModel
+    specialists: dict[str, BoostedModel]
+    routed: tuple[str, ...] = ()
+
+    @classmethod
+    def fit(
+        cls, train: DataFrame, calibration: DataFrame, booster: Booster = CANDIDATES["depth8_lr010"]
+    ) -> Self:
+        """Train a specialist per niche with enough ads; route to those that win on calibration."""
+        spark = train.sparkSession
+        router, single = run_together(
+            spark, lambda: NicheRouter(train), lambda: BoostedTrees(booster, calibration).fit(train)
+        )
+        own_train, own_calibration = router.assign(train), router.assign(calibration)
+
+        def specialise(niche: str) -> BoostedModel | None:
+            ads = materialize(own_train.where(f"niche = '{niche}'"))
+            held_out = materialize(own_calibration.where(f"niche = '{niche}'"))
+            if ads.count() < MIN_SPECIALIST_ROWS or held_out.isEmpty():
+                return None
+            return train_together([booster], ads, held_out, start_from=single)[0].model
+
+        fitted = run_together(spark, *(partial(specialise, niche) for niche in NICHES))
+        models = cls(router, single, {n: model for n, model in zip(NICHES, fitted) if model})
+        wins = models.compare(calibration).where("specialist_mae < single_mae").collect()
+        return models._replace(routed=tuple(row.niche for row in wins if row.niche in NICHES))
+
+    def transform(self, listings: DataFrame) -> DataFrame:
+        """Add ``niche``, ``single_price``, ``specialist_price`` and the routed ``prediction``.
+
+        In a niche without a specialist, the single model stands in for it.
+        """
+        encoded = self.single.encoder.encode(self.router.assign(listings))
+        prices = {"single_price": self.single.price_of("_vector")} | {
+            f"_{niche}": model.price_of("_vector") for niche, model in self.specialists.items()
+        }
+        choices = (f"if(niche = '{niche}', _{niche}, NULL), " for niche in self.specialists)
+        priced = derive(
+            encoded.withColumns(prices),
+            specialist_price=f"coalesce({''.join(choices)}single_price)",
+        )
+        routed = derive(priced, prediction=f"if({self._is_routed}, specialist_price, single_price)")
+        return routed.drop("_vector", *(f"_{niche}" for niche in self.specialists))
+
+    def compare(self, listings: DataFrame) -> DataFrame:
+        """Mean errors of the single model, the specialists and the routing, by niche and in all."""
+        in_both_groups = stack(
+            derive(self.transform(listings), is_routed=self._is_routed),
+            [{"niche": "niche"}, {"niche": literal(ALL_VEHICLES)}],
+            *("price", "single_price", "specialist_price", "prediction", "is_routed"),
+        )
+        errors = aggregate(
+            in_both_groups,
+            ["niche"],
+            listing_count="count(*)",
+            routed_count="count_if(is_routed)",
+            single_mae="avg(abs(price - single_price))",
+            specialist_mae="avg(abs(price - specialist_price))",
+            routed_mae="avg(abs(price - prediction))",
+        )
+        return with_all_labels(
+            derive(errors, mae_improvement="1 - try_divide(routed_mae, single_mae)"),
+            {"niche": (*NICHES, MAINSTREAM, ALL_VEHICLES)},
+            zeros=["listing_count", "routed_count"],
+        )
+
+    @property
+    def _is_routed(self) -> str:
+        return f"niche IN ({literals(self.routed or [None])})"

@@ -10,6 +10,7 @@ from pyspark.sql import SparkSession
 from forecourt.listings.splits import Splits
 from forecourt.plans.inputs import stored_splits
 from forecourt.plans.preparation import read_splits
+from forecourt.session import default_settings
 from tests import made_up
 from tests.scale import large_data_paths
 
@@ -74,3 +75,10 @@ def splits(spark: SparkSession, splits_path: str) -> Splits:
 def as_if_large(spark: SparkSession) -> Iterator[None]:
     with large_data_paths(spark):
         yield
+
+
+@pytest.fixture
+def fixed_partitions(spark: SparkSession) -> Iterator[None]:
+    """Keep small shuffles in all their partitions, as large ones are."""
+    with default_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        yield

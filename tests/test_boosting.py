@@ -17,6 +17,7 @@ from forecourt.signals.conformal import with_intervals
 from forecourt.signals.evidence import explain_signals
 from forecourt.signals.opportunities import with_labels
 from forecourt.signals.ranges import PriceRangeModel
+from tests.compare import assert_same_rows
 from tests.made_up import ad, frame
 
 QUICK = Booster(depth=5, learning_rate=0.15, max_trees=150)
@@ -133,12 +134,17 @@ def test_price_ranges_reach_their_level_and_widen_with_price(splits):
     assert widths[True] > 1.5 * widths[False]
 
 
-def test_specialists_are_compared_on_all_test_rows(fitted, splits):
-    rows = {row.niche: row for row in specialists.compare_specialists(splits, QUICK).collect()}
+def test_ads_are_routed_by_their_vehicle_to_specialists_that_do_no_harm(fitted, splits):
+    models = specialists.RoutedModels.fit(splits.train, splits.calibration, QUICK)
+    rows = {row.niche: row for row in models.compare(splits.test).collect()}
     overall = rows.pop(specialists.ALL_VEHICLES)
-    assert overall.test_rows == sum(row.test_rows for row in rows.values()) == splits.test.count()
+
+    assert sum(row.listing_count for row in rows.values()) == splits.test.count()
     assert overall.single_mae == pytest.approx(mean_error(fitted.model, splits.test))
-    assert overall.mae_improvement > -0.05
-    for niche in specialists.NICHES:
-        row = rows[niche]
-        assert row.routed_mae == (row.specialist_mae if row.uses_specialist else row.single_mae)
+    assert overall.routed_count > 0
+    assert overall.mae_improvement > -0.01
+    for niche, row in rows.items():
+        assert row.routed_mae == (row.specialist_mae if niche in models.routed else row.single_mae)
+
+    priced, unpriced = map(models.transform, (splits.test, splits.test.drop("price")))
+    assert_same_rows(priced.drop("price"), unpriced)

@@ -16,14 +16,6 @@ from forecourt.operators.lookups import SectionedTable, lookup
 from forecourt.operators.nearest import nearest_neighbours
 from forecourt.operators.ranks import running_totals, top_per_group, with_descending_rank
 from forecourt.operators.vectors import sum_arrays
-from forecourt.session import default_settings
-
-
-@pytest.fixture
-def fixed_partitions(spark):
-    """Keep small shuffles in all their partitions, so that imbalance shows."""
-    with default_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        yield
 
 
 def largest_partition_share(rows) -> float:
