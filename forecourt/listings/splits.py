@@ -10,16 +10,18 @@ from pyspark.sql import DataFrame, Row
 
 from forecourt.errors import DataCheckError
 from forecourt.functions.numbers import id_bucket
-from forecourt.functions.sql import first_label, literal
+from forecourt.functions.sql import first_label, literal, literals
 from forecourt.functions.times import hour_bucket, instant
 from forecourt.operators.frames import aggregate, derive, melt, project, stack
 from forecourt.operators.lookups import lookup
 from forecourt.operators.ranks import values_at_ranks
+from forecourt.operators.statistics import sketch
 
 TRAIN, CALIBRATION, TEST = SPLITS = ("train", "calibration", "test")
 PROPER_TRAINING, CONFORMAL = "proper_training", "conformal"
 
-SKETCH_ACCURACY = 10_000
+# An approximate boundary is off by at most 1 / SKETCH_ACCURACY of the rows.
+SKETCH_ACCURACY = 5_000
 
 
 @dataclass(frozen=True)
@@ -194,9 +196,9 @@ def conformal_split(train: DataFrame, fraction: float = 0.2) -> DataFrame:
 
 def approximate_boundaries(listings: DataFrame, fractions: Fractions = Fractions()) -> DataFrame:
     """Split boundaries from a quantile sketch, with the exact row counts on either side of each."""
-    shares = ", ".join(map(literal, fractions.starts.values()))
-    sketch = f"approx_percentile(unix_micros(posting_date), array({shares}), {SKETCH_ACCURACY})"
-    times = project(listings, sketch).first()[0] or (None, None)
+    shares = literals(fractions.starts.values())
+    estimate = f"approx_percentile(unix_micros(posting_date), array({shares}), {SKETCH_ACCURACY})"
+    times = sketch(listings, [], times=estimate).first().times or (None, None)
     return stack(
         listings,
         (

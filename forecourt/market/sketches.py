@@ -6,17 +6,18 @@ from pyspark.sql import functions as F
 from forecourt.functions.text import canonical_vin, is_sound_vin
 from forecourt.listings.features import POSTING_DAY, with_analysis_features
 from forecourt.market.summaries import HEADLINE_COUNTS, HEADLINE_MEDIANS
-from forecourt.operators.frames import aggregate, project
+from forecourt.operators.frames import project
+from forecourt.operators.statistics import sketch
 
 # A median is off by at most 1 / MEDIAN_ACCURACY of the rows in rank.
-MEDIAN_ACCURACY = 4_000
+MEDIAN_ACCURACY = 2_500
 # A distinct count from 2^14 registers has a standard error of about 0.8%.
 DISTINCT_REGISTER_BITS = 14
 
 
 def approximate_headline_figures(listings: DataFrame) -> DataFrame:
     """The nine headline figures as one row; only the count and the mean are exact."""
-    return aggregate(
+    return sketch(
         with_analysis_features(listings),
         [],
         listing_count="count(*)",
@@ -38,7 +39,7 @@ def approximate_vehicle_counts(listings: DataFrame) -> DataFrame:
     Rows are sketched once, per state and day; the wider scopes merge those sketches.
     """
     sightings = project(listings, "state", posting_day=POSTING_DAY, vin=canonical_vin("vin"))
-    finest = aggregate(
+    finest = sketch(
         sightings.where(is_sound_vin("vin")),
         ["state", "posting_day"],
         ads="count(*)",

@@ -1,4 +1,4 @@
-"""Exact medians, with counts and means from the same scan, for groups of any size.
+"""Statistics of groups of any size: exact medians with counts and means, and sketches.
 
 Spark's ``median`` keeps every distinct value of a group in one task's memory. :func:`summarise`
 counts each value's copies, which combines map-side and spreads a large group over all tasks, and
@@ -14,6 +14,8 @@ from forecourt.functions.sql import array
 from forecourt.operators.frames import aggregate, derive, project
 from forecourt.operators.ranks import values_at_ranks
 
+MAX_SKETCHING_TASKS = 4_096
+
 # The two middle ranks of a group; they are the same rank when its size is odd.
 _MIDDLE_RANKS = ("(copies_total + 1) div 2", "copies_total div 2 + 1")
 
@@ -77,3 +79,12 @@ def summarise(
         for name, (measure, formula) in statistics.items()
     }
     return aggregate(middle, keys, **figures)
+
+
+def sketch(rows: DataFrame, keys: Sequence[str], /, **aggregates: str) -> DataFrame:
+    """Aggregate with mergeable sketches, such as ``approx_percentile``.
+
+    Each task sends one sketch per group, and a single task merges those of a group. So a table of
+    very many partitions is read by a bounded number of tasks.
+    """
+    return aggregate(rows.coalesce(MAX_SKETCHING_TASKS), keys, **aggregates)

@@ -7,7 +7,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext, cloudpickle
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
 from forecourt.operators.frames import aggregate, derive
@@ -27,6 +27,7 @@ from forecourt.sources.scratch import materialize
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 SHARD_ROWS = 100_000
+MAX_SHARDS_PER_TASK = 8
 # So many shards draft trees in each pass; the number of shards is a multiple of it.
 DRAFTERS = 8
 INPUT_SHARE_PER_TREE = 0.4
@@ -40,6 +41,8 @@ DOLLAR_UNITS = 1_000
 # What a row is for: to fit on, or to measure one of the two losses on.
 FIT, TRAIN_LOSS, HELD_OUT_LOSS = range(3)
 
+_PACKED = "shard int, role int, vectors binary, prices binary, copies binary"
+
 
 class Assignment(NamedTuple):
     """What a pass does for one model: replay, measure and fit these trees, then draft more."""
@@ -76,9 +79,12 @@ class Shards:
         self._count = DRAFTERS * math.ceil(rows / (DRAFTERS * SHARD_ROWS))
         self._seed = seed
         distinct = aggregate(encoded, ["role", "price", "_vector"], copies="double(count(*))")
-        lots = derive(distinct, lot=f"xxhash64({seed}, price, _vector)")
-        schema = "shard bigint, role bigint, vectors binary, prices binary, copies binary"
-        self._table = materialize(lots.repartition(self._count, "lot").mapInArrow(_pack, schema))
+        lot = f"xxhash64({seed}, price, _vector)"
+        dealt = derive(distinct, lot=lot, shard=f"int(pmod({lot}, {self._count}))")
+        cores = encoded.sparkSession.sparkContext.defaultParallelism
+        tasks = max(min(self._count, cores), self._count // MAX_SHARDS_PER_TASK)
+        groups = dealt.repartitionById(tasks, "shard").groupBy("shard", "role")
+        self._table = materialize(groups.applyInArrow(_pack, _PACKED))
 
     def run_pass(
         self, number: int, assignments: Mapping[int, Assignment]
@@ -107,14 +113,12 @@ class Shards:
         return results
 
 
-def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    received = list(batches)
-    for role in {role for batch in received for role in batch["role"].unique().to_pylist()}:
-        parts = [batch.filter(batch["role"].to_numpy() == role) for batch in received]
-        ads = pa.concat_batches(parts).sort_by("lot")
-        arrays = _Ads(as_matrix(ads["_vector"]), ads["price"].to_numpy(), ads["copies"].to_numpy())
-        packed = {name: [values.tobytes()] for name, values in arrays._asdict().items()}
-        yield pa.record_batch({"shard": [TaskContext.get().partitionId()], "role": [role]} | packed)
+def _pack(group: pa.Table) -> pa.Table:
+    ads = group.sort_by("lot")
+    vectors = as_matrix(ads["_vector"].combine_chunks())
+    arrays = _Ads(vectors, ads["price"].to_numpy(), ads["copies"].to_numpy())
+    packed = {name: [values.tobytes()] for name, values in arrays._asdict().items()}
+    return pa.table({"shard": ads["shard"][:1], "role": ads["role"][:1]} | packed)
 
 
 def _unpack(row: dict) -> _Ads:

@@ -83,12 +83,13 @@ class Training(NamedTuple):
 
     def learning_curve(self) -> DataFrame:
         """The losses as a table, with the row marked at which the model was cut."""
+        best = int(self.losses[:, 1].argmin()) + 1
         return local_table(
             self.model.spark,
             "tree_count int, train_rows bigint, calibration_rows bigint,"
             " train_mae double, calibration_mae double, is_best boolean",
             (
-                (trees, self.train_rows, self.held_out_rows, *loss, trees == self.model.tree_count)
+                (trees, self.train_rows, self.held_out_rows, *loss, trees == best)
                 for trees, loss in enumerate(self.losses.tolist(), start=1)
             ),
         )

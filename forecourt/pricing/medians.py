@@ -9,16 +9,9 @@ from forecourt.errors import DataCheckError
 from forecourt.functions.sql import first_label, literal, struct
 from forecourt.listings.bands import MARKET_AGE
 from forecourt.listings.features import VEHICLE_AGE
-from forecourt.operators.frames import (
-    aggregate,
-    derive,
-    local_table,
-    project,
-    require_columns,
-    stack,
-)
+from forecourt.operators.frames import derive, local_table, project, require_columns, stack
 from forecourt.operators.lookups import SectionedTable
-from forecourt.operators.statistics import count, median, summarise
+from forecourt.operators.statistics import count, median, sketch, summarise
 from forecourt.pricing.base import PriceEstimator, PriceModel
 from forecourt.sources.scratch import materialize
 from forecourt.sources.store import publish_table, read_table
@@ -102,7 +95,7 @@ class SegmentMedians(PriceEstimator):
 
     def price_ranges(self, banded: DataFrame) -> DataFrame:
         """The guide's groups with sketched 10th, 50th and 90th percentiles of price."""
-        sketched = aggregate(
+        sketched = sketch(
             _in_every_level(banded, "price"),
             ["segment_level", *SEGMENT_KEYS],
             train_rows="count(*)",

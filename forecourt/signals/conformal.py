@@ -19,7 +19,7 @@ from forecourt.operators.frames import (
     stack,
 )
 from forecourt.operators.ranks import values_at_ranks
-from forecourt.operators.statistics import count, mean, median, summarise
+from forecourt.operators.statistics import count, mean, median, sketch, summarise
 from forecourt.pricing.base import PRICE_FLOOR, PriceEstimator, PriceModel
 from forecourt.pricing.evaluation import ABSOLUTE_ERROR, with_errors
 from forecourt.sources import files, store
@@ -119,8 +119,8 @@ def calibrate_approximately(scores: DataFrame, levels: Sequence[int] = LEVELS) -
     if rows == 0:
         raise DataCheckError("No calibration row has both a price and a prediction.")
     shares = (min(1.0, (rank + int(rows * SKETCH_MARGIN) - 0.5) / rows) for rank in ranks)
-    sketch = f"approx_percentile({ABSOLUTE_ERROR}, array({literals(shares)}), {SKETCH_ACCURACY})"
-    (quantiles,) = project(scores.where(IS_SCORED), sketch).first()
+    estimate = f"approx_percentile({ABSOLUTE_ERROR}, array({literals(shares)}), {SKETCH_ACCURACY})"
+    (quantiles,) = sketch(scores.where(IS_SCORED), [], quantiles=estimate).first()
     return Calibration(rows, total - rows, list(levels), ranks, quantiles)
 
 
