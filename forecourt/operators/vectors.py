@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _LABELS = ["name", "size", "line"]
-_CELLS = [f"cell_{number}" for number in range(16)]
+_CELLS = [f"cell_{number}" for number in range(32)]
 _NUMPY_TYPES = {"bigint": np.int64, "double": np.float64}
 
 

@@ -1,5 +1,6 @@
 """A fitted boosted model: scoring, explaining and saving it."""
 
+import math
 from typing import Self
 
 import numpy as np
@@ -11,7 +12,7 @@ from forecourt.listings.features import MODEL_INPUTS
 from forecourt.operators.frames import local_table
 from forecourt.pricing.base import PRICE_FLOOR, PriceModel
 from forecourt.pricing.boosting.encoding import VECTOR_SOURCES, InputEncoder
-from forecourt.pricing.boosting.trees import Trees, as_matrix, level_effects
+from forecourt.pricing.boosting.trees import Trees, as_matrix, node_moves
 from forecourt.sources import files, store
 
 # For each element of the encoded vector, the place of its model input in MODEL_INPUTS.
@@ -56,8 +57,8 @@ class BoostedModel(PriceModel):
 
     def feature_importance(self) -> DataFrame:
         """Each input's percent share of the squared moves that the trees give the train rows."""
-        effects = level_effects(self.trees.steps, self.leaf_rows)
-        moved = (effects**2 * self.leaf_rows[:, None, :]).sum(axis=2)
+        levels = node_moves(self.trees.steps, self.leaf_rows)
+        moved = np.column_stack([(moves**2 * rows).sum(axis=1) for moves, rows in levels])
         asked = _INPUT_OF_ELEMENT[self.trees.inputs]
         totals = np.bincount(asked.ravel(), moved.ravel(), len(MODEL_INPUTS))
         shares = 100 * totals / (totals.sum() or 1)
@@ -76,19 +77,19 @@ class BoostedModel(PriceModel):
         prediction, before its floor.
         """
         trees, asked = self.trees, _INPUT_OF_ELEMENT[self.trees.inputs]
-        moves = level_effects(trees.steps, self.leaf_rows).astype(np.float32)
-        typical_score = self.first_score + (trees.steps[:, 0] - moves[:, :, 0].sum(axis=1)).sum()
+        levels = [moves for moves, _ in node_moves(trees.steps, self.leaf_rows)]
+        root_steps = trees.steps[:, 0] - sum(moves[:, 0] for moves in levels)
 
         @F.arrow_udf("array<double>")
         def effects(encoded: pa.Array) -> pa.Array:
             totals = np.zeros((len(MODEL_INPUTS), len(encoded)))
-            for inputs, tree_moves, leaf in zip(asked, moves, trees.leaves(as_matrix(encoded))):
-                for place, level_moves in zip(inputs, tree_moves):
-                    totals[place] += level_moves[leaf]
+            for tree, leaf in enumerate(trees.leaves(as_matrix(encoded))):
+                for level, moves in enumerate(levels):
+                    totals[asked[tree, level]] += moves[tree][leaf >> (len(levels) - level - 1)]
             return pa.array(list(totals.T), pa.list_(pa.float64()))
 
         added = {
-            "typical_price": F.lit(float(np.exp(float(typical_score)))),
+            "typical_price": F.lit(math.exp(self.first_score + root_steps.sum())),
             "effects": effects.asNondeterministic()("_vector"),
         }
         return self.encoder.encode(listings).withColumns(added).drop("_vector")

@@ -109,13 +109,14 @@ def best_questions(
     return *np.array(questions).T, leaf
 
 
-def level_effects(steps: np.ndarray, rows: np.ndarray) -> np.ndarray:
-    """For each tree, level and leaf: how the answer at that level moved the expected step."""
-    count, leaves = steps.shape
+def node_moves(steps: np.ndarray, rows: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Level by level: how far reaching each node moves its tree's expected step, and its rows."""
+    # The small addend gives nodes that no train row reached the plain mean of their leaves.
     support = rows + 1e-9
-    expected = []
-    for level in range(leaves.bit_length()):
-        nodes = (count, 2**level, -1)
-        means = (steps * support).reshape(nodes).sum(axis=2) / support.reshape(nodes).sum(axis=2)
-        expected.append(np.repeat(means, leaves >> level, axis=1))
-    return np.diff(np.stack(expected, axis=1), axis=1)
+    weighted = steps * support
+    expected = weighted.sum(axis=1, keepdims=True) / support.sum(axis=1, keepdims=True)
+    while expected.shape != steps.shape:
+        inherited = np.repeat(expected, 2, axis=1)
+        node_rows = support.reshape(*inherited.shape, -1).sum(axis=2)
+        expected = weighted.reshape(*inherited.shape, -1).sum(axis=2) / node_rows
+        yield expected - inherited, node_rows

@@ -23,6 +23,7 @@ from forecourt.operators.statistics import count, mean, median, sketch, summaris
 from forecourt.pricing.base import PRICE_FLOOR, PriceEstimator, PriceModel
 from forecourt.pricing.evaluation import ABSOLUTE_ERROR, with_errors
 from forecourt.sources import files, store
+from forecourt.sources.scratch import materialize
 
 LEVELS = (80, 90, 95)
 # The level, in percent, whose interval decides whether an ad is an opportunity.
@@ -191,7 +192,8 @@ class CalibratedModel(NamedTuple):
         """Fit on the earlier train rows and calibrate on the latest fifth."""
         subsets = conformal_split(train)
         model = estimator.fit(subsets.where(f"subset = '{PROPER_TRAINING}'"))
-        scores = model.transform(subsets.where(f"subset = '{CONFORMAL}'"))
+        priced = model.transform(subsets.where(f"subset = '{CONFORMAL}'"))
+        scores = materialize(project(priced, "price", "prediction"))
         return cls(model, calibrate(scores, levels, strict=True))
 
     def transform(self, listings: DataFrame) -> DataFrame:

@@ -17,6 +17,7 @@ from forecourt.operators.ranks import values_at_ranks
 from forecourt.pricing.base import PRICE_FLOOR
 from forecourt.pricing.boosting import BoostedModel, Booster, train_together
 from forecourt.signals.conformal import SIGNAL_LEVEL, residual_rank
+from forecourt.sources.scratch import materialize
 
 RANGE_BOOSTER = Booster(depth=6, learning_rate=0.10, max_trees=1_000)
 
@@ -40,7 +41,7 @@ class PriceRangeModel(NamedTuple):
         estimates = raw._estimates(calibration)
         misses = project(estimates, miss="ln(greatest(_low / price, price / _high))")
         holder = values_at_ranks(
-            aggregate(misses, ["miss"], copies="count(*)"),
+            aggregate(materialize(misses), ["miss"], copies="count(*)"),
             [],
             "miss",
             [residual_rank("copies_total", SIGNAL_LEVEL)],
