@@ -46,6 +46,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     "evaluate-model": models.evaluate_model,
     "calibrate-model": signals.calibrate_model,
     "calibrate-medians": signals.calibrate_medians,
+    "label-new-ads": signals.label_new_ads,
     "label-test-ads": signals.label_test_ads,
     "analyse-opportunities": signals.analyse_opportunities,
     "export-opportunities": signals.export_opportunities,

@@ -21,7 +21,10 @@ from forecourt.operators.frames import (
 from forecourt.operators.ranks import values_at_ranks
 from forecourt.operators.statistics import count, mean, median, sketch, summarise
 from forecourt.pricing.base import PRICE_FLOOR, PriceEstimator, PriceModel
+from forecourt.pricing.boosting import BoostedModel
 from forecourt.pricing.evaluation import ABSOLUTE_ERROR, with_errors
+from forecourt.pricing.medians import GlobalMedianModel, SegmentMedianModel
+from forecourt.pricing.ridge import RidgeModel
 from forecourt.sources import files, store
 from forecourt.sources.scratch import materialize
 
@@ -35,6 +38,11 @@ SKETCH_ACCURACY = 10_000
 # The sketch is asked for a rank this share of the rows too high: ten times its own worst error.
 SKETCH_MARGIN = 0.001
 
+_MODEL_KINDS = {
+    kind.__name__: kind
+    for kind in (GlobalMedianModel, SegmentMedianModel, RidgeModel, BoostedModel)
+}
+
 
 @dataclass(frozen=True)
 class Calibration:
@@ -49,7 +57,7 @@ class Calibration:
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Self:
         """The calibration of the :class:`CalibratedModel` that was last saved at a path."""
-        return cls(**store.open_newest(spark, path)[1])
+        return cls(**store.open_newest(spark, path)[1]["calibration"])
 
     @property
     def half_widths(self) -> dict[int, float]:
@@ -202,14 +210,16 @@ class CalibratedModel(NamedTuple):
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Publish the model and its widths as one, so that they cannot get out of step."""
-        with store.publishing(spark, path, asdict(self.calibration)) as folder:
+        manifest = {"kind": type(self.model).__name__, "calibration": asdict(self.calibration)}
+        with store.publishing(spark, path, manifest) as folder:
             self.model.save(files.join(folder, "model"))
 
     @classmethod
-    def load(cls, spark: SparkSession, path: str, kind: type[PriceModel]) -> Self:
-        """The calibrated model of the given kind that was last saved at a path."""
-        folder, calibration = store.open_newest(spark, path)
-        return cls(kind.load(spark, files.join(folder, "model")), Calibration(**calibration))
+    def load(cls, spark: SparkSession, path: str) -> Self:
+        """The calibrated model that was last saved at a path, whatever its kind."""
+        folder, manifest = store.open_newest(spark, path)
+        model = _MODEL_KINDS[manifest["kind"]].load(spark, files.join(folder, "model"))
+        return cls(model, Calibration(**manifest["calibration"]))
 
 
 def _check_levels(levels: Sequence[int]) -> None:

@@ -8,7 +8,6 @@ from forecourt.listings.features import POSTING_DAY
 from forecourt.listings.quality import with_core_flags
 from forecourt.listings.updates import IS_REMOVAL
 from forecourt.operators.frames import aggregate, project
-from forecourt.pricing.medians import SegmentMedianModel
 from forecourt.signals.conformal import CalibratedModel
 from forecourt.signals.opportunities import IS_CONSISTENT, with_labels
 from forecourt.sources import files, store
@@ -121,7 +120,7 @@ def opportunity_alerts(
     spark: SparkSession, model_path: str, feed_path: str, output_path: str, pace: Pace = Pace()
 ) -> DataFrame:
     """Append an alert for each valid update priced outside the 90% interval of a saved model."""
-    model = CalibratedModel.load(spark, model_path, SegmentMedianModel)
+    model = CalibratedModel.load(spark, model_path)
 
     def sink(ads: DataFrame, batch: str) -> None:
         alerts = with_labels(model.transform(ads)).where(f"NOT {IS_CONSISTENT}")
