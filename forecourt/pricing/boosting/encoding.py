@@ -9,7 +9,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 
-from forecourt.functions.sql import array, literals, quoted, struct
+from forecourt.functions.sql import array, literals, quoted
 from forecourt.functions.text import letters_and_digits
 from forecourt.listings.features import CATEGORICAL_INPUTS, MODEL_SOURCE_COLUMNS, NUMERIC_INPUTS
 from forecourt.operators.frames import aggregate, derive, melt, project, require_columns
@@ -61,7 +61,9 @@ def fold_of(seed: int) -> str:
 
 
 def fit_premiums(train: DataFrame, typical_log_price: Mapping[int, float], seed: int) -> DataFrame:
-    """Each category value's premium and frequency without fold 0, 1, ..., and last with all rows.
+    """For each category value, an array of its premiums followed by its numbers of ads.
+
+    Each comes once without fold 0, once without fold 1 and so on, and last with all rows.
 
     Args:
         typical_log_price: The mean log price of each ``AGE_GROUP`` in the train rows.
@@ -88,10 +90,8 @@ def fit_premiums(train: DataFrame, typical_log_price: Mapping[int, float], seed:
     )
     # Counts from nine tenths of the rows are scaled up to compare with counts from all of them.
     scaled = f"if(fold < {FOLDS}, n * {FOLDS} div {FOLDS - 1}, n)"
-    figures = struct(
-        premium=f"zip_with(premium, ads, (p, n) -> float(p / {LOG_UNITS} / (n + {PRIOR_ROWS})))",
-        ads=f"transform(ads, (n, fold) -> float({scaled}))",
-    )
+    shrunk = f"zip_with(premium, ads, (p, n) -> float(p / {LOG_UNITS} / (n + {PRIOR_ROWS})))"
+    figures = f"concat({shrunk}, transform(ads, (n, fold) -> float({scaled})))"
     return project(levels, section="feature", key="value", value=figures)
 
 
@@ -115,7 +115,7 @@ class InputEncoder:
         found = self._table.attach(derive(listings, _fold=fold, **numbers), _CATEGORIES, "_level_")
         vector = [
             *numbers,
-            *(f"coalesce(get(_level_{name}.premium, _fold), 0F)" for name in _CATEGORIES),
-            *(f"coalesce(get(_level_{name}.ads, _fold), 0F)" for name in _COUNTED),
+            *(f"coalesce(get(_level_{name}, _fold), 0F)" for name in _CATEGORIES),
+            *(f"coalesce(get(_level_{name}, {FOLDS + 1} + _fold), 0F)" for name in _COUNTED),
         ]
         return project(found, *map(quoted, listings.columns), _vector=array(vector))

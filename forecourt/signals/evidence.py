@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from forecourt.functions.sql import array, literal, struct
+from forecourt.functions.sql import literals, struct
 from forecourt.functions.text import contains_any_phrase
 from forecourt.listings.features import MODEL_INPUTS
 from forecourt.listings.quality import CORE_RULES
@@ -78,23 +78,17 @@ def explain_signals(labelled: DataFrame, model: BoostedModel, reasons: int = 3)
     would lose without that factor. ``position`` 1 is the strongest reason.
     """
     signal = ("id", "price", "prediction", "opportunity_90", "opportunity_gap_90", "typical_price")
-    causes = array(
-        struct(
-            weakness=f"-abs(effects[{place}])",
-            feature=literal(name),
-            value=f"string({value})",
-            effect=f"effects[{place}]",
-        )
-        for place, (name, value) in enumerate(MODEL_INPUTS.items())
-    )
-    explained = derive(model.explain(labelled.where(f"NOT {IS_CONSISTENT}")), causes=causes)
-    strongest = f"posexplode(slice(sort_array(causes), 1, {reasons})) AS (place, cause)"
+    explained = model.explain(labelled.where(f"NOT {IS_CONSISTENT}"))
+    cause = struct(weakness="-abs(effect)", number="i + 1", effect="effect")
+    causes = f"sort_array(transform(effects, (effect, i) -> {cause}))"
+    strongest = f"posexplode(slice({causes}, 1, {reasons})) AS (place, cause)"
+    values = ", ".join(f"string({value})" for value in MODEL_INPUTS.values())
     return project(
         project(explained, *signal, strongest),
         *signal,
         position="place + 1",
-        feature="cause.feature",
-        feature_value="cause.value",
+        feature=f"elt(cause.number, {literals(MODEL_INPUTS)})",
+        feature_value=f"elt(cause.number, {values})",
         effect_percent="100 * expm1(cause.effect)",
         effect_dollars="-prediction * expm1(-cause.effect)",
     )

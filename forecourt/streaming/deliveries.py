@@ -52,8 +52,8 @@ def watch_deliveries(
 
 def _files_of_batch(spark: SparkSession, output_path: str, number: int) -> list[str]:
     """The batch's files, from the stream's own log: its rows would not show the empty ones."""
-    (entry,) = files.glob(spark, checkpoint_path(output_path), f"sources/0/{number}{{,.compact}}")
-    _, *lines = files.read_text(spark, entry).splitlines()
+    logs = files.glob(spark, checkpoint_path(output_path), f"sources/0/{number}{{,.compact}}")
+    lines = (line for log in logs for line in files.read_text(spark, log).splitlines()[1:])
     return [unquote(file["path"]) for file in map(json.loads, lines) if file["batchId"] == number]
 
 

@@ -69,6 +69,9 @@ def run_stream(
     with default_settings(spark, _STATE_SETTINGS | partitions | listing_settings(spark)):
         writer = rows.writeStream.outputMode(mode).trigger(**trigger).foreachBatch(handle)
         writer.start(checkpointLocation=checkpoint_path(output_path)).awaitTermination()
+    if not files.glob(spark, checkpoint_path(output_path), "commits/[0-9]*"):
+        # Nothing has arrived yet; an empty batch lets readers find empty tables rather than none.
+        sink(spark.createDataFrame([], rows.schema), "-1")
 
 
 def keep_groups_current(

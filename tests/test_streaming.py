@@ -147,3 +147,9 @@ def test_each_delivered_file_is_loaded_once(spark, tmp_path, crash):
     assert sorted(row.id for row in records.collect()) == [1, 2, 4]
     refused = store.read_table(spark, str(output / "quarantine"))
     assert refused.where("file_id = 3").first().missing_columns == "id"
+
+
+@pytest.mark.parametrize("job", [deliveries.watch_deliveries, feed.clean_updates, feed.feed_health])
+def test_an_empty_folder_gives_an_empty_table(spark, tmp_path, job):
+    (tmp_path / "inbox").mkdir()
+    assert job(spark, str(tmp_path / "inbox"), str(tmp_path / "out")).isEmpty()
