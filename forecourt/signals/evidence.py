@@ -9,7 +9,7 @@ from forecourt.listings.quality import CORE_RULES
 from forecourt.listings.splits import CALIBRATION, Splits
 from forecourt.listings.updates import IS_REMOVAL, last_updates
 from forecourt.operators import statistics
-from forecourt.operators.frames import aggregate, derive, project, require_columns, with_all_labels
+from forecourt.operators.frames import aggregate, project, require_columns, with_all_labels
 from forecourt.operators.lookups import lookup, within_range_of
 from forecourt.operators.nearest import nearest_neighbours
 from forecourt.pricing.boosting import BoostedModel
@@ -84,7 +84,7 @@ def explain_signals(labelled: DataFrame, model: BoostedModel, reasons: int = 3)
     strongest = f"posexplode(slice({causes}, 1, {reasons})) AS (place, cause)"
     values = ", ".join(f"string({value})" for value in MODEL_INPUTS.values())
     return project(
-        project(explained, *signal, strongest),
+        project(explained, "*", strongest),
         *signal,
         position="place + 1",
         feature=f"elt(cause.number, {literals(MODEL_INPUTS)})",
