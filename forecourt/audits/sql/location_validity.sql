@@ -4,7 +4,8 @@ SELECT
     CASE WHEN is_usable AND state IS NOT NULL AND region IS NOT NULL THEN
         2 * 6371 * asin(least(1, sqrt(
             sin(radians(centre_lat - lat) / 2) ** 2
-            + cos(radians(lat)) * cos(radians(centre_lat)) * sin(radians(centre_long - long) / 2) ** 2
+            + cos(radians(lat)) * cos(radians(centre_lat))
+                * sin(radians(centre_long - long) / 2) ** 2
         )))
     END AS distance_km,
     is_usable AND coalesce(distance_km <= 300, true) AS location_valid

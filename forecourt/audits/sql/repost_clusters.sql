@@ -1,6 +1,7 @@
 -- uses: sound_vins
 WITH RECURSIVE stars AS (
-    SELECT id, min(id) OVER (PARTITION BY canonical) AS hub FROM listings JOIN sound_vins USING (vin)
+    SELECT id, min(id) OVER (PARTITION BY canonical) AS hub
+    FROM listings JOIN sound_vins USING (vin)
     UNION
     SELECT id, min(id) OVER (PARTITION BY image_url) FROM listings WHERE image_url != ''
 ),

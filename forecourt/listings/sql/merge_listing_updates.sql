@@ -5,7 +5,9 @@ FROM (
     FROM (
         SELECT *
         FROM tidy_ads
-        QUALIFY rank() OVER (PARTITION BY id ORDER BY crawled_at DESC NULLS LAST, update_id DESC) = 1
+        QUALIFY rank() OVER (
+            PARTITION BY id ORDER BY crawled_at DESC NULLS LAST, update_id DESC
+        ) = 1
     )
     WHERE change_kind IS DISTINCT FROM 'remove'
 )

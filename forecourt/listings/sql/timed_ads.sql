@@ -1,4 +1,4 @@
--- Crawled ads (null update_id) and distinct updates in one table, with all times as UTC clock times.
+-- Crawled ads (null update_id) and distinct updates in one table, with UTC clock times.
 SELECT * REPLACE (
     CASE
         WHEN regexp_full_match(

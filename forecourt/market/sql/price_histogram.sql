@@ -19,6 +19,7 @@ SELECT
     (
         SELECT count(*)
         FROM kept
-        WHERE (price - low) * 50 >= (bin - 1) * span AND ((price - low) * 50 < bin * span OR bin = 50)
+        WHERE (price - low) * 50 >= (bin - 1) * span
+            AND ((price - low) * 50 < bin * span OR bin = 50)
     ) AS listing_count
 FROM bins

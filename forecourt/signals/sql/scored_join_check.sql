@@ -11,7 +11,8 @@ FROM (
         END AS problem
     FROM (SELECT id, count(*) AS scores FROM scored_listings GROUP BY id)
     FULL JOIN (
-        SELECT id, count(*) AS dates, max(posting_date) AS posting_date FROM posting_dates GROUP BY id
+        SELECT id, count(*) AS dates, max(posting_date) AS posting_date
+        FROM posting_dates GROUP BY id
     ) USING (id)
 )
 WHERE problem IS NOT NULL

@@ -24,7 +24,8 @@ FROM (
         make_timestamp(epoch_us(posting_date)) AS posting_date,
         ad.* EXCLUDE id,
         CASE
-            WHEN isfinite(year) THEN greatest(year(make_timestamp(epoch_us(posting_date))) - year, 0)
+            WHEN isfinite(year)
+            THEN greatest(year(make_timestamp(epoch_us(posting_date))) - year, 0)
         END AS vehicle_age,
         label AS price_band
     FROM scored_listings AS ad

@@ -9,7 +9,9 @@ SELECT
     listing_count AS segment_rows,
     coalesce(empirical_coverage < 0.8, false) AS is_doubtful
 FROM (FROM opportunity_analysis WHERE NOT covered_90) UNPIVOT INCLUDE NULLS (
-    own_value FOR own_type IN (price_band, vehicle_age_band, mileage_band, manufacturer, type, state)
+    own_value FOR own_type IN (
+        price_band, vehicle_age_band, mileage_band, manufacturer, type, state
+    )
 )
 LEFT JOIN conditional_coverage
     ON segment_type = own_type AND segment_value IS NOT DISTINCT FROM own_value

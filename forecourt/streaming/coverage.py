@@ -31,7 +31,7 @@ def monitor_coverage(
     pace: Pace = Pace(),
 ) -> DataFrame:
     """Keep the 90% coverage and the mean error per posting day and price band."""
-    half_width = calibrate(store.read_table(spark, calibration_path), [SIGNAL_LEVEL]).quantiles[0]
+    half_width = _fixed_half_width(spark, calibration_path, files.join(output_path, "calibration"))
     tallies_path = files.join(output_path, "tallies")
 
     def sink(arrivals: DataFrame, batch: str) -> None:
@@ -55,6 +55,15 @@ def monitor_coverage(
     ).drop("total_error")
 
 
+def _fixed_half_width(spark: SparkSession, scores_path: str, path: str) -> float:
+    """The half-width found at the first start, so that all counts refer to the same interval."""
+    if store.versions(spark, path):
+        return store.read_table(spark, path).first().quantile
+    calibration = calibrate(store.read_table(spark, scores_path), [SIGNAL_LEVEL])
+    store.publish_table(calibration.as_table(spark), path)
+    return calibration.quantiles[0]
+
+
 def _summed() -> dict[str, str]:
     return {name: f"sum({name})" for name in _SUMS}
 

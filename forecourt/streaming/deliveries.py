@@ -9,10 +9,7 @@ from forecourt.listings.quality import IS_VALID
 from forecourt.operators.frames import aggregate, project
 from forecourt.session import default_settings
 from forecourt.sources import files, listing_csv, store
-from forecourt.streaming.runner import Pace, checkpoint_path, run_stream
-
-# The file source ignores files this much older than the newest one; the default is a week.
-_ANY_AGE = "36500d"
+from forecourt.streaming.runner import Pace, checkpoint_path, file_reader, run_stream
 
 
 def watch_deliveries(
@@ -40,11 +37,8 @@ def watch_deliveries(
         finally:
             inspected.unpersist()
 
-    reader = spark.readStream.options(
-        maxFilesPerTrigger=pace.files_per_batch, maxFileAge=_ANY_AGE, recursiveFileLookup=True
-    )
     with default_settings(spark, listing_csv.listing_settings(spark)):
-        arrivals = reader.text(input_path)
+        arrivals = file_reader(spark, pace).text(input_path, recursiveFileLookup=True)
     # The stream only keeps track of the files; the sink reads each by its own header.
     run_stream(arrivals.where("false"), sink, output_path, pace)
     return store.read_table(spark, ledger_path)

@@ -4,6 +4,7 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from forecourt.session import default_settings
 from forecourt.sources import files, store
@@ -30,13 +31,17 @@ class Pace:
     poll_seconds: int = 0
 
 
+def file_reader(spark: SparkSession, pace: Pace) -> DataStreamReader:
+    """A stream reader that takes in every new file; by default Spark skips those a week old."""
+    return spark.readStream.options(maxFilesPerTrigger=pace.files_per_batch, maxFileAge="36500d")
+
+
 def read_folder(
     spark: SparkSession, path: str, columns: Mapping[str, str], pace: Pace
 ) -> DataFrame:
     """The Parquet files that arrive in a folder, as a stream with the declared columns."""
     files.require_path(spark, path)
-    reader = spark.readStream.schema(ddl(columns))
-    return reader.option("maxFilesPerTrigger", pace.files_per_batch).parquet(path)
+    return file_reader(spark, pace).schema(ddl(columns)).parquet(path)
 
 
 def checkpoint_path(output_path: str) -> str:

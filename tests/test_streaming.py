@@ -1,5 +1,6 @@
 """Streams give the batch answer however their input arrives and wherever they are stopped."""
 
+import os
 from collections.abc import Callable
 from pathlib import Path
 
@@ -26,6 +27,9 @@ def deliver(folder: Path, archive: str, part: int) -> None:
     third = len(rows) // 3
     folder.mkdir(exist_ok=True)
     pq.write_table(rows[: 2 * third] if part else rows[third:], folder / f"part{part}.parquet")
+    if part:
+        # The earlier rows bear a modification time from long ago, as a restored file may.
+        os.utime(folder / "part1.parquet", (1e9, 1e9))
 
 
 @pytest.fixture
