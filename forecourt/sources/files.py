@@ -54,11 +54,16 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small UTF-8 file that readers see either whole or not at all."""
+    write_bytes(spark, path, text.encode())
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a small file that readers see either whole or not at all."""
     system, location = _resolve(spark, path)
     pending = location.suffix(".pending")
     stream = system.create(pending, False)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
     if not system.rename(pending, location):
