@@ -19,7 +19,7 @@ def minhash(bags: Bags, size: int) -> np.ndarray:
     slot in a fixed random order of its own (Shrivastava, "Optimal densification", 2017).
     """
     slots = (bags.items.view(np.int64) & (2**32 - 1)) * size >> 32
-    least = np.full(len(bags.sizes) * size, _EMPTY)
+    least = np.full(len(bags.sizes) * size, _EMPTY, np.uint64)
     np.minimum.at(least, bags.owners() * size + slots, bags.items)
 
     signatures = least.copy()
