@@ -213,7 +213,7 @@ def _words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def _features(words: np.ndarray, level: int) -> Bags:
-    """Each word itself, or its n-grams with a space at either end of it."""
+    """Each word itself, or its n-grams; those longer than one letter also see where it ends."""
     if level == WHOLE_WORD:
         return Bags(hashes([word.encode() for word in words]), np.ones(len(words), np.int64))
-    return character_shingles([f" {word} " for word in words], level)
+    return character_shingles(words if level == 1 else [f" {word} " for word in words], level)
