@@ -1,14 +1,17 @@
 """Columns derived from one ad alone. None of them looks at the price, the id or the VIN."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 
-from forecourt.functions.numbers import is_finite
+from forecourt.functions.numbers import finite_or_null, is_finite, nan_to_null
 from forecourt.functions.sql import literal
-from forecourt.functions.text import UNKNOWN, empty_to_unknown
+from forecourt.functions.text import UNKNOWN, empty_to_unknown, normalise, null_to_unknown
 from forecourt.functions.times import utc_day, utc_weekday_name
 from forecourt.listings.bands import MARKET_AGE, MARKET_MILEAGE
 from forecourt.listings.cleaning import CATEGORIES, OPTIONAL_CATEGORIES
-from forecourt.operators.frames import derive, project, require_columns
+from forecourt.listings.quality import with_posting_time
+from forecourt.operators.frames import derive, in_new_code_stage, project, require_columns
 
 POSTING_DAY = utc_day("posting_date")
 VEHICLE_AGE = (
@@ -23,7 +26,7 @@ _FILLED_FIELDS = [
     "long IS NOT NULL",
 ]
 
-# The 21 inputs of the boosted model, as expressions over a clean ad.
+# The 21 inputs of the boosted model, as expressions over an ad that is clean or :func:`tidied`.
 NUMERIC_INPUTS = {
     "vehicle_age": VEHICLE_AGE,
     "odometer": "odometer",
@@ -36,10 +39,10 @@ CATEGORICAL_INPUTS = {
     "manufacturer": empty_to_unknown("manufacturer"),
     "model": empty_to_unknown("model"),
     "manufacturer_model": (
-        f"concat(coalesce(manufacturer, '{UNKNOWN}'), '__', coalesce(model, '{UNKNOWN}'))"
+        f"concat({null_to_unknown('manufacturer')}, '__', {null_to_unknown('model')})"
     ),
     **{name: empty_to_unknown(name) for name in (*OPTIONAL_CATEGORIES, "region", "state")},
-    "posting_day_of_week": utc_weekday_name("posting_date"),
+    "posting_day_of_week": null_to_unknown(utc_weekday_name("posting_date")),
 }
 MODEL_INPUTS = NUMERIC_INPUTS | CATEGORICAL_INPUTS
 
@@ -69,7 +72,19 @@ def with_analysis_features(listings: DataFrame) -> DataFrame:
     )
 
 
+def tidied(ads: DataFrame, number: Callable[[str], str] = finite_or_null) -> DataFrame:
+    """Read the model's source columns that the ads have as cleaning would, but reject no ad.
+
+    Categories are normalised, the posting time is parsed, and by default NaN and infinities are null.
+    """
+    tidy = {name: normalise(name) for name in CATEGORIES}
+    tidy |= {name: number(name) for name in ("year", "odometer", "lat", "long")}
+    timed = with_posting_time(ads) if "posting_date" in ads.columns else ads
+    present = {name: value for name, value in tidy.items() if name in ads.columns}
+    return in_new_code_stage(derive(timed, **present))
+
+
 def model_features(listings: DataFrame) -> DataFrame:
-    """Each clean ad's id, target price and 21 model inputs."""
+    """Each ad's id, target price and 21 model inputs. Its text need not have been cleaned."""
     require_columns(listings, ("id", "price", *MODEL_SOURCE_COLUMNS), "the feature input")
-    return project(listings, "id", price=TARGET, **MODEL_INPUTS)
+    return project(tidied(listings, nan_to_null), "id", price=TARGET, **MODEL_INPUTS)

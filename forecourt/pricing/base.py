@@ -13,7 +13,10 @@ PRICE_FLOOR = 500.0
 
 
 class PriceModel(Model):
-    """A fitted model, whose ``transform`` adds a ``prediction`` column to clean ads."""
+    """A fitted model, whose ``transform`` adds a ``prediction`` column to ads.
+
+    The ads need not be clean or have a price; the columns that a model reads come back tidied.
+    """
 
     @abstractmethod
     def save(self, path: str) -> None:
@@ -26,7 +29,7 @@ class PriceModel(Model):
 
 
 class PriceEstimator(Estimator):
-    """The settings of a model, whose ``fit`` takes clean ads and returns a :class:`PriceModel`."""
+    """The settings of a model, whose ``fit`` takes valid ads and returns a :class:`PriceModel`."""
 
     def transform(self, dataset: DataFrame) -> NoReturn:
         """Refuse to predict: only the model that ``fit`` returns can."""

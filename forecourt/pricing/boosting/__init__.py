@@ -1,4 +1,4 @@
-"""Gradient-boosted trees for a percentile of the asking price, by default its median."""
+"""Gradient-boosted trees for the asking price: its median by default, a percentile, or its mean."""
 
 from forecourt.pricing.boosting.model import BoostedModel
 from forecourt.pricing.boosting.training import BoostedTrees, Booster, Training, train_together

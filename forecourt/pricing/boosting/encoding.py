@@ -11,7 +11,12 @@ from pyspark.sql import DataFrame
 
 from forecourt.functions.sql import array, literals, quoted
 from forecourt.functions.text import letters_and_digits
-from forecourt.listings.features import CATEGORICAL_INPUTS, MODEL_SOURCE_COLUMNS, NUMERIC_INPUTS
+from forecourt.listings.features import (
+    CATEGORICAL_INPUTS,
+    MODEL_SOURCE_COLUMNS,
+    NUMERIC_INPUTS,
+    tidied,
+)
 from forecourt.operators.frames import aggregate, derive, melt, project, require_columns
 from forecourt.operators.lookups import SectionedTable
 
@@ -71,7 +76,7 @@ def fit_premiums(train: DataFrame, typical_log_price: Mapping[int, float], seed:
     typical = literals(typical_log_price.get(age, 0.0) for age in range(MAX_AGE_GROUP + 1))
     premium = f"ln(price) - array({typical})[{AGE_GROUP}]"
     bounded = f"greatest(least({premium}, {MAX_LOG_PREMIUM}D), -{MAX_LOG_PREMIUM}D)"
-    rated = derive(train, fold=fold_of(seed), premium=f"bigint({bounded} * {LOG_UNITS})")
+    rated = derive(tidied(train), fold=fold_of(seed), premium=f"bigint({bounded} * {LOG_UNITS})")
     per_fold = aggregate(
         melt(rated, _CATEGORIES, "fold", "premium"),
         ["feature", "value", "fold"],
@@ -112,7 +117,8 @@ class InputEncoder:
             f"_{name}": f"coalesce(float({value}), float('-inf'))"
             for name, value in NUMERIC_INPUTS.items()
         }
-        found = self._table.attach(derive(listings, _fold=fold, **numbers), _CATEGORIES, "_level_")
+        ads = derive(tidied(listings), _fold=fold, **numbers)
+        found = self._table.attach(ads, _CATEGORIES, "_level_")
         vector = [
             *numbers,
             *(f"coalesce(get(_level_{name}, _fold), 0F)" for name in _CATEGORIES),

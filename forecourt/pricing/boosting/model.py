@@ -45,6 +45,11 @@ class BoostedModel(PriceModel):
         all_rows = np.concatenate([self.leaf_rows, leaf_rows])
         return type(self)(self.encoder, self.first_score, self.trees.followed_by(trees), all_rows)
 
+    def cut_to(self, count: int) -> Self:
+        """This model with only its first trees."""
+        trees, rows = self.trees.part(0, count), self.leaf_rows[:count]
+        return type(self)(self.encoder, self.first_score, trees, rows)
+
     @property
     def spark(self) -> SparkSession:
         """The session that the model's tables belong to."""

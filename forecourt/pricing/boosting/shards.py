@@ -2,7 +2,7 @@
 
 import math
 import sys
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from typing import NamedTuple
 
 import numpy as np
@@ -10,31 +10,29 @@ import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
+from forecourt.functions.sql import literals
 from forecourt.operators.frames import aggregate, derive
 from forecourt.operators.vectors import sum_arrays
 from forecourt.pricing.base import PRICE_FLOOR
 from forecourt.pricing.boosting.trees import (
+    EDGE_SPACING,
+    EDGES,
+    OFFERED_EDGES,
+    Objective,
     Trees,
     as_matrix,
-    best_questions,
-    bin_inputs,
-    leaf_steps,
-    pulls,
+    question_gains,
 )
 from forecourt.sources.scratch import materialize
 
 # Tasks receive this module's code with the job, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# More rows make more shards, so many at a time. Every shard takes part in every pass.
 SHARD_ROWS = 100_000
-MAX_SHARDS_PER_TASK = 8
-# So many shards draft trees in each pass; the number of shards is a multiple of it.
-DRAFTERS = 8
-INPUT_SHARE_PER_TREE = 0.4
-# A drafter sees only its own drafts, so it moves faster to allow for those of the others.
-DRAFT_SPEEDUP = 4
-
-# Sums are sent as integers in these units.
+SHARD_MULTIPLE = 8
+
+# Sums are sent as integers in these units, so they do not depend on the order of the tasks.
 LEAF_UNITS = 2**20
 DOLLAR_UNITS = 1_000
 
@@ -44,19 +42,7 @@ FIT, TRAIN_LOSS, HELD_OUT_LOSS = range(3)
 _PACKED = "shard int, role int, vectors binary, prices binary, copies binary"
 
 
-class Assignment(NamedTuple):
-    """What a pass does for one model: replay, measure and fit these trees, then draft more."""
-
-    first_score: float
-    replay: Trees
-    measure: Trees
-    fit: Trees
-    drafts_per_shard: int
-    learning_rate: float
-    percentile: float
-
-
-class _Ads(NamedTuple):
+class Ads(NamedTuple):
     """Distinct ads of one shard, with the number of rows that each stands for."""
 
     vectors: np.ndarray
@@ -64,6 +50,35 @@ class _Ads(NamedTuple):
     copies: np.ndarray
 
 
+class Block(NamedTuple):
+    """Trees that are being grown, with the levels that they have so far, and those before them."""
+
+    objective: Objective
+    earlier: Trees
+    trees: Trees
+
+    def starting_scores(self, ads: Ads) -> np.ndarray:
+        """The scores that the earlier trees give."""
+        return self.earlier.add_to(self.objective.first_score, ads.vectors)
+
+
+class Offers(NamedTuple):
+    """The questions that each tree may ask next: some inputs, and the first of their edges."""
+
+    inputs: np.ndarray
+    first_edges: np.ndarray
+
+    def best(self, gains: np.ndarray, edges: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each tree's input and threshold with the greatest of the :func:`split_gains`."""
+        lines, cuts = np.divmod(gains.reshape(len(self.inputs), -1).argmax(axis=1), OFFERED_EDGES)
+        inputs = self.inputs[np.arange(len(lines)), lines]
+        return inputs, edges[inputs, np.minimum(self.first_edges + cuts * EDGE_SPACING, EDGES - 1)]
+
+
+# What a pass computes for one model: a function of a shard's ads for each role that it needs.
+Sweep = Mapping[int, Callable[[Ads], np.ndarray]]
+
+
 class Shards:
     """A table in the shared folder with one row of packed ads per shard and role.
 
@@ -76,94 +91,103 @@ class Shards:
         Equal rows are merged first, and the rest placed by a hash of their content. Shards are
         therefore even, and the same in every run however the input was partitioned.
         """
-        self._count = DRAFTERS * math.ceil(rows / (DRAFTERS * SHARD_ROWS))
-        self._seed = seed
+        count = SHARD_MULTIPLE * math.ceil(rows / (SHARD_MULTIPLE * SHARD_ROWS))
         distinct = aggregate(encoded, ["role", "price", "_vector"], copies="double(count(*))")
         lot = f"xxhash64({seed}, price, _vector)"
-        dealt = derive(distinct, lot=lot, shard=f"int(pmod({lot}, {self._count}))")
-        cores = encoded.sparkSession.sparkContext.defaultParallelism
-        tasks = max(min(self._count, cores), self._count // MAX_SHARDS_PER_TASK)
-        groups = dealt.repartitionById(tasks, "shard").groupBy("shard", "role")
+        dealt = derive(distinct, lot=lot, shard=f"int(pmod({lot}, {count}))")
+        groups = dealt.repartitionById(count, "shard").groupBy("shard", "role")
         self._table = materialize(groups.applyInArrow(_pack, _PACKED))
 
-    def run_pass(
-        self, number: int, assignments: Mapping[int, Assignment]
-    ) -> dict[int, dict[str, np.ndarray]]:
-        """Carry out each model's assignment on all shards, in one job, and add up the findings."""
-        seed, count = self._seed, self._count
+    def add_up(self, sweeps: Mapping[int, Sweep]) -> dict[int, dict[int, np.ndarray]]:
+        """Run each model's sweep on all shards, in one job, and sum its results role by role."""
 
         def work(batch: pa.RecordBatch) -> Iterator[tuple[str, np.ndarray]]:
             for row in batch.to_pylist():
-                ads, seat = _unpack(row), (row["shard"] - number * DRAFTERS) % count
-                for model, task in assignments.items():
-                    scores = task.replay.add_to(task.first_score, ads.vectors)
-                    if row["role"] != FIT:
-                        yield f"{model}/losses{row['role']}", _measure(ads, scores, task)
-                    elif len(task.fit.steps) or task.drafts_per_shard:
-                        scores = task.measure.add_to(scores, ads.vectors)
-                        yield f"{model}/leaves", _fit_leaves(ads, scores, task)
-                        if seat < DRAFTERS and task.drafts_per_shard:
-                            random = np.random.default_rng([seed, number, seat])
-                            yield f"{model}/drafts{seat}", _draft(ads, scores, task, random)
-
-        results: dict[int, dict[str, np.ndarray]] = {model: {} for model in assignments}
-        for name, total in sum_arrays(self._table, work, "bigint").items():
-            model, finding = name.split("/")
-            results[int(model)][finding] = total
+                for model, sweep in sweeps.items():
+                    if row["role"] in sweep:
+                        yield f"{model}/{row['role']}", sweep[row["role"]](_unpack(row))
+
+        roles = {role for sweep in sweeps.values() for role in sweep}
+        needed = self._table.where(f"role IN ({literals(roles)})")
+        results: dict[int, dict[int, np.ndarray]] = {model: {} for model in sweeps}
+        for name, total in sum_arrays(needed, work, "bigint").items():
+            model, role = map(int, name.split("/"))
+            results[model][role] = total
         return results
 
+    def edges(self) -> np.ndarray:
+        """For each input, rising thresholds that part the train rows about evenly.
+
+        They are the means of all shards' quantiles, taken over integers that sort as the floats do.
+        """
+        sums = self.add_up({0: {FIT: _quantile_ranks}})[0][FIT]
+        ranks = (sums[:-1] // sums[-1]).astype(np.int32)
+        return _in_order(ranks).view(np.float32).reshape(-1, EDGES)
+
+
+def split_gains(block: Block, offers: Offers, edges: np.ndarray, ads: Ads) -> np.ndarray:
+    """What each offered question of each tree gains on these ads.
+
+    The ads are boosted through the trees on the way, each with the question that is best here, so
+    that a tree is judged on what the trees before it leave unexplained.
+    """
+    bins = np.array(list(map(np.searchsorted, edges, ads.vectors)), np.uint16)
+    targets, scores = np.log(ads.prices), block.starting_scores(ads)
+    level, found = block.trees.inputs.shape[1], []
+    for node, inputs, first_edge in zip(block.trees.leaves(ads.vectors), *offers):
+        offered = (bins[inputs] + np.uint16(EDGE_SPACING - 1 - first_edge)) // EDGE_SPACING
+        pull, weight = block.objective.pulls(targets, scores, ads.copies)
+        found.append(question_gains(offered, node, level, pull, weight))
+        line, cut = divmod(int(found[-1].argmax()), OFFERED_EDGES)
+        node += node + (offered[line] > cut)
+        steps = block.objective.leaf_steps(np.bincount(node, pull), np.bincount(node, weight))
+        scores += steps[node]
+    return np.rint(np.array(found, float) * LEAF_UNITS)
+
+
+def leaf_sums(block: Block, ads: Ads) -> np.ndarray:
+    """Boost the ads through the trees, noting each leaf's weighted step, weight and rows."""
+    targets, scores = np.log(ads.prices), block.starting_scores(ads)
+    leaves, sums = block.trees.steps.shape[1], []
+    for leaf in block.trees.leaves(ads.vectors):
+        amounts = (*block.objective.pulls(targets, scores, ads.copies), ads.copies)
+        pull, weight, rows = (np.bincount(leaf, amount, leaves) for amount in amounts)
+        steps = block.objective.leaf_steps(pull, weight)
+        scores += steps[leaf]
+        sums.append((steps * weight, weight, rows))
+    return np.rint(np.array(sums) * LEAF_UNITS)
+
+
+def running_losses(block: Block, ads: Ads) -> np.ndarray:
+    """The loss of these ads after each of the finished trees."""
+    scores, losses = block.starting_scores(ads), []
+    for steps, leaf in zip(block.trees.steps.astype(float), block.trees.leaves(ads.vectors)):
+        scores += steps[leaf]
+        errors = ads.prices - np.maximum(np.exp(scores), PRICE_FLOOR)
+        losses.append(np.sum(ads.copies * block.objective.losses(errors)))
+    return np.rint(np.array(losses) * DOLLAR_UNITS)
+
 
 def _pack(group: pa.Table) -> pa.Table:
     ads = group.sort_by("lot")
     vectors = as_matrix(ads["_vector"].combine_chunks())
-    arrays = _Ads(vectors, ads["price"].to_numpy(), ads["copies"].to_numpy())
+    arrays = Ads(vectors, ads["price"].to_numpy(), ads["copies"].to_numpy())
     packed = {name: [values.tobytes()] for name, values in arrays._asdict().items()}
     return pa.table({"shard": ads["shard"][:1], "role": ads["role"][:1]} | packed)
 
 
-def _unpack(row: dict) -> _Ads:
+def _unpack(row: dict) -> Ads:
     prices = np.frombuffer(row["prices"])
     vectors = np.frombuffer(row["vectors"], np.float32).reshape(-1, len(prices))
-    return _Ads(vectors, prices, np.frombuffer(row["copies"]))
+    return Ads(vectors, prices, np.frombuffer(row["copies"]))
 
 
-def _measure(ads: _Ads, scores: np.ndarray, task: Assignment) -> np.ndarray:
-    """The loss after each newly finished tree.
-
-    The loss is twice the pinball loss in dollars, which for the median is the absolute error.
-    """
-    losses = []
-    for steps, leaf in zip(task.measure.steps.astype(float), task.measure.leaves(ads.vectors)):
-        scores += steps[leaf]
-        errors = ads.prices - np.maximum(np.exp(scores), PRICE_FLOOR)
-        losses.append(np.sum(ads.copies * (np.abs(errors) + (2 * task.percentile - 1) * errors)))
-    return np.rint(np.array(losses) * DOLLAR_UNITS)
-
-
-def _fit_leaves(ads: _Ads, scores: np.ndarray, task: Assignment) -> np.ndarray:
-    """Boost the scores through the drafted trees, noting each leaf's pull, weight and rows."""
-    targets, leaves = np.log(ads.prices), task.fit.steps.shape[1]
-    sums = []
-    for leaf in task.fit.leaves(ads.vectors):
-        amounts = (*pulls(targets - scores, ads.copies, task.percentile), ads.copies)
-        pull, weight, rows = (np.bincount(leaf, amount, leaves) for amount in amounts)
-        scores += leaf_steps(pull, weight, task.learning_rate)[leaf]
-        sums.append((pull, weight, rows))
-    return np.rint(np.array(sums) * LEAF_UNITS)
+def _quantile_ranks(ads: Ads) -> np.ndarray:
+    """The quantiles of each input as ordered integers, followed by a 1 that counts the shard."""
+    places = np.arange(1, EDGES + 1) * len(ads.prices) // (EDGES + 1)
+    return np.append(np.sort(_in_order(ads.vectors.view(np.int32)), axis=1)[:, places], 1)
 
 
-def _draft(
-    ads: _Ads, scores: np.ndarray, task: Assignment, random: np.random.Generator
-) -> np.ndarray:
-    """Choose the questions of the next trees: per tree its inputs and its thresholds' bits."""
-    edges, bins = bin_inputs(ads.vectors, shift=random.random())
-    targets, depth = np.log(ads.prices), task.fit.inputs.shape[1]
-    rate = min(1.0, task.learning_rate * DRAFT_SPEEDUP)
-    drafts = []
-    for _ in range(task.drafts_per_shard):
-        offered = random.permutation(len(bins))[: math.ceil(len(bins) * INPUT_SHARE_PER_TREE)]
-        pull, weight = pulls(targets - scores, ads.copies, task.percentile)
-        lines, cuts, leaf = best_questions(bins[offered], pull, weight, depth)
-        scores += leaf_steps(np.bincount(leaf, pull), np.bincount(leaf, weight), rate)[leaf]
-        drafts.append((offered[lines], edges[offered[lines], cuts].view(np.int32)))
-    return np.array(drafts)
+def _in_order(bits: np.ndarray) -> np.ndarray:
+    """Turn the bits of floats into integers of the same order, or back."""
+    return np.where(bits < 0, bits ^ (2**31 - 1), bits)

@@ -1,24 +1,22 @@
-"""Growing boosted trees in blocks, with one Spark job per block.
+"""Growing boosted trees level by level, all trees at once, with one Spark job per level.
 
-MLlib's ``GBTRegressor`` makes one pass over the data per tree level, 12,000 for the largest
-candidate here, and its early stopping has no patience. This trainer needs twelve passes for the
-same candidate. A block of trees goes through three steps, and each pass takes three successive
-blocks through one step each:
+MLlib's ``GBTRegressor`` makes one pass over the data per level of each tree, 12,000 for the largest
+candidate here, and its early stopping has no patience. This trainer needs ten for that candidate:
 
-1. A few shards, different ones each time, draft the trees' questions from their own rows, as in
-   stochastic gradient boosting (Friedman, 2002).
-2. Every shard boosts through the drafts, and Spark adds up what they find in each leaf, so all
-   train rows set every leaf value (parameter mixing; McDonald, Hall and Mann, 2010).
+1. One pass per level. Every shard boosts through the trees as far as they are grown and finds what
+   each offered question would gain. Spark adds the gains up, and each tree takes the question with
+   the greatest total. So every train row counts in every choice of a split.
+2. Every shard boosts through the complete trees, and a leaf takes the weighted mean of their steps,
+   so all train rows set every leaf value (parameter mixing; McDonald, Hall and Mann, 2010).
 3. Every shard measures the finished trees one by one, which gives the exact learning curve.
 
 Trees predict log price. A percentile of log price is the log of that percentile of price, so the
 median model still aims at the least absolute error in dollars.
 """
 
-import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Generator, Sequence
 from dataclasses import dataclass
-from itertools import count
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -26,28 +24,39 @@ from pyspark.sql import DataFrame
 
 from forecourt.errors import DataCheckError
 from forecourt.functions.numbers import is_finite
-from forecourt.listings.features import MODEL_SOURCE_COLUMNS
+from forecourt.listings.features import MODEL_SOURCE_COLUMNS, tidied
 from forecourt.operators.frames import aggregate, derive, local_table, project, require_columns
 from forecourt.pricing.base import PriceEstimator
 from forecourt.pricing.boosting import encoding
 from forecourt.pricing.boosting.model import BoostedModel
 from forecourt.pricing.boosting.shards import (
     DOLLAR_UNITS,
-    DRAFTERS,
     FIT,
     HELD_OUT_LOSS,
     LEAF_UNITS,
     TRAIN_LOSS,
-    Assignment,
+    Block,
+    Offers,
     Shards,
+    Sweep,
+    leaf_sums,
+    running_losses,
+    split_gains,
 )
-from forecourt.pricing.boosting.trees import Trees, leaf_steps
+from forecourt.pricing.boosting.trees import ABSOLUTE, EDGE_SPACING, LOSSES, Objective, Trees
 from forecourt.sources.scratch import materialize
 
 SEED = 42
 MAX_DEPTH = 12
-# Blocks start small, while each tree still changes much, and double up to this size.
-MAX_BLOCK_TREES = 256
+# So many inputs, drawn at random, compete for each level of a tree.
+OFFERED_INPUTS = 6
+# Trees are grown together in blocks of at most this many leaves, which bounds the sums of a pass.
+BLOCK_LEAVES = 2**19
+
+_MEASURED = (TRAIN_LOSS, HELD_OUT_LOSS)
+
+# Yields what the shards are to compute next, is sent their totals, and ends with a result.
+type _Growth[Result] = Generator[Sweep, dict[int, np.ndarray], Result]
 
 
 @dataclass(frozen=True)
@@ -55,7 +64,8 @@ class Booster:
     """How to grow one model.
 
     With held-out rows, growth ends after ``patience`` trees without a lower held-out loss, and the
-    trees after the best one are dropped.
+    trees after the best one are dropped. The ``absolute`` loss aims at a percentile of price, by
+    default the median; the ``squared`` loss aims at the least squared error in dollars.
     """
 
     depth: int = 8
@@ -63,6 +73,7 @@ class Booster:
     max_trees: int = 1_000
     patience: int = 100
     percentile: float = 0.5
+    loss: str = ABSOLUTE
 
     def __post_init__(self) -> None:
         if min(self.depth, self.learning_rate, self.max_trees, self.patience) <= 0:
@@ -71,6 +82,8 @@ class Booster:
             raise ValueError(f"Trees can be at most {MAX_DEPTH} levels deep.")
         if not 0 < self.percentile < 1:
             raise ValueError("The percentile must lie between 0 and 1.")
+        if self.loss not in LOSSES:
+            raise ValueError(f"Unknown loss '{self.loss}'. The losses are: {', '.join(LOSSES)}")
 
 
 class Training(NamedTuple):
@@ -144,20 +157,21 @@ def train_together(
         rows=max(profile.train_rows, profile.held_out_rows),
         seed=seed,
     )
+    edges = shards.edges()
     growths = [
-        _Growth(
+        _grow(
             booster,
-            start=start_from or BoostedModel.without_trees(encoder, first_score, booster.depth),
+            start_from or BoostedModel.without_trees(encoder, first_score, booster.depth),
+            edges,
+            seed,
             stops_early=held_out is not None,
         )
         for booster in boosters
     ]
-    _grow(shards, growths)
-
     sizes = (profile.train_rows, profile.held_out_rows)
     return [
-        Training(growth.best_model(), growth.losses / DOLLAR_UNITS / np.maximum(sizes, 1), *sizes)
-        for growth in growths
+        Training(model, losses / DOLLAR_UNITS / np.maximum(sizes, 1), *sizes)
+        for model, losses in _in_shared_passes(shards, growths)
     ]
 
 
@@ -168,82 +182,67 @@ class _Profile(NamedTuple):
     log_price_by_age: dict[int, float]
 
 
-class _Growth:
-    """One model's progress: its finished trees, their losses so far, and the drafts to fit next."""
+def _in_shared_passes[Result](shards: Shards, growths: Sequence[_Growth[Result]]) -> list[Result]:
+    """Run the next sweep of every unfinished growth in one pass, until all have ended."""
+    sweeps, results = dict(enumerate(map(next, growths))), {}
+    while sweeps:
+        for number, totals in shards.add_up(sweeps).items():
+            try:
+                sweeps[number] = growths[number].send(totals)
+            except StopIteration as end:
+                results[number] = end.value
+                del sweeps[number]
+    return [results[number] for number in range(len(growths))]
+
+
+def _grow(
+    booster: Booster, start: BoostedModel, edges: np.ndarray, seed: int, stops_early: bool
+) -> _Growth[tuple[BoostedModel, np.ndarray]]:
+    """Add blocks of trees to a model; end with the best cut of it and the losses tree by tree."""
+    objective = Objective(booster.loss, booster.percentile, booster.learning_rate, start.first_score)
+    model, losses = start, np.empty((0, len(_MEASURED)), np.int64)
+    while len(losses) < booster.max_trees:
+        size = min(booster.max_trees - len(losses), BLOCK_LEAVES >> booster.depth)
+        block = Block(objective, model.trees, Trees.unsplit(size, booster.depth))
+        for level in range(booster.depth):
+            random = np.random.default_rng([seed, model.tree_count, level])
+            block = yield from _add_level(block, edges, random)
+
+        sums = (yield {FIT: partial(leaf_sums, block)})[FIT]
+        weighted, weight, rows = sums.reshape(size, 3, -1).transpose(1, 0, 2) / LEAF_UNITS
+        trees = block.trees._replace(steps=np.float32(weighted / np.maximum(weight, 1 / LEAF_UNITS)))
+        model = model.with_more_trees(trees, rows)
+
+        measured = yield dict.fromkeys(_MEASURED, partial(running_losses, block._replace(trees=trees)))
+        curves = [measured.get(role, np.zeros(size, np.int64)) for role in _MEASURED]
+        losses = np.concatenate([losses, np.column_stack(curves)])
+        if stops_early and (grown := _patience_ends_at(losses[:, 1], booster.patience)):
+            losses = losses[:grown]
+            break
+    kept = losses[:, 1].argmin() + 1 if stops_early else len(losses)
+    return model.cut_to(start.tree_count + kept), losses
+
+
+def _add_level(block: Block, edges: np.ndarray, random: np.random.Generator) -> _Growth[Block]:
+    """Give every tree the question, of some drawn at random, that gains most over all shards."""
+    draws = random.random((len(block.trees.steps), len(edges) + 1))
+    offers = Offers(
+        inputs=draws[:, 1:].argsort(axis=1)[:, :OFFERED_INPUTS].astype(np.int32),
+        first_edges=(draws[:, 0] * EDGE_SPACING).astype(int),
+    )
+    gains = (yield {FIT: partial(split_gains, block, offers, edges)})[FIT]
+    return block._replace(trees=block.trees.with_level(*offers.best(gains, edges)))
 
-    def __init__(self, booster: Booster, start: BoostedModel, stops_early: bool) -> None:
-        self.booster = booster
-        self.start = start
-        self.stops_early = stops_early
-        self.trees = self.drafts = self._read_drafts(np.empty(0))
-        self.leaf_rows = self.trees.steps
-        self.losses = np.empty((0, 2), np.int64)
-        self.is_done = False
-
-    def assignment(self, pass_number: int) -> Assignment:
-        """This model's share of the next pass."""
-        room = self.booster.max_trees - len(self.trees.steps) - len(self.drafts.steps)
-        wanted = min(room, MAX_BLOCK_TREES, DRAFTERS * 2**pass_number)
-        return Assignment(
-            first_score=self.start.first_score,
-            replay=self.start.trees.followed_by(self.trees.part(0, len(self.losses))),
-            measure=self.trees.part(len(self.losses)),
-            fit=self.drafts,
-            drafts_per_shard=math.ceil(wanted / DRAFTERS),
-            learning_rate=self.booster.learning_rate,
-            percentile=self.booster.percentile,
-        )
 
-    def absorb(self, findings: Mapping[str, np.ndarray]) -> None:
-        """Take in what the shards found in a pass."""
-        unmeasured = np.zeros(len(self.trees.steps) - len(self.losses), np.int64)
-        losses = [findings.get(f"losses{role}", unmeasured) for role in (TRAIN_LOSS, HELD_OUT_LOSS)]
-        self.losses = np.concatenate([self.losses, np.column_stack(losses)])
-
-        leaves = findings.get("leaves", np.empty(0)).reshape(-1, 3, 2**self.booster.depth)
-        pull, weight, rows = leaves.transpose(1, 0, 2) / LEAF_UNITS
-        steps = leaf_steps(pull, weight, self.booster.learning_rate).astype(np.float32)
-        self.trees = self.trees.followed_by(self.drafts._replace(steps=steps))
-        self.leaf_rows = np.concatenate([self.leaf_rows, rows])
-
-        # Drafters take turns: first every drafter's first tree, then every second one, and so on.
-        offers = [findings[name] for name in sorted(findings) if name.startswith("drafts")]
-        turns = [offer.reshape(-1, 2 * self.booster.depth) for offer in offers or [np.empty(0)]]
-        room = self.booster.max_trees - len(self.trees.steps)
-        self.drafts = self._read_drafts(np.stack(turns, axis=1)).part(0, room)
-
-        self.is_done = len(self.losses) == self.booster.max_trees
-        if self.stops_early:
-            self._stop_if_patience_is_spent()
-
-    def best_model(self) -> BoostedModel:
-        """The model cut at its lowest held-out loss or, without held-out rows, with all trees."""
-        kept = self.losses[:, 1].argmin() + 1 if self.stops_early else len(self.losses)
-        return self.start.with_more_trees(self.trees.part(0, kept), self.leaf_rows[:kept])
-
-    def _stop_if_patience_is_spent(self) -> None:
-        best = 0
-        for tree, loss in enumerate(self.losses[:, 1]):
-            if loss < self.losses[best, 1]:
-                best = tree
-            elif tree - best >= self.booster.patience:
-                self.losses, self.is_done = self.losses[: tree + 1], True
-                return
-
-    def _read_drafts(self, drafts: np.ndarray) -> Trees:
-        inputs, bits = drafts.reshape(-1, 2, self.booster.depth).astype(np.int32).transpose(1, 0, 2)
-        no_steps = np.zeros((len(inputs), 2**self.booster.depth), np.float32)
-        return Trees(inputs, bits.view(np.float32), no_steps)
-
-
-def _grow(shards: Shards, growths: Sequence[_Growth]) -> None:
-    for number in count():
-        growing = {model: growth for model, growth in enumerate(growths) if not growth.is_done}
-        if not growing:
-            return
-        assignments = {model: growth.assignment(number) for model, growth in growing.items()}
-        for model, findings in shards.run_pass(number, assignments).items():
-            growing[model].absorb(findings)
+def _patience_ends_at(losses: np.ndarray, patience: int) -> int | None:
+    """The number of trees with which so many in a row have brought no lower loss, if any."""
+    best = 0
+    for tree, loss in enumerate(losses):
+        if loss < losses[best]:
+            best = tree
+        elif tree - best >= patience:
+            return tree + 1
+    return None
 
 
 def _with_role(listings: DataFrame, role: int) -> DataFrame:
@@ -256,7 +255,7 @@ def _profile(ads: DataFrame) -> _Profile:
     """Check the targets, and find the sizes and the mean log prices that training starts from."""
     is_usable = f"price > 0 AND {is_finite('price')}"
     groups = aggregate(
-        derive(ads, age=encoding.AGE_GROUP),
+        derive(tidied(ads), age=encoding.AGE_GROUP),
         ["role", "age"],
         ads="count(*)",
         usable=f"count_if({is_usable})",

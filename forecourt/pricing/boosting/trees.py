@@ -16,11 +16,18 @@ from pyspark import cloudpickle
 # Tasks receive this module's code with the job, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-BINS = 32
-LEAF_PENALTY = 3.0
+# Each input has this many thresholds, of which an evenly spaced few are offered at a time.
+EDGES = 255
+OFFERED_EDGES = 16
+EDGE_SPACING = (EDGES + 1) // OFFERED_EDGES
+LEAF_PENALTY = 1.0
 # Log errors below this are treated as squared errors, which keeps the loss smooth at zero.
 SMOOTHING = 0.1
 
+ABSOLUTE, SQUARED = LOSSES = ("absolute", "squared")
+
+_SUMS_UP_TO = np.tri(OFFERED_EDGES + 1, dtype=np.float32)
+
 
 class Trees(NamedTuple):
     """A sequence of trees: per level an input and its threshold, per leaf a step in log price."""
@@ -29,6 +36,16 @@ class Trees(NamedTuple):
     thresholds: np.ndarray
     steps: np.ndarray
 
+    @classmethod
+    def unsplit(cls, count: int, depth: int) -> "Trees":
+        """Trees that have room for the leaves of this depth, but ask no question yet."""
+        no_levels = np.empty((count, 0), np.float32)
+        return cls(no_levels.astype(np.int32), no_levels, np.zeros((count, 2**depth), np.float32))
+
+    def with_level(self, inputs: np.ndarray, thresholds: np.ndarray) -> "Trees":
+        """These trees, each with one more question."""
+        return Trees(np.c_[self.inputs, inputs], np.c_[self.thresholds, thresholds], self.steps)
+
     def part(self, start: int, stop: int | None = None) -> "Trees":
         """The trees from ``start`` up to ``stop``."""
         return Trees(*(field[start:stop] for field in self))
@@ -58,55 +75,61 @@ def as_matrix(lists: pa.Array) -> np.ndarray:
     return np.ascontiguousarray(lists.flatten().to_numpy().reshape(len(lists), -1).T)
 
 
-def pulls(
-    errors: np.ndarray, copies: np.ndarray, percentile: float
-) -> tuple[np.ndarray, np.ndarray]:
-    """Each ad's pull on its leaf and its weight there, by iteratively reweighted least squares.
-
-    The ratio of their sums is a step toward the wanted percentile of the leaf's errors. Unlike a
-    percentile itself, the sums of different tasks can simply be added.
-    """
-    side = np.where(errors > 0, 2 * percentile, 2 - 2 * percentile)
-    weights = copies * side * SMOOTHING / np.maximum(np.abs(errors), SMOOTHING)
-    return weights * errors, weights
-
-
-def leaf_steps(pull: np.ndarray, weight: np.ndarray, learning_rate: float) -> np.ndarray:
-    """The steps of leaves with these sums; the penalty holds back leaves with few ads."""
-    return learning_rate * pull / (weight + LEAF_PENALTY)
-
-
-def bin_inputs(vectors: np.ndarray, shift: float) -> tuple[np.ndarray, np.ndarray]:
-    """Evenly filled bins for each input: the edges between them, and the bin of every ad.
-
-    ``shift``, from 0 to 1, moves all edges by part of a bin, so that few bins at a time still offer
-    many thresholds in all.
-    """
-    places = (np.arange(BINS - 1) + shift) * vectors.shape[1] / (BINS - 1)
-    edges = np.sort(vectors, axis=1)[:, places.astype(int)]
-    return edges, np.array(list(map(np.searchsorted, edges, vectors)), np.uint8)
-
-
-def best_questions(
-    bins: np.ndarray, pull: np.ndarray, weight: np.ndarray, depth: int
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Level by level, the line of ``bins`` and the edge that help most; then every ad's leaf."""
-    leaf = np.zeros(bins.shape[1], np.intp)
-    questions = []
-    for level in range(depth):
-        sums = np.empty((2, len(bins), BINS << level), np.float32)
-        first_cells = leaf * BINS
-        for line, places in enumerate(bins):
-            cells = first_cells + places
-            sums[0, line] = np.bincount(cells, pull, BINS << level)
-            sums[1, line] = np.bincount(cells, weight, BINS << level)
-        low = sums.reshape(2, len(bins), -1, BINS).cumsum(axis=3)
-        high = low[..., -1:] - low
-        gain = sum(pulled**2 / (weighed + LEAF_PENALTY) for pulled, weighed in (low, high))
-        line, edge = divmod(gain.sum(axis=1)[:, :-1].argmax(), BINS - 1)
-        questions.append((line, edge))
-        leaf += leaf + (bins[line] > edge)
-    return *np.array(questions).T, leaf
+class Objective(NamedTuple):
+    """What trees aim at, and how fast; ``first_score`` is the log price that they start from."""
+
+    loss: str
+    percentile: float
+    learning_rate: float
+    first_score: float
+
+    def pulls(
+        self, targets: np.ndarray, scores: np.ndarray, copies: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Each ad's pull on its leaf and its weight there; the ratio of their sums is a step.
+
+        For the absolute loss this is iteratively reweighted least squares: unlike a percentile
+        itself, the sums of different tasks can simply be added. For the squared loss the pull is
+        the gradient of the squared error in dollars, and the weight keeps a step within 2.
+        """
+        if self.loss == SQUARED:
+            prices, predicted = np.exp(targets - self.first_score), np.exp(scores - self.first_score)
+            slopes = copies * predicted
+            return slopes * (prices - predicted), slopes * (prices + predicted) / 2
+        errors = targets - scores
+        weights = SMOOTHING / np.maximum(np.abs(errors), SMOOTHING) * copies
+        if self.percentile != 0.5:
+            weights *= 1 + (2 * self.percentile - 1) * np.sign(errors)
+        return weights * errors, weights
+
+    def leaf_steps(self, pull: np.ndarray, weight: np.ndarray) -> np.ndarray:
+        """The steps of leaves with these sums; the penalty holds back leaves with few ads."""
+        return self.learning_rate * pull / (weight + LEAF_PENALTY)
+
+    def losses(self, errors: np.ndarray) -> np.ndarray:
+        """What errors in dollars cost, in dollars.
+
+        That is twice the pinball loss, which for the median is the absolute error; or the squared
+        error over the price that the trees start from.
+        """
+        if self.loss == SQUARED:
+            return errors**2 / np.exp(self.first_score)
+        return np.abs(errors) + (2 * self.percentile - 1) * errors
+
+
+def question_gains(
+    bins: np.ndarray, node: np.ndarray, level: int, pull: np.ndarray, weight: np.ndarray
+) -> np.ndarray:
+    """How much it helps to split all nodes of a level at each edge of each line of ``bins``."""
+    cells = (bins.astype(np.intp) << level) + node
+    sums = np.empty((2, len(bins), (OFFERED_EDGES + 1) << level), np.float32)
+    for line, places in enumerate(cells):
+        sums[0, line] = np.bincount(places, pull, sums.shape[2])
+        sums[1, line] = np.bincount(places, weight, sums.shape[2])
+    low = _SUMS_UP_TO @ sums.reshape(2, len(bins), OFFERED_EDGES + 1, -1)
+    high = low[:, :, -1:] - low
+    fits = (low[0] ** 2 / (low[1] + LEAF_PENALTY) + high[0] ** 2 / (high[1] + LEAF_PENALTY)).sum(2)
+    return fits[:, :-1] - fits[:, -1:]
 
 
 def node_moves(steps: np.ndarray, rows: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:

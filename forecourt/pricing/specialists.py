@@ -25,7 +25,6 @@ CLASSIC_AGE = 25
 LUXURY_PRICE_RATIO = 1.5
 # A model name is rare while it has fewer train ads than this.
 COMMON_MODEL_ROWS = 5
-MIN_SPECIALIST_ROWS = 100
 
 NICHES = ("classic", "luxury", "rare")
 MAINSTREAM, ALL_VEHICLES = "mainstream", "all"
@@ -72,7 +71,10 @@ class RoutedModels(NamedTuple):
     def fit(
         cls, train: DataFrame, calibration: DataFrame, booster: Booster = CANDIDATES["depth8_lr010"]
     ) -> Self:
-        """Train a specialist per niche with enough ads; route to those that win on calibration."""
+        """Train a specialist for each niche that has train ads.
+
+        Ads are routed to those that beat the single model on the niche's calibration ads.
+        """
         spark = train.sparkSession
         router, single = run_together(
             spark, lambda: NicheRouter(train), lambda: BoostedTrees(booster, calibration).fit(train)
@@ -82,9 +84,10 @@ class RoutedModels(NamedTuple):
         def specialise(niche: str) -> BoostedModel | None:
             ads = materialize(own_train.where(f"niche = '{niche}'"))
             held_out = materialize(own_calibration.where(f"niche = '{niche}'"))
-            if ads.count() < MIN_SPECIALIST_ROWS or held_out.isEmpty():
+            if ads.isEmpty():
                 return None
-            return train_together([booster], ads, held_out, start_from=single)[0].model
+            judge = None if held_out.isEmpty() else held_out
+            return train_together([booster], ads, judge, start_from=single)[0].model
 
         fitted = run_together(spark, *(partial(specialise, niche) for niche in NICHES))
         models = cls(router, single, {n: model for n, model in zip(NICHES, fitted) if model})
@@ -94,7 +97,7 @@ class RoutedModels(NamedTuple):
     def transform(self, listings: DataFrame) -> DataFrame:
         """Add ``niche``, ``single_price``, ``specialist_price`` and the routed ``prediction``.
 
-        In a niche without a specialist, the single model stands in for it.
+        In a niche without a specialist, ``specialist_price`` is null.
         """
         encoded = self.single.encoder.encode(self.router.assign(listings))
         prices = {"single_price": self.single.price_of("_vector")} | {
@@ -103,13 +106,17 @@ class RoutedModels(NamedTuple):
         choices = (f"if(niche = '{niche}', _{niche}, NULL), " for niche in self.specialists)
         priced = derive(
             encoded.withColumns(prices),
-            specialist_price=f"coalesce({''.join(choices)}single_price)",
+            specialist_price=f"coalesce({''.join(choices)}double(NULL))",
         )
         routed = derive(priced, prediction=f"if({self._is_routed}, specialist_price, single_price)")
         return routed.drop("_vector", *(f"_{niche}" for niche in self.specialists))
 
     def compare(self, listings: DataFrame) -> DataFrame:
-        """Mean errors of the single model, the specialists and the routing, by niche and in all."""
+        """Mean errors of the single model, the specialists and the routing, by niche and in all.
+
+        ``specialist_mae`` is null for a group that has no specialist of its own.
+        """
+        has_specialist = f"niche IN ({literals(self.specialists or [''])})"
         in_both_groups = stack(
             derive(self.transform(listings), is_routed=self._is_routed),
             [{"niche": "niche"}, {"niche": literal(ALL_VEHICLES)}],
@@ -121,14 +128,15 @@ class RoutedModels(NamedTuple):
             listing_count="count(*)",
             routed_count="count_if(is_routed)",
             single_mae="avg(abs(price - single_price))",
-            specialist_mae="avg(abs(price - specialist_price))",
+            specialist_mae=f"avg(abs(price - specialist_price)) FILTER (WHERE {has_specialist})",
             routed_mae="avg(abs(price - prediction))",
         )
-        return with_all_labels(
+        groups = with_all_labels(
             derive(errors, mae_improvement="1 - try_divide(routed_mae, single_mae)"),
             {"niche": (*NICHES, MAINSTREAM, ALL_VEHICLES)},
             zeros=["listing_count", "routed_count"],
         )
+        return derive(groups, has_specialist=has_specialist)
 
     @property
     def _is_routed(self) -> str:

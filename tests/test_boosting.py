@@ -1,8 +1,10 @@
 """Boosted trees: held-out accuracy, early stopping, repeatability, ranges and explanations."""
 
 from dataclasses import replace
+from functools import partial
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from forecourt.errors import DataCheckError, MissingColumnsError
@@ -10,7 +12,8 @@ from forecourt.listings.cleaning import valid_listings
 from forecourt.listings.features import MODEL_INPUTS
 from forecourt.operators.frames import derive, project
 from forecourt.pricing import specialists
-from forecourt.pricing.boosting import BoostedTrees, Booster, shards, train_together
+from forecourt.pricing.boosting import BoostedTrees, Booster, shards, train_together, training
+from forecourt.pricing.boosting.trees import ABSOLUTE, Objective, Trees
 from forecourt.pricing.medians import SegmentMedians
 from forecourt.pricing.selection import select_model
 from forecourt.signals.conformal import with_intervals
@@ -34,7 +37,7 @@ def fitted(splits):
 
 @pytest.mark.parametrize(
     "setting",
-    [{"depth": 0}, {"depth": 13}, {"learning_rate": 0}, {"max_trees": 0}, {"percentile": 1}],
+    [{"depth": 0}, {"depth": 13}, {"learning_rate": 0}, {"max_trees": 0}, {"percentile": 1}, {"loss": "huber"}],
 )
 def test_senseless_settings_are_refused(setting):
     with pytest.raises(ValueError):
@@ -56,12 +59,41 @@ def test_trees_beat_the_segment_median_on_the_test_split(fitted, splits):
     assert mean_error(fitted.model, splits.test) < 0.7 * baseline
 
 
-def test_accuracy_holds_with_more_shards_than_drafters(fitted, splits, monkeypatch):
+def test_accuracy_holds_with_many_small_shards(fitted, splits, monkeypatch):
     monkeypatch.setattr(shards, "SHARD_ROWS", 400)
     model = BoostedTrees(QUICK, splits.calibration).fit(splits.train)
     assert mean_error(model, splits.test) < 1.1 * mean_error(fitted.model, splits.test)
 
 
+def test_a_split_is_chosen_by_the_gains_of_all_shards_together(spark, monkeypatch):
+    monkeypatch.setattr(shards, "SHARD_ROWS", 40)
+    draw = np.random.default_rng(1)
+    vectors = draw.random((2_560, 6), np.float32)
+    # The effect of input 4 is made so faint that most of the 64 shards would prefer another input.
+    prices = np.exp(9 + 0.012 * (vectors[:, 4] > 0.5) + draw.normal(0, 0.03, len(vectors)))
+    rows = spark.createDataFrame(pa.table({"price": prices, "_vector": list(vectors)}))
+    dealt = shards.Shards(derive(rows, role=str(shards.FIT)), len(vectors), seed=1)
+
+    edges, offers = dealt.edges(), shards.Offers(np.arange(6)[None], np.array([15]))
+    block = shards.Block(Objective(ABSOLUTE, 0.5, 0.1, 9.006), Trees.unsplit(0, 1), Trees.unsplit(1, 1))
+    gains_of = partial(shards.split_gains, block, offers, edges)
+    sweeps = (gains_of, lambda ads: np.arange(6) == gains_of(ads).max(axis=2).argmax())
+    found = dealt.add_up({number: {shards.FIT: sweep} for number, sweep in enumerate(sweeps)})
+    gains, favourites = (totals[shards.FIT] for totals in found.values())
+
+    assert favourites.sum() == 64 and favourites[4] < 32
+    (chosen,), (threshold,) = offers.best(gains, edges)
+    assert (chosen, threshold) == (4, pytest.approx(0.5, abs=0.07))
+
+
+def test_later_blocks_go_on_from_the_earlier_ones(fitted, splits, monkeypatch):
+    monkeypatch.setattr(training, "BLOCK_LEAVES", 80 << QUICK.depth)
+    (in_blocks,) = train_together([QUICK], splits.train, splits.calibration)
+    np.testing.assert_equal(in_blocks.losses[:80, 1], fitted.losses[:80, 1])
+    assert in_blocks.losses[:, 1].min() < 1.01 * fitted.losses[:, 1].min()
+    assert in_blocks.losses[:, 1].min() == pytest.approx(mean_error(in_blocks.model, splits.calibration))
+
+
 def test_every_train_row_counts_in_every_tree(fitted, splits):
     assert set(fitted.model.leaf_rows.sum(axis=1)) == {splits.train.count()}
 
@@ -148,3 +180,11 @@ def test_ads_are_routed_by_their_vehicle_to_specialists_that_do_no_harm(fitted,
 
     priced, unpriced = map(models.transform, (splits.test, splits.test.drop("price")))
     assert_same_rows(priced.drop("price"), unpriced)
+
+
+def test_any_niche_with_train_ads_gets_a_specialist_and_the_others_say_so(spark):
+    train = valid_listings(frame(spark, [*map(ad, range(20)), ad(20, year=1970.0, price=50_000.0)]))
+    models = specialists.RoutedModels.fit(train, train, Booster(1, 0.5, 10))
+    rows = models.compare(valid_listings(frame(spark, [ad(1, year=1970.0), ad(2, model="odd")])))
+    found = {row.niche: (row.has_specialist, row.specialist_mae is None) for row in rows.collect()}
+    assert (found["classic"], found["rare"]) == ((True, False), (False, True))
