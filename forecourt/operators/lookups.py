@@ -50,6 +50,16 @@ def lookup(
     return joined.drop("_scatter")
 
 
+def among(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
+    """The rows whose key occurs in the others: a semi-join that a flooded key cannot unbalance."""
+    return _with_match(rows, others, key).where("_matched").drop("_matched")
+
+
+def not_among(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
+    """The rows that :func:`among` leaves out, those with a null key included."""
+    return _with_match(rows, others, key).where("_matched IS NULL").drop("_matched")
+
+
 def within_range_of(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
     """The rows whose numeric key lies between the least and the greatest among the others.
 
@@ -100,6 +110,11 @@ class SectionedTable:
         return in_new_code_stage(project(found, *map(quoted, rows.columns), *values))
 
 
+def _with_match(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
+    keys = derive(others.select(key).dropna().distinct(), _matched="true")
+    return lookup(rows, keys, [key], ["_matched"])
+
+
 def _most_demanded(keys: DataFrame, demand: str) -> DataFrame:
     return keys.where(f"{demand} >= {HOT_KEY_ROWS}").orderBy(F.desc(demand)).limit(MAX_HOT_KEYS)
 

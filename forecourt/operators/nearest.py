@@ -43,10 +43,11 @@ def nearest_neighbours(
     )
 
     within_reach = f"explode(sequence(stop_before - {count}, stop_before + {count - 1}))"
-    met = project(numbered.where("stop = 0"), *spot, "askers", stop_number=within_reach).join(
+    met = lookup(
+        project(numbered.where("stop = 0"), *spot, "askers", stop_number=within_reach),
         project(numbered.where("stop = 1"), *keys, "members", stop_number="stop_before"),
         [*keys, "stop_number"],
-        "left",
+        ["members"],
     )
     neighbour = struct(
         distance=f"abs(member.{along} - {along})", **{name: f"member.{name}" for name in carry}

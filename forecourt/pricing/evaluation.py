@@ -89,8 +89,8 @@ def errors_by_fallback_level(priced: DataFrame) -> DataFrame:
 def weekly_backtest(listings: DataFrame, estimator: SegmentMedians) -> DataFrame:
     """The errors of both baselines in each week when fitted on all earlier weeks.
 
-    All weeks are fitted in one job: prices are counted once per week and segment, and only those
-    counts are handed on to the later weeks. A vehicle seen in an earlier week is not tested.
+    All weeks are fitted in one job: prices are counted once per week and segment, and never copied
+    into later weeks. A vehicle seen in an earlier week is not tested.
     """
     weekly = materialize(
         project(
@@ -100,11 +100,7 @@ def weekly_backtest(listings: DataFrame, estimator: SegmentMedians) -> DataFrame
             week_start=utc_week_start("posting_date"),
         )
     )
-    weeks = [week for (week,) in weekly.select("week_start").distinct().collect()]
-    later_weeks = f"filter(CAST(array({literals(weeks)}) AS array<date>), w -> w > week_start)"
-    prices = aggregate(weekly, ["week_start", *SEGMENT_KEYS, "price"], copies="count(*)")
-    history = derive(prices, week_start=f"explode({later_weeks})")
-    guide = materialize(estimator.price_guide(history, per=["week_start"], weight="copies"))
+    guide = materialize(estimator.past_price_guides(weekly, "week_start"))
 
     vins = aggregate(
         weekly.where("vin IS NOT NULL"),

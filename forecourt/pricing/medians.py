@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from forecourt.errors import DataCheckError
 from forecourt.functions.sql import first_label, literal, struct
 from forecourt.listings.bands import MARKET_AGE
-from forecourt.listings.features import VEHICLE_AGE
+from forecourt.listings.features import VEHICLE_AGE, tidied
+from forecourt.operators.expanding import medians_before
 from forecourt.operators.frames import derive, local_table, project, require_columns, stack
 from forecourt.operators.lookups import SectionedTable
 from forecourt.operators.statistics import count, median, sketch, summarise
@@ -75,24 +76,25 @@ class SegmentMedians(PriceEstimator):
             f" WHEN 'manufacturer_age' THEN {min_manufacturer_age_rows} ELSE 1 END"
         )
 
-    def price_guide(
-        self, banded: DataFrame, per: Sequence[str] = (), weight: str = "1"
-    ) -> DataFrame:
+    def price_guide(self, banded: DataFrame) -> DataFrame:
         """The size and exact median price of every group that has enough rows.
 
-        Args:
-            banded: Train rows that have passed through :func:`with_age_band`.
-            per: Columns that tell several training sets apart, to fit them all at once.
-            weight: How many ads each row stands for.
+        The rows must have passed through :func:`with_age_band`.
         """
         return summarise(
-            _in_every_level(banded, *per, "price", f"{weight} AS ads"),
-            [*per, "segment_level", *SEGMENT_KEYS],
-            weight="ads",
+            _in_every_level(banded, "price"),
+            ["segment_level", *SEGMENT_KEYS],
             train_rows=count("price"),
             median_price=median("price"),
         ).where(self._has_support)
 
+    def past_price_guides(self, banded: DataFrame, period: str) -> DataFrame:
+        """For each period, what the guide of all earlier periods says of the groups that occur in it."""
+        keys = ["segment_level", *SEGMENT_KEYS]
+        medians = medians_before(_in_every_level(banded, period, "price"), keys, period, "price")
+        renamed = medians.withColumnsRenamed({"earlier_rows": "train_rows", "median": "median_price"})
+        return renamed.where(self._has_support)
+
     def price_ranges(self, banded: DataFrame) -> DataFrame:
         """The guide's groups with sketched 10th, 50th and 90th percentiles of price."""
         sketched = sketch(
@@ -107,7 +109,7 @@ class SegmentMedians(PriceEstimator):
 
     def _fit(self, dataset: DataFrame) -> "SegmentMedianModel":
         require_columns(dataset, ("price", *SOURCE_COLUMNS), "the training data")
-        return SegmentMedianModel(materialize(self.price_guide(with_age_band(dataset))))
+        return SegmentMedianModel(materialize(self.price_guide(with_age_band(tidied(dataset)))))
 
 
 class SegmentMedianModel(PriceModel):
@@ -137,7 +139,8 @@ class SegmentMedianModel(PriceModel):
         return cls(read_table(spark, path))
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        found = self._prices.attach(with_age_band(dataset, "_band"), self._keys, "_median_")
+        banded = with_age_band(tidied(dataset), "_band")
+        found = self._prices.attach(banded, self._keys, "_median_")
         is_known = {level: f"{price} IS NOT NULL" for level, price in self._medians.items()}
         return derive(
             found,

@@ -42,16 +42,12 @@ def prior_prices(splits: Splits) -> DataFrame:
         ["feature", "value", "moment"],
         known="count(known_price)",
         dollars="sum(known_price)",
+        demand="count(*)",
     )
     day = f"moment div {SECONDS_PER_DAY * 1_000_000}"
     totals = running_totals(moments, ["feature", "value"], "moment", day, ["known", "dollars"])
-    # A category that is hot in the train split is taken to be hot after it too.
     history = materialize(
-        project(
-            totals,
-            *("feature", "value", "moment", "known_before", "dollars_before"),
-            demand="if(known > 0, known, known_before)",
-        )
+        totals.select("feature", "value", "moment", "known_before", "dollars_before", "demand")
     )
 
     figures = []

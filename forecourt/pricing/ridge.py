@@ -15,6 +15,7 @@ from forecourt.listings.features import (
     MODEL_SOURCE_COLUMNS,
     TARGET,
     VEHICLE_AGE,
+    tidied,
 )
 from forecourt.listings.splits import Splits, category_counts
 from forecourt.operators.frames import (
@@ -108,6 +109,7 @@ class RidgeRegression(PriceEstimator):
 
     def _fit(self, dataset: DataFrame) -> "RidgeModel":
         require_columns(dataset, ("price", *MODEL_SOURCE_COLUMNS), "the training data")
+        dataset = tidied(dataset)
         scaling, levels = run_together(
             dataset.sparkSession,
             lambda: numeric_scaling(dataset).drop("missing_rows").collect(),
@@ -207,7 +209,8 @@ class RidgeModel(PriceModel):
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         require_columns(dataset, MODEL_SOURCE_COLUMNS, "the listings")
-        weighted = _per_level(self.levels, "weight").attach(dataset, CATEGORICAL_INPUTS, "_weight_")
+        ads = tidied(dataset)
+        weighted = _per_level(self.levels, "weight").attach(ads, CATEGORICAL_INPUTS, "_weight_")
         weights = [f"_weight_{feature}" for feature in CATEGORICAL_INPUTS]
         addends = [
             literal(self.intercept),

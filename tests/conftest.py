@@ -20,6 +20,12 @@ pytest.register_assert_rewrite("tests.compare")
 JVM_OPTIONS = "-Xmn384m -XX:+UseParallelGC -XX:ReservedCodeCacheSize=400m"
 
 
+def data_folder(name: str) -> str:
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.fail(f"Set TEST_DATA_DIR to the folder that holds {name}.", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"]) / name)
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     """A local session in a zone far from UTC, which exposes any reliance on the session's zone."""
@@ -44,13 +50,19 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
 @pytest.fixture(scope="session")
 def data_dir() -> str:
     """A folder of realistic tables, with about 7,000 train rows."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return data_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def tiny_dir() -> str:
     """A folder of realistic tables, with about 700 train rows."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+    return data_folder("sf0.001")
+
+
+@pytest.fixture(scope="session")
+def large_dir() -> str:
+    """A folder of realistic tables, with about 70,000 train rows."""
+    return data_folder("sf0.1")
 
 
 @pytest.fixture(scope="session")

@@ -11,8 +11,10 @@ from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 
+from forecourt.listings.cleaning import valid_listings
+from forecourt.listings.splits import Splits
 from forecourt.signals.dashboard import VIEW_FILTERS
 from forecourt.sources import schemas
 from forecourt.sources.listing_csv import HEADER_NAMES
@@ -60,6 +62,22 @@ def frame(
     return spark.createDataFrame(arrow_table(rows, columns))
 
 
+def clean(spark: SparkSession, ads: Iterable[Mapping]) -> DataFrame:
+    """The valid ones of some raw ads, cleaned."""
+    return valid_listings(frame(spark, ads))
+
+
+def split_by_hand(spark: SparkSession, **splits: Iterable[Mapping]) -> Splits:
+    """Splits from the raw ads that are named for each."""
+    ads = ({"split": split, **row} for split, rows in splits.items() for row in rows)
+    return Splits(valid_listings(frame(spark, ads, {"split": "string"} | FULL_LISTING)))
+
+
+def rows_of(result: DataFrame, *columns: str) -> list[Row]:
+    """A small result, or some of its columns, in sorted order."""
+    return sorted(result.select(*columns or "*").collect())
+
+
 def write(path: Path, rows: Iterable[Mapping], columns: Mapping[str, str] = FULL_LISTING) -> str:
     """Rows as one Parquet file, by default of raw ads."""
     path.parent.mkdir(parents=True, exist_ok=True)
@@ -78,7 +96,7 @@ def csv_text(rows: Iterable[Mapping], header: Sequence[str] = HEADER_NAMES, **di
 
 def awkward_texts(longest: int) -> list[str]:
     """Every short text made of a letter and the characters that mean something in CSV."""
-    pieces = ("a", '"', ",", "\n", "\r\n", "\\", " ")
+    pieces = ("a", '"', ",", "\n", "\r", "\\", " ")
     return ["".join(text) for n in range(1, longest + 1) for text in product(pieces, repeat=n)]
 
 

@@ -1,10 +1,11 @@
-"""Making small tables behave like large ones."""
+"""Making small tables behave like large ones, and measuring how they are spread."""
 
 from collections.abc import Iterator
 from contextlib import contextmanager
 
+import numpy as np
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from forecourt.operators import lookups
 from forecourt.session import default_settings
@@ -19,3 +20,22 @@ def large_data_paths(spark: SparkSession) -> Iterator[None]:
         patch.setattr(lookups, "HOT_KEY_ROWS", 10)
         patch.setattr(lookups, "MAX_HOT_KEYS", 3)
         yield
+
+
+def largest_partition_share(rows: DataFrame) -> float:
+    """The share of the rows that the busiest task of the last stage gives."""
+    parts = rows.selectExpr("*", "spark_partition_id() AS part").toArrow()["part"].to_numpy()
+    return np.bincount(parts).max() / len(parts)
+
+
+def shuffled_rows(collected: DataFrame) -> int:
+    """How many rows all shuffles wrote when the result was collected."""
+
+    def below(node) -> int:
+        if node.nodeName().endswith("QueryStage"):
+            return below(node.plan())
+        written, children = node.metrics().get("shuffleRecordsWritten"), node.children()
+        own = written.get().value() if written.isDefined() else 0
+        return own + sum(below(children.apply(place)) for place in range(children.size()))
+
+    return below(collected._jdf.queryExecution().executedPlan().executedPlan())

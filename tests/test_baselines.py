@@ -2,6 +2,7 @@
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 
 from forecourt.errors import DataCheckError, MissingColumnsError, MissingInputError, NotFittedError
@@ -10,10 +11,12 @@ from forecourt.plans import models
 from forecourt.pricing import least_squares, queries
 from forecourt.pricing.boosting import BoostedTrees, Booster
 from forecourt.pricing.medians import GlobalMedian, SegmentMedians
+from forecourt.pricing.priors import prior_prices
 from forecourt.pricing.ridge import NUMERIC_INPUTS, RidgeRegression
 from forecourt.sources import store
 from tests.compare import assert_same_rows, defined_result
-from tests.made_up import ad, frame
+from tests.made_up import ad, frame, split_by_hand
+from tests.scale import largest_partition_share
 
 ESTIMATORS = [GlobalMedian(), SegmentMedians(), RidgeRegression(), BoostedTrees(Booster(3, 0.1, 5))]
 each_estimator = pytest.mark.parametrize("estimator", ESTIMATORS, ids=lambda e: type(e).__name__)
@@ -67,6 +70,9 @@ def test_a_reloaded_model_prices_familiar_and_strange_ads_the_same(spark, tmp_pa
     assert_same_rows(type(model).load(spark, str(tmp_path / "model")).transform(ads), priced)
     assert all(500 <= price < 30_000 for price in priced["prediction"].to_pylist())
 
+    typed = frame(spark, [ad(1), ad(1, manufacturer=" ACME", model="Comet\t", price=None)])
+    assert len({row.prediction for row in model.transform(typed).collect()}) == 1
+
 
 @pytest.mark.parametrize(
     "build",
@@ -100,11 +106,32 @@ def test_segment_medians_fall_back_level_by_level(spark):
     ]
 
 
-@pytest.mark.parametrize(("dense_limit", "tolerance"), [(2_048, 1e-8), (0, 2e-3)])
-def test_both_solvers_find_the_ridge_weights(spark, data_dir, monkeypatch, dense_limit, tolerance):
-    monkeypatch.setattr(least_squares, "MAX_DENSE_WEIGHTS", dense_limit)
+def test_ridge_finds_the_weights_of_the_dense_solution(spark, data_dir):
     found = {row[:3]: row.weight for row in queries.ridge_coefficients(spark, data_dir).collect()}
-    assert found == pytest.approx(dense_ridge(data_dir)[0], abs=tolerance)
+    assert found == pytest.approx(dense_ridge(data_dir)[0], abs=1e-8)
+
+
+def test_ridge_stays_exact_with_thousands_of_indicators_beside_the_widest(spark):
+    draw, widths, rows = np.random.default_rng(1), {"a": 3_000, "b": 3_100}, 12_000
+    a, b = (draw.permutation(rows) % width for width in widths.values())
+    x, label = draw.normal(size=(2, rows))
+    design = spark.createDataFrame(pa.table({"a": a, "b": b, "x": x, "label": label}))
+    found = least_squares.solve_ridge(design, ["x"], widths, penalty=10)
+    of_a, of_b = np.split([row.weight for row in sorted(found.indicators.collect())], [widths["a"]])
+
+    # The objective is strictly convex, so only the solution has a gradient of zero.
+    errors = label - found.intercept - found.numbers[0] * x - of_a[a] - of_b[b]
+    pulls = np.r_[errors.sum(), errors @ x, np.bincount(a, errors), np.bincount(b, errors)]
+    np.testing.assert_allclose(pulls, 10 * np.r_[0, found.numbers, of_a, of_b], atol=1e-8)
+    with pytest.raises(DataCheckError, match="minimum category frequency"):
+        least_squares.solve_ridge(design, ["x"], {"a": 10**6, "b": 10**6}, penalty=10)
+
+
+@pytest.mark.usefixtures("as_if_large", "fixed_partitions")
+def test_a_category_that_floods_only_after_the_train_period_is_spread_over_all_tasks(spark):
+    newcomers = [ad(n, 9, manufacturer="new", region="new") for n in range(10, 4_010)]
+    encoded = prior_prices(split_by_hand(spark, train=[ad(1), ad(2)], test=newcomers))
+    assert largest_partition_share(encoded) < 2 / 8
 
 
 @pytest.mark.usefixtures("as_if_large")

@@ -11,16 +11,13 @@ from forecourt.errors import MissingColumnsError
 from forecourt.functions.numbers import magnitude_bucket
 from forecourt.operators import statistics
 from forecourt.operators.components import connected_components
+from forecourt.operators.expanding import medians_before
 from forecourt.operators.frames import aggregate, derive, local_table, project, require_columns
 from forecourt.operators.lookups import SectionedTable, lookup
 from forecourt.operators.nearest import nearest_neighbours
 from forecourt.operators.ranks import running_totals, top_per_group, with_descending_rank
 from forecourt.operators.vectors import sum_arrays
-
-
-def largest_partition_share(rows) -> float:
-    parts = project(rows, "*", part="spark_partition_id()").toArrow()["part"].to_numpy()
-    return np.bincount(parts).max() / len(parts)
+from tests.scale import largest_partition_share, shuffled_rows
 
 
 def test_missing_columns_are_named_in_order(spark):
@@ -28,6 +25,20 @@ def test_missing_columns_are_named_in_order(spark):
         require_columns(spark.range(1), ["year", "id", "price"], "the ads")
 
 
+def test_medians_of_the_past_are_exact_and_twice_the_periods_shuffle_twice_the_rows(spark):
+    draw, shuffled = np.random.default_rng(1), []
+    for periods in (20, 40):
+        values = np.rint(np.exp(draw.uniform(6, 12, (periods, 50))) ** draw.choice([0.5, 1], 50))
+        rows = ((None, period, value) for (period, _), value in np.ndenumerate(values))
+        table = local_table(spark, "key string, week int, price double", rows)
+        medians = medians_before(table, ["key"], "week", "price")
+        assert sorted(row[1:] for row in medians.collect()) == [
+            (50 * week, np.median(values[:week]), week) for week in range(1, periods)
+        ]
+        shuffled.append(shuffled_rows(medians))
+    assert 0 < shuffled[1] < 2.2 * shuffled[0]
+
+
 def test_summaries_equal_those_of_numpy(spark):
     source = random.Random(1)
     odd = [None, math.nan, 0.0, -0.0, 7.0, 7.0, 1e12]
