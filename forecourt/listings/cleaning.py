@@ -6,6 +6,7 @@ from forecourt.functions.numbers import nan_to_null
 from forecourt.functions.text import normalise, null_to_unknown
 from forecourt.listings.quality import IS_VALID, with_posting_time, with_repeated_vin
 from forecourt.operators.frames import derive, project
+from forecourt.operators.lookups import among
 from forecourt.sources.schemas import LISTING
 
 # The categories that a seller may leave out, and all text columns that hold a category.
@@ -49,7 +50,7 @@ def clean_listings(raw: DataFrame, in_posting_order: bool = False) -> DataFrame:
 
 def clean_listings_of(raw: DataFrame, ids: DataFrame) -> DataFrame:
     """The clean table's rows for some ids, with repeats still counted among all raw rows."""
-    ads = project(raw, *LISTING).join(ids, "id", "left_semi")
+    ads = among(project(raw, *LISTING), ids, "id")
     return with_repeated_vin(valid_listings(ads), raw)
 
 

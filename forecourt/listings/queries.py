@@ -23,6 +23,12 @@ def file_header_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return project(checked, "file_id", "file_name", "column_count", "missing_columns", "accepted")
 
 
+def delivery_folder_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The header layouts among the archived CSV files, and how many files have each."""
+    folder = replay.restore_csv_files(load_table(spark, data_dir, "listing_files"))
+    return preparation.check_deliveries(spark, folder, scratch_path(spark, "refused"))
+
+
 def raw_load_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size, duplicate ids and posting period of the raw crawl."""
     return preparation.summarise_raw(spark, table_path(data_dir, "listings"))
@@ -81,7 +87,8 @@ def chronological_split(spark: SparkSession, data_dir: str) -> DataFrame:
 def split_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each split's boundary, size and period, and the rows lost to vehicle isolation."""
     listings = valid_ads(spark, data_dir)
-    return splits.split_summary(listings, splits.find_boundaries(listings))
+    boundaries = splits.find_boundaries(listings)
+    return splits.split_summary(splits.vin_sightings(listings, boundaries), boundaries)
 
 
 def cross_split_vins(spark: SparkSession, data_dir: str) -> DataFrame:

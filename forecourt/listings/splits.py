@@ -86,40 +86,50 @@ def find_boundaries(listings: DataFrame, fractions: Fractions = Fractions()) ->
 
 
 def split_chronologically(listings: DataFrame, boundaries: Boundaries | None = None) -> Splits:
-    """Assign ads to periods, and drop those whose exact VIN was seen in an earlier period.
-
-    Train rows are never dropped, so only the later ones go through the join on VIN.
-    """
+    """Assign ads to periods, and drop those whose exact VIN was seen in an earlier period."""
     boundaries = boundaries or find_boundaries(listings)
-    start = instant(boundaries.calibration)
-    train = listings.where(f"posting_date < {start}").selectExpr(f"'{TRAIN}' AS split", "*")
-    later = listings.where(f"posting_date >= {start}")
-    vins = derive(_vin_periods(listings, boundaries), asked="calibration_rows + test_rows")
+    later = later_splits(listings, boundaries, vin_sightings(listings, boundaries))
+    return with_train_split(later, listings, boundaries)
+
+
+def vin_sightings(listings: DataFrame, boundaries: Boundaries) -> DataFrame:
+    """For each VIN, and for null, its rows and its first and last posting in each period."""
+    per_vin = {}
+    for split in SPLITS:
+        own = f"FILTER (WHERE period = '{split}')"
+        per_vin[f"{split}_rows"] = f"count(*) {own}"
+        per_vin[f"{split}_first"] = f"min(posting_date) {own}"
+        per_vin[f"{split}_last"] = f"max(posting_date) {own}"
+    return aggregate(derive(listings, period=boundaries.period()), ["vin"], **per_vin)
+
+
+def later_splits(listings: DataFrame, boundaries: Boundaries, sightings: DataFrame) -> DataFrame:
+    """The calibration and test rows. Train rows are never dropped, so they need no join on VIN."""
+    later = listings.where(f"posting_date >= {instant(boundaries.calibration)}")
+    vins = derive(_vin_fates(sightings), asked="calibration_rows + test_rows")
     judged = derive(
         lookup(later, vins, ["vin"], ["kept_split"], demand="asked", matters="removed_rows > 0"),
         split=first_label({CALIBRATION: f"posting_date < {instant(boundaries.test)}"}, TEST),
     )
-    kept = judged.where("kept_split IS NULL OR kept_split = split").drop("kept_split")
-    return Splits(train.unionByName(kept))
+    return judged.where("kept_split IS NULL OR kept_split = split").drop("kept_split")
+
+
+def with_train_split(later: DataFrame, listings: DataFrame, boundaries: Boundaries) -> Splits:
+    """Complete the :func:`later_splits` with all rows before them."""
+    train = listings.where(f"posting_date < {instant(boundaries.calibration)}")
+    return Splits(train.selectExpr(f"'{TRAIN}' AS split", "*").unionByName(later))
 
 
 def cross_split_vins(listings: DataFrame, boundaries: Boundaries) -> DataFrame:
     """The VINs that occur in several periods, the period that keeps them and the rows they lose."""
-    return _vin_periods(listings, boundaries).where("removed_rows > 0")
+    return _vin_fates(vin_sightings(listings, boundaries)).where("removed_rows > 0")
 
 
-def split_summary(listings: DataFrame, boundaries: Boundaries) -> DataFrame:
+def split_summary(sightings: DataFrame, boundaries: Boundaries) -> DataFrame:
     """Each split's start, size and period, and the rows that it loses to vehicle isolation.
 
-    All rows of one VIN and period share their fate, so one grouping by VIN is enough.
+    All rows of one VIN and period share their fate, so the :func:`vin_sightings` are enough.
     """
-    per_vin = {}
-    for split in SPLITS:
-        own = f"FILTER (WHERE period = '{split}')"
-        per_vin[f"{split}_rows"] = f"count(*) {own}"
-        per_vin[f"{split}_first"] = f"min(posting_date) {own}"
-        per_vin[f"{split}_last"] = f"max(posting_date) {own}"
-
     figures = []
     for place, (split, start) in enumerate(zip(SPLITS, (None, *boundaries))):
         earlier_rows = " + ".join(["0", *(f"{earlier}_rows" for earlier in SPLITS[:place])])
@@ -135,8 +145,7 @@ def split_summary(listings: DataFrame, boundaries: Boundaries) -> DataFrame:
                 "last_posting": f"max({split}_last) FILTER (WHERE {stays})",
             }
         )
-    periods = derive(listings, period=boundaries.period())
-    return stack(aggregate(periods, ["vin"], **per_vin), figures)
+    return stack(sightings, figures)
 
 
 def category_counts(splits: Splits, features: Mapping[str, str]) -> DataFrame:
@@ -215,14 +224,11 @@ def approximate_boundaries(listings: DataFrame, fractions: Fractions = Fractions
     )
 
 
-def _vin_periods(listings: DataFrame, boundaries: Boundaries) -> DataFrame:
-    per_vin = aggregate(
-        project(listings.where("vin IS NOT NULL"), "vin", period=boundaries.period()),
-        ["vin"],
-        **{f"{split}_rows": f"count_if(period = '{split}')" for split in SPLITS},
-    )
-    return derive(
-        per_vin,
+def _vin_fates(sightings: DataFrame) -> DataFrame:
+    return project(
+        sightings.where("vin IS NOT NULL"),
+        "vin",
+        *(f"{split}_rows" for split in SPLITS),
         kept_split=first_label({split: f"{split}_rows > 0" for split in SPLITS}),
         removed_rows="if(train_rows > 0, calibration_rows, 0)"
         " + if(train_rows + calibration_rows > 0, test_rows, 0)",

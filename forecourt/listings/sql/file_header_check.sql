@@ -1,21 +1,2 @@
-SELECT
-    file_id,
-    file_name,
-    CASE WHEN header = '' THEN 0 ELSE len(names) END::INTEGER AS column_count,
-    coalesce(array_to_string(missing, ', '), '') AS missing_columns,
-    len(missing) = 0 AS accepted
-FROM (
-    SELECT
-        file_id,
-        file_name,
-        rtrim(split_part(content, chr(10), 1), chr(13)) AS header,
-        string_split(replace(header, '"', ''), ',') AS names,
-        list_sort([
-            required FOR required IN [
-                'id', 'price', 'year', 'manufacturer', 'model', 'condition', 'cylinders', 'fuel',
-                'odometer', 'title_status', 'transmission', 'VIN', 'drive', 'size', 'type',
-                'paint_color', 'region', 'state', 'lat', 'long', 'posting_date'
-            ] IF NOT list_contains(names, required)
-        ]) AS missing
-    FROM listing_files
-)
+-- uses: file_headers
+SELECT file_id, file_name, column_count, missing_columns, accepted FROM file_headers

@@ -10,6 +10,7 @@ from forecourt.functions.sql import struct
 from forecourt.listings.features import POSTING_DAY
 from forecourt.listings.quality import with_posting_time
 from forecourt.operators.frames import aggregate, derive, project
+from forecourt.operators.lookups import among, not_among
 from forecourt.sources.schemas import LISTING, LISTING_UPDATE
 
 IS_REMOVAL = "change_kind <=> 'remove'"
@@ -46,7 +47,7 @@ def turnover(before: DataFrame, after: DataFrame) -> DataFrame:
     """The id, VIN and posting day of the ads that came or went between two states of a ledger."""
     updated, columns = "update_id IS NOT NULL", ("id", "vin", "posting_day")
     arrived = after.where(updated).join(before.where(updated), "update_id", "left_anti")
-    replaced = before.join(arrived, "id", "left_semi")
+    replaced = among(project(before, *columns), arrived, "id")
     return project(arrived, *columns).union(project(replaced, *columns)).distinct()
 
 
@@ -56,7 +57,7 @@ def ids_to_reclean(ads: DataFrame, changes: DataFrame) -> DataFrame:
     Besides its own, those are the ads whose ``repeated_vin`` may have turned: each is the only
     untouched ad with a VIN that also came or went.
     """
-    untouched = ads.join(changes, "id", "left_anti")
+    untouched = not_among(project(ads, "id", "vin"), changes, "id")
     loners = aggregate(untouched, ["vin"], copies="count(*)", id="min(id)").where("copies = 1")
     bystanders = loners.join(project(changes, "vin").distinct(), "vin")
     return project(changes, "id").union(project(bystanders, "id")).distinct()

@@ -4,12 +4,23 @@ from pyspark.sql import DataFrame, SparkSession
 
 from forecourt.listings import quality, splits
 from forecourt.listings.cleaning import clean_listings
-from forecourt.operators.frames import project, require_columns
+from forecourt.operators.frames import require_columns
 from forecourt.plans.reports import log, log_summary
 from forecourt.session import run_together
 from forecourt.sources import files, listing_csv, store
 from forecourt.sources.scratch import materialize
 from forecourt.sources.tables import read_raw_listings
+from forecourt.sources.task_files import list_files
+
+
+def check_deliveries(spark: SparkSession, input_path: str, output_path: str) -> DataFrame:
+    """Report the header layouts in a folder of listing CSV files, without loading any record.
+
+    Publishes the files that would be refused, with the columns that each lacks.
+    """
+    inspected = materialize(listing_csv.inspect_files(list_files(spark, input_path)))
+    store.publish_table(listing_csv.refusals(inspected), output_path)
+    return listing_csv.header_layouts(inspected)
 
 
 def ingest_files(spark: SparkSession, input_path: str, output_path: str) -> DataFrame:
@@ -17,10 +28,9 @@ def ingest_files(spark: SparkSession, input_path: str, output_path: str) -> Data
 
     Publishes ``listings``, and ``refused_files`` with the columns that each such file lacks.
     """
-    files.require_path(spark, input_path)
-    inspected = materialize(listing_csv.inspect_files(spark, [input_path]))
-    refused = project(inspected.where("NOT accepted"), "file_id", "file_path", "missing_columns")
-    records = listing_csv.read_records(spark, [input_path], inspected).drop("file_path")
+    inspected = materialize(listing_csv.inspect_files(list_files(spark, input_path)))
+    refused = listing_csv.refusals(inspected)
+    records = listing_csv.read_records(inspected).drop("file_path")
     stored, refusals = run_together(
         spark,
         lambda: store.publish_table(records, files.join(output_path, "listings")),
@@ -71,11 +81,13 @@ def split(
     listings = store.read_table(spark, clean_path)
     require_columns(listings, ("id", "vin", "posting_date"), clean_path)
     boundaries = splits.find_boundaries(listings, fractions)
-    result = splits.split_chronologically(listings, boundaries)
+    sightings = materialize(splits.vin_sightings(listings, boundaries))
+    later = materialize(splits.later_splits(listings, boundaries, sightings))
+    result = splits.with_train_split(later, listings, boundaries)
     splits.check_splits(result)
 
     def report() -> None:
-        summary = splits.split_summary(listings, boundaries)
+        summary = splits.split_summary(sightings, boundaries)
         log_summary("Splits", store.publish_csv(summary, files.join(output_path, "summary")))
 
     stored, _ = run_together(spark, lambda: publish_splits(result, output_path), report)

@@ -4,7 +4,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from forecourt.functions.sql import literals
+from forecourt.functions.sql import literals, struct
 from forecourt.functions.times import SECONDS_PER_DAY, epoch_period, instant
 from forecourt.listings import updates
 from forecourt.listings.cleaning import clean_listings, clean_listings_of, valid_listings
@@ -31,25 +31,29 @@ def apply_updates(
 ) -> None:
     """Apply the feed to the ledger in batches by ``received_at``, skipping the finished ones.
 
-    A batch writes only the ads that it changes. It is known by its period and its size, so a
-    period that has gained rows since the last run is applied again, which is harmless.
+    A batch writes only the ads that it changes. It is known by its period and a digest of its
+    updates, so a period whose updates differ in any way from a finished batch is applied too.
     """
     if batch_days < 1:
         raise ValueError("A batch must span at least one day.")
     feed = store.read_table(spark, updates_path)
     require_columns(feed, LISTING_UPDATE, updates_path)
     seconds = batch_days * SECONDS_PER_DAY
-    periods = project(feed, period=epoch_period("received_at", seconds))
-    finished = {version.batch for version in store.versions(spark, ledger_path)}
-
-    for period, size in sorted(aggregate(periods, ["period"], size="count(*)").collect()):
-        batch = f"day{period * batch_days}_for{batch_days}_rows{size}"
-        if batch in finished:
+    content = f"xxhash64(to_json({struct(*LISTING_UPDATE)}))"
+    periods = aggregate(
+        project(feed, period=epoch_period("received_at", seconds), content=content),
+        ["period"],
+        digest="md5(concat(count(*), ' ', sum(CAST(content AS DECIMAL(38, 0)))))",
+    )
+    ledger = store.BatchWriter(spark, ledger_path)
+
+    for period, digest in sorted(periods.collect()):
+        batch = f"day{period * batch_days}_{digest}"
+        if batch in ledger:
             continue
         start, end = (instant(edge * seconds * 1_000_000) for edge in (period, period + 1))
         received = feed.where(f"received_at >= {start} AND received_at < {end}")
-        changes = updates.effective_updates(received, store.read_table(spark, ledger_path))
-        store.upsert_batch(changes, ledger_path, batch, keys=["id"])
+        ledger.upsert(updates.effective_updates(received, ledger.read()), batch, keys=["id"])
         log.info("Applied batch %s", batch)
 
 
@@ -115,5 +119,5 @@ def _refresh(
     if history[-1].batch != str(state):
         before = store.read_table(spark, ledger_path, as_of=int(history[-1].batch))
         rows = rebuild(updates.live_ads(ledger), materialize(updates.turnover(before, ledger)))
-        store.upsert_batch(rows, path, str(state), [key], delete_where=is_gone)
+        store.BatchWriter(spark, path).upsert(rows, str(state), [key], delete_where=is_gone)
     return store.read_table(spark, path)

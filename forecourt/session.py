@@ -42,6 +42,20 @@ def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
             spark.conf.unset(key)
 
 
+@contextmanager
+def forced_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """Apply a SQL setting for the length of a block, whatever the user has chosen."""
+    chosen = spark.conf.get(key, None)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        if chosen is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, chosen)
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions at once, so that one's small stages idle no executors."""
     with ThreadPoolExecutor(len(actions)) as pool:

@@ -26,6 +26,13 @@ def require_path(spark: SparkSession, path: str) -> None:
         raise MissingInputError(f"Input not found: {path}")
 
 
+def describe(spark: SparkSession, path: str) -> tuple[str, int, bool]:
+    """The qualified form of a path that exists, its size in bytes, and whether it is a folder."""
+    system, location = _resolve(spark, path)
+    status = system.getFileStatus(location)
+    return status.getPath().toString(), status.getLen(), status.isDirectory()
+
+
 def escape(path: str) -> str:
     """A path that Spark's readers take literally, although they expand globs."""
     return re.sub(r"[][{}*?\\]", r"\\\g<0>", path)
@@ -70,6 +77,13 @@ def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
         raise OSError(f"Could not create {path}")
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder and its parents, unless they exist."""
+    system, location = _resolve(spark, path)
+    if not system.mkdirs(location):
+        raise OSError(f"Could not create {path}")
+
+
 def make_folder_for_this_run(spark: SparkSession, path: str) -> None:
     """Create a folder that did not exist, and have it removed when the application ends."""
     system, location = _resolve(spark, path)

@@ -1,21 +1,29 @@
 """Listing CSV files as they are delivered: in any column order, some of them unusable.
 
-Spark's CSV reader maps fields by position and assumes one layout for all files. So the header
-lines are read first, and then all accepted files are scanned together as numbered text fields,
-which each file's own header turns into the working columns.
+Spark's CSV reader assumes one layout and one line ending for all files, limits the number of fields,
+and cannot stop after a header. So tasks stream the files: only the header line to inspect one, and
+then whole records as text. Spark SQL cuts both into fields, by the same pattern, and each file's own
+header turns its fields into the typed working columns.
 """
 
-from collections.abc import Sequence
+import io
+import re
+import sys
+from collections.abc import Iterator
+from itertools import batched
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
 
 from forecourt.functions.sql import array, literal, literals
 from forecourt.functions.times import parse_posting_time
-from forecourt.operators.frames import aggregate, derive, in_new_code_stage, local_table, project
-from forecourt.operators.lookups import ENTRY_BYTES, lookup
-from forecourt.session import default_settings
-from forecourt.sources.files import escape
+from forecourt.operators.frames import aggregate, derive, in_new_code_stage, project
 from forecourt.sources.schemas import LISTING
+from forecourt.sources.task_files import Storage, spread
+
+# Tasks receive this module's code with the job, so executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # How the working columns are spelled in a header.
 HEADER_NAMES = tuple("VIN" if name == "vin" else name for name in LISTING)
@@ -32,104 +40,135 @@ _FILE_ID = (
     r" try_cast(regexp_extract(file_path, r'(\d+)\.[^/]*\z') AS bigint))"
 )
 
+# A quote opens a quoted field only as its first character; within one, two quotes stand for one.
+_QUOTED_TEXT = '"(?:[^"]++|"")*+'
+_FIELD = f'{_QUOTED_TEXT}"[^,]*+'
+_ENDS_IN_QUOTES = re.compile(f'(?:(?:{_FIELD}|(?!")[^,]*+),)*+{_QUOTED_TEXT}')
+_FIRST_LINE = r"\A(?:\r?\n)*+((?:[^\r\n]++|\r(?!\n))*+)"
+
+_REQUIRED = f"array({literals(sorted(HEADER_NAMES))})"
+_RECORDS_PER_BATCH = 2_000
+
 
 def check_headers(files: DataFrame, text: str) -> DataFrame:
-    """Judge each file by the first line of its ``text`` column.
+    """Judge each file by the first line of its ``text`` column that is not empty.
 
-    Adds ``column_count``, the sorted ``missing_columns``, ``accepted`` and ``positions``: where
-    the header has each working column, counted from 1.
+    Adds the header's ``names``, ``column_count``, the sorted ``missing_columns`` and ``accepted``.
     """
-    line = _without_carriage_return(rf"substring_index({text}, '\n', 1)")
-    fields = r"""regexp_extract_all(concat(_line, ','), r'("(?:[^"]++|"")*+"|[^,]*),', 1)"""
-    name = """if(field LIKE '"%"', substring(field, 2, length(field) - 2), field)"""
-    missing = f"array_except(array({literals(sorted(HEADER_NAMES))}), _names)"
+    names = f"transform({_fields('_line')}, field -> {_unquoted('field')})"
     named = derive(
-        derive(files, _line=line),
-        _names=f"if(_line = '', array(), transform({fields}, field -> {name}))",
+        derive(files, _line=f"regexp_extract({text}, r'{_FIRST_LINE}', 1)"),
+        names=f"if(_line = '', array(), {names})",
     )
     return derive(
-        named,
-        column_count="size(_names)",
-        missing_columns=f"array_join({missing}, ', ')",
-        accepted=f"size({missing}) = 0",
-        positions=array(f"int(array_position(_names, {literal(name)}))" for name in HEADER_NAMES),
-    ).drop("_line", "_names")
-
-
-def inspect_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """One row per file below the paths: ``file_path``, ``file_id`` and :func:`check_headers`."""
-    with default_settings(spark, listing_settings(spark)):
-        lines = spark.read.text(list(map(escape, paths)), lineSep="\n", recursiveFileLookup=True)
-    numbered = project(
-        lines.where("_metadata.file_block_start = 0"),
-        file_path="_metadata.file_path",
-        number="monotonically_increasing_id()",
-        line="value",
+        named.drop("_line"),
+        column_count="size(names)",
+        missing_columns=f"array_join(array_except({_REQUIRED}, names), ', ')",
+        accepted=f"size(array_except({_REQUIRED}, names)) = 0",
     )
-    # A file of zero bytes yields no line, so each file in Spark's listing gets an empty last one.
-    listed = local_table(spark, "file_path string", zip(lines.inputFiles()))
-    endings = project(
-        listed, file_path="replace(file_path, ':///', ':/')", number=str(2**63 - 1), line="''"
+
+
+def inspect_files(listed: DataFrame) -> DataFrame:
+    """For each ``file_path`` its ``file_id`` and :func:`check_headers`, reading only the header."""
+    paths = spread(listed.select("file_path"))
+    headers = paths.mapInArrow(_read_headers, "file_path string, text string")
+    return check_headers(derive(headers, file_id=_FILE_ID), "text").drop("text")
+
+
+def header_layouts(inspected: DataFrame) -> DataFrame:
+    """One row per distinct list of header names, with its files and what it lacks or has extra."""
+    layouts = aggregate(
+        inspected,
+        ["names", "column_count", "missing_columns", "accepted"],
+        first_file_id="min(file_id)",
+        file_count="count(*)",
+    )
+    return project(
+        layouts,
+        *("first_file_id", "file_count", "array_join(names, ', ') AS header"),
+        *("column_count", "missing_columns"),
+        ignored_columns=f"array_join(sort_array(array_except(names, {_REQUIRED})), ', ')",
+        accepted="accepted",
     )
-    headers = aggregate(numbered.unionByName(endings), ["file_path"], header="min_by(line, number)")
-    return check_headers(derive(headers, file_id=_FILE_ID), "header").drop("header")
 
 
-def read_records(spark: SparkSession, paths: Sequence[str], inspected: DataFrame) -> DataFrame:
+def refusals(inspected: DataFrame) -> DataFrame:
+    """The files that cannot be loaded, with the columns that they lack."""
+    return project(inspected.where("NOT accepted"), "file_id", "file_path", "missing_columns")
+
+
+def read_records(inspected: DataFrame) -> DataFrame:
     """The typed records of the files that :func:`inspect_files` accepted.
 
     Returns:
         ``file_path``, ``file_id`` and the 21 working columns. Empty fields, fields that a short
         record lacks, and numbers or dates of another shape are null.
     """
-    # The refused paths are a part of the file listing, which any file scan holds in memory.
-    width, layout_bytes, refused = aggregate(
-        inspected,
-        [],
-        width="coalesce(max(array_max(positions)) FILTER (WHERE accepted), 1)",
-        layout_bytes=f"coalesce(sum(octet_length(file_path) + {ENTRY_BYTES}), 0)",
-        refused="collect_list(file_path) FILTER (WHERE NOT accepted)",
-    ).first()
-
-    slots = [f"field_{number}" for number in range(width)]
-    with default_settings(spark, listing_settings(spark)):
-        scan = spark.read.csv(
-            list(map(escape, paths)),
-            schema=", ".join(f"{slot} string" for slot in slots),
-            header=True,
-            multiLine=True,
-            escape='"',
-            lineSep="\n",
-            recursiveFileLookup=True,
-        )
-    for_loading = f"_metadata.file_path NOT IN ({literals(refused or [''])})"
-    records = project(
-        scan.where(rf"{for_loading} AND field_0 IS DISTINCT FROM '\r'"),
-        file_path="_metadata.file_path",
-        fields=array(slots),
-    )
-    # A file that arrived after the inspection has no positions, and waits for the next run.
-    laid_out = lookup(
-        records, inspected, ["file_path"], ["file_id", "positions"], table_bytes=layout_bytes
-    ).where("positions IS NOT NULL")
     origin = ("file_path", "file_id")
-    picked = {name: f"element_at(fields, positions[{i}])" for i, name in enumerate(LISTING)}
-    texts = {name: f"nullif({_without_carriage_return(name)}, '')" for name in LISTING}
+    positions = array(f"int(array_position(names, {literal(name)}))" for name in HEADER_NAMES)
+    accepted = spread(project(inspected.where("accepted"), *origin, positions=positions))
+    records = accepted.mapInArrow(_read_records, f"{accepted.schema.toDDL()}, record string")
+
+    split = {"positions": "positions", "fields": _fields("record")}
+    picked = {name: f"try_element_at(fields, positions[{i}])" for i, name in enumerate(LISTING)}
+    texts = {name: f"nullif({_unquoted(name)}, '')" for name in LISTING}
     values = {name: _typed(name) for name in LISTING}
-    for step in (picked, texts, values):
-        laid_out = project(in_new_code_stage(laid_out), *origin, **step)
-    return laid_out
+    for step in (split, picked, texts, values):
+        records = project(in_new_code_stage(records), *origin, **step)
+    return records
+
+
+def _read_headers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    storage = Storage()
+    for batch in batches:
+        headers = []
+        for path in batch["file_path"].to_pylist():
+            with _open_lines(storage, path) as lines:
+                headers.append(_take_header(lines))
+        yield batch.append_column("text", pa.array(headers, pa.string()))
+
+
+def _read_records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    storage = Storage()
+
+    def numbered_records(paths: list[str]) -> Iterator[tuple[int, str]]:
+        for number, path in enumerate(paths):
+            with _open_lines(storage, path) as lines:
+                _take_header(lines)
+                yield from ((number, record) for record in _whole_records(lines) if record)
+
+    for batch in batches:
+        for part in batched(numbered_records(batch["file_path"].to_pylist()), _RECORDS_PER_BATCH):
+            owners, records = map(pa.array, zip(*part))
+            yield batch.take(owners).append_column("record", records)
+
+
+def _open_lines(storage: Storage, path: str) -> io.TextIOWrapper:
+    return io.TextIOWrapper(storage.read(path), "utf-8-sig", errors="replace", newline="\n")
+
+
+def _take_header(lines: Iterator[str]) -> str:
+    return next((line for line in lines if line not in ("\n", "\r\n")), "")
+
+
+def _whole_records(lines: Iterator[str]) -> Iterator[str]:
+    """Join the lines that a quoted field spans, and drop the line end of each record."""
+    for line in lines:
+        parts, unfinished = [line], line
+        while '"' in unfinished and _ENDS_IN_QUOTES.fullmatch(unfinished):
+            parts.append(next(lines, ""))
+            unfinished = parts[-1] and '"' + parts[-1]
+        record = "".join(parts)
+        yield record[:-1].removesuffix("\r") if record.endswith("\n") else record
 
 
-def listing_settings(spark: SparkSession) -> dict[str, str]:
-    """List many paths with one task per core, rather than with one task per path."""
-    tasks = str(spark.sparkContext.defaultParallelism)
-    return {"spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks}
+def _fields(record: str) -> str:
+    return f"regexp_extract_all(concat({record}, ','), r'({_FIELD}|[^,]*+),', 1)"
 
 
-def _without_carriage_return(text: str) -> str:
-    """Lines are split at LF, so that files may mix line ends; CRLF leaves its CR to drop here."""
-    return rf"if(endswith({text}, '\r'), left({text}, length({text}) - 1), {text})"
+def _unquoted(field: str) -> str:
+    inner = f"""replace(substring({field}, 2, length({field}) - 2), '""', '"')"""
+    return f"""if({field} LIKE '"%"', {inner}, {field})"""
 
 
 def _typed(column: str) -> str:

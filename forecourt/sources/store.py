@@ -110,42 +110,70 @@ def publish_csv(rows: DataFrame, path: str) -> DataFrame:
     return _write(rows, version, since=version.number, file_format="csv")
 
 
-def append_batch(rows: DataFrame, path: str, batch: str) -> DataFrame:
-    """Add the rows of a named batch, unless it is there already, and return them as stored."""
-    spark = rows.sparkSession
-    history = versions(spark, path)
-    for version in history:
-        if version.batch == batch:
-            return _load(spark, [version], _manifest(spark, version))
-    return _write(rows, _next_version(path, history, batch), since=1)
-
+class BatchWriter:
+    """The one writer of a table that changes batch by batch, each batch at most once.
 
-def upsert_batch(
-    rows: DataFrame, path: str, batch: str, keys: Sequence[str], delete_where: str = "false"
-) -> None:
-    """Apply a named batch, unless it was applied already.
-
-    The batch's rows of a key replace all stored rows of that key; a row that meets ``delete_where``
-    replaces them with nothing. Only the batch is written, and readers merge it in.
+    It lists the table's versions when it is made, so a write costs the same however many preceded it.
     """
-    spark = rows.sparkSession
-    history = versions(spark, path)
-    if any(version.batch == batch for version in history):
-        return
-    version = _next_version(path, history, batch)
-    if not history:
-        _write(rows.where(f"NOT ({delete_where})"), version, since=version.number)
-        return
-    changes = derive(rows, _version=str(version.number), _deleted=delete_where)
-    since = _manifest(spark, history[-1])["since"]
-    _write(changes, version, since=since, keys=keys)
-    if version.number - since >= MAX_PENDING_UPSERTS:
-        publish_table(read_table(spark, path), path, batch=batch)
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self._spark = spark
+        self._path = path
+        self._history = versions(spark, path)
+        self._batches = {version.batch: version for version in self._history}
+
+    def __contains__(self, batch: str) -> bool:
+        return batch in self._batches
+
+    @property
+    def has_batches(self) -> bool:
+        """Whether anything has been written yet."""
+        return bool(self._history)
+
+    def read(self) -> DataFrame:
+        """The table as it is now."""
+        return _read_versions(self._spark, self._path, self._history)
+
+    def append(self, rows: DataFrame, batch: str) -> DataFrame:
+        """Add the rows of a named batch, unless it is there already, and return them as stored."""
+        if batch not in self:
+            self._add(rows, batch, since=1)
+        version = self._batches[batch]
+        return _load(self._spark, [version], _manifest(self._spark, version))
+
+    def upsert(
+        self, rows: DataFrame, batch: str, keys: Sequence[str], delete_where: str = "false"
+    ) -> None:
+        """Apply a named batch, unless it was applied already.
+
+        The batch's rows of a key replace all stored rows of that key; a row that meets
+        ``delete_where`` replaces them with nothing. Only the batch is written; readers merge it in.
+        """
+        if batch in self:
+            return
+        if not self._history:
+            self._add(rows.where(f"NOT ({delete_where})"), batch, since=1)
+            return
+        number = self._history[-1].number + 1
+        since = _manifest(self._spark, self._history[-1])["since"]
+        self._add(derive(rows, _version=str(number), _deleted=delete_where), batch, since, keys)
+        if number - since >= MAX_PENDING_UPSERTS:
+            self._add(self.read(), batch, since=number + 1)
+
+    def _add(self, rows: DataFrame, batch: str, since: int, keys: Sequence[str] = ()) -> None:
+        version = _next_version(self._path, self._history, batch)
+        _write(rows, version, since, keys)
+        self._history.append(version)
+        self._batches[batch] = version
 
 
 def read_table(spark: SparkSession, path: str, as_of: int | None = None) -> DataFrame:
     """Read a published table, as it is or as of a version number; or read plain Parquet."""
     history = [v for v in versions(spark, path) if as_of is None or v.number <= as_of]
+    return _read_versions(spark, path, history)
+
+
+def _read_versions(spark: SparkSession, path: str, history: Sequence[Version]) -> DataFrame:
     if not history:
         return _read_plain_parquet(spark, path)
 

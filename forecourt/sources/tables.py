@@ -5,11 +5,12 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from forecourt.errors import MissingColumnsError
-from forecourt.operators.frames import derive, require_columns
+from forecourt.operators.frames import derive, project, require_columns
 from forecourt.sources import files, listing_csv
 from forecourt.sources.schemas import LISTING
 from forecourt.sources.scratch import materialize
 from forecourt.sources.store import CSV_READ_OPTIONS, read_table
+from forecourt.sources.task_files import list_files
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -22,6 +23,14 @@ def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_table(spark, table_path(data_dir, name))
 
 
+def table_state(spark: SparkSession, path: str) -> str:
+    """A digest of the names, sizes and times of the files at a path, which changes when they do."""
+    files.require_path(spark, path)
+    listed = spark.read.load(files.escape(path), "binaryFile", recursiveFileLookup=True)
+    digest = "hex(coalesce(bit_xor(xxhash64(path, length, modificationTime)), 0))"
+    return project(listed, digest=digest).first().digest
+
+
 def read_with_schema(spark: SparkSession, path: str, columns: Mapping[str, str]) -> DataFrame:
     """A table, or a ``.csv`` file with a header whose known columns are given their types."""
     if not path.endswith(".csv"):
@@ -49,13 +58,12 @@ def load_raw_listings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _read_listing_file(spark: SparkSession, path: str) -> DataFrame:
-    files.require_path(spark, path)
-    inspected = materialize(listing_csv.inspect_files(spark, [path]))
+    inspected = materialize(listing_csv.inspect_files(list_files(spark, path)))
     refusal = inspected.where("NOT accepted").first()
     if refusal:
         raise MissingColumnsError(
             f"Required columns are missing from {refusal.file_path}: {refusal.missing_columns}"
         )
     # Parsed once, since jobs read the raw ads several times.
-    records = listing_csv.read_records(spark, [path], inspected)
+    records = listing_csv.read_records(inspected)
     return materialize(records.drop("file_path", "file_id"))

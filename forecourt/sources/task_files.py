@@ -1,0 +1,90 @@
+"""Files that tasks list and open themselves, so that neither names nor content meet in one place.
+
+Paths are qualified as Hadoop writes them, such as ``file:/in/a.csv`` or ``s3a://bucket/a.csv``, and
+are opened through Arrow's file systems.
+"""
+
+import re
+import sys
+from collections.abc import Iterator
+from functools import partial
+from itertools import batched
+
+import pyarrow as pa
+from pyarrow.fs import FileSelector, FileSystem, FileType
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame, SparkSession
+
+from forecourt.operators.frames import local_table
+from forecourt.sources import files
+
+# Tasks receive this module's code with the job, so executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+_PATH = re.compile(r"(\w+):(?://([^/]*))?(/.*)", re.DOTALL)
+_ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
+_ENTRY = "file_path string, size bigint, is_folder boolean"
+_ENTRIES_PER_BATCH = 10_000
+
+
+class Storage:
+    """One task's connections to the file systems that its paths lie on."""
+
+    def __init__(self) -> None:
+        self._systems: dict[str, tuple[FileSystem, str]] = {}
+
+    def resolve(self, path: str) -> tuple[FileSystem, str]:
+        """The file system of a qualified path, and the path within it."""
+        scheme, authority, inner = _PATH.fullmatch(path).groups("")
+        uri = f"{_ARROW_SCHEMES.get(scheme, scheme)}://{authority}/"
+        if uri not in self._systems:
+            self._systems[uri] = FileSystem.from_uri(uri)
+        system, root = self._systems[uri]
+        return system, root.rstrip("/") + inner
+
+    def read(self, path: str) -> pa.NativeFile:
+        """A file's content as a stream, unpacked if its name says that it is compressed."""
+        system, inner = self.resolve(path)
+        return system.open_input_stream(inner)
+
+    def write(self, path: str) -> pa.NativeFile:
+        """A stream that becomes a file's content."""
+        system, inner = self.resolve(path)
+        return system.open_output_stream(inner)
+
+
+def list_files(spark: SparkSession, path: str) -> DataFrame:
+    """The ``file_path`` and ``size`` of a file, or of every file below a folder.
+
+    Names that start with ``.`` or ``_`` are hidden, as they are from Spark's readers. Unlike those,
+    this also finds the files of zero bytes.
+    """
+    files.require_path(spark, path)
+    root = local_table(spark, _ENTRY, [files.describe(spark, path)])
+    entries = spread(root.mapInArrow(partial(_open_folders, recursive=False), _ENTRY))
+    return entries.mapInArrow(partial(_open_folders, recursive=True), _ENTRY).drop("is_folder")
+
+
+def spread(listed: DataFrame) -> DataFrame:
+    """Deal files to all cores: their rows are too small for Spark to see the work behind them."""
+    return listed.repartition(listed.sparkSession.sparkContext.defaultParallelism)
+
+
+def _open_folders(batches: Iterator[pa.RecordBatch], recursive: bool) -> Iterator[pa.RecordBatch]:
+    storage = Storage()
+
+    def children(folder: str) -> Iterator[dict]:
+        system, inner = storage.resolve(folder)
+        for child in system.get_file_info(FileSelector(inner)):
+            path, is_folder = f"{folder}/{child.base_name}", child.type == FileType.Directory
+            if child.base_name.startswith((".", "_")):
+                continue
+            if is_folder and recursive:
+                yield from children(path)
+            else:
+                yield {"file_path": path, "size": child.size or 0, "is_folder": is_folder}
+
+    given = (entry for batch in batches for entry in batch.to_pylist())
+    found = (e for g in given for e in (children(g["file_path"]) if g["is_folder"] else [g]))
+    for entries in batched(found, _ENTRIES_PER_BATCH):
+        yield pa.RecordBatch.from_pylist(entries)

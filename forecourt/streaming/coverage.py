@@ -2,24 +2,39 @@
 
 A stream-to-stream join would emit every pair of an id's scores and dates. Here each side is summed
 per id first, by price band or by day, and the sums are multiplied, so an id with a million rows on
-both sides costs no more than its bands times its days.
+both sides costs no more than its bands times its days. The sums are kept in the stream's state, in
+small ranges of ids, and a batch opens only the ranges that it touches.
 """
 
+import sys
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from forecourt.functions.sql import literal
+from forecourt.functions.sql import literal, literals, position_in
 from forecourt.listings.bands import SEGMENT_PRICE
 from forecourt.listings.features import POSTING_DAY
 from forecourt.operators.frames import aggregate, derive, project
-from forecourt.operators.lookups import within_range_of
 from forecourt.pricing.evaluation import ABSOLUTE_ERROR
 from forecourt.signals.conformal import IS_SCORED, SIGNAL_LEVEL, calibrate, covers
 from forecourt.sources import files, store
 from forecourt.sources.schemas import POSTING_DATE, SCORED_LISTING
 from forecourt.streaming.runner import Pace, read_folder, run_stream
 
+# Tasks receive this module's code with the job, so executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+IDS_PER_RANGE = 4_096
+
 _GROUP = ["posting_day", "price_band"]
-_SUMS = ("listing_count", "covered_count", "total_error")
+_SUMS = ["listing_count", "covered_count", "total_error"]
+# A tally is of one id, told by its place in its range, and either of a day or, if not 0, of a band.
+_TALLY = ["place", "day", "band"]
+_NO_BAND = 0
 
 
 def monitor_coverage(
@@ -32,24 +47,28 @@ def monitor_coverage(
 ) -> DataFrame:
     """Keep the 90% coverage and the mean error per posting day and price band."""
     half_width = _fixed_half_width(spark, calibration_path, files.join(output_path, "calibration"))
-    tallies_path = files.join(output_path, "tallies")
-
-    def sink(arrivals: DataFrame, batch: str) -> None:
-        fresh = store.append_batch(_tally(arrivals, half_width, batch), tallies_path, batch)
-        nearby = within_range_of(store.read_table(spark, tallies_path), fresh, "id")
-        related = nearby.join(fresh, "id", "left_semi")
-        gains = _new_pairs(derive(related, is_new=f"batch = {literal(batch)}"))
-        if store.versions(spark, output_path):
-            gains = gains.union(derive(store.read_table(spark, output_path), is_new="false"))
-        totals = aggregate(gains, _GROUP, **_summed(), is_new="any(is_new)")
-        store.upsert_batch(totals.where("is_new").drop("is_new"), output_path, batch, _GROUP)
+    table = store.BatchWriter(spark, output_path)
+
+    def sink(pairs: DataFrame, batch: str) -> None:
+        gains = project(
+            pairs,
+            *_SUMS,
+            posting_day="date_from_unix_date(day)",
+            price_band=f"elt(band, {literals(SEGMENT_PRICE.labels)})",
+            is_new="true",
+        )
+        if table.has_batches:
+            gains = gains.unionByName(derive(table.read(), is_new="false"))
+        sums = {name: f"sum({name})" for name in _SUMS}
+        totals = aggregate(gains, _GROUP, **sums, is_new="any(is_new)")
+        table.upsert(totals.where("is_new").drop("is_new"), batch, _GROUP)
 
     scores = read_folder(spark, scores_path, SCORED_LISTING, pace).where(IS_SCORED)
     dates = read_folder(spark, dates_path, POSTING_DATE, pace).where("posting_date IS NOT NULL")
     both = scores.unionByName(dates, allowMissingColumns=True)
-    run_stream(both.dropDuplicates(), sink, output_path, pace)
+    run_stream(_new_pairs(both.dropDuplicates(), half_width), sink, output_path, pace)
     return derive(
-        store.read_table(spark, output_path),
+        table.read(),
         empirical_coverage="covered_count / listing_count",
         mae="total_error / listing_count",
     ).drop("total_error")
@@ -64,32 +83,48 @@ def _fixed_half_width(spark: SparkSession, scores_path: str, path: str) -> float
     return calibration.quantiles[0]
 
 
-def _summed() -> dict[str, str]:
-    return {name: f"sum({name})" for name in _SUMS}
+def _new_pairs(arrivals: DataFrame, half_width: float) -> DataFrame:
+    """A stream of what the pairs with at least one new side add to each ``day`` and ``band``."""
+    band = position_in(SEGMENT_PRICE.labels, SEGMENT_PRICE.label("price"))
+    facts = project(
+        arrivals,
+        id_range=f"id - pmod(id, {IDS_PER_RANGE})",
+        place=f"pmod(id, {IDS_PER_RANGE})",
+        day=f"coalesce(unix_date({POSTING_DAY}), 0)",
+        band=f"coalesce({band}, {_NO_BAND})",
+        listing_count="1L",
+        covered_count=f"bigint({covers(literal(half_width))} IS TRUE)",
+        total_error=f"coalesce({ABSOLUTE_ERROR}, 0)",
+    )
+    # Summing before the shuffle keeps a flooded id from reaching one task row by row.
+    tallies = facts.mapInPandas(
+        lambda frames: (_summed(frame, ["id_range", *_TALLY]) for frame in frames), facts.schema
+    )
+    return tallies.groupBy("id_range").applyInPandasWithState(
+        _pair_up,
+        "day int, band int, listing_count bigint, covered_count bigint, total_error double",
+        "tallies binary",
+        "append",
+        GroupStateTimeout.NoTimeout,
+    )
 
 
-def _tally(arrivals: DataFrame, half_width: float, batch: str) -> DataFrame:
-    """Sum a batch's scores per id and band, and its dates per id and day."""
-    placed = derive(arrivals, posting_day=POSTING_DAY, price_band=SEGMENT_PRICE.label("price"))
-    return aggregate(
-        placed,
-        ["id", *_GROUP],
-        listing_count="count(*)",
-        covered_count=f"count_if({covers(literal(half_width))})",
-        total_error=f"sum({ABSOLUTE_ERROR})",
-        batch=literal(batch),
-    )
+def _pair_up(_: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    columns = [*_TALLY, *_SUMS]
+    stored = np.frombuffer(state.get[0] if state.exists else b"").reshape(-1, len(columns))
+    old = pd.DataFrame(stored, columns=columns)
+    new = _summed(pd.concat(frames), _TALLY).astype(float)
+    known = _summed(pd.concat([old, new]), _TALLY)
+    state.update((known.to_numpy().tobytes(),))
 
+    for scored, dated in ((new, known), (old, new)):
+        dates = dated.loc[dated.band == _NO_BAND, ["place", "day", "listing_count"]]
+        scores = scored[scored.band != _NO_BAND].drop(columns="day")
+        pairs = scores.merge(dates.rename(columns={"listing_count": "dates"}), on="place")
+        if len(pairs):
+            pairs[_SUMS] = pairs[_SUMS].mul(pairs.dates, axis=0)
+            yield _summed(pairs, ["day", "band"])
 
-def _new_pairs(tallies: DataFrame) -> DataFrame:
-    """What the pairs with at least one new side add to each group."""
-    sides = aggregate(tallies, ["id", *_GROUP, "is_new"], **_summed())
-    scores = sides.where("price_band IS NOT NULL").drop("posting_day")
-    dates = project(
-        sides.where("posting_day IS NOT NULL"),
-        *("id", "posting_day"),
-        dates="listing_count",
-        is_new_date="is_new",
-    )
-    pairs = scores.join(dates, "id").where("is_new OR is_new_date")
-    return project(pairs, *_GROUP, **{name: f"{name} * dates" for name in _SUMS}, is_new="true")
+
+def _summed(frame: pd.DataFrame, keys: list[str]) -> pd.DataFrame:
+    return frame.groupby(keys, as_index=False, sort=False)[_SUMS].sum()

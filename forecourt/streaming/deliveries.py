@@ -1,15 +1,15 @@
 """Loading listing CSV files as they arrive, each exactly once, with a ledger of what they held."""
 
-import json
-from urllib.parse import unquote
-
 from pyspark.sql import DataFrame, SparkSession
 
 from forecourt.listings.quality import IS_VALID
 from forecourt.operators.frames import aggregate, project
 from forecourt.session import default_settings
 from forecourt.sources import files, listing_csv, store
-from forecourt.streaming.runner import Pace, checkpoint_path, file_reader, run_stream
+from forecourt.sources.task_files import list_files
+from forecourt.streaming.runner import Pace, file_reader, listing_settings, run_stream
+
+_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 
 
 def watch_deliveries(
@@ -21,34 +21,30 @@ def watch_deliveries(
     the ``ledger``, which it returns.
     """
     files.require_path(spark, input_path)
-    ledger_path = files.join(output_path, "ledger")
-
-    def sink(_: DataFrame, batch: str) -> None:
-        paths = _files_of_batch(spark, output_path, int(batch))
-        inspected = listing_csv.inspect_files(spark, paths).persist()
+    listings, quarantine, ledger = (
+        store.BatchWriter(spark, files.join(output_path, name))
+        for name in ("listings", "quarantine", "ledger")
+    )
+
+    def sink(arrived: DataFrame, batch: str) -> None:
+        # A file of zero bytes starts a batch but gives the stream no row.
+        empty = list_files(spark, input_path).where("size = 0").select("file_path")
+        if ledger.has_batches:
+            empty = empty.join(ledger.read().where("NOT accepted"), "file_path", "left_anti")
+        inspected = listing_csv.inspect_files(arrived.union(empty)).persist()
         try:
-            refused = project(
-                inspected.where("NOT accepted"), "file_id", "file_path", "missing_columns"
-            )
-            store.append_batch(refused, files.join(output_path, "quarantine"), batch)
-            records = listing_csv.read_records(spark, paths, inspected)
-            stored = store.append_batch(records, files.join(output_path, "listings"), batch)
-            store.append_batch(_ledger_entries(inspected, stored), ledger_path, batch)
+            quarantine.append(listing_csv.refusals(inspected), batch)
+            stored = listings.append(listing_csv.read_records(inspected), batch)
+            ledger.append(_ledger_entries(inspected, stored), batch)
         finally:
             inspected.unpersist()
 
-    with default_settings(spark, listing_csv.listing_settings(spark)):
-        arrivals = file_reader(spark, pace).text(input_path, recursiveFileLookup=True)
-    # The stream only keeps track of the files; the sink reads each by its own header.
-    run_stream(arrivals.where("false"), sink, output_path, pace)
-    return store.read_table(spark, ledger_path)
-
-
-def _files_of_batch(spark: SparkSession, output_path: str, number: int) -> list[str]:
-    """The batch's files, from the stream's own log: its rows would not show the empty ones."""
-    logs = files.glob(spark, checkpoint_path(output_path), f"sources/0/{number}{{,.compact}}")
-    lines = (line for log in logs for line in files.read_text(spark, log).splitlines()[1:])
-    return [unquote(file["path"]) for file in map(json.loads, lines) if file["batchId"] == number]
+    with default_settings(spark, listing_settings(spark)):
+        reader = file_reader(spark, pace)
+        arrivals = reader.load(input_path, "binaryFile", _FILE, recursiveFileLookup=True)
+    # The stream only names the files; the sink reads each by its own header.
+    run_stream(project(arrivals, file_path="path"), sink, output_path, pace)
+    return ledger.read()
 
 
 def _ledger_entries(inspected: DataFrame, records: DataFrame) -> DataFrame:

@@ -27,17 +27,17 @@ def clean_updates(
     spark: SparkSession, feed_path: str, output_path: str, pace: Pace = Pace()
 ) -> DataFrame:
     """Append each valid update to the ``clean`` table, and each invalid one to ``quarantine``."""
-    clean_path = files.join(output_path, "clean")
+    clean = store.BatchWriter(spark, files.join(output_path, "clean"))
+    quarantine = store.BatchWriter(spark, files.join(output_path, "quarantine"))
 
     def sink(ads: DataFrame, batch: str) -> None:
-        store.append_batch(valid_listings(ads).drop("received_at"), clean_path, batch)
+        clean.append(valid_listings(ads).drop("received_at"), batch)
         flagged = with_core_flags(project(ads, "*", posting_date_text="posting_date"))
-        rejected = flagged.where("fails_core_validation")
-        store.append_batch(rejected, files.join(output_path, "quarantine"), batch)
+        quarantine.append(flagged.where("fails_core_validation"), batch)
 
     feed = read_folder(spark, feed_path, LISTING_UPDATE, pace)
     run_stream(_once_each(feed.where(f"NOT {IS_REMOVAL}")), sink, output_path, pace)
-    return store.read_table(spark, clean_path)
+    return clean.read()
 
 
 def daily_market(
@@ -121,14 +121,15 @@ def opportunity_alerts(
 ) -> DataFrame:
     """Append an alert for each valid update priced outside the 90% interval of a saved model."""
     model = CalibratedModel.load(spark, model_path)
+    table = store.BatchWriter(spark, output_path)
 
     def sink(ads: DataFrame, batch: str) -> None:
         alerts = with_labels(model.transform(ads)).where(f"NOT {IS_CONSISTENT}")
-        store.append_batch(project(alerts, *_ALERT_COLUMNS), output_path, batch)
+        table.append(project(alerts, *_ALERT_COLUMNS), batch)
 
     feed = read_folder(spark, feed_path, LISTING_UPDATE, pace)
     run_stream(_once_each(valid_listings(feed.where(f"NOT {IS_REMOVAL}"))), sink, output_path, pace)
-    return store.read_table(spark, output_path)
+    return table.read()
 
 
 def _once_each(updates: DataFrame) -> DataFrame:

@@ -11,6 +11,8 @@ from forecourt.sources.tables import load_table, table_path
 from forecourt.streaming import coverage, deliveries, feed
 from forecourt.streaming.runner import Pace
 
+STATE_ROWS_PER_PARTITION = 5_000_000
+
 
 def stream_file_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ledger of delivered CSV files: whether each was accepted, and what it held."""
@@ -19,7 +21,7 @@ def stream_file_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
         spark,
         replay.restore_csv_files(archive),
         scratch_path(spark, "ingested"),
-        Pace(replay.per_batch(archive.count())),
+        _pace(archive, replay.per_batch(archive.count())),
     )
     return ledger.drop("file_path")
 
@@ -70,5 +72,13 @@ def stream_coverage_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _replayed(spark: SparkSession, data_dir: str, table: str) -> tuple[str, Pace]:
-    folder, files_per_batch = replay.restore_feed(load_table(spark, data_dir, table))
-    return folder, Pace(files_per_batch)
+    archive = load_table(spark, data_dir, table)
+    folder, files_per_batch = replay.restore_feed(archive)
+    return folder, _pace(archive, files_per_batch)
+
+
+def _pace(archive: DataFrame, files_per_batch: int) -> Pace:
+    """A backfill knows how large its state will be: at most an entry per archived row."""
+    cores = archive.sparkSession.sparkContext.defaultParallelism
+    partitions = max(cores, archive.count() // STATE_ROWS_PER_PARTITION)
+    return Pace(files_per_batch, state_partitions=partitions)

@@ -2,13 +2,13 @@
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
-from forecourt.session import default_settings
+from forecourt.session import default_settings, forced_setting
 from forecourt.sources import files, store
-from forecourt.sources.listing_csv import listing_settings
 from forecourt.sources.schemas import ddl
 
 # Without a watermark the state grows with the feed, so it is kept on disk, not on the JVM heap.
@@ -25,10 +25,15 @@ Sink = Callable[[DataFrame, str], object]
 
 @dataclass(frozen=True)
 class Pace:
-    """How a stream takes in files. With no ``poll_seconds`` it stops once it has caught up."""
+    """How a stream takes in files. With no ``poll_seconds`` it stops once it has caught up.
+
+    ``state_partitions`` counts only at a stream's first start, since its state keeps that number for
+    good. Choose it for the size that the state will reach, not for the cluster at hand.
+    """
 
     files_per_batch: int = 1_000
     poll_seconds: int = 0
+    state_partitions: int = 200
 
 
 def file_reader(spark: SparkSession, pace: Pace) -> DataStreamReader:
@@ -44,6 +49,12 @@ def read_folder(
     return file_reader(spark, pace).schema(ddl(columns)).parquet(path)
 
 
+def listing_settings(spark: SparkSession) -> dict[str, str]:
+    """List many paths with one task per core, rather than with one task per path."""
+    tasks = str(spark.sparkContext.defaultParallelism)
+    return {"spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks}
+
+
 def checkpoint_path(output_path: str) -> str:
     """Where a job keeps its progress: beside its tables, since neither is of use alone."""
     return files.join(output_path, "checkpoint")
@@ -69,11 +80,11 @@ def run_stream(
         if pace.poll_seconds
         else {"availableNow": True}
     )
-    # State keeps its first number of partitions for good, and adaptive execution cannot tune it.
-    partitions = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
-    with default_settings(spark, _STATE_SETTINGS | partitions | listing_settings(spark)):
+    with default_settings(spark, _STATE_SETTINGS | listing_settings(spark)):
         writer = rows.writeStream.outputMode(mode).trigger(**trigger).foreachBatch(handle)
-        writer.start(checkpointLocation=checkpoint_path(output_path)).awaitTermination()
+        with forced_setting(spark, "spark.sql.shuffle.partitions", str(pace.state_partitions)):
+            stream = writer.start(checkpointLocation=checkpoint_path(output_path))
+        stream.awaitTermination()
     if not files.glob(spark, checkpoint_path(output_path), "commits/[0-9]*"):
         # Nothing has arrived yet; an empty batch lets readers find empty tables rather than none.
         sink(spark.createDataFrame([], rows.schema), "-1")
@@ -83,9 +94,6 @@ def keep_groups_current(
     groups: DataFrame, keys: Sequence[str], output_path: str, pace: Pace
 ) -> DataFrame:
     """Run a streaming aggregation, upserting the groups that each batch changes."""
-
-    def sink(changed: DataFrame, batch: str) -> None:
-        store.upsert_batch(changed, output_path, batch, keys)
-
-    run_stream(groups, sink, output_path, pace, mode="update")
-    return store.read_table(groups.sparkSession, output_path)
+    table = store.BatchWriter(groups.sparkSession, output_path)
+    run_stream(groups, partial(table.upsert, keys=keys), output_path, pace, mode="update")
+    return table.read()

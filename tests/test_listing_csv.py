@@ -1,7 +1,9 @@
 """Loading delivered CSV files, checked against Python's own CSV reader."""
 
 import csv
+import gzip
 import io
+import random
 import re
 from collections import Counter
 from datetime import datetime
@@ -12,11 +14,12 @@ import pytest
 
 from forecourt.errors import MissingColumnsError, MissingInputError
 from forecourt.listings.queries import ingest_listing_files
-from forecourt.plans.preparation import ingest_files
+from forecourt.plans.preparation import check_deliveries, ingest_files
 from forecourt.sources import store
 from forecourt.sources.listing_csv import HEADER_NAMES
 from forecourt.sources.schemas import LISTING
 from forecourt.sources.tables import read_raw_listings
+from forecourt.streaming.deliveries import watch_deliveries
 from forecourt.streaming.queries import stream_file_ingest
 from tests.compare import assert_same_rows
 from tests.made_up import ad, arrow_table, awkward_texts, csv_text
@@ -41,13 +44,13 @@ def parsed(text: str, kind: str) -> object:
 
 def records_of(file_id: int, content: str) -> list[dict] | None:
     """A file's typed records, or None if its header lacks a column."""
-    header, *lines = list(csv.reader(io.StringIO(content, newline=""))) or [[]]
+    header, *lines = list(filter(None, csv.reader(io.StringIO(content, newline="")))) or [[]]
     if not set(HEADER_NAMES) <= set(header):
         return None
     return [
         {"file_id": file_id}
         | {key.lower(): parsed(fields.get(key, ""), RECORD[key.lower()]) for key in HEADER_NAMES}
-        for fields in (dict(zip(header, line)) for line in lines if line)
+        for fields in (dict(zip(header, line)) for line in lines)
     ]
 
 
@@ -89,6 +92,7 @@ def test_awkward_files_are_loaded_or_refused(spark, tmp_path):
         HEADER,
         HEADER.lower().replace("price", "cost") + "\n" + "," * 30_000,
         "",
+        f'\n\r\n{HEADER}\r\n"\r",7,,"abc\r"\r\n8,,,,"last\r"\n9{",x" * 21_000}\n10,,,5" rims,a\n',
     ]
     (tmp_path / "in box").mkdir()
     for number, content in enumerate(contents):
@@ -97,6 +101,9 @@ def test_awkward_files_are_loaded_or_refused(spark, tmp_path):
     loaded = ingest_files(spark, str(tmp_path / "in box"), str(tmp_path / "out"))
     expected = [r for number, text in enumerate(contents) for r in records_of(number, text) or ()]
     assert_same_rows(loaded, arrow_table(expected, RECORD))
+    watch_deliveries(spark, str(tmp_path / "in box"), str(tmp_path / "live"))
+    streamed = store.read_table(spark, str(tmp_path / "live" / "listings"))
+    assert_same_rows(streamed.drop("file_path"), loaded)
     refused = store.read_table(spark, str(tmp_path / "out" / "refused_files")).collect()
     assert {row.file_id: row.missing_columns for row in refused} == {
         4: "VIN, price",
@@ -118,9 +125,25 @@ def test_any_text_survives_in_any_position_and_dialect(spark, tmp_path):
     assert_same_rows(loaded, arrow_table(expected, RECORD))
 
 
-def test_a_missing_folder_is_reported(spark, tmp_path):
+def test_a_folder_check_reads_no_further_than_each_header(spark, tmp_path):
+    # This archive is cut short on purpose, so reading it to its end would fail.
+    packed = gzip.compress(f"\n{HEADER}\n".encode() + random.Random(1).randbytes(2_000_000))
+    (tmp_path / "ads_1.gz").write_bytes(packed[:1_000_000])
+    (tmp_path / "ads_2.csv").write_text(csv_text([], quoting=csv.QUOTE_ALL))
+    (tmp_path / "ads_3.csv").write_text(HEADER.replace("VIN", "vin,Zip,vin"))
+
+    layouts = sorted(check_deliveries(spark, str(tmp_path), str(tmp_path / "_out")).collect())
+    assert [(*row[:2], *row[3:]) for row in layouts] == [
+        (1, 2, 21, "", "", True),
+        (3, 1, 23, "VIN", "Zip, vin", False),
+    ]
+    assert [row.file_id for row in store.read_table(spark, str(tmp_path / "_out")).collect()] == [3]
+
+
+@pytest.mark.parametrize("job", [ingest_files, check_deliveries])
+def test_a_missing_folder_is_reported(spark, tmp_path, job):
     with pytest.raises(MissingInputError, match="absent"):
-        ingest_files(spark, str(tmp_path / "absent"), str(tmp_path / "out"))
+        job(spark, str(tmp_path / "absent"), str(tmp_path / "out"))
 
 
 def test_a_single_file_can_stand_for_the_raw_table(spark, tmp_path):

@@ -10,15 +10,15 @@ from pyspark.errors import StreamingQueryException
 
 from forecourt.plans.inputs import stored_splits
 from forecourt.plans.signals import calibrate_medians
-from forecourt.session import default_settings
 from forecourt.sources import store
 from forecourt.sources.listing_csv import HEADER_NAMES
+from forecourt.sources.schemas import POSTING_DATE, SCORED_LISTING
 from forecourt.streaming import coverage, deliveries, feed
 from forecourt.streaming.runner import Pace
 from tests.compare import assert_same_rows, defined_result
-from tests.made_up import ad, csv_text
+from tests.made_up import ad, at, csv_text, write
 
-ONE_FILE = Pace(files_per_batch=1)
+ONE_FILE = Pace(files_per_batch=1, state_partitions=3)
 
 
 def deliver(folder: Path, archive: str, part: int) -> None:
@@ -120,14 +120,31 @@ def test_scores_and_dates_meet_whichever_comes_first(spark, hostile_dir, tmp_pat
     assert_same_rows(start(), defined_result("stream_coverage_monitor", hostile_dir))
 
 
-@pytest.fixture
-def short_file_log(spark):
-    """Have Spark fold its log of files into one entry at every second batch, not every tenth."""
-    with default_settings(spark, {"spark.sql.streaming.fileSource.log.compactInterval": "2"}):
-        yield
+def test_a_coverage_batch_opens_only_the_ranges_of_ids_that_it_touches(spark, tmp_path, monkeypatch):
+    opened, pair_up = spark.sparkContext.accumulator(0), coverage._pair_up
+
+    def counting(key, frames, state):
+        opened.add(len(state.get[0]) if state.exists else 0)
+        yield from pair_up(key, frames, state)
+
+    monkeypatch.setattr(coverage, "_pair_up", counting)
+    calibration = write(tmp_path / "calibration.parquet", [ad(0, prediction=9e3)], SCORED_LISTING)
+    scores, dates, output = (str(tmp_path / name) for name in ("scores", "dates", "out"))
+    bytes_opened = []
+    # Each batch brings ten times more new ids than the one before, and a date for the very first id.
+    for batch in range(3):
+        ids = (n * coverage.IDS_PER_RANGE for n in range(10**batch, 2 * 10**batch))
+        write(Path(scores, f"{batch}.parquet"), (ad(n, prediction=9e3) for n in ids), SCORED_LISTING)
+        late = {"id": coverage.IDS_PER_RANGE, "posting_date": at(batch)}
+        write(Path(dates, f"{batch}.parquet"), [late], POSTING_DATE)
+        result = coverage.monitor_coverage(spark, scores, calibration, dates, output, ONE_FILE)
+        bytes_opened.append(opened.value - sum(bytes_opened))
+
+    assert bytes_opened[2] == bytes_opened[1] > 0
+    assert [row.listing_count for row in result.collect()] == [3]
+    assert len(list(Path(output).glob("checkpoint/state/0/[0-9]*"))) == ONE_FILE.state_partitions
 
 
-@pytest.mark.usefixtures("short_file_log")
 def test_each_delivered_file_is_loaded_once(spark, tmp_path, crash):
     inbox, output = tmp_path / "in box", tmp_path / "out"
 

@@ -76,6 +76,15 @@ def test_rows_added_to_a_finished_period_are_applied(spark, paths, tmp_path):
     assert essentials(updates.merge_updates(spark, *paths)) == MERGED[:-1]
 
 
+def test_two_feeds_of_equal_size_in_one_period_both_apply(spark, paths, tmp_path):
+    crawl, _, output = paths
+    for number, price in ((3, 7_000.0), (5, 8_000.0)):
+        edit = update(number, "edit", 200, 200, ad(number, price=price))
+        feed = write(tmp_path / f"feed{number}.parquet", [edit], LISTING_UPDATE)
+        clean = updates.merge_updates(spark, crawl, feed, output)
+    assert essentials(clean.where("id IN (3, 5)")) == [(3, 7_000.0, False), (5, 8_000.0, False)]
+
+
 def test_later_runs_patch_the_clean_table_into_the_full_result(spark, hostile_dir, tmp_path):
     feed = pq.read_table(f"{hostile_dir}/listing_updates.parquet").to_pylist()
     paths = f"{hostile_dir}/listings.parquet", str(tmp_path / "feed"), str(tmp_path / "out")
