@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from forecourt.functions.numbers import great_circle_km, nan_to_null
+from forecourt.functions.numbers import great_circle_km, nan_to_null, whole_digits
 from forecourt.functions.sql import first_label, literal, struct
 from forecourt.functions.text import dollar_amounts, is_blank, letters_and_digits
 from forecourt.listings.features import POSTING_DAY, VEHICLE_AGE
@@ -24,7 +24,6 @@ _ODOMETER_ANOMALIES = {
     "too_high": "odometer > 5 * typical_odometer + 50000",
 }
 _MARKET = ("state", "region")
-_WHOLE_DOLLARS = "DECIMAL(38, 0)"
 
 
 def location_validity(listings: DataFrame, max_km: float = MAX_MARKET_DISTANCE_KM) -> DataFrame:
@@ -70,14 +69,14 @@ def price_leaks(raw: DataFrame) -> DataFrame:
         price=nan_to_null("price"),
         amounts=dollar_amounts("description"),
     )
-    whole_price = f"try_cast(price - pmod(price, 1) AS {_WHOLE_DOLLARS})"
-    is_price = f"try_cast(replace(amount, ',') AS {_WHOLE_DOLLARS}) = {whole_price}"
+    digits = "regexp_replace(replace(amount, ','), '^0+(?=.)', '')"
+    quoted_digits = f"transform(amounts, amount -> {digits})"
     return project(
         quoting,
         "id",
         "price",
         amount_count="size(amounts)",
-        leaks_price=f"exists(amounts, amount -> ({is_price}) IS TRUE)",
+        leaks_price=f"array_contains({quoted_digits}, {whole_digits('price')}) IS TRUE",
     )
 
 

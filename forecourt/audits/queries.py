@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from forecourt.audits import drift, fields, reposts
-from forecourt.plans.inputs import split_ads, valid_ads
+from forecourt.audits import drift, fields, lookalikes, reposts
+from forecourt.plans.inputs import narrow_split_ads, split_ads, valid_ads
 from forecourt.sources.tables import load_raw_listings
 
 
@@ -27,6 +27,11 @@ def repost_leakage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return reposts.repost_leakage(split_ads(spark, data_dir), load_raw_listings(spark, data_dir))
 
 
+def lookalike_reposts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ads that nearly repeat an earlier ad's vehicle, mileage and price."""
+    return lookalikes.lookalike_reposts(valid_ads(spark, data_dir))
+
+
 def reused_photo_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The photos that stand on ads with different VINs or in different states."""
     return reposts.reused_photos(load_raw_listings(spark, data_dir))
@@ -64,4 +69,4 @@ def category_frequency_shift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def numeric_distribution_shift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the distributions of price and odometer move from train to the later splits."""
-    return drift.distribution_shift(split_ads(spark, data_dir))
+    return drift.distribution_shift(narrow_split_ads(spark, data_dir, ["odometer"]))

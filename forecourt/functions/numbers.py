@@ -19,6 +19,27 @@ def nan_to_null(value: str) -> str:
     return f"nanvl({value}, double(NULL))"
 
 
+def whole_digits(value: str) -> str:
+    """The exact decimal digits of a double rounded down; null unless it is finite and not negative.
+
+    Casts and formats round a large double to 17 digits. Here its leading bits are doubled as often
+    as it takes, in limbs of 18 digits; a doubled limb is even, so a carry never runs on.
+    """
+    base, limbs = 10**18, 18
+    doublings = f"(int(log2({value})) - 55)"
+    start = f"array_append(array_repeat(0L, {limbs - 1}), bigint({value} / pow(2, {doublings})))"
+    doubled = f"2 * limb % {base} + coalesce(2 * get(limbs, place + 1) DIV {base}, 0)"
+    exact = (
+        f"aggregate(sequence(1, {doublings}), {start},"
+        f" (limbs, turn) -> transform(limbs, (limb, place) -> {doubled}))"
+    )
+    spelled = f"array_join(transform({exact}, limb -> lpad(string(limb), 18, '0')), '')"
+    return (
+        f"CASE WHEN {value} < 0 THEN NULL WHEN {value} < 1e18 THEN string(bigint({value}))"
+        f" WHEN {is_finite(value)} THEN trim(LEADING '0' FROM {spelled}) END"
+    )
+
+
 def magnitude_bucket(value: str) -> str:
     """A whole number that never falls as the value rises; a bucket is about 0.2% wide.
 

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from forecourt.market import charts, sketches, summaries
+from forecourt.market import charts, depreciation, sketches, summaries
 from forecourt.plans import market, updates
 from forecourt.plans.inputs import stored_clean_table, valid_ads
 from forecourt.sources.scratch import scratch_path
@@ -67,6 +67,11 @@ def mix_adjusted_state_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     return summaries.mix_adjusted_state_prices(valid_ads(spark, data_dir))
 
 
+def depreciation_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each common model's price when new, and the shares kept per year and per 10,000 miles."""
+    return depreciation.depreciation_rates(valid_ads(spark, data_dir))
+
+
 def refresh_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored daily summary before and after it was refreshed for the feed of changes."""
     ledger_path, summary_path = scratch_path(spark, "ledger"), scratch_path(spark, "daily")
