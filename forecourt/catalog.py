@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from forecourt.audits import queries as audit_queries
 from forecourt.listings import queries as listing_queries
 from forecourt.market import queries as market_queries
-from forecourt.plans import full_run, market, models, preparation, signals, updates
+from forecourt.plans import full_run, market, models, preparation, serving, signals, updates
 from forecourt.pricing import queries as pricing_queries
 from forecourt.signals import queries as signal_queries
 from forecourt.streaming import coverage, deliveries, feed
@@ -30,6 +30,7 @@ QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
 
 JOBS: dict[str, Callable[..., DataFrame]] = {
     "run": full_run.run_all,
+    "check-deliveries": preparation.check_deliveries,
     "ingest": preparation.ingest_files,
     "summarise-raw": preparation.summarise_raw,
     "validate": preparation.validate,
@@ -42,6 +43,8 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     "fit-ridge": models.fit_ridge,
     "evaluate-baselines": models.evaluate_baselines,
     "select-model": models.select_model,
+    "fit-boosted": models.fit_boosted,
+    "learn-descriptions": models.learn_descriptions,
     "predict-test": models.predict_test,
     "evaluate-model": models.evaluate_model,
     "calibrate-model": signals.calibrate_model,
@@ -50,6 +53,9 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     "label-test-ads": signals.label_test_ads,
     "analyse-opportunities": signals.analyse_opportunities,
     "export-opportunities": signals.export_opportunities,
+    "publish-extracts": serving.publish_extracts,
+    "price-ads": serving.price_ads,
+    "retrain": serving.retrain_and_promote,
     "merge-updates": updates.merge_updates,
     "refresh-daily-summary": updates.refresh_daily_summary,
     "watch-deliveries": deliveries.watch_deliveries,

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from forecourt.listings.features import MODEL_SOURCE_COLUMNS
 from forecourt.listings.splits import Splits
 from forecourt.plans import models
 from forecourt.plans.inputs import split_ads, stored_splits, valid_ads
@@ -9,7 +10,7 @@ from forecourt.plans.preparation import read_splits
 from forecourt.pricing import evaluation, medians, priors, ridge, specialists
 from forecourt.pricing.boosting import train_together
 from forecourt.pricing.medians import SegmentMedians, with_age_band
-from forecourt.pricing.selection import CANDIDATES
+from forecourt.pricing.selection import CANDIDATES, compare_losses
 from forecourt.sources import files, store
 from forecourt.sources.scratch import scratch_path
 
@@ -116,6 +117,19 @@ def boosting_learning_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     return training.learning_curve()
 
 
+def boosted_loss_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Boosted trees trained for the absolute and for the squared error, side by side."""
+    return compare_losses(_splits(spark, data_dir))
+
+
+def description_price_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every test ad priced by the selected boosted model, and again with its description."""
+    splits_path = stored_splits(spark, data_dir, (*MODEL_SOURCE_COLUMNS, "description"))
+    model_path = scratch_path(spark, "model")
+    models.select_model(spark, splits_path, model_path)
+    return models.learn_descriptions(spark, splits_path, model_path, scratch_path(spark, "words"))
+
+
 def specialist_price_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Separate models for classic, luxury and rare vehicles, compared with the single model."""
     splits = _splits(spark, data_dir)

@@ -6,7 +6,7 @@ from typing import NamedTuple, Self
 
 from pyspark.sql import DataFrame, SparkSession
 
-from forecourt.errors import DataCheckError
+from forecourt.errors import DataCheckError, MissingInputError
 from forecourt.functions.numbers import is_finite
 from forecourt.functions.sql import literal, literals
 from forecourt.listings.splits import CONFORMAL, PROPER_TRAINING, conformal_split
@@ -64,6 +64,12 @@ class Calibration:
         """The quantile of each level."""
         return dict(zip(self.levels, self.quantiles))
 
+    def half_width(self, level: int) -> float:
+        """The quantile of one level; fails clearly if the model was not calibrated for it."""
+        if level not in self.levels:
+            raise MissingInputError(f"The model has no quantile for the {level}% interval.")
+        return self.half_widths[level]
+
     def as_table(self, spark: SparkSession) -> DataFrame:
         """One row per level."""
         return local_table(

@@ -53,50 +53,36 @@ LABELLED_LISTING = {
 _MATCH_PROBLEMS = {
     "repeated_score": "scored_rows > 1",
     "repeated_date": "date_rows > 1",
-    "missing_date": "scored_rows = 1 AND known_dates = 0",
+    "missing_date": "scored_rows = 1 AND posting_date IS NULL",
 }
 
 
 def match_problems(scored: DataFrame, dates: DataFrame) -> DataFrame:
     """The ids that keep scores and posting dates from matching one to one."""
-    sightings = project(scored, "id", is_score="true", has_date="false").union(
-        project(dates, "id", is_score="false", has_date="posting_date IS NOT NULL")
-    )
-    per_id = aggregate(
-        sightings,
-        ["id"],
-        scored_rows="count_if(is_score)",
-        date_rows="count_if(NOT is_score)",
-        known_dates="count_if(has_date)",
-    )
-    judged = project(per_id, "id", "scored_rows", "date_rows", problem=first_label(_MATCH_PROBLEMS))
-    return judged.where("problem IS NOT NULL")
+    return _verdicts(scored, dates).where("problem IS NOT NULL").drop("posting_date")
 
 
-def match_dates(scored: DataFrame, dates: DataFrame) -> DataFrame:
-    """The usable scored ads whose id stands once in each table, with their ``posting_date``.
+def with_verdicts(scored: DataFrame, dates: DataFrame) -> DataFrame:
+    """Add to each scored row its ``posting_date`` and, if it cannot be analysed, the ``problem``.
 
-    Each side is reduced to one row per id before the join, so a flood of one id multiplies nothing.
-    That also leaves both sides partitioned by id, so the join needs no shuffle or broadcast.
+    Both tables are reduced to one verdict per id first, so a flood of one id multiplies nothing.
     """
     require_columns(scored, SCORED_LISTING, "the scored listings")
     require_columns(dates, POSTING_DATE, "the posting dates")
-    fields = (name for name in scored.columns if name not in POSTING_DATE)
-    sole_values = {name: f"any_value({quoted(name)})" for name in fields}
-    ads = aggregate(scored, ["id"], copies="count(*)", **sole_values)
-    times = aggregate(dates, ["id"], copies="count(*)", posting_date="max(posting_date)")
-    return (
-        project(times.where("copies = 1 AND posting_date IS NOT NULL"), *POSTING_DATE)
-        .join(ads.where("copies = 1").drop("copies").hint("merge"), "id")
-        .where(IS_SCORED)
-    )
+    verdicts, taken = _verdicts(scored, dates), ["posting_date", "problem"]
+    judged = lookup(scored.drop(*taken), verdicts, ["id"], taken, demand="scored_rows")
+    return derive(judged, problem=f"coalesce(problem, if({IS_SCORED}, NULL, 'unusable_score'))")
 
 
-def left_out(scored: DataFrame, problems: DataFrame) -> DataFrame:
-    """The scored rows that :func:`match_dates` drops, each with its ``problem``."""
-    judged = lookup(scored, problems, ["id"], ["problem"], demand="scored_rows")
-    named = derive(judged, problem=f"coalesce(problem, if({IS_SCORED}, NULL, 'unusable_score'))")
-    return named.where("problem IS NOT NULL")
+def without_problems(judged: DataFrame) -> DataFrame:
+    """The rows of :func:`with_verdicts` that can be analysed."""
+    return judged.where("problem IS NULL").drop("problem")
+
+
+def match_dates(scored: DataFrame, dates: DataFrame) -> DataFrame:
+    """The usable scored ads whose id stands once in each table, with their ``posting_date``."""
+    fields = (quoted(name) for name in scored.columns if name not in POSTING_DATE)
+    return project(without_problems(with_verdicts(scored, dates)), *POSTING_DATE, *fields)
 
 
 def repeated_ids(ads: DataFrame) -> DataFrame:
@@ -169,3 +155,17 @@ def rank_manufacturers(labelled: DataFrame) -> DataFrame:
         underpriced_rate=f"count_if({IS_UNDERPRICED}) / count(*)",
     )
     return with_descending_rank(materialize(makers), "underpriced_count", "signal_rank")
+
+
+def _verdicts(scored: DataFrame, dates: DataFrame) -> DataFrame:
+    sightings = project(scored, "id", is_score="true").unionByName(
+        project(dates, *POSTING_DATE, is_score="false"), allowMissingColumns=True
+    )
+    per_id = aggregate(
+        sightings,
+        ["id"],
+        scored_rows="count_if(is_score)",
+        date_rows="count_if(NOT is_score)",
+        posting_date="max(posting_date)",
+    )
+    return derive(per_id, problem=first_label(_MATCH_PROBLEMS))

@@ -2,16 +2,17 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from forecourt.listings.features import MODEL_SOURCE_COLUMNS
 from forecourt.operators.frames import project
-from forecourt.plans import full_run, signals
-from forecourt.plans.inputs import narrow_split_ads, split_ads, stored_splits
+from forecourt.plans import full_run, serving, signals, updates
+from forecourt.plans.inputs import narrow_split_ads, split_ads, stored_clean_table, stored_splits
 from forecourt.plans.preparation import read_splits
 from forecourt.pricing.boosting import BoostedTrees
 from forecourt.pricing.medians import SOURCE_COLUMNS, SegmentMedians
 from forecourt.signals import adaptive, conformal, coverage, dashboard, evidence, opportunities
 from forecourt.signals.conformal import IS_SCORED, CalibratedModel, Calibration
 from forecourt.signals.ranges import PriceRangeModel
-from forecourt.sources import store
+from forecourt.sources import files, store
 from forecourt.sources.scratch import materialize, scratch_path
 from forecourt.sources.tables import load_raw_listings, load_table, table_path
 
@@ -192,6 +193,38 @@ def full_pricing_run(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def price_uncleaned_ads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A price and a 90% range for every ad of the update feed, valid or not, as it was typed."""
+    model_path = _model_in_service(spark, stored_splits(spark, data_dir))
+    feed_path = table_path(data_dir, "listing_updates")
+    return serving.price_ads(spark, model_path, feed_path, scratch_path(spark, "priced"))
+
+
+def retrain_and_promote(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The model of the crawl against one retrained after the updates, and which is in service."""
+    splits_path = stored_splits(spark, data_dir, (*MODEL_SOURCE_COLUMNS, "vin"))
+    model_path, merged_path = _model_in_service(spark, splits_path), scratch_path(spark, "merged")
+    tables = (table_path(data_dir, name) for name in ("listings", "listing_updates"))
+    updates.merge_updates(spark, *tables, merged_path)
+    clean_path, output_path = files.join(merged_path, "clean"), scratch_path(spark, "retrained")
+    return serving.retrain_and_promote(spark, model_path, splits_path, clean_path, output_path)
+
+
+def publish_dashboard_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a plain CSV reader finds in each column of the two exported dashboard extracts."""
+    labelled_path = scratch_path(spark, "labelled")
+    store.publish_table(_labelled(spark, data_dir), labelled_path)
+    folders = (scratch_path(spark, name) for name in ("market", "opportunity"))
+    clean_path = stored_clean_table(spark, data_dir)
+    return serving.publish_extracts(spark, clean_path, labelled_path, *folders)
+
+
+def _model_in_service(spark: SparkSession, splits_path: str) -> str:
+    model_path, train = scratch_path(spark, "model"), read_splits(spark, splits_path).train
+    CalibratedModel.fit(BoostedTrees(signals.INTERVAL_BOOSTER), train).save(spark, model_path)
+    return model_path
+
+
 def _calibration(spark: SparkSession, data_dir: str) -> Calibration:
     return conformal.calibrate(load_table(spark, data_dir, "calibration_scores"))
 
