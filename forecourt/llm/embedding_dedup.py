@@ -1,10 +1,14 @@
 """Near-duplicate embeddings, by a pigeonhole join over low-dimensional subspaces.
 
-Equal vectors are counted and joined as one. In each subspace, a grid brings together the points that
-may lie within the distance budget; see :mod:`forecourt.llm.subspaces`. A task range-joins the points
-of one cell and verifies its candidates by their exact cosine. A pair counts only in the first
-subspace that finds it, so the union of the candidates needs no shuffle of pairs: a task returns only
-a count and a root per linked point. No link is missed.
+Equal vectors are counted and joined as one. In each subspace, a grid brings together the points
+that may lie within the distance budget; see :mod:`forecourt.llm.subspaces`. A task range-joins the
+points of one cell and verifies its candidates by their exact cosine. A pair counts only in the
+first subspace that finds it, so the union of the candidates needs no shuffle of pairs: a task
+returns only a count and a root per linked point. No link is missed.
+
+A flood of nearly equal vectors would still be compared pair by pair. But all points within half the
+linking angle of one centre link with each other, so such *cliques* are counted rather than
+compared.
 """
 
 from collections.abc import Iterator
@@ -16,18 +20,21 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from forecourt.llm.subspaces import Subspaces
-from forecourt.llm.tables import attach, fingerprint, store, tiles_of
+from forecourt.llm.tables import attach, fingerprint, store
 from forecourt.llm.tasks import Batches, as_lists, map_batches, offsets_of
+from forecourt.llm.tiles import in_tiles, with_block_counts
 from forecourt.llm.union_find import components, unite
 from forecourt.operators.frames import aggregate, derive, project, require_columns
 
-# Grids are made fine enough for this many points to be at home in an average cell. A cell that has
-# more than so many points, visitors included, is cut into chunks which meet two at a time.
+# Grids are made fine enough for this many points to be at home in an average cell. A cell whose
+# vectors, visitors included, have more than so many components is compared in several tiles.
 CELL_POINTS = 16_384
-CHUNK_POINTS = 32_768
+BLOCK_COMPONENTS = 2**21
+
+# Centres of cliques are sought among so many points. They decide the cost, and never a link.
+_SCOUTED_POINTS = 2_000
+_CLIQUE_SIGHTINGS = 8
 
-# Chunks of longer vectors than this have correspondingly fewer points.
-_CHUNK_DIMENSIONS = 64
 _FEWEST_HALVINGS = 2
 _STAYS_PER_SLICE = 2**18
 _STRIP = 32
@@ -48,8 +55,8 @@ def link_embeddings(embeddings: DataFrame, threshold: float = 0.9, width: int =
             yield fewer candidates.
 
     Returns:
-        Per row its ``vec_id``, ``n_links`` to other rows, ``component_id`` (the lowest id that links
-        lead to, its own included), and ``kept``: whether that is its own.
+        Per row its ``vec_id``, ``n_links`` to other rows, ``component_id`` (the lowest id that
+        links lead to, its own included), and ``kept``: whether that is its own.
     """
     require_columns(embeddings, ["vec_id", "embedding"], "the embeddings")
     if not 0 < threshold <= 1 or width < 1:
@@ -59,7 +66,7 @@ def link_embeddings(embeddings: DataFrame, threshold: float = 0.9, width: int =
     usable = "forall(embedding, x -> abs(x) < double('inf')) AND exists(embedding, x -> x != 0)"
     rows = project(embeddings, "vec_id", "embedding", usable=usable, **fingerprint("embedding"))
     points = _points(rows.where("usable"), geometry)
-    found = store(_join_cells(points, geometry))
+    found = store(_join_cells(points, geometry).unionByName(_clique_links(points)))
 
     degrees = aggregate(found, ["node"], links="sum(links)")
     labels = components(project(found, a="node", b="root"))
@@ -86,44 +93,67 @@ def link_embeddings(embeddings: DataFrame, threshold: float = 0.9, width: int =
 
 
 def _points(rows: DataFrame, geometry: partial[Subspaces]) -> DataFrame:
-    """One ``node`` per distinct vector, with its rotated ``code`` and its ``stays`` in cells."""
+    """One ``node`` per distinct vector, with its ``code``, its ``stays`` and its ``clique``."""
     distinct = aggregate(rows, [*_IDENTITY, "embedding"], first_id="min(vec_id)", copies="count(*)")
     numbered = store(
         derive(distinct, node="monotonically_increasing_id()", dimensions="size(embedding)")
     )
     halvings = max((numbered.count() // CELL_POINTS).bit_length(), _FEWEST_HALVINGS)
+    scouted = numbered.orderBy(*_IDENTITY).limit(_SCOUTED_POINTS).toArrow()
+    centres = {
+        size: geometry(size).clique_centres(_vectors(alike["embedding"]), _CLIQUE_SIGHTINGS)
+        for size, alike in _by_length(scouted)
+    }
 
     def place(batches: Batches) -> Batches:
         for batch in batches:
-            for dimensions in pc.unique(batch["dimensions"]):
-                alike = batch.filter(pc.equal(batch["dimensions"], dimensions))
-                spaces = geometry(dimensions.as_py())
+            for size, alike in _by_length(batch):
+                spaces = geometry(size)
                 step = max(_STAYS_PER_SLICE // len(spaces) >> halvings, 1)
                 for start in range(0, len(alike), step):
-                    yield _with_stays(alike[start : start + step], spaces, halvings)
+                    yield _placed(alike[start : start + step], spaces, halvings, centres[size])
+
+    schema = (
+        f"{numbered.schema.toDDL()}, code array<smallint>,"
+        " stays array<struct<subspace: int, cell: long, at_home: boolean>>, clique long"
+    )
+    return store(map_batches(numbered, place, schema))
 
-    added = "code array<smallint>, stays array<struct<subspace: int, cell: long, at_home: boolean>>"
-    return store(map_batches(numbered, place, f"{numbered.schema.toDDL()}, {added}"))
 
+def _by_length[Points: (pa.Table, pa.RecordBatch)](points: Points) -> Iterator[tuple[int, Points]]:
+    for size in pc.unique(points["dimensions"]):
+        yield size.as_py(), points.filter(pc.equal(points["dimensions"], size))
 
-def _with_stays(points: pa.RecordBatch, spaces: Subspaces, halvings: int) -> pa.RecordBatch:
-    codes = spaces.encode(_vectors(points["embedding"]))
+
+def _placed(
+    points: pa.RecordBatch, spaces: Subspaces, halvings: int, centres: np.ndarray
+) -> pa.RecordBatch:
+    vectors = _vectors(points["embedding"])
+    codes, within = spaces.encode(vectors), spaces.in_cliques(vectors, centres)
+    cliques = pa.array((within.cumsum(axis=1) == 0).sum(axis=1), mask=~within.any(axis=1))
     by_subspace = [spaces.cells(codes, number, halvings) for number in range(len(spaces))]
     rows, cells, at_home = map(np.concatenate, zip(*by_subspace))
     numbers = np.arange(len(spaces), dtype=np.int32).repeat([len(s[0]) for s in by_subspace])
     stays = pa.StructArray.from_arrays([numbers, cells, at_home], ["subspace", "cell", "at_home"])
     by_point = pa.ListArray.from_arrays(offsets_of(np.bincount(rows)), stays.take(rows.argsort()))
-    return points.append_column("code", as_lists(codes)).append_column("stays", by_point)
+    added = {"code": as_lists(codes), "stays": by_point, "clique": cliques}
+    return pa.record_batch(dict(zip(points.column_names, points.columns)) | added)
+
+
+def _clique_links(points: DataFrame) -> DataFrame:
+    """The ``links`` that each ``node`` of a clique has within it, and the clique's ``root``."""
+    keys = ["dimensions", "clique"]
+    members = points.where("clique IS NOT NULL").select("node", "copies", *keys)
+    cliques = aggregate(members, keys, root="min(node)", total="sum(copies)")
+    linked = project(attach(members, store(cliques), keys), "node", "root", links="total - copies")
+    return linked.where("links > 0")
 
 
 def _join_cells(points: DataFrame, geometry: partial[Subspaces]) -> DataFrame:
-    """Per tile of each cell, the ``links`` that a ``node`` has there and a ``root`` they lead to."""
-    stays = points.selectExpr("node", "copies", "dimensions", "embedding", "code", "inline(stays)")
-    load = f"count(*) * greatest(dimensions / {_CHUNK_DIMENSIONS}, 1)"
-    sizes = aggregate(stays, _CELL, chunks=f"ceil({load} / {CHUNK_POINTS})", stays="count(*)")
-    counted = attach(stays, store(sizes), _CELL, demand="stays")
-    chunked = derive(counted, chunk="pmod(xxhash64(node), chunks)")
-    tiles = chunked.selectExpr("*", f"inline({tiles_of('chunk', 'chunks')})").drop("chunks")
+    """Per tile of each cell, the ``links`` that a ``node`` has there and a ``root`` of them."""
+    loaded = derive(points, settled="clique", load="dimensions")
+    stays = loaded.selectExpr("*", "inline(stays)").drop("stays", "clique", "first_id", *_IDENTITY)
+    tiles = in_tiles(with_block_counts(stays, _CELL, BLOCK_COMPONENTS)).select("*", "tile.*")
 
     def join(key: tuple[pa.Scalar, ...], tile: pa.Table) -> pa.Table:
         dimensions, subspace, _, low, high = (part.as_py() for part in key)
@@ -137,15 +167,17 @@ def _join_cells(points: DataFrame, geometry: partial[Subspaces]) -> DataFrame:
             roots = unite(roots, hosts[a], others[b])
         return pa.table({"node": nodes, "root": nodes[roots], "links": links}).filter(links > 0)
 
-    return tiles.groupBy(*_CELL, "low", "high").applyInArrow(join, "node long, root long, links long")
+    grouped = tiles.drop("tile", "load").groupBy(*_CELL, "low", "high")
+    return grouped.applyInArrow(join, "node long, root long, links long")
 
 
 def _links(
-    tile: pa.Table, spaces: Subspaces, subspace: int, across_chunks: bool
+    tile: pa.Table, spaces: Subspaces, subspace: int, across_blocks: bool
 ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """Strips of the points at home, which come first, with later points and their new links."""
     codes, vectors = _matrix(tile["code"]), _vectors(tile["embedding"])
-    norms, chunks = np.linalg.norm(vectors, axis=1), tile["chunk"].to_numpy()
+    norms, blocks = np.linalg.norm(vectors, axis=1), tile["block"].to_numpy()
+    cliques = pc.coalesce(tile["settled"], -1 - np.arange(len(tile))).to_numpy()
     left, right = spaces.range_factors(codes, subspace)
     at_home = pc.sum(tile["at_home"]).as_py()
 
@@ -153,12 +185,13 @@ def _links(
         hosts = np.arange(start, min(start + _STRIP, at_home))
         close = left[hosts] @ right[:, start:] >= 0
         close[:, : len(hosts)] &= hosts[:, None] < hosts
-        if across_chunks:
-            close &= chunks[hosts, None] != chunks[start:]
+        if across_blocks:
+            close &= blocks[hosts, None] != blocks[start:]
         others = np.flatnonzero(close.any(axis=0)) + start
 
         cosines = vectors[hosts] @ vectors[others].T / (norms[hosts, None] * norms[others])
         linked = close[:, others - start] & (cosines >= spaces.threshold)
+        linked &= cliques[hosts, None] != cliques[others]
         for earlier in range(subspace + 1):
             involved = linked.any(axis=0)
             others, linked = others[involved], linked[:, involved]

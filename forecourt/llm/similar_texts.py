@@ -6,8 +6,9 @@ sent there once, and a task compares the pool's texts exactly and returns a span
 
 A pool too large for one block is dealt into blocks twice, in different ways. The blocks overlap, so
 a dense group of any size becomes one component at linear cost. Only the texts that then remain
-outside their pool's largest component meet the rest of the pool, block against block. Every pair
-that shares a bucket is therefore either compared or already connected.
+outside their pool's largest component meet the rest of the pool, block against block. Where those
+are many, as when different texts quote one long passage, a count of their shingles first rules out
+the ones with too much of their own. So no pair that shares a bucket is left undecided.
 """
 
 from collections.abc import Callable, Sequence
@@ -19,8 +20,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from forecourt.functions.sql import literal
 from forecourt.llm.shingles import Bags, odd_constants, run_starts, scramble
-from forecourt.llm.tables import attach, fingerprint, store, tiles_of
+from forecourt.llm.tables import attach, fingerprint, store
 from forecourt.llm.tasks import (
     READABLE_TEXT,
     Batches,
@@ -28,14 +30,18 @@ from forecourt.llm.tasks import (
     as_lists,
     map_batches,
     offsets_of,
+    sliced,
     slices,
 )
+from forecourt.llm.tiles import in_tiles, with_block_counts
 from forecourt.llm.union_find import components, unite
 from forecourt.operators.frames import aggregate, derive, project
 
 # A block holds about this much text and, however short they are, about this many texts.
 BLOCK_BYTES = 2**20
 BLOCK_TEXTS = 512
+# With more undecided blocks than this, counting their shingles is cheaper than comparing them.
+UNCOUNTED_BLOCKS = 8
 
 # A bucket is hot if it shows this often among one row in so many. Hot buckets lose no member: they
 # are only named by a broadcast, which is at most this long, instead of by a window.
@@ -96,7 +102,9 @@ def first_of_groups(units: DataFrame, likeness: Likeness) -> DataFrame:
     linked = candidates.select("node", *_IDENTITY).join(_link(candidates, likeness), "node")
 
     distinct = aggregate(sketches, _IDENTITY, own_first="min(place)", copies="count(*)")
-    grouped = store(distinct.join(linked, _IDENTITY, "left").where("copies > 1 OR node IS NOT NULL"))
+    grouped = store(
+        distinct.join(linked, _IDENTITY, "left").where("copies > 1 OR node IS NOT NULL")
+    )
     in_components = grouped.where("component IS NOT NULL")
     firsts = store(aggregate(in_components, ["component"], group_first="min(own_first)"))
     answers = project(
@@ -149,7 +157,9 @@ def _candidates(marked: DataFrame, pools: DataFrame) -> DataFrame:
 def _link(candidates: DataFrame, likeness: Likeness) -> DataFrame:
     """The ``component`` of each ``node`` that is similar to another one."""
     members = project(candidates, "node", "load", "text", pool="explode(pools)")
-    sizes = aggregate(members, ["pool"], blocks=_blocks("sum(load)"), texts="count(*)")
+    sizes = aggregate(
+        members, ["pool"], blocks=f"ceil(sum(load) / {BLOCK_BYTES})", texts="count(*)"
+    )
     crowded = store(sizes.where("blocks > 1"))
     members = attach(members, crowded, ["pool"], demand="texts")
 
@@ -158,34 +168,50 @@ def _link(candidates: DataFrame, likeness: Likeness) -> DataFrame:
     links = _verified_links(dealt, likeness)
     if crowded.isEmpty():
         return components(links)
-    undecided = _undecided_tiles(members.where("blocks IS NOT NULL"), components(links))
-    return components(links.union(_verified_links(undecided, likeness)))
-
-
-def _undecided_tiles(members: DataFrame, known: DataFrame) -> DataFrame:
-    """Have the texts outside a pool's largest component, its core, meet all texts of the pool."""
-    labelled = members.join(known, "node", "left")
-    labelled = store(derive(labelled, component="coalesce(component, node)"))
-    parts = aggregate(labelled, ["pool", "component"], load="sum(load)", texts="count(*)")
-    layouts = aggregate(
-        parts,
-        ["pool"],
-        core="max_by(component, load)",
-        inside=_blocks("max(load)"),
-        outside=_blocks("sum(load) - max(load)"),
-        texts="sum(texts)",
-    )
-    placed = derive(
-        attach(labelled, store(layouts), ["pool"], demand="texts").where("outside > 0"),
-        block="if(component = core, outside, 0)"
-        " + pmod(xxhash64(node), if(component = core, inside, outside))",
-        partners="if(component = core, outside, outside + inside)",
-    )
-    return derive(placed, tile=f"explode({tiles_of('block', 'partners')})")
+    undecided = _undecided(members.where("blocks IS NOT NULL"), components(links), likeness)
+    return components(links.union(_verified_links(in_tiles(undecided), likeness)))
+
 
+def _undecided(members: DataFrame, known: DataFrame, likeness: Likeness) -> DataFrame:
+    """The members of the pools in which a link between two known components is still possible."""
+    labelled = store(members.join(known.withColumnRenamed("component", "settled"), "node", "left"))
+    counted = with_block_counts(labelled, ["pool"], BLOCK_BYTES)
+    costly = counted.where(f"outside > {UNCOUNTED_BLOCKS}")
+    if costly.isEmpty():
+        return counted
+    remaining = labelled.join(_too_original(costly, likeness), ["node", "pool"], "left_anti")
+    return with_block_counts(store(remaining), ["pool"], BLOCK_BYTES)
+
+
+def _too_original(members: DataFrame, likeness: Likeness) -> DataFrame:
+    """The ``node`` and ``pool`` of texts that provably are similar to no text of that pool.
+
+    A text shares with any other at most the elements that it does not hold alone, and that other is
+    no smaller than the smallest of the pool. This bounds their similarity from above.
+    """
 
-def _blocks(load: str) -> str:
-    return f"ceil(({load}) / {BLOCK_BYTES})"
+    def list_holders(batches: Batches) -> Batches:
+        for batch in sliced(batches, _SLICE_BYTES):
+            bags = likeness.elements(batch["text"].to_pylist())
+            holdings = pa.table({"element": bags.items.view(np.int64), "owner": bags.owners()})
+            holdings = holdings.group_by(["element", "owner"], use_threads=False).aggregate([])
+            elements, owners = (column.to_numpy() for column in holdings)
+            sizes, nodes = np.bincount(owners), batch["node"].to_numpy()
+            yield pa.record_batch(
+                {"element": elements, "node": nodes[owners], "size": sizes[owners]}
+            )
+
+    texts = members.select("node", "text").dropDuplicates(["node"])
+    holdings = store(map_batches(texts, list_holders, "element long, node long, size long"))
+    holders = aggregate(holdings, ["element"], node="min(node)", holders="count(*)")
+    own = aggregate(holders.where("holders = 1"), ["node"], own="count(*)")
+    measured = holdings.select("node", "size").distinct().join(own, "node", "left")
+    seated = store(members.select("node", "pool").join(measured, "node"))
+
+    pools = store(aggregate(seated, ["pool"], smallest="min(size)", texts="count(*)"))
+    best_case = "(size - own) / greatest(smallest + own, size)"
+    bounded = attach(seated, pools, ["pool"], demand="texts")
+    return bounded.where(f"{best_case} < {literal(likeness.threshold)}").select("node", "pool")
 
 
 def _verified_links(members: DataFrame, likeness: Likeness) -> DataFrame:
@@ -213,7 +239,9 @@ def _spanning_links(tiles: pa.ListArray, likeness: Likeness) -> pa.RecordBatch:
     pairs = []
     for first, end in pairwise(offsets_of(tiles.value_lengths().to_numpy()).tolist()):
         span = slice(item_offsets[first], item_offsets[end])
-        similar = _jaccard(bags.items[span], owners[span] - first, end - first) >= likeness.threshold
+        similar = _jaccard(
+            bags.items[span], owners[span] - first, end - first
+        ) >= likeness.threshold
         pairs.append(np.add(similar.nonzero(), first))
     nodes = nodes.to_numpy()
     roots = nodes[unite(np.arange(len(nodes)), *np.hstack(pairs))]

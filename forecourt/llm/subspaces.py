@@ -33,8 +33,7 @@ class Subspaces:
 
     def encode(self, vectors: np.ndarray) -> np.ndarray:
         """The rounded coordinates of the vectors after normalising and rotating them."""
-        units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
-        return np.rint(units @ _rotation(self.dimensions) * _SCALE).astype(np.int16)
+        return np.rint(_units(vectors) @ _rotation(self.dimensions) * _SCALE).astype(np.int16)
 
     def block(self, codes: np.ndarray, number: int) -> tuple[np.ndarray, int]:
         """The coordinates of one block, and the squared distance that a pair may have in it."""
@@ -76,6 +75,21 @@ class Subspaces:
         goes = (cells == homes) | ((cells > homes) == upwards)
         return rows[goes], cells[goes], (cells == homes)[goes]
 
+    def in_cliques(self, vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
+        """Whether each vector is safely within half the linking angle of each centre."""
+        return _units(vectors) @ _units(centres).T >= np.sqrt((1 + self.threshold) / 2) + 1e-9
+
+    def clique_centres(self, vectors: np.ndarray, members: int) -> np.ndarray:
+        """The means of the cliques with at least so many of these vectors, the largest first."""
+        near, centres = self.in_cliques(vectors, vectors), []
+        sizes = near.sum(axis=1)
+        while sizes.max() >= members:
+            clique = np.flatnonzero(near[sizes.argmax()])
+            centres.append(_units(vectors[clique]).mean(axis=0))
+            sizes -= near[:, clique].sum(axis=1)
+            near[:, clique] = False
+        return np.reshape(centres, (-1, self.dimensions))
+
     def _edges(self, intervals: int) -> np.ndarray:
         """Cuts of an axis into intervals that a random unit vector is equally likely to fall in."""
         spread = NormalDist(0, _SCALE / self.dimensions**0.5)
@@ -83,6 +97,10 @@ class Subspaces:
         return np.array([-np.inf, *inner, np.inf])
 
 
+def _units(vectors: np.ndarray) -> np.ndarray:
+    return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+
+
 @lru_cache(maxsize=4)
 def _rotation(dimensions: int) -> np.ndarray:
     basis, triangle = np.linalg.qr(np.random.default_rng(0).normal(size=(dimensions, dimensions)))

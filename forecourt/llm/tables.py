@@ -87,12 +87,6 @@ def totals_in_drawn_order(rows: DataFrame, key: str, amount: str) -> DataFrame:
     return running_totals(rows, [key], "draw", bucket, [amount]).drop(f"{amount}_total")
 
 
-def tiles_of(block: str, partners: str) -> str:
-    """The pairs of blocks, lower number first, that a block forms with the first ``partners``."""
-    tile = struct(low=f"least({block}, other)", high=f"greatest({block}, other)")
-    return f"transform(sequence(0L, {partners} - 1), other -> {tile})"
-
-
 def _bytes(value: str, kind: DataType) -> str:
     """An expression for the memory that a value takes in one of Spark's rows."""
     if isinstance(kind, StructType):

@@ -19,7 +19,9 @@ def clusters(dimensions: int, count: int) -> np.ndarray:
     draw = np.random.default_rng(dimensions)
     centres = draw.normal(size=(count // 6, dimensions))
     noise = draw.normal(size=(count, dimensions)) * draw.uniform(0.2, 0.45, (count, 1))
-    return (centres[draw.integers(0, len(centres), count)] + noise) * draw.uniform(0.1, 9, (count, 1))
+    return (centres[draw.integers(0, len(centres), count)] + noise) * draw.uniform(
+        0.1, 9, (count, 1)
+    )
 
 
 def all_links(vectors: np.ndarray) -> np.ndarray:
@@ -45,7 +47,7 @@ def test_a_close_pair_meets_once_in_every_subspace_whose_budget_it_keeps(dimensi
 @pytest.mark.usefixtures("as_if_large")
 def test_links_and_components_equal_those_of_all_pairs(spark, monkeypatch):
     monkeypatch.setattr(embedding_dedup, "CELL_POINTS", 60)
-    monkeypatch.setattr(embedding_dedup, "CHUNK_POINTS", 150)
+    monkeypatch.setattr(embedding_dedup, "BLOCK_COMPONENTS", 30 * 100)
     spread = clusters(30, 400)
     crowd = spread[0] + np.random.default_rng(1).normal(size=(200, 30)) * 0.01
     vectors = np.vstack([spread, crowd, spread[[7] * 50], 2 * spread[:5]])

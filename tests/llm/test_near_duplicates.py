@@ -96,6 +96,7 @@ def test_groups_equal_those_of_comparing_all_pairs(spark):
 @pytest.mark.usefixtures("as_if_large")
 def test_no_link_is_lost_in_a_group_that_spans_many_blocks(spark, monkeypatch):
     monkeypatch.setattr(similar_texts, "BLOCK_TEXTS", 16)
+    monkeypatch.setattr(similar_texts, "UNCOUNTED_BLOCKS", 2)
     base = prose(1, 150)
     variants = [edited(base, seed, 1 + seed % 6) for seed in range(120)]
     texts = [*variants, *(edited(text, 999, 2) for text in variants[::3]), *[base] * 600]
@@ -104,6 +105,18 @@ def test_no_link_is_lost_in_a_group_that_spans_many_blocks(spark, monkeypatch):
     assert found_groups(spark, texts) == expected + expected[-1:] * 599
 
 
+def test_texts_that_only_share_a_passage_do_not_all_meet(spark, monkeypatch):
+    tiled, in_tiles = [], similar_texts.in_tiles
+    monkeypatch.setattr(similar_texts, "BLOCK_TEXTS", 16)
+    monkeypatch.setattr(similar_texts, "UNCOUNTED_BLOCKS", 0)
+    monkeypatch.setattr(
+        similar_texts, "in_tiles", lambda rows: tiled.append(rows) or in_tiles(rows)
+    )
+    quoting = [f"{prose(1, 160)} {prose(seed, 40)}" for seed in range(10, 210)]
+    assert found_groups(spark, [*quoting, edited(quoting[7], 1, 2)]) == [*range(200), 7]
+    assert tiled[0].select("node").distinct().count() == 2
+
+
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     a, b, c = (prose(seed, 100) for seed in range(3))
     rows = [(None, a), (7, a), (5, edited(a, 1, 1)), (2, b), (2, b), (3, b), (None, c)]
