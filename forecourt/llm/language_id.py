@@ -84,7 +84,9 @@ class LanguageModel(NamedTuple):
             counts = np.bincount(owners, minlength=len(texts))
             # The words of a text are far from independent, so its evidence is damped by its length.
             odds = np.exp((sums - sums.max(axis=0)) / np.sqrt(np.maximum(counts, 1)))
-            names = np.where(counts > 0, np.array(self.languages, object)[sums.argmax(axis=0)], names)
+            names = np.where(
+                counts > 0, np.array(self.languages, object)[sums.argmax(axis=0)], names
+            )
             scores = np.where(counts > 0, 1 / odds.sum(axis=0), scores)
         columns = [pa.array(names, pa.string()), pa.array(scores)]
         return pa.StructArray.from_arrays(columns, ["lang_pred", "score"])
@@ -133,9 +135,9 @@ def fit_languages(
 def with_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Add ``lang_pred``, from the whole ``text`` alone, and its ``score`` between 0 and 1.
 
-    A text that is null or has no letter is ``und`` with score 0, as is every text if the model knows
-    no language. Ties go to the language that sorts first. Rows are judged one by one, so repeated
-    rows stay repeated and an empty table stays empty.
+    A text that is null or has no letter is ``und`` with score 0, as is every text if the model
+    knows no language. Ties go to the language that sorts first. Rows are judged one by one, so
+    repeated rows stay repeated and an empty table stays empty.
     """
     require_columns(docs, ["text"], "the documents")
     shared = docs.sparkSession.sparkContext.broadcast(model)
@@ -170,7 +172,10 @@ def _most_frequent(counts: DataFrame, limit: int) -> DataFrame:
     grades = aggregate(graded, [*keys, "grade"], features="count(*)", uses="sum(uses)")
     rank = "sum(features) OVER (PARTITION BY language, level ORDER BY grade DESC)"
     bars = aggregate(
-        derive(grades, rank=rank), keys, bar=f"min(if(rank <= {limit}, grade, NULL))", total="sum(uses)"
+        derive(grades, rank=rank),
+        keys,
+        bar=f"min(if(rank <= {limit}, grade, NULL))",
+        total="sum(uses)",
     )
     chosen = graded.join(F.broadcast(bars), keys).where("grade >= bar")
     return project(chosen, *keys, "feature", gain=f"log1p(uses / total / {_UNSEEN})")

@@ -39,7 +39,8 @@ def character_overlap(
     """Jaccard similarity of the sets of character shingles.
 
     The default bands find 99.1% of the pairs exactly at the threshold and 99.9% of those at 0.85.
-    Shingles much shorter than the default are shared by unrelated lines, which then meet in buckets.
+    Shingles much shorter than the default are shared by unrelated lines, which then meet in
+    buckets.
     """
     return Likeness(
         elements=lambda lines: character_shingles(lines, characters),

@@ -46,7 +46,9 @@ class Recipe:
     def __post_init__(self) -> None:
         weights = self.weights.values() if isinstance(self.weights, Mapping) else self.weights
         if min(weights, default=-1) < 0 or self.volume < 0:
-            raise ValueError("A recipe needs weights, and neither they nor its volume may be negative.")
+            raise ValueError(
+                "A recipe needs weights, and neither they nor its volume may be negative."
+            )
         if min(self.max_uses, self.block_words, self.shards) < 1:
             raise ValueError("max_uses, block_words and shards must be at least 1.")
 
@@ -91,7 +93,7 @@ def plan_mix(docs: DataFrame, recipe: Recipe) -> DataFrame:
 
 
 def mix_documents(docs: DataFrame, recipe: Recipe) -> DataFrame:
-    """The mix itself: each row as often as :func:`plan_mix` uses it, with the ``shard`` of each use.
+    """The mix itself: each row as often as :func:`plan_mix` uses it, with each use's ``shard``.
 
     Documents stay whole: the one use per source that is partial counts if it takes at least half.
     The uses are turned into a few ranges of the seeded order, against which the texts are filtered
@@ -112,7 +114,8 @@ def mix_documents(docs: DataFrame, recipe: Recipe) -> DataFrame:
     )
     holds = "draw <= span.last_draw AND (draw > span.previous OR span.previous IS NULL)"
     used = derive(
-        attach(rows, store(ranges), ["origin"]), shard=f"explode(filter(ranges, span -> {holds}).shard)"
+        attach(rows, store(ranges), ["origin"]),
+        shard=f"explode(filter(ranges, span -> {holds}).shard)",
     )
     return unpack(used, "doc", shard="shard")
 

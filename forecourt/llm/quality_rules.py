@@ -21,7 +21,7 @@ class Rule(NamedTuple):
     most: float | None = None
 
     def is_broken(self, measures: str) -> str:
-        """The condition, over a struct of measures. A ratio with nothing below it breaks no rule."""
+        """The condition, over a struct of measures. A ratio to zero breaks no rule."""
         value = f"{measures}.{self.measure}"
         if self.per:
             value = f"try_divide({value}, {measures}.{self.per})"
@@ -54,7 +54,7 @@ STOP_WORDS = """
 def with_quality(
     docs: DataFrame, rules: Sequence[Rule] = RULES, stop_words: Iterable[str] = STOP_WORDS
 ) -> DataFrame:
-    """Add the measures of each whole ``text``, its ``broken_rules``, and ``kept`` if there are none.
+    """Add the measures of each whole ``text``, its ``broken_rules``, and ``kept`` if it has none.
 
     A null text is measured as an empty one: all zeros. Rows are judged one by one without any
     shuffle, so repeated rows stay repeated and an empty table stays empty. Time grows with a text's
@@ -111,7 +111,8 @@ def _repeated_words() -> str:
     position, and only the runs whose hash recurs are then sorted and compared as text.
     """
     run = "words[at], words[at + 1], words[at + 2]"
-    packed = f"transform(sequence(0, size(words) - 3), at -> shiftleft(bigint(hash({run})), 32) + at)"
+    starts = "sequence(0, size(words) - 3)"
+    packed = f"transform({starts}, at -> shiftleft(bigint(hash({run})), 32) + at)"
     suspects = _recurring(packed, key="shiftright({}, 32)", position="int({} & 2147483647)")
     spelled = f"transform({suspects}, at -> named_struct('run', concat_ws(' ', {run}), 'at', at))"
     repeats = _recurring(spelled, key="{}.run", position="{}.at")

@@ -93,7 +93,9 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The predicted language of every document, and whether it was held out of the training."""
     docs = documents(spark, data_dir)
-    predicted = with_language(project(docs, "doc_id", "text", held_out=_HELD_OUT), language_model(docs))
+    predicted = with_language(
+        project(docs, "doc_id", "text", held_out=_HELD_OUT), language_model(docs)
+    )
     return predicted.drop("text")
 
 
@@ -143,4 +145,6 @@ def language_model(docs: DataFrame) -> LanguageModel:
 def pack_with_checksums(docs: DataFrame) -> DataFrame:
     """Pack documents, describing the ids of each piece by their ``ids_crc32``."""
     pieces = packing.cut_into_pieces(docs, tokenizer_path(PACKING_TOKENIZER))
-    return packing.pack(project(pieces, "doc_id", "piece", "start", "length", ids_crc32="crc32(ids)"))
+    return packing.pack(
+        project(pieces, "doc_id", "piece", "start", "length", ids_crc32="crc32(ids)")
+    )

@@ -1,9 +1,9 @@
 """Changing the number or the sizes of a corpus's shards while moving the fewest bytes.
 
-A shard is a set of Parquet files, read in the order of their paths. A minimum-cost flow from the old
-sizes to the new capacities says how many bytes go from which shard to which. Each transfer is one
-block of consecutive rows from the end of its old shard, so few files are touched. Only those are
-written anew, in a pass without any shuffle; all other files stay where they are.
+A shard is a set of Parquet files, read in the order of their paths. A minimum-cost flow from the
+old sizes to the new capacities says how many bytes go from which shard to which. Each transfer is
+one block of consecutive rows from the end of its old shard, so few files are touched. Only those
+are written anew, in a pass without any shuffle; all other files stay where they are.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -55,7 +55,7 @@ def located(table: DataFrame, shard: Column) -> DataFrame:
 
 
 def by_part_number(table: DataFrame, shards: int) -> Column:
-    """The shards of a plain table: files named ``part-<n>`` in turn, and any others in the first."""
+    """The shards of a plain table: files named ``part-<n>`` in turn, any others in the first."""
     name = table.metadataColumn("_metadata")["file_name"]
     number = F.regexp_extract(name, r"^part-(\d+)", 1).try_cast("long")
     return F.coalesce(number, F.lit(0)) % shards
@@ -137,7 +137,9 @@ def with_slots(rows: DataFrame, manifest: DataFrame) -> DataFrame:
     return unpack(found, "content", slot="first_slot + content.file_row")
 
 
-def _moving_blocks(weights: DataFrame, transfers: list[Transfer]) -> list[tuple[int, str, int, int]]:
+def _moving_blocks(weights: DataFrame, transfers: list[Transfer]) -> list[
+    tuple[int, str, int, int]
+]:
     """Source, first file, first row and target of each transfer that leaves its shard, in order."""
     offsets = accumulate((transfer.size for transfer in transfers), initial=0)
     moves = {at: move for at, move in zip(offsets, transfers) if move.source != move.target}
@@ -160,7 +162,9 @@ def _moving_blocks(weights: DataFrame, transfers: list[Transfer]) -> list[tuple[
         "file",
         first_row="file_row + int(2 * (start - size_before) > size)",
     )
-    return [(moves[at].source, file, row, moves[at].target) for at, file, row in sorted(cuts.collect())]
+    return [
+        (moves[at].source, file, row, moves[at].target) for at, file, row in sorted(cuts.collect())
+    ]
 
 
 def _with_new_shards(rows: DataFrame, blocks: list[tuple[int, str, int, int]]) -> DataFrame:

@@ -58,9 +58,9 @@ class LengthTable:
 def with_token_counts(docs: DataFrame, tokenizer: str, table_entries: int = 2**17) -> DataFrame:
     """Add ``n_tokens``: the number of ids of each whole ``text``, however long.
 
-    No begin or end tokens are added, and special strings inside a text count as the tokenizer counts
-    them by default. Null and empty texts have no tokens. Rows are counted one by one, so repeated
-    rows stay repeated and an empty table stays empty.
+    No begin or end tokens are added, and special strings inside a text count as the tokenizer
+    counts them by default. Null and empty texts have no tokens. Rows are counted one by one, so
+    repeated rows stay repeated and an empty table stays empty.
 
     Args:
         tokenizer: The path of a ``tokenizers`` JSON file.

@@ -69,8 +69,8 @@ def judge_urls(
 
     A URL that is null or lacks ``://`` has an empty host and path, and is judged with the others of
     that kind. Paths may be of any length. Of equally long rules the first listed wins. Repeated
-    rows are counted and returned as often as they occur, a host without labels has the prior purity,
-    and an empty table gives no rows.
+    rows are counted and returned as often as they occur, a host without labels has the prior
+    purity, and an empty table gives no rows.
 
     Args:
         pages: ``page_id``, ``url`` and ``is_good``, which is null for a page without a label.
@@ -131,7 +131,8 @@ def _shape(path: str, depth: int) -> str:
     masked = f"regexp_replace({path}, '[0-9a-fA-F-]{{16,}}', '{{id}}')"
     masked = f"regexp_replace({masked}, '[0-9]+', '{{n}}')"
     segments = f"slice(regexp_extract_all({masked}, '[^/]+', 0), 1, {depth + 1})"
-    return f"array_join(transform({segments}, (name, level) -> if(level < {depth}, name, '**')), '/')"
+    shown = f"transform({segments}, (name, level) -> if(level < {depth}, name, '**'))"
+    return f"array_join({shown}, '/')"
 
 
 def _with_templates(shapes: DataFrame, tree: TemplateTree) -> DataFrame:
@@ -177,9 +178,15 @@ def _with_purity(shapes: DataFrame, tree: TemplateTree) -> DataFrame:
 
     templates = store(aggregate(shapes, _NODE, **_COUNTS, shapes="count(*)"))
     hosts = aggregate(
-        templates, ["host"], all_labelled="sum(labelled)", all_good="sum(good)", templates="count(*)"
+        templates,
+        ["host"],
+        all_labelled="sum(labelled)",
+        all_good="sum(good)",
+        templates="count(*)",
+    )
+    rest_of_host = smoothed(
+        "all_good - good", "all_labelled - labelled", literal(tree.prior_purity)
     )
-    rest_of_host = smoothed("all_good - good", "all_labelled - labelled", literal(tree.prior_purity))
     purities = project(
         attach(templates, store(hosts), ["host"], "templates"),
         *_NODE,

@@ -39,7 +39,9 @@ CLASHING_NAMES = (
 def prose(seed: int, words: int) -> str:
     """Random words; texts of different seeds have nothing in common."""
     draw = random.Random(seed)
-    return " ".join("".join(draw.choices(ascii_lowercase, k=draw.randint(3, 8))) for _ in range(words))
+    return " ".join(
+        "".join(draw.choices(ascii_lowercase, k=draw.randint(3, 8))) for _ in range(words)
+    )
 
 
 def edited(text: str, seed: int, edits: int) -> str:

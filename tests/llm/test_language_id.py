@@ -59,7 +59,9 @@ def plain_prediction(text: str) -> tuple[str, float]:
             if known:
                 break
     best = max(sums, key=sums.get)
-    return best, 1 / sum(math.exp((s - sums[best]) / len(words(text)) ** 0.5) for s in sums.values())
+    return best, 1 / sum(
+        math.exp((s - sums[best]) / len(words(text)) ** 0.5) for s in sums.values()
+    )
 
 
 def test_scores_equal_a_word_by_word_backoff(model):

@@ -32,7 +32,9 @@ def expected_texts(texts: list[str | None]) -> list[str | None]:
     firsts = first_connected(lines, lambda a, b: jaccard(a[2], b[2]) >= 0.8)
     gone = {line[:2] for place, line in enumerate(lines) if firsts[place] != place}
     return [
-        text and "\n".join(line for at, line in enumerate(text.split("\n")) if (doc, at) not in gone)
+        text and "\n".join(
+            line for at, line in enumerate(text.split("\n")) if (doc, at) not in gone
+        )
         for doc, text in enumerate(texts)
     ]
 

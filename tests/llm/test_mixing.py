@@ -65,7 +65,9 @@ def test_each_source_gets_its_target_to_within_a_block(spark, rows):
         taken[row.source] += row.taken
     targets = shared_out(sizes)
     for row in found:
-        assert (row.source_size, row.target) == (sizes[row.source], pytest.approx(targets[row.source]))
+        assert (row.source_size, row.target) == (
+            sizes[row.source], pytest.approx(targets[row.source])
+        )
         assert abs(taken[row.source] - row.target) <= queries.RECIPE.block_words
         assert row.size * (taken[row.source] >= row.source_size) <= row.taken <= 2 * row.size
     assert "Python" not in plan_of(plan)
@@ -89,14 +91,18 @@ def test_the_mix_holds_the_planned_uses_however_the_rows_are_partitioned(spark,
 def test_named_weights_and_the_seed_choose_the_documents(spark, rows):
     docs = local_table(spark, SCHEMA, rows)
     first, second = (
-        plan_mix(docs, Recipe({"a": 1, None: 1}, volume=0.05, seed=seed)).where("taken > 0").collect()
+        plan_mix(docs, Recipe({"a": 1, None: 1}, volume=0.05, seed=seed)).where(
+            "taken > 0"
+        ).collect()
         for seed in (1, 2)
     )
     assert {row.source for row in first} == {"a", None}
     assert {row.doc_id for row in first} != {row.doc_id for row in second}
 
 
-@pytest.mark.parametrize("wrong", [{"weights": []}, {"weights": [-1]}, {"weights": [1], "shards": 0}])
+@pytest.mark.parametrize(
+    "wrong", [{"weights": []}, {"weights": [-1]}, {"weights": [1], "shards": 0}]
+)
 def test_an_impossible_recipe_is_refused(wrong):
     with pytest.raises(ValueError):
         Recipe(**wrong)

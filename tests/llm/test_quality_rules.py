@@ -65,7 +65,9 @@ def test_filtering_on_the_verdict_neither_shuffles_nor_measures_twice(spark, tin
 
 def test_own_rules(spark):
     docs = table_of(spark, [(1, "one\ntwo"), (2, "one")])
-    assert [row.kept for row in with_quality(docs, [Rule("short", "n_lines", least=2)]).collect()] == [
+    assert [
+        row.kept for row in with_quality(docs, [Rule("short", "n_lines", least=2)]).collect()
+    ] == [
         True,
         False,
     ]

@@ -36,7 +36,9 @@ def test_the_flow_is_as_cheap_as_the_best_assignment_of_single_units():
         supplies, demands = np.bincount(senders, minlength=4), np.bincount(receivers, minlength=3)
         costs = draw.integers(0, 9, (4, 3))
         flow = cheapest_flow(supplies, demands, costs)
-        assert flow.min() >= 0 and (flow.sum(1) == supplies).all() and (flow.sum(0) == demands).all()
+        assert flow.min() >= 0 and (flow.sum(1) == supplies).all() and (
+            flow.sum(0) == demands
+        ).all()
         assert (flow * costs).sum() == costs[senders, list(permutations(receivers))].sum(1).min()
 
 
@@ -72,7 +74,9 @@ def test_growing_rewrites_few_files_and_shrinking_loses_nothing(spark, tmp_path)
 
     shrunk = reshard(grown.rows, [1], str(tmp_path / "shrunk"))
     assert loads_of(with_slots(shrunk.rows, shrunk.manifest).collect()) == [total]
-    assert {row.file for row in found if row.shard == 0} < {r.file for r in shrunk.manifest.collect()}
+    assert {row.file for row in found if row.shard == 0} < {
+        r.file for r in shrunk.manifest.collect()
+    }
 
 
 def test_the_query_makes_sixteen_shards_of_equal_bytes(spark, data_dir):
