@@ -32,6 +32,7 @@ def location_validity(listings: DataFrame, max_km: float = MAX_MARKET_DISTANCE_K
     centres = summarise(
         places.dropna(subset=_MARKET),
         _MARKET,
+        clustered=True,
         ads=count("1"),
         centre_lat=median(f"if({_HAS_COORDINATES}, lat, NULL)"),
         centre_long=median(f"if({_HAS_COORDINATES}, long, NULL)"),

@@ -89,8 +89,10 @@ def _in_lines(listings: DataFrame) -> DataFrame:
 
 
 def _search(pending: DataFrame, blocks: DataFrame, reach: int) -> DataFrame:
-    """Add ``other``: the last lookalike, if any, in so many blocks from ``next_block`` backwards."""
-    visits = derive(pending, block=f"explode(sequence(greatest(next_block - {reach - 1}, 0), next_block))")
+    """Add ``other``: the last lookalike, if any, in so many blocks up to ``next_block``."""
+    visits = derive(
+        pending, block=f"explode(sequence(greatest(next_block - {reach - 1}, 0), next_block))"
+    )
     met = lookup(visits, blocks, ["line", "block"], ["others"])
     last_match = f"max(array_max(filter(others, other -> {_IS_LOOKALIKE})))"
     return aggregate(met, ["line", "ad", "next_block"], other=last_match)

@@ -40,13 +40,14 @@ def whole_digits(value: str) -> str:
     )
 
 
-def magnitude_bucket(value: str) -> str:
+def magnitude_bucket(value: str, parts: int = 1) -> str:
     """A whole number that never falls as the value rises; a bucket is about 0.2% wide.
 
     Amounts between 0 and a million fall into at most 7,100 buckets, so a table of buckets stays
     small however many rows there are, and no pass over the data is needed to choose the edges.
+    For values that crowd into a narrow range, each such bucket can be cut into ``parts``.
     """
-    return f"floor(signum({value}) * log1p(abs({value})) * {BUCKETS_PER_E_FOLD})"
+    return f"floor(signum({value}) * log1p(abs({value})) * {BUCKETS_PER_E_FOLD * parts})"
 
 
 def id_bucket(number: str) -> str:

@@ -75,7 +75,8 @@ def with_analysis_features(listings: DataFrame) -> DataFrame:
 def tidied(ads: DataFrame, number: Callable[[str], str] = finite_or_null) -> DataFrame:
     """Read the model's source columns that the ads have as cleaning would, but reject no ad.
 
-    Categories are normalised, the posting time is parsed, and by default NaN and infinities are null.
+    Categories are normalised, the posting time is parsed, and by default NaN and infinities are
+    null.
     """
     tidy = {name: normalise(name) for name in CATEGORIES}
     tidy |= {name: number(name) for name in ("year", "odometer", "lat", "long")}

@@ -14,8 +14,9 @@ MAX_SHARED_VARIANCE = 0.99
 def depreciation_rates(listings: DataFrame, min_ads: int = MIN_ADS) -> DataFrame:
     """Per common model its price when new, and the shares kept per year and per 10,000 miles.
 
-    They come from regressing log price on age and mileage. Means and covariances determine that fit,
-    so one aggregation serves all models, however large. Where it is not determined, they are null.
+    They come from regressing log price on age and mileage. Means and covariances determine that
+    fit, so one aggregation serves all models, however large. Where it is not determined, they are
+    null.
     """
     ads = project(
         listings, "manufacturer", "model", age=VEHICLE_AGE, miles="odometer / 10000", y="ln(price)"

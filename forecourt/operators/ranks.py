@@ -73,13 +73,14 @@ def values_at_ranks(
     ranks: Sequence[str],
     bucket: str | None = None,
     totals: Sequence[str] = (),
+    coarse_bucket: str | None = None,
 ) -> DataFrame:
     """Pick, in each group, the rows of a frequency table that hold the given ranks.
 
     Args:
         counts: One row per group and distinct value, with its frequency in ``copies``.
         ranks: Expressions of ``copies_total``, the group's size; rank 1 is the smallest value.
-        bucket: As in :func:`running_totals`; the default suits numbers.
+        bucket, coarse_bucket: As in :func:`running_totals`; the default suits numbers.
         totals: Further columns to sum per group, into ``<column>_total``.
 
     Returns:
@@ -94,6 +95,7 @@ def values_at_ranks(
         bucket=bucket or magnitude_bucket(value),
         amounts=["copies", *totals],
         keep=f"exists({wanted}, rank -> {holds_rank})",
+        coarse_bucket=coarse_bucket,
     )
     return holders.selectExpr("*", f"posexplode({wanted}) AS (slot, rank)").where(holds_rank)
 

@@ -10,12 +10,15 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
+from forecourt.functions.numbers import magnitude_bucket
 from forecourt.functions.sql import array
 from forecourt.operators.frames import aggregate, derive, project
 from forecourt.operators.ranks import values_at_ranks
 
 MAX_SKETCHING_TASKS = 4_096
 
+_FINE_PARTS = 2**16
+
 # The two middle ranks of a group; they are the same rank when its size is odd.
 _MIDDLE_RANKS = ("(copies_total + 1) div 2", "copies_total div 2 + 1")
 
@@ -53,11 +56,18 @@ def median(measure: str) -> Statistic:
 
 
 def summarise(
-    rows: DataFrame, keys: Sequence[str], /, weight: str = "1", **statistics: Statistic
+    rows: DataFrame,
+    keys: Sequence[str],
+    /,
+    weight: str = "1",
+    clustered: bool = False,
+    **statistics: Statistic,
 ) -> DataFrame:
     """One row per key with the named statistics; without keys, one row in all.
 
-    Null is a key like any other. ``weight`` says how many rows each row stands for.
+    Null is a key like any other. ``weight`` says how many rows each row stands for. Values that
+    are ``clustered``, such as the coordinates of one town, get a second, far finer level of
+    buckets.
     """
     measures = list(dict.fromkeys(statistic.measure for statistic in statistics.values()))
     readings = array(f"double({measure})" for measure in measures)
@@ -72,7 +82,9 @@ def summarise(
         [*keys, "_measure"],
         "_value",
         _MIDDLE_RANKS,
+        bucket=magnitude_bucket("_value", _FINE_PARTS if clustered else 1),
         totals=["_sum", "_squares"],
+        coarse_bucket=f"floor(bucket / {_FINE_PARTS})" if clustered else None,
     )
     figures = {
         name: formula.format(own=f"FILTER (WHERE _measure = {measures.index(measure)})")

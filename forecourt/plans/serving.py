@@ -53,10 +53,10 @@ def retrain_and_promote(
     """Retrain on a newer clean table, and put the result in service if it beats the model there.
 
     ``model_path`` holds the calibrated model in service, and ``splits_path`` the splits that it was
-    made from. Both models are judged on the new calibration and test ads that share no id or VIN with
-    the old train split, and the calibration error alone decides. Publishes the new ``splits``, the
-    retrained ``model`` and the ``comparison``. Only then does a winner become the newest version at
-    ``model_path``, where the earlier versions stay.
+    made from. Both models are judged on the new calibration and test ads that share no id or VIN
+    with the old train split, and the calibration error alone decides. Publishes the new ``splits``,
+    the retrained ``model`` and the ``comparison``. Only then does a winner become the newest
+    version at ``model_path``, where the earlier versions stay.
     """
     previous = CalibratedModel.load(spark, model_path)
     old_train = preparation.read_splits(spark, splits_path, TRAIN).train
@@ -92,9 +92,13 @@ def retrain_and_promote(
 
 
 def publish_extracts(
-    spark: SparkSession, clean_path: str, labelled_path: str, market_path: str, opportunity_path: str
+    spark: SparkSession,
+    clean_path: str,
+    labelled_path: str,
+    market_path: str,
+    opportunity_path: str,
 ) -> DataFrame:
-    """Export both dashboard extracts as plain CSV to lasting folders, and describe their columns."""
+    """Export both dashboard extracts as plain CSV to lasting folders, and describe them."""
     if market_path == opportunity_path:
         raise ValueError("Each extract needs a folder of its own.")
     labelled = materialize(read_with_schema(spark, labelled_path, LABELLED_LISTING))

@@ -199,7 +199,9 @@ def _grow(
     booster: Booster, start: BoostedModel, edges: np.ndarray, seed: int, stops_early: bool
 ) -> _Growth[tuple[BoostedModel, np.ndarray]]:
     """Add blocks of trees to a model; end with the best cut of it and the losses tree by tree."""
-    objective = Objective(booster.loss, booster.percentile, booster.learning_rate, start.first_score)
+    objective = Objective(
+        booster.loss, booster.percentile, booster.learning_rate, start.first_score
+    )
     model, losses = start, np.empty((0, len(_MEASURED)), np.int64)
     while len(losses) < booster.max_trees:
         size = min(booster.max_trees - len(losses), BLOCK_LEAVES >> booster.depth)
@@ -210,10 +212,14 @@ def _grow(
 
         sums = (yield {FIT: partial(leaf_sums, block)})[FIT]
         weighted, weight, rows = sums.reshape(size, 3, -1).transpose(1, 0, 2) / LEAF_UNITS
-        trees = block.trees._replace(steps=np.float32(weighted / np.maximum(weight, 1 / LEAF_UNITS)))
+        trees = block.trees._replace(
+            steps=np.float32(weighted / np.maximum(weight, 1 / LEAF_UNITS))
+        )
         model = model.with_more_trees(trees, rows)
 
-        measured = yield dict.fromkeys(_MEASURED, partial(running_losses, block._replace(trees=trees)))
+        measured = yield dict.fromkeys(
+            _MEASURED, partial(running_losses, block._replace(trees=trees))
+        )
         curves = [measured.get(role, np.zeros(size, np.int64)) for role in _MEASURED]
         losses = np.concatenate([losses, np.column_stack(curves)])
         if stops_early and (grown := _patience_ends_at(losses[:, 1], booster.patience)):

@@ -93,7 +93,9 @@ class Objective(NamedTuple):
         the gradient of the squared error in dollars, and the weight keeps a step within 2.
         """
         if self.loss == SQUARED:
-            prices, predicted = np.exp(targets - self.first_score), np.exp(scores - self.first_score)
+            prices, predicted = np.exp(targets - self.first_score), np.exp(
+                scores - self.first_score
+            )
             slopes = copies * predicted
             return slopes * (prices - predicted), slopes * (prices + predicted) / 2
         errors = targets - scores

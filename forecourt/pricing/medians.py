@@ -89,10 +89,12 @@ class SegmentMedians(PriceEstimator):
         ).where(self._has_support)
 
     def past_price_guides(self, banded: DataFrame, period: str) -> DataFrame:
-        """For each period, what the guide of all earlier periods says of the groups that occur in it."""
+        """For each period, the guide of all earlier periods to the groups that occur in it."""
         keys = ["segment_level", *SEGMENT_KEYS]
         medians = medians_before(_in_every_level(banded, period, "price"), keys, period, "price")
-        renamed = medians.withColumnsRenamed({"earlier_rows": "train_rows", "median": "median_price"})
+        renamed = medians.withColumnsRenamed(
+            {"earlier_rows": "train_rows", "median": "median_price"}
+        )
         return renamed.where(self._has_support)
 
     def price_ranges(self, banded: DataFrame) -> DataFrame:

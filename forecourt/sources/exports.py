@@ -33,7 +33,9 @@ def export_csv(tables: Mapping[str, DataFrame]) -> list[DataFrame]:
         return store.newest(spark, path).folder
 
     staged = run_together(spark, *(lambda rows=rows: stage(rows) for rows in tables.values()))
-    return [_replace(rows, source, folder) for (folder, rows), source in zip(tables.items(), staged)]
+    return [
+        _replace(rows, source, folder) for (folder, rows), source in zip(tables.items(), staged)
+    ]
 
 
 def describe_columns(rows: DataFrame) -> DataFrame:

@@ -1,9 +1,9 @@
 """Listing CSV files as they are delivered: in any column order, some of them unusable.
 
-Spark's CSV reader assumes one layout and one line ending for all files, limits the number of fields,
-and cannot stop after a header. So tasks stream the files: only the header line to inspect one, and
-then whole records as text. Spark SQL cuts both into fields, by the same pattern, and each file's own
-header turns its fields into the typed working columns.
+Spark's CSV reader assumes one layout and one line ending for all files, limits the number of
+fields, and cannot stop after a header. So tasks stream the files: only the header line to inspect
+one, and then whole records as text. Spark SQL cuts both into fields, by the same pattern, and each
+file's own header turns its fields into the typed working columns.
 """
 
 import io

@@ -113,7 +113,8 @@ def publish_csv(rows: DataFrame, path: str) -> DataFrame:
 class BatchWriter:
     """The one writer of a table that changes batch by batch, each batch at most once.
 
-    It lists the table's versions when it is made, so a write costs the same however many preceded it.
+    It lists the table's versions when it is made, so a write costs the same however many preceded
+    it.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:

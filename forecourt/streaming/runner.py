@@ -27,8 +27,8 @@ Sink = Callable[[DataFrame, str], object]
 class Pace:
     """How a stream takes in files. With no ``poll_seconds`` it stops once it has caught up.
 
-    ``state_partitions`` counts only at a stream's first start, since its state keeps that number for
-    good. Choose it for the size that the state will reach, not for the cluster at hand.
+    ``state_partitions`` counts only at a stream's first start, since its state keeps that number
+    for good. Choose it for the size that the state will reach, not for the cluster at hand.
     """
 
     files_per_batch: int = 1_000

@@ -14,7 +14,9 @@ VIN, OTHER_VIN = "ABCDEFGH123456789", "ZYXWVUTS987654321"
 
 
 def test_duplicate_rates(spark):
-    ads = [ad(1, url="a", vin="V"), ad(1, url="b", vin="V", model=" Comet"), ad(2, vin="V", year=None)]
+    ads = [
+        ad(1, url="a", vin="V"), ad(1, url="b", vin="V", model=" Comet"), ad(2, vin="V", year=None)
+    ]
     assert rows_of(reposts.duplicate_rates(frame(spark, ads))) == [
         ("attributes", 2, 1, 1, 1, 0.5, 2),
         ("id", 3, 2, 1, 1, approx(1 / 3), 2),
@@ -30,15 +32,21 @@ def test_a_vehicle_is_followed_through_retyped_vins_but_not_through_placeholders
     ]
     history = reposts.repost_history(clean(spark, ads))
     columns = ("post_number", "id", "previous_id", "seconds_since_previous", "price_change")
-    assert rows_of(history, *columns) == [(1, 9, None, None, None), (2, 2, 9, 7_200, -500), (3, 3, 2, 0, 500)]
+    assert rows_of(history, *columns) == [
+        (1, 9, None, None, None), (2, 2, 9, 7_200, -500), (3, 3, 2, 0, 500)
+    ]
 
 
 def test_reposts_chain_through_vins_and_photos_and_leak_across_splits(spark):
     first, second = ad(1, vin=VIN), ad(2, vin=VIN.lower(), image_url="p")
     later = [ad(3, image_url="p"), ad(3, image_url="p"), ad(4, image_url=""), ad(5, image_url="")]
     raw = frame(spark, [first, second, *later])
-    assert rows_of(reposts.repost_clusters(raw)) == [(1, 1, 3), (2, 1, 3), (3, 1, 3), (4, 4, 1), (5, 5, 1)]
-    assert rows_of(reposts.repost_leakage(split_by_hand(spark, train=[first], test=later), raw)) == [
+    assert rows_of(reposts.repost_clusters(raw)) == [
+        (1, 1, 3), (2, 1, 3), (3, 1, 3), (4, 4, 1), (5, 5, 1)
+    ]
+    assert rows_of(
+        reposts.repost_leakage(split_by_hand(spark, train=[first], test=later), raw)
+    ) == [
         ("calibration", 0, 0, 0, 0, None),
         ("test", 4, 3, 2, 1, 0.5),
         ("train", 1, 1, 0, 0, 0.0),
@@ -62,7 +70,9 @@ def test_odometer_anomalies(spark):
 
 
 def test_a_location_is_valid_near_the_middle_of_its_market(spark):
-    places = [(40.0, -100.0)] * 3 + [(42.0, -100.0), (37.0, -100.0), (0.0, 0.0), (91.0, 0.0), (None, 1.0)]
+    places = [(40.0, -100.0)] * 3 + [
+        (42.0, -100.0), (37.0, -100.0), (0.0, 0.0), (91.0, 0.0), (None, 1.0)
+    ]
     ads = clean(spark, [ad(n, lat=lat, long=long) for n, (lat, long) in enumerate(places)])
     degree = 6_371 * math.pi / 180
     assert rows_of(fields.location_validity(ads))[2:] == [

@@ -37,7 +37,14 @@ def fitted(splits):
 
 @pytest.mark.parametrize(
     "setting",
-    [{"depth": 0}, {"depth": 13}, {"learning_rate": 0}, {"max_trees": 0}, {"percentile": 1}, {"loss": "huber"}],
+    [
+        {"depth": 0},
+        {"depth": 13},
+        {"learning_rate": 0},
+        {"max_trees": 0},
+        {"percentile": 1},
+        {"loss": "huber"},
+    ],
 )
 def test_senseless_settings_are_refused(setting):
     with pytest.raises(ValueError):
@@ -75,7 +82,9 @@ def test_a_split_is_chosen_by_the_gains_of_all_shards_together(spark, monkeypatc
     dealt = shards.Shards(derive(rows, role=str(shards.FIT)), len(vectors), seed=1)
 
     edges, offers = dealt.edges(), shards.Offers(np.arange(6)[None], np.array([15]))
-    block = shards.Block(Objective(ABSOLUTE, 0.5, 0.1, 9.006), Trees.unsplit(0, 1), Trees.unsplit(1, 1))
+    block = shards.Block(
+        Objective(ABSOLUTE, 0.5, 0.1, 9.006), Trees.unsplit(0, 1), Trees.unsplit(1, 1)
+    )
     gains_of = partial(shards.split_gains, block, offers, edges)
     sweeps = (gains_of, lambda ads: np.arange(6) == gains_of(ads).max(axis=2).argmax())
     found = dealt.add_up({number: {shards.FIT: sweep} for number, sweep in enumerate(sweeps)})
@@ -91,7 +100,9 @@ def test_later_blocks_go_on_from_the_earlier_ones(fitted, splits, monkeypatch):
     (in_blocks,) = train_together([QUICK], splits.train, splits.calibration)
     np.testing.assert_equal(in_blocks.losses[:80, 1], fitted.losses[:80, 1])
     assert in_blocks.losses[:, 1].min() < 1.01 * fitted.losses[:, 1].min()
-    assert in_blocks.losses[:, 1].min() == pytest.approx(mean_error(in_blocks.model, splits.calibration))
+    assert in_blocks.losses[:, 1].min() == pytest.approx(
+        mean_error(in_blocks.model, splits.calibration)
+    )
 
 
 def test_every_train_row_counts_in_every_tree(fitted, splits):

@@ -28,7 +28,9 @@ def model_path(spark, splits_path, tmp_path_factory) -> str:
     return path
 
 
-def test_the_selected_model_beats_the_medians_and_relies_on_age(spark, splits_path, model_path, tmp_path):
+def test_the_selected_model_beats_the_medians_and_relies_on_age(
+    spark, splits_path, model_path, tmp_path
+):
     metrics = models.evaluate_model(spark, splits_path, model_path, str(tmp_path))
     assert metrics.where("model = 'boosted'").first().mae_improvement > 0.35
     leading = store.read_table(spark, f"{model_path}/feature_importance").where("position <= 3")
@@ -68,7 +70,9 @@ def test_price_ranges_cover_most_ads_and_widen_with_price(spark, splits_path):
 
 
 def test_each_loss_attains_its_own_aim(spark, splits_path):
-    absolute, squared = rows_of(compare_losses(read_splits(spark, splits_path)).where("split = 'train'"))
+    absolute, squared = rows_of(
+        compare_losses(read_splits(spark, splits_path)).where("split = 'train'")
+    )
     assert absolute.share_below == pytest.approx(0.5, abs=0.05)
     assert squared.mean_prediction == pytest.approx(squared.mean_price, rel=0.01)
     assert squared.rmse < absolute.rmse and absolute.mae < squared.mae

@@ -38,7 +38,9 @@ def test_ads_are_priced_as_typed(spark, tmp_path):
         ad(3, manufacturer=None, posting_date="soon"),
         ad(4, odometer=math.nan, year=1800.0),
     ]
-    feed = [update(row["id"], "new", 0, 0, row) for row in ads * 2] + [update(9, "remove", 0, 0, {"id": 1})]
+    feed = [update(row["id"], "new", 0, 0, row) for row in ads * 2] + [
+        update(9, "remove", 0, 0, {"id": 1})
+    ]
     feed_path = write(tmp_path / "feed.parquet", feed, LISTING_UPDATE)
 
     tidy, untidy, undated, odd = rows_of(serving.price_ads(spark, model_path, feed_path, output))
@@ -55,9 +57,13 @@ def test_ads_are_priced_as_typed(spark, tmp_path):
         serving.price_ads(spark, model_path, feed_path, output)
 
 
-def test_only_a_better_model_is_promoted_and_a_failed_run_changes_nothing(spark, tmp_path, monkeypatch):
+def test_only_a_better_model_is_promoted_and_a_failed_run_changes_nothing(
+    spark, tmp_path, monkeypatch
+):
     monkeypatch.setattr(serving, "INTERVAL_BOOSTER", TINY)
-    model, splits, table, output = (str(tmp_path / name) for name in ("model", "splits", "clean", "out"))
+    model, splits, table, output = (
+        str(tmp_path / name) for name in ("model", "splits", "clean", "out")
+    )
 
     def retrain(ads: list[dict]) -> list[tuple]:
         store.publish_table(clean(spark, ads), table)
@@ -66,7 +72,9 @@ def test_only_a_better_model_is_promoted_and_a_failed_run_changes_nothing(spark,
 
     store.publish_table(clean(spark, market(range(100), 8_000.0)), table)
     preparation.split(spark, table, splits)
-    CalibratedModel.fit(GlobalMedian(), preparation.read_splits(spark, splits).train).save(spark, model)
+    CalibratedModel.fit(GlobalMedian(), preparation.read_splits(spark, splits).train).save(
+        spark, model
+    )
 
     with pytest.raises(DataCheckError, match="no rows"):
         retrain([ad(1), ad(2)])

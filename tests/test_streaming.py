@@ -120,7 +120,9 @@ def test_scores_and_dates_meet_whichever_comes_first(spark, hostile_dir, tmp_pat
     assert_same_rows(start(), defined_result("stream_coverage_monitor", hostile_dir))
 
 
-def test_a_coverage_batch_opens_only_the_ranges_of_ids_that_it_touches(spark, tmp_path, monkeypatch):
+def test_a_coverage_batch_opens_only_the_ranges_of_ids_that_it_touches(
+    spark, tmp_path, monkeypatch
+):
     opened, pair_up = spark.sparkContext.accumulator(0), coverage._pair_up
 
     def counting(key, frames, state):
@@ -131,10 +133,12 @@ def test_a_coverage_batch_opens_only_the_ranges_of_ids_that_it_touches(spark, tm
     calibration = write(tmp_path / "calibration.parquet", [ad(0, prediction=9e3)], SCORED_LISTING)
     scores, dates, output = (str(tmp_path / name) for name in ("scores", "dates", "out"))
     bytes_opened = []
-    # Each batch brings ten times more new ids than the one before, and a date for the very first id.
+    # Each batch brings ten times the new ids of the one before, and a date for the first id.
     for batch in range(3):
         ids = (n * coverage.IDS_PER_RANGE for n in range(10**batch, 2 * 10**batch))
-        write(Path(scores, f"{batch}.parquet"), (ad(n, prediction=9e3) for n in ids), SCORED_LISTING)
+        write(
+            Path(scores, f"{batch}.parquet"), (ad(n, prediction=9e3) for n in ids), SCORED_LISTING
+        )
         late = {"id": coverage.IDS_PER_RANGE, "posting_date": at(batch)}
         write(Path(dates, f"{batch}.parquet"), [late], POSTING_DATE)
         result = coverage.monitor_coverage(spark, scores, calibration, dates, output, ONE_FILE)

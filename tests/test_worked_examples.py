@@ -33,13 +33,21 @@ def labelled(spark):
     prices = {"acme": (3_000, 7_000, 8_000), "bolt": (7_000, 15_000), "zed": (12_000,)}
     offers = ((maker, price) for maker, own in prices.items() for price in own)
     ads = scored(spark, ((n, 7 * n, *offer, 10_000) for n, offer in enumerate(offers, start=1)))
-    return opportunities.with_labels(with_intervals(opportunities.with_segments(ads), {90: 2_000.0}))
+    return opportunities.with_labels(
+        with_intervals(opportunities.with_segments(ads), {90: 2_000.0})
+    )
 
 
 def test_ages_and_bands_at_their_edges(spark):
-    ads = [ad(1, year=2021.0, odometer=25_000.0), ad(2, year=2017.0, odometer=25_002.0), ad(3, year=2016.0)]
+    ads = [
+        ad(1, year=2021.0, odometer=25_000.0),
+        ad(2, year=2017.0, odometer=25_002.0),
+        ad(3, year=2016.0),
+    ]
     described = features.with_analysis_features(clean(spark, ads))
-    assert rows_of(described, "vehicle_age", "mileage_per_year", "vehicle_age_band", "mileage_band") == [
+    assert rows_of(
+        described, "vehicle_age", "mileage_per_year", "vehicle_age_band", "mileage_band"
+    ) == [
         (0, 25_000, "0-3 years", "0-25k"),
         (3, 8_334, "0-3 years", "25k-50k"),
         (4, 15_000, "4-7 years", "50k-100k"),
@@ -47,7 +55,9 @@ def test_ages_and_bands_at_their_edges(spark):
 
 
 def test_model_inputs_are_built_from_text_that_was_never_cleaned(spark):
-    typed = ad(1, manufacturer=" Acme", model="F-150\t", fuel="GAS", drive="Unknown", size=" ", lat=1.0)
+    typed = ad(
+        1, manufacturer=" Acme", model="F-150\t", fuel="GAS", drive="Unknown", size=" ", lat=1.0
+    )
     row = features.model_features(frame(spark, [typed])).first()
     assert (row.manufacturer_model, row.fuel, row.size) == ("acme__f-150", "gas", "unknown")
     assert (row.listing_completeness, row.posting_day_of_week) == (2, "sunday")
@@ -90,7 +100,9 @@ def test_depreciation_separates_age_from_mileage_where_it_can(spark):
 
 
 def test_a_vin_is_kept_by_the_first_period_that_shows_it(spark):
-    sightings = [("A", 0), ("A", 1), ("A", 2), ("A", 2), ("B", 1), ("B", 2), ("a", 2), (None, 0), (None, 2)]
+    sightings = [
+        ("A", 0), ("A", 1), ("A", 2), ("A", 2), ("B", 1), ("B", 2), ("a", 2), (None, 0), (None, 2)
+    ]
     ads = clean(spark, [ad(0, hours, vin=vin) for vin, hours in sightings])
     boundaries = splits.Boundaries(*(int(at(hours).timestamp()) * 10**6 for hours in (1, 2)))
     assert rows_of(splits.cross_split_vins(ads, boundaries)) == [
@@ -115,8 +127,12 @@ def test_each_week_is_priced_by_the_weeks_before_it(spark):
 
 
 def test_prior_prices_see_only_strictly_earlier_train_ads(spark):
-    train = [ad(1, 0, price=1_000.0), ad(2, 0, price=3_000.0, model="star"), ad(3, 1, price=8_000.0)]
-    encoded = priors.prior_prices(split_by_hand(spark, train=train, test=[ad(4, 2, region="south")]))
+    train = [
+        ad(1, 0, price=1_000.0), ad(2, 0, price=3_000.0, model="star"), ad(3, 1, price=8_000.0)
+    ]
+    encoded = priors.prior_prices(
+        split_by_hand(spark, train=train, test=[ad(4, 2, region="south")])
+    )
     assert rows_of(encoded.drop("split")) == [
         (1, 0, None, 0, None, 0, None),
         (2, 0, None, 0, None, 0, None),
@@ -126,7 +142,12 @@ def test_prior_prices_see_only_strictly_earlier_train_ads(spark):
 
 
 def test_errors_by_fallback_level(spark):
-    rows = [("detailed", 10.0, 9.0), ("detailed", 10.0, 17.0), ("global", 5.0, 8.0), ("global", 8.0, 5.0)]
+    rows = [
+        ("detailed", 10.0, 9.0),
+        ("detailed", 10.0, 17.0),
+        ("global", 5.0, 8.0),
+        ("global", 8.0, 5.0),
+    ]
     priced = local_table(spark, "segment_level string, price double, prediction double", rows)
     assert rows_of(evaluation.errors_by_fallback_level(priced)) == [
         ("detailed", 2, 0.5, 4, 5, 4),
@@ -143,8 +164,12 @@ def test_tiers_and_strengths_at_their_edges(spark):
         (1.0, 0.25, opportunities.OVERPRICED, "low confidence", "moderate signal"),
         (2.0, 0.5, opportunities.UNDERPRICED, "very low confidence", "strong signal"),
     ]
-    schema = "interval_width_ratio_90 double, relative_opportunity_gap_90 double, opportunity_90 string"
-    assert rows_of(dashboard.with_grades(local_table(spark, schema, (c[:3] for c in cases)))) == cases
+    schema = (
+        "interval_width_ratio_90 double, relative_opportunity_gap_90 double, opportunity_90 string"
+    )
+    assert rows_of(
+        dashboard.with_grades(local_table(spark, schema, (c[:3] for c in cases)))
+    ) == cases
 
 
 def test_segment_coverage_and_the_least_covered(labelled):
@@ -166,8 +191,12 @@ def test_daily_errors(labelled):
 
 def test_makers_are_ranked_by_underpriced_ads(labelled):
     ranking = opportunities.rank_manufacturers(labelled.where("id > 1"))
-    columns = ("manufacturer", "underpriced_count", "overpriced_count", "underpriced_rate", "signal_rank")
-    assert rows_of(ranking, *columns) == [("acme", 1, 0, 0.5, 1), ("bolt", 1, 1, 0.5, 1), ("zed", 0, 0, 0, 3)]
+    columns = (
+        "manufacturer", "underpriced_count", "overpriced_count", "underpriced_rate", "signal_rank"
+    )
+    assert rows_of(ranking, *columns) == [
+        ("acme", 1, 0, 0.5, 1), ("bolt", 1, 1, 0.5, 1), ("zed", 0, 0, 0, 3)
+    ]
 
 
 def test_saved_views_give_cards_and_leading_ads(spark, labelled):
@@ -178,7 +207,9 @@ def test_saved_views_give_cards_and_leading_ads(spark, labelled):
     ]
     lists = dict.fromkeys(dashboard.VIEW_FILTERS, "array<string>")
     views = frame(spark, saved, {"filter_id": "bigint"} | lists)
-    assert rows_of(dashboard.view_cards(labelled, views)) == [(1, 6, 3, 2, 1), (2, 2, 0, 1, 1), (3, 0, 0, 0, 0)]
+    assert rows_of(dashboard.view_cards(labelled, views)) == [
+        (1, 6, 3, 2, 1), (2, 2, 0, 1, 1), (3, 0, 0, 0, 0)
+    ]
     leaders = dashboard.view_listings(labelled, views, count=3)
     assert rows_of(leaders, "filter_id", "position", "id", "opportunity_rank") == [
         *((1, 1, 1, 1), (1, 2, 5, 2), (1, 3, 2, 3)),
@@ -190,7 +221,9 @@ def test_underpriced_ads_are_flagged_by_any_of_their_descriptions(spark, labelle
     texts = [(1, "Low DOWN\n payment"), (1, "parts only"), (2, "runs well"), (5, "does not run")]
     raw = frame(spark, [ad(number, description=text) for number, text in texts])
     flagged = evidence.caution_flags(labelled, raw)
-    assert rows_of(flagged, "id", *evidence.CAUTION_PHRASES) == [(1, True, True), (2, False, False), (4, False, False)]
+    assert rows_of(flagged, "id", *evidence.CAUTION_PHRASES) == [
+        (1, True, True), (2, False, False), (4, False, False)
+    ]
 
 
 def test_an_ads_fate_is_its_last_update(spark, labelled):
@@ -210,7 +243,11 @@ def test_an_ads_fate_is_its_last_update(spark, labelled):
 
 def test_signals_in_a_badly_covered_segment_are_doubtful(spark):
     misses = {"acme": 21, "bolt": 1}
-    ads = [(n, 0, maker, 10_000, 15_000 if n < missed else 10_000) for maker, missed in misses.items() for n in range(100)]
+    ads = [
+        (n, 0, maker, 10_000, 15_000 if n < missed else 10_000)
+        for maker, missed in misses.items()
+        for n in range(100)
+    ]
     intervals = with_intervals(opportunities.with_segments(scored(spark, ads)), {90: 2_000.0})
     warnings = coverage.reliability_warnings(opportunities.with_labels(intervals))
     assert rows_of(warnings, "segment_coverage", "segment_rows", "is_doubtful") == [
@@ -222,7 +259,9 @@ def test_signals_in_a_badly_covered_segment_are_doubtful(spark):
 @pytest.fixture(scope="module")
 def errors_up_to_99(spark):
     """Calibration scores with the errors 1 to 99, of which the ten least are of another maker."""
-    return scored(spark, ((n, 0, "acme" if n > 10 else "bolt", 10_000 + n, 10_000) for n in range(1, 100)))
+    return scored(
+        spark, ((n, 0, "acme" if n > 10 else "bolt", 10_000 + n, 10_000) for n in range(1, 100))
+    )
 
 
 def test_the_level_is_steered_by_the_day_before(spark, errors_up_to_99):
