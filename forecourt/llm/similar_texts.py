@@ -11,6 +11,7 @@ are many, as when different texts quote one long passage, a count of their shing
 the ones with too much of their own. So no pair that shares a bucket is left undecided.
 """
 
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from itertools import pairwise
@@ -124,9 +125,10 @@ def _pools(sketches: DataFrame) -> DataFrame:
         return project(rows, "digest", bucket="explode(buckets)")
 
     sighted = entries(sketches.where(f"pmod(xxhash64(place, digest), {_ROWS_PER_SIGHTING}) = 0"))
-    hot = aggregate(sighted, ["bucket"], pool="min(digest)", sightings="count(*)")
-    hottest = hot.where(f"sightings >= {_HOT_SIGHTINGS}").orderBy(F.desc("sightings"), "bucket")
-    named = F.broadcast(store(hottest.limit(_MAX_HOT_BUCKETS).drop("sightings")))
+    # Only so many buckets can each have such a share of the sightings, which bounds the broadcast.
+    bar = max(_HOT_SIGHTINGS, math.ceil(sighted.count() / _MAX_HOT_BUCKETS))
+    seen = aggregate(sighted, ["bucket"], pool="min(digest)", sightings="count(*)")
+    named = F.broadcast(store(seen.where(f"sightings >= {bar}").drop("sightings")))
 
     ordinary = derive(
         entries(sketches).join(named, "bucket", "left_anti"),
