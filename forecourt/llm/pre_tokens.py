@@ -7,9 +7,10 @@ itself, normalisation and special strings included, so the ids are exactly the l
 """
 
 import os
+import re
+import struct
 from collections.abc import Sequence
 from functools import lru_cache
-from itertools import pairwise
 from pathlib import Path
 from string import ascii_letters
 from typing import NamedTuple
@@ -30,8 +31,9 @@ ID_TYPE = np.dtype("<u4")
 CACHE_ENTRIES = 400_000
 _LONGEST_CACHED = 64
 
-_MISSES_PER_CALL = 1024
-_PROBE = "It's 12,5  km.\n\n Déjà vu?!\tNo: x;y \r\n end.\nEnd "
+# Beyond ASCII, only the Latin letters: every version of Unicode agrees that they are letters.
+_LETTERS = ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x180))))
+_PROBE = "It's 12,5  km.\n\n Déjà vu?!\tNo: x;y \r\n (well-known) iPhone 5%.\nEnd "
 
 
 class PreTokens(NamedTuple):
@@ -77,20 +79,19 @@ class Encoder:
         self._tokenizer.no_padding()
         self._cache: dict[bytes, bytes] = {}
 
+        # A plain word is one pre-token, spelled letter by letter, and goes straight to the model.
+        spellings = {letter: self._pre_tokenize(letter) for letter in _LETTERS}
+        letters = {letter: parts[0] for letter, parts in spellings.items() if len(parts) == 1}
+        self._spelling = str.maketrans(letters | {" ": self._pre_tokenize(" a")[0][:-1]})
+        self.added_tokens = [t.content for t in self._tokenizer.get_added_tokens_decoder().values()]
+        unless_added = "".join(f"(?!.*{re.escape(token)})" for token in self.added_tokens)
+        self._plain_word = re.compile(f"{unless_added} ?[{''.join(letters)}]+")
+        self._model = self._tokenizer.model
+
     def encode(self, pre_tokens: Sequence[bytes]) -> list[bytes]:
         """The ids of each pre-token, packed as ``ID_TYPE``."""
-        found = list(map(self._cache.get, pre_tokens))
-        misses = [place for place, ids in enumerate(found) if ids is None]
-        for start in range(0, len(misses), _MISSES_PER_CALL):
-            if len(self._cache) >= CACHE_ENTRIES:
-                self._cache.clear()
-            places = misses[start : start + _MISSES_PER_CALL]
-            unknown = [pre_tokens[place] for place in places]
-            for place, pre_token, ids in zip(places, unknown, self._encode_afresh(unknown)):
-                found[place] = ids
-                if len(pre_token) <= _LONGEST_CACHED:
-                    self._cache[pre_token] = ids
-        return found
+        cached = list(map(self._cache.get, pre_tokens))
+        return [ids or self._learn(pre_token) for ids, pre_token in zip(cached, pre_tokens)]
 
     def lengths(self, pre_tokens: Sequence[bytes]) -> np.ndarray:
         """The number of ids of each pre-token."""
@@ -103,13 +104,23 @@ class Encoder:
         ids = np.frombuffer(b"".join(encoded[index] for index in pre_tokens.indices), ID_TYPE)
         return ids.tolist() == self._tokenizer.encode(text, add_special_tokens=False).ids
 
-    def _encode_afresh(self, pre_tokens: Sequence[bytes]) -> list[bytes]:
-        words = [pre_token.decode() for pre_token in pre_tokens]
-        encoding = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-        ids = np.array(encoding.ids, ID_TYPE).tobytes()
-        counts = np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(words))
-        bounds = offsets_of(counts) * ID_TYPE.itemsize
-        return [ids[start:end] for start, end in pairwise(bounds.tolist())]
+    def _learn(self, pre_token: bytes) -> bytes:
+        text = pre_token.decode()
+        if self._plain_word.fullmatch(text):
+            ids = [token.id for token in self._model.tokenize(text.translate(self._spelling))]
+        else:
+            ids = self._tokenizer.encode(text, add_special_tokens=False).ids
+        packed = struct.pack(f"<{len(ids)}I", *ids)
+        if len(self._cache) >= CACHE_ENTRIES:
+            self._cache.clear()
+        if len(pre_token) <= _LONGEST_CACHED:
+            self._cache[pre_token] = packed
+        return packed
+
+    def _pre_tokenize(self, text: str) -> list[str]:
+        normalizer = self._tokenizer.normalizer
+        normal = text if normalizer is None else normalizer.normalize_str(text)
+        return [part for part, _ in self._tokenizer.pre_tokenizer.pre_tokenize_str(normal)]
 
 
 def id_counts(encoded: Sequence[bytes]) -> np.ndarray:
@@ -135,7 +146,8 @@ def broadcast_tokenizer(spark: SparkSession, path: str) -> Broadcast:
     across words does, is refused.
     """
     definition = Path(path).read_text(encoding="utf-8")
-    if not worker_encoder(definition).agrees_on(_PROBE):
+    trial = Encoder(definition)
+    if not all(map(trial.agrees_on, [_PROBE, *trial.added_tokens])):
         raise ValueError(f"The tokenizer {path} does not split texts at spaces and punctuation.")
     return spark.sparkContext.broadcast(definition)
 
@@ -145,14 +157,13 @@ def _cut_tables() -> tuple[bytes, np.ndarray]:
     space, punctuation = 1, 2
     kinds = np.zeros(256, np.uint8)
     kinds[list(b" \t\r\n")] = space
-    kinds[list(b".,;:!?")] = punctuation
+    kinds[list(b'.,;:!?")#$%&*-/')] = punctuation
 
     cuts = np.zeros((3, 256, 256), bool)
     cuts[space] = True
     for character in WHITE_SPACE:
         cuts[(space, ..., *character.encode()[-2:])] = False
-    # Beyond ASCII, only the Latin letters: every version of Unicode agrees that they are letters.
-    for character in filter(str.isalpha, [*ascii_letters, *map(chr, range(0xC0, 0x180))]):
+    for character in _LETTERS:
         cuts[(punctuation, ..., *character.encode())] = True
     return kinds.tobytes(), cuts.reshape(3, -1)
 
