@@ -7,8 +7,7 @@ first subspace that finds it, so the union of the candidates needs no shuffle of
 returns only a count and a root per linked point. No link is missed.
 
 A flood of nearly equal vectors would still be compared pair by pair. But all points within half the
-linking angle of one centre link with each other, so such *cliques* are counted rather than
-compared.
+linking angle of one centre link with each other, so such *cliques* are just counted.
 """
 
 from collections.abc import Iterator
@@ -31,7 +30,7 @@ from forecourt.operators.frames import aggregate, derive, project, require_colum
 CELL_POINTS = 16_384
 BLOCK_COMPONENTS = 2**21
 
-# Centres of cliques are sought among so many points. They decide the cost, and never a link.
+# Centres of cliques are sought among about so many points. They decide the cost, never a link.
 _SCOUTED_POINTS = 2_000
 _CLIQUE_SIGHTINGS = 8
 
@@ -98,8 +97,9 @@ def _points(rows: DataFrame, geometry: partial[Subspaces]) -> DataFrame:
     numbered = store(
         derive(distinct, node="monotonically_increasing_id()", dimensions="size(embedding)")
     )
-    halvings = max((numbered.count() // CELL_POINTS).bit_length(), _FEWEST_HALVINGS)
-    scouted = numbered.orderBy(*_IDENTITY).limit(_SCOUTED_POINTS).toArrow()
+    count = numbered.count()
+    halvings = max((count // CELL_POINTS).bit_length(), _FEWEST_HALVINGS)
+    scouted = numbered.where(f"pmod(digest, {count + 1}) < {_SCOUTED_POINTS}").toArrow()
     centres = {
         size: geometry(size).clique_centres(_vectors(alike["embedding"]), _CLIQUE_SIGHTINGS)
         for size, alike in _by_length(scouted)
@@ -192,16 +192,18 @@ def _links(
         cosines = vectors[hosts] @ vectors[others].T / (norms[hosts, None] * norms[others])
         linked = close[:, others - start] & (cosines >= spaces.threshold)
         linked &= cliques[hosts, None] != cliques[others]
-        for earlier in range(subspace + 1):
-            involved = linked.any(axis=0)
-            others, linked = others[involved], linked[:, involved]
-            if not len(others):
-                break
-            if earlier == subspace:
-                yield hosts, others, linked
-            else:
-                own, _ = spaces.range_factors(codes[hosts], earlier)
-                linked &= own @ spaces.range_factors(codes[others], earlier)[1] < 0
+        others, linked = _linked_only(others, linked)
+        for earlier in range(subspace):
+            if len(others):
+                near = spaces.within_budget(codes[hosts], codes[others], earlier)
+                others, linked = _linked_only(others, linked & ~near)
+        if len(others):
+            yield hosts, others, linked
+
+
+def _linked_only(others: np.ndarray, linked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    involved = linked.any(axis=0)
+    return others[involved], linked[:, involved]
 
 
 def _matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:

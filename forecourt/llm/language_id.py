@@ -104,7 +104,7 @@ class LanguageModel(NamedTuple):
 def fit_languages(
     docs: DataFrame, sample_size: int = 10_000, max_features: int = 1_200_000
 ) -> LanguageModel:
-    """Learn from the rows that have both a ``text`` and a ``lang``; with none, learn no language.
+    """Learn from the rows that have a ``lang`` and a word; with none, learn no language.
 
     Args:
         sample_size: Of a language with more documents, about this many are used, chosen by a hash.
@@ -112,7 +112,7 @@ def fit_languages(
             level has an equal share, which goes to its most frequent features.
     """
     require_columns(docs, ["doc_id", "text", "lang"], "the labelled documents")
-    labelled = docs.where("lang IS NOT NULL AND text IS NOT NULL").select("doc_id", "text", "lang")
+    labelled = docs.where("lang IS NOT NULL").select("doc_id", "text", "lang")
     sizes = sorted(aggregate(labelled, ["lang"], n="count(*)").take(MAX_LANGUAGES + 1))
     if len(sizes) > MAX_LANGUAGES:
         raise DataCheckError(f"The labels name more than {MAX_LANGUAGES} languages.")
@@ -128,8 +128,10 @@ def fit_languages(
     )
     counts = store(aggregate(tallies, ["language", "level", "feature"], uses="sum(uses)"))
     entries = _most_frequent(counts, max_features // (len(LEVELS) * max(len(sizes), 1))).toArrow()
+    learned, numbers = np.unique(entries["language"].to_numpy(), return_inverse=True)
+    entries = entries.drop_columns("language").append_column("language", pa.array(numbers))
     levels = {level: _Level(entries.filter(pc.equal(entries["level"], level))) for level in LEVELS}
-    return LanguageModel([lang for lang, _ in sizes], levels)
+    return LanguageModel([sizes[number].lang for number in learned], levels)
 
 
 def with_language(docs: DataFrame, model: LanguageModel) -> DataFrame:

@@ -49,6 +49,10 @@ class Subspaces:
         left = np.hstack([2 * points, budget - squares, ones])
         return left, np.ascontiguousarray(np.hstack([points, ones, -squares]).T)
 
+    def within_budget(self, some: np.ndarray, others: np.ndarray, number: int) -> np.ndarray:
+        """Whether each of some codes is a candidate, in one block, for each of the others."""
+        return self.range_factors(some, number)[0] @ self.range_factors(others, number)[1] >= 0
+
     def cells(self, codes: np.ndarray, number: int, halvings: int) -> tuple[np.ndarray, ...]:
         """Where points go in a grid of ``2 ** halvings`` cells over one block.
 

@@ -38,7 +38,7 @@ def test_a_close_pair_meets_once_in_every_subspace_whose_budget_it_keeps(dimensi
         present, visiting = np.zeros((2, 300, 2**halvings))
         present[rows, cells], visiting[rows, cells] = 1, ~at_home
         meetings = present @ present.T - visiting @ visiting.T
-        close = np.matmul(*spaces.range_factors(codes, number)) >= 0
+        close = spaces.within_budget(codes, codes, number)
         assert (meetings[close] == 1).all()
         found |= close
     assert found[all_links(vectors)].all()
