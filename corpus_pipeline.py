@@ -5,6 +5,8 @@ last return the columns that they were given. Each operator's docstring says wha
 empty, very long and repeated rows; an empty table passes through every stage.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,8 @@ from forecourt.llm.near_duplicates import drop_near_duplicates
 from forecourt.llm.queries import RECIPE, documents, language_model, pack_with_checksums
 from forecourt.llm.tables import WORD, store, unpack
 from forecourt.operators.frames import project
+from forecourt.session import build_session
+from forecourt.sources.store import publish_table
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -63,3 +67,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = store(stage(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("data_dir")
+    parser.add_argument("output_path")
+    paths = parser.parse_args()
+    publish_table(run(build_session("corpus pipeline"), paths.data_dir), paths.output_path)
