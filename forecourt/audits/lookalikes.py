@@ -22,10 +22,11 @@ BLOCK_ADS = 32
 
 _WIDENING = 8
 _IS_LOOKALIKE = (
-    "other.id != ad.id AND other < ad"
-    f" AND ad.odometer - other.odometer BETWEEN 0 AND {MAX_EXTRA_MILES}"
+    f"other.id != ad.id AND ad.odometer - other.odometer BETWEEN 0 AND {MAX_EXTRA_MILES}"
     " AND 10 * abs(ad.price - other.price) <= other.price"
 )
+# An earlier posting of the very same ad ends a search too: it finds the same match, and is nearer.
+_IS_TWIN = "other.id = ad.id AND other.odometer = ad.odometer AND other.price = ad.price"
 
 
 def lookalike_reposts(listings: DataFrame) -> DataFrame:
@@ -48,7 +49,7 @@ def lookalike_reposts(listings: DataFrame) -> DataFrame:
     found, reach = project(pending.limit(0), "ad", other="ad"), 2
     while not pending.isEmpty():
         searched = materialize(_search(pending, blocks, reach))
-        found = found.union(searched.where("other IS NOT NULL").select("ad", "other"))
+        found = found.union(searched.where("other.id != ad.id").select("ad", "other"))
         further = derive(searched.where("other IS NULL"), next_block=f"next_block - {reach}")
         pending, reach = further.where("next_block >= 0").drop("other"), reach * _WIDENING
 
@@ -89,10 +90,11 @@ def _in_lines(listings: DataFrame) -> DataFrame:
 
 
 def _search(pending: DataFrame, blocks: DataFrame, reach: int) -> DataFrame:
-    """Add ``other``: the last lookalike, if any, in so many blocks up to ``next_block``."""
+    """Add ``other``: the last lookalike or twin, if any, in so many blocks up to ``next_block``."""
     visits = derive(
         pending, block=f"explode(sequence(greatest(next_block - {reach - 1}, 0), next_block))"
     )
     met = lookup(visits, blocks, ["line", "block"], ["others"])
-    last_match = f"max(array_max(filter(others, other -> {_IS_LOOKALIKE})))"
+    ends_search = f"other < ad AND ({_IS_LOOKALIKE} OR {_IS_TWIN})"
+    last_match = f"max(array_max(filter(others, other -> {ends_search})))"
     return aggregate(met, ["line", "ad", "next_block"], other=last_match)

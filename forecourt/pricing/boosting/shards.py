@@ -31,6 +31,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # More rows make more shards, so many at a time. Every shard takes part in every pass.
 SHARD_ROWS = 100_000
 SHARD_MULTIPLE = 8
+MAX_SHARDS_PER_TASK = 8
 
 # Sums are sent as integers in these units, so they do not depend on the order of the tasks.
 LEAF_UNITS = 2**20
@@ -95,7 +96,9 @@ class Shards:
         distinct = aggregate(encoded, ["role", "price", "_vector"], copies="double(count(*))")
         lot = f"xxhash64({seed}, price, _vector)"
         dealt = derive(distinct, lot=lot, shard=f"int(pmod({lot}, {count}))")
-        groups = dealt.repartitionById(count, "shard").groupBy("shard", "role")
+        cores = encoded.sparkSession.sparkContext.defaultParallelism
+        tasks = max(min(count, cores), count // MAX_SHARDS_PER_TASK)
+        groups = dealt.repartitionById(tasks, "shard").groupBy("shard", "role")
         self._table = materialize(groups.applyInArrow(_pack, _PACKED))
 
     def add_up(self, sweeps: Mapping[int, Sweep]) -> dict[int, dict[int, np.ndarray]]:

@@ -209,17 +209,10 @@ def _grow(
         for level in range(booster.depth):
             random = np.random.default_rng([seed, model.tree_count, level])
             block = yield from _add_level(block, edges, random)
+        block, leaf_rows = yield from _fit_leaves(block)
+        model = model.with_more_trees(block.trees, leaf_rows)
 
-        sums = (yield {FIT: partial(leaf_sums, block)})[FIT]
-        weighted, weight, rows = sums.reshape(size, 3, -1).transpose(1, 0, 2) / LEAF_UNITS
-        trees = block.trees._replace(
-            steps=np.float32(weighted / np.maximum(weight, 1 / LEAF_UNITS))
-        )
-        model = model.with_more_trees(trees, rows)
-
-        measured = yield dict.fromkeys(
-            _MEASURED, partial(running_losses, block._replace(trees=trees))
-        )
+        measured = yield dict.fromkeys(_MEASURED, partial(running_losses, block))
         curves = [measured.get(role, np.zeros(size, np.int64)) for role in _MEASURED]
         losses = np.concatenate([losses, np.column_stack(curves)])
         if stops_early and (grown := _patience_ends_at(losses[:, 1], booster.patience)):
@@ -240,6 +233,14 @@ def _add_level(block: Block, edges: np.ndarray, random: np.random.Generator) ->
     return block._replace(trees=block.trees.with_level(*offers.best(gains, edges)))
 
 
+def _fit_leaves(block: Block) -> _Growth[tuple[Block, np.ndarray]]:
+    """Give every leaf the weighted mean of the shards' steps; also count its train rows."""
+    sums = (yield {FIT: partial(leaf_sums, block)})[FIT]
+    weighted, weight, rows = sums.reshape(len(block.trees.steps), 3, -1).transpose(1, 0, 2)
+    steps = (weighted / np.maximum(weight, 1)).astype(np.float32)
+    return block._replace(trees=block.trees._replace(steps=steps)), rows / LEAF_UNITS
+
+
 def _patience_ends_at(losses: np.ndarray, patience: int) -> int | None:
     """The number of trees with which so many in a row have brought no lower loss, if any."""
     best = 0

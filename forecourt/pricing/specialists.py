@@ -86,8 +86,8 @@ class RoutedModels(NamedTuple):
             held_out = materialize(own_calibration.where(f"niche = '{niche}'"))
             if ads.isEmpty():
                 return None
-            judge = None if held_out.isEmpty() else held_out
-            return train_together([booster], ads, judge, start_from=single)[0].model
+            stop_by = None if held_out.isEmpty() else held_out
+            return train_together([booster], ads, stop_by, start_from=single)[0].model
 
         fitted = run_together(spark, *(partial(specialise, niche) for niche in NICHES))
         models = cls(router, single, {n: model for n, model in zip(NICHES, fitted) if model})

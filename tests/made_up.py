@@ -105,6 +105,7 @@ def write_hostile_tables(folder: Path) -> None:
     source = _HostileSource(seed=7)
     ads = [source.ad(source.randrange(-50, 5_000)) for _ in range(3_600)]
     ads += [ad(77, 400, vin="COPY0000000000001", image_url="copy.jpg")] * 700
+    ads += [source.lookalike() for _ in range(250)]
     source.shuffle(ads)
     write(folder / "listings.parquet", ads)
 
@@ -182,6 +183,12 @@ class _HostileSource(random.Random):
             ),
         }
 
+    def lookalike(self) -> dict:
+        price, miles = self.randrange(20, 200) * 250.0, 60_000.0 + self.randrange(9) * 250
+        return ad(
+            self.randrange(6_000, 6_150), self.randrange(70) * 12, price=price, odometer=miles
+        )
+
     def update(self, number: int) -> dict:
         kind = self.choice(("new", "new", "edit", "remove", "relisted"))
         fields = self.ad(self.spoil(self.randrange(4_700, 5_100), 77))
