@@ -18,10 +18,9 @@ from forecourt.llm.pre_tokens import (
     ID_TYPE,
     SLICE_BYTES,
     Encoder,
-    broadcast_tokenizer,
+    broadcast_encoder,
     cut,
     id_counts,
-    worker_encoder,
 )
 from forecourt.llm.tables import store, totals_in_drawn_order, unpack
 from forecourt.llm.tasks import READABLE_TEXT, Batches, map_batches, offsets_of, sliced
@@ -43,11 +42,11 @@ def cut_into_pieces(
         the ``ids`` as little-endian unsigned 32-bit numbers.
     """
     require_columns(docs, ["doc_id", "text"], "the documents")
-    definition = broadcast_tokenizer(docs.sparkSession, tokenizer)
+    encoder = broadcast_encoder(docs.sparkSession, tokenizer)
 
     def tokenise(batches: Batches) -> Batches:
         for batch in sliced(batches, SLICE_BYTES):
-            ids, sizes = _encode(batch["text"], worker_encoder(definition.value), separator)
+            ids, sizes = _encode(batch["text"], encoder.value, separator)
             yield _pieces(batch["doc_id"], ids, sizes, capacity)
 
     id_type = docs.select("doc_id").dtypes[0][1]

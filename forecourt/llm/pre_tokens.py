@@ -10,7 +10,6 @@ import os
 import re
 import struct
 from collections.abc import Sequence
-from functools import lru_cache
 from pathlib import Path
 from string import ascii_letters
 from typing import NamedTuple
@@ -71,9 +70,13 @@ def cut(texts: pa.Array) -> PreTokens:
 
 
 class Encoder:
-    """A tokenizer behind a cache of bounded size, which starts afresh when it is full."""
+    """A tokenizer behind a cache of bounded size, which starts afresh when it is full.
+
+    A worker keeps a broadcast encoder, and so its cache, for as long as its tasks use it.
+    """
 
     def __init__(self, definition: str) -> None:
+        self._definition = definition
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
@@ -88,6 +91,9 @@ class Encoder:
         self._plain_word = re.compile(f"{unless_added} ?[{''.join(letters)}]+")
         self._model = self._tokenizer.model
 
+    def __reduce__(self) -> tuple[type, tuple[str]]:
+        return Encoder, (self._definition,)
+
     def encode(self, pre_tokens: Sequence[bytes]) -> list[bytes]:
         """The ids of each pre-token, packed as ``ID_TYPE``."""
         cached = list(map(self._cache.get, pre_tokens))
@@ -128,28 +134,21 @@ def id_counts(encoded: Sequence[bytes]) -> np.ndarray:
     return np.fromiter(map(len, encoded), np.int64, len(encoded)) // ID_TYPE.itemsize
 
 
-@lru_cache(maxsize=1)
-def worker_encoder(definition: str) -> Encoder:
-    """This process's encoder, whose cache serves all the tasks that the process runs."""
-    return Encoder(definition)
-
-
 def tokenizer_path(name: str, folder: str | None = None) -> str:
     """The path of a tokenizer file in a folder, by default the one named in ``TOKENIZER_DIR``."""
     return str(Path(folder or os.environ["TOKENIZER_DIR"]) / name)
 
 
-def broadcast_tokenizer(spark: SparkSession, path: str) -> Broadcast:
-    """Send the text of a ``tokenizers`` file to the executors, which then need no copy of it.
+def broadcast_encoder(spark: SparkSession, path: str) -> Broadcast[Encoder]:
+    """Send the encoder of a ``tokenizers`` file to the executors, which need no copy of the file.
 
     A tokenizer that fails a trial of the cuts made here, as one that adds a leading space or merges
     across words does, is refused.
     """
-    definition = Path(path).read_text(encoding="utf-8")
-    trial = Encoder(definition)
-    if not all(map(trial.agrees_on, [_PROBE, *trial.added_tokens])):
+    encoder = Encoder(Path(path).read_text(encoding="utf-8"))
+    if not all(map(encoder.agrees_on, [_PROBE, *encoder.added_tokens])):
         raise ValueError(f"The tokenizer {path} does not split texts at spaces and punctuation.")
-    return spark.sparkContext.broadcast(definition)
+    return spark.sparkContext.broadcast(encoder)
 
 
 def _cut_tables() -> tuple[bytes, np.ndarray]:

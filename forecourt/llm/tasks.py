@@ -19,6 +19,10 @@ from forecourt.sources.scratch import scratch_path
 # The ``text`` column as kernels get it: null is empty, and broken UTF-8 becomes U+FFFD.
 READABLE_TEXT = "make_valid_utf8(coalesce(text, ''))"
 
+# Spark's default of 64 MB is held several times over, outside the JVM's heap and in each worker.
+BATCH_BYTES = 2**21
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 # What a row costs a kernel even if its text is empty, counted as bytes of text.
 _ROW_BYTES = 128
 
@@ -30,18 +34,19 @@ def apply_to_text(
 ) -> Column:
     """A column that a kernel computes from ``text``, about ``slice_bytes`` of it at a time."""
 
-    def in_slices(texts: pa.Array) -> pa.Array:
-        parts = sliced([pa.record_batch({"text": texts})], slice_bytes)
-        return pa.concat_arrays([kernel(part["text"]) for part in parts])
+    def in_slices(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in _then_release(columns):
+            parts = sliced([pa.record_batch({"text": texts})], slice_bytes)
+            yield pa.concat_arrays([kernel(part["text"]) for part in parts])
 
-    ship_package(spark)
+    _prepare_workers(spark)
     return F.arrow_udf(in_slices, result_type)(F.expr(READABLE_TEXT))
 
 
 def map_batches(rows: DataFrame, kernel: Callable[[Batches], Batches], schema: str) -> DataFrame:
     """``mapInArrow`` for a kernel that uses this package."""
-    ship_package(rows.sparkSession)
-    return rows.mapInArrow(kernel, schema)
+    _prepare_workers(rows.sparkSession)
+    return rows.mapInArrow(lambda batches: _then_release(kernel(batches)), schema)
 
 
 def sliced(batches: Iterable[pa.RecordBatch], limit: int) -> Batches:
@@ -68,9 +73,17 @@ def as_lists(matrix: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(np.arange(len(matrix) + 1) * matrix.shape[1], matrix.ravel())
 
 
+def _then_release[Item](items: Iterator[Item]) -> Iterator[Item]:
+    """After a task's last item, hand the memory that Arrow has freed back to the system."""
+    yield from items
+    pa.default_memory_pool().release_unused()
+
+
 @cache
-def ship_package(spark: SparkSession) -> None:
-    """Make the library importable in every worker, so that its caches last from task to task."""
+def _prepare_workers(spark: SparkSession) -> None:
+    """Keep the batches that workers get small, and make the library importable in them."""
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, str(BATCH_BYTES))
     package = Path(__file__).parents[1]
     if not package.is_dir():
         return  # It was imported from an archive, which ``--py-files`` has shipped already.

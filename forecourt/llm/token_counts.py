@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 
-from forecourt.llm.pre_tokens import SLICE_BYTES, broadcast_tokenizer, cut, worker_encoder
+from forecourt.llm.pre_tokens import SLICE_BYTES, Encoder, broadcast_encoder, cut
 from forecourt.llm.shingles import hashes
 from forecourt.llm.tasks import READABLE_TEXT, Batches, apply_to_text, map_batches, sliced
 from forecourt.operators.frames import project, require_columns
@@ -68,21 +68,21 @@ def with_token_counts(docs: DataFrame, tokenizer: str, table_entries: int = 2**1
     """
     require_columns(docs, ["text"], "the documents")
     spark = docs.sparkSession
-    definition = broadcast_tokenizer(spark, tokenizer)
-    frequent = spark.sparkContext.broadcast(_frequent_lengths(docs, definition, table_entries))
+    encoder = broadcast_encoder(spark, tokenizer)
+    frequent = spark.sparkContext.broadcast(_frequent_lengths(docs, encoder, table_entries))
 
     def count(texts: pa.Array) -> pa.Array:
         pre_tokens = cut(texts)
         lengths = frequent.value.get(hashes(pre_tokens.distinct).view(np.int64))
         misses = np.flatnonzero(lengths == ABSENT)
         rare = [pre_tokens.distinct[index] for index in misses.tolist()]
-        lengths[misses] = worker_encoder(definition.value).lengths(rare)
+        lengths[misses] = encoder.value.lengths(rare)
         return pa.array(pre_tokens.totals(lengths))
 
     return docs.withColumn("n_tokens", apply_to_text(spark, count, "long", SLICE_BYTES))
 
 
-def _frequent_lengths(docs: DataFrame, definition: Broadcast, entries: int) -> LengthTable:
+def _frequent_lengths(docs: DataFrame, encoder: Broadcast[Encoder], entries: int) -> LengthTable:
     def scout(batches: Batches) -> Batches:
         counts: Counter[bytes] = Counter()
         seen = 0
@@ -95,7 +95,7 @@ def _frequent_lengths(docs: DataFrame, definition: Broadcast, entries: int) -> L
         yield pa.record_batch(
             {
                 "key": hashes(common).view(np.int64),
-                "length": worker_encoder(definition.value).lengths(common),
+                "length": encoder.value.lengths(common),
                 "uses": np.array([counts[pre_token] for pre_token in common], np.int64),
             }
         )
