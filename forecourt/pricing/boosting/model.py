@@ -12,7 +12,7 @@ from forecourt.listings.features import MODEL_INPUTS
 from forecourt.operators.frames import local_table
 from forecourt.pricing.base import PRICE_FLOOR, PriceModel
 from forecourt.pricing.boosting.encoding import VECTOR_SOURCES, InputEncoder
-from forecourt.pricing.boosting.trees import Trees, as_matrix, node_moves
+from forecourt.pricing.boosting.trees import ABSOLUTE, Trees, as_matrix, node_moves, to_prices
 from forecourt.sources import files, store
 
 # For each element of the encoded vector, the place of its model input in MODEL_INPUTS.
@@ -26,29 +26,39 @@ class BoostedModel(PriceModel):
     """
 
     def __init__(
-        self, encoder: InputEncoder, first_score: float, trees: Trees, leaf_rows: np.ndarray
+        self,
+        encoder: InputEncoder,
+        trees: Trees,
+        leaf_rows: np.ndarray,
+        first_score: float,
+        loss: str = ABSOLUTE,
     ) -> None:
         super().__init__()
         self.encoder = encoder
         self.first_score = first_score
+        self.loss = loss
         self.trees = trees
         self.leaf_rows = leaf_rows
 
     @classmethod
-    def without_trees(cls, encoder: InputEncoder, first_score: float, depth: int) -> Self:
+    def without_trees(
+        cls, encoder: InputEncoder, first_score: float, depth: int, loss: str
+    ) -> Self:
         """The model that boosting starts from, which gives every ad the same price."""
         levels, leaves = np.empty((0, depth), np.float32), np.empty((0, 2**depth), np.float32)
-        return cls(encoder, first_score, Trees(levels.astype(np.int32), levels, leaves), leaves)
+        no_trees = Trees(levels.astype(np.int32), levels, leaves)
+        return cls(encoder, no_trees, leaves, first_score, loss)
 
     def with_more_trees(self, trees: Trees, leaf_rows: np.ndarray) -> Self:
         """This model followed by further trees, given with the train rows in each leaf."""
         all_rows = np.concatenate([self.leaf_rows, leaf_rows])
-        return type(self)(self.encoder, self.first_score, self.trees.followed_by(trees), all_rows)
+        all_trees = self.trees.followed_by(trees)
+        return type(self)(self.encoder, all_trees, all_rows, self.first_score, self.loss)
 
     def cut_to(self, count: int) -> Self:
         """This model with only its first trees."""
         trees, rows = self.trees.part(0, count), self.leaf_rows[:count]
-        return type(self)(self.encoder, self.first_score, trees, rows)
+        return type(self)(self.encoder, trees, rows, self.first_score, self.loss)
 
     @property
     def spark(self) -> SparkSession:
@@ -81,6 +91,8 @@ class BoostedModel(PriceModel):
         input that was asked about. ``typical_price`` times the exponential of all effects is the
         prediction, before its floor.
         """
+        if self.loss != ABSOLUTE:
+            raise ValueError("Only models of the absolute loss have effects that are factors.")
         trees, asked = self.trees, _INPUT_OF_ELEMENT[self.trees.inputs]
         levels = [moves for moves, _ in node_moves(trees.steps, self.leaf_rows)]
         root_steps = trees.steps[:, 0] - sum(moves[:, 0] for moves in levels)
@@ -102,7 +114,8 @@ class BoostedModel(PriceModel):
     def save(self, path: str) -> None:
         arrays = self.trees._asdict() | {"leaf_rows": self.leaf_rows}
         trees = {"tree": range(self.tree_count)} | {name: list(a) for name, a in arrays.items()}
-        with store.publishing(self.spark, path, {"first_score": self.first_score}) as folder:
+        scale = {"first_score": self.first_score, "loss": self.loss}
+        with store.publishing(self.spark, path, scale) as folder:
             table = self.spark.createDataFrame(pa.table(trees))
             table.coalesce(1).write.parquet(files.join(folder, "trees"))
             self.encoder.premiums.write.parquet(files.join(folder, "premiums"))
@@ -115,16 +128,16 @@ class BoostedModel(PriceModel):
             np.stack(table[name].to_numpy()) for name in (*Trees._fields, "leaf_rows")
         )
         encoder = InputEncoder(spark.read.parquet(files.join(folder, "premiums")))
-        return cls(encoder, manifest["first_score"], Trees(*trees), leaf_rows)
+        return cls(encoder, Trees(*trees), leaf_rows, **manifest)
 
     def price_of(self, vector: str) -> Column:
         """The prediction for a column of encoded inputs."""
-        trees, first_score = self.trees, self.first_score
+        trees, first_score, loss = self.trees, self.first_score, self.loss
 
         @F.arrow_udf("double")
         def price(encoded: pa.Array) -> pa.Array:
             scores = trees.add_to(first_score, as_matrix(encoded))
-            return pa.array(np.maximum(np.exp(scores), PRICE_FLOOR))
+            return pa.array(np.maximum(to_prices(scores, first_score, loss), PRICE_FLOOR))
 
         # Marked so that Catalyst does not run the trees again for each filter on the prediction.
         return price.asNondeterministic()(vector)

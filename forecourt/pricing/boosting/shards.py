@@ -22,6 +22,7 @@ from forecourt.pricing.boosting.trees import (
     Trees,
     as_matrix,
     question_gains,
+    to_prices,
 )
 from forecourt.sources.scratch import materialize
 
@@ -135,7 +136,7 @@ def split_gains(block: Block, offers: Offers, edges: np.ndarray, ads: Ads) -> np
     that a tree is judged on what the trees before it leave unexplained.
     """
     bins = np.array(list(map(np.searchsorted, edges, ads.vectors)), np.uint16)
-    targets, scores = np.log(ads.prices), block.starting_scores(ads)
+    targets, scores = block.objective.targets(ads.prices), block.starting_scores(ads)
     level, found = block.trees.inputs.shape[1], []
     for node, inputs, first_edge in zip(block.trees.leaves(ads.vectors), *offers):
         offered = (bins[inputs] + np.uint16(EDGE_SPACING - 1 - first_edge)) // EDGE_SPACING
@@ -150,7 +151,7 @@ def split_gains(block: Block, offers: Offers, edges: np.ndarray, ads: Ads) -> np
 
 def leaf_sums(block: Block, ads: Ads) -> np.ndarray:
     """Boost the ads through the trees, noting each leaf's weighted step, weight and rows."""
-    targets, scores = np.log(ads.prices), block.starting_scores(ads)
+    targets, scores = block.objective.targets(ads.prices), block.starting_scores(ads)
     leaves, sums = block.trees.steps.shape[1], []
     for leaf in block.trees.leaves(ads.vectors):
         amounts = (*block.objective.pulls(targets, scores, ads.copies), ads.copies)
@@ -166,7 +167,8 @@ def running_losses(block: Block, ads: Ads) -> np.ndarray:
     scores, losses = block.starting_scores(ads), []
     for steps, leaf in zip(block.trees.steps.astype(float), block.trees.leaves(ads.vectors)):
         scores += steps[leaf]
-        errors = ads.prices - np.maximum(np.exp(scores), PRICE_FLOOR)
+        predicted = to_prices(scores, block.objective.first_score, block.objective.loss)
+        errors = ads.prices - np.maximum(predicted, PRICE_FLOOR)
         losses.append(np.sum(ads.copies * block.objective.losses(errors)))
     return np.rint(np.array(losses) * DOLLAR_UNITS)
 

@@ -11,7 +11,8 @@ candidate here, and its early stopping has no patience. This trainer needs ten f
 3. Every shard measures the finished trees one by one, which gives the exact learning curve.
 
 Trees predict log price. A percentile of log price is the log of that percentile of price, so the
-median model still aims at the least absolute error in dollars.
+median model still aims at the least absolute error in dollars. For the squared loss they predict
+dollars directly.
 """
 
 from collections.abc import Generator, Sequence
@@ -136,7 +137,7 @@ def train_together(
     Args:
         measure_train: Whether to find the train loss, which is otherwise given as 0. It takes a
             second copy of the rows, since those that are fitted on leave their own fold out.
-        start_from: A model of the same depth to add trees to, with its category tables.
+        start_from: A model of the same depth and loss to add trees to, with its category tables.
     """
     ads = _with_role(train, FIT)
     if held_out is not None:
@@ -158,15 +159,13 @@ def train_together(
         seed=seed,
     )
     edges = shards.edges()
-    growths = [
-        _grow(
-            booster,
-            start_from or BoostedModel.without_trees(encoder, first_score, booster.depth),
-            edges,
-            seed,
-            stops_early=held_out is not None,
-        )
+    starts = (
+        start_from or BoostedModel.without_trees(encoder, first_score, booster.depth, booster.loss)
         for booster in boosters
+    )
+    growths = [
+        _grow(booster, start, edges, seed, stops_early=held_out is not None)
+        for booster, start in zip(boosters, starts)
     ]
     sizes = (profile.train_rows, profile.held_out_rows)
     return [
@@ -199,9 +198,7 @@ def _grow(
     booster: Booster, start: BoostedModel, edges: np.ndarray, seed: int, stops_early: bool
 ) -> _Growth[tuple[BoostedModel, np.ndarray]]:
     """Add blocks of trees to a model; end with the best cut of it and the losses tree by tree."""
-    objective = Objective(
-        booster.loss, booster.percentile, booster.learning_rate, start.first_score
-    )
+    objective = Objective(start.loss, booster.percentile, booster.learning_rate, start.first_score)
     model, losses = start, np.empty((0, len(_MEASURED)), np.int64)
     while len(losses) < booster.max_trees:
         size = min(booster.max_trees - len(losses), BLOCK_LEAVES >> booster.depth)

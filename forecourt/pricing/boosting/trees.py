@@ -2,7 +2,7 @@
 
 Trees are symmetric: all nodes of a level ask the same question, so a row's leaf is its answers
 read as a binary number. ``vectors`` always has one line per encoded input and one column per ad,
-and ``scores`` are predictions of log price.
+and ``scores`` are predictions on the scale of the model's loss; see :func:`to_prices`.
 """
 
 import sys
@@ -75,6 +75,13 @@ def as_matrix(lists: pa.Array) -> np.ndarray:
     return np.ascontiguousarray(lists.flatten().to_numpy().reshape(len(lists), -1).T)
 
 
+def to_prices(scores: np.ndarray, first_score: float, loss: str) -> np.ndarray:
+    """Dollars from scores: log prices or, for the squared loss, multiples of the first price."""
+    if loss == SQUARED:
+        return np.exp(first_score) * (1 + scores - first_score)
+    return np.exp(scores)
+
+
 class Objective(NamedTuple):
     """What trees aim at, and how fast; ``first_score`` is the log price that they start from."""
 
@@ -83,22 +90,23 @@ class Objective(NamedTuple):
     learning_rate: float
     first_score: float
 
+    def targets(self, prices: np.ndarray) -> np.ndarray:
+        """The scores that stand for these prices."""
+        if self.loss == SQUARED:
+            return prices / np.exp(self.first_score) - 1 + self.first_score
+        return np.log(prices)
+
     def pulls(
         self, targets: np.ndarray, scores: np.ndarray, copies: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray]:
         """Each ad's pull on its leaf and its weight there; the ratio of their sums is a step.
 
         For the absolute loss this is iteratively reweighted least squares: unlike a percentile
-        itself, the sums of different tasks can simply be added. For the squared loss the pull is
-        the gradient of the squared error in dollars, and the weight keeps a step within 2.
+        itself, the sums of different tasks can simply be added.
         """
-        if self.loss == SQUARED:
-            prices, predicted = np.exp(targets - self.first_score), np.exp(
-                scores - self.first_score
-            )
-            slopes = copies * predicted
-            return slopes * (prices - predicted), slopes * (prices + predicted) / 2
         errors = targets - scores
+        if self.loss == SQUARED:
+            return copies * errors, copies
         weights = SMOOTHING / np.maximum(np.abs(errors), SMOOTHING) * copies
         if self.percentile != 0.5:
             weights *= 1 + (2 * self.percentile - 1) * np.sign(errors)
