@@ -4,24 +4,21 @@ The first tier is a broadcast hash table with the lengths of frequent pre-tokens
 encoded by the worker, behind a cache of its own. No pre-token is ever shuffled.
 """
 
-from collections import Counter
-
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 
 from forecourt.llm.pre_tokens import SLICE_BYTES, Encoder, broadcast_encoder, cut
 from forecourt.llm.shingles import hashes
-from forecourt.llm.tasks import READABLE_TEXT, Batches, apply_to_text, map_batches, sliced
+from forecourt.llm.tasks import READABLE_TEXT, apply_to_text
 from forecourt.operators.frames import project, require_columns
 
 ABSENT = -1
 
-# Frequent pre-tokens show in any stretch of text, so a few tasks each look at this much of it.
-# What they find decides which tier answers, and never what the answer is.
-_SCOUTS = 8
-_SCOUTED_BYTES = 2**23
+# Frequent pre-tokens show in any stretch of text, so they are sought in so many texts of up to this
+# size. What is found there decides which tier answers, and never what the answer is.
+_SCOUTED_TEXTS = 4_000
+_SCOUTED_BYTES = 8_192
 
 
 class LengthTable:
@@ -69,7 +66,7 @@ def with_token_counts(docs: DataFrame, tokenizer: str, table_entries: int = 2**1
     require_columns(docs, ["text"], "the documents")
     spark = docs.sparkSession
     encoder = broadcast_encoder(spark, tokenizer)
-    frequent = spark.sparkContext.broadcast(_frequent_lengths(docs, encoder, table_entries))
+    frequent = spark.sparkContext.broadcast(_frequent_lengths(docs, encoder.value, table_entries))
 
     def count(texts: pa.Array) -> pa.Array:
         pre_tokens = cut(texts)
@@ -82,26 +79,10 @@ def with_token_counts(docs: DataFrame, tokenizer: str, table_entries: int = 2**1
     return docs.withColumn("n_tokens", apply_to_text(spark, count, "long", SLICE_BYTES))
 
 
-def _frequent_lengths(docs: DataFrame, encoder: Broadcast[Encoder], entries: int) -> LengthTable:
-    def scout(batches: Batches) -> Batches:
-        counts: Counter[bytes] = Counter()
-        seen = 0
-        for batch in sliced(batches, SLICE_BYTES):
-            pre_tokens = cut(batch["text"])
-            counts.update(dict(zip(pre_tokens.distinct, np.bincount(pre_tokens.indices).tolist())))
-            if (seen := seen + batch.nbytes) >= _SCOUTED_BYTES:
-                break
-        common = [pre_token for pre_token, count in counts.most_common(entries) if count > 1]
-        yield pa.record_batch(
-            {
-                "key": hashes(common).view(np.int64),
-                "length": encoder.value.lengths(common),
-                "uses": np.array([counts[pre_token] for pre_token in common], np.int64),
-            }
-        )
-
-    texts = project(docs, text=READABLE_TEXT).coalesce(_SCOUTS)
-    reports = map_batches(texts, scout, "key long, length long, uses long").toArrow()
-    merged = reports.group_by(["key", "length"], use_threads=False).aggregate([("uses", "sum")])
-    best = merged.sort_by([("uses_sum", "descending")])[:entries]
-    return LengthTable(best["key"].to_numpy(), best["length"].to_numpy())
+def _frequent_lengths(docs: DataFrame, encoder: Encoder, entries: int) -> LengthTable:
+    modest = project(docs.where(f"octet_length(text) <= {_SCOUTED_BYTES}"), text=READABLE_TEXT)
+    pre_tokens = cut(pa.array([row.text for row in modest.take(_SCOUTED_TEXTS)], pa.string()))
+    uses = np.bincount(pre_tokens.indices)
+    commonest = np.argsort(-uses, kind="stable")[: min(entries, np.count_nonzero(uses > 1))]
+    chosen = [pre_tokens.distinct[index] for index in commonest]
+    return LengthTable(hashes(chosen).view(np.int64), encoder.lengths(chosen))
