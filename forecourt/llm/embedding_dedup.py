@@ -11,7 +11,7 @@ linking angle of one centre link with each other, so such *cliques* are just cou
 """
 
 from collections.abc import Iterator
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -35,13 +35,16 @@ _SCOUTED_POINTS = 2_000
 _CLIQUE_SIGHTINGS = 8
 
 _FEWEST_HALVINGS = 2
+_MOST_WAVES = 8
 _STAYS_PER_SLICE = 2**18
 _STRIP = 32
 _IDENTITY = ["digest", "checksum"]
 _CELL = ["dimensions", "subspace", "cell"]
 
 
-def link_embeddings(embeddings: DataFrame, threshold: float = 0.9, width: int = 8) -> DataFrame:
+def link_embeddings(
+    embeddings: DataFrame, threshold: float = 0.9, width: int = 8, waves: int | None = None
+) -> DataFrame:
     """Link all vectors whose cosine, in double precision, is at least the threshold.
 
     An ``embedding`` that is null, empty or zero, or has a null or non-finite component, links with
@@ -52,6 +55,9 @@ def link_embeddings(embeddings: DataFrame, threshold: float = 0.9, width: int =
     Args:
         width: The dimensions of a subspace. Narrow ones prune better by their grids, and wide ones
             yield fewer candidates.
+        waves: The subspaces are joined in so many jobs, each of which frees its shuffle files
+            before the next begins. By default there are up to eight, as long as each has enough
+            cells for all cores. The result is the same for any number.
 
     Returns:
         Per row its ``vec_id``, ``n_links`` to other rows, ``component_id`` (the lowest id that
@@ -60,12 +66,15 @@ def link_embeddings(embeddings: DataFrame, threshold: float = 0.9, width: int =
     require_columns(embeddings, ["vec_id", "embedding"], "the embeddings")
     if not 0 < threshold <= 1 or width < 1:
         raise ValueError("The threshold must lie in (0, 1], and subspaces need a dimension.")
+    if waves is not None and waves < 1:
+        raise ValueError("There must be at least one wave.")
     geometry = partial(Subspaces, width=width, threshold=threshold)
 
     usable = "forall(embedding, x -> abs(x) < double('inf')) AND exists(embedding, x -> x != 0)"
     rows = project(embeddings, "vec_id", "embedding", usable=usable, **fingerprint("embedding"))
     points = _points(rows.where("usable"), geometry)
-    found = store(_join_cells(points, geometry).unionByName(_clique_links(points)))
+    in_cells = _join_cells(points, geometry, waves or _full_waves(points))
+    found = in_cells.unionByName(store(_clique_links(points)))
 
     degrees = aggregate(found, ["node"], links="sum(links)")
     labels = components(project(found, a="node", b="root"))
@@ -149,7 +158,13 @@ def _clique_links(points: DataFrame) -> DataFrame:
     return linked.where("links > 0")
 
 
-def _join_cells(points: DataFrame, geometry: partial[Subspaces]) -> DataFrame:
+def _full_waves(points: DataFrame) -> int:
+    """As many waves as a subspace has cells for each core."""
+    cores = points.sparkSession.sparkContext.defaultParallelism
+    return min(max(points.count() // (CELL_POINTS * cores), 1), _MOST_WAVES)
+
+
+def _join_cells(points: DataFrame, geometry: partial[Subspaces], waves: int) -> DataFrame:
     """Per tile of each cell, the ``links`` that a ``node`` has there and a ``root`` of them."""
     loaded = derive(points, settled="clique", load="dimensions")
     stays = loaded.selectExpr("*", "inline(stays)").drop("stays", "clique", "first_id", *_IDENTITY)
@@ -167,8 +182,12 @@ def _join_cells(points: DataFrame, geometry: partial[Subspaces]) -> DataFrame:
             roots = unite(roots, hosts[a], others[b])
         return pa.table({"node": nodes, "root": nodes[roots], "links": links}).filter(links > 0)
 
-    grouped = tiles.drop("tile", "load").groupBy(*_CELL, "low", "high")
-    return grouped.applyInArrow(join, "node long, root long, links long")
+    def wave(number: int) -> DataFrame:
+        due = tiles.where(f"subspace % {waves} = {number}").drop("tile", "load")
+        grouped = due.groupBy(*_CELL, "low", "high")
+        return store(grouped.applyInArrow(join, "node long, root long, links long"))
+
+    return reduce(DataFrame.union, map(wave, range(waves)))
 
 
 def _links(

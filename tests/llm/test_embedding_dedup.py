@@ -54,11 +54,17 @@ def test_links_and_components_equal_those_of_all_pairs(spark, monkeypatch):
     linked = all_links(vectors)
     firsts = first_connected(range(len(vectors)), lambda a, b: linked[a, b])
 
-    found = link_embeddings(local_table(spark, SCHEMA, enumerate(vectors.tolist())))
+    found = link_embeddings(local_table(spark, SCHEMA, enumerate(vectors.tolist())), waves=3)
     expected = [(n, linked[n].sum() - 1, first, first == n) for n, first in enumerate(firsts)]
     assert sorted(found.collect()) == expected
 
 
+@pytest.mark.parametrize("setting", [{"threshold": 0}, {"width": 0}, {"waves": 0}])
+def test_impossible_settings_are_refused(spark, setting):
+    with pytest.raises(ValueError):
+        link_embeddings(local_table(spark, SCHEMA, [(1, [1.0])]), **setting)
+
+
 def test_odd_vectors(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [math.inf, 0.0]] * 2
     rows = [(20, [1e300, 0.0]), (21, [1e-300, 0.0]), (21, [1e-300, 0.0]), (None, [1.0, 0.1])]
