@@ -131,9 +131,11 @@ def question_gains(
     bins: np.ndarray, node: np.ndarray, level: int, pull: np.ndarray, weight: np.ndarray
 ) -> np.ndarray:
     """How much it helps to split all nodes of a level at each edge of each line of ``bins``."""
-    cells = (bins.astype(np.intp) << level) + node
+    cells = (bins << level) + node.astype(bins.dtype)
     sums = np.empty((2, len(bins), (OFFERED_EDGES + 1) << level), np.float32)
-    for line, places in enumerate(cells):
+    for line in range(len(bins)):
+        # Widened one line at a time, the places stay in the processor's cache.
+        places = cells[line].astype(np.intp)
         sums[0, line] = np.bincount(places, pull, sums.shape[2])
         sums[1, line] = np.bincount(places, weight, sums.shape[2])
     low = _SUMS_UP_TO @ sums.reshape(2, len(bins), OFFERED_EDGES + 1, -1)
