@@ -2,7 +2,7 @@
 
 import io
 import zipfile
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import cache
 from itertools import pairwise
 from pathlib import Path
@@ -12,6 +12,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import DataType
 
 from forecourt.sources import files
 from forecourt.sources.scratch import scratch_path
@@ -43,6 +45,31 @@ def apply_to_text(
     return F.arrow_udf(in_slices, result_type)(F.expr(READABLE_TEXT))
 
 
+def apply_to_values(
+    spark: SparkSession, function: Callable[..., object], result_type: str, *columns: str
+) -> Column:
+    """A column that a plain function computes from each row's values, sent in Arrow batches."""
+    arrow_type = to_arrow_type(DataType.fromDDL(result_type))
+
+    def each_row(*arrays: pa.Array) -> pa.Array:
+        return pa.array(map(function, *(values.to_pylist() for values in arrays)), arrow_type)
+
+    _prepare_workers(spark)
+    return F.arrow_udf(each_row, result_type)(*map(F.expr, columns))
+
+
+def map_matching_groups(
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    kernel: Callable[[pa.Table, pa.Table], pa.Table],
+    schema: str,
+) -> DataFrame:
+    """Give a kernel both tables' rows of each key, whose number the caller must have bounded."""
+    _prepare_workers(left.sparkSession)
+    return left.groupBy(*keys).cogroup(right.groupBy(*keys)).applyInArrow(kernel, schema)
+
+
 def map_batches(rows: DataFrame, kernel: Callable[[Batches], Batches], schema: str) -> DataFrame:
     """``mapInArrow`` for a kernel that uses this package."""
     _prepare_workers(rows.sparkSession)
@@ -63,6 +90,14 @@ def slices(sizes: np.ndarray, limit: int) -> list[slice]:
     return [slice(*ends) for ends in pairwise([*starts, len(sizes)])]
 
 
+def words_of(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The words of all texts, one text after another, and the number of each word's text."""
+    pieces = pc.ascii_split_whitespace(texts)
+    is_word = pc.greater(pc.binary_length(pieces.flatten()), 0)
+    owners = pieces.value_parent_indices().filter(is_word).to_numpy()
+    return pieces.flatten().filter(is_word), owners.astype(np.int64)
+
+
 def offsets_of(sizes: np.ndarray) -> np.ndarray:
     """Where each of some consecutive runs starts, followed by the end of the last."""
     return np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
