@@ -11,6 +11,7 @@ from forecourt.llm.mixing import Recipe, plan_mix
 from forecourt.llm.near_duplicates import group_near_duplicates
 from forecourt.llm.pre_tokens import tokenizer_path
 from forecourt.llm.quality_rules import BASE_RULES, with_quality
+from forecourt.llm.source_divergence import audit_sources
 from forecourt.llm.tables import attach, store
 from forecourt.llm.token_counts import with_token_counts
 from forecourt.llm.url_filter import ALLOW, BLOCK, UrlRule, judge_urls, url_path
@@ -132,6 +133,16 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def source_divergences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each source of each language: how far every other one lies, and the terms it favours."""
+    audit = audit_sources(documents(spark, data_dir))
+    pairs, terms = (
+        project(rows, "lang", "source", part=f"'{part}'", item=item, value="value", rank="rank")
+        for rows, part, item in ((audit.pairs, "pair", "other"), (audit.terms, "term", "term"))
+    )
+    return pairs.union(terms)
+
+
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documents of a data folder."""
     return load_table(spark, data_dir, "documents")
