@@ -39,6 +39,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     "market-tables": market.market_tables,
     "market-charts": market.market_charts,
     "market-extract": market.market_extract,
+    "convert-raw-file": market.convert_raw_file,
     "price-by-medians": models.price_by_medians,
     "fit-ridge": models.fit_ridge,
     "evaluate-baselines": models.evaluate_baselines,

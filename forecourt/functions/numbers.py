@@ -40,6 +40,17 @@ def whole_digits(value: str) -> str:
     )
 
 
+def plain_decimal(value: str) -> str:
+    """A double as text without an exponent, which reads back as the very same double."""
+    mantissa = f"substring_index(string(abs({value})), 'E', 1)"
+    digits = f"replace({mantissa}, '.', '')"
+    whole = f"(int(substring_index(string({value}), 'E', -1)) + 1)"
+    large = f"concat(rpad({digits}, {whole}, '0'), '.', substring({digits}, {whole} + 1), '0')"
+    small = f"concat('0.', repeat('0', -{whole}), {digits})"
+    spelled = f"concat(if({value} < 0, '-', ''), if({whole} > 0, {large}, {small}))"
+    return f"if(contains(string({value}), 'E'), {spelled}, string({value}))"
+
+
 def magnitude_bucket(value: str, parts: int = 1) -> str:
     """A whole number that never falls as the value rises; a bucket is about 0.2% wide.
 

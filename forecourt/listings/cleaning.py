@@ -41,13 +41,18 @@ def clean_listings(raw: DataFrame, in_posting_order: bool = False) -> DataFrame:
     ads = project(raw, *LISTING)
     marked = with_repeated_vin(with_posting_time(ads).where(IS_VALID), ads)
     if in_posting_order:
-        # The last sort key lets a flood of identical rows be cut across several tasks.
-        traced = derive(marked, _origin="spark_partition_id()")
-        marked = traced.orderBy("posting_date", "id", "_origin").drop("_origin")
+        marked = sort_by_posting(marked)
     # Text is handled last, because a sort runs the steps before it twice to sample its keys.
     return _normalised(marked)
 
 
+def sort_by_posting(ads: DataFrame) -> DataFrame:
+    """The ads in the order of their posting time and then their id."""
+    # The last sort key lets a flood of identical rows be cut across several tasks.
+    traced = derive(ads, _origin="spark_partition_id()")
+    return traced.orderBy("posting_date", "id", "_origin").drop("_origin")
+
+
 def clean_listings_of(raw: DataFrame, ids: DataFrame) -> DataFrame:
     """The clean table's rows for some ids, with repeats still counted among all raw rows."""
     ads = among(project(raw, *LISTING), ids, "id")

@@ -5,8 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 from forecourt.market import charts, depreciation, sketches, summaries
 from forecourt.plans import market, updates
 from forecourt.plans.inputs import stored_clean_table, valid_ads
+from forecourt.sources.replay import restore_raw_file
 from forecourt.sources.scratch import scratch_path
-from forecourt.sources.tables import table_path
+from forecourt.sources.tables import load_raw_listings, table_path
 
 
 def market_overview(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,6 +28,13 @@ def market_bi_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     return market.market_extract(spark, clean_path, scratch_path(spark, "extract"))
 
 
+def raw_file_to_dashboard_file(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What becomes of each day's records between one raw CSV file and one dashboard file."""
+    raw_path = restore_raw_file(load_raw_listings(spark, data_dir))
+    extract_path = scratch_path(spark, "extract") + ".csv"
+    return market.convert_raw_file(spark, raw_path, scratch_path(spark, "clean"), extract_path)
+
+
 def manufacturer_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Volume, prices, mileage and age of each large maker."""
     return summaries.by_manufacturer(valid_ads(spark, data_dir))

@@ -10,7 +10,7 @@ from forecourt.session import run_together
 from forecourt.sources import files, listing_csv, store
 from forecourt.sources.scratch import materialize
 from forecourt.sources.tables import read_raw_listings
-from forecourt.sources.task_files import list_files
+from forecourt.sources.text_files import TextFiles
 
 
 def check_deliveries(spark: SparkSession, input_path: str, output_path: str) -> DataFrame:
@@ -18,7 +18,7 @@ def check_deliveries(spark: SparkSession, input_path: str, output_path: str) ->
 
     Publishes the files that would be refused, with the columns that each lacks.
     """
-    inspected = materialize(listing_csv.inspect_files(list_files(spark, input_path)))
+    inspected = listing_csv.inspect_files(TextFiles.at(spark, input_path))
     store.publish_table(listing_csv.refusals(inspected), output_path)
     return listing_csv.header_layouts(inspected)
 
@@ -28,9 +28,10 @@ def ingest_files(spark: SparkSession, input_path: str, output_path: str) -> Data
 
     Publishes ``listings``, and ``refused_files`` with the columns that each such file lacks.
     """
-    inspected = materialize(listing_csv.inspect_files(list_files(spark, input_path)))
+    source = TextFiles.at(spark, input_path)
+    inspected = listing_csv.inspect_files(source)
     refused = listing_csv.refusals(inspected)
-    records = listing_csv.read_records(inspected).drop("file_path")
+    records = listing_csv.read_records(source, inspected).drop("file_path")
     stored, refusals = run_together(
         spark,
         lambda: store.publish_table(records, files.join(output_path, "listings")),

@@ -98,17 +98,30 @@ def publish_extracts(
     market_path: str,
     opportunity_path: str,
 ) -> DataFrame:
-    """Export both dashboard extracts as plain CSV to lasting folders, and describe them."""
+    """Export both dashboard extracts as plain CSV to lasting paths, and describe what is there.
+
+    A path that ends in ``.csv`` becomes a single file, and any other a folder. Both change in one
+    commit, which the next run completes if this one is stopped.
+    """
     if market_path == opportunity_path:
-        raise ValueError("Each extract needs a folder of its own.")
+        raise ValueError("Each extract needs a path of its own.")
+    for path in (market_path, opportunity_path):
+        exports.finish_interrupted(spark, path)
     labelled = materialize(read_with_schema(spark, labelled_path, LABELLED_LISTING))
     extracts = {
         market_path: market_extract(store.read_table(spark, clean_path)),
         opportunity_path: dashboard.opportunity_extract(labelled),
     }
-    market, opportunity = (
-        exports.describe_columns(rows).selectExpr(f"'{name}' AS extract_name", "*")
-        for name, rows in zip(("market", "opportunity"), exports.export_csv(extracts))
+    exports.export_csv(extracts)
+
+    def describe(name: str, path: str) -> DataFrame:
+        found = read_with_schema(spark, path, dict(extracts[path].dtypes))
+        return exports.describe_columns(found).selectExpr(f"'{name}' AS extract_name", "*")
+
+    market, opportunity = run_together(
+        spark,
+        lambda: describe("market", market_path),
+        lambda: describe("opportunity", opportunity_path),
     )
     return market.union(opportunity)
 

@@ -12,16 +12,26 @@ from pyspark.sql import SparkSession
 
 def build_session(name: str) -> SparkSession:
     """The session of a command-line run; master and resources are left to ``spark-submit``."""
-    spark = (
+    return (
         SparkSession.builder.appName(name)
         .config("spark.ui.enabled", "false")
         .config("spark.sql.session.timeZone", "UTC")
         .getOrCreate()
     )
-    # Listing files are read by position on purpose, which Spark would remark on for every file.
-    log_levels = java_class(spark, "org.apache.logging.log4j.core.config.Configurator")
-    log_levels.setLevel("org.apache.spark.sql.catalyst.csv.CSVHeaderChecker", "ERROR")
-    return spark
+
+
+def sibling_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A session like this one but for some settings, which jobs running beside it never see."""
+    sibling = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+    for key, value in settings.items():
+        sibling.conf.set(key, value)
+    return sibling
+
+
+def listing_settings(spark: SparkSession) -> dict[str, str]:
+    """List many paths with one task per core, rather than with one task per path."""
+    tasks = str(spark.sparkContext.defaultParallelism)
+    return {"spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks}
 
 
 def java_class(spark: SparkSession, name: str) -> JavaClass:

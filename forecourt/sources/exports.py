@@ -1,41 +1,85 @@
 """Plain CSV at lasting paths, for tools that know nothing of published versions.
 
-An export is a folder of files ``part-00000.csv``, ``part-00001.csv`` and so on, each with a header.
-A rerun writes the same names anew, and leaves just the header in any that it does not need. Nothing
-is removed, and files of other names are not touched.
+A path that ends in ``.csv`` becomes one file, with its rows in the table's order. Any other becomes
+a folder of ``part-00000.csv``, ``part-00001.csv`` and so on, each with a header. A rerun takes over
+those names and leaves just the header in any that it does not need; other files are not touched.
+
+Spark writes the files to a hidden folder beside their place, and they are then only renamed. One
+commit record lists the renames of all tables that are exported together. A marker at each path,
+``_export.json`` in a folder or ``_<name>.csv_export.json`` beside a file, names that record and says
+whether it is ``finished``. So readers can tell a stopped export, and the next one completes it.
 """
 
-import shutil
-from collections.abc import Iterator, Mapping
+import csv
+import io
+import json
+import re
+from collections.abc import Mapping
+from contextlib import ExitStack
+from functools import partial
+from typing import NamedTuple
+from uuid import uuid4
 
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
+from forecourt.errors import MissingInputError
 from forecourt.functions.numbers import finite_or_null
 from forecourt.functions.sql import literal, quoted
-from forecourt.operators.frames import project, stack
+from forecourt.operators.frames import stack
 from forecourt.session import run_together
 from forecourt.sources import files, store
-from forecourt.sources.scratch import scratch_path
-from forecourt.sources.task_files import Storage, list_files, spread
+
+MARKER = "_export.json"
+
+_WRITTEN_PART = re.compile(r"/part-(\d+)-[^/]*c(\d+)\.csv\Z")
+_EXPORTED_PART = re.compile(r"/part-\d{5,}\.csv\Z")
 
 
-def export_csv(tables: Mapping[str, DataFrame]) -> list[DataFrame]:
-    """Export each table to its folder, and return them as a plain CSV reader finds them there.
+class _Staged(NamedTuple):
+    """One table of a commit record: the renames that export it, and the commit that it replaces."""
 
-    All are first written to scratch space, so a table that cannot be computed replaces nothing.
-    """
+    path: str
+    workspace: str
+    moves: dict[str, str]
+    replaces: str | None
+
+
+def export_csv(tables: Mapping[str, DataFrame]) -> None:
+    """Export each table to its path. If one of them cannot be computed, none replaces anything."""
     spark = next(iter(tables.values())).sparkSession
+    paths = [files.qualified(spark, path) for path in tables]
+    if len(set(paths)) < len(paths):
+        raise ValueError("Each table needs a path of its own.")
+    for path in paths:
+        if files.exists(spark, path) and files.is_folder(spark, path) == _is_one_file(path):
+            raise ValueError(f"Only a file's name may end in .csv, and it must: {path}")
+        finish_interrupted(spark, path)
+
+    workspaces = [files.Workspace(spark, _folder_of(path)) for path in paths]
+    record = files.join(workspaces[0].path, "commit.json")
+    jobs = zip(tables.values(), paths, (workspace.path for workspace in workspaces))
+    with ExitStack() as cleanup:
+        for workspace in workspaces:
+            cleanup.callback(workspace.remove)
+        staged = run_together(spark, *(partial(_stage, *job) for job in jobs))
+        files.write_text(spark, record, json.dumps(staged))
+        # If the commit is stopped, its files must stay for the run that completes it.
+        after_commit = cleanup.pop_all()
+    _carry_out(spark, record)
+    after_commit.close()
 
-    def stage(rows: DataFrame) -> str:
-        path = scratch_path(spark, "export")
-        store.publish_csv(rows, path)
-        return store.newest(spark, path).folder
 
-    staged = run_together(spark, *(lambda rows=rows: stage(rows) for rows in tables.values()))
-    return [
-        _replace(rows, source, folder) for (folder, rows), source in zip(tables.items(), staged)
-    ]
+def finish_interrupted(spark: SparkSession, path: str) -> None:
+    """If an export to this path was stopped while renaming, complete it with all its tables."""
+    marker = _marker(spark, path)
+    if marker and not marker["finished"] and files.exists(spark, marker["commit"]):
+        _carry_out(spark, marker["commit"])
+
+
+def require_finished(spark: SparkSession, path: str) -> None:
+    """Fail if an export to this path is under way or was stopped."""
+    if not _marker(spark, path).get("finished", True):
+        raise MissingInputError(f"The export at {path} is not finished; run it again.")
 
 
 def describe_columns(rows: DataFrame) -> DataFrame:
@@ -60,29 +104,67 @@ def describe_columns(rows: DataFrame) -> DataFrame:
     return stack(rows, lines)
 
 
-def _replace(rows: DataFrame, staged: str, folder: str) -> DataFrame:
-    spark = rows.sparkSession
-    files.make_folder(spark, folder)
-    target, header = files.describe(spark, folder)[0], ",".join(rows.columns) + "\n"
-
-    def copy(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        storage = Storage()
-        for batch in batches:
-            for part in batch.to_pylist():
-                with storage.write(f"{target}/part-{part['number']:05d}.csv") as output:
-                    if part["file_path"]:
-                        with storage.read(part["file_path"]) as content:
-                            shutil.copyfileobj(content, output)
-                    else:
-                        output.write(header.encode())
-            yield batch
-
-    old_number = r"try_cast(regexp_extract(file_path, r'/part-(\d{5,})\.csv\z') AS int)"
-    old = project(list_files(spark, folder), number=old_number).dropna()
-    new = project(
-        list_files(spark, staged), "file_path", number="row_number() OVER (ORDER BY file_path) - 1"
-    )
-    parts = spread(new.join(old.distinct(), "number", "full"))
-    parts.mapInArrow(copy, parts.schema).write.format("noop").mode("append").save()
-    options = {**store.CSV_READ_OPTIONS, "lineSep": "\n", "pathGlobFilter": "part-*.csv"}
-    return spark.read.load(files.escape(folder), "csv", rows.schema, **options)
+def _stage(rows: DataFrame, path: str, workspace: str) -> _Staged:
+    """Write a table's files to its workspace, and say which names they are to get."""
+    spark, folder = rows.sparkSession, files.join(workspace, "parts")
+    options = store.CSV_WRITE_OPTIONS | {"header": not _is_one_file(path), "compression": "none"}
+    rows.write.save(folder, "csv", **options)
+    parts = sorted(files.glob(spark, folder, "part-*"), key=_task_and_file_number)
+
+    def header_file(number: int) -> str:
+        header, header_path = io.StringIO(), files.join(folder, f"header-{number}")
+        csv.writer(header, lineterminator="\n").writerow(rows.columns)
+        files.write_text(spark, header_path, header.getvalue())
+        return header_path
+
+    if _is_one_file(path):
+        moves = {files.join(folder, "whole"): path}
+        files.concatenate(spark, [header_file(0), *parts], *moves)
+    else:
+        moves = {part: files.join(path, f"part-{n:05d}.csv") for n, part in enumerate(parts)}
+        earlier = filter(_EXPORTED_PART.search, files.glob(spark, path, "part-*.csv"))
+        surplus = sorted(set(earlier) - set(moves.values()))
+        moves |= {header_file(number): part for number, part in enumerate(surplus)}
+    return _Staged(path, workspace, moves, replaces=_marker(spark, path).get("commit"))
+
+
+def _carry_out(spark: SparkSession, record: str) -> None:
+    """Do all that a commit record asks for and that has not been done yet."""
+    exports = [_Staged(*export) for export in json.loads(files.read_text(spark, record))]
+    # A path that has had a later export since is left alone.
+    exports = [e for e in exports if _marker(spark, e.path).get("commit") in (e.replaces, record)]
+
+    def mark(finished: bool) -> None:
+        for export in exports:
+            marker = files.join(export.workspace, f"marker-{uuid4().hex}")
+            files.write_text(spark, marker, json.dumps({"finished": finished, "commit": record}))
+            files.move_over(spark, marker, _marker_path(export.path))
+
+    mark(finished=False)
+    for export in exports:
+        for source, target in export.moves.items():
+            if files.exists(spark, source):
+                files.move_over(spark, source, target)
+    mark(finished=True)
+
+
+def _marker(spark: SparkSession, path: str) -> dict:
+    marker = _marker_path(files.qualified(spark, path))
+    return json.loads(files.read_text(spark, marker)) if files.exists(spark, marker) else {}
+
+
+def _marker_path(path: str) -> str:
+    name = f"_{path.rpartition('/')[2]}{MARKER}" if _is_one_file(path) else MARKER
+    return files.join(_folder_of(path), name)
+
+
+def _folder_of(path: str) -> str:
+    return path.rpartition("/")[0] if _is_one_file(path) else path
+
+
+def _is_one_file(path: str) -> bool:
+    return path.lower().endswith(".csv")
+
+
+def _task_and_file_number(part: str) -> tuple[int, ...]:
+    return tuple(map(int, _WRITTEN_PART.search(part).groups()))

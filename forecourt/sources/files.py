@@ -1,13 +1,29 @@
 """Small file operations on whichever file system Spark resolves a path to."""
 
 import re
+from collections.abc import Sequence
+from uuid import uuid4
 
-from py4j.java_gateway import JavaObject
+from py4j.java_gateway import JavaObject, is_instance_of
 from pyspark.sql import SparkSession
 
 from forecourt.errors import MissingInputError
 from forecourt.session import java_class
 
+_COPY_BUFFER_BYTES = 2**20
+
+
+class Workspace:
+    """A new hidden folder below a given one, which the run that made it may remove again."""
+
+    def __init__(self, spark: SparkSession, parent: str) -> None:
+        self.path = join(parent, f"_staged-{uuid4().hex}")
+        self._system, self._location = _make_new_folder(spark, self.path)
+
+    def remove(self) -> None:
+        """Remove the folder with all that is left in it."""
+        self._system.delete(self._location, True)
+
 
 def join(folder: str, *names: str) -> str:
     """A path below a folder, which may be a URI."""
@@ -26,11 +42,16 @@ def require_path(spark: SparkSession, path: str) -> None:
         raise MissingInputError(f"Input not found: {path}")
 
 
-def describe(spark: SparkSession, path: str) -> tuple[str, int, bool]:
-    """The qualified form of a path that exists, its size in bytes, and whether it is a folder."""
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether there is a folder at the path."""
+    system, location = _resolve(spark, path)
+    return system.exists(location) and system.getFileStatus(location).isDirectory()
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path in its absolute form, with its file system."""
     system, location = _resolve(spark, path)
-    status = system.getFileStatus(location)
-    return status.getPath().toString(), status.getLen(), status.isDirectory()
+    return system.makeQualified(location).toString()
 
 
 def escape(path: str) -> str:
@@ -77,19 +98,62 @@ def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
         raise OSError(f"Could not create {path}")
 
 
-def make_folder(spark: SparkSession, path: str) -> None:
-    """Create a folder and its parents, unless they exist."""
-    system, location = _resolve(spark, path)
-    if not system.mkdirs(location):
-        raise OSError(f"Could not create {path}")
+def move_over(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a file, in place of any file at the target. Local disks and HDFS do it atomically."""
+    (system, old), (_, new) = _resolve(spark, source), _resolve(spark, target)
+    gateway = spark.sparkContext._gateway
+    if is_instance_of(gateway, system, "org.apache.hadoop.fs.ChecksumFileSystem"):
+        # Hadoop's overwriting rename would leave the old file's checksum beside the new content.
+        disk, checksum = system.getRawFileSystem(), system.getChecksumFile(old)
+        if disk.exists(checksum):
+            disk.rename(checksum, system.getChecksumFile(new))
+        if not disk.rename(old, new):
+            raise OSError(f"Could not create {target}")
+    else:
+        options = java_class(spark, "org.apache.hadoop.fs.Options$Rename")
+        overwrite = gateway.new_array(options, 1)
+        overwrite[0] = options.OVERWRITE
+        java_class(spark, "org.apache.hadoop.fs.FileUtil").rename(system, old, new, overwrite)
+
+
+def concatenate(spark: SparkSession, sources: Sequence[str], target: str) -> None:
+    """Make a new file of some files in its folder, which are of no use afterwards.
+
+    HDFS only relinks their blocks. Storage that cannot do so has the bytes streamed by the JVM.
+    """
+    system, location = _resolve(spark, target)
+    parts = [_resolve(spark, source)[1] for source in sources]
+    parts = [part for part in parts if system.getFileStatus(part).getLen()]
+    can_relink = system.hasPathCapability(location, "fs.capability.paths.concat")
+    output = system.create(location, False)
+    try:
+        for part in () if can_relink else parts:
+            content = system.open(part, _COPY_BUFFER_BYTES)
+            try:
+                content.transferTo(output)
+            finally:
+                content.close()
+    finally:
+        output.close()
+    if can_relink:
+        path_class = java_class(spark, "org.apache.hadoop.fs.Path")
+        paths = spark.sparkContext._gateway.new_array(path_class, len(parts))
+        for place, part in enumerate(parts):
+            paths[place] = part
+        system.concat(location, paths)
 
 
 def make_folder_for_this_run(spark: SparkSession, path: str) -> None:
     """Create a folder that did not exist, and have it removed when the application ends."""
+    system, location = _make_new_folder(spark, path)
+    system.deleteOnExit(location)
+
+
+def _make_new_folder(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     system, location = _resolve(spark, path)
     if system.exists(location) or not system.mkdirs(location):
         raise OSError(f"Could not create {path}")
-    system.deleteOnExit(location)
+    return system, location
 
 
 def _resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:

@@ -1,29 +1,18 @@
 """Listing CSV files as they are delivered: in any column order, some of them unusable.
 
 Spark's CSV reader assumes one layout and one line ending for all files, limits the number of
-fields, and cannot stop after a header. So tasks stream the files: only the header line to inspect
-one, and then whole records as text. Spark SQL cuts both into fields, by the same pattern, and each
-file's own header turns its fields into the typed working columns.
+fields, and cannot stop after a header. So headers and records are read as text, Spark SQL cuts both
+into fields, and each file's own header turns its fields into the typed working columns.
 """
 
-import io
-import re
-import sys
-from collections.abc import Iterator
-from itertools import batched
-
-import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
-from forecourt.functions.sql import array, literal, literals
+from forecourt.functions.sql import literals
 from forecourt.functions.times import parse_posting_time
 from forecourt.operators.frames import aggregate, derive, in_new_code_stage, project
+from forecourt.sources import csv_records
 from forecourt.sources.schemas import LISTING
-from forecourt.sources.task_files import Storage, spread
-
-# Tasks receive this module's code with the job, so executors need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+from forecourt.sources.text_files import TextFiles
 
 # How the working columns are spelled in a header.
 HEADER_NAMES = tuple("VIN" if name == "vin" else name for name in LISTING)
@@ -40,14 +29,7 @@ _FILE_ID = (
     r" try_cast(regexp_extract(file_path, r'(\d+)\.[^/]*\z') AS bigint))"
 )
 
-# A quote opens a quoted field only as its first character; within one, two quotes stand for one.
-_QUOTED_TEXT = '"(?:[^"]++|"")*+'
-_FIELD = f'{_QUOTED_TEXT}"[^,]*+'
-_ENDS_IN_QUOTES = re.compile(f'(?:(?:{_FIELD}|(?!")[^,]*+),)*+{_QUOTED_TEXT}')
-_FIRST_LINE = r"\A(?:\r?\n)*+((?:[^\r\n]++|\r(?!\n))*+)"
-
 _REQUIRED = f"array({literals(sorted(HEADER_NAMES))})"
-_RECORDS_PER_BATCH = 2_000
 
 
 def check_headers(files: DataFrame, text: str) -> DataFrame:
@@ -55,24 +37,18 @@ def check_headers(files: DataFrame, text: str) -> DataFrame:
 
     Adds the header's ``names``, ``column_count``, the sorted ``missing_columns`` and ``accepted``.
     """
-    names = f"transform({_fields('_line')}, field -> {_unquoted('field')})"
-    named = derive(
-        derive(files, _line=f"regexp_extract({text}, r'{_FIRST_LINE}', 1)"),
-        names=f"if(_line = '', array(), {names})",
-    )
-    return derive(
-        named.drop("_line"),
-        column_count="size(names)",
-        missing_columns=f"array_join(array_except({_REQUIRED}, names), ', ')",
-        accepted=f"size(array_except({_REQUIRED}, names)) = 0",
-    )
+    return _with_verdict(csv_records.with_header_names(files, text))
 
 
-def inspect_files(listed: DataFrame) -> DataFrame:
+def inspect_files(source: TextFiles) -> DataFrame:
     """For each ``file_path`` its ``file_id`` and :func:`check_headers`, reading only the header."""
-    paths = spread(listed.select("file_path"))
-    headers = paths.mapInArrow(_read_headers, "file_path string, text string")
-    return check_headers(derive(headers, file_id=_FILE_ID), "text").drop("text")
+    return _with_verdict(derive(csv_records.headers(source), file_id=_FILE_ID))
+
+
+def inspect_empty_files(source: TextFiles) -> DataFrame:
+    """The rows of :func:`inspect_files` for the files of zero bytes, without opening any file."""
+    nameless = derive(source.without_content(), names="CAST(array() AS array<string>)")
+    return _with_verdict(derive(nameless, file_id=_FILE_ID))
 
 
 def header_layouts(inspected: DataFrame) -> DataFrame:
@@ -97,78 +73,28 @@ def refusals(inspected: DataFrame) -> DataFrame:
     return project(inspected.where("NOT accepted"), "file_id", "file_path", "missing_columns")
 
 
-def read_records(inspected: DataFrame) -> DataFrame:
+def read_records(source: TextFiles, inspected: DataFrame) -> DataFrame:
     """The typed records of the files that :func:`inspect_files` accepted.
 
     Returns:
         ``file_path``, ``file_id`` and the 21 working columns. Empty fields, fields that a short
         record lacks, and numbers or dates of another shape are null.
     """
-    origin = ("file_path", "file_id")
-    positions = array(f"int(array_position(names, {literal(name)}))" for name in HEADER_NAMES)
-    accepted = spread(project(inspected.where("accepted"), *origin, positions=positions))
-    records = accepted.mapInArrow(_read_records, f"{accepted.schema.toDDL()}, record string")
-
-    split = {"positions": "positions", "fields": _fields("record")}
-    picked = {name: f"try_element_at(fields, positions[{i}])" for i, name in enumerate(LISTING)}
-    texts = {name: f"nullif({_unquoted(name)}, '')" for name in LISTING}
-    values = {name: _typed(name) for name in LISTING}
-    for step in (split, picked, texts, values):
-        records = project(in_new_code_stage(records), *origin, **step)
-    return records
-
-
-def _read_headers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    storage = Storage()
-    for batch in batches:
-        headers = []
-        for path in batch["file_path"].to_pylist():
-            with _open_lines(storage, path) as lines:
-                headers.append(_take_header(lines))
-        yield batch.append_column("text", pa.array(headers, pa.string()))
-
-
-def _read_records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    storage = Storage()
+    origin = {name: name for name in ("file_path", "file_id")}
+    texts = csv_records.named_fields(source, inspected, "accepted", HEADER_NAMES, **origin)
+    filled = {name: f"nullif({name}, '')" for name in LISTING}
+    named = texts.withColumnRenamed("VIN", "vin")
+    named = project(named, *(f"_origin.file.{name}" for name in origin), **filled)
+    return project(in_new_code_stage(named), *origin, **{name: _typed(name) for name in LISTING})
 
-    def numbered_records(paths: list[str]) -> Iterator[tuple[int, str]]:
-        for number, path in enumerate(paths):
-            with _open_lines(storage, path) as lines:
-                _take_header(lines)
-                yield from ((number, record) for record in _whole_records(lines) if record)
 
-    for batch in batches:
-        for part in batched(numbered_records(batch["file_path"].to_pylist()), _RECORDS_PER_BATCH):
-            owners, records = map(pa.array, zip(*part))
-            yield batch.take(owners).append_column("record", records)
-
-
-def _open_lines(storage: Storage, path: str) -> io.TextIOWrapper:
-    return io.TextIOWrapper(storage.read(path), "utf-8-sig", errors="replace", newline="\n")
-
-
-def _take_header(lines: Iterator[str]) -> str:
-    return next((line for line in lines if line not in ("\n", "\r\n")), "")
-
-
-def _whole_records(lines: Iterator[str]) -> Iterator[str]:
-    """Join the lines that a quoted field spans, and drop the line end of each record."""
-    for line in lines:
-        parts, unfinished = [line], line
-        while '"' in unfinished and _ENDS_IN_QUOTES.fullmatch(unfinished):
-            parts.append(next(lines, ""))
-            unfinished = parts[-1] and '"' + parts[-1]
-        record = "".join(parts)
-        yield record[:-1].removesuffix("\r") if record.endswith("\n") else record
-
-
-def _fields(record: str) -> str:
-    return f"regexp_extract_all(concat({record}, ','), r'({_FIELD}|[^,]*+),', 1)"
-
-
-def _unquoted(field: str) -> str:
-    inner = f"""replace(substring({field}, 2, length({field}) - 2), '""', '"')"""
-    return f"""if({field} LIKE '"%"', {inner}, {field})"""
+def _with_verdict(named: DataFrame) -> DataFrame:
+    return derive(
+        named,
+        column_count="size(names)",
+        missing_columns=f"array_join(array_except({_REQUIRED}, names), ', ')",
+        accepted=f"size(array_except({_REQUIRED}, names)) = 0",
+    )
 
 
 def _typed(column: str) -> str:

@@ -35,19 +35,19 @@ MAX_PENDING_UPSERTS = 32
 
 # Standard CSV quoting, with padding kept, times in UTC, null as an empty field and '' as "".
 _CSV_DIALECT = {"header": "true", "escape": '"', "timeZone": "UTC"}
-_WRITE_OPTIONS = {
-    "parquet": {},
-    "csv": {
-        **_CSV_DIALECT,
-        "ignoreLeadingWhiteSpace": "false",
-        "ignoreTrailingWhiteSpace": "false",
-        "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
-        "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
-    },
+CSV_WRITE_OPTIONS = {
+    **_CSV_DIALECT,
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
 }
+_WRITE_OPTIONS = {"parquet": {}, "csv": CSV_WRITE_OPTIONS}
 # With the default null marker, which is the empty string, a quoted "" would be read as null too.
-CSV_READ_OPTIONS = {**_CSV_DIALECT, "multiLine": "true", "nullValue": "\0"}
-_READ_OPTIONS = {"parquet": {}, "csv": {**CSV_READ_OPTIONS, "lineSep": "\n"}}
+_READ_OPTIONS = {
+    "parquet": {},
+    "csv": {**_CSV_DIALECT, "multiLine": "true", "nullValue": "\0", "lineSep": "\n"},
+}
 
 
 class Version(NamedTuple):

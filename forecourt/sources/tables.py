@@ -4,13 +4,17 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from forecourt.errors import MissingColumnsError
-from forecourt.operators.frames import derive, project, require_columns
-from forecourt.sources import files, listing_csv
+from forecourt.errors import DataCheckError, MissingColumnsError, MissingInputError
+from forecourt.functions.sql import quoted, struct
+from forecourt.operators.frames import aggregate, derive, project, require_columns
+from forecourt.operators.ranks import running_totals
+from forecourt.sources import csv_records, exports, files, listing_csv
 from forecourt.sources.schemas import LISTING
 from forecourt.sources.scratch import materialize
-from forecourt.sources.store import CSV_READ_OPTIONS, read_table
-from forecourt.sources.task_files import list_files
+from forecourt.sources.store import read_table
+from forecourt.sources.text_files import TextFiles
+
+_CSV_NAMES = "*.{csv,CSV,csv.gz,csv.bz2}"
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -32,19 +36,56 @@ def table_state(spark: SparkSession, path: str) -> str:
 
 
 def read_with_schema(spark: SparkSession, path: str, columns: Mapping[str, str]) -> DataFrame:
-    """A table, or a ``.csv`` file with a header whose known columns are given their types."""
-    if not path.endswith(".csv"):
-        return read_table(spark, path)
-    files.require_path(spark, path)
-    text = spark.read.options(**CSV_READ_OPTIONS).csv(path)
-    known = [name for name in text.columns if name in columns]
-    return derive(text, **{name: f"try_cast({name} AS {columns[name]})" for name in known})
+    """A table, or a CSV file or folder whose known columns are given their types."""
+    if path.endswith(".csv") or files.glob(spark, path, _CSV_NAMES):
+        return read_csv(spark, path, columns).drop("_origin")
+    return read_table(spark, path)
+
+
+def read_csv(spark: SparkSession, path: str, columns: Mapping[str, str]) -> DataFrame:
+    """A CSV file, or a folder of them such as an export, read by as many tasks as its size needs.
+
+    Every file has a header with the same names, in any order. The known ``columns`` get their
+    types, with null for what does not fit, and the others stay text. ``_origin`` is added for
+    :func:`with_record_numbers`. An export that is not finished is refused.
+    """
+    source = TextFiles.at(spark, path, _CSV_NAMES if files.is_folder(spark, path) else "*")
+    exports.require_finished(spark, path)
+    headers, has_header = csv_records.headers(source), "size(names) > 0"
+    layouts = aggregate(
+        derive(headers.where(has_header), name_set="sort_array(array_distinct(names))"),
+        ["name_set"],
+        file_path="min(file_path)",
+        names="array_distinct(min_by(names, file_path))",
+    ).take(2)
+    if not layouts:
+        raise MissingInputError(f"There is no CSV header at {path}")
+    if len(layouts) > 1:
+        one, other = (layout.file_path for layout in layouts)
+        raise DataCheckError(f"The columns of {one} differ from those of {other}.")
+
+    names = layouts[0].names
+    texts = csv_records.named_fields(source, headers, has_header, names, path="file_path")
+    known = (name for name in names if name in columns)
+    return derive(texts, **{name: f"try_cast({quoted(name)} AS {columns[name]})" for name in known})
+
+
+def with_record_numbers(records: DataFrame) -> DataFrame:
+    """Turn the ``_origin`` of CSV records into a ``record_number`` from 1, file after file.
+
+    The records are shuffled, so they should hold only the columns that are needed.
+    """
+    split = struct(path="_origin.file.path", start="_origin.start")
+    placed = derive(records, _split=split, _place="_origin.place", _one="1L").drop("_origin")
+    counted = running_totals(materialize(placed), [], "_place", "_split", ["_one"])
+    kept = (quoted(name) for name in records.columns if name != "_origin")
+    return project(counted, *kept, record_number="_one_before + 1")
 
 
 def read_raw_listings(spark: SparkSession, path: str) -> DataFrame:
     """Raw ads from a table or from one ``.csv`` file; fails if a working column is missing."""
     if path.endswith(".csv"):
-        return _read_listing_file(spark, path)
+        return read_listing_file(spark, path)
     listings = read_table(spark, path)
     if "VIN" in listings.columns:
         listings = listings.withColumnRenamed("VIN", "vin")
@@ -57,13 +98,15 @@ def load_raw_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_raw_listings(spark, table_path(data_dir, "listings"))
 
 
-def _read_listing_file(spark: SparkSession, path: str) -> DataFrame:
-    inspected = materialize(listing_csv.inspect_files(list_files(spark, path)))
+def read_listing_file(spark: SparkSession, path: str) -> DataFrame:
+    """The raw ads in a CSV file of any size; fails if it is missing or its header lacks columns."""
+    source = TextFiles.at(spark, path)
+    inspected = listing_csv.inspect_files(source)
     refusal = inspected.where("NOT accepted").first()
     if refusal:
         raise MissingColumnsError(
             f"Required columns are missing from {refusal.file_path}: {refusal.missing_columns}"
         )
     # Parsed once, since jobs read the raw ads several times.
-    records = listing_csv.read_records(inspected)
+    records = listing_csv.read_records(source, inspected)
     return materialize(records.drop("file_path", "file_id"))

@@ -1,15 +1,23 @@
 """Loading listing CSV files as they arrive, each exactly once, with a ledger of what they held."""
 
+from uuid import uuid4
+
 from pyspark.sql import DataFrame, SparkSession
 
 from forecourt.listings.quality import IS_VALID
-from forecourt.operators.frames import aggregate, project
-from forecourt.session import default_settings
+from forecourt.operators.frames import aggregate, derive, project
+from forecourt.session import default_settings, listing_settings
 from forecourt.sources import files, listing_csv, store
-from forecourt.sources.task_files import list_files
-from forecourt.streaming.runner import Pace, file_reader, listing_settings, run_stream
+from forecourt.sources.scratch import materialize
+from forecourt.sources.text_files import TextFiles
+from forecourt.streaming.runner import Pace, file_reader, run_stream
 
 _FILE = "path string, modificationTime timestamp, length bigint, content binary"
+_COUNTS = {
+    "record_count": "count(*)",
+    "clean_count": f"count_if({IS_VALID})",
+    "rejected_count": f"count(*) - count_if({IS_VALID})",
+}
 
 
 def watch_deliveries(
@@ -26,33 +34,39 @@ def watch_deliveries(
         for name in ("listings", "quarantine", "ledger")
     )
 
+    def note_empty_files() -> None:
+        """Files of zero bytes give the stream no row, so they have to be looked for."""
+        empty = listing_csv.inspect_empty_files(TextFiles(spark, [input_path]))
+        nothing = dict.fromkeys(_COUNTS, "0L")
+        for table, entries in (
+            (quarantine, listing_csv.refusals(empty)),
+            (ledger, derive(_delivered(empty), **nothing)),
+        ):
+            unknown = materialize(entries.join(table.read(), "file_path", "left_anti"))
+            if not unknown.isEmpty():
+                table.append(unknown, f"empty_{uuid4().hex}")
+
     def sink(arrived: DataFrame, batch: str) -> None:
-        # A file of zero bytes starts a batch but gives the stream no row.
-        empty = list_files(spark, input_path).where("size = 0").select("file_path")
-        if ledger.has_batches:
-            empty = empty.join(ledger.read().where("NOT accepted"), "file_path", "left_anti")
-        inspected = listing_csv.inspect_files(arrived.union(empty)).persist()
-        try:
-            quarantine.append(listing_csv.refusals(inspected), batch)
-            stored = listings.append(listing_csv.read_records(inspected), batch)
-            ledger.append(_ledger_entries(inspected, stored), batch)
-        finally:
-            inspected.unpersist()
+        # A batch names no more files than its pace allows.
+        source = TextFiles(spark, [row.path for row in arrived.collect()])
+        inspected = listing_csv.inspect_files(source)
+        quarantine.append(listing_csv.refusals(inspected), batch)
+        stored = listings.append(listing_csv.read_records(source, inspected), batch)
+        counts = aggregate(stored, ["file_path"], **_COUNTS)
+        tallied = _delivered(inspected).join(counts, "file_path", "left")
+        ledger.append(tallied.fillna(0, list(_COUNTS)), batch)
+        # Empty files count toward a batch's size, so a full batch has had none.
+        if pace.poll_seconds and len(source.paths) < pace.files_per_batch:
+            note_empty_files()
 
     with default_settings(spark, listing_settings(spark)):
         reader = file_reader(spark, pace)
         arrivals = reader.load(input_path, "binaryFile", _FILE, recursiveFileLookup=True)
     # The stream only names the files; the sink reads each by its own header.
-    run_stream(project(arrivals, file_path="path"), sink, output_path, pace)
+    run_stream(arrivals.select("path"), sink, output_path, pace)
+    note_empty_files()
     return ledger.read()
 
 
-def _ledger_entries(inspected: DataFrame, records: DataFrame) -> DataFrame:
-    counts = {
-        "record_count": "count(*)",
-        "clean_count": f"count_if({IS_VALID})",
-        "rejected_count": f"count(*) - count_if({IS_VALID})",
-    }
-    delivered = project(inspected, "file_path", "file_id", "accepted")
-    tallied = delivered.join(aggregate(records, ["file_path"], **counts), "file_path", "left")
-    return tallied.fillna(0, list(counts))
+def _delivered(inspected: DataFrame) -> DataFrame:
+    return project(inspected, "file_path", "file_id", "accepted")

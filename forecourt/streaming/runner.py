@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
-from forecourt.session import default_settings, forced_setting
+from forecourt.session import default_settings, forced_setting, listing_settings
 from forecourt.sources import files, store
 from forecourt.sources.schemas import ddl
 
@@ -49,12 +49,6 @@ def read_folder(
     return file_reader(spark, pace).schema(ddl(columns)).parquet(path)
 
 
-def listing_settings(spark: SparkSession) -> dict[str, str]:
-    """List many paths with one task per core, rather than with one task per path."""
-    tasks = str(spark.sparkContext.defaultParallelism)
-    return {"spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks}
-
-
 def checkpoint_path(output_path: str) -> str:
     """Where a job keeps its progress: beside its tables, since neither is of use alone."""
     return files.join(output_path, "checkpoint")

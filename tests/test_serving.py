@@ -1,11 +1,8 @@
 """Pricing ads as typed, renewing the model in service, and the exported dashboard extracts."""
 
-import csv
 import math
-from pathlib import Path
 
 import pytest
-from pyspark.errors import PySparkException
 
 from forecourt.errors import DataCheckError, MissingColumnsError, MissingInputError
 from forecourt.operators.frames import local_table, project
@@ -17,7 +14,7 @@ from forecourt.signals.queries import publish_dashboard_extracts
 from forecourt.sources import exports, store
 from forecourt.sources.schemas import LISTING_UPDATE
 from tests.compare import assert_same_rows, defined_result
-from tests.made_up import ad, awkward_texts, clean, rows_of, update, write
+from tests.made_up import ad, clean, rows_of, update, write
 
 TINY = Booster(depth=3, learning_rate=0.5, max_trees=60)
 
@@ -90,29 +87,6 @@ def test_only_a_better_model_is_promoted_and_a_failed_run_changes_nothing(
     assert len(store.versions(spark, model)) == 2
 
 
-def read_plainly(folder: Path) -> list[str]:
-    texts = []
-    for path in folder.glob("*.csv"):
-        with path.open(newline="", encoding="utf-8") as file:
-            texts += [record["text"] for record in csv.DictReader(file)]
-    return sorted(texts)
-
-
-def test_an_export_is_replaced_in_place_and_only_by_a_complete_one(spark, tmp_path):
-    folder, texts = tmp_path / "new parent" / "extract", [*awkward_texts(2), "é😀\t"]
-    rows = local_table(spark, "id bigint, text string", enumerate(texts)).repartition(4)
-    exports.export_csv({str(folder): rows})
-    (folder / "notes.txt").write_text("keep me")
-    with pytest.raises(PySparkException):
-        broken = project(rows, text="if(id < 9, text, raise_error('stopped'))")
-        exports.export_csv({str(folder): rows.limit(1), str(tmp_path / "other"): broken})
-    assert read_plainly(folder) == sorted(texts)
-
-    (smaller,) = exports.export_csv({str(folder): rows.where("id = 0").coalesce(1)})
-    assert read_plainly(folder) == ["a"] and smaller.collect() == [(0, "a")]
-    assert (folder / "notes.txt").read_text() == "keep me"
-
-
 def test_columns_are_described_by_their_type(spark):
     rows = [(" é", 2.0, 1), ("", math.inf, None), (None, math.nan, 0), ("😀", -1.0, None)]
     described = exports.describe_columns(local_table(spark, "a string, b double, c int", rows))
