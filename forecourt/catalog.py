@@ -44,6 +44,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     "fit-ridge": models.fit_ridge,
     "evaluate-baselines": models.evaluate_baselines,
     "select-model": models.select_model,
+    "cross-validate": models.cross_validate,
     "fit-boosted": models.fit_boosted,
     "learn-descriptions": models.learn_descriptions,
     "predict-test": models.predict_test,

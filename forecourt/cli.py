@@ -12,10 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 from forecourt.catalog import JOBS, QUERIES
 from forecourt.errors import ForecourtError
 from forecourt.plans.reports import log
+from forecourt.pricing.boosting import Booster
 from forecourt.session import build_session
 from forecourt.sources.store import publish_table
 from forecourt.streaming.runner import Pace
 
+_DEFAULT = "[%(default)s]"
+
 
 def run_query(spark: SparkSession, name: str, data_dir: str, output_path: str = "") -> DataFrame:
     """Run a named query on a folder of tables, and publish its result if given a path."""
@@ -55,6 +58,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
     if pace := {field: options.pop(field) for field in asdict(Pace()) if field in options}:
         options["pace"] = Pace(**pace)
+    if "candidates" in options:
+        options["candidates"] = dict(options["candidates"])
     logging.basicConfig(format="%(asctime)s %(message)s")
     log.setLevel(logging.INFO)
     job = options.pop("job")
@@ -70,8 +75,17 @@ def _add_option(command: argparse.ArgumentParser, name: str, default: object) ->
     flag = "--" + name.replace("_", "-")
     if isinstance(default, bool):
         command.add_argument(flag, action="store_true")
+    elif isinstance(default, tuple):
+        command.add_argument(flag, type=type(default[0]), nargs="+", default=default, help=_DEFAULT)
+    elif name == "candidates":
+        command.add_argument(flag, type=_candidate, nargs="+", default=default)
     else:
-        command.add_argument(flag, type=type(default), default=default, help="[%(default)s]")
+        command.add_argument(flag, type=type(default), default=default, help=_DEFAULT)
+
+
+def _candidate(text: str) -> tuple[str, Booster]:
+    name, depth, rate, trees = text.replace("=", ",").split(",")
+    return name, Booster(int(depth), float(rate), int(trees))
 
 
 def _first_line(function: Callable) -> str:

@@ -16,6 +16,7 @@ from forecourt.operators.frames import aggregate, derive, melt, project, stack
 from forecourt.operators.lookups import lookup
 from forecourt.operators.ranks import values_at_ranks
 from forecourt.operators.statistics import sketch
+from forecourt.sources.scratch import materialize
 
 TRAIN, CALIBRATION, TEST = SPLITS = ("train", "calibration", "test")
 PROPER_TRAINING, CONFORMAL = "proper_training", "conformal"
@@ -79,6 +80,14 @@ class Splits(NamedTuple):
         return self.rows.where(f"split = '{TEST}'")
 
 
+class Fold(NamedTuple):
+    """One step of a cross-validation in time: the rows to fit on, and the later ones to judge by."""
+
+    number: int
+    fit: DataFrame
+    validation: DataFrame
+
+
 def find_boundaries(listings: DataFrame, fractions: Fractions = Fractions()) -> Boundaries:
     """The exact posting times found at the fractions' positions among the rows."""
     times = {row.slot: row.time for row in _instants_at(listings, fractions.starts.values())}
@@ -203,6 +212,34 @@ def conformal_split(train: DataFrame, fraction: float = 0.2) -> DataFrame:
     return derive(train, subset=first_label({PROPER_TRAINING: is_early}, CONFORMAL))
 
 
+def time_folds(train: DataFrame, count: int) -> list[Fold]:
+    """Cut the rows by time into ``count + 1`` equal periods, and validate on each but the first.
+
+    A fold fits on all earlier periods, and its validation leaves out the VINs seen in those. Rows
+    of one instant stay together, and folds that this leaves without rows are omitted.
+    """
+    if count < 1:
+        raise ValueError("There must be at least one fold.")
+    starts = _instants_at(train, (number / (count + 1) for number in range(1, count + 1)))
+    period = " + ".join(["0", *(f"int(posting_date >= {instant(row.time)})" for row in starts)])
+    dated = derive(train, _period=period)
+    vins = aggregate(dated.dropna(subset="vin"), ["vin"], _first="min(_period)", asked="count(*)")
+    rows = materialize(lookup(dated, vins, ["vin"], ["_first"], demand="asked"))
+
+    is_new = "coalesce(_first, _period) = _period"
+    sizes = aggregate(rows, ["_period"], ads="count(*)", new=f"count_if({is_new})")
+    folds, earlier_rows = [], 0
+    for number, ads, new in sorted(sizes.collect()):
+        fit, validation = (
+            rows.where(condition).drop("_period", "_first")
+            for condition in (f"_period < {number}", f"_period = {number} AND {is_new}")
+        )
+        if earlier_rows and new:
+            folds.append(Fold(number, fit, validation))
+        earlier_rows += ads
+    return folds
+
+
 def approximate_boundaries(listings: DataFrame, fractions: Fractions = Fractions()) -> DataFrame:
     """Split boundaries from a quantile sketch, with the exact row counts on either side of each."""
     shares = literals(fractions.starts.values())

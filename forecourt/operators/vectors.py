@@ -1,7 +1,8 @@
 """Adding up arrays of statistics that tasks compute with numpy."""
 
 import sys
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Hashable, Iterable, Iterator
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -11,38 +12,72 @@ from pyspark.sql import DataFrame
 # Tasks receive this module's code with the job, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_LABELS = ["name", "size", "line"]
-_CELLS = [f"cell_{number}" for number in range(32)]
+# The sums of so many tasks are fetched as they are; those of more are added up by a shuffle first.
+MAX_FETCHED_SUMS = 8
+
+_PIECE_CELLS = 2**14
+_PIECES = "name string, start long, kind string, cells binary"
 _NUMPY_TYPES = {"bigint": np.int64, "double": np.float64}
 
+_Pieces = Iterable[tuple[tuple[str, int], np.ndarray]]
+
 
 def sum_arrays(
     rows: DataFrame,
     compute: Callable[[pa.RecordBatch], Iterable[tuple[str, np.ndarray]]],
     cell_type: str,
 ) -> dict[str, np.ndarray]:
-    """Run ``compute`` on every batch of rows and add up the arrays that it yields, name by name.
+    """Run ``compute`` on every batch of a stored table and add up its arrays, name by name.
 
-    The arrays are cut into short lines and summed by an ordinary aggregation, so the work is
-    spread over the cluster and only the totals, flattened, are returned. With the cell type
-    'bigint', unlike 'double', the totals do not depend on the order in which tasks finish.
+    Each task adds up its own arrays and cuts them into pieces, which are summed all over the
+    cluster. The totals are returned flattened. With the cell type 'bigint', unlike 'double', they
+    do not depend on how the rows are partitioned.
     """
+    kind = _NUMPY_TYPES[cell_type]
+
+    def compute_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals = _added((pair for batch in batches for pair in compute(batch)), kind)
+        return _encoded(
+            ((name, start), values[start : start + _PIECE_CELLS])
+            for name, values in totals.items()
+            for start in range(0, len(values), _PIECE_CELLS)
+        )
 
-    def as_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals: dict[str, np.ndarray] = {}
-        for batch in batches:
-            for name, values in compute(batch):
-                totals[name] = totals.get(name, 0) + values.astype(_NUMPY_TYPES[cell_type]).ravel()
-        for name, values in totals.items():
-            cells = np.pad(values, (0, -values.size % len(_CELLS))).reshape(len(_CELLS), -1)
-            lines = np.arange(cells.shape[1], dtype=np.int32)
-            labels = [pa.repeat(name, len(lines)), np.full_like(lines, values.size), lines]
-            yield pa.record_batch([*labels, *cells], names=_LABELS + _CELLS)
-
-    schema = "name string, size int, line int, " + ", ".join(f"{c} {cell_type}" for c in _CELLS)
-    summed = rows.mapInArrow(as_lines, schema).groupBy(*_LABELS).sum(*_CELLS)
-    table = summed.toArrow().to_pandas().set_index(_LABELS).sort_index()
+    def merge_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _encoded(_added(_decoded(batches), kind).items())
+
+    pieces, tasks = rows.mapInArrow(compute_pieces, _PIECES), rows.rdd.getNumPartitions()
+    if tasks > MAX_FETCHED_SUMS:
+        mergers = min(tasks, rows.sparkSession.sparkContext.defaultParallelism)
+        pieces = pieces.repartition(mergers, "name", "start").mapInArrow(merge_pieces, _PIECES)
+    totals = _added(_decoded(pieces.toArrow().to_batches()), kind)
     return {
-        name: lines.to_numpy().T.ravel()[:size]
-        for (name, size), lines in table.groupby(level=["name", "size"])
+        name: np.concatenate([totals[key] for key in keys])
+        for name, keys in groupby(sorted(totals), key=lambda key: key[0])
     }
+
+
+def _added(arrays: Iterable[tuple[Hashable, np.ndarray]], kind: type) -> dict:
+    totals = {}
+    for key, values in arrays:
+        if key in totals:
+            np.add(totals[key], values.ravel(), out=totals[key], dtype=kind, casting="unsafe")
+        else:
+            totals[key] = values.astype(kind).ravel()
+    return totals
+
+
+def _encoded(pieces: _Pieces) -> Iterator[pa.RecordBatch]:
+    rows = []
+    for (name, start), cells in pieces:
+        if cells.dtype == np.int64 and np.abs(cells).max() < 2**31:
+            cells = cells.astype(np.int32)
+        rows.append(dict(name=name, start=start, kind=cells.dtype.str, cells=cells.tobytes()))
+    return iter([pa.RecordBatch.from_pylist(rows)] if rows else [])
+
+
+def _decoded(batches: Iterable[pa.RecordBatch]) -> _Pieces:
+    for batch in batches:
+        labels = (batch[name].to_pylist() for name in ("name", "start", "kind"))
+        for name, start, kind, cells in zip(*labels, batch["cells"]):
+            yield (name, start), np.frombuffer(cells.as_buffer(), kind)

@@ -45,9 +45,8 @@ class BoostedModel(PriceModel):
         cls, encoder: InputEncoder, first_score: float, depth: int, loss: str
     ) -> Self:
         """The model that boosting starts from, which gives every ad the same price."""
-        levels, leaves = np.empty((0, depth), np.float32), np.empty((0, 2**depth), np.float32)
-        no_trees = Trees(levels.astype(np.int32), levels, leaves)
-        return cls(encoder, no_trees, leaves, first_score, loss)
+        no_trees = Trees.none(depth)
+        return cls(encoder, no_trees, no_trees.steps, first_score, loss)
 
     def with_more_trees(self, trees: Trees, leaf_rows: np.ndarray) -> Self:
         """This model followed by further trees, given with the train rows in each leaf."""

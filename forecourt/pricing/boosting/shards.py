@@ -1,8 +1,17 @@
-"""The training rows as random shards of bounded size, and what a pass computes on each shard."""
+"""The training rows as shards of bounded size, and what a pass computes on each shard.
+
+All that a pass returns is a sum of whole numbers, one per ad, that depend only on that ad and on
+the trees. So it makes no difference to a model how the ads are dealt into shards.
+
+Histograms are as large for few ads as for many. So where the ads are too few to occupy all cores,
+the table is kept in several copies, its lanes, and each lane serves a share of the trees.
+"""
 
 import math
 import sys
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from functools import partial
+from itertools import groupby, product
 from typing import NamedTuple
 
 import numpy as np
@@ -10,187 +19,209 @@ import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
-from forecourt.functions.sql import literals
-from forecourt.operators.frames import aggregate, derive
+from forecourt.operators.frames import derive
 from forecourt.operators.vectors import sum_arrays
 from forecourt.pricing.base import PRICE_FLOOR
-from forecourt.pricing.boosting.trees import (
-    EDGE_SPACING,
-    EDGES,
-    OFFERED_EDGES,
-    Objective,
-    Trees,
-    as_matrix,
-    question_gains,
-    to_prices,
-)
+from forecourt.pricing.boosting.histograms import Offer
+from forecourt.pricing.boosting.trees import Objective, Trees, as_matrix, to_prices
 from forecourt.sources.scratch import materialize
 
 # Tasks receive this module's code with the job, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# More rows make more shards, so many at a time. Every shard takes part in every pass.
-SHARD_ROWS = 100_000
-SHARD_MULTIPLE = 8
-MAX_SHARDS_PER_TASK = 8
-
-# Sums are sent as integers in these units, so they do not depend on the order of the tasks.
-LEAF_UNITS = 2**20
+# A shard fits the processor's cache, and a task is worth its histograms from so many shards on.
+SHARD_ROWS = 20_000
+SHARDS_PER_TASK = 5
+# An input has at most this many thresholds, so that its bin takes one byte.
+MAX_EDGES = 255
 DOLLAR_UNITS = 1_000
 
 # What a row is for: to fit on, or to measure one of the two losses on.
 FIT, TRAIN_LOSS, HELD_OUT_LOSS = range(3)
 
-_PACKED = "shard int, role int, vectors binary, prices binary, copies binary"
+_PACKED = "lane int, role int, inputs binary, prices binary, scores binary"
+# Thresholds lie between values that differ in more than this many trailing bits of a float.
+_IGNORED_BITS = 16
 
 
-class Ads(NamedTuple):
-    """Distinct ads of one shard, with the number of rows that each stands for."""
+class Shard(NamedTuple):
+    """Ads of one role, with one line of ``inputs`` per input and one of ``scores`` per model."""
 
-    vectors: np.ndarray
+    lane: int
+    role: int
+    inputs: np.ndarray
     prices: np.ndarray
-    copies: np.ndarray
+    scores: np.ndarray
+
 
+class Work(NamedTuple):
+    """What one pass does for one model. The thresholds of its trees are cuts between bins.
 
-class Block(NamedTuple):
-    """Trees that are being grown, with the levels that they have so far, and those before them."""
+    Attributes:
+        measured: The trees that have been measured since the scores were last stored.
+        fresh: The trees after those, which this pass measures.
+        offers: What the unfinished trees may ask next.
+    """
 
     objective: Objective
-    earlier: Trees
-    trees: Trees
+    measured: Trees
+    fresh: Trees
+    offers: Sequence[Offer]
+
+    def on(
+        self, shard: Shard, scores: np.ndarray, share: int, shares: int
+    ) -> Iterator[tuple[str, np.ndarray]]:
+        """For a share of the trees: ``leaf_rows`` and ``histograms<n>``, or ``losses<role>``."""
+
+        def own(trees: int) -> tuple[int, int]:
+            return trees * share // shares, trees * (share + 1) // shares
+
+        first, end = own(len(self.fresh.steps))
+        for earlier in (self.measured, self.fresh.part(0, first)):
+            scores = earlier.add_to(scores, shard.inputs)
+        fresh, figures = self.fresh.part(first, end), []
+        for steps, leaf in zip(fresh.steps.astype(float), fresh.leaves(shard.inputs)):
+            scores += steps.take(leaf)
+            if shard.role == FIT:
+                figures.append(np.bincount(leaf, minlength=len(steps)))
+            else:
+                figures.append(self._loss(shard.prices, scores))
+        if shard.role != FIT:
+            yield f"losses{shard.role}", np.array(figures)
+            return
+        yield "leaf_rows", np.array(figures)
+        scores = self.fresh.part(end).add_to(scores, shard.inputs)
+        pull, weight = self.objective.pulls(shard.prices, scores)
+        for number, offer in enumerate(self.offers):
+            offer = offer.part(*own(len(offer.inputs)))
+            yield f"histograms{number}", offer.histograms(shard.inputs, pull, weight)
+
+    def _loss(self, prices: np.ndarray, scores: np.ndarray) -> float:
+        predicted = to_prices(scores, self.objective.first_score, self.objective.loss)
+        losses = self.objective.losses(prices - np.maximum(predicted, PRICE_FLOOR))
+        return np.rint(losses * DOLLAR_UNITS).sum()
 
-    def starting_scores(self, ads: Ads) -> np.ndarray:
-        """The scores that the earlier trees give."""
-        return self.earlier.add_to(self.objective.first_score, ads.vectors)
 
+class Shards:
+    """A table in the shared folder with one row per shard: its bins, prices and running scores.
 
-class Offers(NamedTuple):
-    """The questions that each tree may ask next: some inputs, and the first of their edges."""
+    Passes only read it and keep no state on the executors, so any task can be run again anywhere.
 
-    inputs: np.ndarray
-    first_edges: np.ndarray
+    Attributes:
+        edges: For each input, distinct rising thresholds that part the train rows about evenly.
+    """
 
-    def best(self, gains: np.ndarray, edges: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Each tree's input and threshold with the greatest of the :func:`split_gains`."""
-        lines, cuts = np.divmod(gains.reshape(len(self.inputs), -1).argmax(axis=1), OFFERED_EDGES)
-        inputs = self.inputs[np.arange(len(lines)), lines]
-        return inputs, edges[inputs, np.minimum(self.first_edges + cuts * EDGE_SPACING, EDGES - 1)]
+    def __init__(
+        self, encoded: DataFrame, rows: int, models: int, first_score: float, earlier: Trees
+    ) -> None:
+        """Pack so many rows of ``role``, ``price`` and ``_vector``, scored by the earlier trees."""
+        ads = encoded.select("role", "price", "_vector")
+        packed = materialize(ads.mapInArrow(partial(_pack, shard_rows=SHARD_ROWS), _PACKED))
+        self.edges = edges = _edges(packed.where(f"role = {FIT}"))
+
+        def in_bins(shard: Shard) -> Shard:
+            bins = np.array(list(map(np.searchsorted, edges, shard.inputs)), np.uint8)
+            scores = np.tile(earlier.add_to(first_score, shard.inputs), (models, 1))
+            return shard._replace(inputs=bins, scores=scores)
+
+        cores, count = encoded.sparkSession.sparkContext.defaultParallelism, rows / SHARD_ROWS
+        tasks = min(cores, math.ceil(count / SHARDS_PER_TASK))
+        self._lanes = min(cores // tasks, math.ceil(count * models))
+        if self._lanes > 1 or packed.rdd.getNumPartitions() < tasks:
+            turn = f"int((monotonically_increasing_id() + spark_partition_id()) % {tasks})"
+            lane = f"explode(sequence(0, {self._lanes - 1}))"
+            copies = derive(derive(packed, turn=turn), lane=lane)
+            dealt = copies.repartitionById(self._lanes * tasks, copies.lane * tasks + copies.turn)
+            packed = dealt.drop("turn")
+        self._table = _rewritten(packed, np.float32, in_bins)
+
+    def add_up(self, works: Mapping[int, Work]) -> dict[int, dict[str, np.ndarray]]:
+        """Do each model's work on all shards, in one pass, and sum its results name by name."""
+        lanes, shares = self._lanes, max(1, self._lanes // len(works))
+        jobs = list(product(works, range(shares)))
+
+        def compute(batch: pa.RecordBatch) -> Iterator[tuple[str, np.ndarray]]:
+            for shard in _unpack(batch, np.uint8):
+                for model, share in jobs[shard.lane :: lanes]:
+                    for name, values in works[model].on(shard, shard.scores[model], share, shares):
+                        yield f"{model}/{name}/{share:06d}", values
+
+        totals = sum_arrays(self._table, compute, "bigint")
+        results: dict[int, dict[str, np.ndarray]] = {model: {} for model in works}
+        for (model, name), labels in groupby(sorted(totals), lambda label: label.split("/")[:2]):
+            results[int(model)][name] = np.concatenate([totals[label] for label in labels])
+        return results
 
+    def store_scores(self, trees: Mapping[int, Trees]) -> None:
+        """Add each model's given trees to its running scores, so that passes need not redo them."""
 
-# What a pass computes for one model: a function of a shard's ads for each role that it needs.
-Sweep = Mapping[int, Callable[[Ads], np.ndarray]]
+        def with_trees(shard: Shard) -> Shard:
+            scores = shard.scores.copy()
+            for model, added in trees.items():
+                scores[model] = added.add_to(scores[model], shard.inputs)
+            return shard._replace(scores=scores)
 
+        self._table = _rewritten(self._table, np.uint8, with_trees)
 
-class Shards:
-    """A table in the shared folder with one row of packed ads per shard and role.
 
-    Passes only read it and keep no state on the executors, so any task can be run again anywhere.
-    """
+def _pack(batches: Iterator[pa.RecordBatch], shard_rows: int) -> Iterator[pa.RecordBatch]:
+    def as_rows(ads: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        roles = ads["role"].to_numpy()
+        for role in np.unique(roles):
+            own = ads.filter(roles == role)
+            inputs, prices = as_matrix(own["_vector"]), own["price"].to_numpy()
+            yield _as_row(Shard(0, role, inputs, prices, scores=np.empty(0)))
 
-    def __init__(self, encoded: DataFrame, rows: int, seed: int) -> None:
-        """Deal out rows that have ``role``, ``price`` and ``_vector``.
-
-        Equal rows are merged first, and the rest placed by a hash of their content. Shards are
-        therefore even, and the same in every run however the input was partitioned.
-        """
-        count = SHARD_MULTIPLE * math.ceil(rows / (SHARD_MULTIPLE * SHARD_ROWS))
-        distinct = aggregate(encoded, ["role", "price", "_vector"], copies="double(count(*))")
-        lot = f"xxhash64({seed}, price, _vector)"
-        dealt = derive(distinct, lot=lot, shard=f"int(pmod({lot}, {count}))")
-        cores = encoded.sparkSession.sparkContext.defaultParallelism
-        tasks = max(min(count, cores), count // MAX_SHARDS_PER_TASK)
-        groups = dealt.repartitionById(tasks, "shard").groupBy("shard", "role")
-        self._table = materialize(groups.applyInArrow(_pack, _PACKED))
-
-    def add_up(self, sweeps: Mapping[int, Sweep]) -> dict[int, dict[int, np.ndarray]]:
-        """Run each model's sweep on all shards, in one job, and sum its results role by role."""
-
-        def work(batch: pa.RecordBatch) -> Iterator[tuple[str, np.ndarray]]:
-            for row in batch.to_pylist():
-                for model, sweep in sweeps.items():
-                    if row["role"] in sweep:
-                        yield f"{model}/{row['role']}", sweep[row["role"]](_unpack(row))
-
-        roles = {role for sweep in sweeps.values() for role in sweep}
-        needed = self._table.where(f"role IN ({literals(roles)})")
-        results: dict[int, dict[int, np.ndarray]] = {model: {} for model in sweeps}
-        for name, total in sum_arrays(needed, work, "bigint").items():
-            model, role = map(int, name.split("/"))
-            results[model][role] = total
-        return results
+    waiting = None
+    for batch in batches:
+        waiting = pa.concat_batches([waiting, batch]) if waiting else batch
+        while len(waiting) >= shard_rows:
+            yield from as_rows(waiting[:shard_rows])
+            waiting = waiting[shard_rows:]
+    if waiting:
+        yield from as_rows(waiting)
 
-    def edges(self) -> np.ndarray:
-        """For each input, rising thresholds that part the train rows about evenly.
 
-        They are the means of all shards' quantiles, taken over integers that sort as the floats do.
-        """
-        sums = self.add_up({0: {FIT: _quantile_ranks}})[0][FIT]
-        ranks = (sums[:-1] // sums[-1]).astype(np.int32)
-        return _in_order(ranks).view(np.float32).reshape(-1, EDGES)
+def _as_row(shard: Shard) -> pa.RecordBatch:
+    labels = [pa.array([label], pa.int32()) for label in shard[:2]]
+    arrays = [pa.array([values.tobytes()]) for values in shard[2:]]
+    return pa.record_batch(labels + arrays, names=Shard._fields)
 
 
-def split_gains(block: Block, offers: Offers, edges: np.ndarray, ads: Ads) -> np.ndarray:
-    """What each offered question of each tree gains on these ads.
+def _unpack(batch: pa.RecordBatch, input_type: type) -> Iterator[Shard]:
+    for lane, role, inputs, prices, scores in zip(*batch.columns):
+        prices = np.frombuffer(prices.as_py())
+        inputs = np.frombuffer(inputs.as_py(), input_type).reshape(-1, len(prices))
+        scores = np.frombuffer(scores.as_py()).reshape(-1, len(prices))
+        yield Shard(lane.as_py(), role.as_py(), inputs, prices, scores)
 
-    The ads are boosted through the trees on the way, each with the question that is best here, so
-    that a tree is judged on what the trees before it leave unexplained.
-    """
-    bins = np.array(list(map(np.searchsorted, edges, ads.vectors)), np.uint16)
-    targets, scores = block.objective.targets(ads.prices), block.starting_scores(ads)
-    level, found = block.trees.inputs.shape[1], []
-    for node, inputs, first_edge in zip(block.trees.leaves(ads.vectors), *offers):
-        offered = (bins[inputs] + np.uint16(EDGE_SPACING - 1 - first_edge)) // EDGE_SPACING
-        pull, weight = block.objective.pulls(targets, scores, ads.copies)
-        found.append(question_gains(offered, node, level, pull, weight))
-        line, cut = divmod(int(found[-1].argmax()), OFFERED_EDGES)
-        node += node + (offered[line] > cut)
-        steps = block.objective.leaf_steps(np.bincount(node, pull), np.bincount(node, weight))
-        scores += steps[node]
-    return np.rint(np.array(found, float) * LEAF_UNITS)
-
-
-def leaf_sums(block: Block, ads: Ads) -> np.ndarray:
-    """Boost the ads through the trees, noting each leaf's weighted step, weight and rows."""
-    targets, scores = block.objective.targets(ads.prices), block.starting_scores(ads)
-    leaves, sums = block.trees.steps.shape[1], []
-    for leaf in block.trees.leaves(ads.vectors):
-        amounts = (*block.objective.pulls(targets, scores, ads.copies), ads.copies)
-        pull, weight, rows = (np.bincount(leaf, amount, leaves) for amount in amounts)
-        steps = block.objective.leaf_steps(pull, weight)
-        scores += steps[leaf]
-        sums.append((steps * weight, weight, rows))
-    return np.rint(np.array(sums) * LEAF_UNITS)
-
-
-def running_losses(block: Block, ads: Ads) -> np.ndarray:
-    """The loss of these ads after each of the finished trees."""
-    scores, losses = block.starting_scores(ads), []
-    for steps, leaf in zip(block.trees.steps.astype(float), block.trees.leaves(ads.vectors)):
-        scores += steps[leaf]
-        predicted = to_prices(scores, block.objective.first_score, block.objective.loss)
-        errors = ads.prices - np.maximum(predicted, PRICE_FLOOR)
-        losses.append(np.sum(ads.copies * block.objective.losses(errors)))
-    return np.rint(np.array(losses) * DOLLAR_UNITS)
-
-
-def _pack(group: pa.Table) -> pa.Table:
-    ads = group.sort_by("lot")
-    vectors = as_matrix(ads["_vector"].combine_chunks())
-    arrays = Ads(vectors, ads["price"].to_numpy(), ads["copies"].to_numpy())
-    packed = {name: [values.tobytes()] for name, values in arrays._asdict().items()}
-    return pa.table({"shard": ads["shard"][:1], "role": ads["role"][:1]} | packed)
-
-
-def _unpack(row: dict) -> Ads:
-    prices = np.frombuffer(row["prices"])
-    vectors = np.frombuffer(row["vectors"], np.float32).reshape(-1, len(prices))
-    return Ads(vectors, prices, np.frombuffer(row["copies"]))
-
-
-def _quantile_ranks(ads: Ads) -> np.ndarray:
-    """The quantiles of each input as ordered integers, followed by a 1 that counts the shard."""
-    places = np.arange(1, EDGES + 1) * len(ads.prices) // (EDGES + 1)
-    return np.append(np.sort(_in_order(ads.vectors.view(np.int32)), axis=1)[:, places], 1)
+
+def _rewritten(table: DataFrame, input_type: type, change: Callable[[Shard], Shard]) -> DataFrame:
+    def change_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (_as_row(change(shard)) for batch in batches for shard in _unpack(batch, input_type))
+
+    return materialize(table.mapInArrow(change_each, _PACKED))
+
+
+def _edges(packed: DataFrame) -> list[np.ndarray]:
+    """Exact quantiles of each input, from counting its values by their leading bits."""
+    classes = 2 ** (32 - _IGNORED_BITS)
+
+    def count(batch: pa.RecordBatch) -> Iterator[tuple[str, np.ndarray]]:
+        for shard in _unpack(batch, np.float32):
+            leading = (_in_order(shard.inputs.view(np.int32)) >> _IGNORED_BITS) + classes // 2
+            for number, values in enumerate(leading):
+                yield str(number), np.bincount(values, minlength=classes)
+
+    def thresholds(counts: np.ndarray) -> np.ndarray:
+        reached = counts.cumsum()
+        shares = np.arange(1, MAX_EDGES + 1) / (MAX_EDGES + 1)
+        ends = np.unique(reached.searchsorted(shares * reached[-1]))
+        ends = ends[reached[ends] < reached[-1]] - classes // 2
+        return _in_order((((ends + 1) << _IGNORED_BITS) - 1).astype(np.int32)).view(np.float32)
+
+    counted = sum_arrays(packed, count, "bigint")
+    return [thresholds(counted[number]) for number in sorted(counted, key=int)]
 
 
 def _in_order(bits: np.ndarray) -> np.ndarray:

@@ -1,23 +1,17 @@
-"""Growing boosted trees level by level, all trees at once, with one Spark job per level.
+"""Training boosted trees with a few dozen passes over a compact copy of the rows.
 
 MLlib's ``GBTRegressor`` makes one pass over the data per level of each tree, 12,000 for the largest
-candidate here, and its early stopping has no patience. This trainer needs ten for that candidate:
-
-1. One pass per level. Every shard boosts through the trees as far as they are grown and finds what
-   each offered question would gain. Spark adds the gains up, and each tree takes the question with
-   the greatest total. So every train row counts in every choice of a split.
-2. Every shard boosts through the complete trees, and a leaf takes the weighted mean of their steps,
-   so all train rows set every leaf value (parameter mixing; McDonald, Hall and Mann, 2010).
-3. Every shard measures the finished trees one by one, which gives the exact learning curve.
+candidate here, and its early stopping has no patience. Here a pass serves some dozens of trees of
+every model that is being grown. Tasks only fill histograms, which Spark adds up; questions and
+leaves are then set from the totals. So every train row counts in every choice, and a model is the
+same however the rows are partitioned.
 
 Trees predict log price. A percentile of log price is the log of that percentile of price, so the
 median model still aims at the least absolute error in dollars. For the squared loss they predict
 dollars directly.
 """
 
-from collections.abc import Generator, Sequence
-from dataclasses import dataclass
-from functools import partial
+from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -29,62 +23,14 @@ from forecourt.listings.features import MODEL_SOURCE_COLUMNS, tidied
 from forecourt.operators.frames import aggregate, derive, local_table, project, require_columns
 from forecourt.pricing.base import PriceEstimator
 from forecourt.pricing.boosting import encoding
+from forecourt.pricing.boosting.growth import Booster, Growth
 from forecourt.pricing.boosting.model import BoostedModel
-from forecourt.pricing.boosting.shards import (
-    DOLLAR_UNITS,
-    FIT,
-    HELD_OUT_LOSS,
-    LEAF_UNITS,
-    TRAIN_LOSS,
-    Block,
-    Offers,
-    Shards,
-    Sweep,
-    leaf_sums,
-    running_losses,
-    split_gains,
-)
-from forecourt.pricing.boosting.trees import ABSOLUTE, EDGE_SPACING, LOSSES, Objective, Trees
+from forecourt.pricing.boosting.shards import DOLLAR_UNITS, FIT, HELD_OUT_LOSS, TRAIN_LOSS, Shards
 from forecourt.sources.scratch import materialize
 
 SEED = 42
-MAX_DEPTH = 12
-# So many inputs, drawn at random, compete for each level of a tree.
-OFFERED_INPUTS = 6
-# Trees are grown together in blocks of at most this many leaves, which bounds the sums of a pass.
-BLOCK_LEAVES = 2**19
-
-_MEASURED = (TRAIN_LOSS, HELD_OUT_LOSS)
-
-# Yields what the shards are to compute next, is sent their totals, and ends with a result.
-type _Growth[Result] = Generator[Sweep, dict[int, np.ndarray], Result]
-
-
-@dataclass(frozen=True)
-class Booster:
-    """How to grow one model.
-
-    With held-out rows, growth ends after ``patience`` trees without a lower held-out loss, and the
-    trees after the best one are dropped. The ``absolute`` loss aims at a percentile of price, by
-    default the median; the ``squared`` loss aims at the least squared error in dollars.
-    """
-
-    depth: int = 8
-    learning_rate: float = 0.05
-    max_trees: int = 1_000
-    patience: int = 100
-    percentile: float = 0.5
-    loss: str = ABSOLUTE
-
-    def __post_init__(self) -> None:
-        if min(self.depth, self.learning_rate, self.max_trees, self.patience) <= 0:
-            raise ValueError("Depth, learning rate, tree limit and patience must be positive.")
-        if self.depth > MAX_DEPTH:
-            raise ValueError(f"Trees can be at most {MAX_DEPTH} levels deep.")
-        if not 0 < self.percentile < 1:
-            raise ValueError("The percentile must lie between 0 and 1.")
-        if self.loss not in LOSSES:
-            raise ValueError(f"Unknown loss '{self.loss}'. The losses are: {', '.join(LOSSES)}")
+# Running scores are stored once a pass would have to redo this many trees of a model.
+MAX_UNSTORED_TREES = 256
 
 
 class Training(NamedTuple):
@@ -95,6 +41,16 @@ class Training(NamedTuple):
     train_rows: int
     held_out_rows: int
 
+    @property
+    def trees_grown(self) -> int:
+        """How many trees were computed, those after the best one included."""
+        return len(self.losses)
+
+    @property
+    def held_out_loss(self) -> float:
+        """The least mean loss on the held-out rows, which is that of the model."""
+        return float(self.losses[:, 1].min())
+
     def learning_curve(self) -> DataFrame:
         """The losses as a table, with the row marked at which the model was cut."""
         best = int(self.losses[:, 1].argmin()) + 1
@@ -153,24 +109,22 @@ def train_together(
     else:
         premiums = encoding.fit_premiums(train, profile.log_price_by_age, seed)
         encoder, first_score = encoding.InputEncoder(materialize(premiums)), profile.log_price
-    shards = Shards(
-        encoder.encode(ads, fold=f"if(role = {FIT}, {encoding.fold_of(seed)}, {encoding.FOLDS})"),
-        rows=max(profile.train_rows, profile.held_out_rows),
-        seed=seed,
-    )
-    edges = shards.edges()
-    starts = (
+    starts = [
         start_from or BoostedModel.without_trees(encoder, first_score, booster.depth, booster.loss)
         for booster in boosters
-    )
+    ]
+    fold = f"if(role = {FIT}, {encoding.fold_of(seed)}, {encoding.FOLDS})"
+    sizes = (profile.train_rows, profile.held_out_rows)
+    encoded = encoder.encode(ads, fold)
+    shards = Shards(encoded, sum(sizes), len(starts), first_score, starts[0].trees)
     growths = [
-        _grow(booster, start, edges, seed, stops_early=held_out is not None)
+        Growth(booster, start, shards.edges, seed, stops_early=held_out is not None)
         for booster, start in zip(boosters, starts)
     ]
-    sizes = (profile.train_rows, profile.held_out_rows)
+    _grow_in_shared_passes(shards, growths)
     return [
-        Training(model, losses / DOLLAR_UNITS / np.maximum(sizes, 1), *sizes)
-        for model, losses in _in_shared_passes(shards, growths)
+        Training(growth.model(), growth.losses / DOLLAR_UNITS / np.maximum(sizes, 1), *sizes)
+        for growth in growths
     ]
 
 
@@ -181,72 +135,13 @@ class _Profile(NamedTuple):
     log_price_by_age: dict[int, float]
 
 
-def _in_shared_passes[Result](shards: Shards, growths: Sequence[_Growth[Result]]) -> list[Result]:
-    """Run the next sweep of every unfinished growth in one pass, until all have ended."""
-    sweeps, results = dict(enumerate(map(next, growths))), {}
-    while sweeps:
-        for number, totals in shards.add_up(sweeps).items():
-            try:
-                sweeps[number] = growths[number].send(totals)
-            except StopIteration as end:
-                results[number] = end.value
-                del sweeps[number]
-    return [results[number] for number in range(len(growths))]
-
-
-def _grow(
-    booster: Booster, start: BoostedModel, edges: np.ndarray, seed: int, stops_early: bool
-) -> _Growth[tuple[BoostedModel, np.ndarray]]:
-    """Add blocks of trees to a model; end with the best cut of it and the losses tree by tree."""
-    objective = Objective(start.loss, booster.percentile, booster.learning_rate, start.first_score)
-    model, losses = start, np.empty((0, len(_MEASURED)), np.int64)
-    while len(losses) < booster.max_trees:
-        size = min(booster.max_trees - len(losses), BLOCK_LEAVES >> booster.depth)
-        block = Block(objective, model.trees, Trees.unsplit(size, booster.depth))
-        for level in range(booster.depth):
-            random = np.random.default_rng([seed, model.tree_count, level])
-            block = yield from _add_level(block, edges, random)
-        block, leaf_rows = yield from _fit_leaves(block)
-        model = model.with_more_trees(block.trees, leaf_rows)
-
-        measured = yield dict.fromkeys(_MEASURED, partial(running_losses, block))
-        curves = [measured.get(role, np.zeros(size, np.int64)) for role in _MEASURED]
-        losses = np.concatenate([losses, np.column_stack(curves)])
-        if stops_early and (grown := _patience_ends_at(losses[:, 1], booster.patience)):
-            losses = losses[:grown]
-            break
-    kept = losses[:, 1].argmin() + 1 if stops_early else len(losses)
-    return model.cut_to(start.tree_count + kept), losses
-
-
-def _add_level(block: Block, edges: np.ndarray, random: np.random.Generator) -> _Growth[Block]:
-    """Give every tree the question, of some drawn at random, that gains most over all shards."""
-    draws = random.random((len(block.trees.steps), len(edges) + 1))
-    offers = Offers(
-        inputs=draws[:, 1:].argsort(axis=1)[:, :OFFERED_INPUTS].astype(np.int32),
-        first_edges=(draws[:, 0] * EDGE_SPACING).astype(int),
-    )
-    gains = (yield {FIT: partial(split_gains, block, offers, edges)})[FIT]
-    return block._replace(trees=block.trees.with_level(*offers.best(gains, edges)))
-
-
-def _fit_leaves(block: Block) -> _Growth[tuple[Block, np.ndarray]]:
-    """Give every leaf the weighted mean of the shards' steps; also count its train rows."""
-    sums = (yield {FIT: partial(leaf_sums, block)})[FIT]
-    weighted, weight, rows = sums.reshape(len(block.trees.steps), 3, -1).transpose(1, 0, 2)
-    steps = (weighted / np.maximum(weight, 1)).astype(np.float32)
-    return block._replace(trees=block.trees._replace(steps=steps)), rows / LEAF_UNITS
-
-
-def _patience_ends_at(losses: np.ndarray, patience: int) -> int | None:
-    """The number of trees with which so many in a row have brought no lower loss, if any."""
-    best = 0
-    for tree, loss in enumerate(losses):
-        if loss < losses[best]:
-            best = tree
-        elif tree - best >= patience:
-            return tree + 1
-    return None
+def _grow_in_shared_passes(shards: Shards, growths: Sequence[Growth]) -> None:
+    while growing := {n: growth for n, growth in enumerate(growths) if not growth.has_ended}:
+        if any(growth.unstored >= MAX_UNSTORED_TREES for growth in growing.values()):
+            shards.store_scores({n: growth.hand_over() for n, growth in growing.items()})
+        works = {n: growth.plan() for n, growth in growing.items()}
+        for n, totals in shards.add_up(works).items():
+            growing[n].take(works[n], totals)
 
 
 def _with_role(listings: DataFrame, role: int) -> DataFrame:

@@ -16,18 +16,12 @@ from pyspark import cloudpickle
 # Tasks receive this module's code with the job, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# Each input has this many thresholds, of which an evenly spaced few are offered at a time.
-EDGES = 255
-OFFERED_EDGES = 16
-EDGE_SPACING = (EDGES + 1) // OFFERED_EDGES
-LEAF_PENALTY = 1.0
+LEAF_PENALTY = 3.0
 # Log errors below this are treated as squared errors, which keeps the loss smooth at zero.
 SMOOTHING = 0.1
 
 ABSOLUTE, SQUARED = LOSSES = ("absolute", "squared")
 
-_SUMS_UP_TO = np.tri(OFFERED_EDGES + 1, dtype=np.float32)
-
 
 class Trees(NamedTuple):
     """A sequence of trees: per level an input and its threshold, per leaf a step in log price."""
@@ -37,14 +31,10 @@ class Trees(NamedTuple):
     steps: np.ndarray
 
     @classmethod
-    def unsplit(cls, count: int, depth: int) -> "Trees":
-        """Trees that have room for the leaves of this depth, but ask no question yet."""
-        no_levels = np.empty((count, 0), np.float32)
-        return cls(no_levels.astype(np.int32), no_levels, np.zeros((count, 2**depth), np.float32))
-
-    def with_level(self, inputs: np.ndarray, thresholds: np.ndarray) -> "Trees":
-        """These trees, each with one more question."""
-        return Trees(np.c_[self.inputs, inputs], np.c_[self.thresholds, thresholds], self.steps)
+    def none(cls, depth: int, threshold_type: type = np.float32) -> "Trees":
+        """No trees yet, of the given depth."""
+        inputs, steps = np.empty((0, depth), np.int32), np.empty((0, 2**depth), np.float32)
+        return cls(inputs, inputs.astype(threshold_type), steps)
 
     def part(self, start: int, stop: int | None = None) -> "Trees":
         """The trees from ``start`` up to ``stop``."""
@@ -57,19 +47,25 @@ class Trees(NamedTuple):
     def leaves(self, vectors: np.ndarray) -> Iterator[np.ndarray]:
         """Yield, for one tree after another, the leaf of every ad."""
         for inputs, thresholds in zip(self.inputs, self.thresholds):
-            leaf = np.zeros(vectors.shape[1], np.min_scalar_type(self.steps.shape[1] - 1))
-            for line, threshold in zip(inputs, thresholds):
-                leaf += leaf + (vectors[line] > threshold).view(np.uint8)
-            yield leaf.astype(np.intp)
+            yield answers(vectors, inputs, thresholds).astype(np.intp)
 
     def add_to(self, scores: np.ndarray | float, vectors: np.ndarray) -> np.ndarray:
         """The scores after all these trees."""
         scores = np.full(vectors.shape[1], scores)
         for steps, leaf in zip(self.steps.astype(float), self.leaves(vectors)):
-            scores += steps[leaf]
+            scores += steps.take(leaf)
         return scores
 
 
+def answers(vectors: np.ndarray, inputs: np.ndarray, thresholds: np.ndarray) -> np.ndarray:
+    """Whether each ad's inputs exceed the thresholds, as the binary digits of one number."""
+    number = np.zeros(vectors.shape[1], np.uint8 if len(inputs) <= 8 else np.uint16)
+    for line, threshold in zip(inputs.tolist(), thresholds):
+        number += number
+        number += (vectors[line] > threshold).view(np.uint8)
+    return number
+
+
 def as_matrix(lists: pa.Array) -> np.ndarray:
     """An Arrow column of equally long lists, with one line per element."""
     return np.ascontiguousarray(lists.flatten().to_numpy().reshape(len(lists), -1).T)
@@ -90,24 +86,18 @@ class Objective(NamedTuple):
     learning_rate: float
     first_score: float
 
-    def targets(self, prices: np.ndarray) -> np.ndarray:
-        """The scores that stand for these prices."""
-        if self.loss == SQUARED:
-            return prices / np.exp(self.first_score) - 1 + self.first_score
-        return np.log(prices)
-
-    def pulls(
-        self, targets: np.ndarray, scores: np.ndarray, copies: np.ndarray
-    ) -> tuple[np.ndarray, np.ndarray]:
+    def pulls(self, prices: np.ndarray, scores: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Each ad's pull on its leaf and its weight there; the ratio of their sums is a step.
 
         For the absolute loss this is iteratively reweighted least squares: unlike a percentile
-        itself, the sums of different tasks can simply be added.
+        itself, the sums of different tasks can simply be added. An error in log price costs more
+        dollars the dearer the vehicle is, so ads also count by their predicted price.
         """
-        errors = targets - scores
+        rise = scores - self.first_score
         if self.loss == SQUARED:
-            return copies * errors, copies
-        weights = SMOOTHING / np.maximum(np.abs(errors), SMOOTHING) * copies
+            return prices / np.exp(self.first_score) - 1 - rise, np.ones(len(prices))
+        errors = np.log(prices) - scores
+        weights = SMOOTHING / np.maximum(np.abs(errors), SMOOTHING) * np.exp(rise.clip(-3, 3))
         if self.percentile != 0.5:
             weights *= 1 + (2 * self.percentile - 1) * np.sign(errors)
         return weights * errors, weights
@@ -127,23 +117,6 @@ class Objective(NamedTuple):
         return np.abs(errors) + (2 * self.percentile - 1) * errors
 
 
-def question_gains(
-    bins: np.ndarray, node: np.ndarray, level: int, pull: np.ndarray, weight: np.ndarray
-) -> np.ndarray:
-    """How much it helps to split all nodes of a level at each edge of each line of ``bins``."""
-    cells = (bins << level) + node.astype(bins.dtype)
-    sums = np.empty((2, len(bins), (OFFERED_EDGES + 1) << level), np.float32)
-    for line in range(len(bins)):
-        # Widened one line at a time, the places stay in the processor's cache.
-        places = cells[line].astype(np.intp)
-        sums[0, line] = np.bincount(places, pull, sums.shape[2])
-        sums[1, line] = np.bincount(places, weight, sums.shape[2])
-    low = _SUMS_UP_TO @ sums.reshape(2, len(bins), OFFERED_EDGES + 1, -1)
-    high = low[:, :, -1:] - low
-    fits = (low[0] ** 2 / (low[1] + LEAF_PENALTY) + high[0] ** 2 / (high[1] + LEAF_PENALTY)).sum(2)
-    return fits[:, :-1] - fits[:, -1:]
-
-
 def node_moves(steps: np.ndarray, rows: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Level by level: how far reaching each node moves its tree's expected step, and its rows."""
     # The small addend gives nodes that no train row reached the plain mean of their leaves.

@@ -83,6 +83,12 @@ def boosted_model_selection(spark: SparkSession, data_dir: str) -> DataFrame:
     return models.select_model(spark, stored_splits(spark, data_dir), scratch_path(spark, "model"))
 
 
+def time_aware_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The boosted candidates' errors on three successive periods of the train split."""
+    splits_path = stored_splits(spark, data_dir, (*MODEL_SOURCE_COLUMNS, "vin"))
+    return models.cross_validate(spark, splits_path, scratch_path(spark, "folds"))
+
+
 def boosted_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 21 inputs, ranked by how much the selected model relies on them."""
     _, model_path = _selected_model(spark, data_dir)

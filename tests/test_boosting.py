@@ -1,7 +1,6 @@
 """Boosted trees: held-out accuracy, early stopping, repeatability, ranges and explanations."""
 
 from dataclasses import replace
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -10,10 +9,19 @@ import pytest
 from forecourt.errors import DataCheckError, MissingColumnsError
 from forecourt.listings.cleaning import valid_listings
 from forecourt.listings.features import MODEL_INPUTS
+from forecourt.operators import vectors
 from forecourt.operators.frames import derive, project
 from forecourt.pricing import specialists
-from forecourt.pricing.boosting import BoostedTrees, Booster, shards, train_together, training
-from forecourt.pricing.boosting.trees import ABSOLUTE, Objective, Trees
+from forecourt.pricing.boosting import (
+    BoostedTrees,
+    Booster,
+    growth,
+    shards,
+    train_together,
+    training,
+)
+from forecourt.pricing.boosting.histograms import Offer, Stems
+from forecourt.pricing.boosting.trees import ABSOLUTE, LEAF_PENALTY, Objective, Trees
 from forecourt.pricing.medians import SegmentMedians
 from forecourt.pricing.selection import select_model
 from forecourt.signals.conformal import with_intervals
@@ -66,43 +74,73 @@ def test_trees_beat_the_segment_median_on_the_test_split(fitted, splits):
     assert mean_error(fitted.model, splits.test) < 0.7 * baseline
 
 
-def test_accuracy_holds_with_many_small_shards(fitted, splits, monkeypatch):
-    monkeypatch.setattr(shards, "SHARD_ROWS", 400)
-    model = BoostedTrees(QUICK, splits.calibration).fit(splits.train)
-    assert mean_error(model, splits.test) < 1.1 * mean_error(fitted.model, splits.test)
+def test_a_model_is_the_same_with_many_small_shards_and_often_stored_scores(
+    fitted, splits, monkeypatch
+):
+    monkeypatch.setattr(shards, "SHARD_ROWS", 450)
+    monkeypatch.setattr(vectors, "MAX_FETCHED_SUMS", 1)
+    monkeypatch.setattr(training, "MAX_UNSTORED_TREES", 40)
+    (again,) = train_together([QUICK], splits.train, splits.calibration)
+    np.testing.assert_equal(tuple(again.model.trees), tuple(fitted.model.trees))
+    np.testing.assert_equal(again.model.leaf_rows, fitted.model.leaf_rows)
+    np.testing.assert_equal(again.losses[:, 1], fitted.losses[:, 1])
 
 
-def test_a_split_is_chosen_by_the_gains_of_all_shards_together(spark, monkeypatch):
+def test_a_split_is_chosen_from_the_histograms_of_all_shards_together(spark, monkeypatch):
     monkeypatch.setattr(shards, "SHARD_ROWS", 40)
     draw = np.random.default_rng(1)
-    vectors = draw.random((2_560, 6), np.float32)
+    inputs = draw.random((2_560, 6), np.float32)
     # The effect of input 4 is made so faint that most of the 64 shards would prefer another input.
-    prices = np.exp(9 + 0.012 * (vectors[:, 4] > 0.5) + draw.normal(0, 0.03, len(vectors)))
-    rows = spark.createDataFrame(pa.table({"price": prices, "_vector": list(vectors)}))
-    dealt = shards.Shards(derive(rows, role=str(shards.FIT)), len(vectors), seed=1)
-
-    edges, offers = dealt.edges(), shards.Offers(np.arange(6)[None], np.array([15]))
-    block = shards.Block(
-        Objective(ABSOLUTE, 0.5, 0.1, 9.006), Trees.unsplit(0, 1), Trees.unsplit(1, 1)
-    )
-    gains_of = partial(shards.split_gains, block, offers, edges)
-    sweeps = (gains_of, lambda ads: np.arange(6) == gains_of(ads).max(axis=2).argmax())
-    found = dealt.add_up({number: {shards.FIT: sweep} for number, sweep in enumerate(sweeps)})
-    gains, favourites = (totals[shards.FIT] for totals in found.values())
-
-    assert favourites.sum() == 64 and favourites[4] < 32
-    (chosen,), (threshold,) = offers.best(gains, edges)
-    assert (chosen, threshold) == (4, pytest.approx(0.5, abs=0.07))
-
-
-def test_later_blocks_go_on_from_the_earlier_ones(fitted, splits, monkeypatch):
-    monkeypatch.setattr(training, "BLOCK_LEAVES", 80 << QUICK.depth)
-    (in_blocks,) = train_together([QUICK], splits.train, splits.calibration)
-    np.testing.assert_equal(in_blocks.losses[:80, 1], fitted.losses[:80, 1])
-    assert in_blocks.losses[:, 1].min() < 1.01 * fitted.losses[:, 1].min()
-    assert in_blocks.losses[:, 1].min() == pytest.approx(
-        mean_error(in_blocks.model, splits.calibration)
-    )
+    prices = np.exp(9 + 0.008 * (inputs[:, 4] > 0.5) + draw.normal(0, 0.03, len(inputs)))
+    rows = spark.createDataFrame(pa.table({"price": prices, "_vector": list(inputs)}))
+    objective, none = Objective(ABSOLUTE, 0.5, 0.1, 9.004), Trees.none(1)
+    dealt = shards.Shards(derive(rows, role=str(shards.FIT)), len(inputs), 1, 9.004, none)
+    assert dealt.edges[4][len(dealt.edges[4]) // 2] == pytest.approx(0.5, abs=0.1)
+
+    middles = np.uint8([[[edges.searchsorted(0.5) for edges in dealt.edges]]])
+    offer = Offer(Stems(*np.empty((2, 1, 0), np.uint8)), np.arange(6)[None, None], middles, 1)
+    (totals,) = dealt.add_up({0: shards.Work(objective, none, none, [offer])}).values()
+    assert offer.choose(totals["histograms0"])[0].inputs == 4
+
+    def favourite(ads: np.ndarray) -> int:
+        bins = np.uint8(list(map(np.searchsorted, dealt.edges, inputs[ads].T)))
+        pulls = objective.pulls(prices[ads], np.full(len(ads), 9.004))
+        return offer.choose(offer.histograms(bins, *pulls))[0].inputs.item()
+
+    assert list(map(favourite, np.arange(len(inputs)).reshape(64, -1))).count(4) < 32
+
+
+def test_several_levels_from_one_histogram_are_those_of_a_greedy_search_on_the_rows():
+    draw = np.random.default_rng(2)
+    bins = draw.integers(0, 8, (9, 3_000), np.uint8)
+    pull, weight = draw.integers(-9, 9, 3_000) + (bins[2] > bins[5]), draw.integers(1, 4, 3_000)
+    stems = Stems(draw.integers(0, 9, (5, 2)), draw.integers(0, 7, (5, 2)))
+    offer = Offer(stems, draw.integers(0, 9, (5, 3, 6)), draw.integers(0, 7, (5, 3, 6)), levels=3)
+    longer, pulls, weights = offer.choose(offer.histograms(bins, pull, weight))
+
+    def sums(questions: list) -> list[np.ndarray]:
+        nodes = sum((bins[i] > cut) * 2**place for place, (i, cut) in enumerate(questions[::-1]))
+        return [np.bincount(nodes, amount, 2 ** len(questions)) for amount in (pull, weight)]
+
+    def fit(questions: list) -> float:
+        return sum(sums(questions)[0] ** 2 / (sums(questions)[1] + LEAF_PENALTY))
+
+    for tree in range(5):
+        grown = []
+        for panel in zip(offer.inputs[tree], offer.cuts[tree]):
+            asked = list(zip(stems.inputs[tree], stems.cuts[tree]))
+            for _ in range(3):
+                asked = max(([*asked, question] for question in zip(*panel)), key=fit)
+            grown.append(asked)
+        assert list(zip(longer.inputs[tree], longer.cuts[tree])) == max(grown, key=fit)
+        np.testing.assert_equal([pulls[tree], weights[tree]], sums(max(grown, key=fit)))
+
+
+@pytest.mark.parametrize("rate", [0.003, 0.02, 0.05, 0.1, 0.15, 0.3, 0.4, 0.5, 0.7, 1.0])
+def test_no_part_of_the_error_grows_over_a_cycle_of_blocks(rate):
+    shares = np.linspace(0.001, 1, 1_000)[:, None]
+    factors = 1 - shares * rate * growth._block_cycle(Booster(learning_rate=rate))
+    assert np.abs(factors.prod(axis=1)).max() < 1
 
 
 def test_every_train_row_counts_in_every_tree(fitted, splits):
@@ -117,11 +155,19 @@ def test_the_learning_curve_is_the_error_of_the_cut_model(fitted, splits):
     assert best.calibration_mae == fitted.losses[:, 1].min() < fitted.losses[0, 1]
 
 
-def test_growth_stops_when_patience_is_spent(splits):
-    # These prices are made up to have nothing to do with the vehicle, so that trees only harm.
-    unrelated = derive(splits.calibration, price="15000D")
-    (result,) = train_together([replace(QUICK, patience=10)], splits.train, unrelated)
-    assert len(result.losses) == result.model.tree_count + 10 < QUICK.max_trees
+@pytest.mark.parametrize(("price", "patience"), [("15000D", 10), ("sqrt(15000 * price)", 37)])
+def test_no_work_is_spent_on_trees_beyond_the_patience(splits, monkeypatch, price, patience):
+    begun, add_up = [], shards.Shards.add_up
+
+    def counting(self, works):
+        begun.extend(len(o.inputs) for o in works[0].offers if o.stems.inputs.shape[1] == 0)
+        return add_up(self, works)
+
+    monkeypatch.setattr(shards.Shards, "add_up", counting)
+    # These prices are made up to follow the vehicle half or not at all, so that trees soon harm.
+    held_out = derive(splits.calibration, price=price)
+    (result,) = train_together([replace(QUICK, patience=patience)], splits.train, held_out)
+    assert sum(begun) == result.trees_grown == result.model.tree_count + patience < QUICK.max_trees
 
 
 def test_a_model_does_not_depend_on_row_order_partitions_or_company(fitted, splits):
