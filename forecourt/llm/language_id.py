@@ -26,10 +26,12 @@ from forecourt.llm.tasks import (
     offsets_of,
     sliced,
 )
-from forecourt.operators.frames import aggregate, derive, local_table, project, require_columns
+from forecourt.operators.frames import aggregate, local_table, project, require_columns
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 1_000
+# The bound on the broadcast model, at about 30 bytes for each feature of each language.
+MAX_MODEL_FEATURES = 16_000_000
 
 # The kinds of features in the order in which they are tried: whole words, then n-grams by length.
 WHOLE_WORD = 0
@@ -101,15 +103,14 @@ class LanguageModel(NamedTuple):
         return scores
 
 
-def fit_languages(
-    docs: DataFrame, sample_size: int = 10_000, max_features: int = 1_200_000
-) -> LanguageModel:
+def fit_languages(docs: DataFrame, sample_size: int = 10_000) -> LanguageModel:
     """Learn from the rows that have a ``lang`` and a word; with none, learn no language.
 
+    The model keeps every word and n-gram of its sample. If those exceed ``MAX_MODEL_FEATURES``, and
+    so could not be broadcast, the fit fails and asks for a smaller sample.
+
     Args:
         sample_size: Of a language with more documents, about this many are used, chosen by a hash.
-        max_features: The bound on the broadcast model, at about 30 bytes each. Every language and
-            level has an equal share, which goes to its most frequent features.
     """
     require_columns(docs, ["doc_id", "text", "lang"], "the labelled documents")
     labelled = docs.where("lang IS NOT NULL").select("doc_id", "text", "lang")
@@ -127,7 +128,12 @@ def fit_languages(
         "language int, level int, feature long, uses long",
     )
     counts = store(aggregate(tallies, ["language", "level", "feature"], uses="sum(uses)"))
-    entries = _most_frequent(counts, max_features // (len(LEVELS) * max(len(sizes), 1))).toArrow()
+    if (features := counts.count()) > MAX_MODEL_FEATURES:
+        raise DataCheckError(
+            f"The sample has {features} features, but a model can hold only {MAX_MODEL_FEATURES}."
+            " Lower the sample size."
+        )
+    entries = _with_gains(counts).toArrow()
     learned, numbers = np.unique(entries["language"].to_numpy(), return_inverse=True)
     entries = entries.drop_columns("language").append_column("language", pa.array(numbers))
     levels = {level: _Level(entries.filter(pc.equal(entries["level"], level))) for level in LEVELS}
@@ -139,7 +145,8 @@ def with_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     A text that is null or has no letter is ``und`` with score 0, as is every text if the model
     knows no language. Ties go to the language that sorts first. Rows are judged one by one, so
-    repeated rows stay repeated and an empty table stays empty.
+    repeated rows stay repeated and an empty table stays empty. Columns named like the two results
+    are replaced; all others stay.
     """
     require_columns(docs, ["text"], "the documents")
     shared = docs.sparkSession.sparkContext.broadcast(model)
@@ -163,24 +170,11 @@ def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.
     return unpack(judged.where(f"lang_pred != '{UNDETERMINED}' AND score >= {min_score}"), "doc")
 
 
-def _most_frequent(counts: DataFrame, limit: int) -> DataFrame:
-    """At most ``limit`` features per language and level, with their log frequency as ``gain``.
-
-    The bar is found in a histogram of the counts, so that no task sorts a whole vocabulary.
-    """
+def _with_gains(counts: DataFrame) -> DataFrame:
+    """Each feature's log frequency above the unseen, within its language and level."""
     keys = ["language", "level"]
-    # A few bits of the feature's hash break up the large ties among rare features.
-    graded = derive(counts, grade="uses * 16 + (feature & 15)")
-    grades = aggregate(graded, [*keys, "grade"], features="count(*)", uses="sum(uses)")
-    rank = "sum(features) OVER (PARTITION BY language, level ORDER BY grade DESC)"
-    bars = aggregate(
-        derive(grades, rank=rank),
-        keys,
-        bar=f"min(if(rank <= {limit}, grade, NULL))",
-        total="sum(uses)",
-    )
-    chosen = graded.join(F.broadcast(bars), keys).where("grade >= bar")
-    return project(chosen, *keys, "feature", gain=f"log1p(uses / total / {_UNSEEN})")
+    totalled = counts.join(F.broadcast(aggregate(counts, keys, total="sum(uses)")), keys)
+    return project(totalled, *keys, "feature", gain=f"log1p(uses / total / {_UNSEEN})")
 
 
 def _count_features(batches: Batches) -> Batches:

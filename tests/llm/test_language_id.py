@@ -5,6 +5,7 @@ import re
 import zlib
 from collections import Counter
 
+import numpy as np
 import pyarrow as pa
 import pytest
 
@@ -12,7 +13,7 @@ from forecourt.errors import DataCheckError
 from forecourt.llm import language_id, queries
 from forecourt.llm.language_id import LEVELS, fit_languages, keep_identified, with_language
 from forecourt.operators.frames import local_table
-from tests.llm.corpus import table_of, with_clashes
+from tests.llm.corpus import prose, table_of, with_clashes
 
 SCHEMA = "doc_id long, text string, lang string"
 # Made up for the tests.
@@ -107,5 +108,18 @@ def test_held_out_documents_are_identified_and_never_learned_from(spark, data_di
 
 def test_a_small_model_from_a_small_sample_is_still_accurate(spark, data_dir):
     docs = queries.documents(spark, data_dir)
-    predicted = with_language(docs, fit_languages(docs, sample_size=10, max_features=2_400))
+    predicted = with_language(docs, fit_languages(docs, sample_size=10))
     assert predicted.where("lang_pred = lang").count() >= 0.97 * docs.count()
+
+
+def test_every_word_of_the_sample_is_learned_or_the_fit_is_refused(spark, monkeypatch):
+    text = prose(1, 120_000)
+    docs = local_table(spark, SCHEMA, [(1, text, "en"), *((2, "x", lang) for lang in "abc")])
+    words = np.array(text.split(), object)
+    whole_words = fit_languages(docs).levels[language_id.WHOLE_WORD]
+    known, _ = whole_words.mean_gains(language_id._features(words, language_id.WHOLE_WORD), 4)
+    assert known.all()
+
+    monkeypatch.setattr(language_id, "MAX_MODEL_FEATURES", 10)
+    with pytest.raises(DataCheckError, match="Lower the sample size"):
+        fit_languages(docs.where("doc_id = 2"))
