@@ -1,6 +1,6 @@
 """Judging pages by their URLs: explicit rules first, then a tree of path templates per host.
 
-The tree is grown from the top, one path segment at a time. Numbers and long hexadecimal ids are
+The tree is grown from the top, fork by fork and to any depth. Numbers and long hexadecimal ids are
 wildcards from the start. Among the branches below a template, those that are rare, or whose labels
 do not differ significantly from their siblings', merge into ``*``. The others merge with siblings
 of about the same purity, as ``/ads|…``, or keep their names. What lies below merged branches is
@@ -11,6 +11,7 @@ Everything is Spark SQL on counts per distinct path shape; no task holds a whole
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 from string import ascii_lowercase, ascii_uppercase
 from typing import NamedTuple
 
@@ -25,6 +26,7 @@ ALLOW, BLOCK = "allow", "block"
 _HOST_AND_PATH = "'://([^/?#]*)([^?#]*)'"
 _COUNTS = {name: f"sum({name})" for name in ("pages", "labelled", "good")}
 _NODE = ["host", "template"]
+_FORK = [*_NODE, "level"]
 
 
 class UrlRule(NamedTuple):
@@ -40,7 +42,8 @@ class TemplateTree:
     """How templates are formed and judged.
 
     Attributes:
-        depth: The number of levels; all further segments of a path are the one wildcard ``**``.
+        max_wildcards: Where no branch stands out any more, paths that go on for more than so many
+            segments share the one ending ``**``.
         min_pages: A segment that fewer pages have below the same template is a variable.
         min_z: A branch stands out if its share of good labels is this many standard errors from
             that of its siblings.
@@ -50,7 +53,7 @@ class TemplateTree:
         min_purity: Templates with a lower smoothed share are blocked.
     """
 
-    depth: int = 6
+    max_wildcards: int = 6
     min_pages: int = 5
     min_z: float = 2.5
     purity_steps: int = 5
@@ -70,7 +73,7 @@ def judge_urls(
     A URL that is null or lacks ``://`` has an empty host and path, and is judged with the others of
     that kind. Paths may be of any length. Of equally long rules the first listed wins. Repeated
     rows are counted and returned as often as they occur, a host without labels has the prior
-    purity, and an empty table gives no rows.
+    purity, other columns are ignored, and an empty table gives no rows.
 
     Args:
         pages: ``page_id``, ``url`` and ``is_good``, which is null for a page without a label.
@@ -81,7 +84,7 @@ def judge_urls(
     """
     require_columns(pages, ["page_id", "url", "is_good"], "the pages")
     parsed = project(pages, "page_id", "is_good", host=url_host("url"), path=url_path("url"))
-    parsed = store(derive(parsed, shape=_shape("path", tree.depth)))
+    parsed = store(derive(parsed, shape=_shape("path")))
     shapes = aggregate(
         parsed,
         ["host", "shape"],
@@ -126,49 +129,58 @@ def _longest_fit(rules: Sequence[UrlRule]) -> str:
     return f"CASE {' '.join(cases)} END"
 
 
-def _shape(path: str, depth: int) -> str:
+def _shape(path: str) -> str:
     """The path's segments, joined by slashes, with ids and numbers as wildcards."""
     masked = f"regexp_replace({path}, '[0-9a-fA-F-]{{16,}}', '{{id}}')"
     masked = f"regexp_replace({masked}, '[0-9]+', '{{n}}')"
-    segments = f"slice(regexp_extract_all({masked}, '[^/]+', 0), 1, {depth + 1})"
-    shown = f"transform({segments}, (name, level) -> if(level < {depth}, name, '**'))"
-    return f"array_join({shown}, '/')"
+    return f"array_join(regexp_extract_all({masked}, '[^/]+', 0), '/')"
 
 
 def _with_templates(shapes: DataFrame, tree: TemplateTree) -> DataFrame:
-    """Add the ``template`` that each shape ends up under."""
-    segments = "regexp_extract_all(shape, '[^/]+', 0)"
-    shapes = store(derive(shapes, segments=segments, template="''"))
-    deepest = project(shapes, deepest="coalesce(max(size(segments)), 0)").first().deepest
-    for level in range(min(deepest, tree.depth)):
-        stepping = derive(shapes, segment=f"get(segments, {level})")
-        names = _outstanding_branches(stepping.where("segment IS NOT NULL"), tree)
-        longer = "if(segment IS NULL, template, concat(template, '/', coalesce(name, '*')))"
-        named = attach(stepping, names, [*_NODE, "segment"])
-        shapes = store(derive(named, template=longer).drop("segment", "name"))
-    ending = f"CASE WHEN shape = '' THEN '/' WHEN size(segments) > {tree.depth} THEN '/**' END"
-    return derive(shapes, template=f"concat_ws('', template, {ending})").drop("segments")
+    """Add the ``template`` that each shape ends up under.
+
+    A round tries all the levels below every template at once, and forks at the first where a branch
+    stands out. So rounds are as many as the forks along one path, however long the paths are.
+    """
+    rest = "regexp_extract_all(shape, '[^/]+', 0)"
+    growing, finished = store(derive(shapes, rest=rest, template="''")), []
+    while not (names := _outstanding_branches(growing, tree)).isEmpty():
+        placed = store(attach(growing, store(aggregate(names, _NODE, level="min(level)")), _NODE))
+        stepping = derive(placed, segment="get(rest, level)")
+        finished.append(stepping.where("segment IS NULL").select(growing.columns))
+        stepped = derive(
+            attach(stepping.where("segment IS NOT NULL"), names, [*_FORK, "segment"]),
+            template="concat(template, repeat('/*', level), '/', coalesce(name, '*'))",
+            rest="slice(rest, level + 2, size(rest))",
+        )
+        growing = store(stepped.select(growing.columns))
+
+    wildcards = f"repeat('/*', least(size(rest), {tree.max_wildcards}))"
+    ending = f"CASE WHEN shape = '' THEN '/' WHEN size(rest) > {tree.max_wildcards} THEN '/**' END"
+    template = f"concat_ws('', template, {wildcards}, {ending})"
+    return derive(reduce(DataFrame.union, finished, growing), template=template).drop("rest")
 
 
 def _outstanding_branches(shapes: DataFrame, tree: TemplateTree) -> DataFrame:
-    """The ``name`` of each ``segment`` that does not merge into its template's wildcard."""
-    branches = store(aggregate(shapes, [*_NODE, "segment"], **_COUNTS).where("labelled > 0"))
+    """The ``name`` of each ``segment`` that stands out if all levels before its own are merged."""
+    steps = project(shapes, *_NODE, *_COUNTS, "posexplode(rest) AS (level, segment)")
+    branches = store(aggregate(steps, [*_FORK, "segment"], **_COUNTS).where("labelled > 0"))
     parents = aggregate(
-        branches, _NODE, all_labelled="sum(labelled)", all_good="sum(good)", branches="count(*)"
+        branches, _FORK, all_labelled="sum(labelled)", all_good="sum(good)", branches="count(*)"
     )
     frequent = branches.where(f"pages >= {tree.min_pages}")
-    compared = attach(frequent, store(parents.where("branches > 1")), _NODE, "branches")
+    compared = attach(frequent, store(parents.where("branches > 1")), _FORK, "branches")
 
     # The two-proportion z-test of a branch against its siblings, squared and without division.
     share = "(all_good / all_labelled)"
     variance = f"{share} * (1 - {share}) * labelled * (1 - labelled / all_labelled)"
     differs = f"pow(good - labelled * {share}, 2) > {literal(tree.min_z**2)} * {variance}"
     step = f"round(good / labelled * {tree.purity_steps})"
-    outstanding = store(project(compared.where(differs), *_NODE, "segment", step=step))
+    outstanding = store(project(compared.where(differs), *_FORK, "segment", step=step))
 
     name = "concat(min(segment), if(count(*) > 1, '|…', ''))"
-    merged = store(aggregate(outstanding, [*_NODE, "step"], name=name, members="count(*)"))
-    return attach(outstanding, merged, [*_NODE, "step"], "members").drop("step")
+    merged = store(aggregate(outstanding, [*_FORK, "step"], name=name, members="count(*)"))
+    return store(attach(outstanding, merged, [*_FORK, "step"], "members").drop("step"))
 
 
 def _with_purity(shapes: DataFrame, tree: TemplateTree) -> DataFrame:

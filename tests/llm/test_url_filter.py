@@ -1,9 +1,13 @@
 """URL rules and the tree of path templates. All addresses here are made up."""
 
+import math
+import random
+from collections import defaultdict
+
 import pytest
 
 from forecourt.llm import queries
-from forecourt.llm.url_filter import TemplateTree, judge_urls
+from forecourt.llm.url_filter import TemplateTree, UrlRule, judge_urls
 from forecourt.operators.frames import local_table, project
 from forecourt.sources.tables import load_table
 from tests.compare import assert_same_rows
@@ -29,7 +33,7 @@ def test_hosts_paths_and_the_longest_rule(spark):
     }
     rows = [(number, url, None) for number, url in enumerate(cases)]
     pages = with_clashes(local_table(spark, SCHEMA, [*rows, rows[-1]]))
-    found = sorted(judge_urls(pages, queries.URL_RULES, TemplateTree(depth=1)).collect())
+    found = sorted(judge_urls(pages, queries.URL_RULES, TemplateTree(max_wildcards=1)).collect())
     assert [row[1:4] for row in found] == [*cases.values(), ("", "", None)]
     assert [row.page_id for row in found if row.verdict == "block"] == [1, 6]
     assert (found[8].template, found[9].template, found[9].purity) == ("/*/**", "/", 0.8)
@@ -68,3 +72,54 @@ def test_the_query_applies_the_rules_as_defined(spark, data_dir):
     assert_same_rows(ruled, defined_result("url_rule_matches", pages=pages))
     assert judged.select("purity").distinct().count() > 5
     assert "Python" not in plan_of(judged)
+
+
+def plain_templates(pages: list[tuple], level: int = 0, stem: str = "", start: int = 0) -> dict:
+    """The template of each (id, segments, label) of one host, grown one segment at a time."""
+    tree, found, branches = TemplateTree(), {}, defaultdict(list)
+    for page in pages:
+        if len(page[1]) > level:
+            branches[page[1][level]].append(page)
+        else:
+            ending = ["*"] * tree.max_wildcards + ["**"]
+            found[page[0]] = "/".join([stem, *ending[: level - start]]) or "/"
+
+    labels = {name: [p[2] for p in own if p[2] is not None] for name, own in branches.items()}
+    everyone, steps = sum(labels.values(), []), defaultdict(list)
+    for name, own in labels.items():
+        step = None
+        if len(branches[name]) >= tree.min_pages and 0 < len(own) < len(everyone):
+            share, others = sum(everyone) / len(everyone), len(everyone) - len(own)
+            error = math.sqrt(share * (1 - share) * (1 / len(own) + 1 / others))
+            if abs(sum(own) / len(own) - (sum(everyone) - sum(own)) / others) > tree.min_z * error:
+                step = math.floor(sum(own) / len(own) * tree.purity_steps + 0.5)
+        steps[step].append(name)
+    for step, names in steps.items():
+        shown = "*" if step is None else min(names) + "|…" * (len(names) > 1)
+        longer = "/".join([stem, *"*" * (level - start), shown]), level + 1
+        place = (stem, start) if list(steps) == [None] else longer
+        found |= plain_templates([p for n in names for p in branches[n]], level + 1, *place)
+    return found
+
+
+def test_the_tree_equals_one_grown_in_plain_python_and_sees_any_depth(spark):
+    draw, pages = random.Random(1), []
+    for number in range(900):
+        segments = draw.choices(["p", "q", "r"], k=draw.randint(0, 9))
+        odds = 0.9 - 0.5 * (segments[1:2] == ["q"]) - 0.35 * (segments[7:8] == ["r"])
+        pages.append((number, segments, draw.choice([draw.random() < odds] * 4 + [None])))
+    rows = [(n, "http://a.org/" + "/".join(segments), label) for n, segments, label in pages]
+    for depth in (7, 10, 300):
+        stem = f"http://deep{depth}.org" + "/x" * (depth - 1)
+        rows += [(-1, f"{stem}/spam/", False), (-2, f"{stem}/news/", True)] * 100
+
+    found = judge_urls(local_table(spark, SCHEMA, rows)).collect()
+    assert {row.page_id: row.template for row in found if row.page_id >= 0} == plain_templates(pages)
+    assert {(row[0], row.verdict) for row in found if row[0] < 0} == {(-1, "block"), (-2, "allow")}
+
+
+def test_of_equally_long_rules_the_first_listed_wins(spark):
+    rules = [UrlRule("block", "a.org", "/"), UrlRule("allow", "org", "/x/")]
+    pages = local_table(spark, SCHEMA, [(1, "http://a.org/x/", None)])
+    verdicts = [judge_urls(pages, order).first().verdict for order in (rules, rules[::-1])]
+    assert verdicts == ["block", "allow"]
