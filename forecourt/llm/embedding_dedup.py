@@ -50,7 +50,7 @@ def link_embeddings(
     An ``embedding`` that is null, empty or zero, or has a null or non-finite component, links with
     nothing, and neither do two of different lengths. Every row is a vector, so repeated rows link
     with each other and get the same answer. A null ``vec_id`` names a component only if no other id
-    is in it. An empty table gives no rows.
+    is in it. Other columns are ignored, and an empty table gives no rows.
 
     Args:
         width: The dimensions of a subspace. Narrow ones prune better by their grids, and wide ones
@@ -119,8 +119,10 @@ def _points(rows: DataFrame, geometry: partial[Subspaces]) -> DataFrame:
             for size, alike in _by_length(batch):
                 spaces = geometry(size)
                 step = max(_STAYS_PER_SLICE // len(spaces) >> halvings, 1)
+                # A length too rare to be scouted has no cliques.
+                own_centres = centres.get(size, np.empty((0, size)))
                 for start in range(0, len(alike), step):
-                    yield _placed(alike[start : start + step], spaces, halvings, centres[size])
+                    yield _placed(alike[start : start + step], spaces, halvings, own_centres)
 
     schema = (
         f"{numbered.schema.toDDL()}, code array<smallint>,"

@@ -74,3 +74,15 @@ def test_odd_vectors(spark):
         *((20, 3, 20, True), (21, 3, 20, False), (21, 3, 20, False), (None, 3, 20, False)),
         *((vec_id, 0, vec_id, True) for vec_id, _ in rows[4:]),
     ]
+
+
+def test_rare_lengths_in_a_large_table_and_a_cosine_of_exactly_the_threshold(spark):
+    common = np.random.default_rng(1).normal(size=(10_000, 16))
+    rare = [[1.0] * 48, [1.1] + [1.0] * 47, [2.0] * 3, *([1.0] * size for size in range(20, 26))]
+    # Both norms and the product are exact: the cosine is 9 / (1 * 10).
+    rare += [[1.0, 0.0, 0.0, 0.0], [9.0, 3.0, 3.0, 1.0]]
+    found = link_embeddings(local_table(spark, SCHEMA, enumerate([*common.tolist(), *rare])))
+
+    units = common / np.linalg.norm(common, axis=1, keepdims=True)
+    links = np.concatenate([(part @ units.T >= 0.9).sum(1) - 1 for part in np.split(units, 20)])
+    assert [row.n_links for row in sorted(found.collect())] == [*links, 1, 1, *[0] * 7, 1, 1]
