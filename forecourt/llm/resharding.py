@@ -10,11 +10,13 @@ from collections.abc import Callable, Mapping, Sequence
 from fractions import Fraction
 from itertools import accumulate
 from typing import NamedTuple
+from urllib.parse import unquote
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from forecourt.errors import DataCheckError
 from forecourt.functions.sql import literals, struct
 from forecourt.llm.tables import attach, store, unpack
 from forecourt.llm.transport import cheapest_flow
@@ -26,6 +28,8 @@ from forecourt.sources.store import publish_table
 # A row weighs the bytes of its text and of a separator.
 SIZE = "bigint(coalesce(octet_length(text), 0) + 1)"
 
+_PLACE = ("file", "file_row")
+_OWN = "_own_"
 _UNASSIGNED = -1
 _ROWS_PER_BUCKET = 256
 
@@ -47,11 +51,15 @@ class Layout(NamedTuple):
 
 
 def located(table: DataFrame, shard: Column) -> DataFrame:
-    """Add ``shard``, ``file`` and ``file_row`` to a table that was read from Parquet files."""
+    """Add ``shard``, ``file`` and ``file_row`` to a table that was read from Parquet files.
+
+    An earlier ``shard`` is replaced. Columns of the other two names go by ``_own_file`` and
+    ``_own_file_row`` meanwhile, and are written to new files under their own names.
+    """
     origin = table.metadataColumn("_metadata")
-    return table.withColumns(
-        {"shard": shard.cast("int"), "file": origin["file_path"], "file_row": origin["row_index"]}
-    )
+    set_aside = {_OWN + name: table[name] for name in table.columns if name.lower() in _PLACE}
+    place = dict(zip(_PLACE, (origin["file_path"], origin["row_index"])))
+    return table.withColumns(set_aside | {"shard": shard.cast("int")} | place)
 
 
 def by_part_number(table: DataFrame, shards: int) -> Column:
@@ -104,11 +112,13 @@ def reshard(
     Rows are never cut: a block ends at the row boundary nearest to its planned end, so a very long
     text can leave its shard off by its own size. A null text weighs as an empty one, and rows whose
     shard is null all move. Ids play no part, repeated rows and equal texts are placed one by one,
-    and an empty table gives an empty layout.
+    and an empty table gives an empty layout. Files that stay are taken over as they are, so rows
+    that were filtered within a file are refused: store them first.
     """
     require_columns(rows, ["text", "shard", "file", "file_row"], "the located rows")
     rows = rows.withColumn("shard", F.coalesce("shard", F.lit(_UNASSIGNED)))
     weights = store(project(rows, "shard", "file", "file_row", size=SIZE))
+    _require_whole_files(weights, rows.inputFiles())
     sizes = dict(aggregate(weights, ["shard"], size="sum(size)").collect())
     transfers = plan_transfers(sizes, capacities, cost)
     blocks = _moving_blocks(weights, transfers)
@@ -137,9 +147,19 @@ def with_slots(rows: DataFrame, manifest: DataFrame) -> DataFrame:
     return unpack(found, "content", slot="first_slot + content.file_row")
 
 
-def _moving_blocks(weights: DataFrame, transfers: list[Transfer]) -> list[
-    tuple[int, str, int, int]
-]:
+def _require_whole_files(weights: DataFrame, uris: Sequence[str]) -> None:
+    paths = [files.escape(unquote(uri)) for uri in uris]
+    stored = weights.sparkSession.read.schema("text string").parquet(*paths)
+    given = project(weights, "file", balance="-1")
+    balances = given.union(project(stored, "_metadata.file_path", "1"))
+    tallies = aggregate(balances, ["file"], missing="sum(balance)", is_used="min(balance) < 0")
+    if partial := tallies.where("is_used AND missing != 0").first():
+        raise DataCheckError(f"Only whole files can be resharded; {partial.file} is filtered.")
+
+
+def _moving_blocks(
+    weights: DataFrame, transfers: list[Transfer]
+) -> list[tuple[int, str, int, int]]:
     """Source, first file, first row and target of each transfer that leaves its shard, in order."""
     offsets = accumulate((transfer.size for transfer in transfers), initial=0)
     moves = {at: move for at, move in zip(offsets, transfers) if move.source != move.target}
@@ -180,4 +200,5 @@ def _with_new_shards(rows: DataFrame, blocks: list[tuple[int, str, int, int]]) -
     begun = "filter(starts, block -> block.place <= place)"
     target = f"coalesce(try_element_at({begun}, -1).target, shard)"
     sent = unpack(keyed.join(F.broadcast(starts), "shard", "left"), "content", shard=target)
-    return sent.drop("file", "file_row")
+    set_aside = (name for name in sent.columns if name.lower().removeprefix(_OWN) in _PLACE)
+    return sent.drop(*_PLACE).withColumnsRenamed({n: n.removeprefix(_OWN) for n in set_aside})

@@ -3,12 +3,13 @@
 import random
 import zlib
 from collections import Counter
-from itertools import permutations
+from itertools import accumulate, permutations
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from forecourt.errors import DataCheckError
 from forecourt.llm import queries
 from forecourt.llm.resharding import Transfer, located, plan_transfers, reshard, with_slots
 from forecourt.llm.transport import cheapest_flow
@@ -87,3 +88,24 @@ def test_the_query_makes_sixteen_shards_of_equal_bytes(spark, data_dir):
     sizes = [row.size for row in rows]
     assert len(rows) == docs.count()
     assert loads_of(rows) == pytest.approx([sum(sizes) / 16] * 16, abs=max(sizes))
+
+
+def test_every_row_goes_where_its_middle_byte_does_and_keeps_its_own_columns(spark, tmp_path):
+    texts = [prose(n, 1 + n % 23) for n in range(300)]
+    texts[140:140] = [*ODD_TEXTS, prose(0, 1_500)]
+    rows = table_of(spark, enumerate(texts)).selectExpr("*", "'mine' AS file", "7 AS file_row")
+    rows.coalesce(1).write.parquet(str(tmp_path / "old one"))
+    stored = located(spark.read.parquet(str(tmp_path / "old one")), F.lit(0))
+    layout = reshard(stored, [1, 3, 2, 1], str(tmp_path / "new"))
+
+    sizes = list(map(size_of, texts))
+    cuts = [sum(sizes) * parts // 7 for parts in (1, 4, 6)]
+    middles = (end - size / 2 for end, size in zip(accumulate(sizes), sizes))
+    found = sorted(layout.rows.collect(), key=lambda row: row.doc_id)
+    assert [row.shard for row in found] == [sum(cut <= at for cut in cuts) for at in middles]
+    written = spark.read.parquet(*map(str, tmp_path.glob("new/files/v*")))
+    assert set(written.select("file", "file_row").collect()) == {("mine", 7)}
+
+    for condition in ("doc_id % 2 = 0", "doc_id < 100"):
+        with pytest.raises(DataCheckError, match="whole files"):
+            reshard(stored.where(condition), [1, 1], str(tmp_path / "refused"))
