@@ -3,6 +3,7 @@
 import numpy as np
 from pyspark.sql import DataFrame
 
+from forecourt.functions.sql import struct
 from forecourt.llm.shingles import Bags, character_shingles, scramble
 from forecourt.llm.similar_texts import Likeness, first_of_groups
 from forecourt.llm.tables import WORD, attach, document_key, store, unpack
@@ -54,7 +55,9 @@ def character_overlap(
 CHARACTER_OVERLAP = character_overlap()
 
 
-def drop_repeated_lines(docs: DataFrame, likeness: Likeness = CHARACTER_OVERLAP) -> DataFrame:
+def drop_repeated_lines(
+    docs: DataFrame, likeness: Likeness = CHARACTER_OVERLAP, max_overlap: float = 1.0
+) -> DataFrame:
     """Of each group of equal or similar lines keep the first, by ``doc_id`` and then by position.
 
     Lines end at a line feed and are compared whole and as written, however long. Those shorter than
@@ -62,8 +65,14 @@ def drop_repeated_lines(docs: DataFrame, likeness: Likeness = CHARACTER_OVERLAP)
     a text that loses every line becomes empty. A null id sorts last, and different texts under one
     id are ordered by a hash. Rows equal in id and text count as one document and come out alike.
 
+    Args:
+        max_overlap: A document is left out if the lines that it loses to one earlier document
+            are more than this share of the bytes of both. It was a near copy, and what is left
+            of it would be a scrap that no later comparison could recognise.
+
     Returns:
-        Every row, if there are any, with its new ``text`` and its number of ``removed_lines``.
+        Every other row with its new ``text`` and its number of ``removed_lines``, which replaces a
+        column of that name; all others stay.
     """
     require_columns(docs, ["doc_id", "text"], "the documents")
     rows = project(docs, doc="struct(*)", owner=document_key())
@@ -76,13 +85,33 @@ def drop_repeated_lines(docs: DataFrame, likeness: Likeness = CHARACTER_OVERLAP)
         "text": rf"if(removed IS NULL, doc.text, array_join({remainder}, '\n'))",
         "removed_lines": "coalesce(array_size(removed), 0)",
     }
-    return unpack(edited, "doc", **changes)
+    return unpack(edited.where(f"overlap IS NULL OR overlap <= {max_overlap}"), "doc", **changes)
 
 
 def _repeated_lines(docs: DataFrame, likeness: Likeness) -> DataFrame:
-    """For each document that has any, the numbers of its lines that are not first of their kind."""
-    owned = project(docs, "text", owner=document_key())
-    lines = owned.selectExpr("owner", f"posexplode({_LINES.format('text')}) AS (line, text)")
-    units = project(lines.where(f"text RLIKE {WORD}"), "text", place="struct(owner, line)")
-    repeats = first_of_groups(units, likeness).where("place != first_place").select("place.*")
-    return store(aggregate(repeats, ["owner"], removed="collect_set(line)"))
+    """For each document that has any, the lines that are not first of their kind.
+
+    They come as the ``removed`` line numbers, and the greatest ``overlap`` with another document.
+    """
+    owned = project(docs, "text", owner=document_key(), whole="octet_length(text)")
+    lines = project(owned, "owner", "whole", f"posexplode({_LINES.format('text')}) AS (line, text)")
+    place = struct("owner", "line", "whole", size="octet_length(text)")
+    units = project(lines.where(f"text RLIKE {WORD}"), "text", place=place)
+    repeats = project(
+        first_of_groups(units, likeness).where("place != first_place"),
+        "place.*",
+        donor="first_place.owner",
+        larger="greatest(place.whole, first_place.whole)",
+    )
+    losses = aggregate(
+        repeats, ["owner", "donor", "larger"], lost="collect_set(struct(line, size))"
+    )
+    shared = "aggregate(lost.size, 0L, (total, size) -> total + size)"
+    return store(
+        aggregate(
+            losses,
+            ["owner"],
+            removed="flatten(collect_list(lost.line))",
+            overlap=f"max(if(donor = owner, 0, {shared} / larger))",
+        )
+    )
