@@ -27,9 +27,13 @@ def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove repeated lines, drop the documents that have no word left, and update ``n_chars``."""
+    """Remove repeated lines and update ``n_chars``.
+
+    Documents go if they have no word left, or if two thirds of them and of one earlier document are
+    the same lines: the next stage could no longer tell that the rest is a scrap of a near copy.
+    """
     other_columns = F.struct("*").withField("text", F.lit("")).alias("doc")
-    edited = drop_repeated_lines(docs.select("doc_id", "text", other_columns))
+    edited = drop_repeated_lines(docs.select("doc_id", "text", other_columns), max_overlap=2 / 3)
     changes = {"text": "text"}
     if "n_chars" in docs.columns:
         changes["n_chars"] = "bigint(length(text))"
