@@ -74,7 +74,7 @@ def plan_mix(docs: DataFrame, recipe: Recipe) -> DataFrame:
     Null is a source like any other. A null or empty text has size 0 and is never taken. Only the
     document at which a source's quota ends is taken in part, however long the texts are. Repeated
     rows are separate documents, equal quotients favour the earlier source, and an empty table gives
-    no rows. The result depends on the rows and the seed alone.
+    no rows. The result depends on the rows and the seed alone; other columns are ignored.
 
     Returns:
         Per row ``doc_id``, its ``size`` in words, its source's ``source_size`` and ``target``,

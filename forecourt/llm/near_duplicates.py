@@ -36,6 +36,7 @@ def group_near_duplicates(docs: DataFrame, likeness: Likeness = FIVE_WORD_OVERLA
     shingle matches only texts of the same words, so all empty texts form one group; a null text is
     a group of its own. Texts of any length are compared whole. A null id sorts after all others.
     Rows that are equal in id and text get the same answer, and an empty table gives no rows.
+    Other columns are ignored, whatever their names.
 
     Returns:
         Per row its ``doc_id``, the ``group_id``, which is the lowest id in its group, and ``kept``:

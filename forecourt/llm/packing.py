@@ -36,6 +36,7 @@ def cut_into_pieces(
 
     All pieces of a long text but the first are full. A null or empty text is the separator alone.
     Every row is a document, even if its id is null or repeated; an empty table has no pieces.
+    Other columns are ignored, whatever their names.
 
     Returns:
         ``doc_id``, ``piece`` (from 0), ``start`` (the document's ids before it), ``length``, and

@@ -58,7 +58,8 @@ def with_quality(
 
     A null text is measured as an empty one: all zeros. Rows are judged one by one without any
     shuffle, so repeated rows stay repeated and an empty table stays empty. Time grows with a text's
-    length as sorting its words does. A value exactly on a limit passes.
+    length as sorting its words does. A value exactly on a limit passes. Columns named like a result
+    are replaced; all others stay.
 
     The measures are ``n_words``; ``word_chars``, the code points in them; ``n_symbols``, the
     characters among ``#*$%&|<>``; ``n_repeat_words``, the words in runs of three that occur more

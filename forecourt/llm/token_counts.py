@@ -57,7 +57,8 @@ def with_token_counts(docs: DataFrame, tokenizer: str, table_entries: int = 2**1
 
     No begin or end tokens are added, and special strings inside a text count as the tokenizer
     counts them by default. Null and empty texts have no tokens. Rows are counted one by one, so
-    repeated rows stay repeated and an empty table stays empty.
+    repeated rows stay repeated and an empty table stays empty. A column named like the result is
+    replaced; all others stay.
 
     Args:
         tokenizer: The path of a ``tokenizers`` JSON file.

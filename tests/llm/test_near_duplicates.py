@@ -143,3 +143,9 @@ def test_union_find_joins_long_chains_and_stars_that_no_task_holds(spark, monkey
     assert len(labels) == len({row.node for row in labels}) == 1_101
     assert len({(row.node // 300, row.component) for row in labels}) == 4
     assert len({row.component for row in labels}) == 4
+
+
+def test_null_texts_are_groups_of_their_own_and_blank_ones_are_one_group(spark):
+    docs = table_of(spark, [(1, None), (2, None), (3, ""), (4, " \n")])
+    found = sorted(group_near_duplicates(docs).collect())
+    assert found == [(1, 1, True), (2, 2, True), (3, 3, True), (4, 3, False)]

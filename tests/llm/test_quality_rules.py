@@ -1,9 +1,12 @@
 """The compiled quality rules."""
 
+import re
+from collections import Counter
+
 import pytest
 
 from forecourt.llm import queries
-from forecourt.llm.quality_rules import Rule, with_quality
+from forecourt.llm.quality_rules import RULES, STOP_WORDS, Rule, with_quality
 from forecourt.sources.tables import load_table
 from tests.compare import assert_same_rows
 from tests.llm.corpus import ODD_TEXTS, defined_result, plan_of, prose, table_of, with_clashes
@@ -73,3 +76,36 @@ def test_own_rules(spark):
     ]
     with pytest.raises(ValueError, match="n_pages"):
         with_quality(docs, [Rule("thin", "n_pages", least=2)])
+
+
+def plain_quality(text: str) -> dict:
+    word = re.compile(r"[^\x20\x09-\x0D]+")
+    words, lines = word.findall(text), list(filter(word.search, text.split("\n")))
+    runs = list(zip(words, words[1:], words[2:]))
+    seen, stop_words = Counter(runs), {*STOP_WORDS, *map(str.capitalize, STOP_WORDS)}
+    repeated = {at + step for at, run in enumerate(runs) if seen[run] > 1 for step in range(3)}
+    found = {
+        "n_words": len(words),
+        "word_chars": sum(map(len, words)),
+        "n_symbols": sum(map(text.count, "#*$%&|<>")),
+        "n_dup_lines": len(lines) - len(set(lines)),
+        "n_repeat_words": len(repeated),
+        "n_stop_words": sum(word in stop_words for word in words),
+        "n_lines": len(lines),
+        "n_bullet_lines": sum(line.lstrip(" ")[0] in "-*•" for line in lines),
+        "n_ellipsis_lines": sum(line.rstrip().endswith(("...", "…")) for line in lines),
+    }
+
+    def is_broken(rule: Rule) -> bool:
+        value = found[rule.measure] / (found.get(rule.per, 1) or float("nan"))
+        return value < (rule.least or 0) or value > (rule.most or float("inf"))
+
+    broken = [rule.name for rule in RULES if is_broken(rule)]
+    return found | {"broken_rules": broken, "kept": not broken}
+
+
+def test_measures_and_verdicts_equal_those_of_plain_python(spark, tiny_dir):
+    odd = table_of(spark, enumerate(ODD_TEXTS)).select("text")
+    texts = load_table(spark, tiny_dir, "documents").select("text").union(odd)
+    for row in with_quality(texts).toArrow().to_pylist():
+        assert plain_quality(row.pop("text") or "") == row
