@@ -76,7 +76,7 @@ def drop_repeated_lines(
     """
     require_columns(docs, ["doc_id", "text"], "the documents")
     rows = project(docs, doc="struct(*)", owner=document_key())
-    edited = attach(rows, _repeated_lines(docs, likeness), ["owner"])
+    edited = attach(rows, _repeated_lines(docs, likeness), ["owner"], sieve=True)
 
     lines = _LINES.format("doc.text")
     staying = "array_except(sequence(0, size(lines) - 1), removed)"

@@ -62,7 +62,7 @@ def drop_near_duplicates(docs: DataFrame, likeness: Likeness = FIVE_WORD_OVERLAP
     exceptions = store(verdicts.where("NOT leads OR copies > 1"))
 
     rows = project(docs, doc="struct(*)", place=document_key())
-    judged = attach(rows, exceptions, ["place"], demand="copies")
+    judged = attach(rows, exceptions, ["place"], demand="copies", sieve=True)
     survivors = judged.where("leads IS NULL")
     if not exceptions.where("leads").isEmpty():
         survivors = survivors.union(judged.where("leads").dropDuplicates(["place"]))

@@ -143,7 +143,7 @@ def _pools(sketches: DataFrame) -> DataFrame:
 def _candidates(marked: DataFrame, pools: DataFrame) -> DataFrame:
     """One numbered ``node`` for each distinct text in a pool, with its ``load`` on a block."""
     wanted = project(pools, "digest", "entries", wanted="true")
-    found = attach(marked.drop("place"), wanted, ["digest"], demand="entries").where("wanted")
+    found = attach(marked.drop("place"), wanted, ["digest"], "entries", sieve=True).where("wanted")
     return store(
         project(
             found.dropDuplicates(["digest"]).join(pools, "digest"),

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StringType, StructType
 
 from forecourt.functions.sql import quoted, struct
-from forecourt.operators.frames import project
-from forecourt.operators.lookups import lookup
+from forecourt.operators import lookups
+from forecourt.operators.frames import aggregate, derive, project
 from forecourt.operators.ranks import running_totals
 from forecourt.session import default_settings
 from forecourt.sources.scratch import materialize
@@ -19,6 +19,9 @@ WORD = r"r'[^\x20\x09-\x0D]+'"
 
 # Memory that a broadcast entry takes besides its values.
 _SLOT_BYTES = 48
+# A Bloom filter has a 64-bit word for so many keys. With the most words, it only lets more through.
+_KEYS_PER_WORD = 6
+_MAX_FILTER_WORDS = 2**22
 
 
 def store(rows: DataFrame) -> DataFrame:
@@ -29,17 +32,29 @@ def store(rows: DataFrame) -> DataFrame:
 
 
 def attach(
-    rows: DataFrame, table: DataFrame, on: Sequence[str], demand: str | None = None
+    rows: DataFrame,
+    table: DataFrame,
+    on: Sequence[str],
+    demand: str | None = None,
+    sieve: bool = False,
 ) -> DataFrame:
     """Left-join the other columns of a table that has at most one row per key.
 
     The table is measured first, so it should be a stored one. It is broadcast if it is small, and
     otherwise joined with its hot keys split off; see :func:`forecourt.operators.lookups.lookup`.
+
+    Args:
+        sieve: For wide rows of which many have no entry. A Bloom filter of the table's keys lets
+            those bypass the shuffle, at the price of a second scan if they are wanted too.
     """
     entry = " + ".join(_bytes(quoted(field.name), field.dataType) for field in table.schema)
     size = project(table, size=f"coalesce(sum({_SLOT_BYTES} + {entry}), 0)").first().size
     take = [name for name in table.columns if name not in (*on, demand)]
-    return lookup(rows, table, on, take, demand, table_bytes=size)
+    if not sieve or size <= lookups.BROADCAST_BYTES:
+        return lookups.lookup(rows, table, on, take, demand, table_bytes=size)
+    likely, unmatched = _sieved(rows, table, on)
+    joined = lookups.lookup(likely, table, on, take, demand)
+    return joined.unionByName(unmatched, allowMissingColumns=True)
 
 
 def fingerprint(value: str) -> dict[str, str]:
@@ -87,6 +102,18 @@ def totals_in_drawn_order(rows: DataFrame, key: str, amount: str) -> DataFrame:
     return running_totals(rows, [key], "draw", bucket, [amount]).drop(f"{amount}_total")
 
 
+def _sieved(rows: DataFrame, table: DataFrame, on: Sequence[str]) -> list[DataFrame]:
+    """The rows whose key may be in the table, and those whose key certainly is not."""
+    words = min(table.count() // _KEYS_PER_WORD + 1, _MAX_FILTER_WORDS)
+    key = f"xxhash64({', '.join(on)})"
+    bits = (f"shiftleft(1L, int(shiftright({key}, {place}) & 63))" for place in (46, 52, 58))
+    probe = {"_word": f"pmod({key}, {words})", "_bits": " | ".join(bits)}
+    bloom = store(aggregate(project(table, **probe), ["_word"], _set_bits="bit_or(_bits)"))
+    probed = derive(rows, **probe).join(F.broadcast(bloom), "_word", "left")
+    passes = "(_set_bits & _bits) <=> _bits"
+    return [probed.where(test).drop(*probe, "_set_bits") for test in (passes, f"NOT {passes}")]
+
+
 def _bytes(value: str, kind: DataType) -> str:
     """An expression for the memory that a value takes in one of Spark's rows."""
     if isinstance(kind, StructType):
