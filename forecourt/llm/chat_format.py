@@ -107,7 +107,7 @@ def render(chats: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFra
 
 
 def read_back(chats: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
-    """Undo :func:`render`: add ``turns`` and ``loss_text`` from the formatted text and its spans."""
+    """Undo :func:`render`: add ``turns`` and ``loss_text`` from the text and its spans."""
     inputs = ["formatted", "loss_spans"]
     require_columns(chats, inputs, "the formatted chats")
     found = apply_to_values(chats.sparkSession, template.read, _READ_BACK, *inputs)

@@ -50,7 +50,7 @@ class _Level(NamedTuple):
 
 
 def with_periodic_runs(docs: DataFrame, rule: RunRule = RunRule()) -> DataFrame:
-    """Add each text's ``runs``, and the text ``collapsed`` to one period of each, without a shuffle.
+    """Add each text's ``runs``, and the text ``collapsed`` to one period of each.
 
     A run is a stretch of words, given by ``start`` (from 0), ``length`` and smallest ``period``,
     that no neighbouring word continues. Runs may overlap or lie within one another, and are listed
@@ -58,8 +58,9 @@ def with_periodic_runs(docs: DataFrame, rule: RunRule = RunRule()) -> DataFrame:
     its first period. Words are parted by ASCII white space and compared exactly.
 
     A null or blank text has no runs and collapses to ''. Texts of any length are searched whole,
-    for periods of any length. Every row is judged alone, so ids may be null or repeated, and an
-    empty table gives no rows. Columns named like the two results are replaced; all others stay.
+    for periods of any length. Every row is judged alone and without a shuffle, so ids may be null
+    or repeated, and an empty table gives no rows. Columns named like the two results are replaced;
+    all others stay.
     """
     require_columns(docs, ["text"], "the documents")
     found = apply_to_text(

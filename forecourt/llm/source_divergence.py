@@ -44,7 +44,7 @@ _TERM_BYTES = bytes(b if b > 127 or chr(b).isalpha() else ord(" ") for b in rang
 
 @dataclass(frozen=True)
 class AuditScope:
-    """A language keeps the terms in ``min_documents`` of its texts; a source lists ``top_terms``."""
+    """A language keeps the terms in ``min_documents`` texts; a source lists ``top_terms``."""
 
     min_documents: int = 3
     top_terms: int = 200

@@ -114,7 +114,7 @@ def test_the_tree_equals_one_grown_in_plain_python_and_sees_any_depth(spark):
         rows += [(-1, f"{stem}/spam/", False), (-2, f"{stem}/news/", True)] * 100
 
     found = judge_urls(local_table(spark, SCHEMA, rows)).collect()
-    assert {row.page_id: row.template for row in found if row.page_id >= 0} == plain_templates(pages)
+    assert {row[0]: row.template for row in found if row[0] >= 0} == plain_templates(pages)
     assert {(row[0], row.verdict) for row in found if row[0] < 0} == {(-1, "block"), (-2, "allow")}
 
 
