@@ -1,11 +1,14 @@
 """Reposts that share neither VIN nor photo: the same vehicle, at nearly the same mileage and price.
 
 The distinct ads of one kind of vehicle and one band of mileage form a line in posting order, which
-is cut into short blocks. An ad searches its own and the next lower band backwards, first in the
-nearest blocks and then in eight times as many, until it finds a match. Where ads crowd, matches are
-near, so few ads search far; and no line is ever sorted in one task or paired with itself.
+is cut into short blocks. An ad searches its own and the next lower band backwards. If the nearest
+blocks hold no match, it jumps: a tree over the blocks knows the ranges of mileage and price below
+each node, and names the latest block that could hold one. Only where those ranges keep misleading
+does an ad visit ever more blocks at a time. No line is sorted in one task or paired with itself.
 """
 
+from itertools import chain, count, repeat
+
 from pyspark.sql import DataFrame
 
 from forecourt.functions.numbers import id_bucket
@@ -21,10 +24,19 @@ MAX_EXTRA_MILES = 1_000
 BLOCK_ADS = 32
 
 _WIDENING = 8
+# A node of the tree has 2 ** _NODE_BITS children, and keeps ranges for so many steps of log price.
+_NODE_BITS = 3
+_PRICE_STEPS = 5
 _IS_LOOKALIKE = (
     f"other.id != ad.id AND ad.odometer - other.odometer BETWEEN 0 AND {MAX_EXTRA_MILES}"
     " AND 10 * abs(ad.price - other.price) <= other.price"
 )
+_NEAREST_PRICE = "least(greatest(ad.price, box.low_price), box.high_price)"
+_MAY_HOLD_LOOKALIKE = (
+    "(box.low_id != ad.id OR box.high_id != ad.id)"
+    f" AND ad.odometer >= box.low_odometer AND ad.odometer - box.high_odometer <= {MAX_EXTRA_MILES}"
+    f" AND 10 * abs(ad.price - {_NEAREST_PRICE}) <= {_NEAREST_PRICE}"
+)
 # An earlier posting of the very same ad ends a search too: it finds the same match, and is nearer.
 _IS_TWIN = "other.id = ad.id AND other.odometer = ad.odometer AND other.price = ad.price"
 
@@ -46,12 +58,19 @@ def lookalike_reposts(listings: DataFrame) -> DataFrame:
     last_block = f"(members_before - 1) DIV {BLOCK_ADS}"
     pending = project(numbered.where("members_before > 0"), "line", "ad", next_block=last_block)
 
-    found, reach = project(pending.limit(0), "ad", other="ad"), 2
-    while not pending.isEmpty():
+    (longest,) = project(blocks, "coalesce(max(block), 0)").first()
+    levels = longest.bit_length() // _NODE_BITS + 1
+    found, tree = project(pending.limit(0), "ad", other="ad"), None
+    # Unless it is misled, each jump takes a search at least one level down the tree.
+    for reach in chain([2], repeat(1, levels), (_WIDENING**turn for turn in count(1))):
         searched = materialize(_search(pending, blocks, reach))
         found = found.union(searched.where("other.id != ad.id").select("ad", "other"))
         further = derive(searched.where("other IS NULL"), next_block=f"next_block - {reach}")
-        pending, reach = further.where("next_block >= 0").drop("other"), reach * _WIDENING
+        further = further.where("next_block >= 0")
+        if further.isEmpty():
+            break
+        tree = tree or materialize(_tree(blocks, levels))
+        pending = materialize(_jump(further, tree, levels))
 
     latest_then_closest = struct(
         age="-unix_micros(other.posting_date)",
@@ -98,3 +117,42 @@ def _search(pending: DataFrame, blocks: DataFrame, reach: int) -> DataFrame:
     ends_search = f"other < ad AND ({_IS_LOOKALIKE} OR {_IS_TWIN})"
     last_match = f"max(array_max(filter(others, other -> {ends_search})))"
     return aggregate(met, ["line", "ad", "next_block"], other=last_match)
+
+
+def _tree(blocks: DataFrame, levels: int) -> DataFrame:
+    """For each ``parent`` of each ``level``, the ranges in its children, which at 0 are blocks."""
+    ads = derive(project(blocks, "line", "block", "inline(others)"), level=_each_level(levels))
+    ranges = {"last_block": "max(block)"}
+    for name in ("id", "odometer", "price"):
+        ranges |= {f"low_{name}": f"min({name})", f"high_{name}": f"max({name})"}
+    boxes = aggregate(
+        derive(ads, node=_node_of("block"), step=f"floor(ln(price) * {_PRICE_STEPS})"),
+        ["line", "level", "node", "step"],
+        **ranges,
+    )
+    return aggregate(
+        derive(boxes, parent=f"shiftright(node, {_NODE_BITS})"),
+        ["line", "level", "parent"],
+        boxes=f"collect_list({struct('node', *ranges)})",
+    )
+
+
+def _jump(pending: DataFrame, tree: DataFrame, levels: int) -> DataFrame:
+    """Move ``next_block`` back to the latest block that may hold a match; end searches without."""
+    climbs = project(pending, "line", "ad", "next_block", level=_each_level(levels))
+    own_node = _node_of("next_block")
+    climbs = derive(climbs, own_node=own_node, parent=f"shiftright({own_node}, {_NODE_BITS})")
+    met = lookup(climbs, tree, ["line", "level", "parent"], ["boxes"])
+    # The block itself and the earlier siblings of all nodes above it cover the line up to there.
+    is_earlier = "box.node < own_node + int(level = 0)"
+    hopeful = f"filter(boxes, box -> {is_earlier} AND {_MAY_HOLD_LOOKALIKE})"
+    targets = aggregate(met, ["line", "ad"], next_block=f"max(array_max({hopeful}.last_block))")
+    return targets.dropna(subset="next_block")
+
+
+def _each_level(levels: int) -> str:
+    return f"explode(sequence(0, {levels - 1}))"
+
+
+def _node_of(block: str) -> str:
+    return f"shiftright({block}, {_NODE_BITS} * level)"

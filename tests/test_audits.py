@@ -3,6 +3,7 @@
 import math
 from datetime import date
 
+import numpy as np
 import pytest
 from pytest import approx
 
@@ -159,3 +160,47 @@ def test_a_lookalike_is_found_behind_any_number_of_near_misses(spark):
     crowd = [ad(n, n, price=50_000.0) for n in range(1, 900)]
     found = rows_of(lookalikes.lookalike_reposts(clean(spark, [ad(0), *crowd, ad(900, 900)])))
     assert [row[:2] for row in found] == [*((n, n - 1) for n in range(2, 900)), (900, 0)]
+
+
+def latest_lookalikes(ads: list[dict]) -> list[tuple[int, int]]:
+    """By brute force, for ads of one vehicle whose ids are their places in time."""
+    miles, prices = (np.array([row[name] for row in ads]) for name in ("odometer", "price"))
+    pairs = []
+    for later in range(len(ads)):
+        more, earlier = miles[later] - miles[:later], prices[:later]
+        alike = (more >= 0) & (more <= 1_000) & (10 * abs(prices[later] - earlier) <= earlier)
+        pairs += [(later, match) for match in np.flatnonzero(alike)[-1:]]
+    return pairs
+
+
+@pytest.mark.parametrize(
+    "odometer",
+    [lambda n, total: (100.0, 1_900.0)[n % 2], lambda n, total: 999 * (1 - n / total)],
+    ids=["two bands", "falling"],
+)
+def test_four_times_the_ads_take_about_four_times_the_lookups(spark, monkeypatch, odometer):
+    lookups, lookup = [], lookalikes.lookup
+
+    def counting(rows, *arguments):
+        lookups[-1] += rows.count()
+        return lookup(rows, *arguments)
+
+    monkeypatch.setattr(lookalikes, "lookup", counting)
+    for total in (1_500, 6_000):
+        ads = [ad(n, n / 4, odometer=odometer(n, total)) for n in range(total)]
+        lookups.append(0)
+        found = rows_of(lookalikes.lookalike_reposts(clean(spark, ads)), "id", "previous_id")
+        assert found == latest_lookalikes(ads)
+    assert lookups[1] <= 5 * lookups[0]
+
+
+def test_far_lookalikes_are_found_where_ranges_mislead(spark, monkeypatch):
+    monkeypatch.setattr(lookalikes, "BLOCK_ADS", 4)
+    draw = np.random.default_rng(1)
+    miles, prices = draw.uniform(0, 3_000, 600), np.exp(draw.uniform(6.3, 12.4, 600))
+    # These ads are each too dear or too worn for the last one, but their ranges together are not.
+    miles = [500, *[100, 900] * 150, *(miles + 2_000), 500]
+    prices = [9_000, *[12_000, 10_000] * 150, *prices, 9_500]
+    ads = [ad(n, n, odometer=miles[n], price=prices[n]) for n in range(len(miles))]
+    found = rows_of(lookalikes.lookalike_reposts(clean(spark, ads)), "id", "previous_id")
+    assert found == latest_lookalikes(ads) and found[-1] == (len(ads) - 1, 0)
