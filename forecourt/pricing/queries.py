@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from forecourt.listings.features import MODEL_SOURCE_COLUMNS
 from forecourt.listings.splits import Splits
+from forecourt.operators.frames import derive
 from forecourt.plans import models
 from forecourt.plans.inputs import split_ads, stored_splits, valid_ads
 from forecourt.plans.preparation import read_splits
@@ -67,6 +68,12 @@ def ridge_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     return ridge.RidgeRegression().fit(_splits(spark, data_dir).train).coefficients()
 
 
+def ridge_model_selection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The calibration errors of ridge under each pooling and penalty; the best is saved."""
+    paths = stored_splits(spark, data_dir), scratch_path(spark, "ridge")
+    return derive(models.select_ridge(spark, *paths), alpha="int(alpha)")
+
+
 def baseline_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The test errors of the two medians and of ridge, with the best marked."""
     splits_path = stored_splits(spark, data_dir)

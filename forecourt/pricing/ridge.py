@@ -1,5 +1,8 @@
 """Ridge regression of log price on standardised numbers and one indicator per common category."""
 
+from collections.abc import Sequence
+from functools import partial
+from itertools import chain
 from typing import NamedTuple, Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -102,61 +105,45 @@ class RidgeRegression(PriceEstimator):
         self, penalty: float = PENALTY, min_category_rows: int = MIN_CATEGORY_ROWS
     ) -> None:
         super().__init__()
-        if penalty <= 0 or min_category_rows <= 0:
-            raise ValueError("The penalty and the minimum category frequency must be positive.")
+        _check_settings([min_category_rows], [penalty])
         self.penalty = penalty
         self.min_category_rows = min_category_rows
 
     def _fit(self, dataset: DataFrame) -> "RidgeModel":
-        require_columns(dataset, ("price", *MODEL_SOURCE_COLUMNS), "the training data")
-        dataset = tidied(dataset)
-        scaling, levels = run_together(
-            dataset.sparkSession,
-            lambda: numeric_scaling(dataset).drop("missing_rows").collect(),
-            lambda: materialize(self._numbered_levels(dataset)),
-        )
-        if not scaling:
-            raise DataCheckError("Ridge regression cannot be fitted on an empty table.")
+        return fit_grid(dataset, [self.min_category_rows], [self.penalty])[0].model
 
-        terms = sorted(NumericTerm(*row) for row in scaling)
-        numbers = {term.feature: term.standardised() for term in terms}
-        features = sorted(
-            aggregate(levels, ["feature"], width="max(slot) + 1", ads="sum(train_rows)").collect()
-        )
-        design = project(
-            _per_level(levels, "slot").attach(dataset, CATEGORICAL_INPUTS, "_slot_"),
-            label=f"log1p({TARGET})",
-            **numbers,
-            **{name: f"_slot_{name}" for name in CATEGORICAL_INPUTS},
-        )
-        widths = {row.feature: row.width for row in features}
-        weights = solve_ridge(design, list(numbers), widths, self.penalty)
-        weighted = lookup(levels, weights.indicators, ["feature", "slot"], ["weight"])
-        return RidgeModel(
-            intercept=weights.intercept,
-            terms=[term._replace(weight=weight) for term, weight in zip(terms, weights.numbers)],
-            levels=materialize(weighted.drop("slot")),
-            train_rows=features[0].ads,
-        )
 
-    def _numbered_levels(self, train: DataFrame) -> DataFrame:
-        """Number each feature's common values from 0; its rare values share the next ``slot``."""
-        counts = aggregate(
-            melt(train, CATEGORICAL_INPUTS),
-            ["feature", "value"],
-            train_rows="count(*)",
-            own=f"int(count(*) >= {self.min_category_rows})",
-        )
-        bucket = "pmod(xxhash64(value), 1024)"
-        counted = running_totals(counts, ["feature"], f"{bucket}, value", bucket, ["own"])
-        return project(
-            counted,
-            "feature",
-            "value",
-            "train_rows",
-            is_own="own = 1",
-            slot="if(own = 1, own_before, own_total)",
-        )
+class RidgeFit(NamedTuple):
+    """A fitted model with its settings, its size, and the penalised squared error it reached."""
+
+    min_category_rows: int
+    penalty: float
+    indicator_count: int
+    loss: float
+    model: "RidgeModel"
+
+
+def fit_grid(
+    train: DataFrame, frequencies: Sequence[int], penalties: Sequence[float]
+) -> list[RidgeFit]:
+    """Fit a model for each minimum category frequency and each penalty.
+
+    The ads are tidied and scaled once, and the fits of one frequency share all their scans.
+    """
+    _check_settings(frequencies, penalties)
+    require_columns(train, ("price", *MODEL_SOURCE_COLUMNS), "the training data")
+    spark, ads = train.sparkSession, project(train, "price", *MODEL_SOURCE_COLUMNS)
+    ads = materialize(tidied(ads))
+    scaling, *levels = run_together(
+        spark,
+        lambda: numeric_scaling(ads).drop("missing_rows").collect(),
+        *(partial(_numbered_levels, ads, min_rows) for min_rows in frequencies),
+    )
+    if not scaling:
+        raise DataCheckError("Ridge regression cannot be fitted on an empty table.")
+    terms = sorted(NumericTerm(*row) for row in scaling)
+    fits = (partial(_fit_each, ads, terms, penalties, *pair) for pair in zip(frequencies, levels))
+    return list(chain.from_iterable(run_together(spark, *fits)))
 
 
 class RidgeModel(PriceModel):
@@ -221,5 +208,55 @@ class RidgeModel(PriceModel):
         return derive(weighted, prediction=prediction).drop(*weights)
 
 
+def _check_settings(frequencies: Sequence[int], penalties: Sequence[float]) -> None:
+    if min(frequencies, default=0) <= 0 or min(penalties, default=0) <= 0:
+        raise ValueError("The penalty and the minimum category frequency must be positive.")
+
+
+def _numbered_levels(ads: DataFrame, min_rows: int) -> DataFrame:
+    """Number each feature's common values from 0; its rare values share the next ``slot``."""
+    counts = aggregate(
+        melt(ads, CATEGORICAL_INPUTS),
+        ["feature", "value"],
+        train_rows="count(*)",
+        own=f"int(count(*) >= {min_rows})",
+    )
+    bucket = "pmod(xxhash64(value), 1024)"
+    counted = running_totals(counts, ["feature"], f"{bucket}, value", bucket, ["own"])
+    slots = {"is_own": "own = 1", "slot": "if(own = 1, own_before, own_total)"}
+    return materialize(project(counted, "feature", "value", "train_rows", **slots))
+
+
+def _fit_each(
+    ads: DataFrame,
+    terms: Sequence[NumericTerm],
+    penalties: Sequence[float],
+    min_rows: int,
+    levels: DataFrame,
+) -> list[RidgeFit]:
+    numbers = {term.feature: term.standardised() for term in terms}
+    sizes = aggregate(levels, ["feature"], width="max(slot) + 1", ads="sum(train_rows)")
+    features = sorted(sizes.collect())
+    design = project(
+        _per_level(levels, "slot").attach(ads, CATEGORICAL_INPUTS, "_slot_"),
+        label=f"log1p({TARGET})",
+        **numbers,
+        **{name: f"_slot_{name}" for name in CATEGORICAL_INPUTS},
+    )
+    widths, fits = {row.feature: row.width for row in features}, []
+    solutions = solve_ridge(materialize(design), list(numbers), widths, penalties)
+    for penalty, weights in zip(penalties, solutions):
+        # Only a feature's shared slot is asked for by many values; the lookup splits it off.
+        weighted = lookup(levels, weights.indicators, ["feature", "slot"], ["weight"])
+        model = RidgeModel(
+            intercept=weights.intercept,
+            terms=[term._replace(weight=weight) for term, weight in zip(terms, weights.numbers)],
+            levels=materialize(weighted.drop("slot")),
+            train_rows=features[0].ads,
+        )
+        fits.append(RidgeFit(min_rows, penalty, sum(widths.values()), weights.loss, model))
+    return fits
+
+
 def _per_level(levels: DataFrame, column: str) -> SectionedTable:
     return SectionedTable(project(levels, section="feature", key="value", value=column))

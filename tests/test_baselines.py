@@ -1,5 +1,7 @@
 """The median baselines and ridge regression."""
 
+import tracemalloc
+
 import numpy as np
 import pandas as pd
 import pyarrow as pa
@@ -8,12 +10,15 @@ import pytest
 from forecourt.errors import DataCheckError, MissingColumnsError, MissingInputError, NotFittedError
 from forecourt.listings.cleaning import CATEGORIES, valid_listings
 from forecourt.plans import models
-from forecourt.pricing import least_squares, queries
+from forecourt.plans.inputs import stored_splits
+from forecourt.plans.preparation import read_splits
+from forecourt.pricing import least_squares, normal_equations, queries
 from forecourt.pricing.boosting import BoostedTrees, Booster
 from forecourt.pricing.medians import GlobalMedian, SegmentMedians
 from forecourt.pricing.priors import prior_prices
-from forecourt.pricing.ridge import NUMERIC_INPUTS, RidgeRegression
+from forecourt.pricing.ridge import NUMERIC_INPUTS, RidgeModel, RidgeRegression
 from forecourt.sources import store
+from forecourt.sources.scratch import materialize
 from tests.compare import assert_same_rows, defined_result
 from tests.made_up import ad, frame, split_by_hand
 from tests.scale import largest_partition_share
@@ -22,8 +27,10 @@ ESTIMATORS = [GlobalMedian(), SegmentMedians(), RidgeRegression(), BoostedTrees(
 each_estimator = pytest.mark.parametrize("estimator", ESTIMATORS, ids=lambda e: type(e).__name__)
 
 
-def dense_ridge(folder: str) -> tuple[dict[tuple, float], pd.DataFrame]:
-    """Ridge weights and priced test ads, from the normal equations of the full design matrix."""
+def dense_ridge(
+    folder: str, min_rows: int = 20, penalty: float = 10, priced: str = "test"
+) -> tuple[dict[tuple, float], pd.DataFrame, float]:
+    """Ridge weights, priced ads and loss, from the normal equations of the full design matrix."""
     ads = defined_result("split_listings", folder).to_pandas()
     is_train = ads.split == "train"
     columns = {("intercept", None, None): np.ones(len(ads))}
@@ -34,15 +41,17 @@ def dense_ridge(folder: str) -> tuple[dict[tuple, float], pd.DataFrame]:
     for name in CATEGORIES:
         values = ads[name].fillna("unknown")
         counts = values[is_train].value_counts()
-        columns |= {("category", name, v): values == v for v in counts.index[counts >= 20]}
-        if counts.min() < 20:
-            columns["infrequent", name, None] = values.isin(counts.index[counts < 20])
+        columns |= {("category", name, v): values == v for v in counts.index[counts >= min_rows]}
+        if counts.min() < min_rows:
+            columns["infrequent", name, None] = values.isin(counts.index[counts < min_rows])
 
     design = np.column_stack(list(columns.values()))
-    train, penalties = design[is_train], np.diag([0] + [10] * (len(columns) - 1))
+    train, penalties = design[is_train], np.diag([0] + [penalty] * (len(columns) - 1))
     weights = np.linalg.solve(train.T @ train + penalties, train.T @ np.log1p(ads.price[is_train]))
     ads["prediction"] = np.maximum(np.expm1(design @ weights), 500)
-    return dict(zip(columns, weights)), ads[ads.split == "test"]
+    loss = ((np.log1p(ads.price) - design @ weights)[is_train] ** 2).sum()
+    loss += weights @ penalties @ weights
+    return dict(zip(columns, weights)), ads[ads.split == priced], loss
 
 
 @each_estimator
@@ -111,20 +120,60 @@ def test_ridge_finds_the_weights_of_the_dense_solution(spark, data_dir):
     assert found == pytest.approx(dense_ridge(data_dir)[0], abs=1e-8)
 
 
-def test_ridge_stays_exact_with_thousands_of_indicators_beside_the_widest(spark):
-    draw, widths, rows = np.random.default_rng(1), {"a": 3_000, "b": 3_100}, 12_000
+@pytest.mark.parametrize("fetched_sums", [normal_equations.MAX_FETCHED_SUMS, 0])
+def test_ridge_stays_exact_with_very_many_indicators_beside_the_widest(
+    spark, monkeypatch, fetched_sums
+):
+    monkeypatch.setattr(normal_equations, "MAX_FETCHED_SUMS", fetched_sums)
+    draw, widths, rows = np.random.default_rng(1), {"a": 40_000, "b": 41_000}, 120_000
     a, b = (draw.permutation(rows) % width for width in widths.values())
     x, label = draw.normal(size=(2, rows))
-    design = spark.createDataFrame(pa.table({"a": a, "b": b, "x": x, "label": label}))
-    found = least_squares.solve_ridge(design, ["x"], widths, penalty=10)
-    of_a, of_b = np.split([row.weight for row in sorted(found.indicators.collect())], [widths["a"]])
-
-    # The objective is strictly convex, so only the solution has a gradient of zero.
-    errors = label - found.intercept - found.numbers[0] * x - of_a[a] - of_b[b]
-    pulls = np.r_[errors.sum(), errors @ x, np.bincount(a, errors), np.bincount(b, errors)]
-    np.testing.assert_allclose(pulls, 10 * np.r_[0, found.numbers, of_a, of_b], atol=1e-8)
-    with pytest.raises(DataCheckError, match="minimum category frequency"):
-        least_squares.solve_ridge(design, ["x"], {"a": 10**6, "b": 10**6}, penalty=10)
+    design = materialize(spark.createDataFrame(pa.table({"a": a, "b": b, "x": x, "label": label})))
+
+    tracemalloc.start()
+    solutions = least_squares.solve_ridge(design, ["x"], widths, penalties=[10, 100])
+    _, peak_bytes = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak_bytes < 200e6
+
+    for penalty, found in zip([10, 100], solutions):
+        weights = found.indicators.orderBy("feature", "slot").toArrow()["weight"].to_numpy()
+        of_a, of_b = np.split(weights, [widths["a"]])
+        # The objective is strictly convex, so only the solution has a gradient of zero.
+        errors = label - found.intercept - found.numbers[0] * x - of_a[a] - of_b[b]
+        pulls = np.r_[errors.sum(), errors @ x, np.bincount(a, errors), np.bincount(b, errors)]
+        penalised = np.r_[0, found.numbers, weights]
+        np.testing.assert_allclose(pulls, penalty * penalised, atol=1e-8)
+        assert found.loss == pytest.approx(errors @ errors + penalty * penalised @ penalised)
+
+
+def test_a_fit_that_does_not_converge_is_reported(spark, monkeypatch):
+    monkeypatch.setattr(normal_equations, "MAX_ITERATIONS", 1)
+    design = spark.range(50).selectExpr("id % 3 AS a", "id % 7 AS b", "sin(id) AS label")
+    with pytest.raises(DataCheckError, match="converge"):
+        least_squares.solve_ridge(design, [], {"a": 3, "b": 7}, penalties=[1])
+
+
+def test_ridge_selection_reports_what_dense_solutions_give(spark, tiny_dir, tmp_path):
+    splits_path = stored_splits(spark, tiny_dir)
+    with pytest.raises(ValueError, match="must be positive"):
+        models.select_ridge(spark, splits_path, str(tmp_path), penalties=[1, 0])
+    models.select_ridge(spark, splits_path, str(tmp_path))
+    rows = store.read_table(spark, str(tmp_path / "candidates")).collect()
+
+    assert {row[:2] for row in rows} == {(n, alpha) for n in (20, 1) for alpha in (1, 10, 100)}
+    for row in rows:
+        weights, ads, loss = dense_ridge(tiny_dir, *row[:2], priced="calibration")
+        errors = (ads.price - ads.prediction).abs()
+        figures = (errors.mean(), (errors**2).mean() ** 0.5, errors.median(), ads.prediction.max())
+        indicators = len(weights) - len(NUMERIC_INPUTS) - 1
+        assert row[2:-1] == pytest.approx((indicators, loss, len(ads), *figures))
+
+    (best,) = (row for row in rows if row.selected)
+    calibration = read_splits(spark, splits_path).calibration
+    reloaded = RidgeModel.load(spark, str(tmp_path)).transform(calibration)
+    (error,) = reloaded.selectExpr("avg(abs(price - prediction))").first()
+    assert min(row.mae for row in rows) == best.mae == pytest.approx(error)
 
 
 @pytest.mark.usefixtures("as_if_large", "fixed_partitions")
@@ -146,7 +195,7 @@ def test_the_baseline_evaluation_and_its_report(spark, data_dir, splits_path, tm
     metrics = models.evaluate_baselines(spark, splits_path, str(tmp_path)).collect()
 
     medians = defined_result("median_baselines", data_dir).to_pandas()
-    _, ridge = dense_ridge(data_dir)
+    _, ridge, _ = dense_ridge(data_dir)
     priced = {
         "global_median": (medians.price, medians.global_prediction),
         "segment_median": (medians.price, medians.segment_prediction),
