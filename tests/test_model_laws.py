@@ -3,9 +3,10 @@
 import pytest
 
 from forecourt.functions.text import contains_any_phrase
+from forecourt.listings.cleaning import valid_listings
 from forecourt.listings.features import MODEL_SOURCE_COLUMNS
 from forecourt.operators.frames import derive, project
-from forecourt.plans import models, signals
+from forecourt.plans import models, serving, signals, updates
 from forecourt.plans.inputs import stored_splits
 from forecourt.plans.preparation import read_splits
 from forecourt.pricing.descriptions import DescriptionModel
@@ -13,12 +14,13 @@ from forecourt.pricing.selection import compare_losses
 from forecourt.signals.evidence import CAUTION_PHRASES
 from forecourt.signals.ranges import PriceRangeModel
 from forecourt.sources import store
+from forecourt.sources.tables import table_path
 from tests.made_up import rows_of
 
 
 @pytest.fixture(scope="module")
 def splits_path(spark, large_dir) -> str:
-    return stored_splits(spark, large_dir, (*MODEL_SOURCE_COLUMNS, "description"))
+    return stored_splits(spark, large_dir, (*MODEL_SOURCE_COLUMNS, "description", "vin"))
 
 
 @pytest.fixture(scope="module")
@@ -28,6 +30,13 @@ def model_path(spark, splits_path, tmp_path_factory) -> str:
     return path
 
 
+@pytest.fixture(scope="module")
+def calibrated_path(spark, splits_path, tmp_path_factory) -> str:
+    path = str(tmp_path_factory.mktemp("calibrated"))
+    signals.calibrate_model(spark, splits_path, path)
+    return path
+
+
 def test_the_selected_model_beats_the_medians_and_relies_on_age(
     spark, splits_path, model_path, tmp_path
 ):
@@ -55,12 +64,27 @@ def test_descriptions_help_most_with_damage_and_their_digits_play_no_part(
     assert project(model.transform(quoting), errors[0]).first()[0] == pytest.approx(corrected)
 
 
-def test_calibrated_intervals_reach_their_levels(spark, splits_path, tmp_path):
-    levels = rows_of(signals.calibrate_model(spark, splits_path, str(tmp_path)))
+def test_calibrated_intervals_reach_their_levels(spark, calibrated_path):
+    levels = rows_of(store.read_table(spark, f"{calibrated_path}/interval_metrics"))
     assert [row.empirical_coverage for row in levels] == pytest.approx([0.8, 0.9, 0.95], abs=0.04)
     assert levels[0].quantile < levels[1].quantile < levels[2].quantile
 
 
+def test_ranges_hold_for_ads_as_typed_and_after_retraining(
+    spark, large_dir, splits_path, calibrated_path, tmp_path
+):
+    model, feed = f"{calibrated_path}/model", table_path(large_dir, "listing_updates")
+    priced = serving.price_ads(spark, model, feed, f"{tmp_path}/priced")
+    valid = valid_listings(spark.read.parquet(feed)).select("update_id", "price").distinct()
+    inside = "avg(int(price BETWEEN lower_90 AND upper_90))"
+    assert project(priced.join(valid, "update_id"), inside).first()[0] >= 0.8
+
+    updates.merge_updates(spark, table_path(large_dir, "listings"), feed, str(tmp_path))
+    paths = (model, splits_path, f"{tmp_path}/clean", f"{tmp_path}/retrained")
+    for row in serving.retrain_and_promote(spark, *paths).where("model = 'retrained'").collect():
+        assert row.listing_count >= 5_000 and 0.82 <= row.empirical_coverage <= 0.98
+
+
 def test_price_ranges_cover_most_ads_and_widen_with_price(spark, splits_path):
     splits = read_splits(spark, splits_path)
     ranged = PriceRangeModel.fit(splits.train, splits.calibration).transform(splits.test)
