@@ -42,6 +42,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     "convert-raw-file": market.convert_raw_file,
     "price-by-medians": models.price_by_medians,
     "fit-ridge": models.fit_ridge,
+    "select-ridge": models.select_ridge,
     "evaluate-baselines": models.evaluate_baselines,
     "select-model": models.select_model,
     "cross-validate": models.cross_validate,
@@ -60,6 +61,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     "retrain": serving.retrain_and_promote,
     "merge-updates": updates.merge_updates,
     "refresh-daily-summary": updates.refresh_daily_summary,
+    "refresh-signals": updates.refresh_signals,
     "watch-deliveries": deliveries.watch_deliveries,
     "watch-updates": feed.clean_updates,
     "watch-market": feed.daily_market,

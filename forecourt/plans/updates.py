@@ -1,9 +1,11 @@
 """Jobs that keep stored tables current as ads are added, edited and removed."""
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from forecourt.errors import DataCheckError
 from forecourt.functions.sql import literals, struct
 from forecourt.functions.times import SECONDS_PER_DAY, epoch_period, instant
 from forecourt.listings import updates
@@ -11,10 +13,13 @@ from forecourt.listings.cleaning import clean_listings, clean_listings_of, valid
 from forecourt.market.summaries import by_day
 from forecourt.operators.frames import aggregate, local_table, project, require_columns
 from forecourt.plans.reports import log
+from forecourt.signals import refresh
+from forecourt.signals.conformal import SIGNAL_LEVEL, CalibratedModel
+from forecourt.signals.opportunities import LABELLED_LISTING
 from forecourt.sources import files, store
 from forecourt.sources.schemas import LISTING_UPDATE
 from forecourt.sources.scratch import materialize
-from forecourt.sources.tables import read_raw_listings
+from forecourt.sources.tables import read_raw_listings, read_with_schema
 
 BATCH_DAYS = 7
 
@@ -31,30 +36,10 @@ def apply_updates(
 ) -> None:
     """Apply the feed to the ledger in batches by ``received_at``, skipping the finished ones.
 
-    A batch writes only the ads that it changes. It is known by its period and a digest of its
-    updates, so a period whose updates differ in any way from a finished batch is applied too.
+    A batch writes only the ads that it changes.
     """
-    if batch_days < 1:
-        raise ValueError("A batch must span at least one day.")
-    feed = store.read_table(spark, updates_path)
-    require_columns(feed, LISTING_UPDATE, updates_path)
-    seconds = batch_days * SECONDS_PER_DAY
-    content = f"xxhash64(to_json({struct(*LISTING_UPDATE)}))"
-    periods = aggregate(
-        project(feed, period=epoch_period("received_at", seconds), content=content),
-        ["period"],
-        digest="md5(concat(count(*), ' ', sum(CAST(content AS DECIMAL(38, 0)))))",
-    )
     ledger = store.BatchWriter(spark, ledger_path)
-
-    for period, digest in sorted(periods.collect()):
-        batch = f"day{period * batch_days}_{digest}"
-        if batch in ledger:
-            continue
-        start, end = (instant(edge * seconds * 1_000_000) for edge in (period, period + 1))
-        received = feed.where(f"received_at >= {start} AND received_at < {end}")
-        ledger.upsert(updates.effective_updates(received, ledger.read()), batch, keys=["id"])
-        log.info("Applied batch %s", batch)
+    _apply_in_batches(spark, updates_path, batch_days, ledger, updates.effective_updates)
 
 
 def merge_updates(
@@ -97,6 +82,68 @@ def refresh_daily_summary(spark: SparkSession, ledger_path: str, summary_path: s
     return _refresh(spark, ledger_path, summary_path, build, rebuild, "posting_day", is_gone)
 
 
+def refresh_signals(
+    spark: SparkSession,
+    model_path: str,
+    extract_path: str,
+    updates_path: str,
+    output_path: str,
+    batch_days: int = BATCH_DAYS,
+) -> DataFrame:
+    """Keep a dashboard extract's signals current, pricing only the ads that updates change.
+
+    The first run starts the ``ledger`` from the extract, which the calibrated model must have made.
+    Every run applies the feed's unfinished batches, and publishes the ranked ``signals`` as CSV.
+    """
+    model = CalibratedModel.load(spark, model_path)
+    log.info("Intervals reach %.0f dollars.", model.calibration.half_width(SIGNAL_LEVEL))
+    ledger = store.BatchWriter(spark, files.join(output_path, "ledger"))
+    start = "model_" + store.newest(spark, model_path).folder.rpartition("/")[2]
+    if not ledger.has_batches:
+        extract = read_with_schema(spark, extract_path, LABELLED_LISTING)
+        ledger.upsert(refresh.start_ledger(extract), start, keys=["id"])
+    if start not in ledger:
+        raise DataCheckError(f"The signals at {output_path} were priced by another model.")
+
+    reprice = partial(refresh.changed_signals, model=model)
+    _apply_in_batches(spark, updates_path, batch_days, ledger, reprice)
+    ranked = refresh.ranked_signals(materialize(ledger.read()))
+    return store.publish_csv(ranked, files.join(output_path, "signals"))
+
+
+def _apply_in_batches(
+    spark: SparkSession,
+    updates_path: str,
+    batch_days: int,
+    ledger: store.BatchWriter,
+    changes: Callable[[DataFrame, DataFrame], DataFrame],
+) -> None:
+    """Upsert by id what ``changes`` makes of each period's updates and of the ledger so far.
+
+    A batch is known by its period and a digest of its updates, so a period whose updates differ in
+    any way from a finished batch is applied too.
+    """
+    if batch_days < 1:
+        raise ValueError("A batch must span at least one day.")
+    feed = store.read_table(spark, updates_path)
+    require_columns(feed, LISTING_UPDATE, updates_path)
+    seconds = batch_days * SECONDS_PER_DAY
+    content = f"xxhash64(to_json({struct(*LISTING_UPDATE)}))"
+    periods = aggregate(
+        project(feed, period=epoch_period("received_at", seconds), content=content),
+        ["period"],
+        digest="md5(concat(count(*), ' ', sum(CAST(content AS DECIMAL(38, 0)))))",
+    )
+    for period, digest in sorted(periods.collect()):
+        batch = f"day{period * batch_days}_{digest}"
+        if batch in ledger:
+            continue
+        start, end = (instant(edge * seconds * 1_000_000) for edge in (period, period + 1))
+        received = feed.where(f"received_at >= {start} AND received_at < {end}")
+        ledger.upsert(changes(received, ledger.read()), batch, keys=["id"])
+        log.info("Applied batch %s", batch)
+
+
 def _refresh(
     spark: SparkSession,
     ledger_path: str,

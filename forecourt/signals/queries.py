@@ -12,6 +12,7 @@ from forecourt.pricing.medians import SOURCE_COLUMNS, SegmentMedians
 from forecourt.signals import adaptive, conformal, coverage, dashboard, evidence, opportunities
 from forecourt.signals.conformal import IS_SCORED, CalibratedModel, Calibration
 from forecourt.signals.ranges import PriceRangeModel
+from forecourt.signals.refresh import SIGNAL_COLUMNS
 from forecourt.sources import files, store
 from forecourt.sources.scratch import materialize, scratch_path
 from forecourt.sources.tables import load_raw_listings, load_table, table_path
@@ -185,11 +186,20 @@ def signal_explanations(spark: SparkSession, data_dir: str) -> DataFrame:
 def full_pricing_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labelled test ads at the end of a run through every stage."""
     extract = full_run.run_all(spark, table_path(data_dir, "listings"), scratch_path(spark, "run"))
-    return project(
-        extract,
-        *("id", "posting_date", "manufacturer", "model", "price", "price_band", "prediction"),
-        *("lower_90", "upper_90", "opportunity_90", "opportunity_gap_90"),
-        *("opportunity_strength", "confidence_tier", "opportunity_rank"),
+    return project(extract, *SIGNAL_COLUMNS, "opportunity_rank")
+
+
+def refresh_opportunity_signals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The signals of a run after the feed of changes, with only the changed ads priced anew."""
+    run_path = scratch_path(spark, "run")
+    for stage in ("clean", "splits", "calibration", "opportunities", "extract"):
+        full_run.run_all(spark, table_path(data_dir, "listings"), run_path, stage)
+    return updates.refresh_signals(
+        spark,
+        files.join(run_path, "calibration", "model"),
+        files.join(run_path, "extract"),
+        table_path(data_dir, "listing_updates"),
+        scratch_path(spark, "refreshed"),
     )
 
 
