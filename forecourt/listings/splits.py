@@ -81,7 +81,7 @@ class Splits(NamedTuple):
 
 
 class Fold(NamedTuple):
-    """One step of a cross-validation in time: the rows to fit on, and the later ones to judge by."""
+    """One step of a cross-validation in time: rows to fit on, and later ones to judge by."""
 
     number: int
     fit: DataFrame

@@ -6,8 +6,8 @@ those names and leaves just the header in any that it does not need; other files
 
 Spark writes the files to a hidden folder beside their place, and they are then only renamed. One
 commit record lists the renames of all tables that are exported together. A marker at each path,
-``_export.json`` in a folder or ``_<name>.csv_export.json`` beside a file, names that record and says
-whether it is ``finished``. So readers can tell a stopped export, and the next one completes it.
+``_export.json`` in a folder or ``_<name>.csv_export.json`` beside a file, names that record and
+says whether it is ``finished``. So readers can tell a stopped export, and the next completes it.
 """
 
 import csv
@@ -51,8 +51,8 @@ def export_csv(tables: Mapping[str, DataFrame]) -> None:
     if len(set(paths)) < len(paths):
         raise ValueError("Each table needs a path of its own.")
     for path in paths:
-        if files.exists(spark, path) and files.is_folder(spark, path) == _is_one_file(path):
-            raise ValueError(f"Only a file's name may end in .csv, and it must: {path}")
+        if files.exists(spark, path) and files.is_folder(spark, path) == is_one_file(path):
+            raise ValueError(f"A file and a folder cannot replace one another at {path}")
         finish_interrupted(spark, path)
 
     workspaces = [files.Workspace(spark, _folder_of(path)) for path in paths]
@@ -69,6 +69,11 @@ def export_csv(tables: Mapping[str, DataFrame]) -> None:
     after_commit.close()
 
 
+def is_one_file(path: str) -> bool:
+    """Whether an export to this path is a single file rather than a folder."""
+    return path.lower().endswith(".csv")
+
+
 def finish_interrupted(spark: SparkSession, path: str) -> None:
     """If an export to this path was stopped while renaming, complete it with all its tables."""
     marker = _marker(spark, path)
@@ -107,7 +112,7 @@ def describe_columns(rows: DataFrame) -> DataFrame:
 def _stage(rows: DataFrame, path: str, workspace: str) -> _Staged:
     """Write a table's files to its workspace, and say which names they are to get."""
     spark, folder = rows.sparkSession, files.join(workspace, "parts")
-    options = store.CSV_WRITE_OPTIONS | {"header": not _is_one_file(path), "compression": "none"}
+    options = store.CSV_WRITE_OPTIONS | {"header": not is_one_file(path), "compression": "none"}
     rows.write.save(folder, "csv", **options)
     parts = sorted(files.glob(spark, folder, "part-*"), key=_task_and_file_number)
 
@@ -117,7 +122,7 @@ def _stage(rows: DataFrame, path: str, workspace: str) -> _Staged:
         files.write_text(spark, header_path, header.getvalue())
         return header_path
 
-    if _is_one_file(path):
+    if is_one_file(path):
         moves = {files.join(folder, "whole"): path}
         files.concatenate(spark, [header_file(0), *parts], *moves)
     else:
@@ -154,16 +159,12 @@ def _marker(spark: SparkSession, path: str) -> dict:
 
 
 def _marker_path(path: str) -> str:
-    name = f"_{path.rpartition('/')[2]}{MARKER}" if _is_one_file(path) else MARKER
+    name = f"_{path.rpartition('/')[2]}{MARKER}" if is_one_file(path) else MARKER
     return files.join(_folder_of(path), name)
 
 
 def _folder_of(path: str) -> str:
-    return path.rpartition("/")[0] if _is_one_file(path) else path
-
-
-def _is_one_file(path: str) -> bool:
-    return path.lower().endswith(".csv")
+    return path.rpartition("/")[0] if is_one_file(path) else path
 
 
 def _task_and_file_number(part: str) -> tuple[int, ...]:

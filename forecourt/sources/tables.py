@@ -11,7 +11,7 @@ from forecourt.operators.ranks import running_totals
 from forecourt.sources import csv_records, exports, files, listing_csv
 from forecourt.sources.schemas import LISTING
 from forecourt.sources.scratch import materialize
-from forecourt.sources.store import read_table
+from forecourt.sources.store import publish_csv, read_table
 from forecourt.sources.text_files import TextFiles
 
 _CSV_NAMES = "*.{csv,CSV,csv.gz,csv.bz2}"
@@ -37,11 +37,19 @@ def table_state(spark: SparkSession, path: str) -> str:
 
 def read_with_schema(spark: SparkSession, path: str, columns: Mapping[str, str]) -> DataFrame:
     """A table, or a CSV file or folder whose known columns are given their types."""
-    if path.endswith(".csv") or files.glob(spark, path, _CSV_NAMES):
+    if exports.is_one_file(path) or files.glob(spark, path, _CSV_NAMES):
         return read_csv(spark, path, columns).drop("_origin")
     return read_table(spark, path)
 
 
+def save_extract(rows: DataFrame, path: str) -> DataFrame:
+    """Write CSV and return it as stored: one file if the path ends in ``.csv``, else a version."""
+    if not exports.is_one_file(path):
+        return publish_csv(rows, path)
+    exports.export_csv({path: rows})
+    return read_with_schema(rows.sparkSession, path, dict(rows.dtypes))
+
+
 def read_csv(spark: SparkSession, path: str, columns: Mapping[str, str]) -> DataFrame:
     """A CSV file, or a folder of them such as an export, read by as many tasks as its size needs.
 

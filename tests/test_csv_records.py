@@ -45,8 +45,9 @@ def random_file(draw: random.Random) -> str:
         return draw.choice(["\n", "\r\n", "\n\n\r\n"])
 
     lines = [",".join(field() for _ in range(draw.randint(2, 4))) for _ in range(40)]
-    opening = draw.choice(["", "﻿", "\r\n" * 70])
-    return opening + "a,b,c" + "".join(line_end() + line for line in lines) + draw.choice(["", "\n"])
+    opening = draw.choice(["", "\ufeff", "\r\n" * 70])
+    body = "".join(line_end() + line for line in lines)
+    return opening + "a,b,c" + body + draw.choice(["", "\n"])
 
 
 @pytest.mark.parametrize(("split_bytes", "paths"), [(23, "spark"), (401, "as_if_large")])

@@ -11,7 +11,8 @@ from forecourt.catalog import QUERIES
 from forecourt.errors import MissingColumnsError, MissingInputError
 from forecourt.operators.frames import local_table, project
 from forecourt.plans import serving
-from forecourt.plans.market import convert_raw_file
+from forecourt.plans.inputs import stored_clean_table
+from forecourt.plans.market import convert_raw_file, market_extract
 from forecourt.session import forced_setting, run_together
 from forecourt.sources import exports, files, scratch
 from forecourt.sources.listing_csv import HEADER_NAMES
@@ -66,8 +67,9 @@ def test_a_path_ending_in_csv_is_one_file_in_the_order_of_the_rows(
         monkeypatch.setattr(files, "_resolve", without_checksums)
     path, texts = tmp_path / "new" / "extract.csv", awkward_texts(3)
     rows = local_table(spark, "id bigint, text string", enumerate(texts))
+    rows = rows.repartitionByRange(12, "id").sortWithinPartitions("id")
     with forced_setting(spark, "spark.sql.files.maxRecordsPerFile", "20"):
-        exports.export_csv({str(path): rows.repartitionByRange(12, "id").sortWithinPartitions("id")})
+        exports.export_csv({str(path): rows})
     assert read_plainly(path) == texts
 
     exports.export_csv({str(path): rows.limit(0)})
@@ -124,6 +126,12 @@ def test_a_folder_is_never_replaced_by_a_file_nor_a_file_by_a_folder(spark, tmp_
             exports.export_csv({str(tmp_path / name): numbers(spark, 1, "new")})
 
 
+def test_the_market_extract_can_be_one_file_at_the_named_path(spark, hostile_dir, tmp_path):
+    found = market_extract(spark, stored_clean_table(spark, hostile_dir), f"{tmp_path}/market.csv")
+    assert (tmp_path / "market.csv").is_file()
+    assert_same_rows(found, defined_result("market_bi_extract", hostile_dir))
+
+
 def test_a_raw_file_that_cannot_be_loaded_leaves_the_extract_alone(spark, tmp_path):
     raw, clean, extract = (tmp_path / name for name in ("raw.csv", "clean", "extract.csv"))
     extract.write_text("earlier")
