@@ -51,7 +51,8 @@ def by_brute_force(rows: list[tuple], scope: AuditScope) -> tuple[list, list]:
 
 
 def made_up_rows() -> list[tuple]:
-    draw, vocabulary = random.Random(3), [*prose(1, 150).split(), "É", "é", "Ab", "aB", "\uffff", "😀"]
+    draw = random.Random(3)
+    vocabulary = [*prose(1, 150).split(), "É", "é", "Ab", "aB", "\uffff", "😀"]
     weights = [1 / rank for rank in range(len(vocabulary), 0, -1)]
     sources = ["hot"] * 6 + [f"s{number}" for number in range(11)] + [None, ""]
     rows = [
