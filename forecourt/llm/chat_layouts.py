@@ -125,10 +125,10 @@ def with_turns(
 ) -> DataFrame:
     """Add to each JSON ``record`` its ``fingerprint``, its ``layout`` and its canonical ``turns``.
 
-    No row is dropped. A record that is null, malformed or of a shape that the catalog gives no
-    layout has null turns. A null or absent role or text is empty. Texts are kept whole, up to
-    Spark's 128 MB for one parsed record. Repeated rows come out alike, and an empty table gives no
-    rows. Columns named like the three results are replaced; all others stay.
+    No row is dropped. A record has null turns if it is null or malformed, repeats a key, exceeds
+    the 128 MB that Spark can parse, or has a shape that the catalog gives no layout. A null or
+    absent role or text is empty, and no text is cut. Repeated rows come out alike, and an empty
+    table gives no rows. Columns named like the three results are replaced; all others stay.
 
     Args:
         catalog: A :func:`layout_catalog`, perhaps an earlier or a corrected one. Without it the
@@ -141,7 +141,8 @@ def with_turns(
         f"WHEN {literal(name)} THEN concat({', '.join(part.turns('parsed') for part in parts)})"
         for name, parts in layouts.items()
     )
-    turns = f"transform(array({_PARSED}), parsed -> CASE layout {' '.join(cases)} END)[0]"
+    converted = f"if(parsed IS NULL, NULL, CASE layout {' '.join(cases)} END)"
+    turns = f"transform(array({_PARSED}), parsed -> {converted})[0]"
     return unpack(routed, "row", fingerprint="fingerprint", layout="layout", turns=turns)
 
 
