@@ -11,7 +11,7 @@ from forecourt.operators.ranks import running_totals
 from forecourt.sources import csv_records, exports, files, listing_csv
 from forecourt.sources.schemas import LISTING
 from forecourt.sources.scratch import materialize
-from forecourt.sources.store import publish_csv, read_table
+from forecourt.sources.store import publish_csv, read_table, versions
 from forecourt.sources.text_files import TextFiles
 
 _CSV_NAMES = "*.{csv,CSV,csv.gz,csv.bz2}"
@@ -37,7 +37,8 @@ def table_state(spark: SparkSession, path: str) -> str:
 
 def read_with_schema(spark: SparkSession, path: str, columns: Mapping[str, str]) -> DataFrame:
     """A table, or a CSV file or folder whose known columns are given their types."""
-    if exports.is_one_file(path) or files.glob(spark, path, _CSV_NAMES):
+    holds_csv = exports.is_one_file(path) or files.glob(spark, path, _CSV_NAMES)
+    if holds_csv and not versions(spark, path):
         return read_csv(spark, path, columns).drop("_origin")
     return read_table(spark, path)
 
