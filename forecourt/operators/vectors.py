@@ -26,12 +26,17 @@ def sum_arrays(
     rows: DataFrame,
     compute: Callable[[pa.RecordBatch], Iterable[tuple[str, np.ndarray]]],
     cell_type: str,
+    condense: Callable[[dict[str, np.ndarray]], dict[str, np.ndarray]] = dict,
 ) -> dict[str, np.ndarray]:
     """Run ``compute`` on every batch of a stored table and add up its arrays, name by name.
 
     Each task adds up its own arrays and cuts them into pieces, which are summed all over the
     cluster. The totals are returned flattened. With the cell type 'bigint', unlike 'double', they
     do not depend on how the rows are partitioned.
+
+    Args:
+        condense: Sees each task's totals and the final ones. It may replace those that it knows to
+            be complete by what is wanted of them, which spares sending them.
     """
     kind = _NUMPY_TYPES[cell_type]
 
@@ -39,7 +44,7 @@ def sum_arrays(
         totals = _added((pair for batch in batches for pair in compute(batch)), kind)
         return _encoded(
             ((name, start), values[start : start + _PIECE_CELLS])
-            for name, values in totals.items()
+            for name, values in condense(totals).items()
             for start in range(0, len(values), _PIECE_CELLS)
         )
 
@@ -51,10 +56,8 @@ def sum_arrays(
         mergers = min(tasks, rows.sparkSession.sparkContext.defaultParallelism)
         pieces = pieces.repartition(mergers, "name", "start").mapInArrow(merge_pieces, _PIECES)
     totals = _added(_decoded(pieces.toArrow().to_batches()), kind)
-    return {
-        name: np.concatenate([totals[key] for key in keys])
-        for name, keys in groupby(sorted(totals), key=lambda key: key[0])
-    }
+    by_name = groupby(sorted(totals), key=lambda key: key[0])
+    return condense({name: np.concatenate([totals[key] for key in keys]) for name, keys in by_name})
 
 
 def _added(arrays: Iterable[tuple[Hashable, np.ndarray]], kind: type) -> dict:

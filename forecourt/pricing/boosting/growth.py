@@ -127,7 +127,7 @@ class Growth:
 
         self._unfinished = []
         for number, offer in enumerate(work.offers):
-            stems, pull, weight = offer.choose(totals[f"histograms{number}"])
+            stems, pull, weight = offer.outcome(totals[f"choices{number}"])
             if stems.inputs.shape[1] == offer.levels:
                 roots = np.bincount(stems.inputs[:, 0], minlength=len(self._favour))
                 self._favour = FAVOUR_DECAY * self._favour + roots

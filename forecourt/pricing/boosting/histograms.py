@@ -52,10 +52,11 @@ class Offer(NamedTuple):
                 np.add.at(cells, (nodes + answers(bins, *panel)).astype(np.intp), amounts)
         return sums.view(float)
 
-    def choose(self, histograms: np.ndarray) -> tuple[Stems, np.ndarray, np.ndarray]:
-        """The longer stems that fit the summed histograms best, and their nodes' pulls and weights.
+    def choose(self, histograms: np.ndarray) -> np.ndarray:
+        """Take each panel's questions greedily from the summed histograms, and keep the best panel.
 
-        Within each panel the questions are taken greedily, and each tree keeps its best panel.
+        Returns:
+            For each tree a line of whole numbers: the places of its questions, and its nodes' sums.
         """
         trees, panels, offered = self.inputs.shape
         sums = histograms.reshape(trees * panels, -1, 2**offered, 2).transpose(3, 0, 1, 2) / UNITS
@@ -68,13 +69,19 @@ class Offer(NamedTuple):
             remaining = remaining[remaining != taken[-1][:, None]].reshape(len(lines), -1)
             sums = _split(sums, best)
 
-        winners = np.arange(trees) * panels + fits.max(axis=1).reshape(trees, -1).argmax(axis=1)
-        places = winners[:, None] * offered + np.column_stack(taken)[winners]
+        best_panels = fits.max(axis=1).reshape(trees, panels).argmax(axis=1)
+        winners = np.arange(trees) * panels + best_panels
+        places = best_panels[:, None] * offered + np.column_stack(taken)[winners]
+        return np.hstack([places, *sums[:, winners].sum(axis=3) * UNITS]).astype(np.int64)
+
+    def outcome(self, choices: np.ndarray) -> tuple[Stems, np.ndarray, np.ndarray]:
+        """The longer stems that :meth:`choose` has chosen, and their nodes' pulls and weights."""
+        places, sums = np.hsplit(choices.reshape(len(self.inputs), -1), [self.levels])
         longer = (
-            np.hstack([asked, panel.ravel()[places]])
-            for asked, panel in zip(self.stems, (self.inputs, self.cuts))
+            np.hstack([asked, np.take_along_axis(panels.reshape(len(places), -1), places, axis=1)])
+            for asked, panels in zip(self.stems, (self.inputs, self.cuts))
         )
-        return Stems(*longer), *sums[:, winners].sum(axis=3)
+        return Stems(*longer), *np.hsplit(sums / UNITS, 2)
 
 
 def _fits(sums: np.ndarray) -> np.ndarray:

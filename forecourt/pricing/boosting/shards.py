@@ -11,7 +11,7 @@ import math
 import sys
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from functools import partial
-from itertools import groupby, product
+from itertools import product
 from typing import NamedTuple
 
 import numpy as np
@@ -42,6 +42,7 @@ FIT, TRAIN_LOSS, HELD_OUT_LOSS = range(3)
 _PACKED = "lane int, role int, inputs binary, prices binary, scores binary"
 # Thresholds lie between values that differ in more than this many trailing bits of a float.
 _IGNORED_BITS = 16
+_CLASSES = 2 ** (32 - _IGNORED_BITS)
 
 
 class Shard(NamedTuple):
@@ -71,12 +72,8 @@ class Work(NamedTuple):
     def on(
         self, shard: Shard, scores: np.ndarray, share: int, shares: int
     ) -> Iterator[tuple[str, np.ndarray]]:
-        """For a share of the trees: ``leaf_rows`` and ``histograms<n>``, or ``losses<role>``."""
-
-        def own(trees: int) -> tuple[int, int]:
-            return trees * share // shares, trees * (share + 1) // shares
-
-        first, end = own(len(self.fresh.steps))
+        """For a share of trees: ``losses<role>``, or ``ads``, ``leaf_rows``, ``histograms<n>``."""
+        first, end = _bounds(len(self.fresh.steps), share, shares)
         for earlier in (self.measured, self.fresh.part(0, first)):
             scores = earlier.add_to(scores, shard.inputs)
         fresh, figures = self.fresh.part(first, end), []
@@ -92,10 +89,15 @@ class Work(NamedTuple):
         yield "leaf_rows", np.array(figures)
         scores = self.fresh.part(end).add_to(scores, shard.inputs)
         pull, weight = self.objective.pulls(shard.prices, scores)
-        for number, offer in enumerate(self.offers):
-            offer = offer.part(*own(len(offer.inputs)))
+        yield "ads", np.array([len(scores)])
+        for number, offer in self.offers_of(share, shares).items():
             yield f"histograms{number}", offer.histograms(shard.inputs, pull, weight)
 
+    def offers_of(self, share: int, shares: int) -> dict[int, Offer]:
+        """What is left of each offer, if anything, for a share of its trees."""
+        parts = (offer.part(*_bounds(len(offer.inputs), share, shares)) for offer in self.offers)
+        return {number: part for number, part in enumerate(parts) if len(part.inputs)}
+
     def _loss(self, prices: np.ndarray, scores: np.ndarray) -> float:
         predicted = to_prices(scores, self.objective.first_score, self.objective.loss)
         losses = self.objective.losses(prices - np.maximum(predicted, PRICE_FLOOR))
@@ -117,7 +119,9 @@ class Shards:
         """Pack so many rows of ``role``, ``price`` and ``_vector``, scored by the earlier trees."""
         ads = encoded.select("role", "price", "_vector")
         packed = materialize(ads.mapInArrow(partial(_pack, shard_rows=SHARD_ROWS), _PACKED))
-        self.edges = edges = _edges(packed.where(f"role = {FIT}"))
+        counts = _value_counts(packed.where(f"role = {FIT}"))
+        self.edges = edges = list(map(_thresholds, counts))
+        self._train_rows = counts[0].sum()
 
         def in_bins(shard: Shard) -> Shard:
             bins = np.array(list(map(np.searchsorted, edges, shard.inputs)), np.uint8)
@@ -126,7 +130,7 @@ class Shards:
 
         cores, count = encoded.sparkSession.sparkContext.defaultParallelism, rows / SHARD_ROWS
         tasks = min(cores, math.ceil(count / SHARDS_PER_TASK))
-        self._lanes = min(cores // tasks, math.ceil(count * models))
+        self._lanes = min(cores // tasks, models * math.ceil(count + 1))
         if self._lanes > 1 or packed.rdd.getNumPartitions() < tasks:
             turn = f"int((monotonically_increasing_id() + spark_partition_id()) % {tasks})"
             lane = f"explode(sequence(0, {self._lanes - 1}))"
@@ -136,20 +140,34 @@ class Shards:
         self._table = _rewritten(packed, np.float32, in_bins)
 
     def add_up(self, works: Mapping[int, Work]) -> dict[int, dict[str, np.ndarray]]:
-        """Do each model's work on all shards, in one pass, and sum its results name by name."""
+        """Do each model's work on all shards, in one pass, and sum its results name by name.
+
+        Wherever a sum of histograms first covers all train rows, it is turned into ``choices<n>``.
+        """
         lanes, shares = self._lanes, max(1, self._lanes // len(works))
-        jobs = list(product(works, range(shares)))
+        jobs, train_rows = list(enumerate(product(works, range(shares)))), self._train_rows
 
         def compute(batch: pa.RecordBatch) -> Iterator[tuple[str, np.ndarray]]:
             for shard in _unpack(batch, np.uint8):
-                for model, share in jobs[shard.lane :: lanes]:
+                for job, (model, share) in jobs[shard.lane :: lanes]:
                     for name, values in works[model].on(shard, shard.scores[model], share, shares):
-                        yield f"{model}/{name}/{share:06d}", values
-
-        totals = sum_arrays(self._table, compute, "bigint")
+                        yield f"{job}/{name}", values
+
+        def choose(totals: dict[str, np.ndarray]) -> dict[str, np.ndarray]:
+            for job, (model, share) in jobs:
+                if totals.get(f"{job}/ads") == train_rows:
+                    del totals[f"{job}/ads"]
+                    for number, offer in works[model].offers_of(share, shares).items():
+                        histograms = totals.pop(f"{job}/histograms{number}")
+                        totals[f"{job}/choices{number}"] = offer.choose(histograms)
+            return totals
+
+        totals = sum_arrays(self._table, compute, "bigint", choose)
         results: dict[int, dict[str, np.ndarray]] = {model: {} for model in works}
-        for (model, name), labels in groupby(sorted(totals), lambda label: label.split("/")[:2]):
-            results[int(model)][name] = np.concatenate([totals[label] for label in labels])
+        for job, name in sorted((label.split("/") for label in totals), key=lambda p: int(p[0])):
+            _, (model, _) = jobs[int(job)]
+            earlier_shares = results[model].get(name, np.empty(0, np.int64))
+            results[model][name] = np.append(earlier_shares, totals[f"{job}/{name}"])
         return results
 
     def store_scores(self, trees: Mapping[int, Trees]) -> None:
@@ -203,25 +221,30 @@ def _rewritten(table: DataFrame, input_type: type, change: Callable[[Shard], Sha
     return materialize(table.mapInArrow(change_each, _PACKED))
 
 
-def _edges(packed: DataFrame) -> list[np.ndarray]:
-    """Exact quantiles of each input, from counting its values by their leading bits."""
-    classes = 2 ** (32 - _IGNORED_BITS)
+def _bounds(trees: int, share: int, shares: int) -> tuple[int, int]:
+    return trees * share // shares, trees * (share + 1) // shares
+
+
+def _value_counts(packed: DataFrame) -> list[np.ndarray]:
+    """For each input, how many ads fall into each class of values with the same leading bits."""
 
     def count(batch: pa.RecordBatch) -> Iterator[tuple[str, np.ndarray]]:
         for shard in _unpack(batch, np.float32):
-            leading = (_in_order(shard.inputs.view(np.int32)) >> _IGNORED_BITS) + classes // 2
+            leading = (_in_order(shard.inputs.view(np.int32)) >> _IGNORED_BITS) + _CLASSES // 2
             for number, values in enumerate(leading):
-                yield str(number), np.bincount(values, minlength=classes)
-
-    def thresholds(counts: np.ndarray) -> np.ndarray:
-        reached = counts.cumsum()
-        shares = np.arange(1, MAX_EDGES + 1) / (MAX_EDGES + 1)
-        ends = np.unique(reached.searchsorted(shares * reached[-1]))
-        ends = ends[reached[ends] < reached[-1]] - classes // 2
-        return _in_order((((ends + 1) << _IGNORED_BITS) - 1).astype(np.int32)).view(np.float32)
+                yield str(number), np.bincount(values, minlength=_CLASSES)
 
     counted = sum_arrays(packed, count, "bigint")
-    return [thresholds(counted[number]) for number in sorted(counted, key=int)]
+    return [counted[number] for number in sorted(counted, key=int)]
+
+
+def _thresholds(counts: np.ndarray) -> np.ndarray:
+    """The upper ends of the classes that hold an input's quantiles, but for the last class."""
+    reached = counts.cumsum()
+    shares = np.arange(1, MAX_EDGES + 1) / (MAX_EDGES + 1)
+    ends = np.unique(reached.searchsorted(shares * reached[-1]))
+    ends = ends[reached[ends] < reached[-1]] - _CLASSES // 2
+    return _in_order((((ends + 1) << _IGNORED_BITS) - 1).astype(np.int32)).view(np.float32)
 
 
 def _in_order(bits: np.ndarray) -> np.ndarray:

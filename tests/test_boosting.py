@@ -100,12 +100,12 @@ def test_a_split_is_chosen_from_the_histograms_of_all_shards_together(spark, mon
     middles = np.uint8([[[edges.searchsorted(0.5) for edges in dealt.edges]]])
     offer = Offer(Stems(*np.empty((2, 1, 0), np.uint8)), np.arange(6)[None, None], middles, 1)
     (totals,) = dealt.add_up({0: shards.Work(objective, none, none, [offer])}).values()
-    assert offer.choose(totals["histograms0"])[0].inputs == 4
+    assert offer.outcome(totals["choices0"])[0].inputs == 4
 
     def favourite(ads: np.ndarray) -> int:
         bins = np.uint8(list(map(np.searchsorted, dealt.edges, inputs[ads].T)))
         pulls = objective.pulls(prices[ads], np.full(len(ads), 9.004))
-        return offer.choose(offer.histograms(bins, *pulls))[0].inputs.item()
+        return offer.outcome(offer.choose(offer.histograms(bins, *pulls)))[0].inputs.item()
 
     assert list(map(favourite, np.arange(len(inputs)).reshape(64, -1))).count(4) < 32
 
@@ -116,7 +116,7 @@ def test_several_levels_from_one_histogram_are_those_of_a_greedy_search_on_the_r
     pull, weight = draw.integers(-9, 9, 3_000) + (bins[2] > bins[5]), draw.integers(1, 4, 3_000)
     stems = Stems(draw.integers(0, 9, (5, 2)), draw.integers(0, 7, (5, 2)))
     offer = Offer(stems, draw.integers(0, 9, (5, 3, 6)), draw.integers(0, 7, (5, 3, 6)), levels=3)
-    longer, pulls, weights = offer.choose(offer.histograms(bins, pull, weight))
+    longer, pulls, weights = offer.outcome(offer.choose(offer.histograms(bins, pull, weight)))
 
     def sums(questions: list) -> list[np.ndarray]:
         nodes = sum((bins[i] > cut) * 2**place for place, (i, cut) in enumerate(questions[::-1]))
