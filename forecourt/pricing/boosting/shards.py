@@ -40,6 +40,8 @@ DOLLAR_UNITS = 1_000
 FIT, TRAIN_LOSS, HELD_OUT_LOSS = range(3)
 
 _PACKED = "lane int, role int, inputs binary, prices binary, scores binary"
+# A shard takes megabytes, and by default Parquet buffers a hundred rows before it weighs them.
+_LARGE_ROWS = {"parquet.page.size.row.check.min": 1, "parquet.block.size": 2**25}
 # Thresholds lie between values that differ in more than this many trailing bits of a float.
 _IGNORED_BITS = 16
 _CLASSES = 2 ** (32 - _IGNORED_BITS)
@@ -118,7 +120,8 @@ class Shards:
     ) -> None:
         """Pack so many rows of ``role``, ``price`` and ``_vector``, scored by the earlier trees."""
         ads = encoded.select("role", "price", "_vector")
-        packed = materialize(ads.mapInArrow(partial(_pack, shard_rows=SHARD_ROWS), _PACKED))
+        packed = ads.mapInArrow(partial(_pack, shard_rows=SHARD_ROWS), _PACKED)
+        packed = materialize(packed, **_LARGE_ROWS)
         counts = _value_counts(packed.where(f"role = {FIT}"))
         self.edges = edges = list(map(_thresholds, counts))
         self._train_rows = counts[0].sum()
@@ -132,11 +135,7 @@ class Shards:
         tasks = min(cores, math.ceil(count / SHARDS_PER_TASK))
         self._lanes = min(cores // tasks, models * math.ceil(count + 1))
         if self._lanes > 1 or packed.rdd.getNumPartitions() < tasks:
-            turn = f"int((monotonically_increasing_id() + spark_partition_id()) % {tasks})"
-            lane = f"explode(sequence(0, {self._lanes - 1}))"
-            copies = derive(derive(packed, turn=turn), lane=lane)
-            dealt = copies.repartitionById(self._lanes * tasks, copies.lane * tasks + copies.turn)
-            packed = dealt.drop("turn")
+            packed = _in_lanes(packed, self._lanes, tasks)
         self._table = _rewritten(packed, np.float32, in_bins)
 
     def add_up(self, works: Mapping[int, Work]) -> dict[int, dict[str, np.ndarray]]:
@@ -200,6 +199,13 @@ def _pack(batches: Iterator[pa.RecordBatch], shard_rows: int) -> Iterator[pa.Rec
         yield from as_rows(waiting)
 
 
+def _in_lanes(packed: DataFrame, lanes: int, tasks: int) -> DataFrame:
+    """Copy the shards to each lane, and deal them in turn to that lane's tasks."""
+    turn = f"int((monotonically_increasing_id() + spark_partition_id()) % {tasks})"
+    copies = derive(derive(packed, turn=turn), lane=f"explode(sequence(0, {lanes - 1}))")
+    return copies.repartitionById(lanes * tasks, copies.lane * tasks + copies.turn).drop("turn")
+
+
 def _as_row(shard: Shard) -> pa.RecordBatch:
     labels = [pa.array([label], pa.int32()) for label in shard[:2]]
     arrays = [pa.array([values.tobytes()]) for values in shard[2:]]
@@ -218,7 +224,7 @@ def _rewritten(table: DataFrame, input_type: type, change: Callable[[Shard], Sha
     def change_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (_as_row(change(shard)) for batch in batches for shard in _unpack(batch, input_type))
 
-    return materialize(table.mapInArrow(change_each, _PACKED))
+    return materialize(table.mapInArrow(change_each, _PACKED), **_LARGE_ROWS)
 
 
 def _bounds(trees: int, share: int, shares: int) -> tuple[int, int]:

@@ -17,15 +17,15 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return files.join(_run_folder(spark, shared_folder(spark)), f"{label}-{uuid4().hex[:12]}")
 
 
-def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+def materialize(rows: DataFrame, spark: SparkSession | None = None, **options: object) -> DataFrame:
     """Compute rows once and return them as a Parquet table, cut off from their lineage.
 
     Unlike a cache, the table lets later steps read single columns and shows the planner its size.
-    It belongs to the given session, and by default to that of the rows.
+    It belongs to the given session, and by default to that of the rows. Options go to the writer.
     """
     spark = spark or rows.sparkSession
     path = scratch_path(spark, "table")
-    rows.write.parquet(path)
+    rows.write.save(path, "parquet", **options)
     return spark.read.schema(rows.schema).parquet(path)
 
 

@@ -1,7 +1,9 @@
 """Streams give the batch answer however their input arrives and wherever they are stopped."""
 
 import os
+import time
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -178,3 +180,23 @@ def test_each_delivered_file_is_loaded_once(spark, tmp_path, crash):
 def test_an_empty_folder_gives_an_empty_table(spark, tmp_path, job):
     (tmp_path / "inbox").mkdir()
     assert job(spark, str(tmp_path / "inbox"), str(tmp_path / "out")).isEmpty()
+
+
+def test_a_polling_stream_notices_empty_files_too(spark, tmp_path):
+    inbox, ledger = tmp_path / "inbox", str(tmp_path / "out" / "ledger")
+    inbox.mkdir()
+    (inbox / "ads_1.csv").write_text(csv_text([ad(1)]))
+    (inbox / "ads_2.csv").touch()
+    with ThreadPoolExecutor(1) as pool:
+        paths = str(inbox), str(tmp_path / "out")
+        watching = pool.submit(deliveries.watch_deliveries, spark, *paths, Pace(poll_seconds=1))
+        while not spark.streams.active and not watching.done():
+            time.sleep(0.1)
+        for stream in spark.streams.active:
+            try:
+                stream.processAllAvailable()
+                noted = store.read_table(spark, ledger).select("file_id", "accepted").collect()
+            finally:
+                stream.stop()
+        assert watching.result().count() == 2
+    assert sorted(noted) == [(1, True), (2, False)]
