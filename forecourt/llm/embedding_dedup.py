@@ -2,15 +2,16 @@
 
 Equal vectors are counted and joined as one. In each subspace, a grid brings together the points
 that may lie within the distance budget; see :mod:`forecourt.llm.subspaces`. A task range-joins the
-points of one cell and verifies its candidates by their exact cosine. A pair counts only in the
-first subspace that finds it, so the union of the candidates needs no shuffle of pairs: a task
-returns only a count and a root per linked point. No link is missed.
+codes of one cell, a byte per component, and names the points with a candidate that the codes cannot
+rule out. Only those have their vectors sent there, to be verified by the exact cosine. A pair
+counts only in the first subspace that finds it, so the union of the candidates needs no shuffle of
+pairs: a task returns only a count and a root per linked point. No link is missed.
 
 A flood of nearly equal vectors would still be compared pair by pair. But all points within half the
 linking angle of one centre link with each other, so such *cliques* are just counted.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial, reduce
 
 import numpy as np
@@ -20,7 +21,7 @@ from pyspark.sql import DataFrame
 
 from forecourt.llm.subspaces import Subspaces
 from forecourt.llm.tables import attach, fingerprint, store
-from forecourt.llm.tasks import Batches, as_lists, map_batches, offsets_of
+from forecourt.llm.tasks import Batches, map_batches, offsets_of
 from forecourt.llm.tiles import in_tiles, with_block_counts
 from forecourt.llm.union_find import components, unite
 from forecourt.operators.frames import aggregate, derive, project, require_columns
@@ -36,6 +37,7 @@ _CLIQUE_SIGHTINGS = 8
 
 _FEWEST_HALVINGS = 2
 _MOST_WAVES = 8
+_CODES_PER_VECTOR = 2
 _STAYS_PER_SLICE = 2**18
 _STRIP = 32
 _IDENTITY = ["digest", "checksum"]
@@ -56,8 +58,8 @@ def link_embeddings(
         width: The dimensions of a subspace. Narrow ones prune better by their grids, and wide ones
             yield fewer candidates.
         waves: The subspaces are joined in so many jobs, each of which frees its shuffle files
-            before the next begins. By default there are up to eight, as long as each has enough
-            cells for all cores. The result is the same for any number.
+            before the next begins. By default the codes take two, or up to eight as long as each
+            has enough cells for all cores. The result is the same for any number.
 
     Returns:
         Per row its ``vec_id``, ``n_links`` to other rows, ``component_id`` (the lowest id that
@@ -72,8 +74,12 @@ def link_embeddings(
 
     usable = "forall(embedding, x -> abs(x) < double('inf')) AND exists(embedding, x -> x != 0)"
     rows = project(embeddings, "vec_id", "embedding", usable=usable, **fingerprint("embedding"))
-    points = _points(rows.where("usable"), geometry)
-    in_cells = _join_cells(points, geometry, waves or _full_waves(points))
+    vectors = _distinct_vectors(rows.where("usable"))
+    points = _points(vectors, geometry)
+    undecided = _screen(points, geometry, waves or max(_full_waves(points), 2))
+    fetched = attach(vectors.select("node", "copies", "embedding"), undecided, ["node"], sieve=True)
+    fetched = store(fetched.where("stays IS NOT NULL"))
+    in_cells = _verify(fetched, geometry, waves or _full_waves(fetched))
     found = in_cells.unionByName(store(_clique_links(points)))
 
     degrees = aggregate(found, ["node"], links="sum(links)")
@@ -100,12 +106,16 @@ def link_embeddings(
     )
 
 
-def _points(rows: DataFrame, geometry: partial[Subspaces]) -> DataFrame:
-    """One ``node`` per distinct vector, with its ``code``, its ``stays`` and its ``clique``."""
+def _distinct_vectors(rows: DataFrame) -> DataFrame:
+    """One ``node`` per distinct vector, with its ``first_id`` and its number of ``copies``."""
     distinct = aggregate(rows, [*_IDENTITY, "embedding"], first_id="min(vec_id)", copies="count(*)")
-    numbered = store(
+    return store(
         derive(distinct, node="monotonically_increasing_id()", dimensions="size(embedding)")
     )
+
+
+def _points(numbered: DataFrame, geometry: partial[Subspaces]) -> DataFrame:
+    """Each node with its ``code``, its ``stays`` and its ``clique`` in place of its vector."""
     count = numbered.count()
     halvings = max((count // CELL_POINTS).bit_length(), _FEWEST_HALVINGS)
     scouted = numbered.where(f"pmod(digest, {count + 1}) < {_SCOUTED_POINTS}").toArrow()
@@ -125,7 +135,7 @@ def _points(rows: DataFrame, geometry: partial[Subspaces]) -> DataFrame:
                     yield _placed(alike[start : start + step], spaces, halvings, own_centres)
 
     schema = (
-        f"{numbered.schema.toDDL()}, code array<smallint>,"
+        f"{numbered.drop('embedding').schema.toDDL()}, code binary,"
         " stays array<struct<subspace: int, cell: long, at_home: boolean>>, clique long"
     )
     return store(map_batches(numbered, place, schema))
@@ -147,8 +157,9 @@ def _placed(
     numbers = np.arange(len(spaces), dtype=np.int32).repeat([len(s[0]) for s in by_subspace])
     stays = pa.StructArray.from_arrays([numbers, cells, at_home], ["subspace", "cell", "at_home"])
     by_point = pa.ListArray.from_arrays(offsets_of(np.bincount(rows)), stays.take(rows.argsort()))
-    added = {"code": as_lists(codes), "stays": by_point, "clique": cliques}
-    return pa.record_batch(dict(zip(points.column_names, points.columns)) | added)
+    added = {"code": [code.tobytes() for code in codes], "stays": by_point, "clique": cliques}
+    kept = points.drop_columns("embedding")
+    return pa.record_batch(dict(zip(kept.column_names, kept.columns)) | added)
 
 
 def _clique_links(points: DataFrame) -> DataFrame:
@@ -166,73 +177,113 @@ def _full_waves(points: DataFrame) -> int:
     return min(max(points.count() // (CELL_POINTS * cores), 1), _MOST_WAVES)
 
 
-def _join_cells(points: DataFrame, geometry: partial[Subspaces], waves: int) -> DataFrame:
+def _screen(points: DataFrame, geometry: partial[Subspaces], waves: int) -> DataFrame:
+    """The points that may have a link, each with only the ``stays`` in which it may be found."""
+
+    def undecided(key: tuple[pa.Scalar, ...], tile: pa.Table) -> pa.Table:
+        tile, is_needed = _hosts_first(tile), np.zeros(len(tile), bool)
+        for hosts, others, pairs in _candidates(key, tile, geometry):
+            is_needed[hosts[pairs.any(axis=1)]] = is_needed[others] = True
+        return tile.drop_columns(["block", "low", "high"]).filter(is_needed)
+
+    schema = (
+        "node long, dimensions int, code binary, settled long,"
+        " subspace int, cell long, at_home boolean"
+    )
+    coded = points.select("node", "dimensions", "code", "clique", "stays")
+    stays = _in_each_tile(coded, undecided, schema, _CODES_PER_VECTOR * BLOCK_COMPONENTS, waves)
+    return store(
+        aggregate(
+            stays.withColumnRenamed("settled", "clique"),
+            ["node", "dimensions", "code", "clique"],
+            stays="collect_set(struct(subspace, cell, at_home))",
+        )
+    )
+
+
+def _verify(points: DataFrame, geometry: partial[Subspaces], waves: int) -> DataFrame:
     """Per tile of each cell, the ``links`` that a ``node`` has there and a ``root`` of them."""
-    loaded = derive(points, settled="clique", load="dimensions")
-    stays = loaded.selectExpr("*", "inline(stays)").drop("stays", "clique", "first_id", *_IDENTITY)
-    tiles = in_tiles(with_block_counts(stays, _CELL, BLOCK_COMPONENTS)).select("*", "tile.*")
 
-    def join(key: tuple[pa.Scalar, ...], tile: pa.Table) -> pa.Table:
-        dimensions, subspace, _, low, high = (part.as_py() for part in key)
-        tile = tile.sort_by([("at_home", "descending")])
+    def count(key: tuple[pa.Scalar, ...], tile: pa.Table) -> pa.Table:
+        tile = _hosts_first(tile)
         nodes, copies = tile["node"].to_numpy(), tile["copies"].to_numpy()
+        vectors = _vectors(tile["embedding"])
+        norms, threshold = np.linalg.norm(vectors, axis=1), geometry(vectors.shape[1]).threshold
         links, roots = np.zeros(len(tile), np.int64), np.arange(len(tile))
-        for hosts, others, linked in _links(tile, geometry(dimensions), subspace, low != high):
+        for hosts, others, pairs in _candidates(key, tile, geometry):
+            cosines = vectors[hosts] @ vectors[others].T / (norms[hosts, None] * norms[others])
+            linked = pairs & (cosines >= threshold)
             links[hosts] += linked @ copies[others]
             links[others] += copies[hosts] @ linked
             a, b = (linked & (roots[hosts, None] != roots[others])).nonzero()
             roots = unite(roots, hosts[a], others[b])
         return pa.table({"node": nodes, "root": nodes[roots], "links": links}).filter(links > 0)
 
+    return _in_each_tile(points, count, "node long, root long, links long", BLOCK_COMPONENTS, waves)
+
+
+def _in_each_tile(
+    points: DataFrame, kernel: Callable[..., pa.Table], schema: str, capacity: int, waves: int
+) -> DataFrame:
+    """Send the points to the cells of their ``stays``, and give the kernel one tile at a time."""
+    loaded = derive(points, settled="clique", load="dimensions")
+    stays = loaded.selectExpr("*", "inline(stays)").drop("stays", "clique")
+    tiles = in_tiles(with_block_counts(stays, _CELL, capacity)).select("*", "tile.*")
+
     def wave(number: int) -> DataFrame:
         due = tiles.where(f"subspace % {waves} = {number}").drop("tile", "load")
-        grouped = due.groupBy(*_CELL, "low", "high")
-        return store(grouped.applyInArrow(join, "node long, root long, links long"))
+        return store(due.groupBy(*_CELL, "low", "high").applyInArrow(kernel, schema))
 
     return reduce(DataFrame.union, map(wave, range(waves)))
 
 
-def _links(
-    tile: pa.Table, spaces: Subspaces, subspace: int, across_blocks: bool
+def _hosts_first(tile: pa.Table) -> pa.Table:
+    return tile.sort_by([("at_home", "descending")])
+
+
+def _candidates(
+    key: tuple[pa.Scalar, ...], tile: pa.Table, geometry: partial[Subspaces]
 ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Strips of the points at home, which come first, with later points and their new links."""
-    codes, vectors = _matrix(tile["code"]), _vectors(tile["embedding"])
-    norms, blocks = np.linalg.norm(vectors, axis=1), tile["block"].to_numpy()
+    """Strips of the points at home, with later points and the pairs that are yet to be verified.
+
+    Those keep the budget of the tile's subspace and of the whole space, but of no earlier subspace.
+    """
+    dimensions, subspace, _, low, high = (part.as_py() for part in key)
+    spaces, blocks = geometry(dimensions), tile["block"].to_numpy()
+    codes = np.frombuffer(b"".join(tile["code"].to_pylist()), np.int8).reshape(-1, dimensions)
     cliques = pc.coalesce(tile["settled"], -1 - np.arange(len(tile))).to_numpy()
     left, right = spaces.range_factors(codes, subspace)
+    whole, budget = spaces.undivided().block(codes, 0)
+    squares = np.einsum("ij,ij->i", whole, whole)
     at_home = pc.sum(tile["at_home"]).as_py()
 
     for start in range(0, at_home, _STRIP):
         hosts = np.arange(start, min(start + _STRIP, at_home))
-        close = left[hosts] @ right[:, start:] >= 0
-        close[:, : len(hosts)] &= hosts[:, None] < hosts
-        if across_blocks:
-            close &= blocks[hosts, None] != blocks[start:]
-        others = np.flatnonzero(close.any(axis=0)) + start
-
-        cosines = vectors[hosts] @ vectors[others].T / (norms[hosts, None] * norms[others])
-        linked = close[:, others - start] & (cosines >= spaces.threshold)
-        linked &= cliques[hosts, None] != cliques[others]
-        others, linked = _linked_only(others, linked)
+        margins = left[hosts] @ right[:, start:]
+        others = np.flatnonzero(margins.max(axis=0) >= 0) + start
+        overlaps = 2 * whole[hosts] @ whole[others].T - squares[others]
+        others, pairs = _paired_only(others, overlaps >= squares[hosts, None] - budget)
+
+        pairs &= (margins[:, others - start] >= 0) & (hosts[:, None] < others)
+        pairs &= cliques[hosts, None] != cliques[others]
+        if low != high:
+            pairs &= blocks[hosts, None] != blocks[others]
+        others, pairs = _paired_only(others, pairs)
         for earlier in range(subspace):
             if len(others):
                 near = spaces.within_budget(codes[hosts], codes[others], earlier)
-                others, linked = _linked_only(others, linked & ~near)
+                others, pairs = _paired_only(others, pairs & ~near)
         if len(others):
-            yield hosts, others, linked
-
-
-def _linked_only(others: np.ndarray, linked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    involved = linked.any(axis=0)
-    return others[involved], linked[:, involved]
+            yield hosts, others, pairs
 
 
-def _matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    return pc.list_flatten(lists).to_numpy().reshape(len(lists), -1)
+def _paired_only(others: np.ndarray, pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    involved = pairs.any(axis=0)
+    return others[involved], pairs[:, involved]
 
 
 def _vectors(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """The vectors as doubles, each scaled by a power of two so that its squares cannot overflow."""
-    vectors = _matrix(lists).astype(np.float64)
+    vectors = pc.list_flatten(lists).to_numpy().reshape(len(lists), -1).astype(np.float64)
     _, exponents = np.frexp(np.abs(vectors).max(axis=1, keepdims=True))
     return np.ldexp(vectors, -exponents, out=vectors)

@@ -4,12 +4,12 @@ Unit vectors with a cosine of at least t are at most 2 - 2t apart, squared. Shar
 blocks of coordinates in proportion to their widths, and such a pair keeps within it in at least one
 block. A random rotation beforehand makes all blocks about equally selective.
 
-Rotated coordinates are rounded to small whole numbers, and the budget is widened by the most that
-rounding can add. Distances within a block are then exact even in single precision, so all tasks
-agree on the block in which a pair first appears.
+Each rotated coordinate is clipped and rounded to one byte. Clipping never moves two points apart,
+and the budget is widened by the most that rounding can add. Distances between such codes are exact
+even in single precision, so all tasks agree on the block in which a pair first appears.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import lru_cache
 from statistics import NormalDist
 
@@ -17,7 +17,9 @@ import numpy as np
 
 from forecourt.llm.shingles import scramble
 
-_SCALE = 1024
+# A typical coordinate is so many steps from zero, unless that would make a code longer than this.
+_SPREAD = 32
+_LONGEST_CODE = 1024
 
 
 @dataclass(frozen=True)
@@ -33,12 +35,17 @@ class Subspaces:
 
     def encode(self, vectors: np.ndarray) -> np.ndarray:
         """The rounded coordinates of the vectors after normalising and rotating them."""
-        return np.rint(_units(vectors) @ _rotation(self.dimensions) * _SCALE).astype(np.int16)
+        rotated = _units(vectors) @ _rotation(self.dimensions) * self._scale
+        return np.rint(rotated.clip(-127, 127)).astype(np.int8)
+
+    def undivided(self) -> "Subspaces":
+        """The same space as a single block, whose budget every linked pair keeps."""
+        return replace(self, width=self.dimensions)
 
     def block(self, codes: np.ndarray, number: int) -> tuple[np.ndarray, int]:
         """The coordinates of one block, and the squared distance that a pair may have in it."""
         points = codes[:, number * self.width : (number + 1) * self.width].astype(np.float32)
-        reach = np.sqrt(2 - 2 * self.threshold) * _SCALE + np.sqrt(self.dimensions)
+        reach = np.sqrt(2 - 2 * self.threshold) * self._scale + np.sqrt(self.dimensions)
         return points, int(np.ceil(reach**2 * points.shape[1] / self.dimensions))
 
     def range_factors(self, codes: np.ndarray, number: int) -> tuple[np.ndarray, np.ndarray]:
@@ -94,9 +101,13 @@ class Subspaces:
             near[:, clique] = False
         return np.reshape(centres, (-1, self.dimensions))
 
+    @property
+    def _scale(self) -> float:
+        return min(_SPREAD * self.dimensions**0.5, _LONGEST_CODE)
+
     def _edges(self, intervals: int) -> np.ndarray:
         """Cuts of an axis into intervals that a random unit vector is equally likely to fall in."""
-        spread = NormalDist(0, _SCALE / self.dimensions**0.5)
+        spread = NormalDist(0, self._scale / self.dimensions**0.5)
         inner = [round(spread.inv_cdf(step / intervals)) for step in range(1, intervals)]
         return np.array([-np.inf, *inner, np.inf])
 

@@ -5,7 +5,7 @@ import math
 import numpy as np
 import pytest
 
-from forecourt.llm import embedding_dedup
+from forecourt.llm import embedding_dedup, subspaces
 from forecourt.llm.embedding_dedup import link_embeddings
 from forecourt.llm.subspaces import Subspaces
 from forecourt.operators.frames import local_table
@@ -44,6 +44,31 @@ def test_a_close_pair_meets_once_in_every_subspace_whose_budget_it_keeps(dimensi
     assert found[all_links(vectors)].all()
 
 
+@pytest.mark.parametrize("dimensions", [2, 64, 300])
+def test_codes_rule_out_no_link_even_where_they_are_clipped(dimensions):
+    along_axes = subspaces._rotation(dimensions).T[np.arange(300) % 2]
+    noise = np.random.default_rng(0).normal(size=along_axes.shape) * 0.33 / dimensions**0.5
+    vectors, spaces = along_axes + noise, Subspaces(dimensions, 8, 0.9)
+    codes, linked = spaces.encode(vectors), all_links(vectors)
+    assert linked.sum() > len(vectors) and (codes.max() == 127) == (dimensions > 2)
+    assert spaces.undivided().within_budget(codes, codes, 0)[linked].all()
+
+
+def test_only_vectors_with_a_likely_link_are_sent_to_the_cells(spark, monkeypatch):
+    verify, sent = embedding_dedup._verify, []
+
+    def noting_stays(points, *settings):
+        sent.extend(len(row.stays) for row in points.collect())
+        return verify(points, *settings)
+
+    monkeypatch.setattr(embedding_dedup, "_verify", noting_stays)
+    unrelated = np.random.default_rng(2).normal(size=(1_000, 64))
+    vectors = np.vstack([unrelated, unrelated[:20] + 0.2 * unrelated[20:40]])
+    found = link_embeddings(local_table(spark, SCHEMA, enumerate(vectors.tolist())))
+    assert [row.n_links for row in sorted(found.collect())] == list(all_links(vectors).sum(1) - 1)
+    assert sent == [1] * 40
+
+
 @pytest.mark.usefixtures("as_if_large")
 def test_links_and_components_equal_those_of_all_pairs(spark, monkeypatch):
     monkeypatch.setattr(embedding_dedup, "CELL_POINTS", 60)
