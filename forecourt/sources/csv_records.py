@@ -14,6 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from forecourt.errors import DataCheckError
 from forecourt.functions.sql import array, literal, literals, quoted, struct
 from forecourt.operators import lookups
 from forecourt.operators.frames import aggregate, derive, in_new_code_stage, project
@@ -22,6 +23,8 @@ from forecourt.sources.text_files import IS_BLANK, TextFiles, path_of
 
 # So many unwanted files are not even opened. Any further ones are read, and their lines dropped.
 MAX_SKIPPED_FILES = 10_000
+# A quote that stays open over whole splits of so many bytes is taken for damage, and refused.
+MAX_QUOTED_BYTES = 2**26
 
 # A quote opens a quoted field only as its first character; within one, two quotes stand for one.
 _WITHIN_QUOTES = '(?:[^"]++|"")*+'
@@ -52,7 +55,8 @@ def named_fields(
     """The text of the named columns in every record of the wanted files, each by its own header.
 
     Empty lines are skipped. A field that is empty or that a short record lacks is null, and one of
-    just two quotes is ''.
+    just two quotes is ''. A stray quote could make one record of the rest of a file, so the read
+    fails, naming the place, if one stays open beyond ``MAX_QUOTED_BYTES``.
 
     Args:
         inspected: The :func:`headers`, with any further columns.
@@ -62,17 +66,36 @@ def named_fields(
         Also the struct ``_origin``. Its ``file`` holds what was carried, and its ``start`` and
         ``place`` together order the records of a file.
     """
+    return pick_fields(split_records(source, inspected, is_wanted, names, **carried), names)
+
+
+def split_records(
+    source: TextFiles, inspected: DataFrame, is_wanted: str, names: Sequence[str], **carried: str
+) -> DataFrame:
+    """The first half of :func:`named_fields`: each record's ``_origin`` and ``fields`` as written.
+
+    ``_origin.file.positions`` says which of the fields, counted from 1, the named columns are.
+    """
     positions = array(f"int(array_position(names, {literal(name)}))" for name in names)
     found = _records(source, inspected, is_wanted, struct(positions=positions, **carried))
-    rows = project(found, _origin=struct("file", "start", "place"), fields=_fields("record"))
+    return project(found, _origin=struct("file", "start", "place"), fields=_fields("record"))
+
+
+def pick_fields(records: DataFrame, names: Sequence[str], *kept: str) -> DataFrame:
+    """The second half of :func:`named_fields`, which also passes on the ``kept`` columns."""
     picked = {
         name: f"try_element_at(fields, _origin.file.positions[{number}])"
         for number, name in enumerate(names)
     }
     texts = {name: f"if({quoted(name)} = '', NULL, {_unquoted(quoted(name))})" for name in names}
     for step in (picked, texts):
-        rows = project(in_new_code_stage(rows), "_origin", **step)
-    return in_new_code_stage(rows)
+        records = project(in_new_code_stage(records), "_origin", *kept, **step)
+    return in_new_code_stage(records)
+
+
+def is_misquoted(field: str) -> str:
+    """Whether a field, as written, opens a quote and does not end by closing it."""
+    return rf"""startswith({field}, '"') AND {field} NOT RLIKE r'\A"{_WITHIN_QUOTES}"\z'"""
 
 
 def _records(source: TextFiles, inspected: DataFrame, is_wanted: str, file: str) -> DataFrame:
@@ -85,7 +108,17 @@ def _records(source: TextFiles, inspected: DataFrame, is_wanted: str, file: str)
     wanted = project(inspected.where(is_wanted), "file_path", file=file)
     splits = materialize(_splits(lines).join(wanted, "file_path").drop("file_path"))
     size = f"sum(octet_length(uri) + 2 * octet_length(to_json(file)) + {lookups.ENTRY_BYTES})"
-    size, any_tangled = project(splits, f"coalesce({size}, 0)", "any(is_tangled)").first()
+    opening = f"concat(home, ' of ', {path_of('uri')})"
+    size, any_tangled, runaway = project(
+        splits,
+        f"coalesce({size}, 0)",
+        "any(is_tangled)",
+        f"min({opening}) FILTER (WHERE quoted_bytes > {MAX_QUOTED_BYTES})",
+    ).first()
+    if runaway:
+        raise DataCheckError(
+            f"A quote after byte {runaway} stays open for over {MAX_QUOTED_BYTES:,} bytes."
+        )
     # A split is of bounded size, so no key of this join is hot.
     placed = lines.join(F.broadcast(splits) if size <= lookups.BROADCAST_BYTES else splits, _SPLIT)
     body = placed.where("NOT place <=> header_place")
@@ -120,7 +153,8 @@ def _with_entry_state(steps: DataFrame, window: str) -> DataFrame:
 def _splits(lines: DataFrame) -> DataFrame:
     """For each split: its ``header_place``, and which of its lines end the record of which other.
 
-    The lines up to ``last_guest`` belong to the split that starts at ``home``.
+    The lines up to ``last_guest`` belong to the split that starts at ``home``. The splits
+    between the two, ``quoted_bytes`` in all, lie wholly within that record.
     """
 
     def ends_inside(lines: str, at_first: str) -> str:
@@ -151,7 +185,7 @@ def _splits(lines: DataFrame) -> DataFrame:
         from_outside="if(header_place IS NULL, from_outside, from_header)",
     )
     hosting = "if(NOT starts_inside OR first_closing IS NOT NULL, start, NULL)"
-    return project(
+    homed = project(
         _with_entry_state(headed, along),
         *_SPLIT,
         "header_place",
@@ -160,6 +194,7 @@ def _splits(lines: DataFrame) -> DataFrame:
         last_guest="if(starts_inside, coalesce(first_closing, last_place), NULL)",
         home=f"max({hosting}) OVER ({along} {_EARLIER})",
     )
+    return derive(homed, quoted_bytes="start - min(start) OVER (PARTITION BY uri, home)")
 
 
 def _joined_lines(lines: DataFrame) -> DataFrame:

@@ -14,6 +14,7 @@ from forecourt.errors import DataCheckError, MissingInputError
 from forecourt.functions.numbers import plain_decimal
 from forecourt.operators.frames import local_table, project
 from forecourt.session import default_settings
+from forecourt.sources import csv_records
 from forecourt.sources.tables import read_csv, read_with_schema, with_record_numbers
 from forecourt.sources.text_files import TextFiles
 from tests.scale import largest_partition_share
@@ -88,6 +89,19 @@ def test_a_quote_left_open_ends_with_its_header_or_its_file(spark, tmp_path):
     assert records_in_order(spark, tmp_path) == [("1", "2"), ("3", '"4\n5'), ("7", "8")]
 
 
+def test_a_quote_that_runs_away_is_refused_before_its_lines_are_gathered(
+    spark, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(csv_records, "MAX_QUOTED_BYTES", 2_000)
+    lines = "1,2\n" * 300
+    (tmp_path / "long.csv").write_text("a,b\n" + f'3,"{lines}"\n' * 4)
+    (tmp_path / "stray.csv").write_text(f'a,b\n{lines}3,"4\n{lines * 4}')
+    with splits_of(spark, 500):
+        assert records_in_order(spark, tmp_path / "long.csv") == [("3", lines)] * 4
+        with pytest.raises(DataCheckError, match="after byte 1000 of .*stray.csv stays open"):
+            read_csv(spark, str(tmp_path / "stray.csv"), {})
+
+
 def test_a_folder_is_read_by_each_header_and_with_its_types(spark, tmp_path):
     (tmp_path / "a+b 1.csv").write_text('id,day,free text\n1,2021-01-02,""\nx,,\n')
     (tmp_path / "b%20.csv").write_text("free text,id,day\nkept,3,soon\n")
