@@ -6,7 +6,7 @@ from forecourt.listings import features, quality, splits
 from forecourt.operators.frames import project
 from forecourt.plans import preparation, updates
 from forecourt.plans.inputs import split_ads, stored_clean_table, valid_ads
-from forecourt.sources import listing_csv, replay
+from forecourt.sources import files, listing_csv, replay, store
 from forecourt.sources.scratch import scratch_path
 from forecourt.sources.tables import load_raw_listings, load_table, table_path
 
@@ -29,6 +29,16 @@ def delivery_folder_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return preparation.check_deliveries(spark, folder, scratch_path(spark, "refused"))
 
 
+def delivery_record_faults(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every place in the archived CSV files at which a load would lose or garble a value."""
+    return _audited_records(spark, data_dir, "faults")
+
+
+def delivery_record_account(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many records of each loadable CSV file are sound, and how many have each fault."""
+    return _audited_records(spark, data_dir, "account")
+
+
 def raw_load_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size, duplicate ids and posting period of the raw crawl."""
     return preparation.summarise_raw(spark, table_path(data_dir, "listings"))
@@ -106,3 +116,10 @@ def conformal_split(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_split_boundaries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split boundaries from a sketch, with the exact row counts around them."""
     return splits.approximate_boundaries(valid_ads(spark, data_dir))
+
+
+def _audited_records(spark: SparkSession, data_dir: str, result: str) -> DataFrame:
+    folder = replay.restore_csv_files(load_table(spark, data_dir, "listing_files"))
+    audit_path = scratch_path(spark, "audit")
+    preparation.audit_records(spark, folder, audit_path)
+    return store.read_table(spark, files.join(audit_path, result)).drop("file_path")

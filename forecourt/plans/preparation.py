@@ -7,7 +7,7 @@ from forecourt.listings.cleaning import clean_listings
 from forecourt.operators.frames import require_columns
 from forecourt.plans.reports import log, log_summary
 from forecourt.session import run_together
-from forecourt.sources import files, listing_csv, store
+from forecourt.sources import files, listing_csv, record_faults, store
 from forecourt.sources.scratch import materialize
 from forecourt.sources.tables import read_raw_listings
 from forecourt.sources.text_files import TextFiles
@@ -41,6 +41,25 @@ def ingest_files(spark: SparkSession, input_path: str, output_path: str) -> Data
     return stored
 
 
+def audit_records(spark: SparkSession, input_path: str, output_path: str) -> DataFrame:
+    """Find the records in listing CSV files that would lose a value when loaded.
+
+    Publishes every one of the ``faults`` with its file, record and field, and the ``account`` of
+    each file, which is also returned.
+    """
+    source = TextFiles.at(spark, input_path)
+    inspected = listing_csv.inspect_files(source)
+    judged = record_faults.judge_records(source, inspected)
+    faults = record_faults.list_faults(judged)
+    account = record_faults.file_account(judged, inspected)
+    _, stored = run_together(
+        spark,
+        lambda: store.publish_table(faults, files.join(output_path, "faults")),
+        lambda: store.publish_table(account, files.join(output_path, "account")),
+    )
+    return stored
+
+
 def summarise_raw(spark: SparkSession, input_path: str) -> DataFrame:
     """Report the size, duplicate ids and posting period of the raw ads."""
     return quality.load_summary(read_raw_listings(spark, input_path))

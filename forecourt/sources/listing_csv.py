@@ -85,19 +85,11 @@ def read_records(source: TextFiles, inspected: DataFrame) -> DataFrame:
     filled = {name: f"nullif({name}, '')" for name in LISTING}
     named = texts.withColumnRenamed("VIN", "vin")
     named = project(named, *(f"_origin.file.{name}" for name in origin), **filled)
-    return project(in_new_code_stage(named), *origin, **{name: _typed(name) for name in LISTING})
+    return project(in_new_code_stage(named), *origin, **{name: typed(name) for name in LISTING})
 
 
-def _with_verdict(named: DataFrame) -> DataFrame:
-    return derive(
-        named,
-        column_count="size(names)",
-        missing_columns=f"array_join(array_except({_REQUIRED}, names), ', ')",
-        accepted=f"size(array_except({_REQUIRED}, names)) = 0",
-    )
-
-
-def _typed(column: str) -> str:
+def typed(column: str) -> str:
+    """The value that a working column's text stands for, or null if it has another shape."""
     kind = LISTING[column]
     if column == "posting_date":
         return parse_posting_time(column)
@@ -105,3 +97,12 @@ def _typed(column: str) -> str:
         return column
     digits = f"substring_index({column}, '.', 1)" if kind == "bigint" else column
     return f"if({column} RLIKE r'{_NUMBER_SHAPES[kind]}', try_cast({digits} AS {kind}), NULL)"
+
+
+def _with_verdict(named: DataFrame) -> DataFrame:
+    return derive(
+        named,
+        column_count="size(names)",
+        missing_columns=f"array_join(array_except({_REQUIRED}, names), ', ')",
+        accepted=f"size(array_except({_REQUIRED}, names)) = 0",
+    )
