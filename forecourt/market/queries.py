@@ -2,9 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from forecourt.market import charts, depreciation, sketches, summaries
+from forecourt.listings.cleaning import clean_listings
+from forecourt.market import charts, depreciation, extract, sketches, summaries
 from forecourt.plans import market, updates
 from forecourt.plans.inputs import stored_clean_table, valid_ads
+from forecourt.sources import exports, files
 from forecourt.sources.replay import restore_raw_file
 from forecourt.sources.scratch import scratch_path
 from forecourt.sources.tables import load_raw_listings, table_path
@@ -28,6 +30,17 @@ def market_bi_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     return market.market_extract(spark, clean_path, scratch_path(spark, "extract"))
 
 
+def market_extract_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the feed of updates changes in the exported market extract, by posting day."""
+    extract_path, merged_path = scratch_path(spark, "extract"), scratch_path(spark, "merged")
+    crawled = clean_listings(load_raw_listings(spark, data_dir))
+    exports.export_csv({extract_path: extract.market_extract(crawled)})
+    inputs = (table_path(data_dir, name) for name in ("listings", "listing_updates"))
+    updates.merge_updates(spark, *inputs, merged_path)
+    clean_path = files.join(merged_path, "clean")
+    return market.refresh_extract(spark, clean_path, extract_path, max_withdrawn_share=1.0)
+
+
 def raw_file_to_dashboard_file(spark: SparkSession, data_dir: str) -> DataFrame:
     """What becomes of each day's records between one raw CSV file and one dashboard file."""
     raw_path = restore_raw_file(load_raw_listings(spark, data_dir))

@@ -37,12 +37,18 @@ def table_state(spark: SparkSession, path: str) -> str:
 
 def read_with_schema(spark: SparkSession, path: str, columns: Mapping[str, str]) -> DataFrame:
     """A table, or a CSV file or folder whose known columns are given their types."""
-    holds_csv = exports.is_one_file(path) or files.glob(spark, path, _CSV_NAMES)
-    if holds_csv and not versions(spark, path):
+    if holds_csv(spark, path) and not versions(spark, path):
         return read_csv(spark, path, columns).drop("_origin")
     return read_table(spark, path)
 
 
+def holds_csv(spark: SparkSession, path: str) -> bool:
+    """Whether there is a CSV file, or a folder of them, at the path."""
+    if exports.is_one_file(path):
+        return files.exists(spark, path)
+    return bool(files.glob(spark, path, _CSV_NAMES))
+
+
 def save_extract(rows: DataFrame, path: str) -> DataFrame:
     """Write CSV and return it as stored: one file if the path ends in ``.csv``, else a version."""
     if not exports.is_one_file(path):
