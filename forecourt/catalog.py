@@ -31,6 +31,7 @@ QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
 JOBS: dict[str, Callable[..., DataFrame]] = {
     "run": full_run.run_all,
     "check-deliveries": preparation.check_deliveries,
+    "audit-records": preparation.audit_records,
     "ingest": preparation.ingest_files,
     "summarise-raw": preparation.summarise_raw,
     "validate": preparation.validate,
@@ -39,6 +40,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     "market-tables": market.market_tables,
     "market-charts": market.market_charts,
     "market-extract": market.market_extract,
+    "refresh-extract": market.refresh_extract,
     "convert-raw-file": market.convert_raw_file,
     "price-by-medians": models.price_by_medians,
     "fit-ridge": models.fit_ridge,
