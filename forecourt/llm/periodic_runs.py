@@ -12,6 +12,7 @@ prose is done after a few levels, and the worst text takes one sort per level.
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -49,7 +50,9 @@ class _Level(NamedTuple):
     gaps: np.ndarray
 
 
-def with_periodic_runs(docs: DataFrame, rule: RunRule = RunRule()) -> DataFrame:
+def with_periodic_runs(
+    docs: DataFrame, rule: RunRule = RunRule(), keep_spacing: bool = False
+) -> DataFrame:
     """Add each text's ``runs``, and the text ``collapsed`` to one period of each.
 
     A run is a stretch of words, given by ``start`` (from 0), ``length`` and smallest ``period``,
@@ -61,15 +64,17 @@ def with_periodic_runs(docs: DataFrame, rule: RunRule = RunRule()) -> DataFrame:
     for periods of any length. Every row is judged alone and without a shuffle, so ids may be null
     or repeated, and an empty table gives no rows. Columns named like the two results are replaced;
     all others stay.
+
+    Args:
+        keep_spacing: Cut each dropped word out of the text, with the white space before it, and
+            leave every other byte. Lines and indents survive, and a text without runs is unchanged.
     """
     require_columns(docs, ["text"], "the documents")
-    found = apply_to_text(
-        docs.sparkSession, lambda texts: collapse_runs(texts, rule), _RESULT, _SLICE_BYTES
-    )
-    return with_fields(docs, found)
+    kernel = partial(collapse_runs, rule=rule, keep_spacing=keep_spacing)
+    return with_fields(docs, apply_to_text(docs.sparkSession, kernel, _RESULT, _SLICE_BYTES))
 
 
-def collapse_runs(texts: pa.Array, rule: RunRule) -> pa.StructArray:
+def collapse_runs(texts: pa.Array, rule: RunRule, keep_spacing: bool = False) -> pa.StructArray:
     """What :func:`with_periodic_runs` adds, for one task's slice of texts."""
     words, owners = words_of(texts)
     spellings = words.dictionary_encode()
@@ -87,13 +92,29 @@ def collapse_runs(texts: pa.Array, rule: RunRule) -> pa.StructArray:
 
     within_text = starts - owners.searchsorted(owners[starts])
     runs = pa.StructArray.from_arrays([within_text, lengths, periods], _RUN_FIELDS)
-    remainder = per_text(words.filter(stays), owners[stays])
-    collapsed = pc.binary_join(remainder, pa.scalar(" ", words.type))
+    if keep_spacing:
+        collapsed = _cut_out(texts, stays)
+    else:
+        remainder = per_text(words.filter(stays), owners[stays])
+        collapsed = pc.binary_join(remainder, pa.scalar(" ", words.type))
     return pa.StructArray.from_arrays(
         [per_text(runs, owners[starts]), collapsed], ["runs", "collapsed"]
     )
 
 
+def _cut_out(texts: pa.Array, stays: np.ndarray) -> pa.Array:
+    """The texts without the words that do not stay, none of which is the first of its text."""
+    content = texts.cast(pa.large_binary()).to_pylist()
+    joined, bounds = np.frombuffer(b"".join(content), np.uint8), offsets_of(list(map(len, content)))
+    in_word = ~np.isin(joined, list(b" \t\n\v\f\r"))
+    continues = np.append(in_word, False)
+    continues[bounds] = False
+    ends = np.flatnonzero(in_word & ~continues[1:]) + 1
+    kept = np.append(stays, True).repeat(np.diff(ends, prepend=0, append=len(joined)))
+    buffers = map(pa.py_buffer, (offsets_of(kept)[bounds], joined[kept]))
+    return pa.LargeStringArray.from_buffers(len(texts), *buffers).cast(texts.type)
+
+
 def _runs(symbols: np.ndarray, rule: RunRule) -> np.ndarray:
     """The starts, lengths and periods of all runs, ordered by start and then period."""
     found = np.hstack([np.empty((3, 0), np.int64), *map(_extended, _basic_factors(symbols))])

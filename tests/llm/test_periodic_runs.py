@@ -11,7 +11,7 @@ from forecourt.llm.periodic_runs import RunRule, collapse_runs, with_periodic_ru
 from tests.llm.corpus import CLASHING_NAMES, ODD_TEXTS, plan_of, prose, table_of, with_clashes
 
 
-def by_brute_force(text: str | None, rule: RunRule = RunRule()) -> dict:
+def by_brute_force(text: str | None, rule: RunRule = RunRule(), keep_spacing: bool = False) -> dict:
     words = re.findall(r"[^\x20\x09-\x0D]+", text or "")
     period_of = {}
     for period in range(1, len(words) // rule.min_repeats + 1):
@@ -24,9 +24,11 @@ def by_brute_force(text: str | None, rule: RunRule = RunRule()) -> dict:
                 start = place + 1
     runs = sorted((start, period, length) for (start, length), period in period_of.items())
     dropped = {at for start, period, length in runs for at in range(start + period, start + length)}
+    spaced = re.findall(r"\s*\S+|\s+", text or "", re.ASCII)
+    joint, pieces = ("", spaced) if keep_spacing else (" ", words)
     return {
         "runs": [{"start": s, "length": n, "period": p} for s, p, n in runs],
-        "collapsed": " ".join(word for at, word in enumerate(words) if at not in dropped),
+        "collapsed": joint.join(piece for at, piece in enumerate(pieces) if at not in dropped),
     }
 
 
@@ -54,6 +56,21 @@ def test_nested_loops_give_the_runs_that_brute_force_finds(texts, min_repeats, m
     assert found == [by_brute_force(text, rule) for text in texts]
 
 
+@settings(max_examples=200, deadline=None)
+@given(st.lists(st.one_of(loops, loops.map(str.strip), loops.map("\n ".__add__)), max_size=4))
+def test_cutting_loops_out_leaves_every_other_byte(texts):
+    found = collapse_runs(pa.array(texts, pa.string()), RunRule(), keep_spacing=True).to_pylist()
+    assert found == [by_brute_force(text, keep_spacing=True) for text in texts]
+
+
+def test_lines_and_indents_can_survive_a_collapse(spark):
+    texts = [" Title\n\n" + "buy now\n" * 9 + "\tThe end. ", *ODD_TEXTS]
+    found = with_periodic_runs(table_of(spark, enumerate(texts)), keep_spacing=True)
+    results = found.select("runs", "collapsed").toArrow().to_pylist()
+    assert results[0]["collapsed"] == " Title\n\nbuy now\n\tThe end. "
+    assert results == [by_brute_force(text, keep_spacing=True) for text in texts]
+
+
 @pytest.mark.parametrize("period", [1, 2, 3, 4, 5, 7, 8, 9, 16, 17, 33, 64, 65])
 def test_a_run_counts_from_exactly_its_least_length(period):
     loop = [f"w{place % period}" for place in range(max(6, 4 * period))]
