@@ -11,15 +11,21 @@ from collections.abc import Iterator, Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from forecourt.functions.sql import array, literal, literals, struct
 from forecourt.llm.tables import attach, store, unpack
 from forecourt.llm.tasks import apply_to_values
 from forecourt.operators.frames import aggregate, derive, project, require_columns
+from forecourt.operators.ranks import running_totals
 
 SYSTEM, USER, ASSISTANT = "system", "user", "assistant"
 TURNS = "array<struct<role: string, text: string>>"
 
+# A row holds about so many bytes of a conversation, in which a turn counts at least so many.
+SEGMENT_BYTES = 2**22
+_TURN_BYTES = 64
+
 # Spark's JSON parser refuses long strings unless it is told otherwise.
 _PARSED = f"from_json(row.record, 'variant', map('maxStringLen', '{2**31 - 1}'))"
 
@@ -146,19 +152,39 @@ def with_turns(
     return unpack(routed, "row", fingerprint="fingerprint", layout="layout", turns=turns)
 
 
-def gather_turns(rows: DataFrame) -> DataFrame:
+def gather_turns(rows: DataFrame, segment_bytes: int = SEGMENT_BYTES) -> DataFrame:
     """The canonical ``turns`` of each ``conv_id``, from a table with one row per ``turn``.
 
+    A conversation of up to ``segment_bytes`` becomes one row, whose ``segment`` is null. A longer
+    one is cut between turns into rows of about that size, with rising segments, so that no task
+    gathers more than that and one turn. Their formatted texts, in that order, make up its own.
+
     A null role or text is empty, a null turn number comes last, and ties go by role and then text.
-    Repeated rows are repeated turns, rows without an id form one conversation, and other columns
-    are ignored. A conversation becomes one training example, so it has to fit in one row.
+    Repeated rows are repeated turns, rows without an id form one conversation, other columns are
+    ignored, and an empty table gives no rows.
     """
     require_columns(rows, ["conv_id", "turn", "role", "text"], "the conversations")
+    if segment_bytes < 1:
+        raise ValueError("The size of a segment must be positive.")
     said = {name: f"coalesce({name}, '')" for name in ("role", "text")}
-    entry = struct(unnumbered="turn IS NULL", turn="turn", **said)
-    ordered = f"sort_array(collect_list({entry}))"
+    entries = project(
+        rows,
+        "conv_id",
+        entry=struct(unnumbered="turn IS NULL", turn="turn", **said),
+        size=f"{_TURN_BYTES}L + octet_length({said['role']}) + octet_length({said['text']})",
+        segment="bigint(NULL)",
+        key="xxhash64(conv_id)",
+    )
+    totals = aggregate(entries, ["key"], total="sum(size)", turn_count="count(*)")
+    oversized = store(totals.where(f"total > {segment_bytes}"))
+    if not oversized.isEmpty():
+        marked = attach(entries, oversized, ["key"], demand="turn_count")
+        cut = _with_segments(marked.where("total IS NOT NULL"), segment_bytes)
+        entries = marked.where("total IS NULL").unionByName(cut)
+
     turn = struct(role="entry.role", text="entry.text")
-    return aggregate(rows, ["conv_id"], turns=f"transform({ordered}, entry -> {turn})")
+    turns = f"transform(sort_array(collect_list(entry)), entry -> {turn})"
+    return aggregate(entries, ["conv_id", "segment"], turns=turns)
 
 
 def field_paths(record: str | None) -> list[str]:
@@ -181,6 +207,17 @@ def field_paths(record: str | None) -> list[str]:
         return []
 
 
+def _with_segments(entries: DataFrame, segment_bytes: int) -> DataFrame:
+    """Set each turn's ``segment`` by the bytes before it, which many tasks sum for one id."""
+    # Spark samples the keys of ranges, so these hold only enough of a text to spread ties.
+    ranges = ("entry.unnumbered", "entry.turn", "entry.role", F.expr("left(entry.text, 64)"))
+    spread = entries.repartitionByRange("conv_id", *ranges)
+    ordered = spread.sortWithinPartitions("conv_id", "entry")
+    placed = store(derive(ordered, place="monotonically_increasing_id()"))
+    summed = running_totals(placed, ["conv_id"], "place", "place div 16384", ["size"])
+    return derive(summed, segment=f"size_before div {segment_bytes}").select(entries.columns)
+
+
 def _fingerprinted(records: DataFrame) -> DataFrame:
     require_columns(records, ["record"], "the chat records")
     readable = "make_valid_utf8(row.record)"
