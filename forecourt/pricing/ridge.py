@@ -244,7 +244,7 @@ def _fit_each(
         **{name: f"_slot_{name}" for name in CATEGORICAL_INPUTS},
     )
     widths, fits = {row.feature: row.width for row in features}, []
-    solutions = solve_ridge(materialize(design), list(numbers), widths, penalties)
+    solutions = solve_ridge(design, list(numbers), widths, penalties)
     for penalty, weights in zip(penalties, solutions):
         # Only a feature's shared slot is asked for by many values; the lookup splits it off.
         weighted = lookup(levels, weights.indicators, ["feature", "slot"], ["weight"])
