@@ -119,13 +119,14 @@ def _records(source: TextFiles, inspected: DataFrame, is_wanted: str, file: str)
         raise DataCheckError(
             f"A quote after byte {runaway} stays open for over {MAX_QUOTED_BYTES:,} bytes."
         )
-    # A split is of bounded size, so no key of this join is hot.
-    placed = lines.join(F.broadcast(splits) if size <= lookups.BROADCAST_BYTES else splits, _SPLIT)
-    body = placed.where("NOT place <=> header_place")
+    # A split is of bounded size, so no key of these joins is hot.
+    splits = F.broadcast(splits) if size <= lookups.BROADCAST_BYTES else splits
+    body = lines.join(splits, _SPLIT).where("NOT place <=> header_place")
 
     found = project(body.where("NOT is_tangled"), "file", "start", "place", "text")
     if any_tangled:
-        found = found.unionByName(_joined_lines(body.where("is_tangled")))
+        joined = _joined_lines(body.where("is_tangled")).join(splits, "split_id")
+        found = found.union(joined.select(found.columns))
     record = r"if(endswith(text, '\r'), left(text, length(text) - 1), text)"
     return project(found.where(f"NOT {IS_BLANK}"), "file", "start", "place", record=record)
 
@@ -153,8 +154,8 @@ def _with_entry_state(steps: DataFrame, window: str) -> DataFrame:
 def _splits(lines: DataFrame) -> DataFrame:
     """For each split: its ``header_place``, and which of its lines end the record of which other.
 
-    The lines up to ``last_guest`` belong to the split that starts at ``home``. The splits
-    between the two, ``quoted_bytes`` in all, lie wholly within that record.
+    The lines up to ``last_guest`` belong to the split ``home_id``, which starts at ``home``. The
+    splits between the two, ``quoted_bytes`` in all, lie wholly within that record.
     """
 
     def ends_inside(lines: str, at_first: str) -> str:
@@ -189,31 +190,35 @@ def _splits(lines: DataFrame) -> DataFrame:
         _with_entry_state(headed, along),
         *_SPLIT,
         "header_place",
+        split_id="last_place",
         file_path=path_of("uri"),
         is_tangled="starts_inside OR may_open",
         last_guest="if(starts_inside, coalesce(first_closing, last_place), NULL)",
         home=f"max({hosting}) OVER ({along} {_EARLIER})",
+        home_id=f"max_by(last_place, {hosting}) OVER ({along} {_EARLIER})",
     )
     return derive(homed, quoted_bytes="start - min(start) OVER (PARTITION BY uri, home)")
 
 
 def _joined_lines(lines: DataFrame) -> DataFrame:
-    """One row per record, in a single shuffle whose groups are the size of a split."""
+    """One row per record, in a single shuffle whose groups are the size of a split.
+
+    Lines are often shorter than their file's name, so only a ``split_id`` travels with them.
+    """
     homed = project(
         lines,
-        *("file", "uri", "start", "place", "text", "from_outside", "from_inside"),
-        home="if(place <= last_guest, home, start)",
+        *("start", "place", "text", "from_outside", "from_inside"),
+        split_id="if(place <= last_guest, home_id, split_id)",
     )
-    along = "PARTITION BY home, uri ORDER BY start, place"
+    along = "PARTITION BY split_id ORDER BY start, place"
     first_line = f"max(if(starts_inside, NULL, place)) OVER ({along} {_SO_FAR})"
     in_order = f"sort_array(collect_list({struct('start', 'place', 'text')}))"
     joined = aggregate(
         derive(_with_entry_state(homed, along), first_line=first_line),
-        ["first_line", "home", "uri"],
-        file="first(file)",
+        ["first_line", "split_id"],
         text=rf"array_join({in_order}.text, '\n')",
     )
-    return project(joined, "file", "text", start="home", place="first_line")
+    return project(joined, "split_id", "text", place="first_line")
 
 
 def _fields(record: str) -> str:

@@ -42,7 +42,7 @@ class TextFiles(NamedTuple):
     def lines(self) -> DataFrame:
         """Each line's ``text``, ``uri``, the ``start`` of its split, and its ``place`` in that.
 
-        Places rise within a split. They and the splits differ from one scan to the next.
+        Places are unique, and rise within a split. They and the splits differ between scans.
         """
         return project(
             self._load("text"),
