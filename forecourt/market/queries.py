@@ -32,13 +32,14 @@ def market_bi_extract(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def market_extract_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the feed of updates changes in the exported market extract, by posting day."""
-    extract_path, merged_path = scratch_path(spark, "extract"), scratch_path(spark, "merged")
-    crawled = clean_listings(load_raw_listings(spark, data_dir))
-    exports.export_csv({extract_path: extract.market_extract(crawled)})
-    inputs = (table_path(data_dir, name) for name in ("listings", "listing_updates"))
-    updates.merge_updates(spark, *inputs, merged_path)
-    clean_path = files.join(merged_path, "clean")
-    return market.refresh_extract(spark, clean_path, extract_path, max_withdrawn_share=1.0)
+    return _export_and_refresh(spark, data_dir, scratch_path(spark, "extract"))
+
+
+def market_extract_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each day's files of the market extract hold after the feed, and which were replaced."""
+    extract_path = scratch_path(spark, "extract")
+    _export_and_refresh(spark, data_dir, extract_path)
+    return market.list_extract_days(spark, extract_path)
 
 
 def raw_file_to_dashboard_file(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,3 +112,15 @@ def approx_market_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_distinct_vehicles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated numbers of physical vehicles per state, per day and overall."""
     return sketches.approximate_vehicle_counts(valid_ads(spark, data_dir))
+
+
+def _export_and_refresh(spark: SparkSession, data_dir: str, extract_path: str) -> DataFrame:
+    """Export the extract of the crawl, merge the feed, and bring the extract up to date."""
+    crawled = clean_listings(load_raw_listings(spark, data_dir))
+    by_day = exports.ByDay(extract.market_extract(crawled), "posting_day")
+    exports.export_csv({extract_path: by_day})
+    merged_path = scratch_path(spark, "merged")
+    inputs = (table_path(data_dir, name) for name in ("listings", "listing_updates"))
+    updates.merge_updates(spark, *inputs, merged_path)
+    clean_path = files.join(merged_path, "clean")
+    return market.refresh_extract(spark, clean_path, extract_path, max_withdrawn_share=1.0)

@@ -3,6 +3,7 @@
 A path that ends in ``.csv`` becomes one file, with its rows in the table's order. Any other becomes
 a folder of ``part-00000.csv``, ``part-00001.csv`` and so on, each with a header. A rerun takes over
 those names and leaves just the header in any that it does not need; other files are not touched.
+A table exported :class:`ByDay` has parts for each day, and some days can be replaced alone.
 
 Spark writes the files to a hidden folder beside their place, and they are then only renamed. One
 commit record lists the renames of all tables that are exported together. A marker at each path,
@@ -14,7 +15,8 @@ import csv
 import io
 import json
 import re
-from collections.abc import Mapping
+from collections import defaultdict
+from collections.abc import Collection, Mapping, Sequence
 from contextlib import ExitStack
 from functools import partial
 from typing import NamedTuple
@@ -24,15 +26,32 @@ from pyspark.sql import DataFrame, SparkSession
 
 from forecourt.errors import MissingInputError
 from forecourt.functions.numbers import finite_or_null
-from forecourt.functions.sql import literal, quoted
-from forecourt.operators.frames import stack
+from forecourt.functions.sql import literal, literals, quoted
+from forecourt.operators.frames import derive, stack
 from forecourt.session import run_together
 from forecourt.sources import files, store
 
 MARKER = "_export.json"
 
 _WRITTEN_PART = re.compile(r"/part-(\d+)-[^/]*c(\d+)\.csv\Z")
-_EXPORTED_PART = re.compile(r"/part-\d{5,}\.csv\Z")
+_WRITTEN_DAY = re.compile(r"/_day=([^/]+)/[^/]+\Z")
+_EXPORTED_PART = re.compile(r"/part-(?:([+-]?\d+-\d\d-\d\d|undated)-)?\d{5,}\.csv\Z")
+
+
+class ByDay(NamedTuple):
+    """A table to export by a date ``column``, in parts such as ``part-2021-01-09-00000.csv``.
+
+    The rows to write are rebalanced by day, so a quiet day makes one part, and Spark's adaptive
+    execution shares a busy one among many tasks.
+
+    Attributes:
+        changed: The :func:`day_label` of each day that differs from the last export. Only their
+            parts are replaced, unless that export had other columns or was not by this one.
+    """
+
+    rows: DataFrame
+    column: str
+    changed: Collection[str] | None = None
 
 
 class _Staged(NamedTuple):
@@ -42,11 +61,16 @@ class _Staged(NamedTuple):
     workspace: str
     moves: dict[str, str]
     replaces: str | None
+    layout: Sequence[str | None] = ()
+    days: Sequence[str] = ()
 
 
-def export_csv(tables: Mapping[str, DataFrame]) -> None:
+def export_csv(tables: Mapping[str, DataFrame | ByDay]) -> None:
     """Export each table to its path. If one of them cannot be computed, none replaces anything."""
-    spark = next(iter(tables.values())).sparkSession
+    if any(is_one_file(path) and isinstance(table, ByDay) for path, table in tables.items()):
+        raise ValueError("An export by day needs a folder, not a single file.")
+    first = next(iter(tables.values()))
+    spark = (first.rows if isinstance(first, ByDay) else first).sparkSession
     paths = [files.qualified(spark, path) for path in tables]
     if len(set(paths)) < len(paths):
         raise ValueError("Each table needs a path of its own.")
@@ -87,6 +111,21 @@ def require_finished(spark: SparkSession, path: str) -> None:
         raise MissingInputError(f"The export at {path} is not finished; run it again.")
 
 
+def day_label(day: str) -> str:
+    """How a date is spelled in the names of parts."""
+    return f"coalesce(string(date({day})), 'undated')"
+
+
+def day_of_part(file_path: str) -> str:
+    """The :func:`day_label` in a part's name, or '' if it was not exported by day."""
+    return f"regexp_extract({file_path}, {literal(_EXPORTED_PART.pattern)}, 1)"
+
+
+def replaced_days(spark: SparkSession, path: str) -> list[str]:
+    """The days whose parts the last export wrote, which are all that a reader must load again."""
+    return _marker(spark, path).get("days", [])
+
+
 def describe_columns(rows: DataFrame) -> DataFrame:
     """Per column its filled rows, and the characters of a text or the range of a double."""
     lines = []
@@ -109,12 +148,13 @@ def describe_columns(rows: DataFrame) -> DataFrame:
     return stack(rows, lines)
 
 
-def _stage(rows: DataFrame, path: str, workspace: str) -> _Staged:
+def _stage(table: DataFrame | ByDay, path: str, workspace: str) -> _Staged:
     """Write a table's files to its workspace, and say which names they are to get."""
+    rows, column, changed = table if isinstance(table, ByDay) else (table, None, None)
     spark, folder = rows.sparkSession, files.join(workspace, "parts")
-    options = store.CSV_WRITE_OPTIONS | {"header": not is_one_file(path), "compression": "none"}
-    rows.write.save(folder, "csv", **options)
-    parts = sorted(files.glob(spark, folder, "part-*"), key=_task_and_file_number)
+    marker, layout = _marker(spark, path), [column, *rows.columns]
+    due = changed if marker.get("finished") and marker.get("layout") == layout else None
+    parts = _write_parts(rows, folder, not is_one_file(path), column, due)
 
     def header_file(number: int) -> str:
         header, header_path = io.StringIO(), files.join(folder, f"header-{number}")
@@ -126,11 +166,46 @@ def _stage(rows: DataFrame, path: str, workspace: str) -> _Staged:
         moves = {files.join(folder, "whole"): path}
         files.concatenate(spark, [header_file(0), *parts], *moves)
     else:
-        moves = {part: files.join(path, f"part-{n:05d}.csv") for n, part in enumerate(parts)}
-        earlier = filter(_EXPORTED_PART.search, files.glob(spark, path, "part-*.csv"))
-        surplus = sorted(set(earlier) - set(moves.values()))
-        moves |= {header_file(number): part for number, part in enumerate(surplus)}
-    return _Staged(path, workspace, moves, replaces=_marker(spark, path).get("commit"))
+        moves = _lasting_names(parts, path)
+        earlier = set(filter(_EXPORTED_PART.search, files.glob(spark, path, "part-*.csv")))
+        surplus = {part for part in earlier if due is None or _day(part) in due}
+        if not (moves or earlier):
+            surplus.add(files.join(path, "part-00000.csv"))
+        emptied = sorted(surplus - set(moves.values()))
+        moves |= {header_file(number): part for number, part in enumerate(emptied)}
+    days = sorted(set(filter(None, map(_day, moves.values()))))
+    return _Staged(path, workspace, moves, marker.get("commit"), layout, days)
+
+
+def _write_parts(
+    rows: DataFrame, folder: str, header: bool, column: str | None, due: Collection[str] | None
+) -> list[str]:
+    """Have Spark write the rows, or those of the due days, and list its files in their order."""
+    if column:
+        is_due = "true" if due is None else f"_day IN ({literals(['', *due])})"
+        rows = derive(rows, _day=day_label(quoted(column))).where(is_due).hint("rebalance", "_day")
+    options = store.CSV_WRITE_OPTIONS | {"header": header, "compression": "none"}
+    rows.write.save(folder, "csv", partitionBy="_day" if column else None, **options)
+    parts = files.glob(rows.sparkSession, folder, "_day=*/part-*" if column else "part-*")
+    return sorted(parts, key=_task_and_file_number)
+
+
+def _lasting_names(parts: Sequence[str], path: str) -> dict[str, str]:
+    """Number the written parts from 0, within each day if they have one."""
+    by_stem = defaultdict(list)
+    for part in parts:
+        day = _WRITTEN_DAY.search(part)
+        by_stem[f"part-{day[1]}" if day else "part"].append(part)
+    return {
+        part: files.join(path, f"{stem}-{number:05d}.csv")
+        for stem, own in by_stem.items()
+        for number, part in enumerate(own)
+    }
+
+
+def _day(part: str) -> str | None:
+    named = _EXPORTED_PART.search(part)
+    return named[1] if named else None
 
 
 def _carry_out(spark: SparkSession, record: str) -> None:
@@ -142,7 +217,8 @@ def _carry_out(spark: SparkSession, record: str) -> None:
     def mark(finished: bool) -> None:
         for export in exports:
             marker = files.join(export.workspace, f"marker-{uuid4().hex}")
-            files.write_text(spark, marker, json.dumps({"finished": finished, "commit": record}))
+            state = dict(finished=finished, commit=record, layout=export.layout, days=export.days)
+            files.write_text(spark, marker, json.dumps(state))
             files.move_over(spark, marker, _marker_path(export.path))
 
     mark(finished=False)

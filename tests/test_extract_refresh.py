@@ -9,7 +9,7 @@ from forecourt.listings.cleaning import clean_listings
 from forecourt.operators.changes import count_changes
 from forecourt.operators.frames import local_table, project
 from forecourt.plans.inputs import stored_clean_table
-from forecourt.plans.market import refresh_extract
+from forecourt.plans.market import list_extract_days, refresh_extract
 from forecourt.sources.store import publish_table
 from tests.made_up import ad, frame
 
@@ -62,3 +62,18 @@ def test_a_change_is_exported_unless_too_many_rows_would_vanish(spark, tmp_path)
     with pytest.raises(ValueError, match="share"):
         refresh([ad(0)], max_withdrawn_share=2)
     assert extract.read_text() == content
+
+
+def test_only_the_files_of_days_that_differ_are_replaced(spark, tmp_path):
+    extract = tmp_path / "market"
+
+    def refresh(ads: list[dict]) -> list[tuple]:
+        publish_table(clean_listings(frame(spark, ads)), f"{tmp_path}/clean")
+        refresh_extract(spark, f"{tmp_path}/clean", str(extract), max_withdrawn_share=1)
+        return [day[1:] for day in sorted(list_extract_days(spark, str(extract)).collect())]
+
+    assert refresh([ad(day, hours=24 * day) for day in range(3)]) == [(1, 10_000, True)] * 3
+    before = written(extract)
+    days = refresh([ad(0), ad(1, hours=24, price=900.0), ad(3, hours=72)])
+    assert days == [(1, 10_000, False), (1, 900, True), (0, 0, True), (1, 10_000, True)]
+    assert [path for path, _ in before.items() & written(extract).items()] == [min(before)]
