@@ -39,6 +39,16 @@ def delivery_record_account(spark: SparkSession, data_dir: str) -> DataFrame:
     return _audited_records(spark, data_dir, "account")
 
 
+def refused_file_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the header of each refused CSV file can be mended, or what still bars the file."""
+    return _recovered_files(spark, data_dir, "repairs")
+
+
+def recovered_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The typed records of the refused CSV files whose header can be mended."""
+    return _recovered_files(spark, data_dir, "listings")
+
+
 def raw_load_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size, duplicate ids and posting period of the raw crawl."""
     return preparation.summarise_raw(spark, table_path(data_dir, "listings"))
@@ -123,3 +133,10 @@ def _audited_records(spark: SparkSession, data_dir: str, result: str) -> DataFra
     audit_path = scratch_path(spark, "audit")
     preparation.audit_records(spark, folder, audit_path)
     return store.read_table(spark, files.join(audit_path, result)).drop("file_path")
+
+
+def _recovered_files(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    folder = replay.restore_csv_files(load_table(spark, data_dir, "listing_files"))
+    output_path = scratch_path(spark, "recovered")
+    preparation.recover_refused_files(spark, folder, output_path)
+    return store.read_table(spark, files.join(output_path, table)).drop("file_path")

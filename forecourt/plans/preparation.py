@@ -1,17 +1,22 @@
 """Jobs that load, check, clean and split the ads."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from forecourt.listings import quality, splits
-from forecourt.listings.cleaning import clean_listings
-from forecourt.operators.frames import require_columns
+from forecourt.listings.cleaning import OPTIONAL_CATEGORIES, clean_listings
+from forecourt.operators.frames import project, require_columns
 from forecourt.plans.reports import log, log_summary
 from forecourt.session import run_together
-from forecourt.sources import files, listing_csv, record_faults, store
+from forecourt.sources import files, header_repairs, listing_csv, record_faults, store
 from forecourt.sources.scratch import materialize
 from forecourt.sources.tables import read_raw_listings
 from forecourt.sources.text_files import TextFiles
 
+# What suppliers commonly call some of the working columns.
+COMMON_ALIASES = ("make=manufacturer", "mileage=odometer", "latitude=lat", "longitude=long")
+
 
 def check_deliveries(spark: SparkSession, input_path: str, output_path: str) -> DataFrame:
     """Report the header layouts in a folder of listing CSV files, without loading any record.
@@ -41,6 +46,32 @@ def ingest_files(spark: SparkSession, input_path: str, output_path: str) -> Data
     return stored
 
 
+def recover_refused_files(
+    spark: SparkSession,
+    input_path: str,
+    output_path: str,
+    aliases: Sequence[str] = COMMON_ALIASES,
+    may_lack: Sequence[str] = (*OPTIONAL_CATEGORIES, "lat", "long"),
+) -> DataFrame:
+    """Load the CSV files that ``ingest`` refuses only for a spelling or for an optional column.
+
+    Publishes their ``listings``, each with its ``file_path``, and the ``repairs`` that say for
+    every refused file what was done or what still bars it. Those are also returned. Files that
+    ``ingest`` loads are left out, so the two tables never share a record.
+    """
+    if not all(alias.count("=") == 1 for alias in aliases):
+        raise ValueError("An alias is written as name=column.")
+    source, names = TextFiles.at(spark, input_path), dict(alias.split("=") for alias in aliases)
+    inspected = listing_csv.inspect_files(source)
+    mended = materialize(header_repairs.mend_headers(inspected, names, may_lack))
+    to_skip = project(inspected.where("accepted"), "file_path", accepted="false")
+    verdicts = mended.unionByName(to_skip, allowMissingColumns=True)
+    records = listing_csv.read_records(source, verdicts)
+    stored = store.publish_table(records, files.join(output_path, "listings"))
+    account = header_repairs.repair_account(mended, stored)
+    return store.publish_table(account, files.join(output_path, "repairs"))
+
+
 def audit_records(spark: SparkSession, input_path: str, output_path: str) -> DataFrame:
     """Find the records in listing CSV files that would lose a value when loaded.
 

@@ -54,9 +54,9 @@ def named_fields(
 ) -> DataFrame:
     """The text of the named columns in every record of the wanted files, each by its own header.
 
-    Empty lines are skipped. A field that is empty or that a short record lacks is null, and one of
-    just two quotes is ''. A stray quote could make one record of the rest of a file, so the read
-    fails, naming the place, if one stays open beyond ``MAX_QUOTED_BYTES``.
+    Empty lines are skipped. A field that is empty, or that the header or a short record lacks, is
+    null, and one of just two quotes is ''. A stray quote could make one record of the rest of a
+    file, so the read fails, naming the place, if one stays open beyond ``MAX_QUOTED_BYTES``.
 
     Args:
         inspected: The :func:`headers`, with any further columns.
@@ -76,7 +76,7 @@ def split_records(
 
     ``_origin.file.positions`` says which of the fields, counted from 1, the named columns are.
     """
-    positions = array(f"int(array_position(names, {literal(name)}))" for name in names)
+    positions = array(f"nullif(int(array_position(names, {literal(name)})), 0)" for name in names)
     found = _records(source, inspected, is_wanted, struct(positions=positions, **carried))
     return project(found, _origin=struct("file", "start", "place"), fields=_fields("record"))
 
