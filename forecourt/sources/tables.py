@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from forecourt.errors import DataCheckError, MissingColumnsError, MissingInputError
-from forecourt.functions.sql import quoted, struct
+from forecourt.functions.sql import array, literal, quoted, struct
 from forecourt.operators.frames import aggregate, derive, project, require_columns
 from forecourt.operators.ranks import running_totals
 from forecourt.sources import csv_records, exports, files, listing_csv
@@ -35,10 +35,12 @@ def table_state(spark: SparkSession, path: str) -> str:
     return project(listed, digest=digest).first().digest
 
 
-def read_with_schema(spark: SparkSession, path: str, columns: Mapping[str, str]) -> DataFrame:
+def read_with_schema(
+    spark: SparkSession, path: str, columns: Mapping[str, str], strict: bool = False
+) -> DataFrame:
     """A table, or a CSV file or folder whose known columns are given their types."""
     if holds_csv(spark, path) and not versions(spark, path):
-        return read_csv(spark, path, columns).drop("_origin")
+        return read_csv(spark, path, columns, strict).drop("_origin")
     return read_table(spark, path)
 
 
@@ -57,12 +59,17 @@ def save_extract(rows: DataFrame, path: str) -> DataFrame:
     return read_with_schema(rows.sparkSession, path, dict(rows.dtypes))
 
 
-def read_csv(spark: SparkSession, path: str, columns: Mapping[str, str]) -> DataFrame:
+def read_csv(
+    spark: SparkSession, path: str, columns: Mapping[str, str], strict: bool = False
+) -> DataFrame:
     """A CSV file, or a folder of them such as an export, read by as many tasks as its size needs.
 
     Every file has a header with the same names, in any order. The known ``columns`` get their
     types, with null for what does not fit, and the others stay text. ``_origin`` is added for
     :func:`with_record_numbers`. An export that is not finished is refused.
+
+    Args:
+        strict: Fail instead if a value does not fit, naming it with its file and column.
     """
     source = TextFiles.at(spark, path, _CSV_NAMES if files.is_folder(spark, path) else "*")
     exports.require_finished(spark, path)
@@ -82,7 +89,10 @@ def read_csv(spark: SparkSession, path: str, columns: Mapping[str, str]) -> Data
     names = layouts[0].names
     texts = csv_records.named_fields(source, headers, has_header, names, path="file_path")
     known = (name for name in names if name in columns)
-    return derive(texts, **{name: f"try_cast({quoted(name)} AS {columns[name]})" for name in known})
+    values = {name: f"try_cast({quoted(name)} AS {columns[name]})" for name in known}
+    if strict and values:
+        _require_fitting(texts, values)
+    return derive(texts, **values)
 
 
 def with_record_numbers(records: DataFrame) -> DataFrame:
@@ -125,3 +135,15 @@ def read_listing_file(spark: SparkSession, path: str) -> DataFrame:
     # Parsed once, since jobs read the raw ads several times.
     records = listing_csv.read_records(source, inspected)
     return materialize(records.drop("file_path", "file_id"))
+
+
+def _require_fitting(texts: DataFrame, values: Mapping[str, str]) -> None:
+    """Fail if the text of a column is not empty although its value is null."""
+
+    def misfit(name: str) -> str:
+        found = struct(name=literal(name), text=quoted(name))
+        return f"if({quoted(name)} != '' AND {values[name]} IS NULL, {found}, NULL)"
+
+    misfits = f"inline(array_compact({array(map(misfit, values))}))"
+    if found := project(texts, "_origin.file.path", misfits).first():
+        raise DataCheckError(f"{found.text[:80]!r} in {found.path} is not a valid {found.name}.")
