@@ -33,6 +33,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     "check-deliveries": preparation.check_deliveries,
     "audit-records": preparation.audit_records,
     "ingest": preparation.ingest_files,
+    "recover-refused": preparation.recover_refused_files,
     "summarise-raw": preparation.summarise_raw,
     "validate": preparation.validate,
     "clean": preparation.clean,
@@ -41,6 +42,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     "market-charts": market.market_charts,
     "market-extract": market.market_extract,
     "refresh-extract": market.refresh_extract,
+    "list-extract-days": market.list_extract_days,
     "convert-raw-file": market.convert_raw_file,
     "price-by-medians": models.price_by_medians,
     "fit-ridge": models.fit_ridge,
