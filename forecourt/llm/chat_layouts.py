@@ -4,9 +4,13 @@ Fine-tuning sets are delivered as JSON in dozens of shapes. The set of a record'
 paths, such as ``messages[].role``, is hashed into a fingerprint. A catalog decides once for each
 fingerprint which layout reads it, and lists the shapes that none fits. Layouts are declarations,
 compiled into Spark SQL, so a new shape takes a few lines of data and no code.
+
+A declared path may hold any names, such as ``meta.user-input``. One with a dot or a bracket goes in
+JSON quotes, which is how the catalog shows every name that is not a plain identifier.
 """
 
 import json
+import re
 from collections.abc import Iterator, Mapping, Sequence
 from typing import NamedTuple
 
@@ -26,6 +30,8 @@ TURNS = "array<struct<role: string, text: string>>"
 SEGMENT_BYTES = 2**22
 _TURN_BYTES = 64
 
+_FIELD_NAME = re.compile(r'"(?:[^"\\]|\\.)*"|[^.\[\]]+')
+
 # Spark's JSON parser refuses long strings unless it is told otherwise.
 _PARSED = f"from_json(row.record, 'variant', map('maxStringLen', '{2**31 - 1}'))"
 
@@ -46,6 +52,10 @@ class Turn(NamedTuple):
         """The field paths that a record must have."""
         return [] if self.optional else [self.field]
 
+    def read_paths(self) -> list[str]:
+        """The field paths whose values end up in the turns."""
+        return [self.field, self.addition] if self.addition else [self.field]
+
     def turns(self, record: str) -> str:
         """An expression for the turns in a parsed record."""
         text = f"coalesce({_get(record, self.field)}, '')"
@@ -72,6 +82,10 @@ class Messages(NamedTuple):
         """The field paths that a record must have."""
         return [f"{self.field}[].{name}" for name in (self.role, self.text)]
 
+    def read_paths(self) -> list[str]:
+        """The field paths whose values end up in the turns."""
+        return [*self.required_paths(), f"{self.field}[].{self.text.partition('[].')[0]}"]
+
     def turns(self, record: str) -> str:
         """An expression for the turns in a parsed record."""
         role = f"coalesce({_get('message', self.role)}, '')"
@@ -87,9 +101,38 @@ class Messages(NamedTuple):
         return f"transform({_list(record, self.field)}, message -> {turn})"
 
 
-type Layouts = Mapping[str, Sequence[Turn | Messages]]
+class Alternating(NamedTuple):
+    """A list of plain texts that the ``roles`` say in turn.
+
+    If it is ``nested``, each element is such a list, as in a history of question and answer pairs.
+    """
+
+    field: str
+    roles: Sequence[str] = (USER, ASSISTANT)
+    nested: bool = False
+
+    def required_paths(self) -> list[str]:
+        """The field paths that a record must have."""
+        return [self.field + ("[][]" if self.nested else "[]")]
+
+    def read_paths(self) -> list[str]:
+        """The field paths whose values end up in the turns."""
+        return self.required_paths()
+
+    def turns(self, record: str) -> str:
+        """An expression for the turns in a parsed record."""
+        role = f"array({literals(self.roles)})[place % {len(self.roles)}]"
+        turn = "(said, place) -> " + struct(role=role, text=f"coalesce({_get('said', '')}, '')")
+        if not self.nested:
+            return f"transform({_list(record, self.field)}, {turn})"
+        exchange = f"exchange -> transform({_list('exchange', '')}, {turn})"
+        return f"flatten(array_compact(transform({_list(record, self.field)}, {exchange})))"
+
+
+type Layouts = Mapping[str, Sequence[Turn | Messages | Alternating]]
 
 _PREAMBLE = Turn(SYSTEM, "system", optional=True)
+_INSTRUCTION = (Turn(USER, "instruction", "input"), Turn(ASSISTANT, "output"))
 
 # The layouts of common public fine-tuning sets, in the order that settles a tie.
 LAYOUTS: Layouts = {
@@ -100,9 +143,11 @@ LAYOUTS: Layouts = {
         Messages("conversations", "from", "value", {"human": USER, "gpt": ASSISTANT}),
     ),
     "contents": (_PREAMBLE, Messages("contents", "role", "parts[].text", {"model": ASSISTANT})),
-    "instruction": (_PREAMBLE, Turn(USER, "instruction", "input"), Turn(ASSISTANT, "output")),
+    "instruction": (_PREAMBLE, *_INSTRUCTION),
+    "instruction_history": (_PREAMBLE, Alternating("history", nested=True), *_INSTRUCTION),
     "completion": (_PREAMBLE, Turn(USER, "prompt"), Turn(ASSISTANT, "completion")),
     "question": (_PREAMBLE, Turn(USER, "question", "context"), Turn(ASSISTANT, "answer")),
+    "dialog": (_PREAMBLE, Alternating("dialog")),
 }
 
 
@@ -110,12 +155,12 @@ def layout_catalog(records: DataFrame, layouts: Layouts = LAYOUTS) -> DataFrame:
     """One stored row per ``fingerprint``: its ``paths``, number of ``records`` and ``layout``.
 
     Of the layouts whose required paths are all there, the one that requires most wins, and then the
-    first listed. Further fields do no harm. The layout is null if none fits.
+    first listed. Further fields are left to :func:`unread_fields`. The layout is null if none fits.
     """
     if not layouts:
         raise ValueError("There must be at least one layout.")
     required = {
-        name: [path for part in parts for path in part.required_paths()]
+        name: [_spelled(path) for part in parts for path in part.required_paths()]
         for name, parts in layouts.items()
     }
     cases = (
@@ -126,6 +171,22 @@ def layout_catalog(records: DataFrame, layouts: Layouts = LAYOUTS) -> DataFrame:
     return store(derive(shapes, layout=f"CASE {' '.join(cases)} END"))
 
 
+def unread_fields(catalog: DataFrame, layouts: Layouts = LAYOUTS) -> DataFrame:
+    """What a conversion leaves out, such as tool calls, told from the catalog alone.
+
+    Returns:
+        Each ``layout``, null included, with every ``path`` that it does not read and the number of
+        its ``records`` that have that path.
+    """
+    read = {
+        name: [_spelled(path) for part in parts for path in part.read_paths()]
+        for name, parts in layouts.items()
+    }
+    cases = (f"WHEN {literal(name)} THEN array({literals(paths)})" for name, paths in read.items())
+    unread = f"explode(array_except(paths, CASE layout {' '.join(cases)} ELSE array() END))"
+    return aggregate(derive(catalog, path=unread), ["layout", "path"], records="sum(records)")
+
+
 def with_turns(
     records: DataFrame, layouts: Layouts = LAYOUTS, catalog: DataFrame | None = None
 ) -> DataFrame:
@@ -193,8 +254,7 @@ def field_paths(record: str | None) -> list[str]:
     def below(value: object, path: str) -> Iterator[str]:
         if isinstance(value, dict) and value:
             for name, inner in value.items():
-                step = name if name.isidentifier() else json.dumps(name)
-                yield from below(inner, f"{path}.{step}" if path else step)
+                yield from below(inner, f"{path}.{_step(name)}" if path else _step(name))
         elif isinstance(value, list) and value:
             for inner in value:
                 yield from below(inner, f"{path}[]")
@@ -226,9 +286,32 @@ def _fingerprinted(records: DataFrame) -> DataFrame:
     return derive(listed, fingerprint="md5(to_json(paths))")
 
 
+def _step(name: str) -> str:
+    return name if name.isidentifier() else json.dumps(name)
+
+
+def _name(step: str) -> str:
+    return json.loads(step) if step.startswith('"') else step
+
+
+def _spelled(path: str) -> str:
+    """A declared path as :func:`field_paths` writes it."""
+    return _FIELD_NAME.sub(lambda step: _step(_name(step[0])), path)
+
+
+def _json_path(path: str) -> str:
+    """A declared path without lists as a constant in Spark's syntax, which has no escapes."""
+    steps = ["$"]
+    for name in map(_name, _FIELD_NAME.findall(path)):
+        if '"' in name and "'" in name:
+            raise ValueError(f"A field's name cannot hold both kinds of quotes: {name}")
+        steps.append(f"['{name}']" if '"' in name else f'["{name}"]')
+    return literal("".join(steps))
+
+
 def _get(value: str, path: str) -> str:
-    return f"try_variant_get({value}, {literal('$.' + path)}, 'string')"
+    return f"try_variant_get({value}, {_json_path(path)}, 'string')"
 
 
 def _list(value: str, path: str) -> str:
-    return f"try_variant_get({value}, {literal('$.' + path)}, 'array<variant>')"
+    return f"try_variant_get({value}, {_json_path(path)}, 'array<variant>')"
