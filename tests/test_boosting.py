@@ -110,6 +110,31 @@ def test_a_split_is_chosen_from_the_histograms_of_all_shards_together(spark, mon
     assert list(map(favourite, np.arange(len(inputs)).reshape(64, -1))).count(4) < 32
 
 
+def test_the_driver_gets_the_choices_of_a_pass_but_no_histogram(spark, monkeypatch):
+    monkeypatch.setattr(shards, "SHARD_ROWS", 40)
+    draw = np.random.default_rng(3)
+    inputs, prices = draw.random((800, 6), np.float32), np.exp(draw.normal(9, 0.3, 800))
+    rows = spark.createDataFrame(pa.table({"price": prices, "_vector": list(inputs)}))
+    objective, none = Objective(ABSOLUTE, 0.5, 0.1, 9.0), Trees.none(2)
+    dealt = shards.Shards(derive(rows, role=str(shards.FIT)), len(inputs), 1, 9.0, none)
+    panels = draw.integers(0, 6, (90, 6, 10)), draw.integers(0, 150, (90, 6, 10), np.uint8)
+    offer = Offer(Stems(*np.empty((2, 90, 0), np.uint8)), *panels, levels=2)
+
+    fetched, to_arrow = [], type(rows).toArrow
+
+    def recording(table):
+        fetched.append(to_arrow(table))
+        return fetched[-1]
+
+    monkeypatch.setattr(type(rows), "toArrow", recording)
+    (totals,) = dealt.add_up({0: shards.Work(objective, none, none, [offer])}).values()
+
+    bins = np.uint8(list(map(np.searchsorted, dealt.edges, inputs.T)))
+    histograms = offer.histograms(bins, *objective.pulls(prices, np.full(len(prices), 9.0)))
+    np.testing.assert_equal(totals["choices0"], offer.choose(histograms).ravel())
+    assert 0 < sum(table.nbytes for table in fetched) < histograms.nbytes / 100
+
+
 def test_several_levels_from_one_histogram_are_those_of_a_greedy_search_on_the_rows():
     draw = np.random.default_rng(2)
     bins = draw.integers(0, 8, (9, 3_000), np.uint8)
