@@ -18,6 +18,32 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # Each ad's pull and weight are rounded to these units, so their sums are exact in any order.
 UNITS = 2**12
+# Two panels share a histogram if it has no more cells than this, nor over twice as many as ads.
+MAX_SHARED_CELLS = 2**16
+
+
+class Amounts:
+    """Each ad's pull and weight in whole units, as ``lines`` of numbers that are to be summed.
+
+    Where no sum can outgrow the 53 bits of a double, the two are the high and the low digits of one
+    number, so that one sweep adds up both. Otherwise each has a line of its own.
+    """
+
+    def __init__(self, pull: np.ndarray, weight: np.ndarray) -> None:
+        pull, weight = np.rint(pull * float(UNITS)), np.rint(weight * float(UNITS))
+        self._unit = max(weight[0], 1) if (weight == weight[0]).all() else 1
+        self._base = weight.sum() / self._unit + 1
+        largest = max(pull.clip(min=0).sum(), -pull.clip(max=0).sum())
+        fits = (largest + 1) * self._base < 2**53
+        self.lines = [pull * self._base + weight / self._unit] if fits else [pull, weight]
+
+    def apart(self, sums: np.ndarray) -> np.ndarray:
+        """From the sums of each line, those of pull and weight along a new last axis."""
+        if len(sums) == 1:
+            both, base = sums[0].astype(np.int64), int(self._base)
+            pull = both // base
+            sums = pull, (both - pull * base) * int(self._unit)
+        return np.stack(sums, axis=-1)
 
 
 class Stems(NamedTuple):
@@ -42,15 +68,27 @@ class Offer(NamedTuple):
 
     def histograms(self, bins: np.ndarray, pull: np.ndarray, weight: np.ndarray) -> np.ndarray:
         """The sums of these ads' pulls and weights, by tree, panel and cell."""
-        trees, panels, offered = self.inputs.shape
-        # As the two parts of a complex number, both sums are made in one sweep.
-        amounts = np.rint((pull + 1j * weight) * UNITS)
-        sums = np.zeros((trees, panels, 2 ** (self.stems.inputs.shape[1] + offered)), complex)
+        return self.histograms_of(bins, Amounts(pull, weight))
+
+    def histograms_of(self, bins: np.ndarray, amounts: Amounts) -> np.ndarray:
+        """:meth:`histograms`, of amounts that serve several offers."""
+        (trees, panels, offered), nodes = self.inputs.shape, 2 ** self.stems.inputs.shape[1]
+        # One sweep fills a histogram over the questions of two panels; its margins are theirs.
+        can_share = nodes * 4**offered <= min(MAX_SHARED_CELLS, 2 * bins.shape[1])
+        together = 2 if can_share and panels % 2 == 0 else 1
+        width, ones = 2 ** (together * offered), np.ones(2**offered)
+        sweeps = (trees, panels // together)
+        inputs, cuts = self.inputs.reshape(*sweeps, -1), self.cuts.reshape(*sweeps, -1)
+
+        sums = np.empty((len(amounts.lines), *sweeps, together, nodes, 2**offered))
         for tree, stem in enumerate(zip(*self.stems)):
-            nodes = answers(bins, *stem).astype(np.uint16) << offered
-            for cells, *panel in zip(sums[tree], self.inputs[tree], self.cuts[tree]):
-                np.add.at(cells, (nodes + answers(bins, *panel)).astype(np.intp), amounts)
-        return sums.view(float)
+            first_cells = answers(bins, *stem).astype(np.uint16) * width
+            for sweep, questions in enumerate(zip(inputs[tree], cuts[tree])):
+                cells = (first_cells + answers(bins, *questions)).astype(np.intp)
+                for own, line in zip(sums[:, tree, sweep], amounts.lines):
+                    filled = np.bincount(cells, line, nodes * width).reshape(nodes, 2**offered, -1)
+                    own[:] = (filled @ ones, ones @ filled) if together == 2 else filled[..., 0]
+        return amounts.apart(sums).reshape(trees, panels, -1)
 
     def choose(self, histograms: np.ndarray) -> np.ndarray:
         """Take each panel's questions greedily from the summed histograms, and keep the best panel.

@@ -22,8 +22,8 @@ from pyspark.sql import DataFrame
 from forecourt.operators.frames import derive
 from forecourt.operators.vectors import sum_arrays
 from forecourt.pricing.base import PRICE_FLOOR
-from forecourt.pricing.boosting.histograms import Offer
-from forecourt.pricing.boosting.trees import Objective, Trees, as_matrix, to_prices
+from forecourt.pricing.boosting.histograms import Amounts, Offer
+from forecourt.pricing.boosting.trees import Objective, Trees, as_matrix, steps_at, to_prices
 from forecourt.sources.scratch import materialize
 
 # Tasks receive this module's code with the job, so executors need not have the package installed.
@@ -85,7 +85,7 @@ class Work(NamedTuple):
             scores = earlier.add_to(scores, shard.inputs)
         fresh, figures = self.fresh.part(first, end), []
         for steps, leaf in zip(fresh.steps.astype(float), fresh.leaves(shard.inputs)):
-            scores += steps.take(leaf)
+            scores += steps_at(steps, leaf)
             if shard.role == FIT:
                 figures.append(np.bincount(leaf, minlength=len(steps)))
             else:
@@ -95,9 +95,9 @@ class Work(NamedTuple):
             return
         yield "leaf_rows", np.array(figures)
         scores = self.fresh.part(end).add_to(scores, shard.inputs)
-        pull, weight = self.objective.pulls(shard.prices, scores)
+        amounts = Amounts(*self.objective.pulls(shard.prices, scores))
         for label, offer in self.offers_of(share, shares).items():
-            histograms = offer.histograms(shard.inputs, pull, weight)
+            histograms = offer.histograms_of(shard.inputs, amounts)
             yield f"histograms{label}", np.append(histograms, len(scores))
 
     def offers_of(self, share: int, shares: int) -> dict[str, Offer]:
