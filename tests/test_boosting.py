@@ -135,6 +135,22 @@ def test_the_driver_gets_the_choices_of_a_pass_but_no_histogram(spark, monkeypat
     assert 0 < sum(table.nbytes for table in fetched) < histograms.nbytes / 100
 
 
+def test_all_tasks_of_a_pass_get_about_as_many_train_rows(spark, monkeypatch):
+    monkeypatch.setattr(shards, "SHARD_ROWS", 50)
+    cores = spark.sparkContext.defaultParallelism
+    # As in a union of two splits, train and held-out rows come from different partitions.
+    role = f"if(id < {4_000 * cores}, {shards.FIT}, {shards.HELD_OUT_LOSS})"
+    ads = spark.range(8_000 * cores, numPartitions=cores)
+    rows = project(ads, role=role, price="1000D + id", _vector="array(float(id))")
+    dealt = shards.Shards(rows, 8_000 * cores, 1, 9.0, Trees.none(1))
+
+    fitted_on = f"if(role = {shards.FIT}, length(prices) DIV 8, 0)"
+    held = project(dealt._table, task="spark_partition_id()", ads=fitted_on).toArrow().to_pandas()
+    assert held.ads.sum() == 4_000 * cores
+    assert held.groupby("task").ads.sum().between(3_600, 4_400).all()
+    assert held.ads.max() == 50 * shards.JOINED_SHARDS
+
+
 def test_several_levels_from_one_histogram_are_those_of_a_greedy_search_on_the_rows():
     draw = np.random.default_rng(2)
     bins = draw.integers(0, 8, (9, 3_000), np.uint8)
