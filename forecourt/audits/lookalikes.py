@@ -1,10 +1,12 @@
 """Reposts that share neither VIN nor photo: the same vehicle, at nearly the same mileage and price.
 
-The distinct ads of one kind of vehicle and one band of mileage form a line in posting order, which
-is cut into short blocks. An ad searches its own and the next lower band backwards. If the nearest
-blocks hold no match, it jumps: a tree over the blocks knows the ranges of mileage and price below
-each node, and names the latest block that could hold one. Only where those ranges keep misleading
-does an ad visit ever more blocks at a time. No line is sorted in one task or paired with itself.
+The ads of one kind of vehicle and one band of mileage form a line in posting order. An ad searches
+its own and the next lower band backwards, and most searches end among the nearest ads, in the one
+shuffle that orders the lines. Only lines with unfinished searches are stored, cut into short
+blocks. If the nearest blocks hold no match, an ad jumps: a tree over the blocks knows the ranges of
+mileage and price below each node, and names the latest block that could hold one. Only where those
+ranges keep misleading does an ad visit ever more blocks at a time. No crowded line is sorted in one
+task, and no line is paired with itself.
 """
 
 from itertools import chain, count, repeat
@@ -12,9 +14,10 @@ from itertools import chain, count, repeat
 from pyspark.sql import DataFrame
 
 from forecourt.functions.numbers import id_bucket
-from forecourt.functions.sql import struct
+from forecourt.functions.sql import array, struct
 from forecourt.functions.times import hour_bucket, seconds_between
 from forecourt.listings.cleaning import OPTIONAL_CATEGORIES
+from forecourt.operators import lookups
 from forecourt.operators.frames import aggregate, derive, project, stack
 from forecourt.operators.lookups import lookup
 from forecourt.operators.ranks import running_totals
@@ -23,6 +26,8 @@ from forecourt.sources.scratch import materialize
 MAX_EXTRA_MILES = 1_000
 BLOCK_ADS = 32
 
+_VEHICLE = ("year", "manufacturer", "model", *OPTIONAL_CATEGORIES)
+_BOXED = ("id", "odometer", "price")
 _WIDENING = 8
 # A node of the tree has 2 ** _NODE_BITS children, and keeps ranges for so many steps of log price.
 _NODE_BITS = 3
@@ -48,19 +53,20 @@ def lookalike_reposts(listings: DataFrame) -> DataFrame:
     and its price is within a tenth of the earlier one's.
     """
     numbered = _in_lines(listings)
+    members = numbered.where("members = 1 AND is_open")
     blocks = materialize(
         aggregate(
-            derive(numbered.where("members = 1"), block=f"members_before DIV {BLOCK_ADS}"),
+            derive(members, block=f"members_before DIV {BLOCK_ADS}"),
             ["line", "block"],
             others="collect_list(ad)",
         )
     )
-    last_block = f"(members_before - 1) DIV {BLOCK_ADS}"
-    pending = project(numbered.where("members_before > 0"), "line", "ad", next_block=last_block)
+    last_block = f"(unsearched - 1) DIV {BLOCK_ADS}"
+    pending = project(numbered.where("unsearched > 0"), "line", "ad", next_block=last_block)
 
     (longest,) = project(blocks, "coalesce(max(block), 0)").first()
     levels = longest.bit_length() // _NODE_BITS + 1
-    found, tree = project(pending.limit(0), "ad", other="ad"), None
+    found, tree = numbered.where("other.id != ad.id").select("ad", "other"), None
     # Unless it is misled, each jump takes a search at least one level down the tree.
     for reach in chain([2], repeat(1, levels), (_WIDENING**turn for turn in count(1))):
         searched = materialize(_search(pending, blocks, reach))
@@ -85,27 +91,77 @@ def lookalike_reposts(listings: DataFrame) -> DataFrame:
 
 
 def _in_lines(listings: DataFrame) -> DataFrame:
-    """Each distinct ``ad`` as a member of its own ``line`` and as a guest of the one below it."""
+    """Each ``ad`` as a member of its own ``line`` and as a guest of the one below it.
+
+    A place has the ``other`` ad that ended its search, or says how many of the line's first members
+    are still ``unsearched``. Places with neither are kept only if their line ``is_open``.
+    """
+    # Adding zero takes the sign off a negative zero.
+    ad = struct("posting_date", "id", odometer="odometer + 0", price="price")
     ads = project(
-        listings,
-        vehicle=f"to_json({struct('year', 'manufacturer', 'model', *OPTIONAL_CATEGORIES)})",
-        band=f"floor(odometer / {MAX_EXTRA_MILES})",
-        ad=struct("posting_date", "id", "odometer", "price"),
+        materialize(project(listings, *_VEHICLE, ad=ad)),
+        "ad",
+        vehicle=f"to_json({array(f'string({name})' for name in _VEHICLE)})",
+        band=f"floor(ad.odometer / {MAX_EXTRA_MILES})",
     )
     places = stack(
-        ads.distinct(),
+        ads,
         ({"line": f"concat(vehicle, band - {down})", "members": f"{1 - down}L"} for down in (0, 1)),
         "ad",
     )
+    # The hash only decides which way a line takes, so it does no harm if two lines share one.
+    places = derive(places, line_hash="xxhash64(line)")
+    sizes = aggregate(places, ["line_hash"], crowd="count(*)")
+    crowds = materialize(sizes.where(f"crowd >= {lookups.HOT_KEY_ROWS}"))
+    if not (size := crowds.count() * lookups.ENTRY_BYTES):
+        return materialize(_ordinary_lines(places))
+    places = lookup(places, crowds, ["line_hash"], ["crowd"], "crowd", size)
+    ordinary = _ordinary_lines(places.where("crowd IS NULL"))
+    crowded = _crowded_lines(places.where("crowd IS NOT NULL"))
+    return materialize(ordinary.unionByName(crowded, allowMissingColumns=True))
+
+
+def _ordinary_lines(places: DataFrame) -> DataFrame:
+    """Number lines of bounded length, and search the nearest ads while each is in one task."""
+    whole = "PARTITION BY line_hash, line"
+    earlier = f"OVER ({whole} ORDER BY ad ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    ranges = {
+        f"{end}_{name}": f"{extreme}(if(members = 1, ad.{name}, NULL)) {earlier}"
+        for name in _BOXED
+        for end, extreme in (("low", "min"), ("high", "max"))
+    }
+    counted = derive(
+        places, members_before=f"coalesce(sum(members) {earlier}, 0)", box=struct(**ranges)
+    )
+    nearest = f"{whole} ORDER BY members_before RANGE BETWEEN {BLOCK_ADS} PRECEDING AND 1 PRECEDING"
+    searched = derive(
+        derive(counted, others=f"collect_list(if(members = 1, ad, NULL)) OVER ({nearest})"),
+        other=f"array_max(filter(others, other -> {_IS_LOOKALIKE} OR {_IS_TWIN}))",
+        place="monotonically_increasing_id()",
+    )
+    unsearched = f"if(other IS NULL AND {_MAY_HOLD_LOOKALIKE}, members_before - size(others), 0)"
+    judged = project(
+        derive(searched, unsearched=unsearched),
+        *("ad", "members", "members_before", "unsearched", "other"),
+        is_open=f"max(unsearched) OVER ({whole}) > 0",
+        # From here on, the number of its first place stands for a line's long name.
+        line=f"string(min(place) OVER ({whole}))",
+    )
+    return judged.where("is_open OR other.id != ad.id")
+
+
+def _crowded_lines(places: DataFrame) -> DataFrame:
+    """Number the distinct ads of lines that are too long for one task, and search none yet."""
     counted = running_totals(
-        materialize(places),
+        materialize(project(places, "line", "ad", "members").distinct()),
         ["line"],
         order="ad",
         bucket=struct(time="ad.posting_date", ids=id_bucket("ad.id")),
         coarse_bucket=hour_bucket("bucket.time"),
         amounts=["members"],
     )
-    return materialize(counted.where("members_total > 0").drop("members_total"))
+    with_members = counted.where("members_total > 0").drop("members_total")
+    return derive(with_members, unsearched="members_before", is_open="true")
 
 
 def _search(pending: DataFrame, blocks: DataFrame, reach: int) -> DataFrame:
@@ -123,7 +179,7 @@ def _tree(blocks: DataFrame, levels: int) -> DataFrame:
     """For each ``parent`` of each ``level``, the ranges in its children, which at 0 are blocks."""
     ads = derive(project(blocks, "line", "block", "inline(others)"), level=_each_level(levels))
     ranges = {"last_block": "max(block)"}
-    for name in ("id", "odometer", "price"):
+    for name in _BOXED:
         ranges |= {f"low_{name}": f"min({name})", f"high_{name}": f"max({name})"}
     boxes = aggregate(
         derive(ads, node=_node_of("block"), step=f"floor(ln(price) * {_PRICE_STEPS})"),

@@ -8,6 +8,7 @@ import pytest
 from pytest import approx
 
 from forecourt.audits import drift, fields, lookalikes, reposts
+from forecourt.operators import lookups as joins
 from tests.made_up import ad, clean, frame, rows_of, split_by_hand
 
 # Made up for the tests, and of the length that real vehicle numbers have.
@@ -204,3 +205,27 @@ def test_far_lookalikes_are_found_where_ranges_mislead(spark, monkeypatch):
     ads = [ad(n, n, odometer=miles[n], price=prices[n]) for n in range(len(miles))]
     found = rows_of(lookalikes.lookalike_reposts(clean(spark, ads)), "id", "previous_id")
     assert found == latest_lookalikes(ads) and found[-1] == (len(ads) - 1, 0)
+
+
+def test_lookalikes_among_the_nearest_ads_need_no_further_search(spark, monkeypatch):
+    searches, search = [], lookalikes._search
+
+    def counting(pending, blocks, reach):
+        searches.append(pending.count() + blocks.count())
+        return search(pending, blocks, reach)
+
+    monkeypatch.setattr(lookalikes, "_search", counting)
+    ads = [ad(n, n, model=str(n % 5), odometer=60_000.0 + 7 * n) for n in range(400)]
+    found = rows_of(lookalikes.lookalike_reposts(clean(spark, ads * 2)), "id", "previous_id")
+    assert found == [(n, n - 5) for n in range(5, 400)]
+    assert sum(searches) == 0
+
+
+def test_lookalikes_are_found_across_crowded_and_ordinary_lines(spark, monkeypatch):
+    monkeypatch.setattr(joins, "HOT_KEY_ROWS", 300)
+    monkeypatch.setattr(lookalikes, "BLOCK_ADS", 4)
+    draw = np.random.default_rng(2)
+    miles, prices = draw.exponential(1_500, 700), np.exp(draw.uniform(6.3, 12.4, 700))
+    ads = [ad(n, n, odometer=miles[n], price=prices[n]) for n in range(700)]
+    found = lookalikes.lookalike_reposts(clean(spark, [*ads, *ads[::3]]))
+    assert rows_of(found, "id", "previous_id") == latest_lookalikes(ads)
