@@ -39,7 +39,7 @@ def clean_listings(raw: DataFrame, in_posting_order: bool = False) -> DataFrame:
     Stored ``in_posting_order``, by time and id, the table lets a filter on time skip whole files.
     """
     ads = project(raw, *LISTING)
-    marked = with_repeated_vin(with_posting_time(ads).where(IS_VALID), ads)
+    marked = with_repeated_vin(with_posting_time(ads).where(IS_VALID), ads, sieve=True)
     if in_posting_order:
         marked = sort_by_posting(marked)
     # Text is handled last, because a sort runs the steps before it twice to sample its keys.

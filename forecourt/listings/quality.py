@@ -6,7 +6,7 @@ from pyspark.sql.types import StringType
 from forecourt.functions.sql import literal
 from forecourt.functions.times import parse_posting_time
 from forecourt.operators.frames import aggregate, derive, project, stack
-from forecourt.operators.lookups import lookup
+from forecourt.operators.lookups import lookup, sieved
 
 # What an ad must satisfy, under the name of the flag that it gets otherwise. NaN is in no range.
 CORE_RULES = {
@@ -37,11 +37,17 @@ def with_core_flags(ads: DataFrame) -> DataFrame:
     )
 
 
-def with_repeated_vin(rows: DataFrame, raw: DataFrame) -> DataFrame:
-    """Add ``repeated_vin``: whether the exact VIN stands in two or more rows of ``raw``."""
-    vins = aggregate(raw.where("vin IS NOT NULL"), ["vin"], copies="count(*)")
-    marked = lookup(rows, vins.where("copies > 1"), ["vin"], ["copies"], demand="copies")
-    return derive(marked, repeated_vin="copies IS NOT NULL").drop("copies")
+def with_repeated_vin(rows: DataFrame, raw: DataFrame, sieve: bool = False) -> DataFrame:
+    """Add ``repeated_vin``: whether the exact VIN stands in two or more rows of ``raw``.
+
+    Args:
+        sieve: Read the rows twice, and shuffle only those whose VIN may be a repeated one.
+    """
+    vins = aggregate(raw.where("vin IS NOT NULL"), ["vin"], copies="count(*)").where("copies > 1")
+    likely, single = sieved(rows, vins, "vin") if sieve else (rows, None)
+    marked = lookup(likely, vins, ["vin"], ["copies"], demand="copies")
+    marked = derive(marked, repeated_vin="copies IS NOT NULL").drop("copies")
+    return marked.unionByName(derive(single, repeated_vin="false")) if sieve else marked
 
 
 def quality_flags(raw: DataFrame) -> DataFrame:

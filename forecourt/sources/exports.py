@@ -27,12 +27,18 @@ from pyspark.sql import DataFrame, SparkSession
 from forecourt.errors import MissingInputError
 from forecourt.functions.numbers import finite_or_null
 from forecourt.functions.sql import literal, literals, quoted
-from forecourt.operators.frames import derive, stack
-from forecourt.session import run_together
+from forecourt.operators.frames import derive, project, stack
+from forecourt.session import default_settings, run_together
 from forecourt.sources import files, store
 
 MARKER = "_export.json"
 
+# A table is written by day without a shuffle if its parts then have so many rows on average.
+MIN_PART_ROWS = 1_000
+_ROWS_PER_WRITER = 2_000_000
+# A task that keeps a file open for each day need not sort its rows. With more days, Spark sorts.
+_OPEN_FILES = {"spark.sql.maxConcurrentOutputFileWriters": "128"}
+
 _WRITTEN_PART = re.compile(r"/part-(\d+)-[^/]*c(\d+)\.csv\Z")
 _WRITTEN_DAY = re.compile(r"/_day=([^/]+)/[^/]+\Z")
 _EXPORTED_PART = re.compile(r"/part-(?:([+-]?\d+-\d\d-\d\d|undated)-)?\d{5,}\.csv\Z")
@@ -41,8 +47,9 @@ _EXPORTED_PART = re.compile(r"/part-(?:([+-]?\d+-\d\d-\d\d|undated)-)?\d{5,}\.cs
 class ByDay(NamedTuple):
     """A table to export by a date ``column``, in parts such as ``part-2021-01-09-00000.csv``.
 
-    The rows to write are rebalanced by day, so a quiet day makes one part, and Spark's adaptive
-    execution shares a busy one among many tasks.
+    Where the days are large, every task writes its own part of each, and no row is shuffled. Other
+    tables are rebalanced by day, so a quiet day makes one part, and Spark's adaptive execution
+    shares a busy one among many tasks.
 
     Attributes:
         changed: The :func:`day_label` of each day that differs from the last export. Only their
@@ -183,13 +190,23 @@ def _write_parts(
     """Have Spark write the rows, or those of the due days, and list its files in their order."""
     if column:
         is_due = "true" if due is None else f"_day IN ({literals(['', *due])})"
-        rows = derive(rows, _day=day_label(quoted(column))).where(is_due).hint("rebalance", "_day")
+        rows = _dealt_to_writers(derive(rows, _day=day_label(quoted(column))).where(is_due))
     options = store.CSV_WRITE_OPTIONS | {"header": header, "compression": "none"}
-    rows.write.save(folder, "csv", partitionBy="_day" if column else None, **options)
+    with default_settings(rows.sparkSession, _OPEN_FILES if column else {}):
+        rows.write.save(folder, "csv", partitionBy="_day" if column else None, **options)
     parts = files.glob(rows.sparkSession, folder, "_day=*/part-*" if column else "part-*")
     return sorted(parts, key=_task_and_file_number)
 
 
+def _dealt_to_writers(rows: DataFrame) -> DataFrame:
+    """Leave rows where they are, unless that would scatter each ``_day`` over many tiny parts."""
+    total, days = project(rows, "count(*)", "count(DISTINCT _day)").first()
+    writers = max(2 * rows.sparkSession.sparkContext.defaultParallelism, total // _ROWS_PER_WRITER)
+    if total > writers * days * MIN_PART_ROWS:
+        return rows.coalesce(writers)
+    return rows.hint("rebalance", "_day")
+
+
 def _lasting_names(parts: Sequence[str], path: str) -> dict[str, str]:
     """Number the written parts from 0, within each day if they have one."""
     by_stem = defaultdict(list)

@@ -1,11 +1,13 @@
 """Exports with files for each day, of which some can be replaced alone."""
 
+from itertools import product
+
 import pytest
 
 from forecourt.errors import MissingInputError
 from forecourt.operators.frames import derive, project
 from forecourt.session import forced_setting
-from forecourt.sources import files
+from forecourt.sources import exports, files
 from forecourt.sources.exports import ByDay, export_csv, finish_interrupted, replaced_days
 from forecourt.sources.tables import read_csv
 from tests.test_exports import read_plainly
@@ -68,6 +70,20 @@ def test_a_busy_day_is_written_by_several_tasks(spark, tmp_path):
     assert sorted(map(int, read_plainly(tmp_path))) == list(range(20_000))
 
 
+def test_large_days_are_written_by_the_tasks_that_hold_their_rows(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(exports, "MIN_PART_ROWS", 2)
+    day = f"date_add(DATE'{FIRST}', int(nullif(id % 3, 2)))"
+    rows = project(spark.range(6_000, numPartitions=2), day=day, text="string(id)")
+    export_csv({str(tmp_path): ByDay(rows, "day")})
+    for (offset, label), task in product(enumerate(DAYS), range(2)):
+        _, *lines = (tmp_path / f"part-{label}-{task:05d}.csv").read_text().splitlines()
+        held = range(3_000 * task + offset, 3_000 * (task + 1), 3)
+        assert [int(line.split(",")[1]) for line in lines] == list(held)
+
+    export_csv({str(tmp_path): ByDay(days(spark, "new"), "day", DAYS)})
+    assert read_plainly(tmp_path) == ["new"] * 6
+
+
 def test_an_empty_table_leaves_its_header_and_one_file_cannot_hold_days(spark, tmp_path):
     empty = ByDay(days(spark, "none").limit(0), "day")
     export_csv({str(tmp_path): empty})

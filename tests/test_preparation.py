@@ -11,11 +11,13 @@ from forecourt.errors import DataCheckError, MissingColumnsError, MissingInputEr
 from forecourt.listings import quality, splits
 from forecourt.listings.cleaning import clean_listings, valid_listings
 from forecourt.listings.features import model_features
+from forecourt.operators import lookups
 from forecourt.operators.frames import derive
 from forecourt.plans import preparation
 from forecourt.sources import store
 from forecourt.sources.schemas import LISTING
 from tests.made_up import ad, frame, write
+from tests.scale import shuffled_rows
 
 
 def cleaned(spark, ads):
@@ -141,3 +143,18 @@ def test_the_conformal_split_needs_rows_on_both_sides(spark):
     for ads in ([], [ad(1)] * 5):
         with pytest.raises(DataCheckError):
             splits.conformal_split(cleaned(spark, ads))
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_cleaning_shuffles_only_the_ads_whose_vin_may_be_repeated(spark, monkeypatch):
+    vins = [*"AAB", "B", *map(str, range(96)), *[None] * 900]
+    raw = frame(spark, [ad(number, vin=vin) for number, vin in enumerate(vins)])
+    expected = [(number, number < 4) for number in range(len(vins))]
+
+    clean = clean_listings(raw)
+    assert sorted((row.id, row.repeated_vin) for row in clean.collect()) == expected
+    assert shuffled_rows(clean) < len(vins) / 2
+
+    monkeypatch.setattr(lookups, "FILTER_WORDS", 1)
+    through_full_filter = clean_listings(raw).collect()
+    assert sorted((row.id, row.repeated_vin) for row in through_full_filter) == expected
