@@ -159,8 +159,8 @@ def _refresh(
     makes of them and of their turnover. Each version is named after the ledger version it reflects.
     """
     state = store.newest(spark, ledger_path).number
-    ledger = store.read_table(spark, ledger_path, as_of=state)
     history = store.versions(spark, path)
+    ledger = store.read_table(spark, ledger_path, as_of=state, sieve=not history)
     if not history:
         return store.publish_table(build(updates.live_ads(ledger)), path, batch=str(state))
     if history[-1].batch != str(state):

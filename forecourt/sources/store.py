@@ -24,6 +24,7 @@ from pyspark.sql.types import StructType
 from forecourt.errors import MissingInputError
 from forecourt.functions.sql import quoted, struct
 from forecourt.operators.frames import derive, project
+from forecourt.operators.lookups import sieved
 from forecourt.sources import files
 
 MANIFEST = "_manifest.json"
@@ -168,13 +169,22 @@ class BatchWriter:
         self._batches[batch] = version
 
 
-def read_table(spark: SparkSession, path: str, as_of: int | None = None) -> DataFrame:
-    """Read a published table, as it is or as of a version number; or read plain Parquet."""
+def read_table(
+    spark: SparkSession, path: str, as_of: int | None = None, sieve: bool = False
+) -> DataFrame:
+    """Read a published table, as it is or as of a version number; or read plain Parquet.
+
+    Args:
+        sieve: For readers of all rows and columns. The table is scanned twice, and only the rows
+            that an upsert may have replaced are shuffled.
+    """
     history = [v for v in versions(spark, path) if as_of is None or v.number <= as_of]
-    return _read_versions(spark, path, history)
+    return _read_versions(spark, path, history, sieve)
 
 
-def _read_versions(spark: SparkSession, path: str, history: Sequence[Version]) -> DataFrame:
+def _read_versions(
+    spark: SparkSession, path: str, history: Sequence[Version], sieve: bool = False
+) -> DataFrame:
     if not history:
         return _read_plain_parquet(spark, path)
 
@@ -183,7 +193,7 @@ def _read_versions(spark: SparkSession, path: str, history: Sequence[Version]) -
     if not manifest["keys"]:
         return _load(spark, current, manifest)
     whole = _load(spark, current[:1], _manifest(spark, current[0]))
-    return _merge(whole, _load(spark, current[1:], manifest), manifest["keys"])
+    return _merge(whole, _load(spark, current[1:], manifest), manifest["keys"], sieve)
 
 
 def _read_plain_parquet(spark: SparkSession, path: str) -> DataFrame:
@@ -197,10 +207,15 @@ def _read_plain_parquet(spark: SparkSession, path: str) -> DataFrame:
         raise
 
 
-def _merge(whole: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _merge(whole: DataFrame, changes: DataFrame, keys: Sequence[str], sieve: bool) -> DataFrame:
     # A plain join lets filters reach the files, and adaptive execution splits a flooded key in it.
     key = struct(*keys)
-    untouched = derive(whole, _key=key).join(project(changes, _key=key), "_key", "left_anti")
+    keyed, changed = derive(whole, _key=key), project(changes, _key=key)
+    if sieve:
+        likely, others = sieved(keyed, changed, "_key")
+        untouched = likely.join(changed, "_key", "left_anti").unionByName(others)
+    else:
+        untouched = keyed.join(changed, "_key", "left_anti")
     age = f"rank() OVER (PARTITION BY {', '.join(keys)} ORDER BY _version DESC)"
     newest = derive(changes, _age=age).where("_age = 1 AND NOT _deleted")
     return untouched.drop("_key").unionByName(project(newest, *map(quoted, whole.columns)))

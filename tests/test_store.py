@@ -13,6 +13,7 @@ from forecourt.session import default_settings
 from forecourt.sources import scratch, store
 from tests import made_up
 from tests.compare import assert_same_rows
+from tests.scale import shuffled_rows
 
 
 def ids(rows) -> list[int]:
@@ -122,6 +123,19 @@ def test_a_flooded_key_is_split_when_upserts_are_merged_in(spark, tmp_path, caps
     assert "skew=true" in capsys.readouterr().out
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_rows_that_no_upsert_touches_can_bypass_the_shuffle(spark, tmp_path):
+    writer = store.BatchWriter(spark, str(tmp_path))
+    writer.upsert(project(spark.range(5_000), id="nullif(id, 0)", text="'old'"), "a", ["id"])
+    changes = project(spark.range(0, 5_100, 100), id="nullif(id, 0)", text="'new'")
+    writer.upsert(changes, "b", ["id"], delete_where="id <=> 100")
+
+    merged = store.read_table(spark, str(tmp_path), sieve=True)
+    assert len(merged.collect()) == 5_000
+    assert shuffled_rows(merged) < 500
+    assert_same_rows(merged, writer.read())
+
+
 def test_scratch_tables_lie_in_the_shared_folder(spark):
     (file,) = scratch.materialize(spark.range(1, numPartitions=1)).inputFiles()
     shared = spark.conf.get(scratch.SHARED_FOLDER_SETTING)
