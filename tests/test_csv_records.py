@@ -7,6 +7,7 @@ import math
 import random
 import struct
 from datetime import date
+from pathlib import Path
 
 import pytest
 
@@ -137,3 +138,20 @@ def test_every_double_can_be_spelled_without_an_exponent(spark):
     spelled = project(local_table(spark, "x double", zip(values)), plain_decimal("x")).collect()
     assert [float(text) for (text,) in spelled] == values
     assert not any("e" in text.lower() for (text,) in spelled)
+
+
+def test_the_stored_lines_are_far_smaller_than_their_file(spark, tmp_path, monkeypatch):
+    draw, path = random.Random(1), tmp_path / "ads.csv"
+    words = ["sedan", "pickup", "automatic", "manual", "clean", "salvage", "gas", "diesel"]
+    lines = (",".join(draw.sample(words, 4)) for _ in range(50_000))
+    path.write_text("\n".join(["a,b,c,d", *lines]))
+    stored, materialize = [], csv_records.materialize
+
+    def recording(rows, **options):
+        stored.append(materialize(rows, **options))
+        return stored[-1]
+
+    monkeypatch.setattr(csv_records, "materialize", recording)
+    assert read_csv(spark, str(path), {}).count() == 50_000
+    parts = (Path(file.removeprefix("file://")) for table in stored for file in table.inputFiles())
+    assert sum(part.stat().st_size for part in parts) < path.stat().st_size / 10
