@@ -3,10 +3,11 @@
 import numpy as np
 import pytest
 
-from forecourt.listings.features import tidied
+from forecourt.listings.features import NUMERIC_INPUTS, tidied
+from forecourt.operators import lookups
 from forecourt.operators.frames import project
 from forecourt.pricing.boosting import encoding
-from forecourt.pricing.boosting.encoding import FOLDS, fit_premiums, fold_of
+from forecourt.pricing.boosting.encoding import FOLDS, InputEncoder, fit_premiums, fold_of
 from forecourt.sources.scratch import materialize
 from tests.made_up import ad, frame
 
@@ -48,3 +49,21 @@ def test_premiums_pool_all_spellings_but_take_no_name_apart_per_ad(ads):
         assert figures == pytest.approx(expected[section, key], abs=1e-5)
     plan = premiums._jdf.queryExecution().optimizedPlan().toString()
     assert "Aggregate" in plan[plan.rindex("regexp_") :]
+
+
+@pytest.mark.parametrize(("room", "is_joined"), [(lookups.BROADCAST_BYTES, False), (6_000, True)])
+def test_only_categories_too_large_to_broadcast_are_joined(ads, monkeypatch, room, is_joined):
+    monkeypatch.setattr(lookups, "BROADCAST_BYTES", room)
+    premiums = materialize(fit_premiums(ads.where("id % 5 != 4"), TYPICAL, 1))
+    figures = {(section, key): value for section, key, value in premiums.collect()}
+    encoded, rows = InputEncoder(premiums).encode(ads, fold_of(1)), keyed(ads)
+
+    found = encoded.select("id", "_vector").collect()
+    assert sorted(row.id for row in found) == sorted(rows.index)
+    for number, vector in found:
+        row, unseen = rows.loc[number], [0] * 2 * (FOLDS + 1)
+        own = {name: figures.get((name, row[name]), unseen) for name in encoding._CATEGORIES}
+        expected = [line[row.fold] for line in own.values()]
+        expected += [own[name][FOLDS + 1 + row.fold] for name in encoding._COUNTED]
+        assert vector[len(NUMERIC_INPUTS) :] == expected
+    assert ("Join" in encoded._jdf.queryExecution().optimizedPlan().toString()) == is_joined
