@@ -6,7 +6,7 @@ import pytest
 from forecourt.listings.features import NUMERIC_INPUTS, tidied
 from forecourt.operators import lookups
 from forecourt.operators.frames import project
-from forecourt.pricing.boosting import encoding
+from forecourt.pricing.boosting import encoding, shards
 from forecourt.pricing.boosting.encoding import FOLDS, InputEncoder, fit_premiums, fold_of
 from forecourt.sources.scratch import materialize
 from tests.made_up import ad, frame
@@ -67,3 +67,13 @@ def test_only_categories_too_large_to_broadcast_are_joined(ads, monkeypatch, roo
         expected += [own[name][FOLDS + 1 + row.fold] for name in encoding._COUNTED]
         assert vector[len(NUMERIC_INPUTS) :] == expected
     assert ("Join" in encoded._jdf.queryExecution().optimizedPlan().toString()) == is_joined
+
+
+@pytest.mark.parametrize("spread", [0, 0.2, 1e4])
+def test_bins_are_those_of_a_search_among_the_thresholds(spread):
+    train = np.random.default_rng(0).normal(0, spread, 5_000).round(1).astype(np.float32)
+    edges = shards._thresholds(np.bincount(shards._classes(train), minlength=shards._CLASSES))
+    beside = [np.nextafter(edges, np.float32(side)) for side in (-np.inf, np.inf)]
+    odd = np.float32([-np.inf, np.inf, 0.0, -0.0, 1e-45, -1e-45, 3e38, -3e38])
+    values = np.concatenate([train, edges, *beside, odd])
+    np.testing.assert_equal(shards._bins(edges, values), edges.searchsorted(values))
