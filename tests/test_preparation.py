@@ -14,10 +14,11 @@ from forecourt.listings.features import model_features
 from forecourt.operators import lookups
 from forecourt.operators.frames import derive
 from forecourt.plans import preparation
+from forecourt.session import default_settings
 from forecourt.sources import store
 from forecourt.sources.schemas import LISTING
 from tests.made_up import ad, frame, write
-from tests.scale import shuffled_rows
+from tests.scale import largest_partition_share, shuffled_rows
 
 
 def cleaned(spark, ads):
@@ -158,3 +159,13 @@ def test_cleaning_shuffles_only_the_ads_whose_vin_may_be_repeated(spark, monkeyp
     monkeypatch.setattr(lookups, "FILTER_WORDS", 1)
     through_full_filter = clean_listings(raw).collect()
     assert sorted((row.id, row.repeated_vin) for row in through_full_filter) == expected
+
+
+def test_a_split_that_one_task_wrote_is_read_by_many(spark, tmp_path):
+    ads = spark.range(1_200_000, numPartitions=1)
+    rows = derive(ads, split="'test'", price="rand(1)", odometer="rand(2)")
+    preparation.publish_splits(splits.Splits(rows), str(tmp_path))
+    with default_settings(spark, {"spark.sql.files.minPartitionNum": "8"}):
+        stored = preparation.read_splits(spark, str(tmp_path)).test
+        assert largest_partition_share(stored.select("id")) < 0.4
+    assert stored.count() == ads.count()
