@@ -206,8 +206,11 @@ class CalibratedModel(NamedTuple):
         """Fit on the earlier train rows and calibrate on the latest fifth."""
         subsets = conformal_split(train)
         model = estimator.fit(subsets.where(f"subset = '{PROPER_TRAINING}'"))
-        priced = model.transform(subsets.where(f"subset = '{CONFORMAL}'"))
-        scores = materialize(project(priced, "price", "prediction"))
+        latest = subsets.where(f"subset = '{CONFORMAL}'")
+        if isinstance(model, BoostedModel):
+            # The latest ads tend to lie in a few partitions, and trees cost more than a shuffle.
+            latest = latest.repartition(train.sparkSession.sparkContext.defaultParallelism)
+        scores = materialize(project(model.transform(latest), "price", "prediction"))
         return cls(model, calibrate(scores, levels, strict=True))
 
     def transform(self, listings: DataFrame) -> DataFrame:

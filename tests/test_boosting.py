@@ -13,6 +13,7 @@ from forecourt.operators import vectors
 from forecourt.operators.frames import derive, project
 from forecourt.pricing import specialists
 from forecourt.pricing.boosting import (
+    BoostedModel,
     BoostedTrees,
     Booster,
     growth,
@@ -24,12 +25,13 @@ from forecourt.pricing.boosting.histograms import Offer, Stems
 from forecourt.pricing.boosting.trees import ABSOLUTE, LEAF_PENALTY, Objective, Trees
 from forecourt.pricing.medians import SegmentMedians
 from forecourt.pricing.selection import select_model
-from forecourt.signals.conformal import with_intervals
+from forecourt.signals.conformal import CalibratedModel, with_intervals
 from forecourt.signals.evidence import explain_signals
 from forecourt.signals.opportunities import with_labels
 from forecourt.signals.ranges import PriceRangeModel
 from tests.compare import assert_same_rows
 from tests.made_up import ad, frame
+from tests.scale import largest_partition_share
 
 QUICK = Booster(depth=5, learning_rate=0.15, max_trees=150)
 
@@ -254,6 +256,18 @@ def test_the_effects_of_all_inputs_multiply_to_the_prediction(fitted, splits):
     assert len(signals) == labelled.where("NOT covered_90").count() > 0
 
 
+def test_all_cores_price_the_latest_ads_that_calibrate_a_model(spark, splits, monkeypatch):
+    shares, transform = [], BoostedModel._transform
+
+    def measuring(model, ads):
+        shares.append(largest_partition_share(ads))
+        return transform(model, ads)
+
+    monkeypatch.setattr(BoostedModel, "_transform", measuring)
+    CalibratedModel.fit(BoostedTrees(Booster(1, 0.5, 2)), splits.train.coalesce(1))
+    assert shares == [pytest.approx(1 / spark.sparkContext.defaultParallelism, rel=0.1)]
+
+
 def test_price_ranges_reach_their_level_and_widen_with_price(splits):
     model = PriceRangeModel.fit(splits.train, splits.calibration, QUICK)
     ads = model.transform(splits.test).toArrow().to_pandas()
