@@ -1,6 +1,7 @@
 """A fitted boosted model: scoring, explaining and saving it."""
 
 import math
+from collections.abc import Mapping
 from typing import Self
 
 import numpy as np
@@ -141,6 +142,30 @@ class BoostedModel(PriceModel):
         # Marked so that Catalyst does not run the trees again for each filter on the prediction.
         return price.asNondeterministic()(vector)
 
+    def prices_with(self, sequels: Mapping[str, Self], vector: str, choice: str) -> Column:
+        """This model's prediction as ``own``, and as ``chosen`` that of the sequel a row names.
+
+        A sequel is this model :meth:`with_more_trees`. A row passes the shared trees once, and then
+        only those of its own sequel. If it names none, ``chosen`` is null.
+        """
+        trees, first_score, loss = self.trees, self.first_score, self.loss
+        added = {name: sequel.trees.part(self.tree_count) for name, sequel in sequels.items()}
+
+        @F.arrow_udf("own double, chosen double")
+        def prices(encoded: pa.Array, names: pa.Array) -> pa.Array:
+            vectors, names = as_matrix(encoded), names.to_numpy(zero_copy_only=False)
+            scores = np.tile(trees.add_to(first_score, vectors), (2, 1))
+            has_sequel = np.zeros(len(names), bool)
+            for name, later in added.items():
+                ads = names == name
+                scores[1, ads] = later.add_to(scores[0, ads], vectors.compress(ads, axis=1))
+                has_sequel |= ads
+            own, chosen = np.maximum(to_prices(scores, first_score, loss), PRICE_FLOOR)
+            both = [pa.array(own), pa.array(chosen, mask=~has_sequel)]
+            return pa.StructArray.from_arrays(both, ["own", "chosen"])
+
+        return prices.asNondeterministic()(vector, choice)
+
     def _transform(self, dataset: DataFrame) -> DataFrame:
         encoded = self.encoder.encode(dataset)
         return encoded.withColumn("prediction", self.price_of("_vector")).drop("_vector")

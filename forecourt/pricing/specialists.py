@@ -100,16 +100,14 @@ class RoutedModels(NamedTuple):
         In a niche without a specialist, ``specialist_price`` is null.
         """
         encoded = self.single.encoder.encode(self.router.assign(listings))
-        prices = {"single_price": self.single.price_of("_vector")} | {
-            f"_{niche}": model.price_of("_vector") for niche, model in self.specialists.items()
-        }
-        choices = (f"if(niche = '{niche}', _{niche}, NULL), " for niche in self.specialists)
+        prices = self.single.prices_with(self.specialists, "_vector", "niche")
         priced = derive(
-            encoded.withColumns(prices),
-            specialist_price=f"coalesce({''.join(choices)}double(NULL))",
+            encoded.withColumn("_prices", prices),
+            single_price="_prices.own",
+            specialist_price="_prices.chosen",
         )
         routed = derive(priced, prediction=f"if({self._is_routed}, specialist_price, single_price)")
-        return routed.drop("_vector", *(f"_{niche}" for niche in self.specialists))
+        return routed.drop("_vector", "_prices")
 
     def compare(self, listings: DataFrame) -> DataFrame:
         """Mean errors of the single model, the specialists and the routing, by niche and in all.

@@ -294,6 +294,22 @@ def test_ads_are_routed_by_their_vehicle_to_specialists_that_do_no_harm(fitted,
     assert_same_rows(priced.drop("price"), unpriced)
 
 
+def test_an_ad_passes_the_shared_trees_once_and_then_those_of_its_specialist(fitted, splits):
+    single = fitted.model.cut_to(10)
+    own = {"classic": fitted.model.cut_to(20), "rare": fitted.model.cut_to(30)}
+    models = specialists.RoutedModels(specialists.NicheRouter(splits.train), single, own)
+    priced, ads = models.transform(splits.test), models.router.assign(splits.test)
+
+    found = project(priced, "id", prediction="single_price")
+    assert_same_rows(found, single.transform(ads).select("id", "prediction"))
+    for niche, model in own.items():
+        found = project(priced.where(f"niche = '{niche}'"), "id", prediction="specialist_price")
+        alone = model.transform(ads.where(f"niche = '{niche}'"))
+        assert_same_rows(found, alone.select("id", "prediction"))
+    assert {row.niche for row in priced.dropna(subset="specialist_price").collect()} == set(own)
+    assert priced._jdf.queryExecution().optimizedPlan().toString().count("(_vector#") == 1
+
+
 def test_any_niche_with_train_ads_gets_a_specialist_and_the_others_say_so(spark):
     train = valid_listings(frame(spark, [*map(ad, range(20)), ad(20, year=1970.0, price=50_000.0)]))
     models = specialists.RoutedModels.fit(train, train, Booster(1, 0.5, 10))
