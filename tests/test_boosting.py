@@ -17,6 +17,7 @@ from forecourt.pricing.boosting import (
     BoostedTrees,
     Booster,
     growth,
+    histograms,
     shards,
     train_together,
     training,
@@ -88,6 +89,15 @@ def test_a_model_is_the_same_with_many_small_shards_and_often_stored_scores(
     np.testing.assert_equal(again.losses[:, 1], fitted.losses[:, 1])
 
 
+def test_a_model_is_the_same_with_the_pooled_sweeps_of_large_tables(fitted, splits, monkeypatch):
+    monkeypatch.setattr(shards, "SHARD_ROWS", 450)
+    monkeypatch.setattr(histograms, "FEWEST_POOLED_ADS", 1)
+    (again,) = train_together([QUICK], splits.train, splits.calibration, measure_train=True)
+    np.testing.assert_equal(tuple(again.model.trees), tuple(fitted.model.trees))
+    np.testing.assert_equal(again.model.leaf_rows, fitted.model.leaf_rows)
+    np.testing.assert_equal(again.losses, fitted.losses)
+
+
 def test_a_split_is_chosen_from_the_histograms_of_all_shards_together(spark, monkeypatch):
     monkeypatch.setattr(shards, "SHARD_ROWS", 40)
     draw = np.random.default_rng(1)
