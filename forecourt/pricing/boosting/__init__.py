@@ -1,7 +1,7 @@
 """Gradient-boosted trees for the asking price: its median by default, a percentile, or its mean."""
 
 from forecourt.pricing.boosting.growth import Booster
-from forecourt.pricing.boosting.model import BoostedModel
+from forecourt.pricing.boosting.model import BoostedModel, with_prices
 from forecourt.pricing.boosting.training import BoostedTrees, Training, train_together
 
-__all__ = ["BoostedModel", "BoostedTrees", "Booster", "Training", "train_together"]
+__all__ = ["BoostedModel", "BoostedTrees", "Booster", "Training", "train_together", "with_prices"]

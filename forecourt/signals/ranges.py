@@ -15,7 +15,7 @@ from forecourt.functions.sql import literal
 from forecourt.operators.frames import aggregate, derive, project
 from forecourt.operators.ranks import values_at_ranks
 from forecourt.pricing.base import PRICE_FLOOR
-from forecourt.pricing.boosting import BoostedModel, Booster, train_together
+from forecourt.pricing.boosting import BoostedModel, Booster, train_together, with_prices
 from forecourt.signals.conformal import SIGNAL_LEVEL, residual_rank
 from forecourt.sources.scratch import materialize
 
@@ -59,5 +59,4 @@ class PriceRangeModel(NamedTuple):
 
     def _estimates(self, listings: DataFrame) -> DataFrame:
         models = {"_low": self.low, "prediction": self.middle, "_high": self.high}
-        prices = {name: model.price_of("_vector") for name, model in models.items()}
-        return self.middle.encoder.encode(listings).withColumns(prices).drop("_vector")
+        return with_prices(listings, models)

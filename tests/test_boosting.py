@@ -288,6 +288,19 @@ def test_price_ranges_reach_their_level_and_widen_with_price(splits):
     assert widths[True] > 1.5 * widths[False]
 
 
+def test_the_bounds_of_a_range_are_priced_in_the_step_that_encodes_the_ads(fitted, splits):
+    low, middle, high = map(fitted.model.cut_to, (5, 10, 20))
+    ranged = PriceRangeModel(low, middle, high).transform(splits.test).where("upper_90 > 0")
+    assert ranged._jdf.queryExecution().optimizedPlan().toString().count("ArrowEvalPython") == 1
+
+    ads = middle.encoder.encode(ranged).toArrow().to_pandas()
+    inputs = np.stack(ads["_vector"]).T
+    prices = [np.exp(own.trees.add_to(own.first_score, inputs)) for own in (low, middle, high)]
+    np.testing.assert_allclose(ads.lower_90, np.minimum(*prices[:2]), rtol=1e-12)
+    np.testing.assert_allclose(ads.prediction, prices[1], rtol=1e-12)
+    np.testing.assert_allclose(ads.upper_90, np.maximum(*prices[1:]), rtol=1e-12)
+
+
 def test_ads_are_routed_by_their_vehicle_to_specialists_that_do_no_harm(fitted, splits):
     models = specialists.RoutedModels.fit(splits.train, splits.calibration, QUICK)
     rows = {row.niche: row for row in models.compare(splits.test).collect()}
