@@ -8,6 +8,7 @@ see a row's price through its own category.
 from collections.abc import Callable, Mapping
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
@@ -191,11 +192,12 @@ class InputEncoder:
         return project(found.withColumn(column, result), *map(quoted, kept))
 
 
-def _levels_of(entries: pa.Table, section: str) -> tuple[pa.Array, np.ndarray]:
+def _levels_of(entries: pa.Table, section: str) -> tuple[pd.Index, np.ndarray]:
     """A category's values, and a line of figures for each; a last line of zeros is for others."""
     own = entries.filter(pc.equal(entries["section"], section))
     figures = own["value"].combine_chunks().flatten().to_numpy().reshape(-1, 2 * (FOLDS + 1))
-    return own["key"].combine_chunks(), np.pad(figures, ((0, 1), (0, 0)))
+    # An index keeps its hash table from batch to batch, which Arrow would build anew for each.
+    return pd.Index(own["key"].to_numpy(), object), np.pad(figures, ((0, 1), (0, 0)))
 
 
 def _vectors(wanted: Mapping[int, tuple[str, int]], levels: Broadcast) -> Callable[..., np.ndarray]:
@@ -214,7 +216,9 @@ def _vectors(wanted: Mapping[int, tuple[str, int]], levels: Broadcast) -> Callab
             name, first = wanted[place]
             known, figures = levels.value[name]
             if name not in lines:
-                lines[name] = pc.index_in(values, known).fill_null(len(known)).to_numpy()
+                coded = values.dictionary_encode()
+                distinct = pd.Index(coded.dictionary.to_numpy(zero_copy_only=False), object)
+                lines[name] = known.get_indexer(distinct)[coded.indices.to_numpy()]
             matrix[place] = figures[lines[name], first + fold.to_numpy()]
         return matrix
 

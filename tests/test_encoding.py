@@ -1,6 +1,10 @@
 """The numbers that trees split on: category premiums, their lookup, and bins."""
 
+import timeit
+from types import SimpleNamespace
+
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from forecourt.listings.features import NUMERIC_INPUTS, tidied
@@ -69,6 +73,23 @@ def test_only_categories_too_large_to_broadcast_are_joined(ads, monkeypatch, roo
     assert ("Join" in encoded._jdf.queryExecution().optimizedPlan().toString()) == is_joined
 
 
+def test_a_batch_is_looked_up_as_fast_among_many_values_as_among_few():
+    def seconds(count: int) -> float:
+        figures = np.arange(count, dtype=np.float32).repeat(2 * (FOLDS + 1))
+        entries = {
+            "section": ["model"] * count,
+            "key": list(map(str, range(count))),
+            "value": pa.FixedSizeListArray.from_arrays(figures, 2 * (FOLDS + 1)),
+        }
+        levels = SimpleNamespace(value={"model": encoding._levels_of(pa.table(entries), "model")})
+        vectors = encoding._vectors({0: ("model", 0)}, levels)
+        batch = pa.array([0, 3, FOLDS, 1]), pa.array(["7", "unseen", "2", "7"])
+        assert vectors(*batch).tolist() == [[7, 0, 2, 7]]
+        return min(timeit.repeat(lambda: vectors(*batch), number=1, repeat=30))
+
+    assert seconds(200_000) < 10 * seconds(10)
+
+
 @pytest.mark.parametrize("spread", [0, 0.2, 1e4])
 def test_bins_are_those_of_a_search_among_the_thresholds(spread):
     train = np.random.default_rng(0).normal(0, spread, 5_000).round(1).astype(np.float32)
