@@ -30,6 +30,7 @@ from forecourt.signals.conformal import CalibratedModel, with_intervals
 from forecourt.signals.evidence import explain_signals
 from forecourt.signals.opportunities import with_labels
 from forecourt.signals.ranges import PriceRangeModel
+from forecourt.sources import files
 from tests.compare import assert_same_rows
 from tests.made_up import ad, frame
 from tests.scale import largest_partition_share
@@ -98,6 +99,26 @@ def test_a_model_is_the_same_with_the_pooled_sweeps_of_large_tables(fitted, spli
     np.testing.assert_equal(again.losses, fitted.losses)
 
 
+def test_passes_over_large_tables_redo_few_trees_and_keep_one_copy_of_the_scores(
+    spark, fitted, splits, monkeypatch
+):
+    redone, read, add_up = [], [], shards.Shards.add_up
+
+    def counting(self, works):
+        redone.append(len(works[0].measured.steps))
+        read.append(min(self._table.inputFiles()))
+        return add_up(self, works)
+
+    monkeypatch.setattr(shards.Shards, "add_up", counting)
+    # As on a large table, starting a job costs nothing beside the work on its rows.
+    monkeypatch.setattr(shards, "STORE_START_ADS", 0)
+    again, _ = train_together([QUICK, QUICK], splits.train, splits.calibration)
+    np.testing.assert_equal(tuple(again.model.trees), tuple(fitted.model.trees))
+    np.testing.assert_equal(again.losses[:, 1], fitted.losses[:, 1])
+    assert sum(redone) < 2 * again.trees_grown
+    assert {path for path in read if files.exists(spark, path)} == {read[-1]} != set(read)
+
+
 def test_a_split_is_chosen_from_the_histograms_of_all_shards_together(spark, monkeypatch):
     monkeypatch.setattr(shards, "SHARD_ROWS", 40)
     draw = np.random.default_rng(1)
