@@ -9,6 +9,7 @@ import pytest
 from forecourt.errors import DataCheckError, MissingColumnsError
 from forecourt.listings.cleaning import valid_listings
 from forecourt.listings.features import MODEL_INPUTS
+from forecourt.listings.splits import Splits
 from forecourt.operators import vectors
 from forecourt.operators.frames import derive, project
 from forecourt.pricing import specialists
@@ -25,7 +26,7 @@ from forecourt.pricing.boosting import (
 from forecourt.pricing.boosting.histograms import Offer, Stems
 from forecourt.pricing.boosting.trees import ABSOLUTE, LEAF_PENALTY, Objective, Trees
 from forecourt.pricing.medians import SegmentMedians
-from forecourt.pricing.selection import select_model
+from forecourt.pricing.selection import compare_losses, select_model
 from forecourt.signals.conformal import CalibratedModel, with_intervals
 from forecourt.signals.evidence import explain_signals
 from forecourt.signals.opportunities import with_labels
@@ -33,7 +34,7 @@ from forecourt.signals.ranges import PriceRangeModel
 from forecourt.sources import files
 from tests.compare import assert_same_rows
 from tests.made_up import ad, frame
-from tests.scale import largest_partition_share
+from tests.scale import largest_partition_share, shuffled_rows
 
 QUICK = Booster(depth=5, learning_rate=0.15, max_trees=150)
 
@@ -274,6 +275,22 @@ def test_the_candidate_with_the_least_error_is_selected_and_the_first_on_a_tie(s
     assert winner.mae == pytest.approx(mean_error(model, splits.calibration))
 
 
+def test_comparing_losses_shuffles_only_the_errors_value_by_value(splits):
+    # The cents are made up, so that hardly two ads have the same price.
+    ads = Splits(derive(splits.rows, price="price + id % 9973 / 9973"))
+    compared = compare_losses(ads, Booster(4, 0.5, 6))
+    rows = {(row.loss, row.split): row for row in compared.collect()}
+    assert len(rows) == 4
+    assert shuffled_rows(compared) < 4 * sum(row.listing_count for row in rows.values())
+
+    priced = BoostedTrees(Booster(4, 0.5, 6)).fit(ads.train).transform(ads.calibration)
+    price, prediction = map(np.asarray, priced.select("price", "prediction").toArrow().columns)
+    errors = np.abs(price - prediction)
+    expected = [len(price), price.mean(), prediction.mean(), (price < prediction).mean()]
+    expected += [errors.mean(), np.sqrt((errors**2).mean()), np.median(errors)]
+    assert list(rows["absolute", "calibration"][2:]) == pytest.approx(expected)
+
+
 def test_the_effects_of_all_inputs_multiply_to_the_prediction(fitted, splits):
     labelled = with_labels(with_intervals(fitted.model.transform(splits.test), {90: 9_000.0}))
     labelled = labelled.dropDuplicates(["id"])
