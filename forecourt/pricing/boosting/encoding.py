@@ -26,6 +26,7 @@ from forecourt.listings.features import (
 )
 from forecourt.operators.frames import aggregate, derive, melt, project, require_columns
 from forecourt.operators.lookups import SectionedTable
+from forecourt.pricing.boosting.trees import as_lists
 
 FOLDS = 10
 # A premium is shrunk toward zero as if this many more ads had been priced like their age group.
@@ -146,11 +147,6 @@ class InputEncoder:
 
         A missing number becomes minus infinity; an unseen category has no premium and no ads.
         """
-
-        def as_lists(matrix: np.ndarray) -> pa.Array:
-            starts = np.arange(0, matrix.size + 1, len(matrix), dtype=np.int32)
-            return pa.ListArray.from_arrays(starts, matrix.T.ravel())
-
         return self.apply(listings, as_lists, "_vector", "array<float>", fold)
 
     def apply(

@@ -14,7 +14,15 @@ from forecourt.listings.features import MODEL_INPUTS
 from forecourt.operators.frames import derive, local_table
 from forecourt.pricing.base import PRICE_FLOOR, PriceModel
 from forecourt.pricing.boosting.encoding import VECTOR_SOURCES, InputEncoder
-from forecourt.pricing.boosting.trees import ABSOLUTE, Trees, as_matrix, node_moves, to_prices
+from forecourt.pricing.boosting.trees import (
+    ABSOLUTE,
+    Trees,
+    as_lists,
+    as_matrix,
+    node_moves,
+    steps_at,
+    to_prices,
+)
 from forecourt.sources import files, store
 
 # For each element of the encoded vector, the place of its model input in MODEL_INPUTS.
@@ -98,19 +106,17 @@ class BoostedModel(PriceModel):
         levels = [moves for moves, _ in node_moves(trees.steps, self.leaf_rows)]
         root_steps = trees.steps[:, 0] - sum(moves[:, 0] for moves in levels)
 
-        @F.arrow_udf("array<double>")
-        def effects(encoded: pa.Array) -> pa.Array:
-            totals = np.zeros((len(MODEL_INPUTS), len(encoded)))
-            for tree, leaf in enumerate(trees.leaves(as_matrix(encoded))):
+        def effects(vectors: np.ndarray) -> pa.Array:
+            totals = np.zeros((len(MODEL_INPUTS), vectors.shape[1]))
+            for tree, leaf in enumerate(trees.leaves(vectors)):
                 for level, moves in enumerate(levels):
-                    totals[asked[tree, level]] += moves[tree][leaf >> (len(levels) - level - 1)]
-            return pa.array(list(totals.T), pa.list_(pa.float64()))
-
-        added = {
-            "typical_price": F.lit(math.exp(self.first_score + root_steps.sum())),
-            "effects": effects.asNondeterministic()("_vector"),
-        }
-        return self.encoder.encode(listings).withColumns(added).drop("_vector")
+                    by_leaf = moves[tree].repeat(2 ** (len(levels) - level - 1))
+                    totals[asked[tree, level]] += steps_at(by_leaf, leaf)
+            return as_lists(totals)
+
+        typical_price = F.lit(math.exp(self.first_score + root_steps.sum()))
+        ads = listings.withColumn("typical_price", typical_price)
+        return self.encoder.apply(ads, effects, "effects", "array<double>")
 
     def save(self, path: str) -> None:
         arrays = self.trees._asdict() | {"leaf_rows": self.leaf_rows}

@@ -87,6 +87,12 @@ def as_matrix(lists: pa.Array) -> np.ndarray:
     return np.ascontiguousarray(lists.flatten().to_numpy().reshape(len(lists), -1).T)
 
 
+def as_lists(matrix: np.ndarray) -> pa.Array:
+    """The Arrow column of which this is :func:`as_matrix`."""
+    starts = np.arange(0, matrix.size + 1, len(matrix), dtype=np.int32)
+    return pa.ListArray.from_arrays(starts, matrix.T.ravel())
+
+
 def to_prices(scores: np.ndarray, first_score: float, loss: str) -> np.ndarray:
     """Dollars from scores: log prices or, for the squared loss, multiples of the first price."""
     if loss == SQUARED:

@@ -304,6 +304,12 @@ def test_the_effects_of_all_inputs_multiply_to_the_prediction(fitted, splits):
     assert len(signals) == labelled.where("NOT covered_90").count() > 0
 
 
+def test_effects_are_found_in_the_step_that_encodes_the_ads(fitted, splits):
+    explained = fitted.model.explain(splits.test)
+    assert explained.columns == [*splits.test.columns, "typical_price", "effects"]
+    assert explained._jdf.queryExecution().optimizedPlan().toString().count("ArrowEvalPython") == 1
+
+
 def test_all_cores_price_the_latest_ads_that_calibrate_a_model(spark, splits, monkeypatch):
     shares, transform = [], BoostedModel._transform
 
