@@ -9,6 +9,7 @@ from forecourt.plans.inputs import narrow_split_ads, split_ads, stored_clean_tab
 from forecourt.plans.preparation import read_splits
 from forecourt.pricing.boosting import BoostedTrees
 from forecourt.pricing.medians import SOURCE_COLUMNS, SegmentMedians
+from forecourt.session import run_together
 from forecourt.signals import adaptive, conformal, coverage, dashboard, evidence, opportunities
 from forecourt.signals.conformal import IS_SCORED, CalibratedModel, Calibration
 from forecourt.signals.ranges import PriceRangeModel
@@ -212,10 +213,16 @@ def price_uncleaned_ads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def retrain_and_promote(spark: SparkSession, data_dir: str) -> DataFrame:
     """The model of the crawl against one retrained after the updates, and which is in service."""
-    splits_path = stored_splits(spark, data_dir, (*MODEL_SOURCE_COLUMNS, "vin"))
-    model_path, merged_path = _model_in_service(spark, splits_path), scratch_path(spark, "merged")
-    tables = (table_path(data_dir, name) for name in ("listings", "listing_updates"))
-    updates.merge_updates(spark, *tables, merged_path)
+    tables = [table_path(data_dir, name) for name in ("listings", "listing_updates")]
+    merged_path = scratch_path(spark, "merged")
+
+    def train_on_the_crawl() -> tuple[str, str]:
+        splits_path = stored_splits(spark, data_dir, (*MODEL_SOURCE_COLUMNS, "vin"))
+        return _model_in_service(spark, splits_path), splits_path
+
+    (model_path, splits_path), _ = run_together(
+        spark, train_on_the_crawl, lambda: updates.merge_updates(spark, *tables, merged_path)
+    )
     clean_path, output_path = files.join(merged_path, "clean"), scratch_path(spark, "retrained")
     return serving.retrain_and_promote(spark, model_path, splits_path, clean_path, output_path)
 

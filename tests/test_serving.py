@@ -1,6 +1,7 @@
 """Pricing ads as typed, renewing the model in service, and the exported dashboard extracts."""
 
 import math
+from threading import Barrier
 
 import pytest
 
@@ -54,6 +55,29 @@ def test_ads_are_priced_as_typed(spark, tmp_path):
         serving.price_ads(spark, model_path, feed_path, output)
 
 
+def test_the_independent_steps_of_retraining_run_side_by_side(spark, tmp_path, monkeypatch):
+    model, splits, ads, output = (str(tmp_path / name) for name in ("model", "old", "ads", "out"))
+    store.publish_table(clean(spark, market(range(200), 8_000.0)), ads)
+    preparation.split(spark, ads, splits)
+    flat = CalibratedModel.fit(GlobalMedian(), preparation.read_splits(spark, splits).train)
+    flat.save(spark, model)
+    both_have_begun = Barrier(2, timeout=60)
+
+    def in_pairs(step):
+        def waiting(*given):
+            both_have_begun.wait()
+            return step(*given)
+
+        return waiting
+
+    monkeypatch.setattr(CalibratedModel, "fit", in_pairs(lambda *given: flat))
+    monkeypatch.setattr(serving, "materialize", in_pairs(serving.materialize))
+    monkeypatch.setattr(serving, "_judge", in_pairs(serving._judge))
+    compared = serving.retrain_and_promote(spark, model, splits, ads, output)
+    found = rows_of(compared, "model", "listing_count", "in_service")
+    assert found == [("previous", 30, True)] * 2 + [("retrained", 30, False)] * 2
+
+
 def test_only_a_better_model_is_promoted_and_a_failed_run_changes_nothing(
     spark, tmp_path, monkeypatch
 ):
